@@ -1,13 +1,16 @@
 """Small helpers for building and presenting DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+import fleetgen
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few given rows as a DataFrame. Passed through Arrow, they need no Python worker."""
@@ -23,4 +26,39 @@ def single_row(frame: DataFrame) -> Column:
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles, once all exact arithmetic is done."""
     decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return frame.withColumns({name: F.expr(f"double({name})") for name in decimals})
+
+
+def spread_over_all_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` for a step whose work is far larger than its input.
+
+    Adaptive execution sizes tasks by their input, and would merge them all into a few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def apply_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], Mapping[str, Sequence]],
+    schema: StructType,
+) -> DataFrame:
+    """Run a NumPy ``function`` on each group, which must be of bounded size.
+
+    It returns the columns of ``schema``, with NaN for null; the group's ``keys`` are put in front.
+    """
+    # Sending the code along with the task spares executors from having the package installed.
+    cloudpickle.register_pickle_by_value(fleetgen)
+    result_schema = StructType([*rows.select(*keys).schema, *schema])
+    arrow_schema = to_arrow_schema(result_schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        columns = {
+            name: pa.array(values, arrow_schema.field(name).type, from_pandas=True)
+            for name, values in function(group).items()
+        }
+        n_rows = len(next(iter(columns.values())))
+        columns.update({key: pa.repeat(group[key][0], n_rows) for key in keys})
+        return pa.table(columns, arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(apply, result_schema)

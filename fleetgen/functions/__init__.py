@@ -1 +1,4 @@
-"""Column expressions shared by the operators. All of them run inside the JVM."""
+"""Column expressions shared by the operators. All of them run inside the JVM.
+
+Like Spark's own functions they take column names; any SQL expression will do in place of a name.
+"""

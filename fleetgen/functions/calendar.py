@@ -8,52 +8,50 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 MONTHS_PER_YEAR = 12
 
+IS_DATED = "local_date IS NOT NULL"
+IS_TIMED = f"{IS_DATED} AND local_hour BETWEEN 0 AND {HOURS_PER_DAY - 1}"
 
-def period_of(day: Column) -> Column:
+# The first day of a reading's month. It is cheaper to group and partition by than text.
+MONTH_START = "trunc(local_date, 'month')"
+
+
+def period_of(day: str) -> Column:
     """The day's month as yyyy-MM."""
-    return F.substring(day.cast("string"), 1, 7)
+    return F.expr(f"substring(string({day}), 1, 7)")
 
 
-def month_number(year: Column, month: Column) -> Column:
+def month_number(year: str, month: str) -> Column:
     """Months counted on across years, so that twelve months earlier is 12 less."""
-    return year * MONTHS_PER_YEAR + month - 1
+    return F.expr(f"({year}) * {MONTHS_PER_YEAR} + ({month}) - 1")
 
 
-def hour_number(day: Column, hour: Column | int) -> Column:
+def hour_number(day: str, hour: str) -> Column:
     """Hours counted on across days, so that consecutive hours differ by 1."""
-    return F.unix_date(day).cast("bigint") * HOURS_PER_DAY + hour
+    return F.expr(f"bigint(unix_date({day})) * {HOURS_PER_DAY} + ({hour})")
 
 
-def day_of(number: Column) -> Column:
+def day_of(number: str) -> Column:
     """The day of an hour number."""
-    return F.date_from_unix_date(F.floor(number / HOURS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(({number}) / {HOURS_PER_DAY})))")
 
 
-def hour_of(number: Column) -> Column:
+def hour_of(number: str) -> Column:
     """The hour of the day, 0 to 23, of an hour number."""
-    return F.pmod(number, F.lit(HOURS_PER_DAY)).cast("int")
-
-
-def hours_of_day() -> Column:
-    """The array of the hours 0 to 23."""
-    return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+    return F.expr(f"int(pmod({number}, {HOURS_PER_DAY}))")
 
 
-def is_timed() -> Column:
-    """Whether a reading has both a date and an hour from 0 to 23."""
-    return F.col("local_date").isNotNull() & F.col("local_hour").between(0, HOURS_PER_DAY - 1)
+def months_of(days: Iterable[str]) -> list[str]:
+    """The first days of the months that some yyyy-MM-dd days lie in."""
+    return sorted({f"{day[:-2]}01" for day in days})
 
 
 def in_days(column: str, days: Iterable[str]) -> Column:
     """Whether a date column is one of the yyyy-MM-dd ``days``, in a form that scans push down."""
     literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
-def in_periods(column: str, periods: Iterable[str]) -> Column:
-    """Whether a date column lies in one of the yyyy-MM ``periods``, as ranges that push down."""
-    ranges = " OR ".join(
-        f"{column} BETWEEN DATE '{period}-01' AND last_day(DATE '{period}-01')"
-        for period in periods
-    )
-    return F.expr(ranges) if ranges else F.lit(False)
+def in_months(column: str, first_days: Iterable[str]) -> Column:
+    """Whether a date column lies in a month that starts on one of ``first_days``, as ranges."""
+    ranges = (f"{column} BETWEEN DATE '{day}' AND last_day(DATE '{day}')" for day in first_days)
+    return F.expr(" OR ".join(ranges) or "false")

@@ -1,6 +1,4 @@
-"""Units of energy, and the capacity factor."""
-
-from decimal import Decimal
+"""Units of energy, exact sums of readings, and the capacity factor."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,30 +11,40 @@ MWH_PER_GWH = 1_000
 # Capacity factors use the same year length in leap years, as is customary.
 HOURS_PER_YEAR = 8_760
 
+# A reading has 6 decimals, so it is a whole number of watt-hours. Counting the microseconds in that
+# many seconds gives this number exactly, and avoids a decimal multiplication for every reading.
+READING_WH = "(make_dt_interval(0, 0, 0, production_mwh) div INTERVAL '0.000001' SECOND)"
+
 
-def to_wh(mwh: Column) -> Column:
-    """A reading as whole watt-hours. Readings have 6 decimals, so nothing is lost."""
-    return (mwh * WH_PER_MWH).cast("bigint")
+def sum_readings(where: str = "true") -> Column:
+    """The exact sum of ``production_mwh`` over the single readings that match ``where``.
+
+    It equals ``sum(production_mwh)``, whose wide decimal is slow to add to. Here whole MWh and the
+    watt-hours left over are summed as two integers, which keeps both far from overflowing.
+    """
+    whole = f"sum({READING_WH} div {WH_PER_MWH}) FILTER (WHERE {where})"
+    left_over = f"sum({READING_WH} % {WH_PER_MWH}) FILTER (WHERE {where})"
+    return F.expr(f"CAST({whole} + {left_over} * 0.000001 AS DECIMAL(28, 6))")
 
 
-def wh_to_mwh(wh: Column) -> Column:
+def wh_to_mwh(wh: str) -> Column:
     """Whole watt-hours as exact MWh."""
-    return wh.cast("decimal(28,0)") * (Decimal(1) / WH_PER_MWH)
+    return F.expr(f"CAST({wh} AS DECIMAL(28, 0)) * 0.000001")
 
 
-def to_gwh(mwh: Column) -> Column:
+def to_gwh(mwh: str) -> Column:
     """MWh as exact GWh."""
-    return mwh * (Decimal(1) / MWH_PER_GWH)
+    return F.expr(f"({mwh}) * 0.001")
 
 
-def rounded_gwh(mwh: Column) -> Column:
+def rounded_gwh(mwh: str) -> Column:
     """MWh as GWh to 1 decimal, the precision of all annual figures."""
-    return F.bround(to_gwh(mwh), 1).cast("decimal(24,1)")
+    return F.expr(f"CAST(bround(({mwh}) * 0.001, 1) AS DECIMAL(24, 1))")
 
 
-def annual_capacity_factor(mwh: Column, capacity_mw: Column) -> Column:
+def annual_capacity_factor(mwh: str, capacity_mw: str = "capacity_mw") -> Column:
     """A year's output as a whole percentage of a year at rated power; null without a rating.
 
     It is not capped at 100, because a higher value points to a wrong rating or a faulty meter.
     """
-    return percent(mwh, capacity_mw * HOURS_PER_YEAR, decimals=0).cast("bigint")
+    return percent(mwh, f"({capacity_mw}) * {HOURS_PER_YEAR}", decimals=0).cast("bigint")

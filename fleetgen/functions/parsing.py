@@ -1,7 +1,7 @@
 """Parsers for the text fields of the feed and of CSV exports.
 
-Each gives null for text it cannot read, so one bad field never aborts a job. The patterns end
-in ``\\z`` because ``$`` would let a trailing line break through.
+Each gives null for text it cannot read, so one bad field never aborts a job. Spark's casts accept
+more than the formats allow, such as other scripts' digits, so a pattern guards each of them.
 """
 
 from pyspark.sql import Column
@@ -9,41 +9,46 @@ from pyspark.sql import functions as F
 
 from fleetgen.schemas import READING_MWH
 
-_DIGITS = r"^[0-9]+\z"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_HOUR = r"^(?:[0-9]|(?:[01][0-9]|2[0-3])(?::00)?)\z"
-_NUMBER = r"^\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*\z"
+# Field formats. They end in \z because $ would let a trailing line break through.
+_DIGITS = r"^[0-9]++\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_HOUR = r"^(?:(?:[01][0-9]|2[0-3])(?::00)?|[0-9])\z"
+_NUMBER = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*+\z"
 
 
-def parse_id(text: Column) -> Column:
+def _cast_if(text: str, pattern: str, kind: str, length: int | None = None) -> str:
+    value = text if length is None else f"substring({text}, 1, {length})"
+    return f"IF({text} RLIKE r'{pattern}', try_cast({value} AS {kind}), NULL)"
+
+
+def parse_id(text: str) -> Column:
     """ASCII digits as a 64-bit integer. Leading zeros are ignored."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.expr(_cast_if(text, _DIGITS, "BIGINT"))
 
 
-def plant_id_in_name(name: Column) -> Column:
+def plant_id_in_name(name: str) -> Column:
     """The id that ends a market name of the form ``NAME-CODE-ID``."""
-    return F.when(name.contains("-"), parse_id(F.substring_index(name, "-", -1)))
+    return F.when(F.expr(f"contains({name}, '-')"), parse_id(f"substring_index({name}, '-', -1)"))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """The yyyy-MM-dd day that the text starts with. A time or offset after it is ignored."""
-    day = F.substring(text, 1, 10)
-    return F.when(day.rlike(_ISO_DATE), day.try_cast("date"))
+    return F.expr(_cast_if(text, _ISO_DATE, "DATE", length=10))
 
 
-def parse_hour(text: Column) -> Column:
+def parse_hour(text: str) -> Column:
     """An hour from 0 to 23, written as ``7``, ``07`` or ``07:00``."""
-    return F.when(text.rlike(_HOUR), F.substring(text, 1, 2).try_cast("int"))
+    return F.expr(_cast_if(text, _HOUR, "INT", length=2))
 
 
-def parse_mwh(text: Column) -> Column:
+def parse_mwh(text: str) -> Column:
     """A finite number of at most 12 whole digits, to 6 decimals.
 
     A sign, an exponent and surrounding spaces are allowed; decimal commas and units are not.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast(READING_MWH))
+    return F.expr(_cast_if(text, _NUMBER, READING_MWH.simpleString()))
 
 
-def mwh_or_zero(text: Column) -> Column:
+def mwh_or_zero(text: str) -> Column:
     """The measure as it is stored: an unreadable value counts as a reported zero."""
-    return F.coalesce(parse_mwh(text), F.lit(0).cast(READING_MWH))
+    return F.zeroifnull(parse_mwh(text))

@@ -1,33 +1,23 @@
-"""Exact rounding, half to even.
+"""Exact rounding of ratios, half to even.
 
 Reports round in stages (month, then year, then percentage), so a tie that falls the wrong way
 at one stage shows in the next. Everything here stays in decimals.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPERAND = "decimal(36,6)"
-
+# Spark keeps only 6 places when it divides wide sums, which can move a quotient onto a tie.
+# Operands of this type leave it 18. They hold counts, capacities and rounded energy.
+_OPERAND = "DECIMAL(20, 2)"
 
-def round_ratio(numerator: Column, denominator: Column, decimals: int = 0) -> Column:
-    """``numerator / denominator`` to ``decimals`` places; null if the denominator is 0.
 
-    Decimal division rounds its own result, which can move a quotient onto a tie. So the last
-    digit is taken from the remainder above the nearest even quotient instead.
-    """
-    dividend = F.abs(numerator).cast(_OPERAND) * 10**decimals
-    divisor = F.when(denominator != 0, F.abs(denominator).cast(_OPERAND))
-    remainder = dividend % (divisor * 2)
-    even_quotient = (dividend - remainder) / divisor
-    step = F.when(remainder * 2 <= divisor, 0).when(remainder * 2 < divisor * 3, 1).otherwise(2)
-    unit = Decimal(1).scaleb(-decimals)
-    signed_unit = F.when((numerator < 0) == (denominator < 0), unit).otherwise(-unit)
-    return (even_quotient + step).cast("decimal(30,0)") * signed_unit
+def round_ratio(numerator: str, denominator: str, decimals: int = 0) -> Column:
+    """The ratio of two figures of at most 2 decimals, rounded; null if the denominator is 0."""
+    quotient = f"try_divide(CAST({numerator} AS {_OPERAND}), CAST({denominator} AS {_OPERAND}))"
+    return F.expr(f"bround({quotient}, {decimals})")
 
 
-def percent(part: Column, whole: Column, decimals: int = 1) -> Column:
+def percent(part: str, whole: str, decimals: int = 1) -> Column:
     """``part`` as a rounded percentage of ``whole``; null if ``whole`` is 0."""
-    return round_ratio(part * 100, whole, decimals)
+    return round_ratio(f"({part}) * 100", whole, decimals)

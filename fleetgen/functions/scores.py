@@ -6,32 +6,41 @@ from pyspark.sql import functions as F
 # The capacity factors, in percent, that score 0, 0.5 and 1.
 CAPACITY_FACTOR_ANCHORS = (0, 40, 85)
 
+Anchor = str | int
 
-def two_point_heat(value: Column, low: Column | int, high: Column | int) -> Column:
+
+def _rise(value: str, low: Anchor, high: Anchor) -> str:
+    return f"""
+        CASE
+            WHEN {value} >= {high} THEN 1
+            WHEN {value} <= {low} THEN 0
+            ELSE double({value} - ({low})) / double({high} - ({low}))
+        END"""
+
+
+def two_point_heat(value: str, low: Anchor, high: Anchor) -> Column:
     """A score rising linearly from 0 at ``low`` to 1 at ``high``; 1 where the two coincide."""
-    rise = F.try_divide((value - low).cast("double"), (F.lit(high) - low).cast("double"))
-    return F.when(value >= high, 1.0).when(value <= low, 0.0).otherwise(rise)
+    return F.expr(_rise(value, low, high))
 
 
-def three_point_heat(
-    value: Column, low: Column | int, middle: Column | int, high: Column | int
-) -> Column:
+def three_point_heat(value: str, low: Anchor, middle: Anchor, high: Anchor) -> Column:
     """A score of 0 at ``low``, 0.5 at ``middle`` and 1 at ``high``, linear between and clamped."""
-    upper_half = 0.5 + two_point_heat(value, middle, high) / 2
-    return F.when(value >= middle, upper_half).otherwise(two_point_heat(value, low, middle) / 2)
+    lower, upper = _rise(value, low, middle), _rise(value, middle, high)
+    return F.expr(f"IF({value} >= {middle}, 1 + {upper}, {lower}) / 2")
 
 
-def capacity_factor_heat(cf_pct: Column) -> Column:
+def capacity_factor_heat(cf_pct: str) -> Column:
     """A capacity factor scored against fixed anchors, so that colours compare across years."""
     return three_point_heat(cf_pct, *CAPACITY_FACTOR_ANCHORS)
 
 
-def variance_band(diff_gwh: Column, close_gwh: int = 10, far_gwh: int = 50) -> Column:
+def variance_band(diff_gwh: str, close_gwh: int = 10, far_gwh: int = 50) -> Column:
     """Label metered minus published output. All bounds are strict."""
-    return (
-        F.when(diff_gwh.isNull(), "unpublished")
-        .when(diff_gwh < -far_gwh, "shortfall")
-        .when(diff_gwh > far_gwh, "excess")
-        .when(F.abs(diff_gwh) < close_gwh, "match")
-        .otherwise("unflagged")
-    )
+    return F.expr(f"""
+        CASE
+            WHEN {diff_gwh} IS NULL THEN 'unpublished'
+            WHEN {diff_gwh} < -{far_gwh} THEN 'shortfall'
+            WHEN {diff_gwh} > {far_gwh} THEN 'excess'
+            WHEN abs({diff_gwh}) < {close_gwh} THEN 'match'
+            ELSE 'unflagged'
+        END""")

@@ -1,34 +1,30 @@
 """Changing days that are already stored: revised deliveries and holes filled from old exports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import in_days
 from fleetgen.operators.backlog import list_days
 from fleetgen.operators.revisions import outside_slots, replace_slots
 from fleetgen.session import materialize
-from fleetgen.sources.history import History, Origin, months_of, with_origin
+from fleetgen.sources.history import History, Origin, with_origin
 
 
-def upsert_deliveries(history: History, delivered: DataFrame) -> None:
+def upsert_deliveries(history: History, delivered: DataFrame) -> list[str]:
     """Let accepted rows replace the stored rows of their date, hour and plant, or add them.
 
     Rows without an hour, or dated other than the day asked for, cannot be trusted to name a slot
-    and are left out. Only the months touched are rewritten, and only the days touched go through
-    the join. The old files stay current until the new ones are complete.
+    and are left out. Only the days touched go through the join, and the old files stay current
+    until the new ones are complete. Returns those days.
     """
-    is_placed = F.col("local_hour").isNotNull() & (F.col("local_date") == F.col("request_date"))
-    incoming = materialize(with_origin(delivered.where(is_placed), Origin.FEED))
+    placed = delivered.where("local_hour IS NOT NULL AND local_date = request_date")
+    incoming = materialize(with_origin(placed, Origin.FEED))
     if days := list_days(incoming):
-        other_days = history.read(months_of(days)).where(~in_days("local_date", days))
-        merged_days = history.clustered(replace_slots(history.read_days(days), incoming))
-        history.rewrite(months_of(days), other_days.unionByName(merged_days))
+        history.replace_days(days, replace_slots(history.read_days(days), incoming))
+    return days
 
 
 def backfill(history: History, archived: DataFrame) -> list[str]:
     """Insert the archived readings whose hour the history lacks. Returns the days examined."""
-    with_hour = archived.where(F.col("local_hour").isNotNull())
-    candidates = materialize(with_origin(with_hour, Origin.ARCHIVE))
-    days = list_days(candidates)
-    history.append(history.clustered(outside_slots(candidates, history.read_days(days))))
+    candidates = materialize(with_origin(archived.where("local_hour IS NOT NULL"), Origin.ARCHIVE))
+    if days := list_days(candidates):
+        history.append(history.clustered(outside_slots(candidates, history.read_days(days))))
     return days

@@ -25,7 +25,7 @@ def daily_run(
     A second run adds no rows and publishes the same reports again.
     """
     plants = data.plants
-    check_registry(plants)
+    check_registry(plants, unique=["plant_id"])
     history, log = workspace.open_history(data), workspace.open_log(data)
     n_new_rows = Ingest(history, log, plants).run(data.fetch_attempts, data.feed_rows, calendar)
     monthly = publish_reports(

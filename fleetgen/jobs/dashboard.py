@@ -23,7 +23,7 @@ def publish_dashboard(
     They share one plant order: by output in ``ranking_year``, by default the latest full year.
     ``keep_unrated`` also lists the plants whose capacity is unknown.
     """
-    check_registry(plants)
+    check_registry(plants, unique=["plant_id"])
     listed = plants if keep_unrated else dashboard.listable(plants)
     monthly = materialize(plant_months(readings, plants))
     years = Years.of(monthly)

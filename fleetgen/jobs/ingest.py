@@ -1,22 +1,27 @@
 """Extending the stored history with the days it lacks."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
 from fleetgen.operators.backlog import list_days, merge_log, pending_days
 from fleetgen.operators.feed import accepted_rows, grade_days
-from fleetgen.schemas import LONG, STRING, record
+from fleetgen.schemas import DATE, INT, LONG, STRING, record
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule, RunCalendar
 from fleetgen.sources.fetch_log import FetchLog
 from fleetgen.sources.history import History, Origin, with_origin
 
+logger = logging.getLogger(__name__)
+
 DAYS_PER_CHECKPOINT = 50
 
+_GRADES = record(request_date=DATE, attempt=INT, status=STRING, n_kept=LONG, detail=STRING)
 _OUTCOMES = record(request_date=STRING, status=STRING, n_kept=LONG)
 
 
@@ -25,20 +30,20 @@ def graded_days(history: History) -> DataFrame:
     outcomes = history.progress.get("graded_days", {})
     rows = [(day, outcome["status"], outcome["n_kept"]) for day, outcome in outcomes.items()]
     graded = literal_frame(history.spark, rows, _OUTCOMES)
-    return graded.withColumn("request_date", F.col("request_date").cast("date"))
+    return graded.withColumn("request_date", F.expr("date(request_date)"))
 
 
 def ingested_rows(history: History) -> DataFrame:
     """The rows that came from the feed, each with the day it was requested for."""
-    return history.read().where(Origin.FEED.matches())
+    return history.read().where(Origin.FEED.matches)
 
 
 @dataclass(frozen=True)
 class Ingest:
     """Grades deliveries, stores the accepted ones in ``history`` and logs the rest in ``log``.
 
-    ``before_checkpoint`` is told the progress about to be saved, when a group's rows are written but
-    not yet part of the history. If it raises, the run stops there and the next repeats the group.
+    ``before_checkpoint`` is told the progress about to be saved, when a group's rows are written
+    but not yet part of the history. If it raises, the run stops and the next repeats the group.
     """
 
     history: History
@@ -61,32 +66,37 @@ class Ingest:
         absent = list_days(pending_days(self.history.read(), calendar))
         return sorted(set(absent) - self.delivered())
 
-    def store_days(
-        self, attempts: DataFrame, feed_rows: DataFrame, days: Sequence[str], **progress
-    ) -> int:
-        """Grade and store a group of days, with one checkpoint. Returns the rows added.
+    def grade(self, attempts: DataFrame, feed_rows: DataFrame, days: Sequence[str]) -> list[Row]:
+        """Grade and log those of ``days`` that have an attempt. Returns one grade a day, in order.
 
-        The log is written before the checkpoint. Merging the same grades again changes nothing,
-        so a stop between the two does no harm.
+        The log is written before any row is stored. Merging the same grades again changes nothing,
+        so a stop in between does no harm.
         """
         is_wanted = in_days("request_date", days)
-        feed_rows = feed_rows.where(is_wanted)
-        grading = grade_days(attempts.where(is_wanted), feed_rows, self.plants, self.rule)
-        one_per_day = grading.collect()
-        grades = literal_frame(self.history.spark, one_per_day, grading.schema)
-
-        rows = with_origin(accepted_rows(feed_rows, grades, self.plants), Origin.FEED)
-        draft = self.history.stage(rows)
-        self.log.write(merge_log(self.log.read(), grades))
-
-        progress["graded_days"] = self.history.progress.get("graded_days", {}) | {
-            grade.request_date.isoformat(): {"status": grade.status, "n_kept": grade.n_kept}
-            for grade in one_per_day
+        wanted = attempts.where(is_wanted), feed_rows.where(is_wanted)
+        grades = sorted(grade_days(*wanted, self.plants, self.rule).select(*_GRADES.names).collect())
+        if grades:
+            logger.info("Graded days: %s", dict(Counter(grade.status for grade in grades)))
+            self.log.write(merge_log(self.log.read(), self._as_frame(grades)))
+        return grades
+
+    def store(self, feed_rows: DataFrame, grades: Sequence[Row], **progress) -> int:
+        """Store the accepted rows of graded days, with one checkpoint. Returns the rows added."""
+        outcomes = {
+            str(grade.request_date): {"status": grade.status, "n_kept": grade.n_kept}
+            for grade in grades
         }
+        delivered = feed_rows.where(in_days("request_date", outcomes))
+        rows = accepted_rows(delivered, self._as_frame(grades), self.plants)
+        draft = self.history.stage(with_origin(rows, Origin.FEED))
+
+        progress["graded_days"] = self.history.progress.get("graded_days", {}) | outcomes
         if self.before_checkpoint:
             self.before_checkpoint(progress)
         self.history.commit(draft, **progress)
-        return sum(grade.n_kept for grade in one_per_day)
+        n_added = sum(grade.n_kept for grade in grades)
+        logger.info("Checkpoint: %d rows stored from %d days", n_added, len(grades))
+        return n_added
 
     def run(
         self,
@@ -97,19 +107,24 @@ class Ingest:
     ) -> int:
         """Process the pending days that have an attempt, in date order. Returns the rows added.
 
-        The list of days is saved with each checkpoint. An interrupted run resumes from that list
-        and not from what the history lacks, because a stored row may carry a later day's date.
+        The days still to do are saved with each checkpoint. An interrupted run resumes from that
+        list and not from what the history lacks, because a stored row may carry a later day's date.
         Without ``days_per_checkpoint``, all days form one group.
         """
         if days_per_checkpoint is not None and days_per_checkpoint < 1:
             raise ValueError("days_per_checkpoint must be at least 1.")
-        remaining = self.history.progress.get("remaining_days")
-        if not remaining:
-            attempted = set(list_days(attempts, "request_date"))
-            remaining = [day for day in self.pending(calendar) if day in attempted]
-        n_added = 0
+        days = self.pending(calendar)
+        if unfinished := self.history.progress.get("remaining_days"):
+            logger.info("Resuming an interrupted run at %s", unfinished[0])
+            days = unfinished + [day for day in days if day > unfinished[-1]]
+
+        remaining, n_added = self.grade(attempts, feed_rows, days), 0
         while remaining:
             group = remaining[:days_per_checkpoint]
             remaining = remaining[len(group) :]
-            n_added += self.store_days(attempts, feed_rows, group, remaining_days=remaining)
+            remaining_days = [str(grade.request_date) for grade in remaining]
+            n_added += self.store(feed_rows, group, remaining_days=remaining_days)
         return n_added
+
+    def _as_frame(self, grades: Sequence[Row]) -> DataFrame:
+        return literal_frame(self.history.spark, grades, _GRADES)

@@ -1,43 +1,47 @@
 """A stored table of plant-months that follows the history without being rebuilt."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import in_periods, period_of
+from fleetgen.functions.calendar import months_of
+from fleetgen.operators.backlog import list_days
 from fleetgen.operators.rollup import plant_months
 from fleetgen.schemas import LONG, MONTHLY_MWH, STRING, record
+from fleetgen.sources.history import History
 from fleetgen.sources.table import Table
 
 _SCHEMA = record(
     period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=MONTHLY_MWH, change_kind=STRING
 )
 _KEY = ["period", "plant_id"]
+_FIGURES = "struct(n_rows, production_mwh)"
 
 
 class MonthlyTable(Table):
-    """Plant-months by period. ``change_kind`` is ``kept`` as built, else ``inserted`` or ``updated``."""
+    """Plant-months by year. ``change_kind`` is ``kept`` as built, or ``inserted`` or ``updated``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _SCHEMA, F.col("period"))
+        super().__init__(spark, root, _SCHEMA, "left(period, 4)")
 
-    def build(self, readings: DataFrame, plants: DataFrame) -> None:
+    def build(self, history: History, plants: DataFrame) -> None:
         """Roll the whole history up into a new table; leave an existing one be."""
         if not self.exists():
-            monthly = plant_months(readings, plants).withColumn("change_kind", F.lit("kept"))
-            self.append(self.clustered(monthly))
+            monthly = plant_months(history.read(), plants)
+            self.append(self.clustered(monthly.selectExpr("*", "'kept' AS change_kind")))
 
-    def refresh(self, readings: DataFrame, plants: DataFrame, changed_rows: DataFrame) -> None:
-        """Merge in the plant-months that ``changed_rows``, now part of ``readings``, have altered.
+    def refresh(self, history: History, plants: DataFrame, changed_rows: DataFrame) -> None:
+        """Merge in the plant-months that ``changed_rows``, now part of the history, have altered.
 
         Their months are summed again from the readings, because adding to a rounded figure would
         drift from a rebuild. Plant-months that come out as stored are left alone, so a repeat of
         the same refresh writes nothing.
         """
-        dated = changed_rows.dropna(subset="local_date")
-        periods = self.partitions_of(dated.select(period_of(F.col("local_date")).alias("period")))
-        fresh = plant_months(readings.where(in_periods("local_date", periods)), plants)
-        figures = F.struct("n_rows", "production_mwh")
-        stored = self.read(periods).select(*_KEY, figures.alias("stored"))
-        changes = fresh.join(stored, _KEY, "left").where(~F.col("stored").eqNullSafe(figures))
-        kind = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-        self.upsert(changes.withColumn("change_kind", kind).select(*_SCHEMA.names), _KEY)
+        months = months_of(list_days(changed_rows))
+        years = {month[:4] for month in months}
+        stored = self.read(years).selectExpr(*_KEY, f"{_FIGURES} AS stored")
+        changes = (
+            plant_months(history.read(months), plants)
+            .join(stored, _KEY, "left")
+            .where(f"stored IS DISTINCT FROM {_FIGURES}")
+            .selectExpr("*", "IF(stored IS NULL, 'inserted', 'updated') AS change_kind")
+        )
+        self.upsert(changes, _KEY)

@@ -40,13 +40,13 @@ def _titled(rows: DataFrame, omit: Sequence[str] = ("row_no",), **own_headings:
     return Report(rows, {column: headings[column] for column in rows.columns if column not in omit})
 
 
-def by_plant_report(monthly: DataFrame, plants: DataFrame) -> Report:
-    return _titled(reports.by_plant(monthly, plants), omit=("plant_id", "row_no"))
+def by_plant_report(rows: DataFrame) -> Report:
+    """The rows of ``reports.by_plant`` as analysts see them: by name, without ids."""
+    return _titled(rows, omit=("plant_id", "row_no"))
 
 
 def plant_list_report(plants: DataFrame) -> Report:
-    """The registry by id. Raises ``RegistryError`` if an id or a name is repeated."""
-    check_registry(plants)
+    """The registry by id."""
     return _titled(plants.select("plant_id", *PLANT_ATTRIBUTES).orderBy("plant_id"))
 
 
@@ -61,15 +61,15 @@ def publish_reports(
 ) -> DataFrame:
     """Publish all eight reports as one edition, and return the plant-months behind them.
 
-    The history is rolled up once. A faulty registry stops the job before anything is replaced.
+    The history is rolled up once. A repeated plant id stops the job before anything is replaced.
     """
-    plant_list = plant_list_report(plants)
+    check_registry(plants, unique=["plant_id"])
     monthly = materialize(plant_months(readings, plants))
     builders = {
         "summary": lambda: _titled(
             reports.fleet_monthly(monthly).orderBy("row_no"), production_mwh="Total Production (MWh)"
         ),
-        "by_plant": lambda: by_plant_report(monthly, plants),
+        "by_plant": lambda: by_plant_report(reports.by_plant(monthly, plants, numbered=False)),
         "plant_pivot": lambda: _titled(
             reports.pivot_cells(monthly, plants).orderBy("period", "column_no")
         ),
@@ -81,7 +81,7 @@ def publish_reports(
         "metadata": lambda: _titled(
             reports.dataset_metadata(readings, plants, fetch_log, calendar, notes).coalesce(1)
         ),
-        "plant_reference": lambda: plant_list,
+        "plant_reference": lambda: plant_list_report(plants),
     }
     target.publish(builders)
     return monthly

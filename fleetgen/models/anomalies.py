@@ -11,8 +11,8 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import is_timed
-from fleetgen.operators.profiles import hour_bits
+from fleetgen.functions.calendar import IS_TIMED
+from fleetgen.operators.profiles import HOUR_BITS
 from fleetgen.operators.ranking import number_rows
 from fleetgen.operators.rollup import owned_days, plant_days
 from fleetgen.session import materialize
@@ -37,7 +37,7 @@ def _clamp(value: Column, low: float, high: float) -> Column:
 
 def _against_own_past(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each day's ``mean_mw``, the ``recent_mw`` before it, and the plant's ``scale_mw``."""
-    days = plant_days(readings.where(is_timed()), F.bit_count(hour_bits()).alias("n_hours"))
+    days = plant_days(readings.where(IS_TIMED), F.expr(f"bit_count({HOUR_BITS}) AS n_hours"))
     plant = Window.partitionBy("plant_id")
     recent_days = plant.orderBy("local_date").rowsBetween(-RECENT_DAYS, -1)
     mean_mw = F.col("mean_mw")

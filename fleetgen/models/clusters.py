@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
-from fleetgen.functions.calendar import is_timed
+from fleetgen.functions.calendar import IS_TIMED
+from fleetgen.functions.energy import sum_readings
 from fleetgen.operators.profiles import per_hour
 from fleetgen.schemas import DOUBLE, INT, LONG, record
 from fleetgen.session import materialize
@@ -17,9 +18,9 @@ _CLUSTERS = record(plant_id=LONG, peak_hour=INT, cluster_no=INT, distance=DOUBLE
 def hourly_shares(readings: DataFrame) -> DataFrame:
     """Per id, the 24 ``shares`` of its positive output and its ``peak_hour``, ties to the earliest."""
     hours = (
-        readings.where(is_timed() & (F.col("production_mwh") > 0))
+        readings.where(f"{IS_TIMED} AND production_mwh > 0")
         .groupBy("plant_id", "local_hour")
-        .agg(F.sum("production_mwh").alias("mwh"))
+        .agg(sum_readings().alias("mwh"))
     )
     shares = per_hour("max(IF(local_hour = {hour}, double(mwh), 0)) / double(sum(mwh))")
     peak_hour = F.min_by("local_hour", F.struct(-F.col("mwh"), "local_hour"))

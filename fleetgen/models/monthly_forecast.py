@@ -8,7 +8,7 @@ pattern is taken out, which outages and partly reported months hardly move.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import MONTHS_PER_YEAR, period_of
+from fleetgen.functions.calendar import MONTHS_PER_YEAR
 from fleetgen.operators.rollup import registered
 from fleetgen.operators.years import Years
 
@@ -48,7 +48,7 @@ def forecast_year(monthly: DataFrame, plants: DataFrame, year: int | None) -> Da
     months = levels.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR))))
     return months.join(seasons, keys, "left").select(
         "plant_id",
-        period_of(F.make_date(target_year, "month", F.lit(1))).alias("period"),
+        F.format_string("%04d-%02d", target_year, "month").alias("period"),
         "baseline_mwh",
         (F.col("level") * season).alias("forecast_mwh"),
     )

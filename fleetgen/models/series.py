@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import fleetgen
+from fleetgen.frames import apply_per_group
 from fleetgen.functions.calendar import HOURS_PER_DAY
 from fleetgen.functions.energy import WH_PER_MWH
 
@@ -25,23 +22,12 @@ def map_series(profiles: DataFrame, function: SeriesFunction, schema: StructType
     passed as ``attributes`` and kept in the result. A task holds one plant at a time, about 70 kB
     for each year of history.
     """
-    # Sending the code along with the task spares executors from having the package installed.
-    cloudpickle.register_pickle_by_value(fleetgen)
     keys = [name for name in profiles.columns if name not in ("local_date", "wh")]
-    result_schema = StructType([*profiles.select(*keys).schema, *schema])
-    arrow_schema = to_arrow_schema(result_schema)
 
-    def apply(rows: pa.Table) -> pa.Table:
+    def apply(rows: pa.Table) -> Mapping[str, Sequence]:
         rows = rows.sort_by("local_date")
         wh = pc.list_flatten(rows["wh"]).to_numpy().reshape(-1, HOURS_PER_DAY)
         attributes = {key: rows[key][0].as_py() for key in keys if key != "plant_id"}
-        result = function(rows["local_date"].to_numpy(), wh / WH_PER_MWH, **attributes)
-        columns = {
-            name: pa.array(values, arrow_schema.field(name).type, from_pandas=True)
-            for name, values in result.items()
-        }
-        n_rows = len(next(iter(columns.values())))
-        columns.update({key: pa.repeat(rows[key][0], n_rows) for key in keys})
-        return pa.table(columns, arrow_schema)
-
-    return profiles.groupBy(*keys).applyInArrow(apply, result_schema)
+        return function(rows["local_date"].to_numpy(), wh / WH_PER_MWH, **attributes)
+
+    return apply_per_group(profiles, keys, apply, schema)

@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame analytics.
 
-Operators keep energy as decimals, so that neither partitioning nor row order changes a result.
-Hourly rows are reduced to one row per plant and day before anything is joined or ordered by
+Operators keep energy as decimals or whole watt-hours, so that neither partitioning nor row order
+changes a result. Readings are reduced per plant and day, or further, before they are shuffled by
 plant: a plant then weighs as much as its calendar, however many rows it reports.
 """

@@ -1,19 +1,19 @@
 """What is still to be fetched, and the log of days that went wrong."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.operators.feed import DayStatus
 from fleetgen.settings import RunCalendar
 
 # Failures that a second call may well cure.
-RETRY_STATUSES = (DayStatus.API_ERROR.value, DayStatus.EMPTY_RESPONSE.value)
+IS_WORTH_A_RETRY = f"status IN ('{DayStatus.API_ERROR}', '{DayStatus.EMPTY_RESPONSE}')"
 
 
 def day_calendar(spark: SparkSession, calendar: RunCalendar) -> DataFrame:
     """One ``local_date`` per day of the calendar; none if it ends before it starts."""
-    day = F.date_add(F.lit(calendar.start), F.col("id").cast("int"))
-    return spark.range(calendar.n_days, numPartitions=1).select(day.alias("local_date"))
+    days = spark.range(calendar.n_days, numPartitions=1)
+    return days.selectExpr(f"date_add(DATE '{calendar.start}', int(id)) AS local_date")
 
 
 def distinct_days(rows: DataFrame, column: str = "local_date") -> DataFrame:
@@ -25,7 +25,7 @@ def list_days(rows: DataFrame, column: str = "local_date") -> list[str]:
 
     The list grows with the calendar, never with the fleet.
     """
-    days = distinct_days(rows, column).select(F.col(column).cast("string"))
+    days = distinct_days(rows, column).selectExpr(f"string({column})")
     return sorted(day for (day,) in days.collect())
 
 
@@ -36,38 +36,46 @@ def pending_days(readings: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 
 def fetch_plan(readings: DataFrame, fetch_log: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Pending days with their logged status, and whether they are gaps inside the history."""
-    latest_stored = distinct_days(readings).agg(F.max("local_date")).scalar()
-    logged = fetch_log.select("local_date", F.col("status").alias("logged_status"))
-    is_gap = F.coalesce(F.col("local_date") < latest_stored, F.lit(False))
-    pending = pending_days(readings, calendar)
-    return pending.join(logged, "local_date", "left").withColumn("is_gap", is_gap)
+    """Pending days with their logged status, and whether they are gaps inside the history.
+
+    The window spans one row per day.
+    """
+    stored = distinct_days(readings).selectExpr("local_date", "local_date AS stored_date")
+    pending = (
+        day_calendar(readings.sparkSession, calendar)
+        .join(stored, "local_date", "full")
+        .selectExpr("*", "max(stored_date) OVER () AS latest_stored")
+        .where("stored_date IS NULL")
+    )
+    return pending.join(fetch_log, "local_date", "left").selectExpr(
+        "local_date", "status AS logged_status", "(local_date < latest_stored) IS TRUE AS is_gap"
+    )
 
 
 def merge_log(fetch_log: DataFrame, grades: DataFrame) -> DataFrame:
     """Apply new grades to the log: a day that is ok leaves it, any other replaces its entry."""
-    graded = grades.select(F.col("request_date").alias("local_date"), "status", "detail")
+    graded = grades.selectExpr("request_date AS local_date", "status", "detail")
     untouched = fetch_log.join(graded, "local_date", "left_anti")
-    return untouched.unionByName(graded.where(F.col("status") != DayStatus.OK.value))
+    return untouched.unionByName(graded.where(f"status != '{DayStatus.OK}'"))
 
 
 def status_counts(fetch_log: DataFrame) -> DataFrame:
     """Days per status, numbered from the most frequent. The window spans one row per status."""
     counts = fetch_log.groupBy("status").agg(F.count("*").alias("n_days"))
-    by_frequency = Window.orderBy(F.desc("n_days"), "status")
-    return counts.withColumn("row_no", F.row_number().over(by_frequency))
+    return counts.selectExpr("*", "row_number() OVER (ORDER BY n_days DESC, status) AS row_no")
 
 
 def status_summary(fetch_log: DataFrame) -> Column:
     """The counts as one line of text, such as ``api_error: 7, partial_day: 2``."""
-    item = F.struct("row_no", F.format_string("%s: %d", "status", "n_days").alias("text"))
-    line = F.array_join(F.sort_array(F.collect_list(item)).getField("text"), ", ")
-    summary = F.when(F.count("*") > 0, line).otherwise("None logged")
-    return status_counts(fetch_log).agg(summary).scalar()
+    items = "sort_array(collect_list(struct(row_no, status || ': ' || n_days AS text))).text"
+    line = f"IF(count(*) > 0, array_join({items}, ', '), 'None logged')"
+    return status_counts(fetch_log).selectExpr(line).scalar()
 
 
 def retry_advice(fetch_log: DataFrame, tolerated_days: int = 5) -> DataFrame:
     """Status counts, with whether more than ``tolerated_days`` days are worth another call."""
-    n_retry_days = fetch_log.agg(F.count_if(F.col("status").isin(*RETRY_STATUSES))).scalar()
-    counts = status_counts(fetch_log).withColumn("n_retry_days", n_retry_days)
-    return counts.withColumn("retry_advised", F.col("n_retry_days") > tolerated_days)
+    return (
+        status_counts(fetch_log)
+        .selectExpr("*", f"sum(IF({IS_WORTH_A_RETRY}, n_days, 0)) OVER () AS n_retry_days")
+        .selectExpr("*", f"n_retry_days > {tolerated_days} AS retry_advised")
+    )

@@ -1,81 +1,92 @@
 """How much of the expected history is there: by day, by plant-month and hour by hour."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.frames import single_row
 from fleetgen.functions.calendar import (
     HOURS_PER_DAY,
+    IS_DATED,
+    MONTH_START,
     day_of,
     hour_number,
     hour_of,
-    hours_of_day,
     month_number,
     period_of,
 )
 from fleetgen.functions.rounding import percent
-from fleetgen.operators.profiles import reported_hours
+from fleetgen.operators.profiles import WHOLE_DAY_BITS, reported_hours
 from fleetgen.operators.rollup import owned_days, plant_days
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule
 
-_WHOLE_DAY_BITS = 2**HOURS_PER_DAY - 1
-
 
 def registry_size(plants: DataFrame) -> Column:
-    return plants.agg(F.count("*")).scalar()
+    """The number of plants in the registry, sold or not."""
+    return plants.selectExpr("count(*)").scalar()
 
 
 def expected_rows(plants: DataFrame, rule: DayRule) -> Column:
-    """The rows of a whole day, for every plant in the registry, sold or not."""
+    """The rows of a whole day, for every plant in the registry."""
     return registry_size(plants) * rule.rows_per_plant
 
 
-def is_complete(n_rows: Column, n_expected: Column, rule: DayRule) -> Column:
-    return n_rows >= n_expected * rule.threshold
+def is_complete(n_rows: str, rule: DayRule) -> Column:
+    """Whether a count reaches the rule's share of ``expected_rows``, compared exactly."""
+    return F.expr(f"{n_rows} >= expected_rows * {rule.threshold:f}")
 
 
 def daily_completeness(
     readings: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
 ) -> DataFrame:
     """Rows and ids per stored day, and whether the day is complete. Every row counts."""
-    days = (
+    return (
         plant_days(readings)
         .groupBy("local_date")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_ids"))
         .withColumn("expected_rows", expected_rows(plants, rule))
+        .withColumn("is_complete", is_complete("n_rows", rule))
     )
-    return days.withColumn("is_complete", is_complete(F.col("n_rows"), F.col("expected_rows"), rule))
 
 
 def completeness_summary(
     readings: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
 ) -> DataFrame:
     """One row of complete and partial days. Wholly missing days are pending, and not counted."""
-    days = readings.dropna(subset="local_date").groupBy("local_date").count()
-    flagged = days.withColumn(
-        "is_complete", is_complete(F.col("count"), expected_rows(plants, rule), rule)
+    days = readings.where(IS_DATED).groupBy("local_date").agg(F.count("*").alias("n_rows"))
+    totals = days.withColumn("expected_rows", expected_rows(plants, rule)).agg(
+        F.count("*").alias("n_days"), F.count_if(is_complete("n_rows", rule)).alias("n_complete")
     )
-    totals = flagged.agg(F.count("*").alias("n_days"), F.count_if("is_complete").alias("n_complete"))
-    n_days, n_complete = F.col("n_days"), F.col("n_complete")
-    return totals.select(
-        registry_size(plants).alias("n_plants"),
-        expected_rows(plants, rule).alias("expected_rows"),
-        n_days,
-        n_complete,
-        (n_days - n_complete).alias("n_partial"),
-        F.zeroifnull(percent(n_complete, n_days)).alias("complete_pct"),
+    return totals.withColumn("n_plants", registry_size(plants)).select(
+        "n_plants",
+        F.expr(f"n_plants * {rule.rows_per_plant} AS expected_rows"),
+        "n_days",
+        "n_complete",
+        F.expr("n_days - n_complete AS n_partial"),
+        F.zeroifnull(percent("n_complete", "n_days")).alias("complete_pct"),
     )
 
 
 def coverage(readings: DataFrame) -> DataFrame:
     """One row: the number of readings, before any cut, and the dates they span."""
-    span = readings.agg(
-        F.count("*").alias("n_readings"),
-        F.min("local_date").alias("first_date"),
-        F.max("local_date").alias("last_date"),
+    span = readings.selectExpr(
+        "count(*) AS n_readings", "min(local_date) AS first_date", "max(local_date) AS last_date"
+    )
+    first, last = (f"date_format({day}, 'MMM yyyy')" for day in ("first_date", "last_date"))
+    return span.selectExpr("*", f"{first} || ' - ' || {last} AS coverage")
+
+
+def _expected_hours(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each plant's hours per ``month``, from the history's first day to its last or to the sale."""
+    first, last = (month_number(f"year({day})", f"month({day})") for day in ("begin", "end"))
+    return (
+        plants.withColumn("span", single_row(coverage(readings).select("first_date", "last_date")))
+        .selectExpr("plant_id", "span.first_date AS begin", "least(span.last_date, owned_to) AS end")
+        .withColumn("n_later_months", last - first)
+        .selectExpr("*", "explode(IF(begin <= end, sequence(0, n_later_months), NULL)) AS n_passed")
+        .selectExpr("*", "add_months(trunc(begin, 'month'), n_passed) AS month")
+        .selectExpr("*", "datediff(least(last_day(month), end), greatest(month, begin)) + 1 AS days")
+        .selectExpr("plant_id", "month", f"days * {HOURS_PER_DAY} AS expected_hours")
     )
-    first, last = (F.date_format(day, "MMM yyyy") for day in ("first_date", "last_date"))
-    return span.withColumn("coverage", F.concat(first, F.lit(" - "), last))
 
 
 def plant_month_completeness(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -83,32 +94,18 @@ def plant_month_completeness(readings: DataFrame, plants: DataFrame) -> DataFram
 
     A plant is expected from the history's first day to its last, or until it was sold.
     """
-    first_day, last_day, month = F.col("span.first_date"), F.col("last_day"), F.col("month")
-    n_later_months = month_number(F.year(last_day), F.month(last_day)) - month_number(
-        F.year(first_day), F.month(first_day)
-    )
-    n_days = F.datediff(F.least(F.last_day(month), last_day), F.greatest(month, first_day)) + 1
-    expected = (
-        plants.withColumn("span", single_row(coverage(readings).select("first_date", "last_date")))
-        .withColumn("last_day", F.least("span.last_date", "owned_to"))
-        .withColumn(
-            "offset", F.explode(F.when(first_day <= last_day, F.sequence(F.lit(0), n_later_months)))
-        )
-        .withColumn("month", F.add_months(F.trunc(first_day, "month"), "offset"))
-        .select("plant_id", "month", (n_days * HOURS_PER_DAY).alias("expected_hours"))
-    )
     reported = (
         owned_days(reported_hours(readings), plants)
-        .groupBy("plant_id", F.trunc("local_date", "month").alias("month"))
-        .agg(F.sum(F.bit_count("hour_bits")).alias("n_hours"))
+        .groupBy("plant_id", F.expr(f"{MONTH_START} AS month"))
+        .agg(F.expr("int(sum(bit_count(hour_bits))) AS reported_hours"))
     )
-    n_hours = F.zeroifnull("n_hours").cast("int")
-    return expected.join(reported, ["plant_id", "month"], "left").select(
+    both = _expected_hours(readings, plants).join(reported, ["plant_id", "month"], "left")
+    return both.fillna(0, "reported_hours").select(
         "plant_id",
-        period_of(month).alias("period"),
+        period_of("month").alias("period"),
         "expected_hours",
-        n_hours.alias("reported_hours"),
-        (n_hours * 100 / F.col("expected_hours")).alias("complete_pct"),
+        "reported_hours",
+        F.expr("100 * reported_hours / expected_hours AS complete_pct"),
     )
 
 
@@ -117,20 +114,21 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
 
     Whole days that follow on from the day before hold no gap and are dropped unopened.
     """
-    by_day = Window.partitionBy("plant_id").orderBy("local_date")
-    midnight, carried, hours = F.col("midnight"), F.col("carried"), F.col("hours")
-    days = (
+    by_day = "OVER (PARTITION BY plant_id ORDER BY local_date)"
+    hours = f"filter(sequence(0, {HOURS_PER_DAY - 1}), hour -> bit_get(hour_bits, hour) = 1)"
+    gaps = (
         reported_hours(readings)
-        .withColumn("midnight", hour_number(F.col("local_date"), 0))
-        .withColumn("carried", F.lag(midnight + F.col("last_hour")).over(by_day))
-        .where((F.col("hour_bits") != _WHOLE_DAY_BITS) | (midnight - carried > 1))
-        .withColumn("hours", F.filter(hours_of_day(), lambda h: F.bit_get("hour_bits", h) == 1))
+        .withColumn("midnight", hour_number("local_date", "0"))
+        .selectExpr("*", f"lag(midnight + last_hour) {by_day} AS carried")
+        .where(f"hour_bits != {WHOLE_DAY_BITS} OR midnight - carried > 1")
+        .selectExpr("*", f"{hours} AS hours")
+        .selectExpr("*", "posexplode_outer(hours) AS (place, hour)")
+        .selectExpr("*", "coalesce(midnight + get(hours, place - 1), carried) + 1 AS gap_start")
+        .selectExpr("plant_id", "gap_start", "midnight + hour - gap_start AS n_hours")
     )
-    gap_start = F.coalesce(midnight + F.get(hours, F.col("place") - 1), carried) + 1
-    gaps = days.select("*", F.posexplode(hours).alias("place", "hour")).select(
+    return gaps.where("n_hours > 0").select(
         "plant_id",
-        day_of(gap_start).alias("start_date"),
-        hour_of(gap_start).alias("start_hour"),
-        (midnight + F.col("hour") - gap_start).alias("n_hours"),
+        day_of("gap_start").alias("start_date"),
+        hour_of("gap_start").alias("start_hour"),
+        "n_hours",
     )
-    return gaps.where(F.col("n_hours") > 0)

@@ -7,7 +7,7 @@ reader who adds up a row or a column gets the figure shown.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.energy import MWH_PER_GWH, annual_capacity_factor, rounded_gwh
@@ -25,113 +25,113 @@ MONTH_COLUMNS = tuple(f"{name}_mwh" for name in MONTH_NAMES)
 
 def listable(plants: DataFrame) -> DataFrame:
     """The plants that the dashboard lists by default: those whose capacity is not unknown."""
-    return plants.where(F.col("capacity_mw").isNotNull())
+    return plants.where("capacity_mw IS NOT NULL")
 
 
 def plant_annual(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """GWh to 1 decimal for each of ``plants`` and each year in which it has a plant-month."""
     return registered(plant_years(monthly), plants, *LABELS).select(
-        "plant_id", "year", *LABELS, rounded_gwh(F.col("production_mwh")).alias("gwh"), "n_months"
+        "plant_id", "year", *LABELS, rounded_gwh("production_mwh").alias("gwh"), "n_months"
     )
 
 
 def annual_rows(annual: DataFrame) -> DataFrame:
     """One row per plant, with its ``gwh_by_year`` and their ``total_gwh``."""
     return annual.groupBy("plant_id", *LABELS).agg(
-        F.map_from_entries(F.collect_list(F.struct("year", "gwh"))).alias("gwh_by_year"),
-        F.sum("gwh").alias("total_gwh"),
+        F.expr("map_from_entries(collect_list(struct(year, gwh))) AS gwh_by_year"),
+        F.expr("sum(gwh) AS total_gwh"),
     )
 
 
+def _gwh_in(year: int | str) -> Column:
+    return F.expr(f"zeroifnull(gwh_by_year[{year}])")
+
+
 def rank_plants(annual: DataFrame, year: int | None) -> DataFrame:
     """Annual rows with their ``plant_rank``: by that year's GWh, largest first, then by name."""
-    gwh = F.zeroifnull(F.try_element_at("gwh_by_year", F.lit(year).cast("int")))
-    ranked = number_rows(annual_rows(annual), [gwh.desc(), "plant_name", "plant_id"], "plant_rank")
-    return ranked.withColumn("plant_rank", F.col("plant_rank").cast("int"))
+    by_output = [] if year is None else [_gwh_in(year).desc()]
+    ranked = number_rows(annual_rows(annual), [*by_output, "plant_name", "plant_id"], "plant_rank")
+    return ranked.withColumn("plant_rank", F.expr("int(plant_rank)"))
 
 
 def annual_cells(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     """Spread annual rows over ``years``. A year without output is 0, also after a sale."""
     cells = rows.withColumn("year", F.explode(F.lit(list(years)).cast("array<int>")))
-    gwh = F.zeroifnull(F.try_element_at("gwh_by_year", "year"))
-    return cells.withColumn("gwh", gwh).drop("gwh_by_year")
+    return cells.withColumn("gwh", _gwh_in("year")).drop("gwh_by_year")
 
 
 def wide_annual(rows: DataFrame, years: Years) -> DataFrame:
     """Annual rows with one ``gwh_<year>`` column per covered year in place of the map."""
-    cells = {
-        f"gwh_{year}": F.zeroifnull(F.try_element_at("gwh_by_year", F.lit(year)))
-        for year in years.covered
-    }
+    cells = {f"gwh_{year}": _gwh_in(year) for year in years.covered}
     return rows.withColumns(cells).drop("gwh_by_year")
 
 
 def annual_totals(annual: DataFrame) -> DataFrame:
     """The sum of each year's cells, and a ``TOTAL`` row that is there even without cells."""
-    per_year = annual.groupBy(F.col("year").cast("string").alias("year_label")).agg(
-        F.sum("gwh").alias("gwh")
+    per_year = annual.groupBy("year").agg(F.sum("gwh").alias("gwh"))
+    lines = per_year.selectExpr(
+        "collect_list(struct(string(year) AS year_label, gwh)) AS years",
+        "struct('TOTAL' AS year_label, zeroifnull(sum(gwh)) AS gwh) AS total",
     )
-    total = F.struct(F.lit("TOTAL").alias("year_label"), F.zeroifnull(F.sum("gwh")).alias("gwh"))
-    lines = F.concat(F.collect_list(F.struct("year_label", "gwh")), F.array(total))
-    return per_year.agg(lines.alias("lines")).select(F.inline("lines"))
+    return lines.selectExpr("inline(concat(sort_array(years), array(total)))")
 
 
 def annual_heat(annual: DataFrame, years: Years) -> DataFrame:
     """Score each full year's positive cells: 0.5 at that year's median, 1 at its maximum."""
-    cells = annual.where(F.col("year").isin(*years.full) & (F.col("gwh") > 0))
+    cells = annual.where(F.col("year").isin(*years.full)).where("gwh > 0")
     scored = with_peer_statistics(cells.select("plant_id", "year", "gwh"), ["year"], "gwh")
-    median = F.col("peer_median")
-    heat = three_point_heat(F.col("gwh"), 0, median, F.col("peer_max"))
-    return scored.select("plant_id", "year", "gwh", median.alias("median_gwh"), heat.alias("heat"))
+    heated = scored.withColumn("heat", three_point_heat("gwh", 0, "peer_median", "peer_max"))
+    return heated.selectExpr("plant_id", "year", "gwh", "peer_median AS median_gwh", "heat")
 
 
 def capacity_factors(rows: DataFrame, years: Years) -> DataFrame:
     """Annual rows as cells of the full years, with ``cf_pct`` from the rounded GWh and ``heat``."""
-    cf_pct = annual_capacity_factor(F.col("gwh") * MWH_PER_GWH, F.col("capacity_mw"))
-    factors = annual_cells(rows, years.full).withColumn("cf_pct", cf_pct)
-    return factors.withColumn("heat", capacity_factor_heat(F.col("cf_pct")))
+    return (
+        annual_cells(rows, years.full)
+        .withColumn("cf_pct", annual_capacity_factor(f"gwh * {MWH_PER_GWH}"))
+        .withColumn("heat", capacity_factor_heat("cf_pct"))
+    )
 
 
 def average_capacity_factors(factors: DataFrame) -> DataFrame:
     """The plain mean of each plant's rounded factors. Idle years count as 0."""
-    sums = factors.groupBy("plant_id").agg(F.sum("cf_pct").alias("sum"), F.count("*").alias("n"))
-    mean = round_ratio(F.col("sum"), F.col("n")).cast("bigint")
-    means = sums.select("plant_id", mean.alias("avg_cf_pct"))
-    return means.withColumn("heat", capacity_factor_heat(F.col("avg_cf_pct")))
+    mean = round_ratio("sum(cf_pct)", "count(*)").cast("bigint")
+    means = factors.groupBy("plant_id").agg(mean.alias("avg_cf_pct"))
+    return means.withColumn("heat", capacity_factor_heat("avg_cf_pct"))
 
 
 def seasonal_means(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Mean MWh per plant and month of the year. Partly covered months count, absent ones do not."""
-    sums = monthly.groupBy("plant_id", "month").agg(
-        F.sum("production_mwh").alias("sum"), F.count("*").alias("n")
-    )
-    mean = round_ratio(F.col("sum"), F.col("n")).cast("bigint")
-    return registered(sums, plants).select("plant_id", "month", mean.alias("mean_mwh"))
+    mean = round_ratio("sum(production_mwh)", "count(*)").cast("bigint")
+    return registered(monthly, plants).groupBy("plant_id", "month").agg(mean.alias("mean_mwh"))
 
 
 def typical_years(means: DataFrame) -> DataFrame:
     """Seasonal means as one column per month, 0 if never seen, and their sum in GWh."""
     months = [
-        F.zeroifnull(F.max(F.when(F.col("month") == number, F.col("mean_mwh")))).alias(column)
+        F.expr(f"sum(IF(month = {number}, mean_mwh, 0)) AS {column}")
         for number, column in enumerate(MONTH_COLUMNS, start=1)
     ]
-    return means.groupBy("plant_id").agg(
-        *months, rounded_gwh(F.sum("mean_mwh")).alias("annual_avg_gwh")
-    )
+    year = rounded_gwh("sum(mean_mwh)").alias("annual_avg_gwh")
+    return means.groupBy("plant_id").agg(*months, year)
 
 
 def seasonal_cells(rows: DataFrame) -> DataFrame:
     """Spread typical years back into twelve rows each, now without gaps."""
     cells = rows.select("*", F.posexplode(F.array(*MONTH_COLUMNS)).alias("month", "mean_mwh"))
-    return cells.withColumn("month", F.col("month") + 1).drop(*MONTH_COLUMNS)
+    return cells.withColumn("month", F.expr("month + 1")).drop(*MONTH_COLUMNS)
 
 
 def seasonal_heat(means: DataFrame) -> DataFrame:
-    """Score each month's positive means from 0 for the smallest plant to 1 for the largest."""
-    cells = means.where(F.col("mean_mwh") > 0)
-    twelve_ranges = cells.groupBy("month").agg(
-        F.min("mean_mwh").alias("low"), F.max("mean_mwh").alias("high")
+    """Score each month's positive means from 0 for the smallest plant to 1 for the largest.
+
+    The other means are blank cells, and get a null ``heat``. ``means`` is read twice.
+    """
+    twelve_ranges = (
+        means.where("mean_mwh > 0")
+        .groupBy("month")
+        .agg(F.min("mean_mwh").alias("low"), F.max("mean_mwh").alias("high"))
     )
-    heat = two_point_heat(F.col("mean_mwh"), F.col("low"), F.col("high"))
-    scored = cells.join(F.broadcast(twelve_ranges), "month")
-    return scored.select("plant_id", "month", "mean_mwh", heat.alias("heat"))
+    heat = F.when(F.expr("mean_mwh > 0"), two_point_heat("mean_mwh", "low", "high"))
+    ranged = means.join(F.broadcast(twelve_ranges), "month", "left")
+    return ranged.select(*means.columns, heat.alias("heat"))

@@ -1,43 +1,74 @@
 """How closely the plants of one company move together from day to day."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.operators.joins import tiled_join
+from fleetgen.frames import apply_per_group, spread_over_all_tasks
 from fleetgen.operators.rollup import owned_days, plant_days
+from fleetgen.schemas import DOUBLE, LONG, record
 from fleetgen.session import materialize
 
 MIN_SHARED_DAYS = 30
-TILE_SIZE = 64
+TILE_SIZE = 256
+
+_CORRELATIONS = record(plant_a=LONG, plant_b=LONG, n_days=LONG, correlation=DOUBLE)
+
+# A spread below this share of the squares it was derived from has lost digits to cancellation.
+_LEAST_TRUSTED_SHARE = 1e-3
 
 
 def _company_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    held = plants.dropna(subset="company_id")
-    return owned_days(plant_days(readings), held, "company_id")
+    return owned_days(plant_days(readings), plants.where("company_id IS NOT NULL"), "company_id")
 
 
-def _daily_series(days: DataFrame, min_days: int) -> DataFrame:
-    """One row per plant: ``mwh`` has a slot for each day from ``first_day``, null if unreported."""
-    entry = F.struct(
-        F.unix_date("local_date").alias("day"), F.col("production_mwh").cast("double").alias("mwh")
-    )
-    entries = F.col("entries")
+def _day_matrix(series: pa.ChunkedArray) -> np.ndarray:
+    """Lists of ``(day, mwh)`` as a row per plant and a column per day, NaN where unreported."""
+    lists = series.combine_chunks()
+    day, mwh = (field.to_numpy() for field in lists.flatten().flatten())
+    days, column = np.unique(day, return_inverse=True)
+    matrix = np.full((len(lists), days.size), np.nan)
+    matrix[pc.list_parent_indices(lists).to_numpy(), column] = mwh
+    return matrix
 
-    def with_gap_after(current, place):
-        n_missing = F.zeroifnull(F.get(entries, place + 1)["day"] - current["day"] - 1)
-        return F.array_prepend(F.array_repeat(F.lit(None).cast("double"), n_missing), current["mwh"])
 
-    return (
-        days.groupBy("company_id", "plant_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .where(F.size(entries) >= min_days)
-        .select(
-            "company_id",
-            "plant_id",
-            entries[0]["day"].alias("first_day"),
-            F.flatten(F.transform(entries, with_gap_after)).alias("mwh"),
-        )
-    )
+def _pearson_of_pair(x: np.ndarray, y: np.ndarray) -> float:
+    shared = ~np.isnan(x + y)
+    x, y = x[shared], y[shared]
+    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+
+
+def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shared days and correlation of each row of ``x`` with each of ``y``, as matrix products."""
+    has_x, has_y = (np.isfinite(side).astype(float) for side in (x, y))
+    dx, dy = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (x, y))
+    n_days = has_x @ has_y.T
+    sum_x, sum_y = dx @ has_y.T, has_x @ dy.T
+    squares_x, squares_y = dx**2 @ has_y.T, has_x @ dy.T**2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread_x, spread_y = squares_x - sum_x**2 / n_days, squares_y - sum_y**2 / n_days
+        correlation = (dx @ dy.T - sum_x * sum_y / n_days) / np.sqrt(spread_x * spread_y)
+        doubtful = np.minimum(spread_x / squares_x, spread_y / squares_y) < _LEAST_TRUSTED_SHARE
+    for row, column in np.argwhere(doubtful):
+        correlation[row, column] = _pearson_of_pair(x[row], y[column])
+    return n_days.astype(np.int64), correlation.clip(-1, 1)
+
+
+def _correlate_tiles(plants: pa.Table, min_days: int) -> dict[str, np.ndarray]:
+    """The pairs of one plant from each of two tiles, or of two plants of a single tile."""
+    ids, mwh = plants["plant_id"].to_numpy(), _day_matrix(plants["series"])
+    tile, low, high = (plants[name].to_numpy() for name in ("tile", "low_tile", "high_tile"))
+    n_days, correlation = _pearson(mwh[tile == low], mwh[tile == high])
+    one, other = np.meshgrid(ids[tile == low], ids[tile == high], indexing="ij")
+    wanted = (n_days >= min_days) & ((one < other) | (low[0] < high[0]))
+    return {
+        "plant_a": np.minimum(one, other)[wanted],
+        "plant_b": np.maximum(one, other)[wanted],
+        "n_days": n_days[wanted],
+        "correlation": correlation[wanted],
+    }
 
 
 def plant_correlations(
@@ -49,28 +80,30 @@ def plant_correlations(
     """The Pearson correlation of two plants of one company, over the days that both reported.
 
     The result grows with the square of a company's size; ``company_diversification`` does not.
-    Whole series meet once per pair, in tiles, and a pair's days are reduced where they meet, so
-    no pair of days is ever shuffled. A plant that is constant on the shared days gives null.
+    A company's plants are dealt into tiles of about ``tile_size``. A task holds two tiles at a
+    time, and no pair of days is ever a row. A plant that is constant on the shared days gives null.
     """
-    series = materialize(_daily_series(_company_days(readings, plants), min_days))
-    sizes = series.groupBy("company_id").agg(F.count("*").alias("group_size"))
-    sized = series.join(sizes.where(F.col("group_size") > 1), "company_id")
-    side_a = sized.withColumnsRenamed({"plant_id": "plant_a", "first_day": "day_a", "mwh": "mwh_a"})
-    side_b = sized.withColumnsRenamed({"plant_id": "plant_b", "first_day": "day_b", "mwh": "mwh_b"})
-    a, b = F.col("a"), F.col("b")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    within_bounds = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
-    return (
-        tiled_join(side_a, side_b, ["company_id"], "plant_a", "plant_b", tile_size)
-        .where(F.col("plant_a") < F.col("plant_b"))
-        .select("*", F.posexplode("mwh_a").alias("place", "a"))
-        .withColumn("b", F.get("mwh_b", F.col("day_a") + F.col("place") - F.col("day_b")))
-        .where(a.isNotNull() & b.isNotNull())
-        .groupBy("plant_a", "plant_b", "company_id")
-        .agg(F.count("*").alias("n_days"), F.when(both_vary, within_bounds).alias("correlation"))
-        .where(F.col("n_days") >= min_days)
+    entry = "struct(unix_date(local_date) AS day, double(production_mwh) AS mwh)"
+    sizes = plants.groupBy("company_id").agg(F.count("*").alias("n_plants")).where("n_plants > 1")
+    copies = (
+        _company_days(readings, plants)
+        .groupBy("company_id", "plant_id")
+        .agg(F.expr(f"collect_list({entry}) AS series"))
+        .where(f"size(series) >= {min_days}")
+        .join(plants.join(sizes, "company_id"), ["company_id", "plant_id"])
+        .selectExpr("company_id", "plant_id", "series", f"ceil(n_plants / {tile_size}) AS n_tiles")
+        .selectExpr("*", "pmod(hash(plant_id), n_tiles) AS tile")
+        .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
+        .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
+    )
+    tile_pair = ["company_id", "low_tile", "high_tile"]
+    pairs = apply_per_group(
+        spread_over_all_tasks(copies, tile_pair),
+        tile_pair,
+        lambda tiles: _correlate_tiles(tiles, min_days),
+        _CORRELATIONS,
     )
+    return pairs.select("plant_a", "plant_b", "company_id", "n_days", "correlation")
 
 
 def company_diversification(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -81,23 +114,25 @@ def company_diversification(readings: DataFrame, plants: DataFrame) -> DataFrame
     Both are taken over the company's days, on which a plant that did not report adds 0.
     """
     days = materialize(_company_days(readings, plants).drop("n_rows"))
-    mwh = F.col("production_mwh")
     companies = (
         days.groupBy("company_id", "local_date")
-        .agg(F.sum(mwh).cast("double").alias("total_mwh"))
+        .agg(F.expr("double(sum(production_mwh)) AS total_mwh"))
         .groupBy("company_id")
-        .agg(F.count("*").alias("n_days"), F.stddev_pop("total_mwh").alias("company_std_mwh"))
+        .agg(F.expr("count(*) AS n_days"), F.expr("stddev_pop(total_mwh) AS company_std_mwh"))
     )
     per_plant = days.groupBy("company_id", "plant_id").agg(
-        F.count("*").alias("n_reported"),
-        F.avg(mwh.cast("double")).alias("mean"),
-        F.var_pop(mwh).alias("variance"),
+        F.expr("count(*) AS n_reported"),
+        F.expr("avg(double(production_mwh)) AS mean"),
+        F.expr("var_pop(production_mwh) AS variance"),
     )
-    reported = F.col("n_reported") / F.col("n_days")
-    variance = reported * F.col("variance") + reported * (1 - reported) * F.col("mean") ** 2
+    variance_with_zeros = "reported * variance + reported * (1 - reported) * mean * mean"
     return (
         per_plant.join(companies, "company_id")
+        .selectExpr("*", "n_reported / n_days AS reported")
         .groupBy("company_id", "n_days", "company_std_mwh")
-        .agg(F.count("*").alias("n_plants"), F.sum(F.sqrt(variance)).alias("plant_std_mwh"))
+        .agg(
+            F.expr("count(*) AS n_plants"),
+            F.expr(f"sum(sqrt({variance_with_zeros})) AS plant_std_mwh"),
+        )
         .withColumn("diversification_ratio", F.try_divide("plant_std_mwh", "company_std_mwh"))
     )

@@ -33,114 +33,107 @@ class DayStatus(StrEnum):
     API_ERROR = "api_error"
 
 
-def is_accepted() -> Column:
-    """Whether a day's ``status`` lets its rows be stored."""
-    return F.col("status").isin(DayStatus.OK.value, DayStatus.PARTIAL_DAY.value)
+# Whether a day's status lets its rows be stored.
+IS_ACCEPTED = f"status IN ('{DayStatus.OK}', '{DayStatus.PARTIAL_DAY}')"
+
+# What can be wrong with a delivery: its status, the condition and the detail to log, both as SQL.
+# The first fault that applies decides; a delivery without any is ok.
+_FAULTS = (
+    (
+        DayStatus.API_ERROR,
+        "error_text IS NOT NULL",
+        f"substring(error_text, 1, {ERROR_DETAIL_LENGTH})",
+    ),
+    (DayStatus.EMPTY_RESPONSE, "n_rows IS NULL", "'no rows were delivered'"),
+    (
+        DayStatus.SCHEMA_MISMATCH,
+        f"NOT array_contains(listed, '{NAME_COLUMN}')",
+        "'columns received: ' || array_join(listed, ', ')",
+    ),
+    (DayStatus.API_ERROR, "size(missing) > 0", "'columns missing: ' || array_join(missing, ', ')"),
+    (
+        DayStatus.API_ERROR,
+        "n_unreadable > 0",
+        "format_string('%d rows lack a valid plant id or date', n_unreadable)",
+    ),
+    (
+        DayStatus.PARTIAL_DAY,
+        "NOT is_complete",
+        "format_string('got %d rows, expected ~%d', n_registered, expected_rows)",
+    ),
+)
 
 
 def typed_rows(feed_rows: DataFrame) -> DataFrame:
     """Response rows as readings. Unreadable keys become null and unreadable values 0."""
     return feed_rows.select(
         *DELIVERY,
-        parse_date(F.col("date_text")).alias("local_date"),
-        parse_hour(F.col("hour_text")).alias("local_hour"),
-        plant_id_in_name(F.col("power_plant_name")).alias("plant_id"),
-        mwh_or_zero(F.col("total_text")).alias("production_mwh"),
+        parse_date("date_text").alias("local_date"),
+        parse_hour("hour_text").alias("local_hour"),
+        plant_id_in_name("power_plant_name").alias("plant_id"),
+        mwh_or_zero("total_text").alias("production_mwh"),
     )
 
 
 def _portfolio(plants: DataFrame) -> DataFrame:
-    return plants.select("plant_id", F.lit(True).alias("registered"))
+    return plants.selectExpr("plant_id", "true AS registered")
 
 
 def normalize(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
     """Every response row typed, and marked ``registered`` if its plant is in the portfolio."""
     typed = typed_rows(feed_rows)
     marked = lookup_join(typed, _portfolio(plants), ["plant_id"], "left")
-    return marked.select(*typed.columns, F.col("registered").isNotNull().alias("registered"))
+    return marked.selectExpr(*typed.columns, "registered IS NOT NULL AS registered")
 
 
 def deciding_attempts(attempts: DataFrame, *measures: Column) -> DataFrame:
     """Each day's highest attempt, which alone decides the day. Works on streams too."""
-    latest = F.max_by(F.struct("attempt", "error_text", "column_names"), "attempt")
-    days = attempts.groupBy("request_date").agg(latest.alias("latest"), *measures)
+    latest = F.expr("max_by(struct(attempt, error_text, column_names), attempt) AS latest")
+    days = attempts.groupBy("request_date").agg(latest, *measures)
     return days.select("*", "latest.*").drop("latest")
 
 
-def _rows_of(feed_rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of one attempt per day. The calendar bounds ``days``, so it is broadcast."""
-    return feed_rows.join(F.broadcast(days.select(*DELIVERY)), DELIVERY, "left_semi")
-
-
 def _row_counts(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
-    is_unreadable = F.col("plant_id").isNull() | F.col("local_date").isNull()
     per_plant = (
         typed_rows(feed_rows)
         .groupBy(*DELIVERY, "plant_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_unreadable).alias("n_unreadable"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(local_date) AS n_dated"))
     )
     return (
         per_plant.join(_portfolio(plants), "plant_id", "left")
         .groupBy(*DELIVERY)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_unreadable").alias("n_unreadable"),
-            F.sum(F.when(F.col("registered"), F.col("n_rows")).otherwise(0)).alias("n_registered"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(IF(plant_id IS NULL, n_rows, n_rows - n_dated)) AS n_unreadable"),
+            F.expr("sum(IF(registered, n_rows, 0)) AS n_registered"),
         )
     )
 
 
-def _verdict(rule: DayRule) -> Column:
-    """A struct of status and detail. The first rule that matches wins."""
-
-    def verdict(status: DayStatus, template: str, *values: Column | str) -> Column:
-        detail = F.format_string(template, *values)
-        return F.struct(F.lit(status.value).alias("status"), detail.alias("detail"))
-
-    listed = F.array_compact(F.coalesce("column_names", F.array()))
-    missing = F.array_except(F.lit(list(VALUE_COLUMNS)), listed)
-    error = F.substring("error_text", 1, ERROR_DETAIL_LENGTH)
-    counts = F.col("n_registered"), F.col("n_expected")
-    return (
-        F.when(error.isNotNull(), verdict(DayStatus.API_ERROR, "%s", error))
-        .when(F.col("n_rows").isNull(), verdict(DayStatus.EMPTY_RESPONSE, "no rows were delivered"))
-        .when(
-            ~F.array_contains(listed, NAME_COLUMN),
-            verdict(DayStatus.SCHEMA_MISMATCH, "columns received: %s", F.array_join(listed, ", ")),
-        )
-        .when(
-            F.size(missing) > 0,
-            verdict(DayStatus.API_ERROR, "columns missing: %s", F.array_join(missing, ", ")),
-        )
-        .when(
-            F.col("n_unreadable") > 0,
-            verdict(DayStatus.API_ERROR, "%d rows lack a valid plant id or date", "n_unreadable"),
-        )
-        .when(
-            ~is_complete(*counts, rule),
-            verdict(DayStatus.PARTIAL_DAY, "got %d rows, expected ~%d", *counts),
-        )
-        .otherwise(verdict(DayStatus.OK, ""))
-    )
-
-
 def grade_attempts(
-    deciding: DataFrame, feed_rows: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
+    attempts: DataFrame, feed_rows: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
 ) -> DataFrame:
-    """Add ``status``, ``n_kept`` and ``detail`` to one deciding attempt per day.
+    """Add ``status``, ``n_kept`` and ``detail`` to distinct attempt records, each by its own rows.
 
-    A single row without a plant id or a date rejects the day even if it is another owner's, since
-    it shows that the response's format has changed. A short day is kept, but flagged.
+    A single row without a plant id or a date rejects the delivery even if it is another owner's,
+    since it shows that the response's format has changed. A short day is kept, but flagged.
     """
-    counts = _row_counts(_rows_of(feed_rows, deciding), plants)
-    judged = (
-        deciding.join(counts, DELIVERY, "left")
-        .withColumn("n_expected", expected_rows(plants, rule))
-        .withColumn("verdict", _verdict(rule))
-        .select("*", "verdict.*")
+    statuses = " ".join(f"WHEN {applies} THEN '{status}'" for status, applies, _ in _FAULTS)
+    details = " ".join(f"WHEN {applies} THEN {detail}" for _, applies, detail in _FAULTS)
+    graded = (
+        attempts.join(_row_counts(feed_rows, plants), DELIVERY, "left")
+        .withColumn("expected_rows", expected_rows(plants, rule))
+        .withColumn("is_complete", is_complete("n_registered", rule))
+        .selectExpr("*", "array_compact(coalesce(column_names, array())) AS listed")
+        .withColumn("missing", F.array_except(F.lit(list(VALUE_COLUMNS)), "listed"))
+        .selectExpr("*", f"CASE {statuses} ELSE '{DayStatus.OK}' END AS status")
+        .selectExpr(
+            *attempts.columns,
+            "status",
+            f"IF({IS_ACCEPTED}, n_registered, 0) AS n_kept",
+            f"CASE {details} ELSE '' END AS detail",
+        )
     )
-    n_kept = F.when(is_accepted(), F.col("n_registered")).otherwise(0).alias("n_kept")
-    graded = judged.select(*deciding.columns, "status", n_kept, "detail")
     return graded.drop("error_text", "column_names")
 
 
@@ -155,8 +148,10 @@ def accepted_rows(feed_rows: DataFrame, grades: DataFrame, plants: DataFrame) ->
     """The readings to store: registered plants' rows of each accepted day's deciding attempt.
 
     Rows keep their own date, which may differ from the day that was asked for, and repeats stay.
+    ``grades`` has one row per calendar day at most, so it is broadcast.
     """
-    delivered = typed_rows(_rows_of(feed_rows, grades.where(is_accepted())))
+    one_per_day = grades.where(IS_ACCEPTED).select(*DELIVERY)
+    delivered = typed_rows(feed_rows.join(F.broadcast(one_per_day), DELIVERY, "left_semi"))
     kept = lookup_join(delivered, plants.select("plant_id"), ["plant_id"], "left_semi")
     return kept.select(*delivered.columns)
 
@@ -164,23 +159,23 @@ def accepted_rows(feed_rows: DataFrame, grades: DataFrame, plants: DataFrame) ->
 def delivery_ledger(feed_rows: DataFrame, attempts: DataFrame) -> DataFrame:
     """Account for every call that left rows, an attempt record or both."""
     per_name = feed_rows.groupBy(*DELIVERY, "power_plant_name").agg(
-        F.count("*").alias("n_rows"), F.count("total_text").alias("n_totals")
+        F.expr("count(*) AS n_rows"), F.expr("count(total_text) AS n_totals")
     )
     delivered = per_name.groupBy(*DELIVERY).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("power_plant_name").alias("n_names"),
-        F.sum(F.col("n_rows") - F.col("n_totals")).alias("n_null_totals"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("count(power_plant_name) AS n_names"),
+        F.expr("sum(n_rows - n_totals) AS n_null_totals"),
     )
     recorded = attempts.groupBy(*DELIVERY).agg(
-        F.bool_or(F.col("error_text").isNotNull()).alias("raised"),
-        F.max(F.array_size("column_names")).alias("n_columns"),
+        F.expr("bool_or(error_text IS NOT NULL) AS raised"),
+        F.expr("max(array_size(column_names)) AS n_columns"),
     )
-    return recorded.join(delivered, DELIVERY, "full").select(
+    return recorded.join(delivered, DELIVERY, "full").selectExpr(
         *DELIVERY,
-        F.col("raised").isNotNull().alias("recorded"),
-        F.coalesce("raised", F.lit(False)).alias("raised"),
+        "raised IS NOT NULL AS recorded",
+        "coalesce(raised, false) AS raised",
         "n_columns",
-        *(F.zeroifnull(name).alias(name) for name in ("n_rows", "n_names", "n_null_totals")),
+        *(f"zeroifnull({name}) AS {name}" for name in ("n_rows", "n_names", "n_null_totals")),
     )
 
 
@@ -188,34 +183,29 @@ def quality_profile(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
     """Count each delivery's defects. A row may count under several."""
     parsed = feed_rows.select(
         *DELIVERY,
-        plant_id_in_name(F.col("power_plant_name")).alias("plant_id"),
-        parse_date(F.col("date_text")).alias("day"),
-        parse_hour(F.col("hour_text")).alias("hour"),
-        parse_mwh(F.col("total_text")).alias("mwh"),
+        plant_id_in_name("power_plant_name").alias("plant_id"),
+        parse_date("date_text").alias("day"),
+        parse_hour("hour_text").alias("hour"),
+        parse_mwh("total_text").alias("mwh"),
     )
     defects = {
-        "n_bad_date": F.col("day").isNull(),
-        "n_other_date": F.col("day") != F.col("request_date"),
-        "n_bad_hour": F.col("hour").isNull(),
-        "n_bad_total": F.col("mwh").isNull(),
-        "n_negative": F.col("mwh") < 0,
+        "n_bad_date": "day IS NULL",
+        "n_other_date": "day != request_date",
+        "n_bad_hour": "hour IS NULL",
+        "n_bad_total": "mwh IS NULL",
+        "n_negative": "mwh < 0",
     }
     per_plant = parsed.groupBy(*DELIVERY, "plant_id").agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(condition).alias(name) for name, condition in defects.items()),
+        F.expr("count(*) AS n_rows"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in defects.items()),
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
-    has_id = F.col("plant_id").isNotNull()
     return (
         per_plant.join(_portfolio(plants), "plant_id", "left")
         .groupBy(*DELIVERY)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            rows_where(~has_id).alias("n_bad_name"),
-            rows_where(has_id & F.col("registered").isNull()).alias("n_unregistered"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(IF(plant_id IS NULL, n_rows, 0)) AS n_bad_name"),
+            F.expr("sum(IF(plant_id IS NULL OR registered, 0, n_rows)) AS n_unregistered"),
             *(F.sum(name).alias(name) for name in defects),
         )
     )

@@ -13,30 +13,22 @@ def follow_chains(links: DataFrame) -> DataFrame:
     loop. Each pass doubles the distance covered. A pass that ends no further chain proves that
     the rest are loops, because any longer chain would hold a node that ends in it.
     """
-    linked = links.select(F.col("node").alias("successor"), F.lit(True).alias("goes_on"))
+    linked = links.selectExpr("node AS successor", "true AS goes_on")
     chains = materialize(
-        links.join(linked, "successor", "left").select(
-            "node",
-            F.col("successor").alias("reached"),
-            F.lit(1).cast("bigint").alias("n_steps"),
-            F.col("goes_on").isNull().alias("ended"),
+        links.join(linked, "successor", "left").selectExpr(
+            "node", "successor AS reached", "1L AS n_steps", "goes_on IS NULL AS ended"
         )
     )
     n_open_before = None
-    while (n_open := chains.where(~F.col("ended")).count()) not in (0, n_open_before):
-        here, ahead = chains.where(~F.col("ended")).alias("here"), chains.alias("ahead")
-        doubled = here.join(ahead, F.col("here.reached") == F.col("ahead.node")).select(
-            "here.node",
-            "ahead.reached",
-            (F.col("here.n_steps") + F.col("ahead.n_steps")).alias("n_steps"),
-            "ahead.ended",
+    while (n_open := chains.where("NOT ended").count()) not in (0, n_open_before):
+        here, ahead = chains.where("NOT ended").alias("here"), chains.alias("ahead")
+        doubled = here.join(ahead, F.expr("here.reached = ahead.node")).selectExpr(
+            "here.node", "ahead.reached", "here.n_steps + ahead.n_steps AS n_steps", "ahead.ended"
         )
-        chains = materialize(chains.where("ended").unionByName(doubled))
+        chains = materialize(chains.where("ended").unionByName(doubled).hint("rebalance", "node"))
         n_open_before = n_open
-    return chains.select(
-        "node",
-        F.when(F.col("ended"), F.col("reached")).alias("chain_end"),
-        F.when(F.col("ended"), F.col("n_steps")).alias("n_steps"),
+    return chains.selectExpr(
+        "node", "IF(ended, reached, NULL) AS chain_end", "IF(ended, n_steps, NULL) AS n_steps"
     )
 
 
@@ -46,34 +38,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``. This is the alternating star contraction of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). Neighbours are only ever reduced with
     ``min``, never listed, so a node with very many links costs no more than its edges.
+    ``edges`` is read several times, so pass a frame that is cheap to read.
     """
-    stars = materialize(edges.select("low", "high").distinct())
+    stars = edges.select("low", "high")
     while not _are_stars(stars):
         stars = materialize(_small_star(_large_star(stars)))
-    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    centres = stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
-    return leaves.unionByName(centres)
+    return stars.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+    return edges.groupBy(F.expr(f"high AS {node}")).agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its least neighbour."""
     moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
-    return moved.select(F.coalesce("least", "low").alias("low"), "high").distinct()
+    return moved.selectExpr("coalesce(least, low) AS low", "high").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
     moved = edges.join(_least_neighbours(edges, "high"), "high")
-    other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(F.col("least").alias("low"), other.alias("high")).distinct()
+    return moved.selectExpr("least", "IF(low = least, high, low)").toDF("low", "high").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_leaf"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()
+    ends = edges.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
+    nodes = ends.groupBy("node").agg(F.expr("max(is_high) = 1 AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()

@@ -13,12 +13,7 @@ from fleetgen.operators.years import Years
 
 def installed_capacity(plants: DataFrame) -> DataFrame:
     """One row: the sum of the known capacities, sold plants included."""
-    return plants.agg(F.zeroifnull(F.sum("capacity_mw")).alias("installed_mw"))
-
-
-def latest_year_output(monthly: DataFrame, years: Years) -> DataFrame:
-    """One row: the MWh of all ids in the latest full year, null if there is none."""
-    return years.latest_full_only(monthly).agg(F.sum("production_mwh").alias("production_mwh"))
+    return plants.selectExpr("zeroifnull(sum(capacity_mw)) AS installed_mw")
 
 
 def top_plant(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
@@ -29,54 +24,80 @@ def top_plant(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
     """
     totals = plant_years(years.latest_full_only(monthly))
     candidates = registered(totals, plants, "plant_name", "capacity_mw")
-    mwh = F.col("production_mwh")
-    leader = candidates.orderBy(mwh.desc(), "plant_name", "plant_id").limit(1)
+    leader = candidates.orderBy(F.desc("production_mwh"), "plant_name", "plant_id").limit(1)
     return leader.select(
         "plant_id",
         "year",
         "plant_name",
-        to_gwh(mwh).alias("gwh"),
+        to_gwh("production_mwh").alias("gwh"),
         "capacity_mw",
-        F.zeroifnull(annual_capacity_factor(mwh, F.col("capacity_mw"))).alias("cf_pct"),
+        F.zeroifnull(annual_capacity_factor("production_mwh")).alias("cf_pct"),
     )
 
 
-def top_fuel(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
-    """The year's leading fuel, ties to the first name, with its share of all ids' output."""
-    totals = (
-        registered(years.latest_full_only(monthly), plants, "fuel_type")
-        .groupBy("year", "fuel_type")
-        .agg(F.sum("production_mwh").alias("mwh"))
+def _leader(name: str) -> str:
+    """SQL for the registered ``name`` with most ``mwh``, ties to the first, as a struct."""
+    standing = f"struct(-mwh AS negated_mwh, {name} AS name)"
+    return f"min({standing}) FILTER (WHERE mwh IS NOT NULL AND {name} IS NOT NULL)"
+
+
+def _year_figures(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
+    """One row, reduced from plants to fuels to the fleet: the year's output and its leaders."""
+    year = F.lit(years.latest_full).cast("int")
+    per_plant = monthly.groupBy("plant_id").agg(
+        F.sum(F.when(F.col("year") == year, F.col("production_mwh"))).alias("mwh")
+    )
+    per_fuel = (
+        per_plant.join(plants, "plant_id", "left")
+        .groupBy("fuel_type")
+        .agg(
+            F.expr("sum(mwh) AS mwh"),
+            F.expr("count(plant_name) AS n_plants"),
+            F.expr(f"{_leader('plant_name')} AS plant"),
+        )
     )
-    leader = totals.orderBy(F.desc("mwh"), "fuel_type").limit(1)
-    share_pct = percent(F.col("mwh"), F.col("fleet_mwh"), decimals=0).cast("bigint")
-    return leader.withColumn("fleet_mwh", latest_year_output(monthly, years).scalar()).select(
-        "year", "fuel_type", to_gwh(F.col("mwh")).alias("gwh"), share_pct.alias("share_pct")
+    fleet = per_fuel.selectExpr(
+        "sum(mwh) AS fleet_mwh",
+        "zeroifnull(sum(n_plants)) AS n_plants",
+        "min(plant) AS plant",
+        f"{_leader('fuel_type')} AS fuel",
     )
+    return fleet.select(
+        year.alias("latest_year"),
+        to_gwh("fleet_mwh").alias("latest_gwh"),
+        F.expr("plant.name AS top_plant"),
+        F.expr("fuel.name AS top_fuel"),
+        to_gwh("-fuel.negated_mwh").alias("top_fuel_gwh"),
+        percent("-fuel.negated_mwh", "fleet_mwh", decimals=0).cast("bigint").alias("top_fuel_pct"),
+        "n_plants",
+    )
+
+
+def top_fuel(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
+    """The year's leading fuel, ties to the first name, with its share of all ids' output."""
+    figures = _year_figures(monthly, plants, years).where("top_fuel IS NOT NULL")
+    leader = figures.select("latest_year", "top_fuel", "top_fuel_gwh", "top_fuel_pct")
+    return leader.toDF("year", "fuel_type", "gwh", "share_pct")
 
 
 def key_metrics(
     readings: DataFrame, monthly: DataFrame, plants: DataFrame, years: Years
 ) -> DataFrame:
     """All headline figures in one row. Those of the latest full year are null without one."""
-    producing = plants.join(monthly.select("plant_id").distinct(), "plant_id", "left_semi")
-    figures = coverage(readings).withColumns(
+    figures = _year_figures(monthly, plants, years).withColumns(
         {
-            "latest_mwh": latest_year_output(monthly, years).scalar(),
-            "top_plant": top_plant(monthly, plants, years).select("plant_name").scalar(),
-            "fuel": single_row(top_fuel(monthly, plants, years)),
             "installed_mw": installed_capacity(plants).scalar(),
-            "n_plants": producing.agg(F.count("*")).scalar(),
+            "history": single_row(coverage(readings)),
         }
     )
     return figures.select(
-        F.lit(years.latest_full).cast("int").alias("latest_year"),
-        to_gwh(F.col("latest_mwh")).alias("latest_gwh"),
+        "latest_year",
+        "latest_gwh",
         "top_plant",
-        F.col("fuel.fuel_type").alias("top_fuel"),
-        F.col("fuel.share_pct").alias("top_fuel_pct"),
+        "top_fuel",
+        "top_fuel_pct",
         "installed_mw",
         "n_plants",
-        "n_readings",
-        "coverage",
+        "history.n_readings",
+        "history.coverage",
     )

@@ -2,11 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+from fleetgen.frames import spread_over_all_tasks
+
+# The session setting that holds the size, in bytes, up to which a lookup table is broadcast.
+BROADCAST_LIMIT_SETTING = "spark.fleetgen.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+
 SALT_BUCKETS = 64
 
 _ROW_OVERHEAD_BYTES = 32
@@ -15,19 +20,20 @@ _FIELD_BYTES = 16
 
 def measured_bytes(frame: DataFrame) -> int:
     """The size of a flat frame as a join's hash table, from its rows and the length of its text."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns))
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return frame.agg(F.sum(size)).collect()[0][0] or 0
+    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+    fixed = f"count(*) * {_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)}"
+    variable = [f"zeroifnull(sum(octet_length({name})))" for name in texts]
+    return frame.selectExpr(" + ".join([fixed, *variable])).collect()[0][0]
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a table that grows with the fleet against the session's broadcast limit."""
+    limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured_bytes(lookup) <= int(limit)
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join unreduced ``rows``, batch or stream, to a smaller ``lookup`` that grows with the fleet.
 
@@ -35,11 +41,11 @@ def lookup_join(
     Beyond it, each key is salted by input partition, which spreads even identical rows.
     ``how`` is an inner join or any left join.
     """
-    if measured_bytes(lookup) <= limit_bytes:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALT_BUCKETS)
-    salted_lookup = lookup.withColumn("salt", _each_below(F.lit(SALT_BUCKETS)))
-    return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {SALT_BUCKETS} AS salt")
+    salted_lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS salt")
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def tiled_join(
@@ -56,20 +62,17 @@ def tiled_join(
     into tiles of about ``tile_size``, and every pair of tiles is a join key of its own, so a large
     group is spread over the cluster and each of its pairs is still formed exactly once.
     """
-    n_tiles = F.ceil(F.col("group_size") / tile_size).cast("int")
+    n_tiles = f"int(ceil(group_size / {tile_size}))"
     tile_keys = [*keys, "left_tile", "right_tile"]
-    # Adaptive execution sizes tasks by their input, which is tiny here compared with the output.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def spread(side: DataFrame, member: str, own_tile: str, other_tile: str) -> DataFrame:
-        dealt = side.withColumn(own_tile, F.pmod(F.hash(member), n_tiles))
-        copied = dealt.withColumn(other_tile, _each_below(n_tiles)).drop("group_size")
-        return copied.repartition(n_tasks, *tile_keys)
+    def deal(side: DataFrame, member: str, own_tile: str, other_tile: str) -> DataFrame:
+        copies = side.selectExpr(
+            "*",
+            f"pmod(hash({member}), {n_tiles}) AS {own_tile}",
+            f"explode(sequence(0, {n_tiles} - 1)) AS {other_tile}",
+        )
+        return spread_over_all_tasks(copies.drop("group_size"), tile_keys)
 
-    left_tiles = spread(left, left_id, "left_tile", "right_tile")
-    right_tiles = spread(right, right_id, "right_tile", "left_tile")
+    left_tiles = deal(left, left_id, "left_tile", "right_tile")
+    right_tiles = deal(right, right_id, "right_tile", "left_tile")
     return left_tiles.join(right_tiles.hint("merge"), tile_keys).drop("left_tile", "right_tile")
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import period_of
-from fleetgen.functions.energy import to_wh, wh_to_mwh
+from fleetgen.functions.calendar import IS_DATED, period_of
+from fleetgen.functions.energy import WH_PER_MWH, wh_to_mwh
 from fleetgen.operators.joins import lookup_join
-from fleetgen.operators.profiles import day_profiles, hourly_runs, total_wh
+from fleetgen.operators.profiles import day_profiles, hourly_runs
 from fleetgen.operators.revisions import SLOT
-from fleetgen.operators.rollup import registered
+from fleetgen.operators.rollup import PLANT_DAY, plant_days, registered
 from fleetgen.session import materialize
 
-_PLANT_DAY = ["plant_id", "local_date"]
+# Whether a day's tally has more rows than hours. Only such a day can hold a repeat.
+MAY_HOLD_REPEATS = "n_rows > bit_count(slot_bits)"
 
 
-def _days_with_repeats(slotted: DataFrame) -> DataFrame:
-    """Plant-days with more rows than distinct hours. Hours beyond 0-63 can only add candidates."""
-    n_hours = F.expr("bit_count(bit_or(shiftleft(1L, local_hour)))")
-    days = slotted.groupBy(*_PLANT_DAY).agg((F.count("*") > n_hours).alias("has_repeats"))
-    return days.where("has_repeats").select(*_PLANT_DAY)
+def day_tallies(readings: DataFrame) -> DataFrame:
+    """Plant-days with ``slot_bits``: one bit for each hour that has a row, and one for no hour.
+
+    Odd hours may share a bit with another. That can only make a day look as if it held repeats.
+    """
+    return plant_days(readings, F.expr("bit_or(shiftleft(1L, nvl(local_hour, 63))) AS slot_bits"))
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
@@ -27,48 +29,49 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     Grouping all readings by slot would shuffle the whole history. A first pass finds the few
     plant-days that hold a repeat, and only their rows are grouped.
     """
-    slotted = readings.dropna(subset=["local_date"]).where(F.col("local_hour").isNotNull())
-    suspect_days = materialize(_days_with_repeats(slotted))
-    suspects = lookup_join(slotted, suspect_days, _PLANT_DAY, "left_semi")
-    n_copies = F.col("count") - 1
+    slotted = readings.where(f"{IS_DATED} AND local_hour IS NOT NULL")
+    suspect_days = materialize(day_tallies(slotted).where(MAY_HOLD_REPEATS).select(*PLANT_DAY))
     slots = (
-        suspects.groupBy(*SLOT, "production_mwh")
-        .count()
+        lookup_join(slotted, suspect_days, PLANT_DAY, "left_semi")
+        .groupBy(*SLOT, "production_mwh")
+        .agg(F.expr("count(*) - 1 AS n_copies"))
         .groupBy(*SLOT)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_values"),
-            F.sum(n_copies * F.col("production_mwh")).alias("copied_mwh"),
+            F.expr("count(*) AS n_values"),
+            F.expr("sum(n_copies) AS n_copies"),
+            F.expr("sum(n_copies * production_mwh) FILTER (WHERE n_copies > 0) AS copied_mwh"),
         )
     )
     return (
-        slots.where(F.col("n_rows") > 1)
-        .groupBy("plant_id", period_of(F.col("local_date")).alias("period"))
+        slots.where("n_values + n_copies > 1")
+        .groupBy("plant_id", period_of("local_date").alias("period"))
         .agg(
-            F.count("*").alias("n_repeated_slots"),
-            F.count_if(F.col("n_values") > 1).alias("n_conflicting_slots"),
-            F.max("n_rows").alias("max_rows"),
-            F.sum(F.col("n_rows") - F.col("n_values")).alias("n_copies"),
-            F.sum("copied_mwh").alias("copied_mwh"),
+            F.expr("count(*) AS n_repeated_slots"),
+            F.expr("count_if(n_values > 1) AS n_conflicting_slots"),
+            F.expr("max(n_values + n_copies) AS max_rows"),
+            F.expr("sum(n_copies) AS n_copies"),
+            F.expr("zeroifnull(sum(copied_mwh)) AS copied_mwh"),
         )
     )
 
 
 def stuck_meter_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of hours in which an id shows exactly the same positive value, with that value."""
-    runs = hourly_runs(day_profiles(readings), lambda wh: F.when(wh > 0, wh), min_hours)
-    return runs.withColumn("production_mwh", wh_to_mwh(F.col("level"))).drop("level", "wh")
+    runs = hourly_runs(day_profiles(readings), "IF(wh[{hour}] > 0, wh[{hour}], NULL)", min_hours)
+    return runs.withColumn("production_mwh", wh_to_mwh("level")).drop("level", "wh")
 
 
 def over_capacity_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Days on which a rated plant, sold or not, shows more in an hour than it can generate."""
-    rated = plants.where(F.col("capacity_mw") > 0).withColumn("limit", to_wh(F.col("capacity_mw")))
-    limit, over = F.col("limit"), F.col("over")
-    days = registered(day_profiles(readings), rated, "limit").where(F.array_max("wh") > limit)
-    return days.withColumn("over", F.filter("wh", lambda wh: wh > limit)).select(
+    limits = plants.where("capacity_mw > 0").selectExpr(
+        "plant_id", f"bigint(capacity_mw * {WH_PER_MWH}) AS limit_wh"
+    )
+    days = registered(day_profiles(readings), limits, "limit_wh").where("array_max(wh) > limit_wh")
+    excess = "aggregate(too_high, 0L, (total, hour) -> total + (hour - limit_wh))"
+    return days.selectExpr("*", "filter(wh, hour -> hour > limit_wh) AS too_high").select(
         "plant_id",
         "local_date",
-        F.size(over).alias("n_hours"),
-        wh_to_mwh(F.array_max(over)).alias("peak_mwh"),
-        wh_to_mwh(total_wh(over) - limit * F.size(over)).alias("excess_mwh"),
+        F.size("too_high").alias("n_hours"),
+        wh_to_mwh("array_max(too_high)").alias("peak_mwh"),
+        wh_to_mwh(excess).alias("excess_mwh"),
     )

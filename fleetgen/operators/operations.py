@@ -1,90 +1,106 @@
 """How registered plants run from hour to hour, on the days that the group owned them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import HOURS_PER_DAY, is_timed, period_of
-from fleetgen.functions.energy import wh_to_mwh
-from fleetgen.operators.profiles import day_profiles, hourly_runs, per_hour, total_wh
+from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, MONTH_START, period_of
+from fleetgen.functions.energy import sum_readings, wh_to_mwh
+from fleetgen.operators.profiles import day_profiles, hourly_runs, per_hour
 from fleetgen.operators.rollup import owned_days, owned_readings
 
 
 def outage_spells(readings: DataFrame, plants: DataFrame, min_hours: int = 24) -> DataFrame:
     """Spells in which a plant reported every hour but produced nothing, with its own use."""
-    profiles = owned_days(day_profiles(readings).where(F.array_min("wh") <= 0), plants)
-    spells = hourly_runs(profiles, lambda wh: F.when(wh <= 0, 0), min_hours)
-    return spells.withColumn("production_mwh", wh_to_mwh(F.col("wh"))).drop("level", "wh")
+    profiles = owned_days(day_profiles(readings).where("array_min(wh) <= 0"), plants)
+    spells = hourly_runs(profiles, "IF(wh[{hour}] <= 0, 0, NULL)", min_hours)
+    return spells.withColumn("production_mwh", wh_to_mwh("wh")).drop("level", "wh")
 
 
 def daily_shape_by_fuel(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Mean, least and most output of each fuel per month of the year and hour of the day."""
     fuel_hours = (
-        owned_readings(readings.where(is_timed()), plants, "fuel_type")
+        owned_readings(readings.where(IS_TIMED), plants, "fuel_type")
         .groupBy("fuel_type", "local_date", "local_hour")
-        .agg(F.sum("production_mwh").alias("mwh"))
+        .agg(sum_readings().alias("mwh"))
     )
     return fuel_hours.groupBy("fuel_type", F.month("local_date").alias("month"), "local_hour").agg(
-        F.count("*").alias("n_days"),
-        (F.sum("mwh").cast("double") / F.count("*")).alias("mean_mwh"),
-        F.min("mwh").alias("min_mwh"),
-        F.max("mwh").alias("max_mwh"),
+        F.expr("count(*) AS n_days"),
+        F.expr("double(sum(mwh)) / count(*) AS mean_mwh"),
+        F.expr("min(mwh) AS min_mwh"),
+        F.expr("max(mwh) AS max_mwh"),
     )
 
 
 def peak_contributions(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each month's peak hour of the fleet, ties to the earliest, and every plant's part in it."""
-    profiles = owned_days(day_profiles(readings), plants)
-    period = period_of(F.col("local_date")).alias("period")
-    fleet_hours = (
-        profiles.groupBy("local_date")
-        .agg(per_hour("sum(CAST(wh[{hour}] AS DECIMAL(19)))").alias("wh"))
-        .select(period, F.col("local_date"), F.posexplode("wh").alias("hour", "fleet_wh"))
-        .dropna(subset="fleet_wh")
+    profiles = owned_days(day_profiles(readings), plants).selectExpr("*", f"{MONTH_START} AS month")
+    peak = "min_by(struct(local_date, hour, fleet_wh), struct(-fleet_wh, local_date, hour))"
+    one_peak_per_month = (
+        profiles.groupBy("month", "local_date")
+        .agg(per_hour("sum(wh[{hour}])").alias("wh"))
+        .selectExpr("month", "local_date", "posexplode_outer(wh) AS (hour, fleet_wh)")
+        .where("fleet_wh IS NOT NULL")
+        .groupBy("month")
+        .agg(F.expr(f"{peak} AS peak"))
     )
-    peak = F.min_by(
-        F.struct("local_date", "hour", "fleet_wh"),
-        F.struct(-F.col("fleet_wh"), "local_date", "hour"),
-    )
-    one_peak_per_month = fleet_hours.groupBy("period").agg(peak.alias("peak"))
-    at_peak = F.when(F.col("local_date") == F.col("peak.local_date"), F.get("wh", "peak.hour"))
     parts = (
-        profiles.select("*", period)
-        .join(F.broadcast(one_peak_per_month), "period", "left")
-        .groupBy("period", "plant_id", "peak")
-        .agg(F.max(at_peak).alias("plant_wh"), F.max(F.array_max("wh")).alias("own_peak_wh"))
+        profiles.join(F.broadcast(one_peak_per_month), "month", "left")
+        .groupBy("month", "plant_id", "peak")
+        .agg(
+            F.expr("max(IF(local_date = peak.local_date, wh[peak.hour], NULL)) AS plant_wh"),
+            F.expr("max(array_max(wh)) AS own_peak_wh"),
+        )
     )
-    return parts.dropna(subset="plant_wh").select(
-        "period",
+    return parts.where("plant_wh IS NOT NULL").select(
+        period_of("month").alias("period"),
         "plant_id",
-        F.col("peak.local_date").alias("peak_date"),
-        F.col("peak.hour").alias("peak_hour"),
-        wh_to_mwh(F.col("peak.fleet_wh")).alias("fleet_mwh"),
-        wh_to_mwh(F.col("plant_wh")).alias("plant_mwh"),
-        wh_to_mwh(F.col("own_peak_wh")).alias("own_peak_mwh"),
+        F.expr("peak.local_date AS peak_date"),
+        F.expr("peak.hour AS peak_hour"),
+        wh_to_mwh("peak.fleet_wh").alias("fleet_mwh"),
+        wh_to_mwh("plant_wh").alias("plant_mwh"),
+        wh_to_mwh("own_peak_wh").alias("own_peak_mwh"),
     )
 
 
 def ramp_extremes(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Per plant and month, its steps from one hour to the next. None spans a missing hour."""
-    by_day = Window.partitionBy("plant_id").orderBy("local_date")
-    follows_on = F.datediff("local_date", F.lag("local_date").over(by_day)) == 1
-    last_hour_before = F.lag(F.get("wh", HOURS_PER_DAY - 1)).over(by_day)
-    steps = per_hour("wh[{hour}] - IF({hour} = 0, carried_wh, get(wh, {hour} - 1))")
-    months = (
+    """Per plant and month, its steps from one hour to the next. None spans a missing hour.
+
+    A day's inner steps are reduced on the spot. Only its two ends meet the neighbouring days.
+    """
+    days = (
         owned_days(day_profiles(readings), plants)
-        .withColumn("carried_wh", F.when(follows_on, last_hour_before))
-        .withColumn("steps", F.array_compact(steps))
-        .groupBy("plant_id", period_of(F.col("local_date")).alias("period"))
+        .selectExpr("*", "posexplode_outer(wh) AS (hour, hour_wh)")
+        .selectExpr("*", "hour_wh - get(wh, hour - 1) AS step")
+        .groupBy("plant_id", "local_date")
         .agg(
-            F.sum(F.size("steps")).alias("n_steps"),
-            wh_to_mwh(F.max(F.array_max("steps"))).alias("max_step_mwh"),
-            wh_to_mwh(F.min(F.array_min("steps"))).alias("min_step_mwh"),
-            F.sum(wh_to_mwh(total_wh(F.transform("steps", F.abs)))).alias("moved_mwh"),
+            F.expr("count(step) AS n_steps"),
+            F.expr("max(step) AS max_step"),
+            F.expr("min(step) AS min_step"),
+            F.expr("zeroifnull(sum(abs(step))) AS moved"),
+            F.expr("max(hour_wh) FILTER (WHERE hour = 0) AS opening"),
+            F.expr(f"max(hour_wh) FILTER (WHERE hour = {HOURS_PER_DAY - 1}) AS closing"),
         )
     )
-    mean_step = F.col("moved_mwh").cast("double") / F.col("n_steps")
-    stepped = months.where(F.col("n_steps") > 0)
-    return stepped.withColumn("mean_abs_step_mwh", mean_step).drop("moved_mwh")
+    by_day = "OVER (PARTITION BY plant_id ORDER BY local_date)"
+    follows_on = f"datediff(local_date, lag(local_date) {by_day}) = 1"
+    months = (
+        days.selectExpr("*", f"IF({follows_on}, opening - lag(closing) {by_day}, NULL) AS overnight")
+        .groupBy("plant_id", F.expr(f"{MONTH_START} AS month"))
+        .agg(
+            F.expr("sum(n_steps) + count(overnight) AS n_steps"),
+            wh_to_mwh("max(greatest(max_step, overnight))").alias("max_step_mwh"),
+            wh_to_mwh("min(least(min_step, overnight))").alias("min_step_mwh"),
+            F.sum(wh_to_mwh("moved + zeroifnull(abs(overnight))")).alias("moved_mwh"),
+        )
+    )
+    return months.where("n_steps > 0").select(
+        "plant_id",
+        period_of("month").alias("period"),
+        "n_steps",
+        "max_step_mwh",
+        "min_step_mwh",
+        F.expr("double(moved_mwh) / n_steps AS mean_abs_step_mwh"),
+    )
 
 
 def duration_curves(readings: DataFrame, plants: DataFrame, step_pct: int = 10) -> DataFrame:
@@ -92,14 +108,16 @@ def duration_curves(readings: DataFrame, plants: DataFrame, step_pct: int = 10)
 
     Points are actual plant-hours, not interpolated. A group holds at most a year's 8,784 hours.
     """
-    hours = F.flatten(F.collect_list(F.array_compact("wh")))
     curves = (
         owned_days(day_profiles(readings), plants)
         .groupBy("plant_id", F.year("local_date").alias("year"))
-        .agg(F.sort_array(hours, asc=False).alias("descending"))
-        .withColumn("n_hours", F.size("descending").cast("bigint"))
-        .withColumn("exceeded_pct", F.explode(F.lit(list(range(0, 101, step_pct)))))
+        .agg(F.expr("sort_array(array_compact(flatten(collect_list(wh)))) AS ascending"))
+        .selectExpr(
+            "*",
+            "bigint(size(ascending)) AS n_hours",
+            f"explode(sequence(0, 100, {step_pct})) AS exceeded_pct",
+        )
     )
-    place = F.expr("greatest((exceeded_pct * n_hours + 99) div 100, 1)").cast("int")
-    point = wh_to_mwh(F.element_at("descending", place)).alias("production_mwh")
+    place_from_top = "int(greatest((exceeded_pct * n_hours + 99) div 100, 1))"
+    point = wh_to_mwh(f"element_at(ascending, -{place_from_top})").alias("production_mwh")
     return curves.select("plant_id", "year", "exceeded_pct", "n_hours", point)

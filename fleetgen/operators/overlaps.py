@@ -1,8 +1,8 @@
 """Ids that report the same meter, and so count its output twice.
 
 Two ids mirror each other on a day if their 24 plant-hours are equal, vary and include some output.
-They are linked once that happens on enough days. Days are matched by grouping on the profile
-itself, so ids that share no day are never compared.
+They are linked once that happens on enough days. Days are matched by grouping on their profile, so
+ids that share no day are never compared.
 
 Ids that mirror on exactly the same days are twins. Links are worked out between sets of twins, so
 that any number of whole copies of one meter costs as much as one.
@@ -11,36 +11,48 @@ that any number of whole copies of one meter costs as much as one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import HOURS_PER_DAY
 from fleetgen.functions.energy import wh_to_mwh
 from fleetgen.operators.graph import connected_components
 from fleetgen.operators.joins import tiled_join
-from fleetgen.operators.profiles import day_profiles, total_wh
+from fleetgen.operators.profiles import day_profiles, each_hour
 from fleetgen.session import materialize
 
 MIN_MIRRORED_DAYS = 3
 TILE_SIZE = 256
 
+# A profile travels as its day, its exact sum and a 128-bit digest: a sixth of its 24 values.
+_PROFILE = ["local_date", "day_wh", "digest_a", "digest_b"]
+
 # A shared profile is named by its day and by the least id that reports it.
 _SHARED_PROFILE = ["local_date", "least_id"]
 
 
+def _telling_profiles(readings: DataFrame) -> DataFrame:
+    """The whole, varying, productive days. Flat and idle days are equal by coincidence."""
+    digests = day_profiles(readings).selectExpr(
+        "plant_id",
+        "local_date",
+        f"{each_hour('wh[{hour}]', ' + ')} AS day_wh",
+        "xxhash64(1, wh) AS digest_a",
+        "xxhash64(2, wh) AS digest_b",
+        "array_max(wh) > greatest(array_min(wh), 0) AS is_lively",
+    )
+    return digests.where("is_lively AND day_wh IS NOT NULL").drop("is_lively")
+
+
 def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
     """Ids with enough mirrored ``days``, each with its ``twin_set`` (the least id) and its size."""
-    peak = F.array_max("wh")
-    is_telling = (F.size(F.array_compact("wh")) == HOURS_PER_DAY) & (peak > F.array_min("wh"))
-    profiles = day_profiles(readings).where((peak > 0) & is_telling)
+    profiles = _telling_profiles(readings)
     shared = (
-        profiles.groupBy("local_date", "wh")
+        profiles.groupBy(*_PROFILE)
         .agg(F.min("plant_id").alias("least_id"), F.count("*").alias("n_ids"))
-        .where(F.col("n_ids") > 1)
+        .where("n_ids > 1")
     )
-    day = F.struct(*_SHARED_PROFILE, total_wh(F.col("wh")).alias("day_wh"))
     histories = materialize(
-        profiles.join(shared, ["local_date", "wh"])
+        profiles.join(shared, _PROFILE)
         .groupBy("plant_id")
-        .agg(F.sort_array(F.collect_list(day)).alias("days"))
-        .where(F.size("days") >= min_days)
+        .agg(F.sort_array(F.collect_list(F.struct(*_SHARED_PROFILE, "day_wh"))).alias("days"))
+        .where(f"size(days) >= {min_days}")
     )
     twins = histories.groupBy("days").agg(
         F.min("plant_id").alias("twin_set"), F.count("*").alias("n_twins")
@@ -50,26 +62,23 @@ def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
 
 def _links(twin_sets: DataFrame, min_days: int, tile_size: int) -> DataFrame:
     """Linked twin sets with ``set_a <= set_b``. A set of several twins is linked to itself."""
-    days = twin_sets.where(F.col("plant_id") == F.col("twin_set")).select(
-        "twin_set", "n_twins", F.inline("days")
-    )
+    days = twin_sets.where("plant_id = twin_set").selectExpr("twin_set", "n_twins", "inline(days)")
     sizes = days.groupBy(*_SHARED_PROFILE).agg(F.count("*").alias("group_size"))
     sized = days.join(sizes, _SHARED_PROFILE)
     side_a = sized.withColumnsRenamed({"twin_set": "set_a", "n_twins": "n_a"})
     side_b = sized.withColumnsRenamed({"twin_set": "set_b", "n_twins": "n_b"}).drop("day_wh")
-    set_a, set_b = F.col("set_a"), F.col("set_b")
     links = (
         tiled_join(side_a, side_b, _SHARED_PROFILE, "set_a", "set_b", tile_size)
-        .where((set_a < set_b) | ((set_a == set_b) & (F.col("n_a") > 1)))
+        .where("set_a < set_b OR (set_a = set_b AND n_a > 1)")
         .groupBy("set_a", "set_b", "n_a", "n_b")
         .agg(
             F.count("*").alias("n_days"),
             F.min("local_date").alias("first_date"),
             F.max("local_date").alias("last_date"),
-            F.sum(wh_to_mwh(F.col("day_wh"))).alias("mirrored_mwh"),
+            F.sum(wh_to_mwh("day_wh")).alias("mirrored_mwh"),
         )
     )
-    return materialize(links.where(F.col("n_days") >= min_days))
+    return materialize(links.where(f"n_days >= {min_days}"))
 
 
 def mirrored_pairs(
@@ -80,15 +89,16 @@ def mirrored_pairs(
     A meter copied under n ids gives n(n-1)/2 rows; ``overlap_groups`` states the same in n.
     """
     twin_sets = _twin_sets(readings, min_days)
-    links = _links(twin_sets, min_days, tile_size).withColumn("group_size", F.greatest("n_a", "n_b"))
+    links = _links(twin_sets, min_days, tile_size)
+    sized = links.selectExpr("*", "greatest(n_a, n_b) AS group_size")
     members = twin_sets.select("twin_set", "plant_id")
     keys = ["set_a", "set_b"]
-    side_a = links.join(members.toDF("set_a", "id_a"), "set_a")
-    side_b = links.select(*keys, "group_size").join(members.toDF("set_b", "id_b"), "set_b")
+    side_a = sized.join(members.toDF("set_a", "id_a"), "set_a")
+    side_b = sized.select(*keys, "group_size").join(members.toDF("set_b", "id_b"), "set_b")
     pairs = tiled_join(side_a, side_b, keys, "id_a", "id_b", tile_size)
-    return pairs.where((F.col("set_a") < F.col("set_b")) | (F.col("id_a") < F.col("id_b"))).select(
-        F.least("id_a", "id_b").alias("plant_a"),
-        F.greatest("id_a", "id_b").alias("plant_b"),
+    return pairs.where("set_a < set_b OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS plant_a",
+        "greatest(id_a, id_b) AS plant_b",
         "n_days",
         "first_date",
         "last_date",
@@ -101,24 +111,22 @@ def overlap_groups(
 ) -> DataFrame:
     """Every linked id with its connected group, the group's size and its own number of links."""
     twin_sets = _twin_sets(readings, min_days)
-    links = _links(twin_sets, min_days, tile_size).where(F.col("set_a") < F.col("set_b"))
+    links = _links(twin_sets, min_days, tile_size).where("set_a < set_b")
     neighbours = (
-        links.select("set_a", "n_b")
-        .union(links.select("set_b", "n_a"))
-        .toDF("twin_set", "n_ids")
+        links.selectExpr("stack(2, set_a, n_b, set_b, n_a) AS (twin_set, n_ids)")
         .groupBy("twin_set")
         .agg(F.sum("n_ids").alias("n_neighbours"))
     )
-    components = connected_components(links.select("set_a", "set_b").toDF("low", "high"))
-    linked = (
+    components = connected_components(links.selectExpr("set_a AS low", "set_b AS high"))
+    linked = materialize(
         twin_sets.join(neighbours, "twin_set", "left")
         .join(components.withColumnRenamed("node", "twin_set"), "twin_set", "left")
-        .select(
+        .selectExpr(
             "plant_id",
-            F.coalesce("component", "twin_set").alias("group_id"),
-            (F.col("n_twins") - 1 + F.zeroifnull("n_neighbours")).alias("n_links"),
+            "coalesce(component, twin_set) AS group_id",
+            "n_twins - 1 + zeroifnull(n_neighbours) AS n_links",
         )
-        .where(F.col("n_links") > 0)
+        .where("n_links > 0")
     )
     sizes = linked.groupBy("group_id").agg(F.count("*").alias("n_members"))
     return linked.join(sizes, "group_id").select("plant_id", "group_id", "n_members", "n_links")

@@ -5,25 +5,34 @@ plant-hours in one row lets the scan reduce them before the shuffle, which then
 rows, and it bounds a plant's share of any later window by the number of calendar days.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import (
-    HOURS_PER_DAY,
-    day_of,
-    hour_number,
-    hour_of,
-    hours_of_day,
-    is_timed,
-)
-from fleetgen.functions.energy import to_wh
+from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, day_of, hour_number, hour_of
+from fleetgen.functions.energy import READING_WH
+
+WHOLE_DAY_BITS = 2**HOURS_PER_DAY - 1
+
+# An aggregate with one bit set for each hour of the day that a group of timed readings has.
+HOUR_BITS = "bit_or(shiftleft(1, local_hour))"
+
+
+def each_hour(template: str, separator: str = ", ", first: int = 0) -> str:
+    """A SQL ``template`` written out for each ``{hour}`` of the day from ``first`` on.
+
+    Spark compiles such expressions, whereas it interprets the lambdas of its array functions.
+    """
+    return separator.join(template.format(hour=hour) for hour in range(first, HOURS_PER_DAY))
 
 
 def per_hour(template: str) -> Column:
-    """An array of a SQL expression for each ``{hour}``. Unlike a lambda, it is compiled."""
-    return F.expr(f"array({', '.join(template.format(hour=h) for h in range(HOURS_PER_DAY))})")
+    """An array of a SQL expression for each ``{hour}``."""
+    return F.expr(f"array({each_hour(template)})")
+
+
+def lowest_bit(bits: str) -> str:
+    """SQL for the position of the lowest bit that is set, such as the first of a day's hours."""
+    return f"bit_count((({bits}) & -({bits})) - 1)"
 
 
 def day_profiles(readings: DataFrame) -> DataFrame:
@@ -32,74 +41,69 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     Values are whole watt-hours. Those are as exact as decimals and several times faster to add,
     and a 64-bit hour holds nine million TWh. Readings without a date or an hour are ignored.
     """
-    timed = readings.where(is_timed()).withColumn("reading_wh", to_wh(F.col("production_mwh")))
-    hourly_sums = per_hour("sum(IF(local_hour = {hour}, reading_wh, NULL))")
+    timed = readings.where(IS_TIMED).selectExpr("*", f"{READING_WH} AS reading_wh")
+    hourly_sums = per_hour("sum(reading_wh) FILTER (WHERE local_hour = {hour})")
     return timed.groupBy("plant_id", "local_date").agg(hourly_sums.alias("wh"))
 
 
-def hour_bits() -> Column:
-    """An aggregate with one bit set for each hour of the day that a group of readings has."""
-    return F.expr("bit_or(shiftleft(1, local_hour))")
-
-
 def reported_hours(readings: DataFrame) -> DataFrame:
     """Per id and day, the ``hour_bits`` of its reported hours and the ``last_hour`` of them."""
-    days = readings.where(is_timed()).groupBy("plant_id", "local_date")
-    return days.agg(hour_bits().alias("hour_bits"), F.max("local_hour").alias("last_hour"))
-
-
-def total_wh(values: Column) -> Column:
-    """The sum of an array of watt-hours without nulls."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    days = readings.where(IS_TIMED).groupBy("plant_id", "local_date")
+    return days.agg(F.expr(f"{HOUR_BITS} AS hour_bits"), F.expr("max(local_hour) AS last_hour"))
+
+
+def _stretches(profiles: DataFrame, level: str) -> DataFrame:
+    """Each day cut where its level changes, as ``begin``, ``n_hours`` and a non-null ``level``."""
+    cut = "shiftleft(int(NOT levels[{hour}] <=> levels[{hour} - 1]), {hour})"
+    both_midnights = 1 + 2**HOURS_PER_DAY
+    return (
+        profiles.withColumn("levels", per_hour(level))
+        .selectExpr("*", f"{both_midnights} | {each_hour(cut, ' | ', first=1)} AS cuts")
+        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS begin")
+        .where("bit_get(cuts, begin) = 1 AND levels[begin] IS NOT NULL")
+        .selectExpr(
+            *profiles.columns,
+            "begin",
+            f"1 + {lowest_bit('shiftright(cuts, begin + 1)')} AS n_hours",
+            "levels[begin] AS level",
+        )
+    )
 
 
-def hourly_runs(
-    profiles: DataFrame, level_of: Callable[[Column], Column], min_hours: int
-) -> DataFrame:
+def hourly_runs(profiles: DataFrame, level: str, min_hours: int) -> DataFrame:
     """Maximal runs of consecutive hours at the same level that last at least ``min_hours``.
 
-    ``level_of`` maps a plant-hour to its level, or to null if it can be in no run. A missing hour
-    ends a run. Each day is cut into stretches on its own; only those that are long enough or touch
-    midnight are shuffled and stitched to their neighbours.
+    ``level`` is SQL for the level of ``wh[{hour}]``, null if that hour can be in no run. A missing
+    hour ends a run. Each day is cut into stretches on its own; only those that are long enough or
+    touch midnight are shuffled and stitched to their neighbours.
 
     Returns ``plant_id``, ``start_date``, ``start_hour``, ``n_hours``, ``level`` and summed ``wh``.
     """
-    levels = F.col("levels")
-    changes = F.filter(
-        hours_of_day(), lambda hour: ~F.get(levels, hour).eqNullSafe(F.get(levels, hour - 1))
-    )
-    begin, end = F.col("begin"), F.col("end")
     stretches = (
-        profiles.withColumn("levels", F.transform("wh", lambda wh: level_of(wh)))
-        .withColumn("changes", changes)
-        .select("*", F.posexplode_outer("changes").alias("place", "begin"))
-        .withColumn("end", F.coalesce(F.get("changes", F.col("place") + 1), F.lit(HOURS_PER_DAY)))
-        .withColumn("level", F.get(levels, begin))
-        .where(F.col("level").isNotNull())
-        .where((begin == 0) | (end == HOURS_PER_DAY) | (end - begin >= min_hours))
-        .select(
+        _stretches(profiles, level)
+        .where(f"begin = 0 OR begin + n_hours = {HOURS_PER_DAY} OR n_hours >= {min_hours}")
+        .withColumn("first_hour", hour_number("local_date", "begin"))
+        .selectExpr(
             "plant_id",
             "level",
-            hour_number(F.col("local_date"), begin).alias("first_hour"),
-            (end - begin).alias("n_hours"),
-            total_wh(F.slice("wh", begin + 1, end - begin)).alias("wh"),
+            "first_hour",
+            "n_hours",
+            "aggregate(slice(wh, begin + 1, n_hours), 0L, (total, hour) -> total + hour) AS wh",
         )
     )
-
-    in_time_order = Window.partitionBy("plant_id").orderBy("first_hour")
-    first_hour = F.col("first_hour")
-    adjoins = F.lag(first_hour + F.col("n_hours")).over(in_time_order) == first_hour
-    continues = adjoins & (F.lag("level").over(in_time_order) == F.col("level"))
+    in_time_order = "OVER (PARTITION BY plant_id ORDER BY first_hour)"
+    adjoins = f"lag(first_hour + n_hours) {in_time_order} = first_hour"
+    continues = f"{adjoins} AND lag(level) {in_time_order} = level"
     runs = (
-        stretches.withColumn("opens_at", F.when(continues, None).otherwise(first_hour))
-        .withColumn("run_start", F.max("opens_at").over(in_time_order))
+        stretches.selectExpr("*", f"IF({continues}, NULL, first_hour) AS opens_at")
+        .selectExpr("*", f"max(opens_at) {in_time_order} AS run_start")
         .groupBy("plant_id", "run_start", "level")
-        .agg(F.sum("n_hours").alias("n_hours"), F.sum(F.col("wh").cast("decimal(19)")).alias("wh"))
+        .agg(F.expr("sum(n_hours) AS n_hours"), F.expr("sum(CAST(wh AS DECIMAL(19))) AS wh"))
     )
-    return runs.where(F.col("n_hours") >= min_hours).select(
+    return runs.where(f"n_hours >= {min_hours}").select(
         "plant_id",
-        day_of(F.col("run_start")).alias("start_date"),
-        hour_of(F.col("run_start")).alias("start_hour"),
+        day_of("run_start").alias("start_date"),
+        hour_of("run_start").alias("start_hour"),
         "n_hours",
         "level",
         "wh",

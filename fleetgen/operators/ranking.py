@@ -1,13 +1,10 @@
 """Row numbers, ranks and medians that never gather a fleet in one task."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.frames import literal_frame
-from fleetgen.schemas import INT, LONG, record
 from fleetgen.session import materialize
 
 
@@ -21,13 +18,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     placed = {"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(placed))
     blocks = ordered.groupBy("block").agg(F.min("serial"), F.count("*")).collect()
-    shifts, next_number = [], 1
+    shifts, next_number = {}, 1
     for block, first_serial, n_rows in sorted(blocks):
-        shifts.append((block, next_number - first_serial))
+        shifts[block] = next_number - first_serial
         next_number += n_rows
-    shift_by_block = literal_frame(rows.sparkSession, shifts, record(block=INT, shift=LONG))
-    numbered = ordered.join(F.broadcast(shift_by_block), "block")
-    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+    by_block = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    return ordered.select(*rows.columns, F.expr(f"serial + array({by_block})[block] AS {name}"))
 
 
 def with_peer_statistics(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -37,25 +33,23 @@ def with_peer_statistics(rows: DataFrame, group: Sequence[str], value: str) -> D
     the windows run over its histogram, whose size follows the range of values and not the number
     of plants. ``rows`` is read twice, so pass a frame that is cheap to read.
     """
-    peers = Window.partitionBy(*group)
-    histogram = rows.groupBy(*group, value).agg(F.count("*").alias("n_equal"))
-    placed = histogram.withColumns(
-        {
-            "last_place": F.sum("n_equal").over(peers.orderBy(F.desc(value))),
-            "n_peers": F.sum("n_equal").over(peers),
-        }
-    ).withColumn("peer_rank", F.col("last_place") - F.col("n_equal") + 1)
-
-    def value_at(place: str) -> Column:
-        holds_place = F.expr(place).between(F.col("peer_rank"), F.col("last_place"))
-        return F.max(F.when(holds_place, F.col(value))).over(peers)
-
-    median = (value_at("(n_peers + 1) div 2") + value_at("n_peers div 2 + 1")) * Decimal("0.5")
-    statistics = placed.select(
+    peers = f"PARTITION BY {', '.join(group)}"
+    histogram = rows.groupBy(*group, value).agg(F.expr("count(*) AS n_equal"))
+    placed = histogram.selectExpr(
+        "*",
+        f"sum(n_equal) OVER ({peers} ORDER BY {value} DESC) AS last_place",
+        f"sum(n_equal) OVER ({peers}) AS n_peers",
+    ).selectExpr("*", "last_place - n_equal + 1 AS first_place")
+
+    def value_at(place: str) -> str:
+        return f"max(IF({place} BETWEEN first_place AND last_place, {value}, NULL)) OVER ({peers})"
+
+    middle_two = value_at("(n_peers + 1) div 2"), value_at("n_peers div 2 + 1")
+    statistics = placed.selectExpr(
         *group,
         value,
-        F.col("peer_rank").cast("int"),
-        median.alias("peer_median"),
-        F.max(value).over(peers).alias("peer_max"),
+        "int(first_place) AS peer_rank",
+        f"({' + '.join(middle_two)}) * 0.5 AS peer_median",
+        f"max({value}) OVER ({peers}) AS peer_max",
     )
     return rows.join(statistics, [*group, value])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetgen.functions.energy import MWH_PER_GWH, rounded_gwh
 from fleetgen.functions.rounding import percent
 from fleetgen.functions.scores import variance_band
-from fleetgen.operators.rollup import plant_years, registered
+from fleetgen.operators.rollup import registered
 
 _FLEET_KEYS = ["year", "fuel_type"]
 _COMPANY_KEYS = ["company_id", "year", "fuel_type"]
@@ -18,42 +18,39 @@ _COMPANY_KEYS = ["company_id", "year", "fuel_type"]
 
 def reported_totals(annual_reports: DataFrame) -> DataFrame:
     """One row per entry of each report, unchanged and numbered in the report's order."""
-    entries = annual_reports.select("*", F.posexplode("totals").alias("place", "entry"))
-    return entries.select(
-        "company_id", "report_year", (F.col("place") + 1).alias("entry_no"), "entry.*"
-    )
+    entries = annual_reports.selectExpr("*", "posexplode(totals) AS (place, entry)")
+    return entries.selectExpr("company_id", "report_year", "place + 1 AS entry_no", "entry.*")
 
 
 def _published(annual_reports: DataFrame, keys: list[str]) -> DataFrame:
     entries = reported_totals(annual_reports).withColumnRenamed("report_year", "year")
-    usable = entries.dropna(subset=["fuel_type", "reported_gwh"])
+    usable = entries.where("fuel_type IS NOT NULL AND reported_gwh IS NOT NULL")
     return usable.groupBy(*keys).agg(F.sum("reported_gwh").alias("reported_gwh"))
 
 
 def fuel_annual(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Registered plants' GWh per year and fuel, and the number of plants behind each figure."""
-    return (
-        registered(plant_years(monthly), plants, "fuel_type")
-        .groupBy(*_FLEET_KEYS)
-        .agg(rounded_gwh(F.sum("production_mwh")).alias("gwh"), F.count("*").alias("n_plants"))
+    fuel_years = registered(monthly, plants, "fuel_type").groupBy(*_FLEET_KEYS)
+    return fuel_years.agg(
+        rounded_gwh("sum(production_mwh)").alias("gwh"),
+        F.count_distinct("plant_id").alias("n_plants"),
     )
 
 
 def reconcile_fleet(monthly: DataFrame, plants: DataFrame, annual_reports: DataFrame) -> DataFrame:
     """Each published year and fuel, summed over the companies, against the metered figure."""
-    both = _published(annual_reports, _FLEET_KEYS).join(
-        fuel_annual(monthly, plants), _FLEET_KEYS, "left"
-    )
-    reported, diff = F.col("reported_gwh"), F.col("diff_gwh")
     return (
-        both.select(*_FLEET_KEYS, reported, F.zeroifnull("gwh").alias("our_gwh"))
-        .withColumn("diff_gwh", F.col("our_gwh") - reported)
-        .withColumns({"diff_pct": percent(diff, reported), "band": variance_band(diff)})
+        _published(annual_reports, _FLEET_KEYS)
+        .join(fuel_annual(monthly, plants), _FLEET_KEYS, "left")
+        .selectExpr(*_FLEET_KEYS, "reported_gwh", "zeroifnull(gwh) AS our_gwh")
+        .selectExpr("*", "our_gwh - reported_gwh AS diff_gwh")
+        .withColumn("diff_pct", percent("diff_gwh", "reported_gwh"))
+        .withColumn("band", variance_band("diff_gwh"))
     )
 
 
 def _company_output(monthly: DataFrame, plants: DataFrame) -> DataFrame:
-    held = registered(monthly, plants.dropna(subset="company_id"), "company_id", "fuel_type")
+    held = registered(monthly, plants.where("company_id IS NOT NULL"), "company_id", "fuel_type")
     return held.groupBy(*_COMPANY_KEYS).agg(F.sum("production_mwh").alias("company_mwh"))
 
 
@@ -61,32 +58,33 @@ def reconcile_companies(
     monthly: DataFrame, plants: DataFrame, annual_reports: DataFrame
 ) -> DataFrame:
     """The comparison per company, including output that nobody published."""
-    both = _published(annual_reports, _COMPANY_KEYS).join(
-        _company_output(monthly, plants), _COMPANY_KEYS, "full"
-    )
-    our_gwh = rounded_gwh(F.col("company_mwh")).alias("our_gwh")
     return (
-        both.select(*_COMPANY_KEYS, "reported_gwh", our_gwh)
-        .withColumn("diff_gwh", F.zeroifnull("our_gwh") - F.col("reported_gwh"))
-        .withColumn("band", variance_band(F.col("diff_gwh")))
+        _published(annual_reports, _COMPANY_KEYS)
+        .join(_company_output(monthly, plants), _COMPANY_KEYS, "full")
+        .select(*_COMPANY_KEYS, "reported_gwh", rounded_gwh("company_mwh").alias("our_gwh"))
+        .selectExpr("*", "zeroifnull(our_gwh) - reported_gwh AS diff_gwh")
+        .withColumn("band", variance_band("diff_gwh"))
     )
 
 
 def net_monthly(monthly: DataFrame, plants: DataFrame, annual_reports: DataFrame) -> DataFrame:
     """Spread each published net figure over its plant-months in proportion to gross output.
 
-    ``monthly`` is read twice: group sums are joined back, because one company may be too large
-    for a window.
+    One company may be too large for a window. So its yearly ratios are handed to its plants, and
+    the plant-months meet them by plant. ``monthly`` is read twice.
     """
-    gross = _company_output(monthly, plants).where(F.col("company_mwh") > 0)
-    net_mwh = (F.col("reported_gwh") * MWH_PER_GWH).cast("double")
-    ratios = gross.join(_published(annual_reports, _COMPANY_KEYS), _COMPANY_KEYS).select(
-        *_COMPANY_KEYS, (net_mwh / F.col("company_mwh")).alias("net_per_gross")
+    ratio = f"double(reported_gwh * {MWH_PER_GWH}) / company_mwh"
+    by_company = (
+        _company_output(monthly, plants)
+        .where("company_mwh > 0")
+        .join(_published(annual_reports, _COMPANY_KEYS), _COMPANY_KEYS)
+        .groupBy("company_id", "fuel_type")
+        .agg(F.expr(f"map_from_entries(collect_list(struct(year, {ratio}))) AS ratio_by_year"))
     )
-    months = registered(monthly, plants, "company_id", "fuel_type")
-    return months.join(ratios, _COMPANY_KEYS, "left").select(
+    by_plant = plants.join(by_company, ["company_id", "fuel_type"], "left")
+    return registered(monthly, by_plant, "ratio_by_year").selectExpr(
         "plant_id",
         "period",
-        F.col("production_mwh").alias("gross_mwh"),
-        (F.col("production_mwh") * F.col("net_per_gross")).alias("net_mwh"),
+        "production_mwh AS gross_mwh",
+        "production_mwh * ratio_by_year[year] AS net_mwh",
     )

@@ -1,23 +1,30 @@
 """The plant registry and what it leaves out: strangers, retired ids, sub-units and sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.energy import rounded_gwh
+from fleetgen.functions.energy import rounded_gwh, sum_readings
 from fleetgen.operators.feed import typed_rows
 from fleetgen.operators.graph import follow_chains
-from fleetgen.operators.rollup import is_owned, owned_days, plant_days, plant_years, sold_plants
+from fleetgen.operators.joins import fits_broadcast
+from fleetgen.operators.rollup import IS_OWNED, owned_days, plant_days, registered, sold_plants
 
 
 class RegistryError(ValueError):
     """The registry cannot identify its plants."""
 
 
-def check_registry(plants: DataFrame) -> None:
-    """Refuse a repeated id, which would double output, or name, which would merge two plants."""
-    keys = plants.select(F.col("plant_id").cast("string"), "plant_name")
-    counts = keys.unpivot([], keys.columns, "key", "value").groupBy("key", "value").count()
-    if repeated := counts.where(F.col("count") > 1).first():
+def check_registry(plants: DataFrame, unique: Sequence[str] = ("plant_id", "plant_name")) -> None:
+    """Refuse a registry that repeats a value in one of the ``unique`` columns.
+
+    A repeated id would double output in every report. A repeated name changes no figure, but
+    leaves readers unable to tell two plants apart.
+    """
+    keys = plants.selectExpr(*(f"string({column}) AS {column}" for column in unique))
+    counts = keys.unpivot([], list(unique), "key", "value").groupBy("key", "value").count()
+    if repeated := counts.where("count > 1").first():
         key, value, n_rows = repeated
         raise RegistryError(f"The registry has {n_rows} rows with {key} {value!r}.")
 
@@ -28,18 +35,15 @@ def unregistered_ids(
     """Ids in the history or the feed that the registry lacks, and whether they were retired."""
     stored = readings.groupBy("plant_id").agg(
         F.count("*").alias("n_stored"),
-        F.sum("production_mwh").alias("stored_mwh"),
+        sum_readings().alias("stored_mwh"),
         F.min("local_date").alias("first_date"),
         F.max("local_date").alias("last_date"),
     )
-    delivered = typed_rows(feed_rows).groupBy("plant_id").agg(
-        F.count("plant_id").alias("n_delivered")
-    )
-    retired = id_changes.select(
-        F.col("old_plant_id").alias("plant_id"), F.lit(True).alias("is_retired")
-    )
+    n_delivered = F.count("plant_id").alias("n_delivered")
+    delivered = typed_rows(feed_rows).groupBy("plant_id").agg(n_delivered).where("n_delivered > 0")
+    retired = id_changes.selectExpr("old_plant_id AS plant_id", "true AS is_retired")
     return (
-        stored.join(delivered.where(F.col("n_delivered") > 0), "plant_id", "full")
+        stored.join(delivered, "plant_id", "full")
         .join(plants, "plant_id", "left_anti")
         .join(retired, "plant_id", "left")
         .fillna({"n_stored": 0, "stored_mwh": 0, "n_delivered": 0, "is_retired": False})
@@ -49,86 +53,89 @@ def unregistered_ids(
 def ownership_cut(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """For each sold plant, the readings that the sale keeps in the reports and those it removes."""
     sold = sold_plants(plants)
-    kept, cut = is_owned(), ~is_owned()
-    n_rows, mwh = F.col("n_rows"), F.col("production_mwh")
-    sums = (
-        plant_days(readings.join(sold, "plant_id", "left_semi"))
-        .join(sold, "plant_id")
-        .groupBy("plant_id")
+    if fits_broadcast(sold):
+        readings = readings.join(F.broadcast(sold), "plant_id", "left_semi")
+    return (
+        sold.join(plant_days(readings), "plant_id", "left")
+        .groupBy("plant_id", "owned_to")
         .agg(
-            F.sum(F.when(kept, n_rows)).alias("n_kept"),
-            F.sum(F.when(kept, mwh)).alias("kept_mwh"),
-            F.sum(F.when(cut, n_rows)).alias("n_cut"),
-            F.sum(F.when(cut, mwh)).alias("cut_mwh"),
-            F.max(F.when(cut, F.col("local_date"))).alias("last_cut_date"),
+            F.expr(f"sum(IF({IS_OWNED}, n_rows, 0)) AS n_kept"),
+            F.expr(f"sum(IF({IS_OWNED}, production_mwh, 0)) AS kept_mwh"),
+            F.expr(f"sum(IF(NOT {IS_OWNED}, n_rows, 0)) AS n_cut"),
+            F.expr(f"sum(IF(NOT {IS_OWNED}, production_mwh, 0)) AS cut_mwh"),
+            F.expr(f"max(IF(NOT {IS_OWNED}, local_date, NULL)) AS last_cut_date"),
         )
     )
-    return sold.join(sums, "plant_id", "left").fillna(0, ["n_kept", "kept_mwh", "n_cut", "cut_mwh"])
+
+
+def _chain_ends(id_changes: DataFrame) -> DataFrame:
+    return follow_chains(id_changes.select("old_plant_id", "new_plant_id").toDF("node", "successor"))
 
 
 def resolve_retired_ids(id_changes: DataFrame, plants: DataFrame) -> DataFrame:
     """Follow each retired id to the one in use today: registered, unregistered or a loop."""
-    links = id_changes.select("old_plant_id", "new_plant_id").toDF("node", "successor")
-    chains = follow_chains(links).join(plants, F.col("chain_end") == F.col("plant_id"), "left")
-    outcome = (
-        F.when(F.col("chain_end").isNull(), "loop")
-        .when(F.col("plant_id").isNull(), "unregistered")
-        .otherwise("registered")
+    chains = _chain_ends(id_changes).join(plants, F.expr("chain_end = plant_id"), "left")
+    return chains.selectExpr(
+        "node AS old_plant_id",
+        "chain_end AS final_plant_id",
+        "int(n_steps) AS n_changes",
+        """CASE
+            WHEN chain_end IS NULL THEN 'loop'
+            WHEN plant_id IS NULL THEN 'unregistered'
+            ELSE 'registered'
+        END AS outcome""",
     )
-    return chains.select(
-        F.col("node").alias("old_plant_id"),
-        F.col("chain_end").alias("final_plant_id"),
-        F.col("n_steps").cast("int").alias("n_changes"),
-        outcome.alias("outcome"),
+
+
+def credited_ids(plants: DataFrame, id_changes: DataFrame) -> DataFrame:
+    """Every id whose readings belong to a registered plant, with that plant as ``credited_id``.
+
+    The other columns are those of the credited plant in the registry.
+    """
+    retired = _chain_ends(id_changes).selectExpr("node AS plant_id", "chain_end AS credited_id")
+    current = plants.join(retired, "plant_id", "left_anti").select("plant_id", "plant_id")
+    return retired.union(current).join(
+        plants.withColumnRenamed("plant_id", "credited_id"), "credited_id"
     )
 
 
 def restated_annual(readings: DataFrame, plants: DataFrame, id_changes: DataFrame) -> DataFrame:
     """Annual output with the readings of retired ids credited to today's registered plant."""
-    retired = resolve_retired_ids(id_changes, plants).select(
-        F.col("old_plant_id").alias("plant_id"), F.col("final_plant_id").alias("credited_id")
-    )
-    current = plants.join(retired, "plant_id", "left_anti").select(
-        "plant_id", F.col("plant_id").alias("credited_id")
-    )
-    sales = plants.select(F.col("plant_id").alias("credited_id"), "owned_to")
-    credits = retired.unionByName(current).join(sales, "credited_id")
     per_id = (
-        owned_days(plant_days(readings), credits, "credited_id")
+        owned_days(plant_days(readings), credited_ids(plants, id_changes), "credited_id")
         .groupBy("credited_id", "plant_id", F.year("local_date").alias("year"))
         .agg(F.sum("production_mwh").alias("mwh"))
     )
-    recovered = F.when(F.col("plant_id") != F.col("credited_id"), F.col("mwh")).otherwise(0)
     restated = per_id.groupBy("credited_id", "year").agg(
-        F.count("*").cast("int").alias("n_ids"),
-        F.sum("mwh").alias("production_mwh"),
-        F.sum(recovered).alias("recovered_mwh"),
+        F.expr("int(count(*)) AS n_ids"),
+        F.expr("sum(mwh) AS production_mwh"),
+        F.expr("sum(IF(plant_id != credited_id, mwh, 0)) AS recovered_mwh"),
     )
     return restated.withColumnRenamed("credited_id", "plant_id")
 
 
 def complex_members(plants: DataFrame) -> DataFrame:
     """Plants with the ``root_plant_id`` that their parents lead to. Loops belong to no complex."""
-    parents = plants.select(F.col("plant_id").alias("parent_plant_id"))
-    sub_units = plants.join(parents, "parent_plant_id", "left_semi")
-    chains = follow_chains(sub_units.select("plant_id", "parent_plant_id").toDF("node", "successor"))
-    root = F.when(F.col("node").isNull(), F.col("plant_id")).otherwise(F.col("chain_end"))
-    rooted = plants.join(chains, F.col("plant_id") == F.col("node"), "left")
-    return rooted.select(*plants.columns, root.alias("root_plant_id")).dropna(subset="root_plant_id")
+    links = plants.selectExpr("plant_id AS node", "parent_plant_id AS successor")
+    to_registered = links.join(plants.selectExpr("plant_id AS successor"), "successor", "left_semi")
+    return (
+        plants.join(follow_chains(to_registered), F.expr("plant_id = node"), "left")
+        .selectExpr(*plants.columns, "IF(node IS NULL, plant_id, chain_end) AS root_plant_id")
+        .where("root_plant_id IS NOT NULL")
+    )
 
 
 def complex_annual(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Annual GWh of each top plant with all its sub-units, and what is known of their capacity."""
     members = complex_members(plants)
     sizes = members.groupBy("root_plant_id").agg(
-        F.count("*").alias("n_members"),
-        F.count_if(F.col("capacity_mw").isNull()).alias("n_unrated"),
-        F.sum("capacity_mw").alias("known_mw"),
+        F.expr("count(*) AS n_members"),
+        F.expr("count_if(capacity_mw IS NULL) AS n_unrated"),
+        F.expr("sum(capacity_mw) AS known_mw"),
     )
     output = (
-        plant_years(monthly)
-        .join(members, "plant_id")
+        registered(monthly, members, "root_plant_id")
         .groupBy("root_plant_id", "year")
-        .agg(rounded_gwh(F.sum("production_mwh")).alias("gwh"))
+        .agg(rounded_gwh("sum(production_mwh)").alias("gwh"))
     )
     return output.join(sizes, "root_plant_id")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
+from fleetgen.functions.calendar import IS_DATED
 from fleetgen.functions.energy import to_gwh
 from fleetgen.operators.backlog import status_summary
 from fleetgen.operators.completeness import completeness_summary
 from fleetgen.operators.ranking import number_rows
 from fleetgen.operators.rollup import PLANT_ATTRIBUTES, registered, with_plant_attributes
-from fleetgen.schemas import STRING, record
+from fleetgen.schemas import READINGS, STRING, record
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule, RunCalendar
 
 RAW_SAMPLE_ROWS = 50_000
@@ -22,7 +23,7 @@ METADATA = record(field_name=STRING, field_value=STRING)
 def fleet_monthly(monthly: DataFrame) -> DataFrame:
     """The output of all ids per month. The numbering spans one row per month."""
     totals = monthly.groupBy("period").agg(F.sum("production_mwh").alias("production_mwh"))
-    return totals.withColumn("row_no", F.row_number().over(Window.orderBy("period")))
+    return totals.selectExpr("*", "row_number() OVER (ORDER BY period) AS row_no")
 
 
 def fuel_monthly(monthly: DataFrame, plants: DataFrame) -> DataFrame:
@@ -32,34 +33,36 @@ def fuel_monthly(monthly: DataFrame, plants: DataFrame) -> DataFrame:
         .groupBy("period", "fuel_type")
         .agg(F.sum("production_mwh").alias("production_mwh"))
     )
-    return totals.withColumn("row_no", F.row_number().over(Window.orderBy("period", "fuel_type")))
+    return totals.selectExpr("*", "row_number() OVER (ORDER BY period, fuel_type) AS row_no")
 
 
-def by_plant(monthly: DataFrame, plants: DataFrame) -> DataFrame:
-    """Plant-months with their attributes, sorted and numbered by month and then by name."""
+def by_plant(monthly: DataFrame, plants: DataFrame, numbered: bool = True) -> DataFrame:
+    """Plant-months with their attributes, by month and then by name, ``numbered`` as ``row_no``."""
     labelled = with_plant_attributes(monthly, plants)
     rows = labelled.select("period", "plant_id", *PLANT_ATTRIBUTES, "production_mwh")
-    return number_rows(rows, ["period", F.asc_nulls_last("plant_name"), "plant_id"], "row_no")
+    order = ["period", F.asc_nulls_last("plant_name"), "plant_id"]
+    return number_rows(rows, order, "row_no") if numbered else rows.orderBy(*order)
 
 
 def pivot_cells(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """The month-by-plant matrix as one row per cell, gaps 0, for a fleet of any size.
 
     Each plant carries its months in a map and fills in the matrix's periods itself, so the grid
-    needs no join. ``monthly`` is read twice.
+    needs no join.
     """
-    named = registered(monthly, plants, "plant_name")
-    series = named.groupBy("plant_id", "plant_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("period", "production_mwh"))).alias("by_period")
+    series = (
+        registered(monthly, plants, "plant_name")
+        .groupBy("plant_id", "plant_name")
+        .agg(F.expr("map_from_entries(collect_list(struct(period, production_mwh))) AS by_period"))
     )
     columns = number_rows(series, ["plant_name", "plant_id"], "column_no")
-    periods = named.agg(F.collect_set("period")).scalar()
-    cells = columns.withColumn("periods", periods).withColumn("period", F.explode("periods"))
-    return cells.select(
+    periods = columns.selectExpr("explode(by_period)").agg(F.collect_set("key")).scalar()
+    cells = columns.withColumn("periods", periods).withColumn("period", F.explode_outer("periods"))
+    return cells.selectExpr(
         "period",
         "plant_name",
-        F.col("column_no").cast("int"),
-        F.zeroifnull(F.try_element_at("by_period", "period")).alias("production_mwh"),
+        "int(column_no) AS column_no",
+        "zeroifnull(by_period[period]) AS production_mwh",
     )
 
 
@@ -82,22 +85,31 @@ def wide_pivot(monthly: DataFrame, plants: DataFrame, plant_names: Sequence[str]
     return wide.fillna(0).orderBy("period").toDF("period", *names)
 
 
+def _up_to_hour_of_row(readings: DataFrame, row_no: int) -> DataFrame:
+    """The readings up to the end of the hour in which the ``row_no``-th earliest one lies."""
+    hours = readings.where(IS_DATED).groupBy("local_date", "local_hour").count()
+    running = hours.selectExpr(
+        "string(local_date) AS day",
+        "local_hour AS hour",
+        "sum(count) OVER (ORDER BY local_date, local_hour NULLS LAST) AS n_so_far",
+    )
+    last = running.where(f"n_so_far >= {row_no}").orderBy("n_so_far").first()
+    if last is None:
+        return readings
+    days = readings.where(f"local_date <= DATE '{last.day}'")
+    if last.hour is None:
+        return days
+    return days.where(f"local_date < DATE '{last.day}' OR local_hour <= {last.hour}")
+
+
 def raw_sample(readings: DataFrame, plants: DataFrame, n_rows: int = RAW_SAMPLE_ROWS) -> DataFrame:
     """The earliest ``n_rows`` readings with their plant's name, regardless of ownership.
 
     A plain top-n would send ``n_rows`` from every input partition to one task. Counting rows per
     hour first tells in which hour the sample ends, and the scan then skips everything later.
     """
-    order = [F.asc_nulls_last(c) for c in ("local_date", "local_hour", "plant_id", "production_mwh")]
-    hours = readings.dropna(subset="local_date").groupBy("local_date", "local_hour").count()
-    running = hours.withColumn("n_so_far", F.sum("count").over(Window.orderBy(*order[:2])))
-    enough = running.where(F.col("n_so_far") >= n_rows).orderBy("n_so_far")
-    if last := enough.select(F.col("local_date").cast("string"), "local_hour").first():
-        day, last_day = F.col("local_date"), F.lit(last.local_date).cast("date")
-        readings = readings.where(day <= last_day)
-        if last.local_hour is not None:
-            readings = readings.where((day < last_day) | (F.col("local_hour") <= last.local_hour))
-    sample = readings.orderBy(*order).limit(n_rows)
+    order = [F.asc_nulls_last(column) for column in READINGS.names]
+    sample = _up_to_hour_of_row(readings, n_rows).orderBy(*order).limit(n_rows)
     labelled = sample.join(plants.select("plant_id", "plant_name"), "plant_id", "left")
     return labelled.select(
         F.row_number().over(Window.orderBy(*order)).alias("row_no"),
@@ -119,35 +131,34 @@ def dataset_metadata(
 ) -> DataFrame:
     """Pull date, coverage, completeness and logged problems as text, followed by ``notes``."""
     threshold = f"{(rule.threshold * 100).normalize():f}%"
-    complete_pct = F.when(F.col("n_days") > 0, F.col("complete_pct").cast("string")).otherwise("0")
+    complete_pct = F.expr("IF(n_days > 0, string(complete_pct), '0')")
     fields = {
         "Date Pulled": F.lit(calendar.as_of.isoformat()),
-        "Coverage End": F.date_format(F.lit(calendar.last_day), "dd MMMM yyyy"),
-        "Total days fetched": F.col("n_days"),
+        "Coverage End": F.expr(f"date_format(DATE '{calendar.last_day}', 'dd MMMM yyyy')"),
+        "Total days fetched": F.expr("string(n_days)"),
         "Expected rows/day": F.format_string(
             f"%d ({rule.rows_per_plant}h x %d plants)", "expected_rows", "n_plants"
         ),
         f"Complete days (>={threshold})": F.format_string(
             "%d / %d  (%s%%)", "n_complete", "n_days", complete_pct
         ),
-        f"Partial days (<{threshold})": F.col("n_partial"),
+        f"Partial days (<{threshold})": F.expr("string(n_partial)"),
         "Non-OK fetch results": F.col("problems"),
     }
-    entries = [
-        F.struct(F.lit(name).alias("field_name"), value.cast("string").alias("field_value"))
-        for name, value in fields.items()
-    ]
-    summary = completeness_summary(readings, plants, rule)
-    described = summary.withColumn("problems", status_summary(fetch_log))
-    rows = described.select(F.inline(F.array(*entries)))
-    return rows.unionByName(literal_frame(readings.sparkSession, notes, METADATA))
+    entries = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+    rows = (
+        completeness_summary(readings, plants, rule)
+        .withColumn("problems", status_summary(fetch_log))
+        .select(F.explode(entries).alias(*METADATA.names))
+    )
+    return rows.union(literal_frame(readings.sparkSession, notes, METADATA)) if notes else rows
 
 
 def run_summary(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """One row to check a run by: registered plants with output, months, and GWh of all ids."""
-    marked = monthly.join(plants.select("plant_id", F.lit(True).alias("known")), "plant_id", "left")
-    return marked.agg(
-        F.count_distinct(F.when(F.col("known"), F.col("plant_id"))).alias("n_plants"),
-        F.count_distinct("period").alias("n_months"),
-        to_gwh(F.zeroifnull(F.sum("production_mwh"))).alias("total_gwh"),
+    registry = plants.selectExpr("plant_id", "plant_id AS registered_id")
+    return monthly.join(registry, "plant_id", "left").agg(
+        F.expr("count(DISTINCT registered_id) AS n_plants"),
+        F.expr("count(DISTINCT period) AS n_months"),
+        to_gwh("zeroifnull(sum(production_mwh))").alias("total_gwh"),
     )

@@ -1,9 +1,8 @@
 """Comparing and merging new readings with stored ones."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetgen.operators.rollup import plant_days, registered
+from fleetgen.operators.rollup import PLANT_DAY, plant_days, registered
 
 SLOT = ["local_date", "local_hour", "plant_id"]
 
@@ -20,12 +19,10 @@ def replace_slots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def restatements(stored: DataFrame, delivered: DataFrame, plants: DataFrame) -> DataFrame:
     """The registered plants' days whose row count or sum differs between the two sets of rows."""
-    keys = ["local_date", "plant_id"]
-    before = plant_days(stored).toDF(*keys, "n_stored", "stored_mwh")
-    after = plant_days(delivered).toDF(*keys, "n_delivered", "delivered_mwh")
+    before = plant_days(stored).toDF(*PLANT_DAY, "n_stored", "stored_mwh")
+    after = plant_days(delivered).toDF(*PLANT_DAY, "n_delivered", "delivered_mwh")
     measures = ["n_stored", "n_delivered", "stored_mwh", "delivered_mwh"]
-    both = before.join(after, keys, "full").fillna(0, measures)
-    n_stored, n_delivered, stored_mwh, delivered_mwh = map(F.col, measures)
-    different = both.where((n_stored != n_delivered) | (stored_mwh != delivered_mwh))
-    kind = F.when(n_stored == 0, "added").when(n_delivered == 0, "removed").otherwise("changed")
-    return registered(different, plants).select(*keys, *measures, kind.alias("change_kind"))
+    both = before.join(after, PLANT_DAY, "full").fillna(0, measures)
+    different = both.where("n_stored != n_delivered OR stored_mwh != delivered_mwh")
+    kind = "CASE 0 WHEN n_stored THEN 'added' WHEN n_delivered THEN 'removed' ELSE 'changed' END"
+    return registered(different, plants).selectExpr(*PLANT_DAY, *measures, f"{kind} AS change_kind")

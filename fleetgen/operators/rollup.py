@@ -3,71 +3,65 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import period_of
-from fleetgen.operators.joins import lookup_join
+from fleetgen.functions.calendar import IS_DATED, MONTH_START, period_of
+from fleetgen.functions.energy import sum_readings
+from fleetgen.operators.joins import fits_broadcast, lookup_join
 from fleetgen.schemas import MONTHLY_MWH
 
 PLANT_ATTRIBUTES = ("plant_name", "fuel_type", "capacity_mw", "plant_location")
+PLANT_DAY = ["local_date", "plant_id"]
 
-
-def is_owned() -> Column:
-    """Whether the plant was still the group's on ``local_date``. The last owned day counts."""
-    return F.col("owned_to").isNull() | (F.col("local_date") <= F.col("owned_to"))
+# Whether the plant was still the group's on the day. The last owned day counts.
+IS_OWNED = "(owned_to IS NULL OR local_date <= owned_to)"
 
 
 def sold_plants(plants: DataFrame) -> DataFrame:
-    return plants.where(F.col("owned_to").isNotNull()).select("plant_id", "owned_to")
+    """The ids of the plants that were sold, with their last owned day."""
+    return plants.where("owned_to IS NOT NULL").select("plant_id", "owned_to")
+
+
+def registered(rows: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
+    """Of rows already reduced per plant, keep the registered plants' and add ``attributes``."""
+    return rows.join(plants.select("plant_id", *attributes), "plant_id")
 
 
 def owned_days(days: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
     """Of one row per plant and day, keep registered plants' owned days and add ``attributes``."""
-    registry = plants.select("plant_id", "owned_to", *attributes)
-    return days.join(registry, "plant_id").where(is_owned()).drop("owned_to")
+    return registered(days, plants, "owned_to", *attributes).where(IS_OWNED).drop("owned_to")
 
 
 def owned_readings(readings: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
     """The same cut on single dated readings, for figures that cannot start from plant-days."""
     registry = plants.select("plant_id", "owned_to", *attributes)
-    dated = readings.where(F.col("local_date").isNotNull())
-    return lookup_join(dated, registry, ["plant_id"]).where(is_owned()).drop("owned_to")
-
+    labelled = lookup_join(readings.where(IS_DATED), registry, ["plant_id"])
+    return labelled.where(IS_OWNED).drop("owned_to")
 
-def plant_days(readings: DataFrame, *measures: Column) -> DataFrame:
-    """Count and sum each id's readings per day. Repeats and rows without an hour count."""
-    return (
-        readings.where(F.col("local_date").isNotNull())
-        .groupBy("local_date", "plant_id")
-        .agg(
-            F.count("*").alias("n_rows"), F.sum("production_mwh").alias("production_mwh"), *measures
-        )
-    )
 
+def count_and_sum() -> tuple[Column, Column]:
+    """The aggregates ``n_rows`` and ``production_mwh`` of a group of single readings."""
+    return F.expr("count(*) AS n_rows"), sum_readings().alias("production_mwh")
 
-def monthly_mwh(mwh: Column) -> Column:
-    """The aggregate behind a plant-month: the exact sum, rounded once to 1 decimal."""
-    return F.bround(F.sum(mwh), 1).cast(MONTHLY_MWH)
 
+def plant_days(readings: DataFrame, *measures: Column) -> DataFrame:
+    """Count and sum each id's readings per day. Repeats and rows without an hour count."""
+    return readings.where(IS_DATED).groupBy(*PLANT_DAY).agg(*count_and_sum(), *measures)
 
-def month_ledger(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """One row per id and month in which it reported, whether it was owned then or not.
 
-    ``n_rows`` and ``production_mwh`` cover the owned days, and are null if there are none.
-    ``last_output_date`` is the month's last day with a reading above 0, owned or not.
-    """
-    days = plant_days(readings, F.max("production_mwh").alias("largest_mwh"))
-    last_output = F.max(F.when(F.col("largest_mwh") > 0, F.col("local_date")))
+def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
+    """Aggregate dated rows that carry ``owned_to`` to plant-months, rounding ``mwh`` only once."""
     months = (
-        days.join(sold_plants(plants), "plant_id", "left")
-        .groupBy("plant_id", F.trunc("local_date", "month").alias("first_day"))
-        .agg(
-            F.sum(F.when(is_owned(), F.col("n_rows"))).alias("n_rows"),
-            monthly_mwh(F.when(is_owned(), F.col("production_mwh"))).alias("production_mwh"),
-            last_output.alias("last_output_date"),
-        )
+        rows.where(IS_OWNED)
+        .groupBy("plant_id", F.expr(f"{MONTH_START} AS first_day"))
+        .agg(n_rows.alias("n_rows"), F.bround(mwh, 1).cast(MONTHLY_MWH).alias("production_mwh"))
+    )
+    return months.withColumn("period", period_of("first_day")).selectExpr(
+        "year(first_day) AS year",
+        "month(first_day) AS month",
+        "plant_id",
+        "period",
+        "n_rows",
+        "production_mwh",
     )
-    first_day = F.col("first_day")
-    keys = {"year": F.year(first_day), "month": F.month(first_day), "period": period_of(first_day)}
-    return months.withColumns(keys).drop("first_day")
 
 
 def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -75,9 +69,16 @@ def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
     Repeated and negative readings count; undated ones and those after a sale do not. A month
     without readings has no row, and unregistered ids keep theirs.
+
+    If the sales fit a broadcast, the scan applies them and only monthly sums are shuffled.
+    Otherwise they are joined to plant-days. Single readings are never shuffled.
     """
-    owned = month_ledger(readings, plants).where(F.col("production_mwh").isNotNull())
-    return owned.select("year", "month", "plant_id", "period", "n_rows", "production_mwh")
+    sold = sold_plants(plants)
+    if fits_broadcast(sold):
+        rows = readings.where(IS_DATED).join(F.broadcast(sold), "plant_id", "left")
+        return sum_owned_months(rows, F.count("*"), sum_readings())
+    days = plant_days(readings).join(sold.hint("merge"), "plant_id", "left")
+    return sum_owned_months(days, F.sum("n_rows"), F.sum("production_mwh"))
 
 
 def with_plant_attributes(monthly: DataFrame, plants: DataFrame) -> DataFrame:
@@ -88,13 +89,8 @@ def with_plant_attributes(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
-def registered(rows: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
-    """Of rows already reduced per plant, keep the registered plants' and add ``attributes``."""
-    return rows.join(plants.select("plant_id", *attributes), "plant_id")
-
-
 def plant_years(monthly: DataFrame) -> DataFrame:
     """The sum and the number of each id's plant-months per year."""
     return monthly.groupBy("plant_id", "year").agg(
-        F.sum("production_mwh").alias("production_mwh"), F.count("*").cast("int").alias("n_months")
+        F.expr("sum(production_mwh) AS production_mwh"), F.expr("int(count(*)) AS n_months")
     )

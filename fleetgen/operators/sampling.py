@@ -1,9 +1,17 @@
 """A random audit sample that covers every plant and year."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgen.functions.calendar import IS_DATED
+from fleetgen.operators.joins import lookup_join
 from fleetgen.schemas import READINGS
+from fleetgen.session import materialize
+
+# The chance that a stratum's shortlist holds fewer rows than are to be drawn.
+_SHORTFALL_RISK = 1e-25
 
 
 def position_in_file() -> Column:
@@ -11,26 +19,32 @@ def position_in_file() -> Column:
     return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
+def _shortlist_size(n_draws: int) -> float:
+    """The bound of Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013)."""
+    margin = -math.log(_SHORTFALL_RISK)
+    return n_draws + margin + math.sqrt(margin**2 + 2 * margin * n_draws)
+
+
 def stratified_sample(
     readings: DataFrame, row_identity: Column, n_draws: int = 24, seed: int = 0
 ) -> DataFrame:
     """Draw ``n_draws`` readings from each id's year, uniformly and without replacement.
 
-    Each row's lot is a hash of its content and its ``row_identity``, so repeats are drawn
-    independently, and a rerun or a retried task draws the same. The lowest lots win; Spark keeps
-    only those within each partition before it shuffles.
+    Each row's lot, from 0 to 1, is a hash of its content and its ``row_identity``. So repeats are
+    drawn independently, and a rerun or a retried task draws the same. The lowest lots win. A
+    stratum's size tells how low those will be, and only a shortlist of low lots is shuffled.
     """
     stratum = ["plant_id", "year"]
-    dated = readings.where(F.col("local_date").isNotNull()).select(
+    dated = readings.where(IS_DATED).select(
         *READINGS.names,
         F.year("local_date").alias("year"),
-        F.xxhash64(F.lit(seed), row_identity, *READINGS.names).alias("lot"),
+        (F.xxhash64(F.lit(seed), row_identity, *READINGS.names) / 2.0**64 + 0.5).alias("lot"),
     )
-    by_lot = Window.partitionBy(*stratum).orderBy("lot")
-    draws = dated.withColumn("draw_no", F.row_number().over(by_lot))
-    sizes = dated.groupBy(*stratum).agg(F.count("*").alias("n_stratum"))
+    sizes = materialize(dated.groupBy(*stratum).agg(F.count("*").alias("n_stratum")))
     return (
-        draws.where(F.col("draw_no") <= n_draws)
-        .join(sizes, stratum)
+        lookup_join(dated, sizes, stratum)
+        .where(f"lot * n_stratum <= {_shortlist_size(n_draws)}")
+        .selectExpr("*", "row_number() OVER (PARTITION BY plant_id, year ORDER BY lot) AS draw_no")
+        .where(f"draw_no <= {n_draws}")
         .select(*stratum, "draw_no", "n_stratum", "local_date", "local_hour", "production_mwh")
     )

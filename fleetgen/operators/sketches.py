@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import is_timed, period_of
+from fleetgen.functions.calendar import IS_TIMED, MONTH_START, period_of
+from fleetgen.functions.energy import READING_WH, wh_to_mwh
 from fleetgen.operators.rollup import owned_readings
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
-# A percentile's rank is off by at most 1 / accuracy: a fifth of a point.
-PERCENTILE_ACCURACY = 500
+# A KLL sketch of this size misplaces a percentile by less than 0.15 points, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2_000
 
 # HyperLogLog with 2^14 buckets has a standard error under 1%.
 SKETCH_LOG2_BUCKETS = 14
@@ -21,38 +22,39 @@ def output_quantiles(
     readings: DataFrame, plants: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Approximate percentiles of registered plants' single readings, per fuel and year."""
-    shares = [pct / 100 for pct in percentiles]
-    values = F.percentile_approx(F.col("production_mwh").cast("double"), shares, PERCENTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("wh", QUANTILE_SKETCH_SIZE)
+    values = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percentiles]))
     groups = (
         owned_readings(readings, plants, "fuel_type")
-        .groupBy("fuel_type", F.year("local_date").alias("year"))
-        .agg(F.count("*").alias("n_rows"), values.alias("values"))
+        .selectExpr("fuel_type", "year(local_date) AS year", f"{READING_WH} AS wh")
+        .groupBy("fuel_type", "year")
+        .agg(F.count("wh").alias("n_rows"), values.alias("values"))
+    )
+    points = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("pct", "wh")
+    return groups.select("*", points).select(
+        "fuel_type", "year", "pct", "n_rows", wh_to_mwh("wh").alias("production_mwh")
     )
-    points = F.map_from_arrays(F.lit(list(percentiles)), "values")
-    spread = groups.select("*", F.explode(points).alias("pct", "production_mwh"))
-    return spread.select("fuel_type", "year", "pct", "n_rows", "production_mwh")
 
 
 def monthly_sketches(readings: DataFrame) -> DataFrame:
     """Per month, the row count and mergeable sketches of its distinct ids and plant-hours."""
     plant_hour = F.xxhash64("plant_id", "local_date", "local_hour")
     months = (
-        readings.where(is_timed())
-        .groupBy(F.trunc("local_date", "month").alias("first_day"))
+        readings.where(IS_TIMED)
+        .groupBy(F.expr(f"{MONTH_START} AS first_day"))
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("plant_id", SKETCH_LOG2_BUCKETS).alias("ids"),
             F.hll_sketch_agg(plant_hour, SKETCH_LOG2_BUCKETS).alias("plant_hours"),
         )
     )
-    return months.withColumn("period", period_of(F.col("first_day"))).drop("first_day")
+    return months.withColumn("period", period_of("first_day")).drop("first_day")
 
 
 def estimate_spans(sketches: DataFrame) -> DataFrame:
     """Distinct ids and plant-hours per month, per year and overall, from monthly sketches alone."""
-    spans = F.array("period", F.substring("period", 1, 4), F.lit("all"))
     return (
-        sketches.withColumn("span", F.explode(spans))
+        sketches.selectExpr("*", "explode(array(period, left(period, 4), 'all')) AS span")
         .groupBy("span")
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -9,7 +9,7 @@ from fleetgen.functions.calendar import HOURS_PER_DAY, MONTHS_PER_YEAR, month_nu
 from fleetgen.functions.energy import HOURS_PER_YEAR, annual_capacity_factor
 from fleetgen.functions.rounding import percent
 from fleetgen.operators.ranking import with_peer_statistics
-from fleetgen.operators.rollup import is_owned, month_ledger, plant_years, registered
+from fleetgen.operators.rollup import IS_OWNED, plant_years, registered
 from fleetgen.operators.years import Years
 from fleetgen.session import materialize
 
@@ -21,41 +21,43 @@ def fuel_mix_shift(monthly: DataFrame, plants: DataFrame) -> DataFrame:
         .groupBy("period", "year", "month", "fuel_type")
         .agg(F.sum("production_mwh").alias("production_mwh"))
     )
-    mwh, share = F.col("production_mwh"), F.col("share_pct")
     a_year_earlier = (
         Window.partitionBy("fuel_type")
-        .orderBy(month_number(F.col("year"), F.col("month")))
+        .orderBy(month_number("year", "month"))
         .rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)
     )
-    shift = share - F.max(share).over(a_year_earlier)
+    shift = F.col("share_pct") - F.max("share_pct").over(a_year_earlier)
     return (
-        totals.withColumn("all_fuels_mwh", F.sum(mwh).over(Window.partitionBy("period")))
-        .withColumn("share_pct", percent(mwh, F.col("all_fuels_mwh")))
-        .select("period", "fuel_type", mwh, share, shift.alias("shift_points"))
+        totals.selectExpr("*", "sum(production_mwh) OVER (PARTITION BY period) AS all_fuels_mwh")
+        .withColumn("share_pct", percent("production_mwh", "all_fuels_mwh"))
+        .select("period", "fuel_type", "production_mwh", "share_pct", shift.alias("shift_points"))
     )
 
 
 def year_over_year(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Each plant's year against the one before, over the months that both years have."""
-    year_before = Window.partitionBy("plant_id", "month").orderBy("year").rangeBetween(-1, -1)
+    a_year_earlier = (
+        Window.partitionBy("plant_id")
+        .orderBy(month_number("year", "month"))
+        .rangeBetween(-MONTHS_PER_YEAR, -MONTHS_PER_YEAR)
+    )
     sums = (
         registered(monthly, plants)
-        .withColumn("previous_mwh", F.max("production_mwh").over(year_before))
-        .dropna(subset="previous_mwh")
+        .withColumn("previous_mwh", F.max("production_mwh").over(a_year_earlier))
+        .where("previous_mwh IS NOT NULL")
         .groupBy("plant_id", "year")
         .agg(
-            F.count("*").cast("int").alias("n_months"),
-            F.sum("production_mwh").alias("current_mwh"),
-            F.sum("previous_mwh").alias("previous_mwh"),
+            F.expr("int(count(*)) AS n_months"),
+            F.expr("sum(production_mwh) AS current_mwh"),
+            F.expr("sum(previous_mwh) AS previous_mwh"),
         )
     )
-    previous = F.col("previous_mwh")
-    change = F.when(previous > 0, percent(F.col("current_mwh") - previous, previous))
+    change = percent("current_mwh - previous_mwh", "IF(previous_mwh > 0, previous_mwh, NULL)")
     return sums.withColumn("change_pct", change)
 
 
 def trailing_year(monthly: DataFrame, plants: DataFrame) -> DataFrame:
-    """Output over each month and the eleven before it, with a capacity factor once all are there."""
+    """Output over each month and the eleven before, with a capacity factor once all are there."""
     span = (
         Window.partitionBy("plant_id")
         .orderBy("month_number")
@@ -63,7 +65,7 @@ def trailing_year(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     )
     sums = (
         registered(monthly, plants, "capacity_mw")
-        .withColumn("month_number", month_number(F.col("year"), F.col("month")))
+        .withColumn("month_number", month_number("year", "month"))
         .withColumns(
             {
                 "n_months": F.count("*").over(span).cast("int"),
@@ -71,28 +73,22 @@ def trailing_year(monthly: DataFrame, plants: DataFrame) -> DataFrame:
             }
         )
     )
-    capacity = F.col("capacity_mw")
-    cf_pct = F.when(
-        (F.col("n_months") == MONTHS_PER_YEAR) & (capacity > 0),
-        annual_capacity_factor(F.col("trailing_mwh"), capacity),
-    )
-    return sums.select("plant_id", "period", "n_months", "trailing_mwh", cf_pct.alias("cf_pct"))
+    has_factor = F.expr(f"n_months = {MONTHS_PER_YEAR} AND capacity_mw > 0")
+    cf_pct = F.when(has_factor, annual_capacity_factor("trailing_mwh")).alias("cf_pct")
+    return sums.select("plant_id", "period", "n_months", "trailing_mwh", cf_pct)
 
 
 def monthly_capacity_factors(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Each rated plant's factor over the month's owned hours, among the plants of its fuel."""
-    rated = plants.where(F.col("capacity_mw") > 0)
-    month_end = F.last_day(F.make_date("year", "month", F.lit(1)))
-    rated_mwh = F.col("capacity_mw") * F.col("owned_hours")
+    last_owned_day = "least(last_day(make_date(year, month, 1)), owned_to)"
     factors = materialize(
-        registered(monthly, rated, "fuel_type", "capacity_mw", "owned_to")
-        .withColumn("owned_hours", F.dayofmonth(F.least(month_end, "owned_to")) * HOURS_PER_DAY)
-        .withColumn("cf_pct", percent(F.col("production_mwh"), rated_mwh))
+        registered(monthly, plants.where("capacity_mw > 0"), "fuel_type", "capacity_mw", "owned_to")
+        .selectExpr("*", f"day({last_owned_day}) * {HOURS_PER_DAY} AS owned_hours")
+        .withColumn("cf_pct", percent("production_mwh", "capacity_mw * owned_hours"))
         .select("plant_id", "period", "fuel_type", "owned_hours", "cf_pct")
     )
-    return with_peer_statistics(factors, ["period", "fuel_type"], "cf_pct").select(
-        *factors.columns, F.col("peer_median").alias("peer_median_pct"), "peer_rank"
-    )
+    compared = with_peer_statistics(factors, ["period", "fuel_type"], "cf_pct")
+    return compared.selectExpr(*factors.columns, "peer_median AS peer_median_pct", "peer_rank")
 
 
 def generation_cube(monthly: DataFrame, plants: DataFrame) -> DataFrame:
@@ -118,36 +114,45 @@ def top_plants_by_fuel(monthly: DataFrame, plants: DataFrame, n_plants: int = 3)
 
     Spark applies the rank limit within each partition first, so a fuel's plants are never gathered.
     """
-    group, mwh = ["year", "fuel_type"], F.col("production_mwh")
+    group = ["year", "fuel_type"]
     annual = materialize(registered(plant_years(monthly), plants, "fuel_type", "plant_name"))
-    by_output = Window.partitionBy(*group).orderBy(mwh.desc(), "plant_name", "plant_id")
-    leaders = annual.withColumn("plant_rank", F.row_number().over(by_output))
-    totals = annual.groupBy(*group).agg(F.sum(mwh).alias("fuel_mwh"))
-    share_pct = percent(mwh, F.col("fuel_mwh")).alias("share_pct")
+    by_output = Window.partitionBy(*group).orderBy(
+        F.desc("production_mwh"), "plant_name", "plant_id"
+    )
+    totals = annual.groupBy(*group).agg(F.sum("production_mwh").alias("fuel_mwh"))
     return (
-        leaders.where(F.col("plant_rank") <= n_plants)
+        annual.withColumn("plant_rank", F.row_number().over(by_output))
+        .where(f"plant_rank <= {n_plants}")
         .join(totals, group)
-        .select(*group, "plant_rank", "plant_id", mwh, share_pct)
+        .withColumn("share_pct", percent("production_mwh", "fuel_mwh"))
+        .select(*group, "plant_rank", "plant_id", "production_mwh", "share_pct")
     )
 
 
 def dormant_plants(
-    readings: DataFrame, plants: DataFrame, below_factor: Decimal = Decimal("0.01")
+    readings: DataFrame,
+    monthly: DataFrame,
+    plants: DataFrame,
+    years: Years,
+    below_factor: Decimal = Decimal("0.01"),
 ) -> DataFrame:
-    """Rated plants, owned all through the latest full year, that ran below ``below_factor``."""
-    ledger = materialize(month_ledger(readings, plants))
-    year = F.lit(Years.of(ledger.dropna(subset="production_mwh")).latest_full).cast("int")
-    output = ledger.groupBy("plant_id").agg(
-        F.sum(F.when(F.col("year") == year, F.col("production_mwh"))).alias("mwh"),
-        F.max("last_output_date").alias("last_output_date"),
+    """Rated plants, owned all through the latest full year, that ran below ``below_factor``.
+
+    ``last_output_date`` is the last day with a reading above 0, in any year and under any owner.
+    """
+    output = plant_years(years.latest_full_only(monthly)).select("plant_id", "production_mwh")
+    last_output = (
+        readings.where("production_mwh > 0")
+        .groupBy("plant_id")
+        .agg(F.max("local_date").alias("last_output_date"))
     )
-    capacity, mwh = F.col("capacity_mw"), F.zeroifnull("mwh")
-    at_year_end = plants.withColumn("local_date", F.make_date(year, F.lit(12), F.lit(31)))
     return (
-        at_year_end.where(year.isNotNull() & is_owned() & (capacity > 0))
+        plants.withColumn("year", F.lit(years.latest_full).cast("int"))
+        .selectExpr("*", "make_date(year, 12, 31) AS local_date")
+        .where(f"year IS NOT NULL AND capacity_mw > 0 AND {IS_OWNED}")
         .join(output, "plant_id", "left")
-        .where(mwh < capacity * HOURS_PER_YEAR * below_factor)
-        .select(
-            "plant_id", year.alias("year"), capacity, mwh.alias("production_mwh"), "last_output_date"
-        )
+        .fillna(0, "production_mwh")
+        .where(f"production_mwh < capacity_mw * {HOURS_PER_YEAR} * {below_factor:f}")
+        .join(last_output, "plant_id", "left")
+        .select("plant_id", "year", "capacity_mw", "production_mwh", "last_output_date")
     )

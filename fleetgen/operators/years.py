@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import MONTHS_PER_YEAR
@@ -10,20 +10,21 @@ from fleetgen.functions.calendar import MONTHS_PER_YEAR
 
 def year_coverage(monthly: DataFrame) -> DataFrame:
     """Months per year across the fleet. A year is full once some id reports in each of its 12."""
-    years = monthly.groupBy("year").agg(F.size(F.collect_set("month")).alias("n_months"))
-    return years.withColumn("is_full", F.col("n_months") == MONTHS_PER_YEAR)
+    n_months = F.expr("bit_count(bit_or(shiftleft(1, month))) AS n_months")
+    years = monthly.groupBy("year").agg(n_months)
+    return years.selectExpr("*", f"n_months = {MONTHS_PER_YEAR} AS is_full")
 
 
 def label_years(monthly: DataFrame) -> DataFrame:
-    """Column titles: partial years starred, and the span of full years, like ``Avg 2020-25``."""
-    year, all_years = F.col("year"), Window.partitionBy()
-    full_year = F.when(F.col("is_full"), year)
-    first, latest = (bound(full_year).over(all_years).cast("string") for bound in (F.min, F.max))
-    return year_coverage(monthly).withColumns(
-        {
-            "label": F.concat(year.cast("string"), F.when(F.col("is_full"), "").otherwise("*")),
-            "avg_label": F.concat(F.lit("Avg "), first, F.lit("-"), F.substring(latest, -2, 2)),
-        }
+    """Column titles: partial years starred, and the span of full years, like ``Avg 2020-25``.
+
+    The window spans one row per year.
+    """
+    first, latest = (f"string({end}(IF(is_full, year, NULL)) OVER ())" for end in ("min", "max"))
+    return year_coverage(monthly).selectExpr(
+        "*",
+        "string(year) || IF(is_full, '', '*') AS label",
+        f"'Avg ' || {first} || '-' || right({latest}, 2) AS avg_label",
     )
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgen.frames import with_doubles
 from fleetgen.operators import diversification, operations, trends
 from fleetgen.operators.rollup import plant_months
+from fleetgen.operators.years import Years
+from fleetgen.session import materialize
 from fleetgen.sources.dataset import Dataset
 
 
@@ -51,7 +53,9 @@ def top_plants_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plants that count as installed capacity but hardly ran in the latest full year."""
     data = Dataset(spark, data_dir)
-    return with_doubles(trends.dormant_plants(data.readings, data.plants))
+    monthly = materialize(_monthly(data))
+    dormant = trends.dormant_plants(data.readings, monthly, data.plants, Years.of(monthly))
+    return with_doubles(dormant)
 
 
 def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def seasonal_heat(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     monthly = plant_months(data.readings, data.plants)
     means = dashboard.seasonal_means(monthly, dashboard.listable(data.plants))
-    return dashboard.seasonal_heat(materialize(means))
+    return dashboard.seasonal_heat(materialize(means.where("mean_mwh > 0")))
 
 
 def dashboard_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -71,7 +71,8 @@ def fetch_log_update(
     """Grade the pending days, merge the outcomes into the stored log and return it as read back."""
     data = Dataset(spark, data_dir)
     log = Workspace.at(spark, output).open_log(data)
-    is_pending = in_days("request_date", backlog.list_days(backlog.pending_days(data.readings, calendar)))
+    pending = backlog.list_days(backlog.pending_days(data.readings, calendar))
+    is_pending = in_days("request_date", pending)
     attempts, rows = data.fetch_attempts.where(is_pending), data.feed_rows.where(is_pending)
     grades = materialize(feed.grade_days(attempts, rows, data.plants))
     log.write(backlog.merge_log(log.read(), grades))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
 from fleetgen.functions.calendar import in_days
+from fleetgen.functions.energy import sum_readings
 from fleetgen.jobs.corrections import backfill, upsert_deliveries
 from fleetgen.jobs.csv_import import import_exports
 from fleetgen.jobs.daily_run import daily_run
@@ -15,7 +16,7 @@ from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.operators import feed
 from fleetgen.operators.backlog import list_days
 from fleetgen.operators.revisions import restatements
-from fleetgen.operators.rollup import plant_days
+from fleetgen.operators.rollup import PLANT_DAY, count_and_sum, plant_days
 from fleetgen.schemas import READINGS
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
@@ -71,10 +72,9 @@ def ingest_restart(
         with suppress(PlannedStop):
             ingest.run(data.fetch_attempts, data.feed_rows, calendar)
 
-    stored = ingested_rows(workspace.history).groupBy("request_date").agg(
-        F.count("*").alias("n_rows"), F.sum("production_mwh").alias("production_mwh")
-    )
-    days = graded_days(workspace.history).select("request_date", feed.is_accepted().alias("accepted"))
+    history = workspace.history
+    stored = ingested_rows(history).groupBy("request_date").agg(*count_and_sum())
+    days = graded_days(history).selectExpr("request_date", f"{feed.IS_ACCEPTED} AS accepted")
     return with_doubles(days.join(stored, "request_date", "left").fillna(0))
 
 
@@ -84,16 +84,17 @@ def refetch_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     history = Workspace.at(spark, output).open_history(data, copy=True)
     grades = feed.grade_days(data.fetch_attempts, data.feed_rows, data.plants)
     upsert_deliveries(history, feed.accepted_rows(data.feed_rows, grades, data.plants))
-    days = plant_days(history.read(), F.count_if(Origin.FEED.matches()).alias("n_incoming"))
-    return with_doubles(days.select("local_date", "plant_id", "n_rows", "n_incoming", "production_mwh"))
+    days = plant_days(history.read(), F.expr(f"count_if({Origin.FEED.matches}) AS n_incoming"))
+    return with_doubles(days.select(*PLANT_DAY, "n_rows", "n_incoming", "production_mwh"))
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the latest accepted delivery of a stored day differs from the history, per plant."""
     data = Dataset(spark, data_dir)
-    is_stored = in_days("request_date", list_days(data.readings))
+    is_attempted = in_days("local_date", list_days(data.fetch_attempts, "request_date"))
+    is_stored = in_days("request_date", list_days(data.readings.where(is_attempted)))
     attempts, rows = data.fetch_attempts.where(is_stored), data.feed_rows.where(is_stored)
-    grades = materialize(feed.grade_days(attempts, rows, data.plants).where(feed.is_accepted()))
+    grades = materialize(feed.grade_days(attempts, rows, data.plants).where(feed.IS_ACCEPTED))
     delivered = feed.accepted_rows(rows, grades, data.plants)
     on_their_day = delivered.where(F.col("local_date") == F.col("request_date"))
     stored = data.readings.where(in_days("local_date", list_days(grades, "request_date")))
@@ -104,17 +105,14 @@ def archive_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     """Fill the history's missing hours from old CSV exports; return the plant-days that gained."""
     data = Dataset(spark, data_dir)
     history = Workspace.at(spark, output).open_history(data)
-    examined = backfill(history, history_csv.good_lines(history_csv.parse_lines(data.history_lines)))
-    added_mwh = F.when(Origin.ARCHIVE.matches(), F.col("production_mwh"))
+    archived = history_csv.good_lines(history_csv.parse_lines(data.history_lines))
     days = plant_days(
-        history.read_days(examined),
-        F.count(added_mwh).alias("n_added"),
-        F.sum(added_mwh).alias("added_mwh"),
-    )
-    gained = days.where(F.col("n_added") > 0)
-    return with_doubles(
-        gained.select("local_date", "plant_id", "n_added", "added_mwh", "n_rows", "production_mwh")
+        history.read_days(backfill(history, archived)),
+        F.expr(f"count_if({Origin.ARCHIVE.matches}) AS n_added"),
+        sum_readings(Origin.ARCHIVE.matches).alias("added_mwh"),
     )
+    gained = days.where("n_added > 0")
+    return with_doubles(gained.select(*PLANT_DAY, "n_added", "added_mwh", "n_rows", "production_mwh"))
 
 
 def monthly_incremental_refresh(
@@ -126,11 +124,11 @@ def monthly_incremental_refresh(
     """Build the monthly table, ingest the pending days and merge in the plant-months they alter."""
     data, workspace = Dataset(spark, data_dir), Workspace.at(spark, output)
     history, table = workspace.open_history(data), MonthlyTable(spark, workspace.path("monthly"))
-    table.build(history.read(), data.plants)
+    table.build(history, data.plants)
     Ingest(history, workspace.log, data.plants).run(
         data.fetch_attempts, data.feed_rows, calendar, days_per_checkpoint=None
     )
-    table.refresh(history.read(), data.plants, ingested_rows(history))
+    table.refresh(history, data.plants, ingested_rows(history))
     return with_doubles(table.read().drop("n_rows"))
 
 

@@ -62,7 +62,7 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distribution of single readings per fuel and year."""
     data = Dataset(spark, data_dir)
-    return sketches.output_quantiles(data.readings, data.plants)
+    return with_doubles(sketches.output_quantiles(data.readings, data.plants))
 
 
 def approx_reported_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

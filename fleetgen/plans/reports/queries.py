@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgen.frames import with_doubles
 from fleetgen.jobs import publish
 from fleetgen.operators import reconciliation, reports
+from fleetgen.operators.registry import check_registry
 from fleetgen.operators.rollup import plant_months, with_plant_attributes
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
@@ -41,7 +42,7 @@ def fuel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def by_plant_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the analysts' main table as CSV, by month and plant name, and return its rows."""
     data = Dataset(spark, data_dir)
-    report = publish.by_plant_report(_monthly(data), data.plants)
+    report = publish.by_plant_report(reports.by_plant(_monthly(data), data.plants))
     Workspace.at(spark, output).report_set("by_plant", "csv").publish({"by_plant": lambda: report})
     return with_doubles(report.rows)
 
@@ -49,7 +50,7 @@ def by_plant_report(spark: SparkSession, data_dir: str, output: str | None = Non
 def plant_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the month-by-plant matrix, with 0 where a plant has no output."""
     data = Dataset(spark, data_dir)
-    return with_doubles(reports.pivot_cells(materialize(_monthly(data)), data.plants))
+    return with_doubles(reports.pivot_cells(_monthly(data), data.plants))
 
 
 def raw_hourly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,7 @@ def dataset_metadata(
 def plant_reference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the registry, publish it as CSV and return it as read back."""
     plants = Dataset(spark, data_dir).plants
+    check_registry(plants)
     target = Workspace.at(spark, output).report_set("registry", "csv")
     target.publish({"plant_reference": lambda: publish.plant_list_report(plants)})
     return with_doubles(target.read("plant_reference"))

@@ -1,17 +1,21 @@
-"""Each stream run over a replay of the input tables.
+"""Each stream run over a replay of the whole input table.
 
 The input arrives in waves that ignore date order. The stream is stopped after each wave and
 restarted from its checkpoint, as under a scheduler, and the query returns its final table.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
 from fleetgen.jobs.ingest import DAYS_PER_CHECKPOINT, Ingest, ingested_rows
+from fleetgen.operators.backlog import list_days
+from fleetgen.operators.rollup import count_and_sum
+from fleetgen.schemas import FETCH_ATTEMPTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset
-from fleetgen.sources.landing import LandingZone
 from fleetgen.sources.workspace import Workspace
 from fleetgen.streaming import deliveries, readings
 from fleetgen.streaming.inbox import Inbox
@@ -19,45 +23,44 @@ from fleetgen.streaming.runner import LiveTable
 
 N_WAVES = 3
 
+# Readings are dealt to the waves in runs of this many rows, so each wave spans the whole history.
+_RUN_LENGTH = 10_000
+
 
 def _replay_readings(data: Dataset, workspace: Workspace, table: LiveTable) -> DataFrame:
-    inbox = Inbox(data.spark, workspace.path("inbox"))
-    for _ in inbox.replay(data.readings, N_WAVES):
-        table.follow(inbox.stream())
+    inbox = Inbox(data.spark, workspace.path("inbox"), READINGS)
+    wave = F.expr(f"pmod(monotonically_increasing_id() div {_RUN_LENGTH}, {N_WAVES})")
+    for stream in inbox.replay(data.readings, wave):
+        table.follow(stream)
     return with_doubles(table.read())
 
 
-def _attempt_waves(data: Dataset, *together: str) -> list[DataFrame]:
-    """The attempt records, split so that those equal in ``together`` share a wave."""
-    wave = F.pmod(F.hash(*together), F.lit(N_WAVES))
-    return [data.fetch_attempts.where(wave == number) for number in range(N_WAVES)]
-
-
 def stream_ingest(
     spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Ingest deliveries exactly once as their attempt records land; return what was added."""
     data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
-    zone, checkpoint = LandingZone(spark, workspace.path("landing")), workspace.path("checkpoint")
     ingest = Ingest(workspace.open_history(data), workspace.log, data.plants)
-    for wave in _attempt_waves(data, "request_date"):
-        zone.land_attempts(wave)
-        attempts = zone.attempt_stream(files_per_batch=DAYS_PER_CHECKPOINT)
+    days = list_days(data.fetch_attempts, "request_date")
+    n_waves = max(N_WAVES, math.ceil(len(days) / DAYS_PER_CHECKPOINT))
+    wave = F.pmod(F.find_in_set(F.expr("string(request_date)"), F.lit(",".join(days))), n_waves)
+
+    inbox = Inbox(spark, workspace.path("inbox"), FETCH_ATTEMPTS)
+    checkpoint = workspace.path("checkpoint")
+    for attempts in inbox.replay(data.fetch_attempts, wave):
         deliveries.stream_ingest(ingest, attempts, lambda: data.feed_rows, calendar, checkpoint)
     added = ingested_rows(ingest.history).groupBy("request_date", "local_date", "plant_id")
-    return with_doubles(
-        added.agg(F.count("*").alias("n_rows"), F.sum("production_mwh").alias("production_mwh"))
-    )
+    return with_doubles(added.agg(*count_and_sum()))
 
 
 def stream_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status of each requested day, kept up as retries arrive in any order."""
     data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
-    zone = LandingZone(spark, workspace.path("landing"))
     board = deliveries.DayStatusBoard(workspace.path("status"), lambda: data.feed_rows, data.plants)
-    for wave in _attempt_waves(data, "request_date", "attempt"):
-        zone.land_attempts(wave)
-        board.follow(zone.attempt_stream())
+    inbox = Inbox(spark, workspace.path("inbox"), FETCH_ATTEMPTS)
+    wave = F.pmod(F.hash("request_date", "attempt"), N_WAVES)
+    for attempts in inbox.replay(data.fetch_attempts, wave):
+        board.follow(attempts)
     return board.read()
 
 

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -14,17 +19,25 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to about two bytes a row, so half a megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": "512k",
+    # Readings compress to about two bytes a row, so a quarter megabyte is already worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short queries that share most of their stages. These three let them share the
+    # compiled code too, and spare each column operation a round trip to record its call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, the one of ``spark-submit`` applies."""
+    """A session tuned for these jobs. Without ``master``, the one of ``spark-submit`` applies.
+
+    The tuning only saves time: every job gives the same result in any other session.
+    """
     builder = SparkSession.builder.appName("fleetgen")
     if master:
         builder = builder.master(master)
@@ -56,3 +69,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at once, for those that are too small to occupy a cluster alone.
+
+    Each inherits the caller's job group. All of them finish before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]

@@ -55,5 +55,7 @@ class Editions:
         return name
 
     def publish(self, name: str, manifest: dict) -> None:
-        """Make a finished draft the current edition."""
+        """Make a finished draft the current edition. One that another job overtook is refused."""
+        if name != self.names()[-1]:
+            raise RuntimeError(f"Another job has written to {self.root} since draft {name} began.")
         files.write_json(self.spark, f"{self.folder(name)}/{_MANIFEST}", manifest)

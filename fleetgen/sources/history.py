@@ -3,19 +3,16 @@
 from collections.abc import Collection
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgen.functions.calendar import in_days, in_periods, period_of
+from fleetgen.functions.calendar import MONTH_START, in_days, in_months, months_of
 from fleetgen.schemas import DATE, READINGS, STRING, record
 from fleetgen.sources import files
 from fleetgen.sources.table import Table
 
 HISTORY = StructType([*READINGS, *record(origin=STRING, request_date=DATE)])
 
-UNDATED = "undated"
-
 
 class Origin(StrEnum):
     """How a reading got into the history."""
@@ -24,33 +21,27 @@ class Origin(StrEnum):
     FEED = "feed"
     ARCHIVE = "archive"
 
-    def matches(self) -> Column:
-        return F.col("origin") == self.value
+    @property
+    def matches(self) -> str:
+        """SQL for whether a history row has this origin."""
+        return f"origin = '{self}'"
 
 
 def with_origin(readings: DataFrame, origin: Origin) -> DataFrame:
     """Readings as history rows. Only rows of the feed keep a ``request_date``."""
-    request_date = F.col("request_date") if origin is Origin.FEED else F.lit(None).cast(DATE)
-    return readings.select(
-        *READINGS.names, F.lit(origin.value).alias("origin"), request_date.alias("request_date")
-    )
-
-
-def _in_partitions(partitions: Collection[str]) -> Column:
-    dated = in_periods("local_date", sorted(set(partitions) - {UNDATED}))
-    return dated | F.col("local_date").isNull() if UNDATED in partitions else dated
+    request_date = "request_date" if origin is Origin.FEED else "date(NULL) AS request_date"
+    return readings.selectExpr(*READINGS.names, f"'{origin}' AS origin", request_date)
 
 
 class History(Table):
-    """Hourly readings partitioned by month, each tagged with where it came from.
+    """Hourly readings, each tagged with where it came from, partitioned by their month's first day.
 
     A history may open with an existing Parquet table of readings. That table is read in place and
     never changed, so extending a large history does not start with copying it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        month = F.coalesce(period_of(F.col("local_date")), F.lit(UNDATED))
-        super().__init__(spark, root, HISTORY, month)
+        super().__init__(spark, root, HISTORY, MONTH_START)
 
     def open_with(self, readings_path: str) -> None:
         """Start a new history from the readings at ``readings_path``."""
@@ -65,21 +56,19 @@ class History(Table):
             return added
         opening = self.spark.read.schema(READINGS).parquet(progress["opening_path"])
         if partitions is not None:
-            opening = opening.where(_in_partitions(partitions))
+            opening = opening.where(in_months("local_date", partitions))
         if rewritten := progress.get("rewritten_months"):
-            opening = opening.where(~_in_partitions(rewritten).eqNullSafe(True))
+            opening = opening.where(~in_months("local_date", rewritten).eqNullSafe(True))
         return with_origin(opening, Origin.OPENING).unionByName(added)
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some yyyy-MM-dd days, without opening the files of other months."""
         return self.read(months_of(days)).where(in_days("local_date", days))
 
-    def rewrite(self, months: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``months``."""
+    def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of ``days``. Only their months are written again."""
+        months = months_of(days)
+        other_days = self.read(months).where(~in_days("local_date", days))
+        draft = self.stage(other_days.unionByName(self.clustered(rows)))
         rewritten = sorted({*self.progress.get("rewritten_months", ()), *months})
-        self.commit(self.stage(rows), replacing=months, rewritten_months=rewritten)
-
-
-def months_of(days: Collection[str]) -> list[str]:
-    """The yyyy-MM months of some yyyy-MM-dd days."""
-    return sorted({day[:7] for day in days})
+        self.commit(draft, replacing=months, rewritten_months=rewritten)

@@ -85,10 +85,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     typed = split.withColumns(
         {
-            "local_date": parse_date(F.col("fields.date")),
-            "local_hour": parse_hour(F.col("fields.hour")),
-            "plant_id": parse_id(F.col("fields.pp_id")),
-            "production_mwh": mwh_or_zero(F.col("fields.production_mwh")),
+            "local_date": parse_date("fields.date"),
+            "local_hour": parse_hour("fields.hour"),
+            "plant_id": parse_id("fields.pp_id"),
+            "production_mwh": mwh_or_zero("fields.production_mwh"),
         }
     )
     reason = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgen.frames import literal_frame
+from fleetgen.frames import literal_frame, spread_over_all_tasks
 from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS
 from fleetgen.settings import RunCalendar
 from fleetgen.sources import files
@@ -27,10 +27,12 @@ class LandingZone:
     folder: str
 
     def land_rows(self, feed_rows: DataFrame) -> None:
+        """Add response rows. They arrive day by day, so they are written without a shuffle."""
         self._land(feed_rows, "rows")
 
     def land_attempts(self, attempts: DataFrame) -> None:
-        self._land(attempts, "attempts")
+        """Add attempt records, one file per day. Land their rows first."""
+        self._land(spread_over_all_tasks(attempts, ["request_date"]), "attempts")
 
     def rows(self, calendar: RunCalendar | None = None) -> DataFrame:
         return self._read("rows", FEED_ROWS, calendar)
@@ -51,9 +53,7 @@ class LandingZone:
         return records.withColumn("request_date", day.cast("date"))
 
     def _land(self, records: DataFrame, kind: str) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        by_day = records.hint("rebalance", "request_date")
-        by_day.write.mode("append").partitionBy("request_date").json(f"{self.folder}/{kind}")
+        records.write.mode("append").partitionBy("request_date").json(f"{self.folder}/{kind}")
 
     def _read(self, kind: str, schema: StructType, calendar: RunCalendar | None) -> DataFrame:
         folder = f"{self.folder}/{kind}"

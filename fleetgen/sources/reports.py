@@ -1,13 +1,13 @@
 """Published report tables. A set of reports is replaced as a whole, never one by one."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgen.session import side_by_side
 from fleetgen.sources.csv_files import read_csv, write_csv
 from fleetgen.sources.editions import Editions
 
@@ -42,18 +42,13 @@ class ReportSet:
         self._editions = Editions(spark, root)
 
     def publish(self, builders: Mapping[str, Callable[[], Report]]) -> None:
-        """Build and write the named reports side by side, then switch readers over in one step.
-
-        Most reports are too small to occupy a cluster, which is why they do not take turns.
-        """
+        """Build and write the named reports side by side, then switch readers over in one step."""
         draft = self._editions.draft()
-        futures = {}
-        with ThreadPoolExecutor() as pool:
-            for name, build in builders.items():
-                # Each thread needs its own copy of the caller's job group and scheduler pool.
-                write = inheritable_thread_target(self.spark)(self._write)
-                futures[name] = pool.submit(write, build, f"{self._editions.folder(draft)}/{name}")
-        written = {name: future.result() for name, future in futures.items()}
+        writes = [
+            partial(self._write, build, f"{self._editions.folder(draft)}/{name}")
+            for name, build in builders.items()
+        ]
+        written = dict(zip(builders, side_by_side(self.spark, writes), strict=True))
         self._editions.publish(draft, {"format": self._file_format, "reports": written})
 
     def names(self) -> list[str]:

@@ -7,8 +7,7 @@ progress therefore become visible together, which is what makes restarts exact.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetgen.frames import literal_frame
@@ -16,38 +15,26 @@ from fleetgen.session import materialize
 from fleetgen.sources import files
 from fleetgen.sources.editions import Editions
 
+UNPARTITIONED = "'all'"
+
 _PART = "part"
 
 
 class Table:
     """Rows of ``schema`` under ``root``. A missing folder is an empty table.
 
-    ``partition`` names each row's partition. It must have few values, such as calendar months,
-    and they must be plain text that is safe in a folder name.
+    ``partition`` is SQL for each row's partition. It must have few values, such as calendar
+    months, and their text must be safe in a folder name.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition: Column | None = None
+        self, spark: SparkSession, root: str, schema: StructType, partition: str = UNPARTITIONED
     ):
         self.spark = spark
         self.schema = schema
-        self._partition = F.lit("all") if partition is None else partition
+        self._partition = partition
         self._editions = Editions(spark, root)
 
-    def _manifest(self) -> dict:
-        current = self._editions.current()
-        return current.manifest if current else {"partitions": {}, "progress": {}}
-
-    def _rows_folder(self, edition: str) -> str:
-        return f"{self._editions.folder(edition)}/rows"
-
-    def _partition_folder(self, edition: str, partition: str) -> str:
-        return f"{self._rows_folder(edition)}/{_PART}={partition}"
-
-    def _partitions_in(self, edition: str) -> list[str]:
-        names = files.names_in(self.spark, self._rows_folder(edition))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")]
-
     def exists(self) -> bool:
         return self._editions.current() is not None
 
@@ -70,18 +57,20 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return sorted(name for (name,) in rows.select(self._partition).distinct().collect())
+        values = self._with_partition(rows).select(_PART).distinct()
+        return sorted(name for (name,) in values.selectExpr(f"string({_PART})").collect())
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather scattered rows by partition for a write. Large partitions stay split by size."""
-        return rows.withColumn(_PART, self._partition).hint("rebalance", _PART).drop(_PART)
+        return self._with_partition(rows).hint("rebalance", _PART).drop(_PART)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows into a draft edition that no reader sees until it is committed."""
         draft = self._editions.draft()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.withColumn(_PART, self._partition).write.partitionBy(_PART)
-        writer.parquet(self._rows_folder(draft))
+        typed = rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        )
+        self._with_partition(typed).write.partitionBy(_PART).parquet(self._rows_folder(draft))
         return draft
 
     def commit(
@@ -101,15 +90,14 @@ class Table:
         self.commit(self.stage(rows))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that share their non-null ``keys`` with ``rows``; add the rest."""
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        if touched:
+        """Replace the stored rows that share non-null ``keys`` with ``rows``, and add the rest."""
+        rows = materialize(rows.select(*self.schema.names))
+        if touched := self.partitions_of(rows):
             kept = self.read(touched).join(rows, list(keys), "left_anti")
             self.commit(self.stage(self.clustered(kept.unionByName(rows))), replacing=touched)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of older editions that the table no longer reads, for a retention job to expire."""
+        """Older editions' folders that the table no longer reads, for a retention job to expire."""
         current = self._editions.current()
         if current is None:
             return []
@@ -121,3 +109,20 @@ class Table:
             for partition in self._partitions_in(edition)
             if edition not in live.get(partition, ())
         ]
+
+    def _manifest(self) -> dict:
+        current = self._editions.current()
+        return current.manifest if current else {"partitions": {}, "progress": {}}
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._partition} AS {_PART}")
+
+    def _rows_folder(self, edition: str) -> str:
+        return f"{self._editions.folder(edition)}/rows"
+
+    def _partition_folder(self, edition: str, partition: str) -> str:
+        return f"{self._rows_folder(edition)}/{_PART}={partition}"
+
+    def _partitions_in(self, edition: str) -> list[str]:
+        names = files.names_in(self.spark, self._rows_folder(edition))
+        return [name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")]

@@ -1,6 +1,5 @@
 """Checkpointed streams that keep stored tables current.
 
 Readings may arrive years late and must still count, so no stream has a watermark. State is kept
-per plant, month or day, never per reading. Every sink writes absolute values by key, so a batch
-that is replayed after a stop changes nothing.
+per plant, month or day, never per reading. A batch that is replayed after a stop changes nothing.
 """

@@ -41,20 +41,22 @@ def stream_ingest(
         history.commit(streamed_calendar=span, awaited_days=ingest.pending(calendar))
 
     def store(batch: DataFrame) -> None:
-        records = materialize(batch)
         awaited = set(history.progress["awaited_days"]) - ingest.delivered()
-        if days := [day for day in list_days(records, "request_date") if day in awaited]:
-            ingest.store_days(records, read_rows(), days)
+        if days := [day for day in list_days(batch, "request_date") if day in awaited]:
+            feed_rows = read_rows()
+            ingest.store(feed_rows, ingest.grade(batch, feed_rows, days))
 
     run_stream(attempts, checkpoint, store, poll_every)
 
 
 class DayStatusBoard(LiveTable):
-    """Each requested day's status by its highest attempt so far, in whatever order attempts come."""
+    """Each requested day's status by its highest attempt so far, in whatever order they come."""
+
+    schema = record(request_date=DATE, attempt=INT, status=STRING, n_attempts=LONG)
+    keys = ("request_date",)
 
     def __init__(self, folder: str, read_rows: RowSource, plants: DataFrame):
-        schema = record(request_date=DATE, attempt=INT, status=STRING, n_attempts=LONG)
-        super().__init__(plants.sparkSession, folder, schema, ["request_date"])
+        super().__init__(plants.sparkSession, folder)
         self._read_rows = read_rows
         self._plants = plants
 
@@ -64,4 +66,4 @@ class DayStatusBoard(LiveTable):
     def apply(self, batch: DataFrame) -> None:
         deciding = materialize(batch)
         rows = self._read_rows().where(in_days("request_date", list_days(deciding, "request_date")))
-        super().apply(grade_attempts(deciding, rows, self._plants).select(*self.table.schema.names))
+        super().apply(grade_attempts(deciding, rows, self._plants))

@@ -1,17 +1,13 @@
-"""The folder in which Parquet files of readings arrive."""
+"""A folder in which Parquet files arrive, and the replay of a stored table into it."""
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fleetgen.schemas import READINGS
 from fleetgen.sources import files
-from fleetgen.sources.editions import Editions
-
-# A replay deals runs of this many consecutive rows to its waves in turn.
-_RUN_LENGTH = 10_000
 
 
 @dataclass(frozen=True)
@@ -20,27 +16,26 @@ class Inbox:
 
     spark: SparkSession
     folder: str
+    schema: StructType
     max_batch_bytes: int = 64 * 1024**3
 
     def stream(self) -> DataFrame:
         files.make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(READINGS).options(
+        reader = self.spark.readStream.schema(self.schema).options(
             maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=files.ANY_AGE
         )
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def replay(self, readings: DataFrame, n_waves: int) -> Iterator[int]:
-        """Let stored readings arrive in waves that each span the whole history; yield after each.
+    def replay(self, rows: DataFrame, wave: Column) -> Iterator[DataFrame]:
+        """Let all ``rows`` arrive, one ``wave`` after another, and yield the stream after each.
 
-        The rows are written once, beside the inbox, and each wave is moved in whole.
+        This is how a new stream catches up with stored data. The rows are written once, beside the
+        inbox, and each wave is moved in whole.
         """
-        staging = Editions(self.spark, f"{self.folder}.staging")
-        replay = staging.draft()
-        staged = f"{staging.folder(replay)}/rows"
-        wave = F.floor(F.monotonically_increasing_id() / _RUN_LENGTH) % n_waves
-        dealt = readings.select(*READINGS.names, wave.alias("wave"))
-        dealt.write.partitionBy("wave").parquet(staged)
-        for number in range(n_waves):
-            if files.exists(self.spark, source := f"{staged}/wave={number}"):
-                files.move(self.spark, source, f"{self.folder}/replay-{replay}-{number}")
-            yield number
+        replay = uuid.uuid4().hex
+        staged = f"{self.folder}-replay-{replay}"
+        rows.select(*self.schema.names, wave.alias("wave")).write.partitionBy("wave").parquet(staged)
+        waves = [name for name in files.names_in(self.spark, staged) if name.startswith("wave=")]
+        for number, name in enumerate(waves):
+            files.move(self.spark, f"{staged}/{name}", f"{self.folder}/{replay}-{number}")
+            yield self.stream()

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import day_of, hour_number, hour_of, is_timed, period_of
+from fleetgen.functions.calendar import IS_DATED, IS_TIMED, day_of, hour_number, hour_of, in_days
+from fleetgen.functions.energy import sum_readings
+from fleetgen.operators.backlog import list_days
 from fleetgen.operators.joins import lookup_join
-from fleetgen.operators.rollup import is_owned, monthly_mwh, owned_readings, plant_days, sold_plants
+from fleetgen.operators.meter_audits import MAY_HOLD_REPEATS, day_tallies
+from fleetgen.operators.rollup import (
+    PLANT_DAY,
+    count_and_sum,
+    owned_readings,
+    sold_plants,
+    sum_owned_months,
+)
 from fleetgen.schemas import DATE, LONG, MONTHLY_MWH, READINGS, STRING, SUMMED_MWH, record
 from fleetgen.session import materialize
 from fleetgen.sources.table import Table
@@ -13,50 +22,42 @@ from fleetgen.streaming.runner import LiveTable
 
 
 class MonthlyGeneration(LiveTable):
-    """Plant-months, equal to the batch rollup. The state holds exact sums; only output is rounded."""
+    """Plant-months, equal to the batch rollup. The state is exact; only the output is rounded."""
+
+    schema = record(period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=MONTHLY_MWH)
+    keys = ("period", "plant_id")
+    partition = "left(period, 4)"
 
     def __init__(self, folder: str, plants: DataFrame):
-        schema = record(period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=MONTHLY_MWH)
-        super().__init__(plants.sparkSession, folder, schema, ["period", "plant_id"], F.col("period"))
+        super().__init__(plants.sparkSession, folder)
         self._plants = plants
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(F.col("local_date").isNotNull())
-        months = (
-            lookup_join(dated, sold_plants(self._plants), ["plant_id"], "left")
-            .where(is_owned())
-            .groupBy(F.trunc("local_date", "month").alias("first_day"), "plant_id")
-            .agg(
-                F.count("*").alias("n_rows"),
-                monthly_mwh(F.col("production_mwh")).alias("production_mwh"),
-            )
-        )
-        return months.withColumn("period", period_of(F.col("first_day"))).drop("first_day")
+        rows = lookup_join(stream.where(IS_DATED), sold_plants(self._plants), ["plant_id"], "left")
+        return sum_owned_months(rows, F.count("*"), sum_readings())
 
 
 class RollingOutput(LiveTable):
     """Registered plants' owned output per fuel, in windows of ``n_days`` that start every day."""
 
+    schema = record(fuel_type=STRING, local_date=DATE, n_rows=LONG, production_mwh=SUMMED_MWH)
+    keys = ("fuel_type", "local_date")
+
     def __init__(self, folder: str, plants: DataFrame, n_days: int = 7):
-        schema = record(fuel_type=STRING, local_date=DATE, n_rows=LONG, production_mwh=SUMMED_MWH)
-        super().__init__(plants.sparkSession, folder, schema, ["fuel_type", "local_date"])
+        super().__init__(plants.sparkSession, folder)
         self._plants = plants
         self._n_days = n_days
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return (
-            owned_readings(stream, self._plants, "fuel_type")
-            .groupBy("fuel_type", "local_date")
-            .agg(F.count("*").alias("n_rows"), F.sum("production_mwh").alias("production_mwh"))
-        )
+        owned = owned_readings(stream, self._plants, "fuel_type")
+        return owned.groupBy(*self.keys).agg(*count_and_sum())
 
     def read(self) -> DataFrame:
-        """The windows. They slide over the stored day totals, so a reading is added up only once."""
-        first_dates = F.date_sub("local_date", F.col("days_into_window"))
+        """The windows. They slide over the stored day totals, so a reading is added only once."""
         return (
             self.table.read()
-            .withColumn("days_into_window", F.explode(F.lit(list(range(self._n_days)))))
-            .groupBy("fuel_type", first_dates.alias("first_date"))
+            .selectExpr("*", f"explode(sequence(0, {self._n_days - 1})) AS days_into_window")
+            .groupBy("fuel_type", F.expr("date_sub(local_date, days_into_window) AS first_date"))
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("production_mwh").alias("production_mwh"))
         )
 
@@ -64,66 +65,85 @@ class RollingOutput(LiveTable):
 class PlantActivity(LiveTable):
     """When each plant last reported and last produced. Now is the latest hour of any id."""
 
+    schema = record(plant_id=LONG, last_reported=LONG, last_produced=LONG)
+    keys = ("plant_id",)
+
     def __init__(self, folder: str, plants: DataFrame, silent_after_hours: int = 24):
-        schema = record(plant_id=LONG, last_reported=LONG, last_produced=LONG)
-        super().__init__(plants.sparkSession, folder, schema, ["plant_id"])
+        super().__init__(plants.sparkSession, folder)
         self._plants = plants
         self._silent_after_hours = silent_after_hours
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        hour = hour_number(F.col("local_date"), F.col("local_hour"))
         return (
-            stream.where(is_timed())
+            stream.where(IS_TIMED)
+            .withColumn("hour", hour_number("local_date", "local_hour"))
             .groupBy("plant_id")
             .agg(
-                F.max(hour).alias("last_reported"),
-                F.max(F.when(F.col("production_mwh") > 0, hour)).alias("last_produced"),
+                F.expr("max(hour) AS last_reported"),
+                F.expr("max(IF(production_mwh > 0, hour, NULL)) AS last_produced"),
             )
         )
 
     def read(self) -> DataFrame:
         """One row per registered plant. One that never reported is silent too."""
         activity = self.table.read()
-        now, last = F.col("now"), F.col("last_reported")
         return (
             self._plants.join(activity, "plant_id", "left")
-            .withColumn("now", activity.agg(F.max("last_reported")).scalar())
+            .withColumn("latest", activity.agg(F.max("last_reported")).scalar())
             .select(
                 "plant_id",
-                day_of(last).alias("last_date"),
-                hour_of(last).alias("last_hour"),
-                (now - last).alias("hours_silent"),
-                (now - F.col("last_produced")).alias("hours_idle"),
-                (last.isNull() | (now - last >= self._silent_after_hours)).alias("is_silent"),
+                day_of("last_reported").alias("last_date"),
+                hour_of("last_reported").alias("last_hour"),
+                F.expr("latest - last_reported AS hours_silent"),
+                F.expr("latest - last_produced AS hours_idle"),
             )
+            .selectExpr("*", f"(hours_silent < {self._silent_after_hours}) IS NOT TRUE AS is_silent")
         )
 
 
 class DistinctDaily(LiveTable):
     """Daily totals in which equal readings count once, however far apart they arrive.
 
-    ``dropDuplicates`` would have to hold every reading ever seen in the state store. The distinct
-    readings are kept in a Parquet table instead, of which a batch reads only its own plant-days.
+    ``dropDuplicates`` would shuffle every reading and hold it in the state store for good. Here a
+    plant-day only remembers which hours it has seen, and is simply added to while each hour comes
+    once. When one comes again, that plant-day is counted afresh from a Parquet copy of the
+    arrivals. A replayed batch is just such a repeat.
     """
 
+    schema = record(
+        local_date=DATE, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH, slot_bits=LONG
+    )
+    keys = tuple(PLANT_DAY)
+    partition = "trunc(local_date, 'quarter')"
+
     def __init__(self, folder: str, spark: SparkSession):
-        schema = record(local_date=DATE, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH)
-        month = period_of(F.col("local_date"))
-        super().__init__(spark, folder, schema, ["local_date", "plant_id"], month)
-        self.seen = Table(spark, f"{folder}/seen", READINGS, month)
+        super().__init__(spark, folder)
+        self._arrivals = Table(spark, f"{folder}/arrivals", READINGS, self.partition)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("local_date").isNotNull())
+        return stream.where(IS_DATED)
 
     def apply(self, batch: DataFrame) -> None:
-        touched = materialize(batch.select(*self._keys).distinct())
-        stored = self.seen.read(self.seen.partitions_of(touched))
-        known = lookup_join(stored, touched, self._keys, "left_semi")
-        distinct = materialize(
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*READINGS.names)
-            .agg(F.bool_and("is_new").alias("is_new"))
+        self._arrivals.append(batch)
+        quarters = self.table.partitions_of(batch)
+        added_up = materialize(
+            day_tallies(batch)
+            .selectExpr("*", "true AS is_touched")
+            .unionByName(self.table.read(quarters), allowMissingColumns=True)
+            .groupBy(*PLANT_DAY)
+            .agg(
+                F.expr("sum(n_rows) AS n_rows"),
+                F.expr("sum(production_mwh) AS production_mwh"),
+                F.expr("bit_or(slot_bits) AS slot_bits"),
+                F.expr("bool_or(is_touched) AS is_touched"),
+            )
+            .where("is_touched")
+            .drop("is_touched")
         )
-        super().apply(plant_days(distinct))
-        self.seen.append(self.seen.clustered(distinct.where("is_new")))
+        in_doubt = added_up.where(MAY_HOLD_REPEATS).select(*PLANT_DAY)
+        arrivals = self._arrivals.read(quarters).where(in_days("local_date", list_days(in_doubt)))
+        recounted = day_tallies(lookup_join(arrivals, in_doubt, PLANT_DAY, "left_semi").distinct())
+        super().apply(added_up.where(f"NOT {MAY_HOLD_REPEATS}").unionByName(recounted))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("slot_bits")

@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgen.sources.table import Table
+from fleetgen.sources.table import UNPARTITIONED, Table
 
 
 def run_stream(
@@ -35,26 +35,26 @@ def run_stream(
 
 
 class LiveTable(ABC):
-    """A table in ``<folder>/table``, kept current by a stream with ``<folder>/checkpoint``."""
+    """A table in ``<folder>/table``, kept current by a stream with ``<folder>/checkpoint``.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: list[str],
-        partition: Column | None = None,
-    ):
-        self.table = Table(spark, f"{folder}/table", schema, partition)
+    A subclass names the table's ``schema``, its ``keys`` and, if it is large, its ``partition``.
+    """
+
+    schema: StructType
+    keys: tuple[str, ...]
+    partition = UNPARTITIONED
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, f"{folder}/table", self.schema, self.partition)
         self._checkpoint = f"{folder}/checkpoint"
-        self._keys = keys
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches are passed to ``apply``."""
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.upsert(batch, self._keys)
+        """Store a batch. Its rows are whole figures, not increments, so a replay does no harm."""
+        self.table.upsert(batch, self.keys)
 
     def follow(self, stream: DataFrame, poll_every: str | None = None) -> None:
         """Take in what has arrived since the checkpoint; with ``poll_every``, keep doing so."""
