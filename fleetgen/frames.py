@@ -1,6 +1,6 @@
 """Small helpers for building and presenting DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +11,8 @@ from pyspark.sql.types import DecimalType, StructType
 
 import fleetgen
 
+TableFunction = Callable[[pa.Table], Mapping[str, Sequence]]
+
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few given rows as a DataFrame. Passed through Arrow, they need no Python worker."""
@@ -23,6 +25,14 @@ def single_row(frame: DataFrame) -> Column:
     return frame.select(F.struct("*")).scalar()
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The same value as a column that later filters and joins read instead of computing it again.
+
+    The optimiser copies an ordinary column's expression into every condition that it pushes down.
+    """
+    return F.explode(F.array(costly))
+
+
 def with_doubles(frame: DataFrame) -> DataFrame:
     """Turn decimal columns into doubles, once all exact arithmetic is done."""
     decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
@@ -38,27 +48,45 @@ def spread_over_all_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[pa.Table], Mapping[str, Sequence]],
-    schema: StructType,
+    rows: DataFrame, keys: Sequence[str], function: TableFunction, schema: StructType
 ) -> DataFrame:
     """Run a NumPy ``function`` on each group, which must be of bounded size.
 
     It returns the columns of ``schema``, with NaN for null; the group's ``keys`` are put in front.
     """
-    # Sending the code along with the task spares executors from having the package installed.
-    cloudpickle.register_pickle_by_value(fleetgen)
     result_schema = StructType([*rows.select(*keys).schema, *schema])
-    arrow_schema = to_arrow_schema(result_schema)
+    compute = _arrow_columns(function, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        columns = {
-            name: pa.array(values, arrow_schema.field(name).type, from_pandas=True)
-            for name, values in function(group).items()
-        }
-        n_rows = len(next(iter(columns.values())))
-        columns.update({key: pa.repeat(group[key][0], n_rows) for key in keys})
-        return pa.table(columns, arrow_schema)
+        columns = compute(group)
+        repeated_keys = [pa.repeat(group[key][0], len(columns[0])) for key in keys]
+        return pa.table([*repeated_keys, *columns], names=result_schema.names)
 
     return rows.groupBy(*keys).applyInArrow(apply, result_schema)
+
+
+def apply_per_batch(
+    rows: DataFrame, keep: Sequence[str], function: TableFunction, schema: StructType
+) -> DataFrame:
+    """The same for a ``function`` that gives one row for each row, beside the columns to ``keep``."""
+    result_schema = StructType([*rows.select(*keep).schema, *schema]).toNullable()
+    compute = _arrow_columns(function, schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.select(keep).columns, *compute(pa.Table.from_batches([batch]))]
+            yield pa.record_batch(columns, names=result_schema.names)
+
+    return rows.mapInArrow(apply, result_schema)
+
+
+def _arrow_columns(function: TableFunction, schema: StructType) -> Callable[[pa.Table], list]:
+    # Sending the code along with the task spares executors from having the package installed.
+    cloudpickle.register_pickle_by_value(fleetgen)
+    fields = to_arrow_schema(schema)
+
+    def compute(table: pa.Table) -> list[pa.Array]:
+        columns = function(table)
+        return [pa.array(columns[field.name], field.type, from_pandas=True) for field in fields]
+
+    return compute

@@ -16,17 +16,22 @@ HOURS_PER_YEAR = 8_760
 READING_WH = "(make_dt_interval(0, 0, 0, production_mwh) div INTERVAL '0.000001' SECOND)"
 
 
-def sum_readings(where: str = "true") -> Column:
-    """The exact sum of ``production_mwh`` over the single readings that match ``where``.
+def sum_wh(wh: str, where: str = "true") -> Column:
+    """The exact sum, in MWh, of the whole watt-hours in the rows that match ``where``.
 
-    It equals ``sum(production_mwh)``, whose wide decimal is slow to add to. Here whole MWh and the
-    watt-hours left over are summed as two integers, which keeps both far from overflowing.
+    A wide decimal is slow to add to. So whole MWh and the watt-hours left over are summed as two
+    integers, which also keeps both far from overflowing.
     """
-    whole = f"sum({READING_WH} div {WH_PER_MWH}) FILTER (WHERE {where})"
-    left_over = f"sum({READING_WH} % {WH_PER_MWH}) FILTER (WHERE {where})"
+    whole = f"sum(({wh}) div {WH_PER_MWH}) FILTER (WHERE {where})"
+    left_over = f"sum(({wh}) % {WH_PER_MWH}) FILTER (WHERE {where})"
     return F.expr(f"CAST({whole} + {left_over} * 0.000001 AS DECIMAL(28, 6))")
 
 
+def sum_readings(where: str = "true") -> Column:
+    """``sum(production_mwh)`` over single readings, by way of integers."""
+    return sum_wh(READING_WH, where)
+
+
 def wh_to_mwh(wh: str) -> Column:
     """Whole watt-hours as exact MWh."""
     return F.expr(f"CAST({wh} AS DECIMAL(28, 0)) * 0.000001")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from fleetgen.functions.calendar import in_days
 from fleetgen.operators.backlog import list_days
-from fleetgen.operators.revisions import outside_slots, replace_slots
+from fleetgen.operators.revisions import outside_slots
 from fleetgen.session import materialize
 from fleetgen.sources.history import History, Origin, with_origin
 
@@ -12,13 +13,16 @@ def upsert_deliveries(history: History, delivered: DataFrame) -> list[str]:
     """Let accepted rows replace the stored rows of their date, hour and plant, or add them.
 
     Rows without an hour, or dated other than the day asked for, cannot be trusted to name a slot
-    and are left out. Only the days touched go through the join, and the old files stay current
-    until the new ones are complete. Returns those days.
+    and are left out. Only days that are stored already go through the join, and the old files stay
+    current until the new ones are complete. Returns the days delivered.
     """
     placed = delivered.where("local_hour IS NOT NULL AND local_date = request_date")
     incoming = materialize(with_origin(placed, Origin.FEED))
     if days := list_days(incoming):
-        history.replace_days(days, replace_slots(history.read_days(days), incoming))
+        revised_days = list_days(history.read_days(days))
+        revisions = incoming.where(in_days("local_date", revised_days))
+        kept = history.clustered(outside_slots(history.read_days(revised_days), revisions))
+        history.replace_days(revised_days, kept.unionByName(incoming))
     return days
 
 

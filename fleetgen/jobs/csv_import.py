@@ -29,7 +29,7 @@ def import_exports(folder: str, history: History, quarantine: ReportSet) -> dict
     counts = tally.get
 
     rejected = bad_lines(parsed).select("source_file", "line_text", "reason")
-    quarantine.publish({QUARANTINE_REPORT: lambda: Report(rejected)})
+    quarantine.publish({QUARANTINE_REPORT: lambda: Report(rejected, "Lines that were not loaded.")})
     if any(counts.values()):
         history.commit(draft, imports={**imports, folder: counts})
     return counts

@@ -31,36 +31,46 @@ def publish_dashboard(
     ranked = dashboard.rank_plants(annual, ranking_year or years.latest_full)
 
     def annual_table() -> Report:
-        heat = dashboard.annual_heat(annual, years).select("plant_id", "year", "heat")
-        cells = dashboard.annual_cells(ranked, years.covered).join(heat, ["plant_id", "year"], "left")
-        return _in_plant_order(cells, "year", "gwh", "heat", "total_gwh")
+        cells = dashboard.annual_cells(ranked, years.covered)
+        heat = dashboard.annual_heat(cells, years).select("plant_id", "year", "heat")
+        scored = cells.join(heat, ["plant_id", "year"], "left")
+        rows = _in_plant_order(scored, "year", "gwh", "heat", "total_gwh")
+        return Report(rows, "GWh per plant and year, with each plant's total.")
 
     def capacity_factor_table() -> Report:
         factors = dashboard.capacity_factors(ranked, years)
         means = dashboard.average_capacity_factors(factors).withColumnRenamed("heat", "avg_heat")
         cells = factors.join(means, "plant_id")
-        return _in_plant_order(cells, "year", "cf_pct", "heat", "avg_cf_pct", "avg_heat")
+        rows = _in_plant_order(cells, "year", "cf_pct", "heat", "avg_cf_pct", "avg_heat")
+        return Report(rows, "Output as a percentage of rated power, per plant and full year.")
 
     def seasonal_table() -> Report:
         means = dashboard.seasonal_means(monthly, listed)
-        heat = dashboard.seasonal_heat(means).drop("mean_mwh")
-        rows = ranked.join(dashboard.typical_years(means), "plant_id")
-        cells = dashboard.seasonal_cells(rows).join(heat, ["plant_id", "month"], "left")
-        return _in_plant_order(cells, "month", "mean_mwh", "heat", "annual_avg_gwh")
+        typical = materialize(ranked.join(dashboard.typical_years(means), "plant_id"))
+        cells = dashboard.seasonal_heat(dashboard.seasonal_cells(typical))
+        rows = _in_plant_order(cells, "month", "mean_mwh", "heat", "annual_avg_gwh")
+        return Report(rows, "Mean MWh per plant and month of the year, with its typical year.")
 
-    target.publish(
-        {
-            "key_metrics": lambda: Report(headline.key_metrics(readings, monthly, plants, years)),
-            "top_plant": lambda: Report(headline.top_plant(monthly, plants, years)),
-            "year_labels": lambda: Report(label_years(monthly).orderBy("year")),
-            "annual": annual_table,
-            "annual_totals": lambda: Report(dashboard.annual_totals(annual).orderBy("year_label")),
-            "capacity_factor": capacity_factor_table,
-            "seasonality": seasonal_table,
-        }
-    )
+    builders = {
+        "key_metrics": lambda: Report(
+            headline.key_metrics(readings, monthly, plants, years), "The headline figures."
+        ),
+        "top_plant": lambda: Report(
+            headline.top_plant(monthly, plants, years), "The latest full year's largest producer."
+        ),
+        "year_labels": lambda: Report(
+            label_years(monthly).orderBy("year"), "Column titles, with partial years starred."
+        ),
+        "annual": annual_table,
+        "annual_totals": lambda: Report(
+            dashboard.annual_totals(annual), "The annual table's totals line."
+        ),
+        "capacity_factor": capacity_factor_table,
+        "seasonality": seasonal_table,
+    }
+    target.publish(builders)
 
 
-def _in_plant_order(cells: DataFrame, column: str, *values: str) -> Report:
+def _in_plant_order(cells: DataFrame, column: str, *values: str) -> DataFrame:
     table = cells.select("plant_rank", "plant_id", *dashboard.LABELS, column, *values)
-    return Report(table.orderBy("plant_rank", column))
+    return table.orderBy("plant_rank", column)

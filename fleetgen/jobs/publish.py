@@ -35,19 +35,25 @@ HEADINGS = {
 }
 
 
-def _titled(rows: DataFrame, omit: Sequence[str] = ("row_no",), **own_headings: str) -> Report:
+def _titled(about: str, rows: DataFrame, **own_headings: str) -> Report:
     headings = HEADINGS | own_headings
-    return Report(rows, {column: headings[column] for column in rows.columns if column not in omit})
+    return Report(rows, about, {name: headings[name] for name in rows.columns if name != "row_no"})
 
 
 def by_plant_report(rows: DataFrame) -> Report:
     """The rows of ``reports.by_plant`` as analysts see them: by name, without ids."""
-    return _titled(rows, omit=("plant_id", "row_no"))
+    return _titled("Each plant's output per month, with its attributes.", rows.drop("plant_id"))
 
 
 def plant_list_report(plants: DataFrame) -> Report:
-    """The registry by id."""
-    return _titled(plants.select("plant_id", *PLANT_ATTRIBUTES).orderBy("plant_id"))
+    rows = plants.select("plant_id", *PLANT_ATTRIBUTES).orderBy("plant_id")
+    return _titled("The registry: every plant with its id, fuel, capacity and location.", rows)
+
+
+def wide_pivot_report(readings: DataFrame, plants: DataFrame, plant_names: Sequence[str]) -> Report:
+    rows = reports.wide_pivot(plant_months(readings, plants), plants, plant_names)
+    titled = rows.toDF(HEADINGS["period"], *rows.columns[1:])
+    return Report(titled, "MWh with a row per month and a column per chosen plant, for charts.")
 
 
 def publish_reports(
@@ -67,19 +73,29 @@ def publish_reports(
     monthly = materialize(plant_months(readings, plants))
     builders = {
         "summary": lambda: _titled(
-            reports.fleet_monthly(monthly).orderBy("row_no"), production_mwh="Total Production (MWh)"
+            "The whole fleet's output per month.",
+            reports.fleet_monthly(monthly).orderBy("row_no"),
+            production_mwh="Total Production (MWh)",
         ),
         "by_plant": lambda: by_plant_report(reports.by_plant(monthly, plants, numbered=False)),
         "plant_pivot": lambda: _titled(
-            reports.pivot_cells(monthly, plants).orderBy("period", "column_no")
+            "The cells of the month-by-plant matrix, with 0 where a plant has no output.",
+            reports.pivot_cells(monthly, plants).orderBy("period", "column_no"),
+        ),
+        "by_fuel": lambda: _titled(
+            "Output per month and fuel.", reports.fuel_monthly(monthly, plants).orderBy("row_no")
+        ),
+        "raw_sample": lambda: _titled(
+            "The earliest hourly readings as stored, for audits.",
+            reports.raw_sample(readings, plants).orderBy("row_no"),
         ),
-        "by_fuel": lambda: _titled(reports.fuel_monthly(monthly, plants).orderBy("row_no")),
-        "raw_sample": lambda: _titled(reports.raw_sample(readings, plants).orderBy("row_no")),
         "validation": lambda: _titled(
-            reconcile_fleet(monthly, plants, annual_reports).orderBy("year", "fuel_type")
+            "Metered gross against published net GWh per year and fuel.",
+            reconcile_fleet(monthly, plants, annual_reports).orderBy("year", "fuel_type"),
         ),
         "metadata": lambda: _titled(
-            reports.dataset_metadata(readings, plants, fetch_log, calendar, notes).coalesce(1)
+            "Coverage, completeness and logged problems. Read this first.",
+            reports.dataset_metadata(readings, plants, fetch_log, calendar, notes).coalesce(1),
         ),
         "plant_reference": lambda: plant_list_report(plants),
     }

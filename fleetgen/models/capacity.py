@@ -1,11 +1,13 @@
 """Installed capacity, estimated from the output that a plant sustains on its best days."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.energy import WH_PER_MWH
-from fleetgen.operators.profiles import day_profiles, per_hour
+from fleetgen.models.series import map_days
+from fleetgen.operators.profiles import day_profiles
 from fleetgen.operators.rollup import registered
+from fleetgen.schemas import DOUBLE, record
 from fleetgen.session import materialize
 
 # The share of productive days below the level taken; those above include days stored twice.
@@ -15,24 +17,24 @@ BEST_DAYS_QUANTILE = 0.97
 MAX_PLAUSIBLE_HEADROOM = 2.5
 
 
+def _best_hours(mwh: np.ndarray) -> dict[str, np.ndarray]:
+    padded = np.pad(mwh, ((0, 0), (1, 1)), constant_values=np.nan)
+    held = np.minimum(mwh, np.fmin(padded[:, :-2], padded[:, 2:]))
+    return {"held": np.fmax.reduce(held, axis=1), "peak": np.fmax.reduce(mwh, axis=1)}
+
+
 def sustained_output(readings: DataFrame) -> DataFrame:
     """Per id with output, the ``sustained_mw`` that it holds for three hours on its best days.
 
     A spike lasts one hour, so the least of an hour and its neighbours is free of it. An id that
     never produces three hours running is measured by its daily peaks.
     """
-    held = per_hour(
-        "IF(wh[{hour}] > 0, least(get(wh, {hour} - 1), wh[{hour}], get(wh, {hour} + 1)), NULL)"
-    )
-    days = day_profiles(readings).select(
-        "plant_id", F.array_max("wh").alias("peak"), F.array_max(held).alias("held")
-    )
+    days = map_days(day_profiles(readings), _best_hours, record(held=DOUBLE, peak=DOUBLE))
     levels = [
-        F.percentile(F.when(level > 0, level), BEST_DAYS_QUANTILE)
-        for level in (F.col("held"), F.col("peak"))
+        F.expr(f"percentile({level}, {BEST_DAYS_QUANTILE}) FILTER (WHERE {level} > 0)")
+        for level in ("held", "peak")
     ]
-    sustained = days.groupBy("plant_id").agg((F.coalesce(*levels) / WH_PER_MWH).alias("sustained_mw"))
-    return sustained.dropna()
+    return days.groupBy("plant_id").agg(F.coalesce(*levels).alias("sustained_mw")).dropna()
 
 
 def estimate_capacities(readings: DataFrame, plants: DataFrame) -> DataFrame:
@@ -42,16 +44,18 @@ def estimate_capacities(readings: DataFrame, plants: DataFrame) -> DataFrame:
     plants, drawn towards 1. It is summed in decimals, so a plant's own term cancels exactly and the
     estimates of rated plants are an honest test of the others.
     """
-    producers = materialize(registered(sustained_output(readings), plants, "fuel_type", "capacity_mw"))
-    headroom = F.col("capacity_mw") / F.col("sustained_mw")
-    is_plausible = headroom.between(1 / MAX_PLAUSIBLE_HEADROOM, MAX_PLAUSIBLE_HEADROOM)
-    own = F.when(is_plausible, F.log(headroom).cast("decimal(12,9)"))
-    fuels = producers.groupBy("fuel_type").agg(F.sum(own).alias("sum"), F.count(own).alias("n"))
-    sum_of_others = (F.zeroifnull("sum") - F.zeroifnull(own)).cast("double")
-    n_others = F.col("n") - own.isNotNull().cast("int")
-    return producers.join(fuels, "fuel_type").select(
+    is_plausible = f"abs(log_headroom) <= ln({MAX_PLAUSIBLE_HEADROOM})"
+    producers = materialize(
+        registered(sustained_output(readings), plants, "fuel_type", "capacity_mw")
+        .selectExpr("*", "ln(capacity_mw / sustained_mw) AS log_headroom")
+        .selectExpr("*", f"CAST(IF({is_plausible}, log_headroom, NULL) AS DECIMAL(12, 9)) AS own")
+    )
+    fuels = producers.groupBy("fuel_type").agg(F.expr("sum(own) AS sum"), F.expr("count(own) AS n"))
+    sum_of_others = "double(zeroifnull(sum) - zeroifnull(own))"
+    n_others = "n - int(own IS NOT NULL)"
+    return producers.join(fuels, "fuel_type").selectExpr(
         "plant_id",
         "capacity_mw",
-        (F.zeroifnull("capacity_mw") > 0).alias("is_rated"),
-        (F.col("sustained_mw") * F.exp(sum_of_others / (n_others + 1))).alias("estimated_mw"),
+        "(capacity_mw > 0) IS TRUE AS is_rated",
+        f"sustained_mw * exp({sum_of_others} / ({n_others} + 1)) AS estimated_mw",
     )

@@ -1,12 +1,13 @@
 """The shape of a plant's day, in figures that do not depend on the plant's size."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from fleetgen.functions.calendar import HOURS_PER_DAY
+from fleetgen.models.series import map_days
 from fleetgen.operators.profiles import day_profiles
+from fleetgen.schemas import DOUBLE, record
 
-_PARTS_OF_DAY = {"night": range(0, 5), "midday": range(10, 15), "evening": range(18, 22)}
+_PARTS_OF_DAY = {"night": slice(0, 5), "midday": slice(10, 15), "evening": slice(18, 22)}
 
 SHAPE_FEATURES = (*_PARTS_OF_DAY, "roughness", "swing")
 
@@ -14,36 +15,30 @@ SHAPE_FEATURES = (*_PARTS_OF_DAY, "roughness", "swing")
 _LEAST_VARIATION = 0.005
 
 
-def _mean_of(terms: list[str]) -> Column:
-    """The mean of those SQL terms that are not null."""
-    total = " + ".join(f"coalesce(double({term}), 0)" for term in terms)
-    count = " + ".join(f"int({term} IS NOT NULL)" for term in terms)
-    return F.expr(f"try_divide({total}, {count})")
+def _mean(hours: np.ndarray) -> np.ndarray:
+    """Each day's mean over the hours that it has; NaN if it has none."""
+    n_known = np.isfinite(hours).sum(axis=1)
+    return np.nansum(hours, axis=1) / np.where(n_known > 0, n_known, np.nan)
+
+
+def _shapes(mwh: np.ndarray) -> dict[str, np.ndarray]:
+    mean = _mean(mwh)
+    mean[mean <= 0] = np.nan
+    peak, trough = np.fmax.reduce(mwh, axis=1), np.fmin.reduce(mwh, axis=1)
+    return {
+        "peak_mwh": np.where(np.isnan(mean), np.nan, peak),
+        **{name: _mean(mwh[:, hours]) / mean for name, hours in _PARTS_OF_DAY.items()},
+        "roughness": np.log(_mean(np.abs(np.diff(mwh))) / mean + _LEAST_VARIATION),
+        "swing": np.log((peak - trough) / mean + _LEAST_VARIATION),
+    }
 
 
 def day_shapes(readings: DataFrame) -> DataFrame:
-    """Per id and day, ``peak_wh`` and the shape features; all null on a day without output.
+    """Per id and day, ``peak_mwh`` and the shape features; all null on a day without output.
 
     ``night``, ``midday`` and ``evening`` are the output at those times, ``roughness`` is the
     logarithm of the mean step between hours and ``swing`` that of the day's range, each relative to
     the day's mean.
     """
-    mean, peak = F.col("mean_wh"), F.array_max("wh")
-    step = _mean_of([f"abs(wh[{hour}] - wh[{hour - 1}])" for hour in range(1, HOURS_PER_DAY)])
-    parts = [
-        (_mean_of([f"wh[{hour}]" for hour in hours]) / mean).alias(name)
-        for name, hours in _PARTS_OF_DAY.items()
-    ]
-    return (
-        day_profiles(readings)
-        .withColumn("mean_wh", _mean_of([f"wh[{hour}]" for hour in range(HOURS_PER_DAY)]))
-        .withColumn("mean_wh", F.when(mean > 0, mean))
-        .select(
-            "plant_id",
-            "local_date",
-            F.when(mean.isNotNull(), peak).alias("peak_wh"),
-            *parts,
-            F.log(step / mean + _LEAST_VARIATION).alias("roughness"),
-            F.log((peak - F.array_min("wh")) / mean + _LEAST_VARIATION).alias("swing"),
-        )
-    )
+    schema = record(peak_mwh=DOUBLE, **dict.fromkeys(SHAPE_FEATURES, DOUBLE))
+    return map_days(day_profiles(readings), _shapes, schema)

@@ -25,42 +25,35 @@ def typical_shapes(readings: DataFrame) -> DataFrame:
 def _fuel_models(examples: DataFrame) -> Column:
     """An array with one struct per fuel: its number of plants and each feature's sums."""
     sums = [
-        F.struct(
-            F.count(feature).alias("n"),
-            F.sum(feature).alias("sum"),
-            F.sum(F.col(feature) ** 2).alias("sum_of_squares"),
-        ).alias(feature)
-        for feature in SHAPE_FEATURES
+        F.expr(f"struct(count({x}) AS n, sum({x}) AS sum, sum({x} * {x}) AS squares) AS {x}")
+        for x in SHAPE_FEATURES
     ]
     fuels = examples.groupBy("fuel_type").agg(F.count("*").alias("n_plants"), *sums)
     return fuels.agg(F.collect_list(F.struct(*fuels.columns))).scalar()
 
 
-def _log_likelihood(feature: str, is_example: Column) -> Column:
-    """How well the value fits the fuel's other plants; 0 if the id lacks the feature."""
-    value, sums = F.col(feature), F.col("model")[feature]
-    own = F.when(is_example, value)
-    n = sums["n"] - own.isNotNull().cast("int")
-    mean = F.try_divide(sums["sum"] - F.zeroifnull(own), n)
-    mean_square = F.try_divide(sums["sum_of_squares"] - F.zeroifnull(own**2) + _PRIOR_VARIANCE, n)
+def _log_likelihood(x: str) -> str:
+    """SQL for how well feature ``x`` fits the other plants of a ``model``; 0 if the id lacks it."""
+    own = f"IF(is_example, {x}, NULL)"
+    n = f"model.{x}.n - int({own} IS NOT NULL)"
+    mean = f"try_divide(model.{x}.sum - zeroifnull({own}), {n})"
+    squares = f"model.{x}.squares - zeroifnull(pow({own}, 2)) + {_PRIOR_VARIANCE}"
     # A fuel whose other plants all lack the feature gets a standard normal.
-    variance = F.coalesce(mean_square - mean**2 + _VARIANCE_FLOOR, F.lit(1.0))
-    return F.zeroifnull(-((value - F.zeroifnull(mean)) ** 2 / variance + F.log(variance)) / 2)
+    variance = f"coalesce(try_divide({squares}, {n}) - pow({mean}, 2) + {_VARIANCE_FLOOR}, 1)"
+    return f"zeroifnull(-(pow({x} - zeroifnull({mean}), 2) / {variance} + ln({variance})) / 2)"
 
 
 def classify_fuels(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each reporting id's registered ``fuel_type``, if any, and its ``predicted_fuel``."""
     labels = plants.select("plant_id", "fuel_type")
     ids = materialize(typical_shapes(readings).join(labels, "plant_id", "left"))
-    candidates = ids.withColumn("models", _fuel_models(ids.dropna(subset="fuel_type"))).withColumn(
-        "model", F.explode_outer("models")
-    )
-    fuel = F.col("model.fuel_type")
-    is_example = F.col("fuel_type").eqNullSafe(fuel)
-    n_others = F.col("model.n_plants") - is_example.cast("int")
-    score = sum((_log_likelihood(name, is_example) for name in SHAPE_FEATURES), F.log(n_others))
+    score = " + ".join(["ln(n_others)", *map(_log_likelihood, SHAPE_FEATURES)])
     return (
-        candidates.withColumn("merit", F.when(n_others > 0, F.struct(score.alias("score"), fuel)))
+        ids.withColumn("models", _fuel_models(ids.where("fuel_type IS NOT NULL")))
+        .selectExpr("*", "explode_outer(models) AS model")
+        .selectExpr("*", "fuel_type <=> model.fuel_type AS is_example")
+        .selectExpr("*", "model.n_plants - int(is_example) AS n_others")
+        .selectExpr("*", f"struct({score} AS score, model.fuel_type AS fuel) AS candidate")
         .groupBy("plant_id", "fuel_type")
-        .agg(F.max_by(fuel, "merit").alias("predicted_fuel"))
+        .agg(F.expr("max(IF(n_others > 0, candidate, NULL)).fuel AS predicted_fuel"))
     )

@@ -1,33 +1,45 @@
-"""Running a NumPy function over each plant's hourly series."""
+"""Running NumPy functions over day profiles: day by day, or a plant's whole series at a time."""
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fleetgen.frames import apply_per_group
+from fleetgen.frames import apply_per_batch, apply_per_group
 from fleetgen.functions.calendar import HOURS_PER_DAY
 from fleetgen.functions.energy import WH_PER_MWH
 
-SeriesFunction = Callable[..., Mapping[str, Sequence]]
+ColumnsFunction = Callable[..., Mapping[str, Sequence]]
 
 
-def map_series(profiles: DataFrame, function: SeriesFunction, schema: StructType) -> DataFrame:
+def _mwh_matrix(profiles: pa.Table) -> np.ndarray:
+    return pc.list_flatten(profiles["wh"]).to_numpy().reshape(-1, HOURS_PER_DAY) / WH_PER_MWH
+
+
+def map_days(profiles: DataFrame, function: ColumnsFunction, schema: StructType) -> DataFrame:
+    """Describe each plant-day by the columns of ``function(mwh)``, without a shuffle.
+
+    ``mwh`` is a batch of days of any plants: a row of 24 hours for each, NaN where one is missing.
+    """
+    keys = ["plant_id", "local_date"]
+    return apply_per_batch(profiles, keys, lambda days: function(_mwh_matrix(days)), schema)
+
+
+def map_series(profiles: DataFrame, function: ColumnsFunction, schema: StructType) -> DataFrame:
     """Call ``function(days, mwh, **attributes)`` per plant and gather the columns it returns.
 
-    ``days`` are the plant's reported days in order and ``mwh`` has a row of 24 hours for each, NaN
-    where one is missing. Any further columns of ``profiles`` must be constant per plant; they are
-    passed as ``attributes`` and kept in the result. A task holds one plant at a time, about 70 kB
-    for each year of history.
+    ``days`` are the plant's reported days in order, and ``mwh`` has a row for each. Any further
+    columns of ``profiles`` must be constant per plant; they are passed as ``attributes`` and kept
+    in the result. A task holds one plant at a time, about 70 kB for each year of history.
     """
     keys = [name for name in profiles.columns if name not in ("local_date", "wh")]
 
     def apply(rows: pa.Table) -> Mapping[str, Sequence]:
         rows = rows.sort_by("local_date")
-        wh = pc.list_flatten(rows["wh"]).to_numpy().reshape(-1, HOURS_PER_DAY)
         attributes = {key: rows[key][0].as_py() for key in keys if key != "plant_id"}
-        return function(rows["local_date"].to_numpy(), wh / WH_PER_MWH, **attributes)
+        return function(rows["local_date"].to_numpy(), _mwh_matrix(rows), **attributes)
 
     return apply_per_group(profiles, keys, apply, schema)

@@ -43,7 +43,7 @@ def lifespans(readings: DataFrame) -> DataFrame:
     plant = Window.partitionBy("plant_id")
     days = (
         day_shapes(readings)
-        .withColumn("log_size", F.log("peak_wh"))
+        .withColumn("log_size", F.log("peak_mwh"))
         .withColumn("place", F.count_if(is_productive).over(plant.orderBy("local_date")))
         .withColumn("n_productive", F.count_if(is_productive).over(plant))
     )

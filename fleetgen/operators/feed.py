@@ -5,6 +5,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgen.frames import evaluated_once
 from fleetgen.functions.parsing import (
     mwh_or_zero,
     parse_date,
@@ -70,7 +71,7 @@ def typed_rows(feed_rows: DataFrame) -> DataFrame:
         *DELIVERY,
         parse_date("date_text").alias("local_date"),
         parse_hour("hour_text").alias("local_hour"),
-        plant_id_in_name("power_plant_name").alias("plant_id"),
+        evaluated_once(plant_id_in_name("power_plant_name")).alias("plant_id"),
         mwh_or_zero("total_text").alias("production_mwh"),
     )
 
@@ -94,17 +95,19 @@ def deciding_attempts(attempts: DataFrame, *measures: Column) -> DataFrame:
 
 
 def _row_counts(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each delivery's rows. A plant's hours share their name and date, which are parsed once."""
     per_plant = (
-        typed_rows(feed_rows)
-        .groupBy(*DELIVERY, "plant_id")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("count(local_date) AS n_dated"))
+        feed_rows.groupBy(*DELIVERY, "power_plant_name", "date_text")
+        .agg(F.expr("count(*) AS n_rows"))
+        .withColumn("plant_id", plant_id_in_name("power_plant_name"))
+        .select(*DELIVERY, "plant_id", parse_date("date_text").alias("local_date"), "n_rows")
     )
     return (
         per_plant.join(_portfolio(plants), "plant_id", "left")
         .groupBy(*DELIVERY)
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(IF(plant_id IS NULL, n_rows, n_rows - n_dated)) AS n_unreadable"),
+            F.expr("sum(IF(plant_id IS NULL OR local_date IS NULL, n_rows, 0)) AS n_unreadable"),
             F.expr("sum(IF(registered, n_rows, 0)) AS n_registered"),
         )
     )
@@ -144,6 +147,18 @@ def grade_days(
     return grade_attempts(deciding_attempts(attempts), feed_rows, plants, rule)
 
 
+def retry_outcomes(
+    attempts: DataFrame, feed_rows: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
+) -> DataFrame:
+    """Attempts counted by their own status and that of the day's next attempt, null if none."""
+    return (
+        grade_attempts(attempts.dropDuplicates(DELIVERY), feed_rows, plants, rule)
+        .selectExpr("*", "lead(status) OVER (PARTITION BY request_date ORDER BY attempt) AS next")
+        .groupBy("status", F.expr("next AS next_status"))
+        .agg(F.count("*").alias("n_attempts"))
+    )
+
+
 def accepted_rows(feed_rows: DataFrame, grades: DataFrame, plants: DataFrame) -> DataFrame:
     """The readings to store: registered plants' rows of each accepted day's deciding attempt.
 

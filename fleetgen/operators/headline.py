@@ -16,6 +16,17 @@ def installed_capacity(plants: DataFrame) -> DataFrame:
     return plants.selectExpr("zeroifnull(sum(capacity_mw)) AS installed_mw")
 
 
+def capacity_by_fuel(plants: DataFrame) -> DataFrame:
+    """Installed capacity per fuel, with the plants that it lacks a rating for or no longer owns."""
+    return plants.groupBy("fuel_type").agg(
+        F.expr("count(*) AS n_plants"),
+        F.expr("count_if((capacity_mw > 0) IS NOT TRUE) AS n_unrated"),
+        F.expr("count(owned_to) AS n_sold"),
+        F.expr("zeroifnull(sum(capacity_mw)) AS installed_mw"),
+        F.expr("zeroifnull(sum(capacity_mw) FILTER (WHERE owned_to IS NOT NULL)) AS sold_mw"),
+    )
+
+
 def top_plant(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
     """The year's largest registered producer, ties to the first name.
 

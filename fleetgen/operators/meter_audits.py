@@ -57,7 +57,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
 def stuck_meter_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of hours in which an id shows exactly the same positive value, with that value."""
-    runs = hourly_runs(day_profiles(readings), "IF(wh[{hour}] > 0, wh[{hour}], NULL)", min_hours)
+    runs = hourly_runs(day_profiles(readings), lambda wh: f"IF({wh} > 0, {wh}, NULL)", min_hours)
     return runs.withColumn("production_mwh", wh_to_mwh("level")).drop("level", "wh")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, MONTH_START, period_of
-from fleetgen.functions.energy import sum_readings, wh_to_mwh
+from fleetgen.functions.energy import sum_readings, sum_wh, wh_to_mwh
+from fleetgen.functions.rounding import percent
 from fleetgen.operators.profiles import day_profiles, hourly_runs, per_hour
 from fleetgen.operators.rollup import owned_days, owned_readings
 
@@ -12,10 +13,31 @@ from fleetgen.operators.rollup import owned_days, owned_readings
 def outage_spells(readings: DataFrame, plants: DataFrame, min_hours: int = 24) -> DataFrame:
     """Spells in which a plant reported every hour but produced nothing, with its own use."""
     profiles = owned_days(day_profiles(readings).where("array_min(wh) <= 0"), plants)
-    spells = hourly_runs(profiles, "IF(wh[{hour}] <= 0, 0, NULL)", min_hours)
+    spells = hourly_runs(profiles, lambda wh: f"IF({wh} <= 0, 0, NULL)", min_hours)
     return spells.withColumn("production_mwh", wh_to_mwh("wh")).drop("level", "wh")
 
 
+def running_hours(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant and year, its reported hours split into running and drawing power, with the MWh.
+
+    The monthly figures net the two against each other, which hides what standing still costs.
+    """
+    years = (
+        owned_days(day_profiles(readings), plants)
+        .selectExpr("plant_id", "year(local_date) AS year", "wh")
+        .selectExpr("plant_id", "year", "explode_outer(wh) AS hour_wh")
+        .groupBy("plant_id", "year")
+        .agg(
+            F.expr("count(hour_wh) AS n_hours"),
+            F.expr("count_if(hour_wh > 0) AS n_running"),
+            F.expr("count_if(hour_wh < 0) AS n_drawing"),
+            sum_wh("greatest(hour_wh, 0)").alias("generated_mwh"),
+            sum_wh("greatest(-hour_wh, 0)").alias("drawn_mwh"),
+        )
+    )
+    return years.withColumn("running_pct", percent("n_running", "n_hours"))
+
+
 def daily_shape_by_fuel(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Mean, least and most output of each fuel per month of the year and hour of the day."""
     fuel_hours = (
@@ -44,7 +66,7 @@ def peak_contributions(readings: DataFrame, plants: DataFrame) -> DataFrame:
         .agg(F.expr(f"{peak} AS peak"))
     )
     parts = (
-        profiles.join(F.broadcast(one_peak_per_month), "month", "left")
+        profiles.join(F.broadcast(one_peak_per_month), "month")
         .groupBy("month", "plant_id", "peak")
         .agg(
             F.expr("max(IF(local_date = peak.local_date, wh[peak.hour], NULL)) AS plant_wh"),
@@ -90,7 +112,7 @@ def ramp_extremes(readings: DataFrame, plants: DataFrame) -> DataFrame:
             F.expr("sum(n_steps) + count(overnight) AS n_steps"),
             wh_to_mwh("max(greatest(max_step, overnight))").alias("max_step_mwh"),
             wh_to_mwh("min(least(min_step, overnight))").alias("min_step_mwh"),
-            F.sum(wh_to_mwh("moved + zeroifnull(abs(overnight))")).alias("moved_mwh"),
+            sum_wh("moved + zeroifnull(abs(overnight))").alias("moved_mwh"),
         )
     )
     return months.where("n_steps > 0").select(

@@ -11,10 +11,10 @@ that any number of whole copies of one meter costs as much as one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.energy import wh_to_mwh
+from fleetgen.functions.energy import sum_wh
 from fleetgen.operators.graph import connected_components
 from fleetgen.operators.joins import tiled_join
-from fleetgen.operators.profiles import day_profiles, each_hour
+from fleetgen.operators.profiles import HOUR_BITS, WHOLE_DAY_BITS, day_profiles
 from fleetgen.session import materialize
 
 MIN_MIRRORED_DAYS = 3
@@ -29,15 +29,13 @@ _SHARED_PROFILE = ["local_date", "least_id"]
 
 def _telling_profiles(readings: DataFrame) -> DataFrame:
     """The whole, varying, productive days. Flat and idle days are equal by coincidence."""
-    digests = day_profiles(readings).selectExpr(
-        "plant_id",
-        "local_date",
-        f"{each_hour('wh[{hour}]', ' + ')} AS day_wh",
-        "xxhash64(1, wh) AS digest_a",
-        "xxhash64(2, wh) AS digest_b",
-        "array_max(wh) > greatest(array_min(wh), 0) AS is_lively",
+    is_whole = F.expr(f"{HOUR_BITS} = {WHOLE_DAY_BITS} AS is_whole")
+    return (
+        day_profiles(readings, is_whole, F.expr("sum(reading_wh) AS day_wh"))
+        .where("is_whole AND array_max(wh) > greatest(array_min(wh), 0)")
+        .selectExpr("*", "xxhash64(1, wh) AS digest_a", "xxhash64(2, wh) AS digest_b")
+        .select("plant_id", *_PROFILE)
     )
-    return digests.where("is_lively AND day_wh IS NOT NULL").drop("is_lively")
 
 
 def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
@@ -75,7 +73,7 @@ def _links(twin_sets: DataFrame, min_days: int, tile_size: int) -> DataFrame:
             F.count("*").alias("n_days"),
             F.min("local_date").alias("first_date"),
             F.max("local_date").alias("last_date"),
-            F.sum(wh_to_mwh("day_wh")).alias("mirrored_mwh"),
+            sum_wh("day_wh").alias("mirrored_mwh"),
         )
     )
     return materialize(links.where(f"n_days >= {min_days}"))

@@ -5,6 +5,8 @@ plant-hours in one row lets the scan reduce them before the shuffle, which then
 rows, and it bounds a plant's share of any later window by the number of calendar days.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,33 +19,21 @@ WHOLE_DAY_BITS = 2**HOURS_PER_DAY - 1
 HOUR_BITS = "bit_or(shiftleft(1, local_hour))"
 
 
-def each_hour(template: str, separator: str = ", ", first: int = 0) -> str:
-    """A SQL ``template`` written out for each ``{hour}`` of the day from ``first`` on.
-
-    Spark compiles such expressions, whereas it interprets the lambdas of its array functions.
-    """
-    return separator.join(template.format(hour=hour) for hour in range(first, HOURS_PER_DAY))
-
-
 def per_hour(template: str) -> Column:
-    """An array of a SQL expression for each ``{hour}``."""
-    return F.expr(f"array({each_hour(template)})")
-
+    """An array of a SQL aggregate for each ``{hour}`` of the day."""
+    return F.expr(f"array({', '.join(template.format(hour=h) for h in range(HOURS_PER_DAY))})")
 
-def lowest_bit(bits: str) -> str:
-    """SQL for the position of the lowest bit that is set, such as the first of a day's hours."""
-    return f"bit_count((({bits}) & -({bits})) - 1)"
 
-
-def day_profiles(readings: DataFrame) -> DataFrame:
+def day_profiles(readings: DataFrame, *measures: Column) -> DataFrame:
     """``plant_id``, ``local_date`` and ``wh``: the 24 plant-hours, null where none was reported.
 
     Values are whole watt-hours. Those are as exact as decimals and several times faster to add,
     and a 64-bit hour holds nine million TWh. Readings without a date or an hour are ignored.
+    Further ``measures`` of the day may use each reading's ``reading_wh``.
     """
     timed = readings.where(IS_TIMED).selectExpr("*", f"{READING_WH} AS reading_wh")
     hourly_sums = per_hour("sum(reading_wh) FILTER (WHERE local_hour = {hour})")
-    return timed.groupBy("plant_id", "local_date").agg(hourly_sums.alias("wh"))
+    return timed.groupBy("plant_id", "local_date").agg(hourly_sums.alias("wh"), *measures)
 
 
 def reported_hours(readings: DataFrame) -> DataFrame:
@@ -52,36 +42,23 @@ def reported_hours(readings: DataFrame) -> DataFrame:
     return days.agg(F.expr(f"{HOUR_BITS} AS hour_bits"), F.expr("max(local_hour) AS last_hour"))
 
 
-def _stretches(profiles: DataFrame, level: str) -> DataFrame:
-    """Each day cut where its level changes, as ``begin``, ``n_hours`` and a non-null ``level``."""
-    cut = "shiftleft(int(NOT levels[{hour}] <=> levels[{hour} - 1]), {hour})"
-    both_midnights = 1 + 2**HOURS_PER_DAY
-    return (
-        profiles.withColumn("levels", per_hour(level))
-        .selectExpr("*", f"{both_midnights} | {each_hour(cut, ' | ', first=1)} AS cuts")
-        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS begin")
-        .where("bit_get(cuts, begin) = 1 AND levels[begin] IS NOT NULL")
-        .selectExpr(
-            *profiles.columns,
-            "begin",
-            f"1 + {lowest_bit('shiftright(cuts, begin + 1)')} AS n_hours",
-            "levels[begin] AS level",
-        )
-    )
-
-
-def hourly_runs(profiles: DataFrame, level: str, min_hours: int) -> DataFrame:
-    """Maximal runs of consecutive hours at the same level that last at least ``min_hours``.
+def _stretches(profiles: DataFrame, level_of: Callable[[str], str], min_hours: int) -> DataFrame:
+    """A day's stretches at one level: at least all that last ``min_hours`` or touch a midnight."""
+    last_hour = HOURS_PER_DAY - 1
 
-    ``level`` is SQL for the level of ``wh[{hour}]``, null if that hour can be in no run. A missing
-    hour ends a run. Each day is cut into stretches on its own; only those that are long enough or
-    touch midnight are shuffled and stitched to their neighbours.
+    def is_level_at(hour: str) -> str:
+        return f"({level_of(f'get(wh, {hour})')} <=> level)"
 
-    Returns ``plant_id``, ``start_date``, ``start_hour``, ``n_hours``, ``level`` and summed ``wh``.
-    """
-    stretches = (
-        _stretches(profiles, level)
-        .where(f"begin = 0 OR begin + n_hours = {HOURS_PER_DAY} OR n_hours >= {min_hours}")
+    rest = f"slice(wh, begin + 1, {HOURS_PER_DAY})"
+    stays_level = f"array_append(transform({rest}, hour -> {level_of('hour')} <=> level), false)"
+    length = f"IF({is_level_at('begin + 1')}, int(array_position({stays_level}, false)) - 1, 1)"
+    # One look ahead rules out nearly every hour before a stretch has to be measured.
+    may_count = f"begin = 0 OR {is_level_at(f'least(begin + {min_hours - 1}, {last_hour})')}"
+    return (
+        profiles.selectExpr("*", "posexplode_outer(wh) AS (begin, begin_wh)")
+        .selectExpr("*", f"{level_of('begin_wh')} AS level")
+        .where(f"level IS NOT NULL AND NOT {is_level_at('begin - 1')} AND ({may_count})")
+        .withColumn("n_hours", F.expr(length))
         .withColumn("first_hour", hour_number("local_date", "begin"))
         .selectExpr(
             "plant_id",
@@ -91,6 +68,18 @@ def hourly_runs(profiles: DataFrame, level: str, min_hours: int) -> DataFrame:
             "aggregate(slice(wh, begin + 1, n_hours), 0L, (total, hour) -> total + hour) AS wh",
         )
     )
+
+
+def hourly_runs(profiles: DataFrame, level_of: Callable[[str], str], min_hours: int) -> DataFrame:
+    """Maximal runs of consecutive hours at the same level that last at least ``min_hours``.
+
+    ``level_of`` gives the SQL for a plant-hour's level, null if it can be in no run. A missing
+    hour ends a run. Each day is cut into stretches on its own; only those that can matter are
+    shuffled and stitched to their neighbours.
+
+    Returns ``plant_id``, ``start_date``, ``start_hour``, ``n_hours``, ``level`` and summed ``wh``.
+    """
+    stretches = _stretches(profiles, level_of, min_hours)
     in_time_order = "OVER (PARTITION BY plant_id ORDER BY first_hour)"
     adjoins = f"lag(first_hour + n_hours) {in_time_order} = first_hour"
     continues = f"{adjoins} AND lag(level) {in_time_order} = level"

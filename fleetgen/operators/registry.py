@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.energy import rounded_gwh, sum_readings
-from fleetgen.operators.feed import typed_rows
+from fleetgen.functions.parsing import plant_id_in_name
 from fleetgen.operators.graph import follow_chains
 from fleetgen.operators.joins import fits_broadcast
 from fleetgen.operators.rollup import IS_OWNED, owned_days, plant_days, registered, sold_plants
@@ -39,8 +39,12 @@ def unregistered_ids(
         F.min("local_date").alias("first_date"),
         F.max("local_date").alias("last_date"),
     )
-    n_delivered = F.count("plant_id").alias("n_delivered")
-    delivered = typed_rows(feed_rows).groupBy("plant_id").agg(n_delivered).where("n_delivered > 0")
+    delivered = (
+        feed_rows.select(plant_id_in_name("power_plant_name").alias("plant_id"))
+        .groupBy("plant_id")
+        .agg(F.count("plant_id").alias("n_delivered"))
+        .where("n_delivered > 0")
+    )
     retired = id_changes.selectExpr("old_plant_id AS plant_id", "true AS is_retired")
     return (
         stored.join(delivered, "plant_id", "full")
@@ -50,6 +54,22 @@ def unregistered_ids(
     )
 
 
+def market_names(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
+    """Every name that the market has delivered, with its id, the registry's name and its dates.
+
+    A name without a readable id has a null ``plant_id``; those are the names that reject a day.
+    """
+    names = feed_rows.groupBy("power_plant_name").agg(
+        F.min("request_date").alias("first_date"),
+        F.max("request_date").alias("last_date"),
+        F.count("*").alias("n_rows"),
+    )
+    identified = names.withColumn("plant_id", plant_id_in_name("power_plant_name"))
+    return identified.join(plants, "plant_id", "left").select(
+        "plant_id", "power_plant_name", "plant_name", "first_date", "last_date", "n_rows"
+    )
+
+
 def ownership_cut(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """For each sold plant, the readings that the sale keeps in the reports and those it removes."""
     sold = sold_plants(plants)

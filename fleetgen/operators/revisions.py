@@ -12,11 +12,6 @@ def outside_slots(readings: DataFrame, others: DataFrame) -> DataFrame:
     return readings.join(others.select(*SLOT).distinct(), SLOT, "left_anti")
 
 
-def replace_slots(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let the incoming rows of each slot replace all of its stored rows."""
-    return outside_slots(stored, incoming).unionByName(incoming)
-
-
 def restatements(stored: DataFrame, delivered: DataFrame, plants: DataFrame) -> DataFrame:
     """The registered plants' days whose row count or sum differs between the two sets of rows."""
     before = plant_days(stored).toDF(*PLANT_DAY, "n_stored", "stored_mwh")

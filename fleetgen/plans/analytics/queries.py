@@ -64,6 +64,12 @@ def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(operations.outage_spells(data.readings, data.plants))
 
 
+def plant_running_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of its hours each plant ran in a year, and the power it drew while standing."""
+    data = Dataset(spark, data_dir)
+    return with_doubles(operations.running_hours(data.readings, data.plants))
+
+
 def daily_shape_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical day of each fuel in each month of the year, hour by hour."""
     data = Dataset(spark, data_dir)

@@ -49,6 +49,11 @@ def top_fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(headline.top_fuel(*_rolled_up(spark, data_dir)))
 
 
+def capacity_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stands behind the installed capacity: per fuel, with the unrated and the sold plants."""
+    return with_doubles(headline.capacity_by_fuel(Dataset(spark, data_dir).plants))
+
+
 def year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years the history covers in full, with the titles of the annual columns."""
     data = Dataset(spark, data_dir)

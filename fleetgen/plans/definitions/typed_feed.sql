@@ -7,6 +7,7 @@ FROM (
     SELECT
         request_date,
         attempt,
+        power_plant_name,
         try_cast(regexp_extract(date_text, '^\d{4}-\d\d-\d\d') AS DATE) AS local_date,
         CASE WHEN regexp_full_match(hour_text, '\d|([01]\d|2[0-3])(:00)?')
             THEN split_part(hour_text, ':', 1)::INT END AS local_hour,

@@ -43,6 +43,12 @@ def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(feed.accepted_rows(data.feed_rows, grades, data.plants))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next call brought after each kind of failure, to tell which are worth retrying."""
+    data = Dataset(spark, data_dir)
+    return feed.retry_outcomes(data.fetch_attempts, data.feed_rows, data.plants)
+
+
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's defects, including the unreadable values that ingest stores as zero."""
     data = Dataset(spark, data_dir)

@@ -159,6 +159,6 @@ def export_history_csv(spark: SparkSession, data_dir: str, output: str | None =
         F.count_if(F.col("local_hour").isNull()).alias("n_no_hour"),
         F.min("local_date").alias("first_date"),
         F.max("local_date").alias("last_date"),
-        F.sum("production_mwh").alias("production_mwh"),
+        sum_readings().alias("production_mwh"),
     )
     return with_doubles(totals)

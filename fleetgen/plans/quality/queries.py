@@ -69,5 +69,6 @@ def approx_reported_hours(spark: SparkSession, data_dir: str, output: str | None
     """Store a sketch per month, and estimate distinct ids and plant-hours of any span from them."""
     readings = Dataset(spark, data_dir).readings
     store = Workspace.at(spark, output).report_set("sketches", "parquet")
-    store.publish({"months": lambda: Report(sketches.monthly_sketches(readings))})
+    months = Report(sketches.monthly_sketches(readings), "Mergeable sketches of each month.")
+    store.publish({"months": lambda: months})
     return sketches.estimate_spans(store.read("months"))

@@ -15,6 +15,12 @@ def unregistered_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(ids)
 
 
+def market_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names under which the market has reported each id, to spot renamed and mistaken plants."""
+    data = Dataset(spark, data_dir)
+    return registry.market_names(data.feed_rows, data.plants)
+
+
 def ownership_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sold plant, the output that the ownership cut keeps and the output it removes."""
     data = Dataset(spark, data_dir)

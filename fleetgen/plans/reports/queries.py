@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
 from fleetgen.jobs import publish
-from fleetgen.operators import reconciliation, reports
+from fleetgen.operators import gap_breakdown, reconciliation, reports
 from fleetgen.operators.registry import check_registry
 from fleetgen.operators.rollup import plant_months, with_plant_attributes
 from fleetgen.session import materialize
@@ -42,9 +42,10 @@ def fuel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def by_plant_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the analysts' main table as CSV, by month and plant name, and return its rows."""
     data = Dataset(spark, data_dir)
-    report = publish.by_plant_report(reports.by_plant(_monthly(data), data.plants))
-    Workspace.at(spark, output).report_set("by_plant", "csv").publish({"by_plant": lambda: report})
-    return with_doubles(report.rows)
+    rows = reports.by_plant(_monthly(data), data.plants)
+    target = Workspace.at(spark, output).report_set("by_plant", "csv")
+    target.publish({"by_plant": lambda: publish.by_plant_report(rows)})
+    return with_doubles(rows)
 
 
 def plant_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def publish_reports(
             total.cast("double").alias("total_mwh"),
         )
 
-    return reduce(DataFrame.unionByName, map(control_totals, target.names()))
+    return reduce(DataFrame.unionByName, map(control_totals, target.guide()))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +124,14 @@ def reconcile_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(compared)
 
 
+def reported_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each difference spikes, retired ids and missing hours account for."""
+    data = Dataset(spark, data_dir)
+    compared = reconciliation.reconcile_fleet(_monthly(data), data.plants, data.annual_reports)
+    causes = gap_breakdown.known_causes(data.readings, data.plants, data.plant_id_changes)
+    return with_doubles(gap_breakdown.break_down(compared, causes))
+
+
 def company_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metered against published GWh per company, to trace a difference to where it arises."""
     data = Dataset(spark, data_dir)

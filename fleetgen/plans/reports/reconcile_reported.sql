@@ -1,12 +1,3 @@
-WITH compared AS (
-    SELECT year, fuel_type, reported, coalesce(gwh, 0) AS ours, ours - reported AS diff
-    FROM (SELECT year, fuel_type, sum(reported_gwh) AS reported FROM published_totals GROUP BY ALL)
-    LEFT JOIN (
-        SELECT year, fuel_type, round_even(sum(mwh) * 0.001, 1) AS gwh
-        FROM registered_months
-        GROUP BY ALL
-    ) USING (year, fuel_type)
-)
 SELECT
     year,
     fuel_type,
@@ -20,4 +11,4 @@ SELECT
         WHEN abs(diff) < 10 THEN 'match'
         ELSE 'unflagged'
     END AS band
-FROM compared
+FROM fuel_differences

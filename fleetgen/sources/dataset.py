@@ -6,24 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetgen import schemas
+from fleetgen.frames import literal_frame
 from fleetgen.sources import files
+from fleetgen.sources.landing import LandingZone
+
+# The formats that a table may come in, in order of preference, with their reader options.
+_FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    Tables that people keep by hand, such as the registry, may be ``<name>.csv``, with the columns
+    in the declared order, or ``<name>.json``. With ``landing``, the feed is read from that landing
+    zone instead.
+    """
 
     spark: SparkSession
     folder: str
+    landing: str | None = None
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def path(self, table: str, file_format: str = "parquet") -> str:
+        return f"{self.folder}/{table}.{file_format}"
 
-    def has(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+    def format_of(self, table: str) -> str | None:
+        """The format in which the folder holds a table, if it does."""
+        return next((f for f in _FORMATS if files.exists(self.spark, self.path(table, f))), None)
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str, schema: StructType, optional: bool = False) -> DataFrame:
+        if file_format := self.format_of(table):
+            path = self.path(table, file_format)
+            return self.spark.read.load(path, file_format, schema, **_FORMATS[file_format])
+        if optional and files.exists(self.spark, str(self.folder)):
+            return literal_frame(self.spark, [], schema)
+        raise FileNotFoundError(f"There is no table {table!r} in {self.folder}")
 
     @property
     def readings(self) -> DataFrame:
@@ -33,17 +54,21 @@ class Dataset:
     @property
     def feed_rows(self) -> DataFrame:
         """The rows of the market's daily responses, as text."""
+        if self.landing:
+            return LandingZone(self.spark, self.landing).rows()
         return self._read("feed_rows", schemas.FEED_ROWS)
 
     @property
     def fetch_attempts(self) -> DataFrame:
         """One record per call to the market, written after the call's rows."""
+        if self.landing:
+            return LandingZone(self.spark, self.landing).attempts()
         return self._read("fetch_attempts", schemas.FETCH_ATTEMPTS)
 
     @property
     def fetch_log(self) -> DataFrame:
-        """The problem days that earlier runs left."""
-        return self._read("fetch_log", schemas.FETCH_LOG)
+        """The problem days that earlier runs left, if any."""
+        return self._read("fetch_log", schemas.FETCH_LOG, optional=True)
 
     @property
     def history_lines(self) -> DataFrame:
@@ -57,10 +82,10 @@ class Dataset:
 
     @property
     def annual_reports(self) -> DataFrame:
-        """Each company's published net output by year and fuel."""
-        return self._read("annual_reports", schemas.ANNUAL_REPORTS)
+        """Each company's published net output by year and fuel, if any."""
+        return self._read("annual_reports", schemas.ANNUAL_REPORTS, optional=True)
 
     @property
     def plant_id_changes(self) -> DataFrame:
-        """The ids that the market retired, with their successors."""
-        return self._read("plant_id_changes", schemas.PLANT_ID_CHANGES)
+        """The ids that the market retired, if any, with their successors."""
+        return self._read("plant_id_changes", schemas.PLANT_ID_CHANGES, optional=True)

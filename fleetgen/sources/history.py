@@ -66,9 +66,9 @@ class History(Table):
         return self.read(months_of(days)).where(in_days("local_date", days))
 
     def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``days``. Only their months are written again."""
+        """In one step, drop the rows of ``days`` and add ``rows``. Other months are not rewritten."""
         months = months_of(days)
         other_days = self.read(months).where(~in_days("local_date", days))
-        draft = self.stage(other_days.unionByName(self.clustered(rows)))
+        draft = self.stage(other_days.unionByName(rows))
         rewritten = sorted({*self.progress.get("rewritten_months", ()), *months})
         self.commit(draft, replacing=months, rewritten_months=rewritten)

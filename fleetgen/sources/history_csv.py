@@ -2,10 +2,10 @@
 
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgen.frames import literal_frame
+from fleetgen.frames import evaluated_once, literal_frame
 from fleetgen.functions.parsing import mwh_or_zero, parse_date, parse_hour, parse_id
 from fleetgen.schemas import DATE, INT, LONG, READING_MWH, READINGS, STRING, record
 from fleetgen.sources import files
@@ -15,13 +15,12 @@ from fleetgen.sources.editions import Editions
 EXCHANGE_RECORD = record(date=DATE, hour=INT, pp_id=LONG, production_mwh=READING_MWH)
 LINES = record(source_file=STRING, line_text=STRING)
 
-_FIELDS_AS_TEXT = record(**dict.fromkeys(EXCHANGE_RECORD.names, STRING))
+# The CSV reader's own decimal parser is twice as slow as a cast, so values are read as text.
+_EXPORT_AS_READ = record(date=DATE, hour=INT, pp_id=LONG, production_mwh=STRING)
 
 # Line formats. A field is any mix of plain text and closed quotes, which may hold commas.
 _FIELD = r'(?:[^,"]++|"[^"]*+")*+'
 _FOUR_FIELDS = "^" + ",".join([_FIELD] * len(EXCHANGE_RECORD)) + r"\z"
-_TITLES = ",".join(f'(?:{name}|"{name}")' for name in EXCHANGE_RECORD.names)
-_HEADER = "^\N{BYTE ORDER MARK}?" + _TITLES + r"\z"
 
 
 class LineOutcome(StrEnum):
@@ -46,12 +45,13 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     current = editions.current()
     if current is None:
         return literal_frame(spark, [], READINGS)
-    records = read_csv(spark, f"{editions.folder(current.name)}/csv", EXCHANGE_RECORD)
-    return records.toDF(*READINGS.names)
+    records = read_csv(spark, f"{editions.folder(current.name)}/csv", _EXPORT_AS_READ)
+    typed = records.withColumn("production_mwh", F.col("production_mwh").cast(READING_MWH))
+    return typed.toDF(*READINGS.names)
 
 
 def write_lines(history_lines: DataFrame, folder: str) -> None:
-    """Lay stored lines out as text, one folder per export. A large export stays in several parts."""
+    """Lay stored lines out as text, one folder per export. A large export stays in parts."""
     ordered = history_lines.sortWithinPartitions("file_name", "line_no")
     ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
@@ -69,46 +69,48 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("source_file"), "line_text")
 
 
+def _fields(text: Column) -> Column:
+    """A line's fields without their quotes; null if it has quotes that do not form four fields."""
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(as_written, lambda field: F.regexp_replace(field, '^"(.*)"$', "$1"))
+    plain = F.split(text, ",", len(EXCHANGE_RECORD) + 1)
+    return F.when(~text.contains('"'), plain).when(text.rlike(_FOUR_FIELDS), unquoted)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` its reading, its outcome and, if quarantined, the reason.
 
     Empty lines and headers are skipped. A record needs four fields, a date and a plant id; an
     unreadable hour becomes null and an unreadable value 0, as in the feed.
     """
-    text = F.rtrim("line_text", F.lit("\r"))
-    split = lines.withColumns(
+    text = F.btrim("line_text", F.lit("\N{BYTE ORDER MARK}\r"))
+    typed = lines.withColumn("fields", evaluated_once(_fields(text))).withColumns(
         {
-            "fields": F.from_csv(text, _FIELDS_AS_TEXT.simpleString(), {"escape": '"'}),
-            "is_record": (text != "") & ~text.rlike(_HEADER),
-            "has_four_fields": text.rlike(_FOUR_FIELDS),
+            "is_skipped": F.col("fields").isin(F.lit([""]), F.lit(EXCHANGE_RECORD.names)),
+            "local_date": parse_date("get(fields, 0)"),
+            "local_hour": parse_hour("get(fields, 1)"),
+            "plant_id": parse_id("get(fields, 2)"),
+            "production_mwh": mwh_or_zero("get(fields, 3)"),
         }
     )
-    typed = split.withColumns(
-        {
-            "local_date": parse_date("fields.date"),
-            "local_hour": parse_hour("fields.hour"),
-            "plant_id": parse_id("fields.pp_id"),
-            "production_mwh": mwh_or_zero("fields.production_mwh"),
-        }
-    )
-    reason = (
-        F.when(~F.col("is_record"), None)
-        .when(~F.col("has_four_fields"), "not four fields with closed quotes")
-        .when(F.col("local_date").isNull(), "no valid date")
-        .when(F.col("plant_id").isNull(), "no valid plant id")
-    )
-    outcome = (
-        F.when(~F.col("is_record"), LineOutcome.SKIPPED.value)
-        .when(F.col("reason").isNull(), LineOutcome.LOADED.value)
-        .otherwise(LineOutcome.QUARANTINED.value)
-    )
-    judged = typed.withColumn("reason", reason).withColumn("outcome", outcome)
+    reason = """CASE
+        WHEN is_skipped THEN NULL
+        WHEN NOT array_size(fields) <=> 4 THEN 'not four fields with closed quotes'
+        WHEN local_date IS NULL THEN 'no valid date'
+        WHEN plant_id IS NULL THEN 'no valid plant id'
+    END"""
+    outcome = f"""CASE
+        WHEN is_skipped THEN '{LineOutcome.SKIPPED}'
+        WHEN reason IS NULL THEN '{LineOutcome.LOADED}'
+        ELSE '{LineOutcome.QUARANTINED}'
+    END"""
+    judged = typed.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
     return judged.select(*lines.columns, *READINGS.names, "outcome", "reason")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("outcome") == LineOutcome.LOADED.value)
+    return parsed.where(f"outcome = '{LineOutcome.LOADED}'")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("outcome") == LineOutcome.QUARANTINED.value)
+    return parsed.where(f"outcome = '{LineOutcome.QUARANTINED}'")

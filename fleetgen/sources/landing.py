@@ -5,6 +5,7 @@ So each call also leaves an attempt record, after its rows.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS
 from fleetgen.settings import RunCalendar
 from fleetgen.sources import files
 
+# The columns of a response as the market spells them, and the feed columns that they land in.
+RESPONSE_COLUMNS = {
+    "date": "date_text",
+    "hour": "hour_text",
+    "powerPlantName": "power_plant_name",
+    "total": "total_text",
+}
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -26,6 +35,23 @@ class LandingZone:
     spark: SparkSession
     folder: str
 
+    def land_response(self, day: date, attempt: int, response: DataFrame) -> None:
+        """Land what one call returned, under the market's own column names.
+
+        ``attempt`` must be higher than that of any earlier call for the day, finished or not.
+        """
+        texts = [
+            (F.col(name) if name in response.columns else F.lit(None)).cast("string")
+            for name in RESPONSE_COLUMNS
+        ]
+        rows = response.select(F.lit(day), F.lit(attempt), *texts)
+        self.land_rows(rows.toDF("request_date", "attempt", *RESPONSE_COLUMNS.values()))
+        self._record(day, attempt, None, response.columns)
+
+    def land_error(self, day: date, attempt: int, error: str) -> None:
+        """Record a call that raised."""
+        self._record(day, attempt, error, None)
+
     def land_rows(self, feed_rows: DataFrame) -> None:
         """Add response rows. They arrive day by day, so they are written without a shuffle."""
         self._land(feed_rows, "rows")
@@ -52,6 +78,9 @@ class LandingZone:
         records = reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
         return records.withColumn("request_date", day.cast("date"))
 
+    def _record(self, *fields: object) -> None:
+        self.land_attempts(literal_frame(self.spark, [fields], FETCH_ATTEMPTS))
+
     def _land(self, records: DataFrame, kind: str) -> None:
         records.write.mode("append").partitionBy("request_date").json(f"{self.folder}/{kind}")
 

@@ -16,9 +16,13 @@ FILE_FORMATS = ("parquet", "csv")
 
 @dataclass(frozen=True)
 class Report:
-    """Rows in report order. ``headings`` picks the columns to write and gives their titles."""
+    """Rows in report order, and a line ``about`` them for the guide.
+
+    ``headings`` picks the columns to write and gives their titles.
+    """
 
     rows: DataFrame
+    about: str
     headings: Mapping[str, str] | None = None
 
     @property
@@ -51,10 +55,11 @@ class ReportSet:
         written = dict(zip(builders, side_by_side(self.spark, writes), strict=True))
         self._editions.publish(draft, {"format": self._file_format, "reports": written})
 
-    def names(self) -> list[str]:
-        """The reports of the current edition."""
+    def guide(self) -> dict[str, str]:
+        """The names of the current edition's reports, each with what it holds."""
         current = self._editions.current()
-        return list(current.manifest["reports"]) if current else []
+        reports = current.manifest["reports"] if current else {}
+        return {name: entry["about"] for name, entry in reports.items()}
 
     def folder(self, name: str) -> str:
         """Where the current edition keeps a report's files."""
@@ -76,7 +81,8 @@ class ReportSet:
             write_csv(titled, folder)
         else:
             titled.write.parquet(folder)
-        return {"schema": titled.schema.jsonValue(), "columns": report.columns}
+        schema = titled.schema.jsonValue()
+        return {"about": report.about, "columns": report.columns, "schema": schema}
 
     def _locate(self, name: str) -> tuple[str, dict]:
         current = self._editions.current()

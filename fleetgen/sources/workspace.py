@@ -53,8 +53,8 @@ class Workspace:
     def open_history(self, data: Dataset, copy: bool = False) -> History:
         """The history. A new one starts with the dataset's readings, in place or as a ``copy``."""
         history = self.history
-        if not history.exists() and data.has("readings"):
-            if copy:
+        if not history.exists() and (file_format := data.format_of("readings")):
+            if copy or file_format != "parquet":
                 history.append(with_origin(data.readings, Origin.OPENING))
             else:
                 history.open_with(data.path("readings"))
@@ -63,6 +63,6 @@ class Workspace:
     def open_log(self, data: Dataset) -> FetchLog:
         """The problem-day log. A new one starts with the dataset's entries."""
         log = self.log
-        if not log.exists() and data.has("fetch_log"):
+        if not log.exists() and data.format_of("fetch_log"):
             log.write(data.fetch_log)
         return log
