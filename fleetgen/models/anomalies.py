@@ -3,12 +3,12 @@
 A calm day slows every wind farm of a province and is nothing to report. So a plant is expected at
 the median of its recent days, moved by as much of its neighbours' change as it usually shares.
 Neighbours are the other plants of the same fuel and location; they enter through their group's
-sum, so no pairs of plants are formed.
+aggregates, so no pairs of plants are formed.
 """
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_TIMED
@@ -20,7 +20,7 @@ from fleetgen.session import materialize
 RECENT_DAYS = 28
 MIN_RECENT_DAYS = 7
 
-# Shorter days say more about the feed than about the plant, and are left to the completeness checks.
+# Shorter days say more about the feed than about the plant. The completeness checks cover them.
 MIN_HOURS = 18
 
 # A plant's usual error is this quantile of its absolute errors, scaled to a standard deviation.
@@ -29,54 +29,59 @@ _ERROR_QUANTILE_IN_SIGMAS = NormalDist().inv_cdf((1 + _ERROR_QUANTILE) / 2)
 _LEAST_RELATIVE_ERROR = 0.02
 
 _NEIGHBOURHOOD = ["local_date", "fuel_type", "plant_location"]
-
-
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+_OVER_PLANT = "OVER (PARTITION BY plant_id)"
 
 
 def _against_own_past(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each day's ``mean_mw``, the ``recent_mw`` before it, and the plant's ``scale_mw``."""
+    """Each day's ``mean_mw``, the ``recent_mw`` before it and the ``change`` in ``scale_mw``."""
     days = plant_days(readings.where(IS_TIMED), F.expr(f"bit_count({HOUR_BITS}) AS n_hours"))
-    plant = Window.partitionBy("plant_id")
-    recent_days = plant.orderBy("local_date").rowsBetween(-RECENT_DAYS, -1)
-    mean_mw = F.col("mean_mw")
+    frame = f"ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING"
+    recent = f"collect_list(mean_mw) OVER (PARTITION BY plant_id ORDER BY local_date {frame})"
     return (
-        owned_days(days.where(F.col("n_hours") >= MIN_HOURS), plants, "fuel_type", "plant_location")
-        .withColumn("mean_mw", F.col("production_mwh").cast("double") / F.col("n_hours"))
-        .withColumn("recent", F.sort_array(F.collect_list(mean_mw).over(recent_days)))
-        .withColumn("scale_mw", F.median(F.when(mean_mw > 0, mean_mw)).over(plant))
-        .where((F.size("recent") >= MIN_RECENT_DAYS) & F.col("scale_mw").isNotNull())
-        .withColumn("recent_mw", F.get("recent", (F.size("recent") / 2).cast("int")))
-        .select("plant_id", *_NEIGHBOURHOOD, "mean_mw", "recent_mw", "scale_mw")
+        owned_days(days.where(f"n_hours >= {MIN_HOURS}"), plants, "fuel_type", "plant_location")
+        .selectExpr("*", "double(production_mwh) / n_hours AS mean_mw")
+        .selectExpr("*", f"median(IF(mean_mw > 0, mean_mw, NULL)) {_OVER_PLANT} AS scale_mw")
+        .selectExpr("*", f"{recent} AS recent")
+        .where(f"size(recent) >= {MIN_RECENT_DAYS} AND scale_mw IS NOT NULL")
+        .selectExpr("*", "sort_array(recent)[size(recent) div 2] AS recent_mw")
+        .selectExpr("*", "greatest(-1, least(1, (mean_mw - recent_mw) / scale_mw)) AS change")
+        .select("plant_id", *_NEIGHBOURHOOD, "mean_mw", "recent_mw", "scale_mw", "change")
+    )
+
+
+def _with_nearby_change(days: DataFrame) -> DataFrame:
+    """The group's mean change leaves out its two extremes, so one fault does not taint the rest."""
+    groups = days.groupBy(*_NEIGHBOURHOOD).agg(
+        F.expr("count(*) - 1 AS n_neighbours"),
+        F.expr("sum(change) AS sum"),
+        F.expr("min(change) + max(change) AS extremes"),
     )
+    nearby_change = """CASE n_neighbours
+        WHEN 0 THEN 0
+        WHEN 1 THEN sum - change
+        ELSE (sum - extremes) / (n_neighbours - 1)
+    END"""
+    placed = days.join(groups, _NEIGHBOURHOOD, "left").fillna(0, "n_neighbours")
+    return placed.selectExpr(*days.columns, "n_neighbours", f"{nearby_change} AS nearby")
 
 
 def score_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Every judged plant-day with its ``expected_mw`` and a signed ``score`` in usual errors."""
-    days = materialize(_against_own_past(readings, plants))
-    scale = F.col("scale_mw")
-    # Clamped, so that one plant's spike does not make its neighbours look wrong.
-    change = _clamp((F.col("mean_mw") - F.col("recent_mw")) / scale, -1.0, 1.0)
-    groups = days.groupBy(*_NEIGHBOURHOOD).agg(F.sum(change).alias("sum"), F.count("*").alias("n"))
-
-    plant, nearby = Window.partitionBy("plant_id"), F.col("nearby_change")
-    shared = F.try_divide(F.sum(change * nearby).over(plant), F.sum(nearby * nearby).over(plant))
-    error = F.col("mean_mw") - F.col("expected_mw")
-    usual_error = F.percentile(F.abs(error), _ERROR_QUANTILE).over(plant) / _ERROR_QUANTILE_IN_SIGMAS
+    slope = f"try_divide(sum(change * nearby) {_OVER_PLANT}, sum(nearby * nearby) {_OVER_PLANT})"
+    large_error = f"percentile(abs(error), {_ERROR_QUANTILE}) {_OVER_PLANT}"
+    usual_error = f"{large_error} / {_ERROR_QUANTILE_IN_SIGMAS}"
     return (
-        days.join(groups, _NEIGHBOURHOOD, "left")
-        .withColumn("n_neighbours", F.zeroifnull(F.col("n") - 1))
-        .withColumn("nearby_change", F.zeroifnull(F.try_divide(F.col("sum") - change, "n_neighbours")))
-        .withColumn("shared", F.zeroifnull(shared))
-        .withColumn("expected_mw", F.col("recent_mw") + _clamp(F.col("shared"), 0, 1) * nearby * scale)
-        .withColumn("score", error / F.greatest(usual_error, scale * _LEAST_RELATIVE_ERROR))
+        _with_nearby_change(materialize(_against_own_past(readings, plants)))
+        .selectExpr("*", f"least(1, greatest(0, {slope})) AS shared")
+        .selectExpr("*", "recent_mw + shared * nearby * scale_mw AS expected_mw")
+        .selectExpr("*", "mean_mw - expected_mw AS error")
+        .selectExpr("*", f"greatest({usual_error}, scale_mw * {_LEAST_RELATIVE_ERROR}) AS usual")
+        .selectExpr("*", "error / usual AS score")
         .select("plant_id", "local_date", "mean_mw", "expected_mw", "n_neighbours", "score")
     )
 
 
 def anomalous_days(readings: DataFrame, plants: DataFrame, min_score: float = 4.0) -> DataFrame:
     """The days at least ``min_score`` usual errors off, with ``review_rank`` 1 for the furthest."""
-    departure = F.abs(F.col("score"))
-    flagged = score_days(readings, plants).where(departure >= min_score)
-    return number_rows(materialize(flagged), [departure.desc(), "plant_id", "local_date"], "review_rank")
+    flagged = materialize(score_days(readings, plants).where(f"abs(score) >= {min_score}"))
+    return number_rows(flagged, [F.abs("score").desc(), "plant_id", "local_date"], "review_rank")

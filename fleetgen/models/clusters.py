@@ -33,8 +33,9 @@ def cluster_profiles(readings: DataFrame, n_clusters: int = 5, seed: int = 0) ->
     if profiles.isEmpty():
         return literal_frame(readings.sparkSession, [], _CLUSTERS)
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, predictionCol="cluster_no").fit(points)
-    assigned = model.transform(points)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_no")
+    assigned = k_means.fit(points).transform(points)
     one_mean_per_cluster = assigned.groupBy("cluster_no").agg(
         per_hour("avg(shares[{hour}])").alias("mean")
     )

@@ -7,21 +7,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "readings",
-    "feed_rows",
-    "fetch_attempts",
-    "fetch_log",
-    "history_lines",
-    "plants",
-    "annual_reports",
-    "plant_id_changes",
-)
+from tests.rows import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)

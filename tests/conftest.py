@@ -3,11 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from fleetgen.operators.joins import BROADCAST_LIMIT_SETTING
 from fleetgen.session import build_session
+from fleetgen.sources.workspace import Workspace
+from tests import fleets
+from tests.rows import write_tables
 
+pytest.register_assert_rewrite("tests.comparison")
 
-@pytest.fixture(scope="session")
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    """One session for all tests. As on a cluster, a task that fails is tried again."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
@@ -16,13 +23,62 @@ def spark(tmp_path_factory):
         # Far from the market's own zone, so that a date that passes through a timestamp shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Plan small tables like huge ones: nothing fits a broadcast and no partitions are merged."""
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    return Workspace(spark, str(tmp_path / "output"))
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample fleets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def worked_fleet(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("worked"), **fleets.worked_fleet())
+
+
+@pytest.fixture(scope="session")
+def awkward_fleet(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **fleets.awkward_fleet())
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **fleets.empty_fleet())

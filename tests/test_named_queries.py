@@ -1,14 +1,30 @@
-"""Every named query against the plain SQL that states its result."""
+"""Every named query on three fleets, against the plain SQL that states its result."""
 
 import pytest
 
 from fleetgen.plans.catalog import all_queries, plain_sql
 from tests.comparison import assert_same_result, run_sql
 
-STATED = {name: query for name, query in all_queries().items() if plain_sql(query)}
+QUERIES = all_queries()
 
+pytestmark = pytest.mark.parametrize("name", QUERIES)
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_sample_fleet(spark, sample_data, name):
-    query, folder = STATED[name], str(sample_data / "sf0.001")
-    assert_same_result(query(spark, folder), run_sql(plain_sql(query), folder))
+
+def check(spark, name: str, folder: str) -> int:
+    """Run a query, compare it with its SQL if it has any, and return its number of rows."""
+    result = QUERIES[name](spark, folder).toArrow()
+    if sql := plain_sql(QUERIES[name]):
+        assert_same_result(result, run_sql(sql, folder))
+    return result.num_rows
+
+
+def test_on_the_sample_fleet(spark, sample_data, name):
+    assert check(spark, name, str(sample_data / "sf0.01")) > 0
+
+
+def test_on_an_awkward_fleet_too_large_to_broadcast(spark, awkward_fleet, as_if_huge, name):
+    check(spark, name, awkward_fleet)
+
+
+def test_on_empty_tables(spark, empty_fleet, name):
+    check(spark, name, empty_fleet)
