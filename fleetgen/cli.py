@@ -15,6 +15,7 @@ from fleetgen.jobs.csv_import import import_exports
 from fleetgen.jobs.daily_run import daily_run
 from fleetgen.jobs.dashboard import publish_dashboard
 from fleetgen.jobs.ingest import DAYS_PER_CHECKPOINT, Ingest
+from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.jobs.publish import publish_reports, wide_pivot_report
 from fleetgen.operators import backlog, feed
 from fleetgen.operators.registry import RegistryError
@@ -106,6 +107,16 @@ def dashboard(call: Invocation) -> None:
     target.read("key_metrics").show(vertical=True, truncate=False)
 
 
+def monthly(call: Invocation) -> None:
+    """Bring the stored table of plant-months up to date with the days ingested since."""
+    root = call.workspace.path("monthly")
+    table = MonthlyTable(call.spark, root, call.open_history(), call.data.plants)
+    table.refresh()
+    if call.options.sum_again:
+        table.sum_again(call.options.sum_again)
+    call.show(table.read().orderBy("period", "plant_id", ascending=[False, True]))
+
+
 def pivot(call: Invocation) -> None:
     """Publish a table with a row per month and a column for each of the named plants."""
     target, history = call.workspace.report_set("pivot"), call.open_history()
@@ -235,6 +246,8 @@ def build_parser() -> argparse.ArgumentParser:
         job(function)
     for add in map(job, (import_csv, backfill)):
         add("folder", help="CSV file, or folder of them")
+    add = job(monthly)
+    add("--sum-again", nargs="+", metavar="YYYY-MM", help="months whose stored readings changed")
     add = job(pivot)
     add("plant_names", nargs="+", metavar="PLANT", help="name in the registry")
     for function in (follow_feed, follow_readings):

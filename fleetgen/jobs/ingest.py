@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
-from fleetgen.operators.backlog import list_days, merge_log, pending_days
+from fleetgen.operators.backlog import list_days, merge_log
 from fleetgen.operators.feed import accepted_rows, grade_days
 from fleetgen.schemas import DATE, INT, LONG, STRING, record
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule, RunCalendar
@@ -33,6 +33,12 @@ def graded_days(history: History) -> DataFrame:
     return graded.withColumn("request_date", F.expr("date(request_date)"))
 
 
+def delivered_days(history: History) -> set[str]:
+    """The requested days from which rows are stored."""
+    outcomes = history.progress.get("graded_days", {})
+    return {day for day, outcome in outcomes.items() if outcome["n_kept"]}
+
+
 def ingested_rows(history: History) -> DataFrame:
     """The rows that came from the feed, each with the day it was requested for."""
     return history.read().where(Origin.FEED.matches)
@@ -52,19 +58,25 @@ class Ingest:
     rule: DayRule = DEFAULT_DAY_RULE
     before_checkpoint: Callable[[dict], None] | None = None
 
-    def delivered(self) -> set[str]:
-        """The requested days from which rows are stored."""
-        outcomes = self.history.progress.get("graded_days", {})
-        return {day for day, outcome in outcomes.items() if outcome["n_kept"]}
+    def stored_days(self, calendar: RunCalendar) -> set[str]:
+        """Days that have a reading, including all such days of the calendar.
+
+        A stored day stays stored. So only the first run scans the whole history; later ones look
+        for just the days that were absent before.
+        """
+        known = set(self.history.progress.get("stored_days", ()))
+        in_question = [day for day in calendar.days if day not in known]
+        rows = self.history.read_days(in_question) if known else self.history.read()
+        return known.union(list_days(rows))
 
-    def pending(self, calendar: RunCalendar) -> list[str]:
+    def pending(self, calendar: RunCalendar, stored: set[str] | None = None) -> list[str]:
         """The days to fetch, in order.
 
         A delivery whose rows all carry other dates leaves its own day absent. It is stored all
         the same, and must not be stored again.
         """
-        absent = list_days(pending_days(self.history.read(), calendar))
-        return sorted(set(absent) - self.delivered())
+        done = (stored or self.stored_days(calendar)) | delivered_days(self.history)
+        return [day for day in calendar.days if day not in done]
 
     def grade(self, attempts: DataFrame, feed_rows: DataFrame, days: Sequence[str]) -> list[Row]:
         """Grade and log those of ``days`` that have an attempt. Returns one grade a day, in order.
@@ -74,7 +86,8 @@ class Ingest:
         """
         is_wanted = in_days("request_date", days)
         wanted = attempts.where(is_wanted), feed_rows.where(is_wanted)
-        grades = sorted(grade_days(*wanted, self.plants, self.rule).select(*_GRADES.names).collect())
+        graded = grade_days(*wanted, self.plants, self.rule)
+        grades = sorted(graded.select(*_GRADES.names).collect())
         if grades:
             logger.info("Graded days: %s", dict(Counter(grade.status for grade in grades)))
             self.log.write(merge_log(self.log.read(), self._as_frame(grades)))
@@ -113,7 +126,8 @@ class Ingest:
         """
         if days_per_checkpoint is not None and days_per_checkpoint < 1:
             raise ValueError("days_per_checkpoint must be at least 1.")
-        days = self.pending(calendar)
+        stored = self.stored_days(calendar)
+        days = self.pending(calendar, stored)
         if unfinished := self.history.progress.get("remaining_days"):
             logger.info("Resuming an interrupted run at %s", unfinished[0])
             days = unfinished + [day for day in days if day > unfinished[-1]]
@@ -122,8 +136,9 @@ class Ingest:
         while remaining:
             group = remaining[:days_per_checkpoint]
             remaining = remaining[len(group) :]
-            remaining_days = [str(grade.request_date) for grade in remaining]
-            n_added += self.store(feed_rows, group, remaining_days=remaining_days)
+            to_do = [str(grade.request_date) for grade in remaining]
+            progress = {"remaining_days": to_do, "stored_days": sorted(stored)}
+            n_added += self.store(feed_rows, group, **progress)
         return n_added
 
     def _as_frame(self, grades: Sequence[Row]) -> DataFrame:

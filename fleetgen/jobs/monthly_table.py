@@ -1,47 +1,73 @@
 """A stored table of plant-months that follows the history without being rebuilt."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import months_of
-from fleetgen.operators.backlog import list_days
-from fleetgen.operators.rollup import plant_months
-from fleetgen.schemas import LONG, MONTHLY_MWH, STRING, record
+from fleetgen.functions.calendar import in_days
+from fleetgen.jobs.ingest import delivered_days, ingested_rows
+from fleetgen.operators.rollup import exact_months, round_months
+from fleetgen.schemas import LONG, STRING, SUMMED_MWH, record
 from fleetgen.sources.history import History
 from fleetgen.sources.table import Table
 
 _SCHEMA = record(
-    period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=MONTHLY_MWH, change_kind=STRING
+    period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH, change_kind=STRING
 )
 _KEY = ["period", "plant_id"]
-_FIGURES = "struct(n_rows, production_mwh)"
 
 
-class MonthlyTable(Table):
-    """Plant-months by year. ``change_kind`` is ``kept`` as built, or ``inserted`` or ``updated``."""
+class MonthlyTable:
+    """The plant-months of ``history``, kept under ``root``.
+
+    Sums are stored exactly and rounded when read, because adding to a rounded figure would drift
+    from a rebuild. ``change_kind`` is ``kept`` as built, and later ``inserted`` or ``updated``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _SCHEMA, "left(period, 4)")
+    def __init__(self, spark: SparkSession, root: str, history: History, plants: DataFrame):
+        self._table = Table(spark, root, _SCHEMA, "left(period, 4)")
+        self._history = history
+        self._plants = plants
 
-    def build(self, history: History, plants: DataFrame) -> None:
-        """Roll the whole history up into a new table; leave an existing one be."""
-        if not self.exists():
-            monthly = plant_months(history.read(), plants)
-            self.append(self.clustered(monthly.selectExpr("*", "'kept' AS change_kind")))
+    def read(self) -> DataFrame:
+        return round_months(self._table.read())
 
-    def refresh(self, history: History, plants: DataFrame, changed_rows: DataFrame) -> None:
-        """Merge in the plant-months that ``changed_rows``, now part of the history, have altered.
+    def refresh(self) -> None:
+        """Build the table, or merge in the days that were ingested since the last refresh.
 
-        Their months are summed again from the readings, because adding to a rounded figure would
-        drift from a rebuild. Plant-months that come out as stored are left alone, so a repeat of
-        the same refresh writes nothing.
+        The days merged are saved in the same step as the sums, so none is ever added twice.
         """
-        months = months_of(list_days(changed_rows))
-        years = {month[:4] for month in months}
-        stored = self.read(years).selectExpr(*_KEY, f"{_FIGURES} AS stored")
-        changes = (
-            plant_months(history.read(months), plants)
-            .join(stored, _KEY, "left")
-            .where(f"stored IS DISTINCT FROM {_FIGURES}")
-            .selectExpr("*", "IF(stored IS NULL, 'inserted', 'updated') AS change_kind")
-        )
-        self.upsert(changes, _KEY)
+        delivered = sorted(delivered_days(self._history))
+        if not self._table.exists():
+            months = exact_months(self._history.read(), self._plants)
+            built = self._table.clustered(months.withColumn("change_kind", F.lit("kept")))
+            self._table.commit(self._table.stage(built), merged_days=delivered)
+        elif new_days := set(delivered) - set(self._table.progress["merged_days"]):
+            new_rows = ingested_rows(self._history).where(in_days("request_date", sorted(new_days)))
+            gains = exact_months(new_rows, self._plants)
+            self._table.merge(gains, _add_gains, merged_days=delivered)
+
+    def sum_again(self, periods: Collection[str]) -> None:
+        """Redo some yyyy-MM months from their readings, after a revision, a backfill or a sale."""
+        self.refresh()
+        years = {period[:4] for period in periods}
+        readings = self._history.read([f"{period}-01" for period in periods])
+        redone = exact_months(readings, self._plants).withColumn("change_kind", F.lit("updated"))
+        others = self._table.read(years).where(~F.col("period").isin(*periods))
+        rows = self._table.clustered(others.unionByName(redone.select(*_SCHEMA.names)))
+        self._table.commit(self._table.stage(rows), replacing=years)
+
+
+def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    gained = gains.selectExpr(*_KEY, "n_rows AS n_gained", "production_mwh AS gained_mwh")
+    return stored.join(gained, _KEY, "full").selectExpr(
+        *_KEY,
+        "zeroifnull(n_rows) + zeroifnull(n_gained) AS n_rows",
+        "zeroifnull(production_mwh) + zeroifnull(gained_mwh) AS production_mwh",
+        """CASE
+            WHEN n_gained IS NULL THEN change_kind
+            WHEN n_rows IS NULL THEN 'inserted'
+            ELSE 'updated'
+        END AS change_kind""",
+    )

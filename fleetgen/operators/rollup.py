@@ -48,11 +48,11 @@ def plant_days(readings: DataFrame, *measures: Column) -> DataFrame:
 
 
 def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
-    """Aggregate dated rows that carry ``owned_to`` to plant-months, rounding ``mwh`` only once."""
+    """Aggregate dated rows that carry ``owned_to`` per id and month, without days after a sale."""
     months = (
         rows.where(IS_OWNED)
         .groupBy("plant_id", F.expr(f"{MONTH_START} AS first_day"))
-        .agg(n_rows.alias("n_rows"), F.bround(mwh, 1).cast(MONTHLY_MWH).alias("production_mwh"))
+        .agg(n_rows.alias("n_rows"), mwh.alias("production_mwh"))
     )
     return months.withColumn("period", period_of("first_day")).selectExpr(
         "year(first_day) AS year",
@@ -64,11 +64,8 @@ def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
     )
 
 
-def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each id's output per calendar month while it was owned, to 1 decimal.
-
-    Repeated and negative readings count; undated ones and those after a sale do not. A month
-    without readings has no row, and unregistered ids keep theirs.
+def exact_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Plant-months before rounding.
 
     If the sales fit a broadcast, the scan applies them and only monthly sums are shuffled.
     Otherwise they are joined to plant-days. Single readings are never shuffled.
@@ -81,6 +78,19 @@ def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return sum_owned_months(days, F.sum("n_rows"), F.sum("production_mwh"))
 
 
+def round_months(months: DataFrame) -> DataFrame:
+    return months.withColumn("production_mwh", F.bround("production_mwh", 1).cast(MONTHLY_MWH))
+
+
+def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each id's output per calendar month while it was owned, to 1 decimal.
+
+    Repeated and negative readings count; undated ones and those after a sale do not. A month
+    without readings has no row, and unregistered ids keep theirs.
+    """
+    return round_months(exact_months(readings, plants))
+
+
 def with_plant_attributes(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Plant-months with name, fuel, capacity and location, all null for unregistered ids."""
     labelled = monthly.join(plants.select("plant_id", *PLANT_ATTRIBUTES), "plant_id", "left")

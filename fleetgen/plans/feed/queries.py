@@ -21,7 +21,7 @@ def scan_landed_feed(
     zone = LandingZone(spark, Workspace.at(spark).path("landing"))
     zone.land_rows(data.feed_rows)
     zone.land_attempts(data.fetch_attempts)
-    return feed.delivery_ledger(zone.rows(calendar), zone.attempts(calendar))
+    return feed.delivery_ledger(zone.rows(calendar.days), zone.attempts(calendar.days))
 
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:

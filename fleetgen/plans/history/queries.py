@@ -123,12 +123,12 @@ def monthly_incremental_refresh(
 ) -> DataFrame:
     """Build the monthly table, ingest the pending days and merge in the plant-months they alter."""
     data, workspace = Dataset(spark, data_dir), Workspace.at(spark, output)
-    history, table = workspace.open_history(data), MonthlyTable(spark, workspace.path("monthly"))
-    table.build(history, data.plants)
-    Ingest(history, workspace.log, data.plants).run(
-        data.fetch_attempts, data.feed_rows, calendar, days_per_checkpoint=None
-    )
-    table.refresh(history, data.plants, ingested_rows(history))
+    history = workspace.open_history(data)
+    table = MonthlyTable(spark, workspace.path("monthly"), history, data.plants)
+    table.refresh()
+    ingest = Ingest(history, workspace.log, data.plants)
+    ingest.run(data.fetch_attempts, data.feed_rows, calendar, days_per_checkpoint=None)
+    table.refresh()
     return with_doubles(table.read().drop("n_rows"))
 
 

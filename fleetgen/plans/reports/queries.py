@@ -1,5 +1,6 @@
 """The monthly reports, and the comparison with what the companies published."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,14 @@ def raw_hourly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_metadata(
-    spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    calendar: RunCalendar = DEFAULT_CALENDAR,
+    notes: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """The dataset's pull date, coverage, completeness and logged problems, as field and value."""
     data = Dataset(spark, data_dir)
-    return reports.dataset_metadata(data.readings, data.plants, data.fetch_log, calendar)
+    return reports.dataset_metadata(data.readings, data.plants, data.fetch_log, calendar, notes)
 
 
 def plant_reference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def stream_ingest(
     inbox = Inbox(spark, workspace.path("inbox"), FETCH_ATTEMPTS)
     checkpoint = workspace.path("checkpoint")
     for attempts in inbox.replay(data.fetch_attempts, wave):
-        deliveries.stream_ingest(ingest, attempts, lambda: data.feed_rows, calendar, checkpoint)
+        deliveries.stream_ingest(ingest, attempts, data.feed_rows_of, calendar, checkpoint)
     added = ingested_rows(ingest.history).groupBy("request_date", "local_date", "plant_id")
     return with_doubles(added.agg(*count_and_sum()))
 
@@ -56,7 +56,7 @@ def stream_ingest(
 def stream_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live status of each requested day, kept up as retries arrive in any order."""
     data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
-    board = deliveries.DayStatusBoard(workspace.path("status"), lambda: data.feed_rows, data.plants)
+    board = deliveries.DayStatusBoard(workspace.path("status"), data.feed_rows_of, data.plants)
     inbox = Inbox(spark, workspace.path("inbox"), FETCH_ATTEMPTS)
     wave = F.pmod(F.hash("request_date", "attempt"), N_WAVES)
     for attempts in inbox.replay(data.fetch_attempts, wave):

@@ -23,6 +23,11 @@ class RunCalendar:
     def n_days(self) -> int:
         return max((self.as_of - self.start).days, 0)
 
+    @property
+    def days(self) -> list[str]:
+        """Every day as yyyy-MM-dd, in order."""
+        return [str(self.start + timedelta(days=n)) for n in range(self.n_days)]
+
 
 @dataclass(frozen=True)
 class DayRule:

@@ -1,5 +1,6 @@
 """The input tables of one fleet."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetgen import schemas
 from fleetgen.frames import literal_frame
+from fleetgen.functions.calendar import in_days
 from fleetgen.sources import files
 from fleetgen.sources.landing import LandingZone
 
@@ -58,6 +60,10 @@ class Dataset:
             return LandingZone(self.spark, self.landing).rows()
         return self._read("feed_rows", schemas.FEED_ROWS)
 
+    def feed_rows_of(self, days: Collection[str]) -> DataFrame:
+        """The rows requested for some yyyy-MM-dd days."""
+        return self.feed_rows.where(in_days("request_date", days))
+
     @property
     def fetch_attempts(self) -> DataFrame:
         """One record per call to the market, written after the call's rows."""

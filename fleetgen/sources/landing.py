@@ -4,6 +4,7 @@ Rows alone cannot tell a failed call from an empty response, nor a missing colum
 So each call also leaves an attempt record, after its rows.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from fleetgen.frames import literal_frame, spread_over_all_tasks
 from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS
-from fleetgen.settings import RunCalendar
 from fleetgen.sources import files
 
 # The columns of a response as the market spells them, and the feed columns that they land in.
@@ -24,12 +24,14 @@ RESPONSE_COLUMNS = {
     "total": "total_text",
 }
 
+_DAY_FOLDER = "request_date="
+
 
 @dataclass(frozen=True)
 class LandingZone:
     """``<folder>/rows/`` and ``<folder>/attempts/``, each with ``request_date=yyyy-MM-dd`` folders.
 
-    Given a calendar, the readers leave the files of all other days unread.
+    Given some yyyy-MM-dd ``days``, the readers neither list nor read the folders of any other.
     """
 
     spark: SparkSession
@@ -60,11 +62,11 @@ class LandingZone:
         """Add attempt records, one file per day. Land their rows first."""
         self._land(spread_over_all_tasks(attempts, ["request_date"]), "attempts")
 
-    def rows(self, calendar: RunCalendar | None = None) -> DataFrame:
-        return self._read("rows", FEED_ROWS, calendar)
+    def rows(self, days: Collection[str] | None = None) -> DataFrame:
+        return self._read("rows", FEED_ROWS, days)
 
-    def attempts(self, calendar: RunCalendar | None = None) -> DataFrame:
-        return self._read("attempts", FETCH_ATTEMPTS, calendar)
+    def attempts(self, days: Collection[str] | None = None) -> DataFrame:
+        return self._read("attempts", FETCH_ATTEMPTS, days)
 
     def attempt_stream(self, files_per_batch: int = 1_000) -> DataFrame:
         """Attempt records as a stream. A file never holds more than one day."""
@@ -84,11 +86,12 @@ class LandingZone:
     def _land(self, records: DataFrame, kind: str) -> None:
         records.write.mode("append").partitionBy("request_date").json(f"{self.folder}/{kind}")
 
-    def _read(self, kind: str, schema: StructType, calendar: RunCalendar | None) -> DataFrame:
+    def _read(self, kind: str, schema: StructType, days: Collection[str] | None) -> DataFrame:
         folder = f"{self.folder}/{kind}"
-        if not files.exists(self.spark, folder):
+        names = files.names_in(self.spark, folder)
+        landed = {name.removeprefix(_DAY_FOLDER) for name in names if name.startswith(_DAY_FOLDER)}
+        wanted = sorted(landed if days is None else landed.intersection(days))
+        if not wanted:
             return literal_frame(self.spark, [], schema)
-        records = self.spark.read.schema(schema).json(folder, mode="FAILFAST").select(*schema.names)
-        if calendar is None:
-            return records
-        return records.where(F.col("request_date").between(calendar.start, calendar.last_day))
+        reader = self.spark.read.schema(schema).options(basePath=folder, mode="FAILFAST")
+        return reader.json([f"{folder}/{_DAY_FOLDER}{day}" for day in wanted]).select(*schema.names)

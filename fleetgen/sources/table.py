@@ -5,7 +5,7 @@ the editions that hold each partition's files, and carries the writing job's pro
 progress therefore become visible together, which is what makes restarts exact.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -89,12 +89,21 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows))
 
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress
+    ) -> None:
+        """Rewrite the partitions that ``rows`` belong to as ``combine(stored, rows)``."""
+        rows = materialize(rows)
+        touched = self.partitions_of(rows)
+        draft = self.stage(self.clustered(combine(self.read(touched), rows))) if touched else None
+        self.commit(draft, replacing=touched, **progress)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share non-null ``keys`` with ``rows``, and add the rest."""
-        rows = materialize(rows.select(*self.schema.names))
-        if touched := self.partitions_of(rows):
-            kept = self.read(touched).join(rows, list(keys), "left_anti")
-            self.commit(self.stage(self.clustered(kept.unionByName(rows))), replacing=touched)
+        self.merge(
+            rows.select(*self.schema.names),
+            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
+        )
 
     def superseded_folders(self) -> list[str]:
         """Older editions' folders that the table no longer reads, for a retention job to expire."""

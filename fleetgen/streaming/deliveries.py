@@ -4,13 +4,12 @@ They follow the attempt records. A record lands after its rows, so by the time a
 delivery is whole, and the rows are read as an ordinary table, pruned to the batch's days.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import in_days
-from fleetgen.jobs.ingest import Ingest
+from fleetgen.jobs.ingest import Ingest, delivered_days
 from fleetgen.operators.backlog import list_days
 from fleetgen.operators.feed import deciding_attempts, grade_attempts
 from fleetgen.schemas import DATE, INT, LONG, STRING, record
@@ -18,8 +17,8 @@ from fleetgen.session import materialize
 from fleetgen.settings import RunCalendar
 from fleetgen.streaming.runner import LiveTable, run_stream
 
-# A DataFrame lists its files once, so a stream asks for the feed's rows anew with every batch.
-RowSource = Callable[[], DataFrame]
+# Gives the feed's rows for some days. A DataFrame lists its files once, so each batch asks anew.
+RowSource = Callable[[Collection[str]], DataFrame]
 
 
 def stream_ingest(
@@ -41,9 +40,9 @@ def stream_ingest(
         history.commit(streamed_calendar=span, awaited_days=ingest.pending(calendar))
 
     def store(batch: DataFrame) -> None:
-        awaited = set(history.progress["awaited_days"]) - ingest.delivered()
+        awaited = set(history.progress["awaited_days"]) - delivered_days(history)
         if days := [day for day in list_days(batch, "request_date") if day in awaited]:
-            feed_rows = read_rows()
+            feed_rows = read_rows(days)
             ingest.store(feed_rows, ingest.grade(batch, feed_rows, days))
 
     run_stream(attempts, checkpoint, store, poll_every)
@@ -65,5 +64,5 @@ class DayStatusBoard(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         deciding = materialize(batch)
-        rows = self._read_rows().where(in_days("request_date", list_days(deciding, "request_date")))
+        rows = self._read_rows(list_days(deciding, "request_date"))
         super().apply(grade_attempts(deciding, rows, self._plants))

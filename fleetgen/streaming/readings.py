@@ -12,6 +12,7 @@ from fleetgen.operators.rollup import (
     PLANT_DAY,
     count_and_sum,
     owned_readings,
+    round_months,
     sold_plants,
     sum_owned_months,
 )
@@ -34,7 +35,7 @@ class MonthlyGeneration(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         rows = lookup_join(stream.where(IS_DATED), sold_plants(self._plants), ["plant_id"], "left")
-        return sum_owned_months(rows, F.count("*"), sum_readings())
+        return round_months(sum_owned_months(rows, F.count("*"), sum_readings()))
 
 
 class RollingOutput(LiveTable):

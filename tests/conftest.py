@@ -11,6 +11,13 @@ from tests.rows import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Small tables are planned like huge ones if nothing fits a broadcast and no partitions are merged.
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -48,14 +55,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Plan small tables like huge ones: nothing fits a broadcast and no partitions are merged."""
-    configure(
-        {
-            BROADCAST_LIMIT_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture

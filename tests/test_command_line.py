@@ -41,8 +41,10 @@ def test_a_days_work(fleetgen, workspace):
     assert in_order(workspace.reports.read("metadata"))[-1] == ("Note", "Gross output")
     assert "Added 0 readings" in fleetgen("ingest")
     assert "Jan 2024 - Jan 2024" in fleetgen("dashboard")
+    assert "124.0" in fleetgen("monthly")
 
     assert "Merged 2 days" in fleetgen("refetch")
+    assert "48.0" in fleetgen("monthly", "--sum-again", "2024-01")
     fleetgen("publish")
     assert in_order(workspace.reports.read("summary")) == [("2024-01", 48)]
     status = fleetgen("status")

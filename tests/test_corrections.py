@@ -1,14 +1,13 @@
-"""Changing days that are stored already, and keeping the monthly table in step."""
+"""Changing days that are stored already."""
 
 import pytest
 
 from fleetgen.jobs.corrections import backfill, upsert_deliveries
-from fleetgen.jobs.monthly_table import MonthlyTable
-from fleetgen.schemas import PLANTS, READINGS
+from fleetgen.schemas import READINGS
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.editions import Editions
-from fleetgen.sources.history import HISTORY, History, Origin, with_origin
-from tests.rows import frame, registry, rows_of, write_tables
+from fleetgen.sources.history import HISTORY, History
+from tests.rows import frame, rows_of, write_tables
 
 STORED = [
     ("2024-01-01", 0, 1, 1),
@@ -68,20 +67,3 @@ def test_a_backfill_only_fills_empty_slots(history):
     for _ in range(2):
         backfill(history, archived)
         assert stored(history) == [*STORED[:3], *new, *STORED[3:]]
-
-
-def test_a_refresh_sums_changed_months_again_instead_of_adding_to_them(spark, history, tmp_path):
-    table, plants = MonthlyTable(spark, str(tmp_path / "monthly")), frame(PLANTS, registry(1))
-    table.build(history, plants)
-    late = frame(READINGS, [("2024-02-09", 0, 1, 0.04), ("2025-01-01", 0, 2, 1), (None, 0, 1, 1)])
-    history.append(with_origin(late, Origin.ARCHIVE))
-
-    table.refresh(history, plants, late)
-    assert rows_of(table.read()) == [
-        ("2024-01", 1, 5, 15, "kept"),
-        ("2024-02", 1, 2, 0.1, "updated"),
-        ("2025-01", 2, 1, 1, "inserted"),
-    ]
-    files = sorted(table.read().inputFiles())
-    table.refresh(history, plants, late)
-    assert sorted(table.read().inputFiles()) == files

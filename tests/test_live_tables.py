@@ -90,7 +90,7 @@ def test_a_plant_is_silent_a_day_after_its_last_reading(deliver, folder):
 def test_a_late_lower_attempt_does_not_replace_a_higher_one(deliver, folder):
     day = "2024-01-01"
     rows = frame(FEED_ROWS, response(day, 1, number=5))
-    board = DayStatusBoard(folder, lambda: rows, frame(PLANTS, registry(1)))
+    board = DayStatusBoard(folder, lambda days: rows, frame(PLANTS, registry(1)))
     deliver(board, [attempt(day, 4, "timeout")], FETCH_ATTEMPTS)
     assert rows_of(board.read()) == [(day, 4, "api_error", 1)]
     deliver(board, [attempt(day, 5)], FETCH_ATTEMPTS)

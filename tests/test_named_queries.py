@@ -1,30 +1,47 @@
 """Every named query on three fleets, against the plain SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetgen.plans.catalog import all_queries, plain_sql
 from tests.comparison import assert_same_result, run_sql
+from tests.conftest import AS_IF_HUGE
 
 QUERIES = all_queries()
 
-pytestmark = pytest.mark.parametrize("name", QUERIES)
 
+@pytest.fixture(scope="module", params=["sample", "awkward-as-if-huge", "empty"])
+def fleet(request) -> str:
+    return request.param
 
-def check(spark, name: str, folder: str) -> int:
-    """Run a query, compare it with its SQL if it has any, and return its number of rows."""
-    result = QUERIES[name](spark, folder).toArrow()
-    if sql := plain_sql(QUERIES[name]):
-        assert_same_result(result, run_sql(sql, folder))
-    return result.num_rows
 
+@pytest.fixture(scope="module")
+def folder(fleet, sample_data, awkward_fleet, empty_fleet) -> str:
+    return {"sample": str(sample_data / "sf0.01"), "empty": empty_fleet}.get(fleet, awkward_fleet)
 
-def test_on_the_sample_fleet(spark, sample_data, name):
-    assert check(spark, name, str(sample_data / "sf0.01")) > 0
 
+@pytest.fixture(scope="module")
+def results(request, spark, fleet, folder):
+    """The selected queries' results. A small query mostly waits, so several run at once."""
+    session = spark.newSession()
+    if fleet == "awkward-as-if-huge":
+        for key, value in AS_IF_HUGE.items():
+            session.conf.set(key, value)
 
-def test_on_an_awkward_fleet_too_large_to_broadcast(spark, awkward_fleet, as_if_huge, name):
-    check(spark, name, awkward_fleet)
+    def run(name: str):
+        return QUERIES[name](session, folder).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {c["name"]: pool.submit(run, c["name"]) for c in cases if c["fleet"] == fleet}
+        pool.shutdown(cancel_futures=True)
 
-def test_on_empty_tables(spark, empty_fleet, name):
-    check(spark, name, empty_fleet)
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_result(fleet, folder, results, name):
+    result = results[name].result()
+    if fleet == "sample":
+        assert result.num_rows > 0
+    if sql := plain_sql(QUERIES[name]):
+        assert_same_result(result, run_sql(sql, folder))

@@ -109,8 +109,8 @@ def test_landed_calls_keep_what_grading_needs(spark, tmp_path):
         (tmp_path / kind / "request_date=2024-01-05").mkdir()
         (tmp_path / kind / "request_date=2024-01-05" / "cut.json").write_text('{"attempt":')
 
-    calendar = RunCalendar(date(2024, 1, 1), date(2024, 1, 5))
-    grades = feed.grade_days(zone.attempts(calendar), zone.rows(calendar), frame(PLANTS, registry(1)))
+    days = RunCalendar(date(2024, 1, 1), date(2024, 1, 5)).days
+    grades = feed.grade_days(zone.attempts(days), zone.rows(days), frame(PLANTS, registry(1)))
     statuses = [status for _, status in rows_of(grades, "request_date", "status")]
     assert statuses == ["ok", "schema_mismatch", "empty_response", "api_error"]
 
