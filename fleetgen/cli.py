@@ -136,7 +136,7 @@ def refetch(call: Invocation) -> None:
 
 
 def import_csv(call: Invocation) -> None:
-    """Add every good line of a folder of CSV exports to the history, and quarantine the bad ones."""
+    """Add the good lines of a folder of CSV exports to the history, and quarantine the bad ones."""
     counts = import_exports(call.options.folder, call.open_history(), call.workspace.quarantine)
     print(", ".join(f"{n_lines} lines {outcome}" for outcome, n_lines in counts.items()))
     _print_guide(call.workspace.quarantine)
@@ -222,16 +222,17 @@ def _common_options() -> argparse.ArgumentParser:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgen", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    common = _common_options()
 
     def command(function: Callable[[Invocation], None]) -> Callable:
         name, about = function.__name__.replace("_", "-"), _summary(function)
-        added = commands.add_parser(name, parents=[_common_options()], help=about, description=about)
+        added = commands.add_parser(name, parents=[common], help=about, description=about)
         added.set_defaults(command=function)
         return added.add_argument
 
     def job(function: Callable[[Invocation], None]) -> Callable:
         add = command(function)
-        add("--output", required=True, help="folder that keeps the history, the log and the reports")
+        add("--output", required=True, help="folder that keeps the history, log and reports")
         add("--landing", help="landing zone to read the feed from, in place of the input tables")
         add("--format", choices=FILE_FORMATS, default="parquet", help="file format of the reports")
         return add

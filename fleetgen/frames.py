@@ -68,7 +68,7 @@ def apply_per_group(
 def apply_per_batch(
     rows: DataFrame, keep: Sequence[str], function: TableFunction, schema: StructType
 ) -> DataFrame:
-    """The same for a ``function`` that gives one row for each row, beside the columns to ``keep``."""
+    """The same for a row-for-row ``function``, with the columns to ``keep`` put in front."""
     result_schema = StructType([*rows.select(*keep).schema, *schema]).toNullable()
     compute = _arrow_columns(function, schema)
 

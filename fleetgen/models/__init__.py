@@ -1,6 +1,6 @@
 """Forecasts, estimates and classifiers learned from the readings.
 
 Most models are fitted from sums that Spark aggregates, so fitting takes one pass and a plant can be
-left out of its own model by subtraction. Results carry what is needed to judge them: held-out
+left out of its own model by subtraction. Results carry what is needed to assess them: held-out
 actuals, a baseline or the registry's own value.
 """

@@ -16,7 +16,7 @@ _CLUSTERS = record(plant_id=LONG, peak_hour=INT, cluster_no=INT, distance=DOUBLE
 
 
 def hourly_shares(readings: DataFrame) -> DataFrame:
-    """Per id, the 24 ``shares`` of its positive output and its ``peak_hour``, ties to the earliest."""
+    """Per id, the 24 ``shares`` of its positive output and its earliest ``peak_hour``."""
     hours = (
         readings.where(f"{IS_TIMED} AND production_mwh > 0")
         .groupBy("plant_id", "local_hour")

@@ -104,4 +104,5 @@ def forecast_hours(
     """Each registered plant's hours from ``first_day`` on: actual, day before and forecast."""
     recent = day_profiles(readings.where(F.col("local_date") >= first_day - WARM_UP))
     forecast = partial(_forecast, blends=blends, first_day=first_day)
-    return map_series(registered(recent, plants, "fuel_type"), forecast, _FORECASTS).drop("fuel_type")
+    hours = map_series(registered(recent, plants, "fuel_type"), forecast, _FORECASTS)
+    return hours.drop("fuel_type")

@@ -78,14 +78,14 @@ def coverage(readings: DataFrame) -> DataFrame:
 def _expected_hours(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each plant's hours per ``month``, from the history's first day to its last or to the sale."""
     first, last = (month_number(f"year({day})", f"month({day})") for day in ("begin", "end"))
+    n_days = "datediff(least(last_day(month), end), greatest(month, begin)) + 1"
     return (
         plants.withColumn("span", single_row(coverage(readings).select("first_date", "last_date")))
-        .selectExpr("plant_id", "span.first_date AS begin", "least(span.last_date, owned_to) AS end")
+        .selectExpr("*", "span.first_date AS begin", "least(span.last_date, owned_to) AS end")
         .withColumn("n_later_months", last - first)
         .selectExpr("*", "explode(IF(begin <= end, sequence(0, n_later_months), NULL)) AS n_passed")
         .selectExpr("*", "add_months(trunc(begin, 'month'), n_passed) AS month")
-        .selectExpr("*", "datediff(least(last_day(month), end), greatest(month, begin)) + 1 AS days")
-        .selectExpr("plant_id", "month", f"days * {HOURS_PER_DAY} AS expected_hours")
+        .selectExpr("plant_id", "month", f"({n_days}) * {HOURS_PER_DAY} AS expected_hours")
     )
 
 

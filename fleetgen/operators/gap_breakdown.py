@@ -33,12 +33,13 @@ def known_causes(readings: DataFrame, plants: DataFrame, id_changes: DataFrame)
     months = (
         owned_days(profiles, credits, "credited_id", "fuel_type", "limit_wh", "last_owned")
         .selectExpr("*", f"IF(array_max(wh) > limit_wh, {excess}, 0) AS impossible_wh")
+        .selectExpr("*", "plant_id != credited_id AS is_retired")
         .groupBy("credited_id", "fuel_type", "last_owned", F.expr(f"{MONTH_START} AS month"))
         .agg(
             F.expr("sum(n_hours) AS n_hours"),
             F.expr("sum(double(day_wh - impossible_wh)) AS possible_wh"),
-            F.expr("sum(double(IF(plant_id = credited_id, impossible_wh, 0))) AS impossible_wh"),
-            F.expr("sum(double(IF(plant_id = credited_id, 0, day_wh - impossible_wh))) AS retired_wh"),
+            F.expr("sum(double(IF(is_retired, 0, impossible_wh))) AS impossible_wh"),
+            F.expr("sum(double(IF(is_retired, day_wh - impossible_wh, 0))) AS retired_wh"),
         )
     )
     n_missing = f"greatest(day(least(last_day(month), last_owned)) * {HOURS_PER_DAY} - n_hours, 0)"

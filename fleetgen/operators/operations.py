@@ -105,8 +105,9 @@ def ramp_extremes(readings: DataFrame, plants: DataFrame) -> DataFrame:
     )
     by_day = "OVER (PARTITION BY plant_id ORDER BY local_date)"
     follows_on = f"datediff(local_date, lag(local_date) {by_day}) = 1"
+    overnight = f"IF({follows_on}, opening - lag(closing) {by_day}, NULL)"
     months = (
-        days.selectExpr("*", f"IF({follows_on}, opening - lag(closing) {by_day}, NULL) AS overnight")
+        days.selectExpr("*", f"{overnight} AS overnight")
         .groupBy("plant_id", F.expr(f"{MONTH_START} AS month"))
         .agg(
             F.expr("sum(n_steps) + count(overnight) AS n_steps"),

@@ -89,7 +89,7 @@ def ownership_cut(readings: DataFrame, plants: DataFrame) -> DataFrame:
 
 
 def _chain_ends(id_changes: DataFrame) -> DataFrame:
-    return follow_chains(id_changes.select("old_plant_id", "new_plant_id").toDF("node", "successor"))
+    return follow_chains(id_changes.selectExpr("old_plant_id AS node", "new_plant_id AS successor"))
 
 
 def resolve_retired_ids(id_changes: DataFrame, plants: DataFrame) -> DataFrame:

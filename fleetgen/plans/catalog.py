@@ -48,7 +48,8 @@ def plain_sql(query: Query) -> str | None:
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
-    definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _definitions(statement).items())
+    needed = _definitions(statement)
+    definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in needed.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 

@@ -71,8 +71,8 @@ def annual_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the plant-by-year table, with each plant's total and its rank."""
     monthly, plants, years = _rolled_up(spark, data_dir)
     ranked = dashboard.rank_plants(_listed_annual(monthly, plants), years.latest_full)
-    cells = dashboard.annual_cells(ranked, years.covered)
-    return with_doubles(cells.select("plant_id", "year", "plant_name", "gwh", "total_gwh", "plant_rank"))
+    cells = with_doubles(dashboard.annual_cells(ranked, years.covered))
+    return cells.select("plant_id", "year", "plant_name", "gwh", "total_gwh", "plant_rank")
 
 
 def annual_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:

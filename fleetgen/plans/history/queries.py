@@ -111,8 +111,8 @@ def archive_backfill(spark: SparkSession, data_dir: str, output: str | None = No
         F.expr(f"count_if({Origin.ARCHIVE.matches}) AS n_added"),
         sum_readings(Origin.ARCHIVE.matches).alias("added_mwh"),
     )
-    gained = days.where("n_added > 0")
-    return with_doubles(gained.select(*PLANT_DAY, "n_added", "added_mwh", "n_rows", "production_mwh"))
+    gained = with_doubles(days.where("n_added > 0"))
+    return gained.select(*PLANT_DAY, "n_added", "added_mwh", "n_rows", "production_mwh")
 
 
 def monthly_incremental_refresh(
@@ -142,7 +142,7 @@ def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the import: per export, the lines it would load, skip and quarantine, and why."""
+    """A dry run of the import: each export's lines, counted by outcome and reason."""
     parsed = history_csv.parse_lines(Dataset(spark, data_dir).history_lines)
     return parsed.groupBy("file_name", "outcome", "reason").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")

@@ -65,7 +65,9 @@ def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(sketches.output_quantiles(data.readings, data.plants))
 
 
-def approx_reported_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_reported_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch per month, and estimate distinct ids and plant-hours of any span from them."""
     readings = Dataset(spark, data_dir).readings
     store = Workspace.at(spark, output).report_set("sketches", "parquet")

@@ -11,12 +11,13 @@ from fleetgen.sources.dataset import Dataset
 def unregistered_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that the registry lacks, whose output drops out of the plant and fuel reports."""
     data = Dataset(spark, data_dir)
-    ids = registry.unregistered_ids(data.readings, data.feed_rows, data.plants, data.plant_id_changes)
-    return with_doubles(ids)
+    return with_doubles(
+        registry.unregistered_ids(data.readings, data.feed_rows, data.plants, data.plant_id_changes)
+    )
 
 
 def market_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names under which the market has reported each id, to spot renamed and mistaken plants."""
+    """The names under which the market has reported each id, to spot renamed plants."""
     data = Dataset(spark, data_dir)
     return registry.market_names(data.feed_rows, data.plants)
 

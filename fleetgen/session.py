@@ -13,18 +13,20 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that follow from the nature of the data, and so suit any session that reads it.
+DATA_DEFAULTS = {
     # Readings compress to about two bytes a row, so a quarter megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run is many short queries that share most of their stages. These three let them share the
-    # compiled code too, and spare each column operation a round trip to record its call site.
+    # compiled code too, and spare each column operation the JVM call that notes its source line.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,7 +43,16 @@ def build_session(
     builder = SparkSession.builder.appName("fleetgen")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_data_defaults(spark)
+    return spark
+
+
+def apply_data_defaults(spark: SparkSession) -> None:
+    """Set those of ``DATA_DEFAULTS`` for which the session has no value of its own."""
+    for key, value in DATA_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

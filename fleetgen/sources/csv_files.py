@@ -7,7 +7,7 @@ These options follow RFC 4180 instead: null is an empty field and empty text is
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 
@@ -18,11 +18,15 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote, and fail on a record that does not fit ``schema``."""
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, has_free_text: bool = True
+) -> DataFrame:
+    """Read what ``write_csv`` wrote, and fail on a record that does not fit ``schema``.
+
+    Free text may hold line breaks. Only files without it can be split among tasks.
+    """
     reader = spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST")
-    if any(isinstance(field.dataType, StringType) for field in schema):
-        # Only text can hold line breaks; files without it stay splittable. An empty field is
-        # always null, and a null marker that no text equals keeps "" from becoming null too.
+    if has_free_text:
+        # An empty field is always null. A null marker that no text equals keeps "" from being so.
         reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.csv(folder)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from fleetgen import schemas
 from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
+from fleetgen.session import apply_data_defaults
 from fleetgen.sources import files
 from fleetgen.sources.landing import LandingZone
 
@@ -33,6 +34,9 @@ class Dataset:
     folder: str
     landing: str | None = None
 
+    def __post_init__(self):
+        apply_data_defaults(self.spark)
+
     def path(self, table: str, file_format: str = "parquet") -> str:
         return f"{self.folder}/{table}.{file_format}"
 

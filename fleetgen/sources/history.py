@@ -66,7 +66,7 @@ class History(Table):
         return self.read(months_of(days)).where(in_days("local_date", days))
 
     def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
-        """In one step, drop the rows of ``days`` and add ``rows``. Other months are not rewritten."""
+        """In one step, drop ``days`` and add ``rows``. Only those days' months are rewritten."""
         months = months_of(days)
         other_days = self.read(months).where(~in_days("local_date", days))
         draft = self.stage(other_days.unionByName(rows))

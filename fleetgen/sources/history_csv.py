@@ -45,7 +45,8 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     current = editions.current()
     if current is None:
         return literal_frame(spark, [], READINGS)
-    records = read_csv(spark, f"{editions.folder(current.name)}/csv", _EXPORT_AS_READ)
+    folder = f"{editions.folder(current.name)}/csv"
+    records = read_csv(spark, folder, _EXPORT_AS_READ, has_free_text=False)
     typed = records.withColumn("production_mwh", F.col("production_mwh").cast(READING_MWH))
     return typed.toDF(*READINGS.names)
 

@@ -34,7 +34,8 @@ class Inbox:
         """
         replay = uuid.uuid4().hex
         staged = f"{self.folder}-replay-{replay}"
-        rows.select(*self.schema.names, wave.alias("wave")).write.partitionBy("wave").parquet(staged)
+        dealt = rows.select(*self.schema.names, wave.alias("wave"))
+        dealt.write.partitionBy("wave").parquet(staged)
         waves = [name for name in files.names_in(self.spark, staged) if name.startswith("wave=")]
         for number, name in enumerate(waves):
             files.move(self.spark, f"{staged}/{name}", f"{self.folder}/{replay}-{number}")

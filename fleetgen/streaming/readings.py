@@ -88,6 +88,7 @@ class PlantActivity(LiveTable):
     def read(self) -> DataFrame:
         """One row per registered plant. One that never reported is silent too."""
         activity = self.table.read()
+        is_silent = f"hours_silent IS NULL OR hours_silent >= {self._silent_after_hours}"
         return (
             self._plants.join(activity, "plant_id", "left")
             .withColumn("latest", activity.agg(F.max("last_reported")).scalar())
@@ -98,7 +99,7 @@ class PlantActivity(LiveTable):
                 F.expr("latest - last_reported AS hours_silent"),
                 F.expr("latest - last_produced AS hours_idle"),
             )
-            .selectExpr("*", f"(hours_silent < {self._silent_after_hours}) IS NOT TRUE AS is_silent")
+            .selectExpr("*", f"{is_silent} AS is_silent")
         )
 
 

@@ -1,4 +1,4 @@
-"""Comparing a query's result with the plain SQL that states it."""
+"""Comparing a result with the plain SQL that states it, or with held-out values."""
 
 from pathlib import Path
 
@@ -32,3 +32,9 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert [c.null_count for c in actual.columns] == [c.null_count for c in expected.columns]
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-11, atol=1e-10)
+
+
+def total_error(result: pd.DataFrame, column: str) -> float:
+    """A column's absolute error against ``actual_mwh``, over the rows that lack no value."""
+    whole = result.dropna()
+    return (whole[column] - whole.actual_mwh).abs().sum()

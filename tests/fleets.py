@@ -115,7 +115,8 @@ def _awkward_feed() -> tuple[list[tuple], list[tuple]]:
     for day, name in zip(days_from("2022-02-10", len(names)), names, strict=True):
         attempts.append(attempt(day))
         rows += [*whole(day), (day, 1, day, "1", name, "1")]
-    for day, bad_date in zip(days_from("2022-02-20", 3), [None, "2022-02-30", "2022-2-22"], strict=True):
+    bad_dates = [None, "2022-02-30", "2022-2-22"]
+    for day, bad_date in zip(days_from("2022-02-20", len(bad_dates)), bad_dates, strict=True):
         attempts.append(attempt(day))
         rows += [*whole(day), (day, 1, bad_date, "1", "A-77", "1")]
     listings = [None, [], [None], ["DATE", "POWERPLANTNAME"], ALL_COLUMNS[:3], [None, *ALL_COLUMNS]]
@@ -139,7 +140,7 @@ def _awkward_feed() -> tuple[list[tuple], list[tuple]]:
 
 
 def awkward_fleet() -> dict[str, list]:
-    """A small fleet with every oddity that the tables allow, and a pool with a third of the rows."""
+    """A small fleet with the oddities that the tables allow. A pool has a third of the rows."""
     attempts, feed_rows = _awkward_feed()
     header = "date,hour,pp_id,production_mwh"
     lines = [
@@ -183,8 +184,8 @@ def awkward_fleet() -> dict[str, list]:
         ],
         "annual_reports": [
             (1, 2018, [("Wind", 50)]),
-            (1, 2020, [("Wind", 1.5), ("Wind", 0.5), ("wind", 0), None, (None, 3), ("Solar", None)]),
-            (1, 2021, [("Hydroelectric", 80), ("Coal", 10)]),
+            (1, 2020, [("Wind", 1.5), ("Wind", 0.5), ("wind", 0), None, (None, 3)]),
+            (1, 2021, [("Hydroelectric", 80), ("Coal", 10), ("Solar", None)]),
             (2, 2020, None),
             (2, 2021, [("Solar", 1.6)]),
             (4, 2021, []),

@@ -1,4 +1,4 @@
-"""Writing test rows briefly: dates and decimals as text or plain numbers, trailing nulls left out."""
+"""Brief test rows: dates as text, decimals as text or numbers, trailing nulls left out."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta

@@ -57,7 +57,7 @@ def test_rows_are_numbered_across_partitions(as_if_huge, n_rows):
 def test_peer_statistics_are_exact():
     chance = random.Random(0)
     groups = {size: [chance.randrange(-3, 9) for _ in range(size)] for size in (1, 2, 3, 10, 51)}
-    rows = numbers("size", "value", rows=[(size, v) for size, peers in groups.items() for v in peers])
+    rows = numbers("size", "value", rows=[(size, v) for size in groups for v in groups[size]])
     expected = [
         (size, value, 1 + sum(p > value for p in peers), statistics.median(peers), max(peers))
         for size, peers in groups.items()
@@ -70,7 +70,8 @@ def test_chains_are_followed_to_any_depth_and_loops_are_exposed():
     chance = random.Random(0)
     long_chain = {node: node + 1 for node in range(100, 170)}
     long_way_into_a_loop = {node: node + 1 for node in range(200, 240)} | {240: 235}
-    links = {n: chance.randrange(45) for n in range(40)} | long_chain | long_way_into_a_loop | {99: 99}
+    tangle = {node: chance.randrange(45) for node in range(40)}
+    links = tangle | long_chain | long_way_into_a_loop | {99: 99}
 
     def walk(node: int) -> tuple:
         for n_steps in range(len(links) + 1):
@@ -87,7 +88,8 @@ def test_components_are_labelled_with_their_least_node():
     chance = random.Random(0)
     path = chance.sample(range(100, 160), 60)
     edges = {tuple(sorted(chance.sample(range(60), 2))) for _ in range(40)}
-    edges |= {tuple(sorted(path[n : n + 2])) for n in range(59)} | {(n, 300) for n in range(200, 230)}
+    edges |= {tuple(sorted(path[n : n + 2])) for n in range(59)}
+    edges |= {(n, 300) for n in range(200, 230)}
 
     labels = {node: node for edge in edges for node in edge}
     for _ in labels:

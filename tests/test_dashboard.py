@@ -15,7 +15,8 @@ from tests.rows import frame, in_order, rows_of
 
 @pytest.fixture(scope="module")
 def published(spark, worked_fleet, tmp_path_factory) -> ReportSet:
-    data, target = Dataset(spark, worked_fleet), ReportSet(spark, str(tmp_path_factory.mktemp("out")))
+    data = Dataset(spark, worked_fleet)
+    target = ReportSet(spark, str(tmp_path_factory.mktemp("dashboard")))
     publish_dashboard(target, data.readings, data.plants)
     return target
 

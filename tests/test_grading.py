@@ -72,7 +72,8 @@ def test_the_rule_for_a_whole_day_is_a_parameter():
 
 
 def test_one_row_of_any_id_makes_a_day_stored():
-    readings = frame(READINGS, [("2024-01-01", 0, 1, 1), ("2024-01-03", None, 9, 0), (None, 0, 1, 1)])
+    rows = [("2024-01-01", 0, 1, 1), ("2024-01-03", None, 9, 0), (None, 0, 1, 1)]
+    readings = frame(READINGS, rows)
     log = frame(FETCH_LOG, [("2024-01-02", "api_error"), ("2024-01-03", "partial_day")])
     plan = backlog.fetch_plan(readings, log, RunCalendar(date(2024, 1, 1), date(2024, 1, 5)))
     assert rows_of(plan) == [("2024-01-02", "api_error", True), ("2024-01-04", None, False)]

@@ -58,3 +58,10 @@ def test_an_export_is_lossless_and_replaces_the_last(spark, tmp_path):
     (file,) = Path(folder).glob("*.csv")
     lines = ["1969-12-31,,1,0.000001", ",0,-2,-999999999999.999999"]
     assert file.read_text().splitlines() == [HEADER, *lines, *lines]
+
+
+def test_a_large_export_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    export_readings(frame(READINGS, [("2024-01-01", 0, 1, 1)] * 200).coalesce(1), str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    tasks = rows_of(read_export(spark, str(tmp_path)).selectExpr("spark_partition_id()"))
+    assert len(tasks) == 200 and len(set(tasks)) > 1

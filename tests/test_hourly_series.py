@@ -66,7 +66,7 @@ def test_mirrors_among_many_whole_and_partial_copies():
     rows = [
         row
         for plant_id, days in meters.items()
-        for row in hourly(plant_id, FIRST_DAY, [meter * hour for meter in days for hour in range(24)])
+        for row in hourly(plant_id, FIRST_DAY, [meter * h for meter in days for h in range(24)])
     ]
     shared = {
         (a, b): [x for x, y in zip(meters[a], meters[b], strict=True) if x == y]

@@ -35,7 +35,13 @@ TABLES = {
     ],
 }
 
-ROWS_PER_DAY = {"2023-12-30": 2, "2024-01-01": 1, "2024-01-02": 24, "2024-01-03": 3, "2024-01-06": 25}
+ROWS_PER_DAY = {
+    "2023-12-30": 2,
+    "2024-01-01": 1,
+    "2024-01-02": 24,
+    "2024-01-03": 3,
+    "2024-01-06": 25,
+}
 LOGGED = {
     "2023-12-31": "api_error",
     "2024-01-03": "partial_day",

@@ -1,12 +1,12 @@
 """Held-out accuracy of the models on the largest sample fleet."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from fleetgen.models.clusters import hourly_shares
 from fleetgen.plans.learning import queries
 from fleetgen.sources.dataset import Dataset
+from tests.comparison import total_error
 
 
 @pytest.fixture
@@ -14,11 +14,6 @@ def run(spark, sample_data):
     return lambda query: query(spark, str(sample_data / "sf0.1")).toPandas()
 
 
-def total_error(result: pd.DataFrame, column: str) -> float:
-    judged = result.dropna()
-    return (judged[column] - judged.actual_mwh).abs().sum()
-
-
 @pytest.mark.parametrize("query", [queries.forecast_monthly_output, queries.forecast_day_ahead])
 def test_forecasts_beat_their_baseline(run, query):
     result = run(query)

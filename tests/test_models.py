@@ -13,6 +13,7 @@ from fleetgen.models.successions import suggest_successions
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years
 from fleetgen.schemas import PLANT_ID_CHANGES, PLANTS, READINGS
+from tests.comparison import total_error
 from tests.rows import days_from, frame, hourly, registry, rows_of
 
 HOURS = np.arange(24)
@@ -59,7 +60,8 @@ def test_two_plants_can_only_learn_from_each_other(rows, plants):
 
 def test_clusters_separate_the_shapes(rows):
     readings = frame(READINGS, rows + ODD_ROWS + [("2024-01-01", 0, 50, -1)])
-    ids, peak_hours, labels, distances = zip(*rows_of(clusters.cluster_profiles(readings, 3)), strict=True)
+    clustered = rows_of(clusters.cluster_profiles(readings, n_clusters=3))
+    ids, peak_hours, labels, distances = zip(*clustered, strict=True)
     sums = np.zeros((12, 24))
     for _, hour, plant_id, mwh in rows:
         sums[plant_id, hour] += mwh
@@ -91,7 +93,8 @@ def test_capacity_ignores_spikes_and_the_plants_own_rating(rows, plants):
 
 def test_day_ahead_beats_yesterday_without_seeing_the_day(rows, plants):
     def forecasts(rows: list[tuple]):
-        inputs, first_day = (frame(READINGS, rows + ODD_ROWS), frame(PLANTS, plants)), date(2024, 1, 20)
+        inputs = frame(READINGS, rows + ODD_ROWS), frame(PLANTS, plants)
+        first_day = date(2024, 1, 20)
         blends = day_ahead.fit_blends(*inputs, before=first_day)
         result = day_ahead.forecast_hours(*inputs, blends, first_day)
         return result.orderBy("local_date", "local_hour", "plant_id").toPandas()
@@ -100,8 +103,7 @@ def test_day_ahead_beats_yesterday_without_seeing_the_day(rows, plants):
     plain = forecasts(with_gap)
     assert len(plain) == 12 * 24 * 10 and np.isfinite(plain.forecast_mwh).all()
     assert (plain.baseline_mwh.isna() == (plain.local_date == date(2024, 1, 25))).all()
-    errors = plain.dropna()[["forecast_mwh", "baseline_mwh"]].sub(plain.actual_mwh, axis=0).abs().sum()
-    assert errors.forecast_mwh < 0.9 * errors.baseline_mwh
+    assert total_error(plain, "forecast_mwh") < 0.9 * total_error(plain, "baseline_mwh")
 
     altered = forecasts(changed(with_gap, lambda day, *_: day == "2024-01-20", 77))
     assert altered.forecast_mwh[: 12 * 24].equals(plain.forecast_mwh[: 12 * 24])
@@ -131,8 +133,8 @@ def test_imputation_fills_gaps_without_seeing_hidden_hours(rows, plants):
 def test_the_monthly_forecast_learns_the_seasons_from_earlier_years_only():
     def forecasts(last_year_factor: int):
         rows = [
-            (f"{year}-{month:02}-01", 0, size, size * month * (last_year_factor if year == 2024 else 1))
-            for year in (2022, 2023, 2024)
+            (f"{year}-{month:02}-01", 0, size, size * month * factor)
+            for year, factor in {2022: 1, 2023: 1, 2024: last_year_factor}.items()
             for month in range(1, 13)
             for size in (10, 20, 30)
         ]
@@ -144,8 +146,7 @@ def test_the_monthly_forecast_learns_the_seasons_from_earlier_years_only():
 
     plain = forecasts(1)
     assert list(plain.plant_id) == sorted([10, 20, 30, 40] * 12)
-    errors = plain[["forecast_mwh", "baseline_mwh"]].sub(plain.actual_mwh, axis=0).abs().sum()
-    assert errors.forecast_mwh < errors.baseline_mwh / 4
+    assert total_error(plain, "forecast_mwh") < total_error(plain, "baseline_mwh") / 4
     assert list(forecasts(9).forecast_mwh) == pytest.approx(list(plain.forecast_mwh))
 
 
@@ -157,7 +158,7 @@ def test_the_trend_equals_least_squares():
     mwh = (terms @ [500, -20, 30, 40] + chance.normal(0, 25, t.size)).round(3)
     (level, slope, *wave), *_ = np.linalg.lstsq(terms, mwh)
 
-    rows = [(days[n], None, i, value) for n, value in zip(offsets, mwh, strict=True) for i in (1, 2)]
+    rows = [(days[n], None, i, y) for n, y in zip(offsets, mwh, strict=True) for i in (1, 2)]
     plants = frame(PLANTS, [(1, "Kept", "Wind"), (2, "Sold", "Wind", 1, None, "2020-09-30")])
     (fitted,) = rows_of(trend.output_trends(frame(READINGS, rows), plants))
     assert fitted == pytest.approx((1, 200, level, slope, math.hypot(*wave)), rel=1e-9)

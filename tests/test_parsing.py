@@ -13,19 +13,21 @@ def assert_parses(parser, expected: dict) -> None:
 def test_a_name_ends_in_its_plant_id():
     readable = {"UNIT-40W-007": 7, "A-1-B-2": 2, "-0": 0, "Ç-" + "0" * 30 + "5": 5}
     limits = {f"A-{2**63 - 1}": 2**63 - 1, f"A-{2**63}": None}
-    unreadable = [None, "", "12", "A-", "A-X", "A-7 ", "A-7\n", "A- 7", "A-+7", "A–7", "A-٣", "A-7/B"]
+    unreadable = [None, "", "12", "A-", "A-X", "A-7 ", "A-7\n", "A- 7", "A-+7", "A-7/B"]
+    unreadable += ["A\N{EN DASH}7", "A-\N{ARABIC-INDIC DIGIT THREE}"]
     assert_parses(parsing.plant_id_in_name, readable | limits | dict.fromkeys(unreadable))
 
 
 def test_a_date_is_the_first_ten_characters_whatever_the_offset():
     same_day = ["2024-01-01", "2024-01-01T00:00:00+03:00", "2024-01-01 23:59-11:00", "2024-01-01x"]
-    unreadable = [None, "", "2023-02-29", "2024-13-01", "2024-1-1", "01.01.2024", " 2024-01-01", "2024"]
+    unreadable = [None, "", "2023-02-29", "2024-13-01", "2024-1-1", "2024"]
+    unreadable += ["01.01.2024", " 2024-01-01"]
     expected = dict.fromkeys(same_day, "2024-01-01") | {"2024-02-29": "2024-02-29"}
     assert_parses(parsing.parse_date, expected | dict.fromkeys(unreadable))
 
 
 def test_an_hour_has_three_forms():
-    readable = {form: hour for hour in range(24) for form in (f"{hour}", f"{hour:02}", f"{hour:02}:00")}
+    readable = {form: h for h in range(24) for form in (f"{h}", f"{h:02}", f"{h:02}:00")}
     unreadable = [None, "", "24", "24:00", "--:--", "07:30", "7:00", "007", "-1", " 7", "7\n", "7.0"]
     assert_parses(parsing.parse_hour, readable | dict.fromkeys(unreadable))
 
@@ -33,6 +35,7 @@ def test_an_hour_has_three_forms():
 def test_a_measure_is_a_finite_number_or_else_zero():
     readable = {"1e2": 100, "-0.4": -0.4, " 4.5 ": 4.5, "+.5": 0.5, "5.": 5, "1.2E-03": 0.0012}
     limits = {"0.1234567": 0.123457, "999999999999": 999999999999, "1e-50": 0}
-    unreadable = [None, "", "-", "n/a", "NaN", "inf", "1,5", "2 MWh", "1d", "٣", "1e12", "1e99999999"]
+    unreadable = [None, "", "-", "n/a", "NaN", "inf", "1,5", "2 MWh", "1d"]
+    unreadable += ["\N{ARABIC-INDIC DIGIT THREE}", "1e12", "1e99999999"]
     assert_parses(parsing.parse_mwh, readable | limits | dict.fromkeys(unreadable))
     assert_parses(parsing.mwh_or_zero, readable | dict.fromkeys(unreadable, 0))

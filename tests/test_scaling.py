@@ -51,8 +51,8 @@ def test_readings_are_reduced_before_their_first_shuffle(plan_of, as_if_huge, na
     scans = [n for n, line in enumerate(plan) if "FileScan parquet [local_date" in line]
     assert scans and not any("Cartesian" in line or "NestedLoop" in line for line in plan)
     for scan in scans:
-        steps = (line for line in reversed(plan[:scan]) if "Exchange" in line or "Aggregate" in line)
-        assert "Aggregate" in next(steps)
+        later_steps = [line for line in plan[:scan] if "Exchange" in line or "Aggregate" in line]
+        assert "Aggregate" in later_steps[-1]
 
 
 def test_the_rollup_prunes_its_scan_and_stays_in_the_jvm(plan_of):
@@ -70,6 +70,12 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, con
     assert Workspace.at(spark).folder.startswith(f"{tmp_path}/")
 
 
+def test_a_sessions_own_settings_are_left_alone(spark, awkward_fleet, configure):
+    configure({"spark.sql.files.openCostInBytes": "8m"})
+    Dataset(spark, awkward_fleet)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "8m"
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.fleetgen.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -19,7 +19,7 @@ from tests.rows import frame, in_order, registry, rows_of
 NOTES = record(key=INT, text=STRING)
 
 # Made up to trip a CSV writer.
-HARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "ı😀"]
+HARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#ı😀"]
 
 
 @pytest.fixture
@@ -36,7 +36,8 @@ def test_an_upsert_rewrites_only_its_partitions_and_disturbs_no_reader(table):
     assert rows_of(table.read()) == [(1, "old"), (2, "new"), (3, "new"), (11, "old")]
     assert rows_of(table.read(["1"])) == [(11, "old")]
     assert rows_of(earlier) == [(1, "old"), (2, "old"), (11, "old")]
-    assert [Path(f).parts[-3:] for f in table.superseded_folders()] == [("000001", "rows", "part=0")]
+    (superseded,) = table.superseded_folders()
+    assert superseded.endswith("/000001/rows/part=0")
 
 
 def test_a_draft_is_invisible_and_refused_once_overtaken(table):
@@ -84,8 +85,9 @@ def test_csv_parts_follow_the_report_order(spark, awkward_fleet, workspace, as_i
             "Year-Month,Plant Name,Fuel Type,Installed Capacity (MW),Location,Production (MWh)"
         )
         written += [(fields[0], fields[1], float(fields[-1])) for fields in records]
-    expected = in_order(returned.orderBy("row_no").fillna(""), "period", "plant_name", "production_mwh")
-    assert len(parts) > 1 and written == expected
+    numbered = returned.orderBy("row_no").fillna("")
+    assert len(parts) > 1
+    assert written == in_order(numbered, "period", "plant_name", "production_mwh")
 
 
 def test_a_missing_log_is_empty_and_a_written_one_keeps_its_details(workspace):
