@@ -1,9 +1,9 @@
 """Days on which a plant departs from both its own past and its neighbours.
 
 A calm day slows every wind farm of a province and is nothing to report. So a plant is expected at
-the median of its recent days, moved by as much of its neighbours' change as it usually shares.
-Neighbours are the other plants of the same fuel and location; they enter through their group's
-aggregates, so no pairs of plants are formed.
+the median of its recent running days, moved by as much of its neighbours' change as it usually
+shares. Neighbours are the other plants of the same fuel and location; they enter through their
+group's aggregates, so no pairs of plants are formed.
 """
 
 from statistics import NormalDist
@@ -35,15 +35,20 @@ _OVER_PLANT = "OVER (PARTITION BY plant_id)"
 def _against_own_past(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each day's ``mean_mw``, the ``recent_mw`` before it and the ``change`` in ``scale_mw``."""
     days = plant_days(readings.where(IS_TIMED), F.expr(f"bit_count({HOUR_BITS}) AS n_hours"))
-    frame = f"ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING"
-    recent = f"collect_list(mean_mw) OVER (PARTITION BY plant_id ORDER BY local_date {frame})"
+    by_day = "PARTITION BY plant_id ORDER BY local_date"
+    recent = f"""collect_list(running_mw) OVER (
+        PARTITION BY plant_id, running_mw IS NULL ORDER BY local_date
+        ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"""
+    median = f"IF(size(recent) >= {MIN_RECENT_DAYS}, sort_array(recent)[size(recent) div 2], NULL)"
     return (
         owned_days(days.where(f"n_hours >= {MIN_HOURS}"), plants, "fuel_type", "plant_location")
         .selectExpr("*", "double(production_mwh) / n_hours AS mean_mw")
-        .selectExpr("*", f"median(IF(mean_mw > 0, mean_mw, NULL)) {_OVER_PLANT} AS scale_mw")
+        .selectExpr("*", "IF(mean_mw > 0, mean_mw, NULL) AS running_mw")
+        .repartition("plant_id")
         .selectExpr("*", f"{recent} AS recent")
-        .where(f"size(recent) >= {MIN_RECENT_DAYS} AND scale_mw IS NOT NULL")
-        .selectExpr("*", "sort_array(recent)[size(recent) div 2] AS recent_mw")
+        .selectExpr("*", f"last({median}) IGNORE NULLS OVER ({by_day}) AS recent_mw")
+        .selectExpr("*", f"median(running_mw) {_OVER_PLANT} AS scale_mw")
+        .where("recent_mw IS NOT NULL")
         .selectExpr("*", "greatest(-1, least(1, (mean_mw - recent_mw) / scale_mw)) AS change")
         .select("plant_id", *_NEIGHBOURHOOD, "mean_mw", "recent_mw", "scale_mw", "change")
     )
@@ -66,10 +71,17 @@ def _with_nearby_change(days: DataFrame) -> DataFrame:
 
 
 def score_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Every judged plant-day with its ``expected_mw`` and a signed ``score`` in usual errors."""
+    """Each plant-day with a past, its ``expected_mw`` and a signed ``score`` in usual errors.
+
+    A running day is measured by the errors of running days. A standstill is measured by those of
+    all days, so it only stands out for a plant that seldom stands still.
+    """
     slope = f"try_divide(sum(change * nearby) {_OVER_PLANT}, sum(nearby * nearby) {_OVER_PLANT})"
-    large_error = f"percentile(abs(error), {_ERROR_QUANTILE}) {_OVER_PLANT}"
-    usual_error = f"{large_error} / {_ERROR_QUANTILE_IN_SIGMAS}"
+    when_running, overall = (
+        f"percentile(abs({errors}), {_ERROR_QUANTILE}) {_OVER_PLANT}"
+        for errors in ("IF(mean_mw > 0, error, NULL)", "error")
+    )
+    usual_error = f"IF(mean_mw > 0, {when_running}, {overall}) / {_ERROR_QUANTILE_IN_SIGMAS}"
     return (
         _with_nearby_change(materialize(_against_own_past(readings, plants)))
         .selectExpr("*", f"least(1, greatest(0, {slope})) AS shared")

@@ -2,13 +2,14 @@
 
 When the market gives a plant a new id, the old one stops, the new one starts within days, and the
 output stays alike in size and shape. Recorded changes teach how many days and how alike. Ids are
-then matched on a grid of handover day and size band, so only plausible successors ever meet.
+then matched on a grid of handover day and size band, so only plausible successors ever meet, and
+each task keeps just the best match per vanished id.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.frames import single_row
@@ -28,6 +29,8 @@ LEAST_GAP, GREATEST_GAP = 3, 31
 # Spreads assumed before any change is seen. They count as one example.
 _PRIOR_SPREADS = {"log_size": 0.3, **dict.fromkeys(SHAPE_FEATURES, 0.15)}
 
+_GAP_DAYS = "datediff(first_date, last_date)"
+
 
 @dataclass(frozen=True)
 class Handover:
@@ -36,129 +39,131 @@ class Handover:
     max_gap_days: int
     spreads: dict[str, float]
 
+    @property
+    def distance(self) -> str:
+        """SQL for the root mean square difference in spreads. An unknown feature counts as one."""
+        off_seamless = f"({_GAP_DAYS} - 1) * {MAX_SPREADS} / {self.max_gap_days}"
+        features = [f"nvl({_difference(f)} / {spread}, 1)" for f, spread in self.spreads.items()]
+        squares = [f"pow({deviation}, 2)" for deviation in (off_seamless, *features)]
+        return f"sqrt(({' + '.join(squares)}) / {len(squares)})"
 
-def lifespans(readings: DataFrame) -> DataFrame:
-    """Each id's first and last date, with its ``opening`` and ``closing`` size and shape."""
-    is_productive = F.col("log_size").isNotNull()
-    plant = Window.partitionBy("plant_id")
-    days = (
-        day_shapes(readings)
-        .withColumn("log_size", F.log("peak_mwh"))
-        .withColumn("place", F.count_if(is_productive).over(plant.orderBy("local_date")))
-        .withColumn("n_productive", F.count_if(is_productive).over(plant))
-    )
 
-    def medians(is_edge: Column) -> Column:
-        return F.struct(*(F.median(F.when(is_edge, F.col(f))).alias(f) for f in _PRIOR_SPREADS))
-
-    return days.groupBy("plant_id").agg(
-        F.min("local_date").alias("first_date"),
-        F.max("local_date").alias("last_date"),
-        medians(F.col("place") <= EDGE_DAYS).alias("opening"),
-        medians(F.col("place") > F.col("n_productive") - EDGE_DAYS).alias("closing"),
-    )
+def _difference(feature: str) -> str:
+    return f"(opening.{feature} - closing.{feature})"
 
 
 def _endings(spans: DataFrame) -> DataFrame:
-    return spans.select(F.col("plant_id").alias("old_plant_id"), "last_date", "closing")
+    return spans.selectExpr("plant_id AS old_plant_id", "last_date", "closing")
 
 
 def _beginnings(spans: DataFrame) -> DataFrame:
-    return spans.select(F.col("plant_id").alias("new_plant_id"), "first_date", "opening")
+    return spans.selectExpr("plant_id AS new_plant_id", "first_date", "opening")
 
 
-def _difference(feature: str) -> Column:
-    return F.col("opening")[feature] - F.col("closing")[feature]
+def lifespans(readings: DataFrame) -> DataFrame:
+    """Each id's first and last date, with its ``opening`` and ``closing`` size and shape."""
+    days = day_shapes(readings).selectExpr(
+        "*",
+        "ln(peak_mwh) AS log_size",
+        "count(peak_mwh) OVER (PARTITION BY plant_id ORDER BY local_date) AS place",
+        "count(peak_mwh) OVER (PARTITION BY plant_id) AS n_productive",
+    )
+
+    def medians(is_edge: str) -> Column:
+        each = (f"median({f}) FILTER (WHERE {is_edge}) AS {f}" for f in _PRIOR_SPREADS)
+        return F.expr(f"struct({', '.join(each)})")
+
+    return days.groupBy("plant_id").agg(
+        F.min("local_date").alias("first_date"),
+        F.max("local_date").alias("last_date"),
+        medians(f"place <= {EDGE_DAYS}").alias("opening"),
+        medians(f"place > n_productive - {EDGE_DAYS}").alias("closing"),
+    )
 
 
 def learn_handover(spans: DataFrame, id_changes: DataFrame) -> Handover:
     """Measure the recorded changes whose old and new id both have readings."""
-    gap = F.abs(F.datediff("first_date", "last_date"))
-    examples = id_changes.join(_endings(spans), "old_plant_id").join(_beginnings(spans), "new_plant_id")
-    spreads = [
-        F.sqrt((F.zeroifnull(F.sum(_difference(f) ** 2)) + prior**2) / (F.count(_difference(f)) + 1))
-        for f, prior in _PRIOR_SPREADS.items()
-    ]
-    usual_gap, *learned = (
-        examples.where(gap <= GREATEST_GAP).agg(F.percentile(gap, 0.99), *spreads).collect()[0]
+
+    def spread(feature: str, prior: float) -> str:
+        square = f"pow({_difference(feature)}, 2)"
+        return f"sqrt((zeroifnull(sum({square})) + {prior**2}) / (count({square}) + 1))"
+
+    usual_gap, *spreads = (
+        id_changes.join(_endings(spans), "old_plant_id")
+        .join(_beginnings(spans), "new_plant_id")
+        .where(f"abs({_GAP_DAYS}) <= {GREATEST_GAP}")
+        .selectExpr(
+            f"percentile(abs({_GAP_DAYS}), 0.99)",
+            *(spread(feature, prior) for feature, prior in _PRIOR_SPREADS.items()),
+        )
+        .collect()[0]
     )
     max_gap_days = max(LEAST_GAP, math.ceil(usual_gap or 0))
-    return Handover(max_gap_days, dict(zip(_PRIOR_SPREADS, learned, strict=True)))
+    return Handover(max_gap_days, dict(zip(_PRIOR_SPREADS, spreads, strict=True)))
 
 
 def _candidates(spans: DataFrame, handover: Handover) -> DataFrame:
     """Every vanished id with the new ids of a nearby start date and a neighbouring size band."""
-    extent = single_row(spans.agg(F.min("first_date").alias("first"), F.max("last_date").alias("last")))
-    band_width = MAX_SPREADS * handover.spreads["log_size"]
-
-    def within(reach: int) -> Column:
-        return F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-
-    cell = ["day", "band"]
-    appeared = (
-        _beginnings(spans.where(F.col("first_date") > extent["first"]))
-        .withColumn("day", F.col("first_date"))
-        .withColumn("band", F.floor(F.col("opening.log_size") / band_width))
+    history = single_row(spans.selectExpr("min(first_date) AS first", "max(last_date) AS last"))
+    reach, band_width = handover.max_gap_days, MAX_SPREADS * handover.spreads["log_size"]
+    appeared = _beginnings(spans.where(F.col("first_date") > history["first"])).selectExpr(
+        "*", "first_date AS day", f"floor(opening.log_size / {band_width}) AS band"
     )
     vanished = (
-        _endings(spans.where(F.col("last_date") < extent["last"]))
-        .withColumn("day", within(handover.max_gap_days))
-        .withColumn("day", F.date_add("last_date", F.col("day")))
-        .withColumn("band", within(1))
-        .withColumn("band", F.floor(F.col("closing.log_size") / band_width) + F.col("band"))
+        _endings(spans.where(F.col("last_date") < history["last"]))
+        .selectExpr("*", f"floor(closing.log_size / {band_width}) AS own_band")
+        .selectExpr("*", "explode(sequence(own_band - 1, own_band + 1)) AS band")
+        .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS gap")
+        .selectExpr("*", "date_add(last_date, gap) AS day")
     )
+    cell = ["day", "band"]
     members = vanished.select(*cell).union(appeared.select(*cell))
     sizes = members.groupBy(*cell).agg(F.count("*").alias("group_size"))
     sides = vanished.join(sizes, cell), appeared.join(sizes, cell)
     pairs = tiled_join(*sides, cell, "old_plant_id", "new_plant_id", TILE_SIZE)
-    is_other_id = F.col("old_plant_id") != F.col("new_plant_id")
-    return pairs.where(is_other_id & (F.abs(_difference("log_size")) <= band_width))
+    is_alike_in_size = f"abs({_difference('log_size')}) <= {band_width}"
+    return pairs.where(f"old_plant_id != new_plant_id AND {is_alike_in_size}")
 
 
 def suggest_successions(readings: DataFrame, plants: DataFrame, id_changes: DataFrame) -> DataFrame:
     """The likeliest successor of each vanished id that has a plausible one.
 
-    ``distance`` is the root mean square difference in learned spreads, about 1 for a true change.
-    ``verdict`` is ``confirms`` or ``contradicts`` where a change is on record, and else ``proposes``.
+    ``distance`` is about 1 for a true change. Where a change is on record, ``verdict`` is
+    ``confirms`` or ``contradicts``. Otherwise it is ``proposes``, or ``outmatched`` if the new id
+    continues another vanished id better, as happens beside a plant that simply closed.
     """
     spans = materialize(lifespans(readings))
     handover = learn_handover(spans, id_changes)
-    gap_days = F.datediff("first_date", "last_date")
-    # The gap counts from a seamless handover, and a feature that either id lacks as one spread.
-    deviations = [(gap_days - 1) * MAX_SPREADS / handover.max_gap_days] + [
-        F.coalesce(_difference(feature) / spread, F.lit(1.0))
-        for feature, spread in handover.spreads.items()
-    ]
-    match = F.struct(
-        F.sqrt(sum(deviation**2 for deviation in deviations) / len(deviations)).alias("distance"),
-        "new_plant_id",
-        "first_date",
-        F.exp(_difference("log_size")).alias("size_ratio"),
-    )
-    best = (
+    match = f"struct(distance, new_plant_id, first_date, exp({_difference('log_size')}) AS ratio)"
+    best = materialize(
         _candidates(spans, handover)
-        .withColumn("match", match)
-        .where(F.col("match.distance") <= MAX_SPREADS)
+        .selectExpr("*", f"{handover.distance} AS distance")
+        .where(f"distance <= {MAX_SPREADS}")
         .groupBy("old_plant_id", "last_date")
-        .agg(F.min("match").alias("match"), F.count("*").alias("n_candidates"))
-        .select("old_plant_id", "last_date", "n_candidates", "match.*")
-    )
-    on_record = id_changes.select("old_plant_id", F.col("new_plant_id").alias("recorded_id"))
-    names = plants.select("plant_id", "plant_name").toDF("new_plant_id", "new_plant_name")
-    verdict = (
-        F.when(F.col("recorded_id").isNull(), "proposes")
-        .when(F.col("recorded_id") == F.col("new_plant_id"), "confirms")
-        .otherwise("contradicts")
+        .agg(F.expr(f"min({match}) AS best"), F.expr("count(*) AS n_candidates"))
+        .select("old_plant_id", "last_date", "n_candidates", "best.*")
     )
-    described = best.join(on_record, "old_plant_id", "left").join(names, "new_plant_id", "left")
-    return described.select(
-        "old_plant_id",
-        "new_plant_id",
-        "new_plant_name",
-        "last_date",
-        "first_date",
-        "size_ratio",
-        "distance",
-        "n_candidates",
-        verdict.alias("verdict"),
+    closest = best.groupBy("new_plant_id").agg(F.min("distance").alias("least_distance"))
+    on_record = id_changes.selectExpr("old_plant_id", "new_plant_id AS recorded_id")
+    names = plants.selectExpr("plant_id AS new_plant_id", "plant_name AS new_plant_name")
+    return (
+        best.join(closest, "new_plant_id")
+        .join(on_record, "old_plant_id", "left")
+        .join(names, "new_plant_id", "left")
+        .selectExpr(
+            "old_plant_id",
+            "new_plant_id",
+            "new_plant_name",
+            "last_date",
+            "first_date",
+            "ratio AS size_ratio",
+            "distance",
+            "n_candidates",
+            """CASE
+                WHEN recorded_id = new_plant_id THEN 'confirms'
+                WHEN recorded_id IS NOT NULL THEN 'contradicts'
+                WHEN distance > least_distance THEN 'outmatched'
+                ELSE 'proposes'
+            END AS verdict""",
+        )
     )

@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 
 from fleetgen.models.clusters import hourly_shares
+from fleetgen.models.successions import suggest_successions
 from fleetgen.plans.learning import queries
+from fleetgen.schemas import PLANT_ID_CHANGES
 from fleetgen.sources.dataset import Dataset
 from tests.comparison import total_error
+from tests.rows import frame, rows_of
 
 
 @pytest.fixture
@@ -54,3 +57,16 @@ def test_clusters_have_settled_and_explain_most_of_the_variation(run):
 def test_suggested_successions_agree_with_the_recorded_ones(run):
     verdicts = run(queries.suggest_id_successions).verdict
     assert (verdicts == "confirms").sum() >= max(10, 9 * (verdicts == "contradicts").sum())
+
+
+def test_id_changes_that_are_withheld_are_proposed(spark, sample_data):
+    data = Dataset(spark, str(sample_data / "sf0.1"))
+    changes = rows_of(data.plant_id_changes, "old_plant_id", "new_plant_id")
+    known, withheld = changes[::2], set(changes[1::2])
+    reporting = {plant_id for (plant_id,) in data.readings.select("plant_id").distinct().collect()}
+
+    suggested = suggest_successions(data.readings, data.plants, frame(PLANT_ID_CHANGES, known))
+    proposed = set(rows_of(suggested.where("verdict = 'proposes'"), "old_plant_id", "new_plant_id"))
+    n_right = len(proposed & withheld)
+    assert n_right >= 0.9 * len(proposed)
+    assert n_right >= 0.8 * sum(old_id in reporting for old_id, _ in withheld) > 0

@@ -175,11 +175,21 @@ def test_a_lone_dip_is_anomalous_but_one_that_the_neighbours_share_is_not():
     assert rows_of(ranked, "review_rank", "plant_id", "local_date") == [(1, 3, "2024-02-20")]
 
 
+def test_a_standstill_is_anomalous_only_for_a_plant_that_seldom_stands():
+    steady, reserve = (output(i, "Geothermal", 10, n_days=200) for i in (1, 2))
+    rows = changed(steady, lambda day, *_: "2024-03-01" <= day <= "2024-03-16", 0)
+    rows += changed(reserve, lambda day, *_: day[-2:] not in ("10", "20"), 0)
+    ranked = anomalies.anomalous_days(frame(READINGS, rows), frame(PLANTS, registry(1, 2)))
+    outage = [(1, day) for day in days_from("2024-03-01", 16)]
+    assert rows_of(ranked, "plant_id", "local_date") == outage
+
+
 def test_a_successor_starts_in_time_and_matches_in_size_and_shape():
     before = [(1, "Solar", 10), (2, "Natural Gas", 10), (3, "Solar", 90), (4, "Geothermal", 500)]
     after = [(11, "Solar", 10), (12, "Natural Gas", 10), (13, "Solar", 90)]
     rows = [row for plant in before for row in output(*plant)]
     rows += [row for plant in after for row in output(*plant, "2024-01-31")]
+    rows += output(5, "Natural Gas", 13, n_days=29)
     rows += output(14, "Geothermal", 500, "2024-04-01") + [("2024-01-31", 0, 15, 0)]
     suggestions = suggest_successions(
         frame(READINGS, rows + ODD_ROWS),
@@ -190,4 +200,5 @@ def test_a_successor_starts_in_time_and_matches_in_size_and_shape():
         (1, 11, None, "confirms"),
         (2, 12, "Plant 12", "proposes"),
         (3, 13, None, "contradicts"),
+        (5, 12, "Plant 12", "outmatched"),
     ]
