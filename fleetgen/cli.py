@@ -53,7 +53,7 @@ class Invocation:
 
     @property
     def workspace(self) -> Workspace:
-        return Workspace(self.spark, self.options.output, self.options.format)
+        return Workspace(self.spark, self.options.output, self.options.format, self.options.by_day)
 
     @property
     def calendar(self) -> RunCalendar:
@@ -235,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
         add("--output", required=True, help="folder that keeps the history, log and reports")
         add("--landing", help="landing zone to read the feed from, in place of the input tables")
         add("--format", choices=FILE_FORMATS, default="parquet", help="file format of the reports")
+        add("--by-day", action="store_true", help="partition new history rows by day, not month")
         return add
 
     for add in map(job, (run, publish)):

@@ -1,6 +1,7 @@
 """Calendar keys of local days and hours. None of them passes through a timestamp."""
 
 from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,18 +41,14 @@ def hour_of(number: str) -> Column:
     return F.expr(f"int(pmod({number}, {HOURS_PER_DAY}))")
 
 
-def months_of(days: Iterable[str]) -> list[str]:
-    """The first days of the months that some yyyy-MM-dd days lie in."""
-    return sorted({f"{day[:-2]}01" for day in days})
+def days_in(period: str) -> list[str]:
+    """The days of a yyyy-MM month, as yyyy-MM-dd."""
+    first = date.fromisoformat(f"{period}-01")
+    days = (first + timedelta(days=n) for n in range(31))
+    return [str(day) for day in days if day.month == first.month]
 
 
 def in_days(column: str, days: Iterable[str]) -> Column:
     """Whether a date column is one of the yyyy-MM-dd ``days``, in a form that scans push down."""
     literals = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"{column} IN ({literals})" if literals else "false")
-
-
-def in_months(column: str, first_days: Iterable[str]) -> Column:
-    """Whether a date column lies in a month that starts on one of ``first_days``, as ranges."""
-    ranges = (f"{column} BETWEEN DATE '{day}' AND last_day(DATE '{day}')" for day in first_days)
-    return F.expr(" OR ".join(ranges) or "false")

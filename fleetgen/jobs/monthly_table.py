@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import in_days
+from fleetgen.functions.calendar import days_in, in_days
 from fleetgen.jobs.ingest import delivered_days, ingested_rows
 from fleetgen.operators.rollup import exact_months, round_months
 from fleetgen.schemas import LONG, STRING, SUMMED_MWH, record
@@ -52,7 +52,7 @@ class MonthlyTable:
         """Redo some yyyy-MM months from their readings, after a revision, a backfill or a sale."""
         self.refresh()
         years = {period[:4] for period in periods}
-        readings = self._history.read([f"{period}-01" for period in periods])
+        readings = self._history.read_days([day for period in periods for day in days_in(period)])
         redone = exact_months(readings, self._plants).withColumn("change_kind", F.lit("updated"))
         others = self._table.read(years).where(~F.col("period").isin(*periods))
         rows = self._table.clustered(others.unionByName(redone.select(*_SCHEMA.names)))

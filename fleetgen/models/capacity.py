@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.models.series import map_days
+from fleetgen.operators.joins import lookup_join
 from fleetgen.operators.profiles import day_profiles
 from fleetgen.operators.rollup import registered
 from fleetgen.schemas import DOUBLE, record
@@ -53,7 +54,7 @@ def estimate_capacities(readings: DataFrame, plants: DataFrame) -> DataFrame:
     fuels = producers.groupBy("fuel_type").agg(F.expr("sum(own) AS sum"), F.expr("count(own) AS n"))
     sum_of_others = "double(zeroifnull(sum) - zeroifnull(own))"
     n_others = "n - int(own IS NOT NULL)"
-    return producers.join(fuels, "fuel_type").selectExpr(
+    return lookup_join(producers, fuels, ["fuel_type"]).selectExpr(
         "plant_id",
         "capacity_mw",
         "(capacity_mw > 0) IS TRUE AS is_rated",

@@ -1,30 +1,49 @@
 """Monthly output a year ahead.
 
 A plant's own history is too short to tell its seasons from chance, so the seasonal pattern is
-pooled over the plants of its fuel. The plant adds its level: the median of its months once that
-pattern is taken out, which outages and partly reported months hardly move.
+pooled over the plants of its fuel. The plant adds its level: the median of its latest months once
+that pattern is taken out, which outages and partly reported months hardly move.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import MONTHS_PER_YEAR
+from fleetgen.operators.joins import lookup_join
 from fleetgen.operators.rollup import registered
 from fleetgen.operators.years import Years
+from fleetgen.session import materialize
 
 # In the seasonal pattern, no month counts for more than this multiple of its plant's mean.
-MAX_RELATIVE_OUTPUT = 4.0
+MAX_RELATIVE_OUTPUT = 4
+
+_SEASON = ["fuel_type", "month"]
 
 
 def _seasons(history: DataFrame) -> DataFrame:
-    """Each fuel's output per month of the year relative to its plants' means, drawn towards 1."""
-    mwh = F.col("production_mwh").cast("double")
-    relative = F.least(F.greatest(mwh / F.col("mean"), F.lit(0.0)), F.lit(MAX_RELATIVE_OUTPUT))
+    """Each fuel's output per month of the year, relative to its plants' means.
+
+    A month's departure from 1 is shrunk by the share of it that is likely to be noise. So a fuel
+    whose plants do not agree on a pattern, or are too few to show one, gets a flat year.
+    """
+    over_fuel = "OVER (PARTITION BY fuel_type)"
+    relative = f"least(greatest(production_mwh / plant_mean, 0), {MAX_RELATIVE_OUTPUT})"
+    plant_mean = "avg(double(production_mwh)) OVER (PARTITION BY plant_id)"
+    months = (
+        history.selectExpr("*", f"{plant_mean} AS plant_mean")
+        .where("plant_mean > 0")
+        .groupBy(*_SEASON)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"avg({relative}) - 1 AS departure"),
+            F.expr(f"var_pop({relative}) AS variance"),
+        )
+    )
+    pooled_variance = f"try_divide(sum(n * variance) {over_fuel}, sum(n - 1) {over_fuel})"
     return (
-        history.withColumn("mean", F.avg(mwh).over(Window.partitionBy("plant_id")))
-        .where(F.col("mean") > 0)
-        .groupBy("fuel_type", "month")
-        .agg(((F.sum(relative) + 1) / (F.count("*") + 1)).alias("season"))
+        months.selectExpr("*", f"{pooled_variance} / n AS noise")
+        .selectExpr("*", f"greatest(avg(departure * departure - noise) {over_fuel}, 0) AS signal")
+        .selectExpr(*_SEASON, "1 + departure * try_divide(signal, signal + noise) AS season")
     )
 
 
@@ -35,28 +54,33 @@ def forecast_year(monthly: DataFrame, plants: DataFrame, year: int | None) -> Da
     """
     target_year = F.lit(year).cast("int")
     history = registered(monthly.where(F.col("year") < target_year), plants, "fuel_type")
-    seasons, keys = _seasons(history), ["fuel_type", "month"]
-    mwh, season = F.col("production_mwh"), F.coalesce("season", F.lit(1.0))
-    levels = (
-        history.join(seasons, keys, "left")
+    seasons = materialize(_seasons(history))
+
+    def with_season(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, seasons, _SEASON, "left").fillna(1.0, "season")
+
+    level = f"median(try_divide(production_mwh, season)) FILTER (WHERE age <= {MONTHS_PER_YEAR})"
+    months = (
+        with_season(history)
+        .selectExpr("*", "row_number() OVER (PARTITION BY plant_id ORDER BY period DESC) AS age")
         .groupBy("plant_id", "fuel_type")
         .agg(
-            (F.sum(mwh).cast("double") / F.count("*")).alias("baseline_mwh"),
-            F.median(mwh / season).alias("level"),
+            F.expr("double(sum(production_mwh)) / count(*) AS baseline_mwh"),
+            F.expr(f"zeroifnull({level}) AS level"),
         )
+        .selectExpr("*", f"explode(sequence(1, {MONTHS_PER_YEAR})) AS month")
     )
-    months = levels.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR))))
-    return months.join(seasons, keys, "left").select(
+    return with_season(months).select(
         "plant_id",
         F.format_string("%04d-%02d", target_year, "month").alias("period"),
         "baseline_mwh",
-        (F.col("level") * season).alias("forecast_mwh"),
+        F.expr("level * season AS forecast_mwh"),
     )
 
 
 def backtest(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
     """Forecast the latest full year without seeing it, and set the actual months beside it."""
-    actuals = monthly.select("plant_id", "period", F.col("production_mwh").alias("actual_mwh"))
+    actuals = monthly.selectExpr("plant_id", "period", "production_mwh AS actual_mwh")
     forecasts = forecast_year(monthly, plants, years.latest_full)
     return forecasts.join(actuals, ["plant_id", "period"], "left").select(
         "plant_id", "period", "actual_mwh", "baseline_mwh", "forecast_mwh"

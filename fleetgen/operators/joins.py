@@ -13,6 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.fleetgen.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 SALT_BUCKETS = 64
+FILTER_WORDS = 2**21
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
@@ -35,7 +36,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join unreduced ``rows``, batch or stream, to a smaller ``lookup`` that grows with the fleet.
+    """Join ``rows`` with hot keys, batch or stream, to a smaller ``lookup`` of unknown size.
 
     The lookup is measured first. Within the limit it is broadcast and the rows are not shuffled.
     Beyond it, each key is salted by input partition, which spreads even identical rows.
@@ -48,6 +49,20 @@ def lookup_join(
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys are among the ``wanted``, and perhaps some others, without a shuffle.
+
+    The wanted keys are folded into a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, which
+    bounds the broadcast. The more keys there are, the more other rows get through.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word_no = f"pmod({digest} >> 12, {FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63)))"
+    words = wanted.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bits}) AS word"))
+    is_in_filter = F.expr(f"word_no = {word_no} AND (word & {bits}) = {bits}")
+    return rows.join(F.broadcast(words), is_in_filter, "left_semi")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

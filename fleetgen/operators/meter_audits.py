@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_DATED, period_of
 from fleetgen.functions.energy import WH_PER_MWH, wh_to_mwh
-from fleetgen.operators.joins import lookup_join
+from fleetgen.operators.joins import likely_matches
 from fleetgen.operators.profiles import day_profiles, hourly_runs
 from fleetgen.operators.revisions import SLOT
 from fleetgen.operators.rollup import PLANT_DAY, plant_days, registered
-from fleetgen.session import materialize
 
 # Whether a day's tally has more rows than hours. Only such a day can hold a repeat.
 MAY_HOLD_REPEATS = "n_rows > bit_count(slot_bits)"
@@ -27,12 +26,12 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     """Per id and month, the slots that hold several rows and the output that exact copies add.
 
     Grouping all readings by slot would shuffle the whole history. A first pass finds the few
-    plant-days that hold a repeat, and only their rows are grouped.
+    plant-days that hold a repeat, and the rows of most others are left ungrouped.
     """
     slotted = readings.where(f"{IS_DATED} AND local_hour IS NOT NULL")
-    suspect_days = materialize(day_tallies(slotted).where(MAY_HOLD_REPEATS).select(*PLANT_DAY))
+    suspect_days = day_tallies(slotted).where(MAY_HOLD_REPEATS)
     slots = (
-        lookup_join(slotted, suspect_days, PLANT_DAY, "left_semi")
+        likely_matches(slotted, suspect_days, PLANT_DAY)
         .groupBy(*SLOT, "production_mwh")
         .agg(F.expr("count(*) - 1 AS n_copies"))
         .groupBy(*SLOT)

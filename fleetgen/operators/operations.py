@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, MONTH_START, period_of
-from fleetgen.functions.energy import sum_readings, sum_wh, wh_to_mwh
+from fleetgen.functions.energy import READING_WH, sum_wh, wh_to_mwh
 from fleetgen.functions.rounding import percent
+from fleetgen.operators.joins import fits_broadcast
 from fleetgen.operators.profiles import day_profiles, hourly_runs, per_hour
-from fleetgen.operators.rollup import owned_days, owned_readings
+from fleetgen.operators.rollup import IS_OWNED, owned_days
 
 
 def outage_spells(readings: DataFrame, plants: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -38,12 +39,23 @@ def running_hours(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return years.withColumn("running_pct", percent("n_running", "n_hours"))
 
 
+def _owned_wh_with_fuel(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Hourly ``wh`` with its fuel: joined in the scan if the registry is small, else day by day."""
+    registry = plants.select("plant_id", "owned_to", "fuel_type")
+    if fits_broadcast(registry):
+        rows = readings.where(IS_TIMED).join(F.broadcast(registry), "plant_id").where(IS_OWNED)
+        return rows.selectExpr("fuel_type", "local_date", "local_hour", f"{READING_WH} AS wh")
+    days = owned_days(day_profiles(readings), registry, "fuel_type")
+    hours = days.selectExpr("fuel_type", "local_date", "posexplode_outer(wh) AS (local_hour, wh)")
+    return hours.where("wh IS NOT NULL")
+
+
 def daily_shape_by_fuel(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Mean, least and most output of each fuel per month of the year and hour of the day."""
     fuel_hours = (
-        owned_readings(readings.where(IS_TIMED), plants, "fuel_type")
+        _owned_wh_with_fuel(readings, plants)
         .groupBy("fuel_type", "local_date", "local_hour")
-        .agg(sum_readings().alias("mwh"))
+        .agg(sum_wh("wh").alias("mwh"))
     )
     return fuel_hours.groupBy("fuel_type", F.month("local_date").alias("month"), "local_hour").agg(
         F.expr("count(*) AS n_days"),

@@ -8,9 +8,10 @@ Ids that mirror on exactly the same days are twins. Links are worked out between
 that any number of whole copies of one meter costs as much as one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgen.functions.calendar import MONTH_START
 from fleetgen.functions.energy import sum_wh
 from fleetgen.operators.graph import connected_components
 from fleetgen.operators.joins import tiled_join
@@ -58,27 +59,50 @@ def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
     return materialize(histories.join(twins, "days"))
 
 
-def _links(twin_sets: DataFrame, min_days: int, tile_size: int) -> DataFrame:
-    """Linked twin sets with ``set_a <= set_b``. A set of several twins is linked to itself."""
-    days = twin_sets.where("plant_id = twin_set").selectExpr("twin_set", "n_twins", "inline(days)")
-    sizes = days.groupBy(*_SHARED_PROFILE).agg(F.count("*").alias("group_size"))
-    sized = days.join(sizes, _SHARED_PROFILE)
-    side_a = sized.withColumnsRenamed({"twin_set": "set_a", "n_twins": "n_a"})
-    side_b = sized.withColumnsRenamed({"twin_set": "set_b", "n_twins": "n_b"}).drop("day_wh")
-    links = (
-        tiled_join(side_a, side_b, _SHARED_PROFILE, "set_a", "set_b", tile_size)
-        .where("set_a < set_b OR (set_a = set_b AND n_a > 1)")
-        .groupBy("set_a", "set_b", "n_a", "n_b")
+def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Column) -> DataFrame:
+    """Linked twin sets with ``set_a <= set_b``. A set of several twins is linked to itself.
+
+    Two sets meet once per month, not once per day. ``measures`` may use that ``month``, its shared
+    days as the bits of ``both``, and the first set's ``outputs`` by day.
+    """
+    meeting = ["least_id", "month"]
+    months = materialize(
+        twin_sets.where("plant_id = twin_set")
+        .selectExpr("twin_set", "n_twins", "inline(days)")
+        .selectExpr("*", f"{MONTH_START} AS month", "day(local_date) - 1 AS day")
+        .groupBy("twin_set", "n_twins", *meeting)
         .agg(
-            F.count("*").alias("n_days"),
-            F.min("local_date").alias("first_date"),
-            F.max("local_date").alias("last_date"),
-            sum_wh("day_wh").alias("mirrored_mwh"),
+            F.expr("bit_or(shiftleft(1L, day)) AS bits"),
+            F.expr("map_from_entries(collect_list(struct(day, day_wh))) AS outputs"),
         )
+        .withColumn("outputs", F.expr("transform(sequence(0, 31), n -> zeroifnull(outputs[n]))"))
+    )
+    sized = months.join(months.groupBy(*meeting).agg(F.count("*").alias("group_size")), meeting)
+    side_a = sized.withColumnsRenamed({"twin_set": "set_a", "n_twins": "n_a", "bits": "bits_a"})
+    side_b = sized.withColumnsRenamed({"twin_set": "set_b", "n_twins": "n_b", "bits": "bits_b"})
+    links = (
+        tiled_join(side_a, side_b.drop("outputs"), meeting, "set_a", "set_b", tile_size)
+        .selectExpr("*", "bits_a & bits_b AS both")
+        .where("both != 0 AND (set_a < set_b OR (set_a = set_b AND n_a > 1))")
+        .groupBy("set_a", "set_b", "n_a", "n_b")
+        .agg(F.expr("sum(bit_count(both)) AS n_days"), *measures)
     )
     return materialize(links.where(f"n_days >= {min_days}"))
 
 
+def _span_and_output() -> tuple[Column, ...]:
+    """A link's first and last shared day, and the output on all of them."""
+    lowest_bit, highest_bit = "bit_count((both & -both) - 1)", "length(bin(both)) - 1"
+    terms = [f"outputs[{day}] * bit_get(both, {day})" for day in range(32)]
+    # One sum of all terms would be a method too large for the JVM to compile.
+    parts = [sum_wh(" + ".join(terms[first : first + 8])) for first in range(0, 32, 8)]
+    return (
+        F.expr(f"min(date_add(month, {lowest_bit})) AS first_date"),
+        F.expr(f"max(date_add(month, {highest_bit})) AS last_date"),
+        sum(parts).alias("mirrored_mwh"),
+    )
+
+
 def mirrored_pairs(
     readings: DataFrame, min_days: int = MIN_MIRRORED_DAYS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -87,7 +111,7 @@ def mirrored_pairs(
     A meter copied under n ids gives n(n-1)/2 rows; ``overlap_groups`` states the same in n.
     """
     twin_sets = _twin_sets(readings, min_days)
-    links = _links(twin_sets, min_days, tile_size)
+    links = _links(twin_sets, min_days, tile_size, *_span_and_output())
     sized = links.selectExpr("*", "greatest(n_a, n_b) AS group_size")
     members = twin_sets.select("twin_set", "plant_id")
     keys = ["set_a", "set_b"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgen.functions.energy import rounded_gwh, sum_readings
 from fleetgen.functions.parsing import plant_id_in_name
 from fleetgen.operators.graph import follow_chains
-from fleetgen.operators.joins import fits_broadcast
+from fleetgen.operators.joins import likely_matches
 from fleetgen.operators.rollup import IS_OWNED, owned_days, plant_days, registered, sold_plants
 
 
@@ -73,10 +73,8 @@ def market_names(feed_rows: DataFrame, plants: DataFrame) -> DataFrame:
 def ownership_cut(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """For each sold plant, the readings that the sale keeps in the reports and those it removes."""
     sold = sold_plants(plants)
-    if fits_broadcast(sold):
-        readings = readings.join(F.broadcast(sold), "plant_id", "left_semi")
     return (
-        sold.join(plant_days(readings), "plant_id", "left")
+        sold.join(plant_days(likely_matches(readings, sold, ["plant_id"])), "plant_id", "left")
         .groupBy("plant_id", "owned_to")
         .agg(
             F.expr(f"sum(IF({IS_OWNED}, n_rows, 0)) AS n_kept"),

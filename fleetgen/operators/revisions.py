@@ -8,7 +8,10 @@ SLOT = ["local_date", "local_hour", "plant_id"]
 
 
 def outside_slots(readings: DataFrame, others: DataFrame) -> DataFrame:
-    """The readings whose date, hour and id ``others`` does not have. Null hours match nothing."""
+    """The readings whose date, hour and id ``others`` does not have. Null hours match nothing.
+
+    ``others`` is reduced to one row per slot, which lets adaptive execution split a crowded slot.
+    """
     return readings.join(others.select(*SLOT).distinct(), SLOT, "left_anti")
 
 

@@ -49,12 +49,23 @@ def build_session(
 
 
 def apply_data_defaults(spark: SparkSession) -> None:
-    """Set those of ``DATA_DEFAULTS`` for which the session has no value of its own."""
-    for key, value in DATA_DEFAULTS.items():
+    """Set those of ``DATA_DEFAULTS`` for which the session has no value of its own.
+
+    On a single machine shuffles also default to one partition per core. Streams never merge
+    partitions, and would keep 200 tiny state stores.
+    """
+    defaults = dict(DATA_DEFAULTS)
+    if _is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -63,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fleetgen-")
     if context.getCheckpointDir() is None:

@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgen.functions.calendar import MONTH_START, in_days, in_months, months_of
+from fleetgen.functions.calendar import MONTH_START, in_days
 from fleetgen.schemas import DATE, READINGS, STRING, record
 from fleetgen.sources import files
 from fleetgen.sources.table import Table
@@ -34,14 +34,17 @@ def with_origin(readings: DataFrame, origin: Origin) -> DataFrame:
 
 
 class History(Table):
-    """Hourly readings, each tagged with where it came from, partitioned by their month's first day.
+    """Hourly readings, each tagged with where it came from.
+
+    New rows are partitioned by month, or ``by_day``, which suits a fleet whose days fill whole
+    files. A partition is named by its first day, so the two layouts can be mixed.
 
     A history may open with an existing Parquet table of readings. That table is read in place and
     never changed, so extending a large history does not start with copying it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, HISTORY, MONTH_START)
+    def __init__(self, spark: SparkSession, root: str, by_day: bool = False):
+        super().__init__(spark, root, HISTORY, "local_date" if by_day else MONTH_START)
 
     def open_with(self, readings_path: str) -> None:
         """Start a new history from the readings at ``readings_path``."""
@@ -50,25 +53,28 @@ class History(Table):
         self.commit(opening_path=files.absolute(self.spark, readings_path))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The opening readings that still stand, and the rows added to all or some partitions."""
         progress = self.progress
         added = super().read(partitions)
         if "opening_path" not in progress:
             return added
         opening = self.spark.read.schema(READINGS).parquet(progress["opening_path"])
-        if partitions is not None:
-            opening = opening.where(in_months("local_date", partitions))
-        if rewritten := progress.get("rewritten_months"):
-            opening = opening.where(~in_months("local_date", rewritten).eqNullSafe(True))
+        if replaced := progress.get("replaced_days"):
+            opening = opening.where(~in_days("local_date", replaced).eqNullSafe(True))
         return with_origin(opening, Origin.OPENING).unionByName(added)
 
     def read_days(self, days: Collection[str]) -> DataFrame:
-        """The rows of some yyyy-MM-dd days, without opening the files of other months."""
-        return self.read(months_of(days)).where(in_days("local_date", days))
+        """The rows of some yyyy-MM-dd days, without opening the partitions of other months."""
+        return self.read(_partitions_holding(days)).where(in_days("local_date", days))
 
     def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
-        """In one step, drop ``days`` and add ``rows``. Only those days' months are rewritten."""
-        months = months_of(days)
-        other_days = self.read(months).where(~in_days("local_date", days))
+        """In one step, drop ``days`` and add ``rows``. Other partitions stay as they are."""
+        partitions = _partitions_holding(days)
+        other_days = super().read(partitions).where(~in_days("local_date", days))
         draft = self.stage(other_days.unionByName(rows))
-        rewritten = sorted({*self.progress.get("rewritten_months", ()), *months})
-        self.commit(draft, replacing=months, rewritten_months=rewritten)
+        replaced = sorted({*self.progress.get("replaced_days", ()), *days})
+        self.commit(draft, replacing=partitions, replaced_days=replaced)
+
+
+def _partitions_holding(days: Collection[str]) -> set[str]:
+    return {*days, *(f"{day[:-2]}01" for day in days)}

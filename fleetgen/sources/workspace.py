@@ -18,6 +18,7 @@ class Workspace:
     spark: SparkSession
     folder: str
     report_format: str = "parquet"
+    history_by_day: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> "Workspace":
@@ -29,7 +30,7 @@ class Workspace:
 
     @property
     def history(self) -> History:
-        return History(self.spark, self.path("history"))
+        return History(self.spark, self.path("history"), self.history_by_day)
 
     @property
     def log(self) -> FetchLog:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgen.functions.calendar import IS_DATED, IS_TIMED, day_of, hour_number, hour_of, in_days
 from fleetgen.functions.energy import sum_readings
 from fleetgen.operators.backlog import list_days
-from fleetgen.operators.joins import lookup_join
+from fleetgen.operators.joins import likely_matches, lookup_join
 from fleetgen.operators.meter_audits import MAY_HOLD_REPEATS, day_tallies
 from fleetgen.operators.rollup import (
     PLANT_DAY,
@@ -144,7 +144,8 @@ class DistinctDaily(LiveTable):
         )
         in_doubt = added_up.where(MAY_HOLD_REPEATS).select(*PLANT_DAY)
         arrivals = self._arrivals.read(quarters).where(in_days("local_date", list_days(in_doubt)))
-        recounted = day_tallies(lookup_join(arrivals, in_doubt, PLANT_DAY, "left_semi").distinct())
+        distinct = likely_matches(arrivals, in_doubt, PLANT_DAY).distinct()
+        recounted = day_tallies(distinct).join(in_doubt, PLANT_DAY, "left_semi")
         super().apply(added_up.where(f"NOT {MAY_HOLD_REPEATS}").unionByName(recounted))
 
     def read(self) -> DataFrame:

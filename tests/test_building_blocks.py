@@ -39,6 +39,14 @@ def test_salting_spreads_identical_rows(spark, as_if_huge):
     assert sum(per_task.values()) == 6400 and max(per_task.values()) < 6400 / 3
 
 
+@pytest.mark.parametrize(("n_words", "most_others"), [(joins.FILTER_WORDS, 5), (8, 2000)])
+def test_a_bloom_filter_of_any_size_loses_no_wanted_row(spark, monkeypatch, n_words, most_others):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    passed = joins.likely_matches(spark.range(-5000, 5000), spark.range(-50, 50), ["id"])
+    ids = [row.id for row in passed.collect()]
+    assert set(range(-50, 50)) <= set(ids) and len(set(ids)) == len(ids) <= 100 + most_others
+
+
 def test_tiles_form_every_pair_once():
     members = [(0, n, 23) for n in range(23)] + [(1, 0, 1)]
     left, right = (numbers("key", side, "group_size", rows=members) for side in "ab")

@@ -29,10 +29,11 @@ DELIVERED = [
 ]
 
 
-@pytest.fixture(params=["in place", "copied"])
+@pytest.fixture(params=["in place", "by month", "by month, then by day"])
 def history(request, spark, tmp_path, workspace) -> History:
     data = Dataset(spark, write_tables(tmp_path / "data", readings=STORED))
-    return workspace.open_history(data, copy=request.param == "copied")
+    workspace.open_history(data, copy=request.param != "in place")
+    return History(spark, workspace.path("history"), by_day=request.param.endswith("day"))
 
 
 def stored(history: History) -> list[tuple]:

@@ -28,7 +28,8 @@ def test_a_date_is_the_first_ten_characters_whatever_the_offset():
 
 def test_an_hour_has_three_forms():
     readable = {form: h for h in range(24) for form in (f"{h}", f"{h:02}", f"{h:02}:00")}
-    unreadable = [None, "", "24", "24:00", "--:--", "07:30", "7:00", "007", "-1", " 7", "7\n", "7.0"]
+    unreadable = [None, "", "24", "24:00", "--:--", "07:30", "7:00", "007", "-1", "7.0"]
+    unreadable += [" 7", "7\n"]
     assert_parses(parsing.parse_hour, readable | dict.fromkeys(unreadable))
 
 

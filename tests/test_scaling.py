@@ -42,6 +42,8 @@ def plan_of(spark, awkward_fleet, capsys):
         "fleet_peak_contribution",
         "company_plant_correlation",
         "ownership_cut_audit",
+        "repeated_readings_audit",
+        "daily_shape_by_fuel",
         "impute_missing_hours",
         "output_trend",
     ],
