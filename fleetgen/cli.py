@@ -7,9 +7,11 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgen.functions.calendar import in_days
 from fleetgen.jobs import corrections
 from fleetgen.jobs.csv_import import import_exports
 from fleetgen.jobs.daily_run import daily_run
@@ -17,8 +19,8 @@ from fleetgen.jobs.dashboard import publish_dashboard
 from fleetgen.jobs.ingest import DAYS_PER_CHECKPOINT, Ingest
 from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.jobs.publish import publish_reports, wide_pivot_report
-from fleetgen.operators import backlog, feed
-from fleetgen.operators.registry import RegistryError
+from fleetgen.operators import backlog
+from fleetgen.operators.registry import RegistryError, check_registry
 from fleetgen.plans.catalog import TOPICS, all_queries, queries_on
 from fleetgen.schemas import READINGS
 from fleetgen.session import build_session
@@ -47,9 +49,13 @@ class Invocation:
     spark: SparkSession
     options: argparse.Namespace
 
-    @property
+    @cached_property
     def data(self) -> Dataset:
-        return Dataset(self.spark, self.options.data, self.options.landing)
+        data = Dataset(self.spark, self.options.data)
+        if not self.options.landing:
+            return data
+        zone, days = LandingZone(self.spark, self.options.landing), self.calendar.days
+        return data.with_tables(feed_rows=zone.rows(days), fetch_attempts=zone.attempts(days))
 
     @property
     def workspace(self) -> Workspace:
@@ -60,6 +66,7 @@ class Invocation:
         return RunCalendar(self.options.start, self.options.as_of)
 
     def open_history(self) -> History:
+        check_registry(self.data.plants, unique=["plant_id"])
         return self.workspace.open_history(self.data)
 
     def open_ingest(self) -> Ingest:
@@ -108,12 +115,10 @@ def dashboard(call: Invocation) -> None:
 
 
 def monthly(call: Invocation) -> None:
-    """Bring the stored table of plant-months up to date with the days ingested since."""
+    """Merge what has changed in the history into the stored table of plant-months."""
     root = call.workspace.path("monthly")
     table = MonthlyTable(call.spark, root, call.open_history(), call.data.plants)
-    table.refresh()
-    if call.options.sum_again:
-        table.sum_again(call.options.sum_again)
+    table.refresh(call.options.sum_again)
     call.show(table.read().orderBy("period", "plant_id", ascending=[False, True]))
 
 
@@ -127,11 +132,10 @@ def pivot(call: Invocation) -> None:
 
 def refetch(call: Invocation) -> None:
     """Let the calendar's accepted deliveries replace the hours that are stored already."""
-    data, calendar = call.data, call.calendar
-    in_calendar = f"request_date BETWEEN DATE '{calendar.start}' AND DATE '{calendar.last_day}'"
+    data, in_calendar = call.data, in_days("request_date", call.calendar.days)
+    stores = call.open_history(), call.workspace.open_log(data)
     attempts, rows = data.fetch_attempts.where(in_calendar), data.feed_rows.where(in_calendar)
-    accepted = feed.accepted_rows(rows, feed.grade_days(attempts, rows, data.plants), data.plants)
-    days = corrections.upsert_deliveries(call.open_history(), accepted)
+    days = corrections.refetch(*stores, attempts, rows, data.plants)
     print(f"Merged {len(days)} days.")
 
 
@@ -185,17 +189,36 @@ def follow_readings(call: Invocation) -> None:
 
 
 def query(call: Invocation) -> None:
-    """Run a named query on the input tables. The command 'queries' lists them."""
+    """Run a named query. The command 'queries' lists them."""
     named = all_queries()[call.options.name]
     takes_calendar = "calendar" in inspect.signature(named).parameters
     extras = {"calendar": call.calendar} if takes_calendar else {}
-    result = named(call.spark, call.options.data, **extras)
+    data = call.workspace.as_kept(call.data) if call.options.output else call.data
+    result = named(call.spark, data, **extras)
     if call.options.save:
         result.write.parquet(call.options.save)
     else:
         call.show(result)
 
 
+COMMANDS = (
+    run,
+    ingest,
+    publish,
+    dashboard,
+    status,
+    monthly,
+    pivot,
+    refetch,
+    import_csv,
+    backfill,
+    export_csv,
+    follow_feed,
+    follow_readings,
+    query,
+)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -208,60 +231,51 @@ def list_queries() -> None:
             print(f"  {name:<29}{_summary(named)}")
 
 
-def _common_options() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    add = common.add_argument
+def _add_command(commands, function: Callable[[Invocation], None]) -> argparse.ArgumentParser:
+    """A command named and described by its function, with the options that all commands share."""
+    name, about = function.__name__.replace("_", "-"), _summary(function)
+    parser = commands.add_parser(name, help=about, description=about)
+    parser.set_defaults(command=function)
+    add = parser.add_argument
     add("--data", required=True, help="folder of the input tables")
+    add("--output", required=function is not query, help="folder of the kept history and reports")
+    add("--landing", help="landing zone to read the feed from, in place of the input tables")
     add("--start", type=date.fromisoformat, default=SOURCE_START, help="first day to cover")
     add("--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
+    add("--format", choices=FILE_FORMATS, default="parquet", help="file format of new reports")
+    add("--by-day", action="store_true", help="partition new history rows by day, not by month")
     add("--rows", type=int, default=20, help="rows of a result to print")
     add("--master", help="Spark master, unless spark-submit names it")
-    return common
+    return parser
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgen", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    common = _common_options()
-
-    def command(function: Callable[[Invocation], None]) -> Callable:
-        name, about = function.__name__.replace("_", "-"), _summary(function)
-        added = commands.add_parser(name, parents=[common], help=about, description=about)
-        added.set_defaults(command=function)
-        return added.add_argument
-
-    def job(function: Callable[[Invocation], None]) -> Callable:
-        add = command(function)
-        add("--output", required=True, help="folder that keeps the history, log and reports")
-        add("--landing", help="landing zone to read the feed from, in place of the input tables")
-        add("--format", choices=FILE_FORMATS, default="parquet", help="file format of the reports")
-        add("--by-day", action="store_true", help="partition new history rows by day, not month")
-        return add
-
-    for add in map(job, (run, publish)):
-        note = {"nargs": 2, "metavar": ("FIELD", "TEXT"), "help": "a row to add to the metadata"}
-        add("--note", action="append", default=[], **note)
-    add = job(dashboard)
-    add("--ranking-year", type=int, help="year that orders the plants (default: latest full year)")
-    add("--keep-unrated", action="store_true", help="also list the plants of unknown capacity")
-    for function in (ingest, refetch, status, export_csv):
-        job(function)
-    for add in map(job, (import_csv, backfill)):
-        add("folder", help="CSV file, or folder of them")
-    add = job(monthly)
-    add("--sum-again", nargs="+", metavar="YYYY-MM", help="months whose stored readings changed")
-    add = job(pivot)
-    add("plant_names", nargs="+", metavar="PLANT", help="name in the registry")
-    for function in (follow_feed, follow_readings):
-        add = job(function)
-        add("folder", help="folder to watch")
-        add("--poll-every", help="keep running and look this often, such as '5 minutes'")
-        if function is follow_readings:
-            add("--table", choices=LIVE_TABLES, required=True, help="the table to keep current")
-    add = command(query)
-    add("name", choices=all_queries(), metavar="NAME")
-    add("--save", help="new folder to write the whole result to, as Parquet")
+    options = {function: _add_command(commands, function).add_argument for function in COMMANDS}
     commands.add_parser("queries", help=_summary(list_queries)).set_defaults(command=None)
+
+    for function in (run, publish):
+        options[function](
+            "--note",
+            action="append",
+            default=[],
+            nargs=2,
+            metavar=("FIELD", "TEXT"),
+            help="a row to add to the metadata report",
+        )
+    options[dashboard]("--ranking-year", type=int, help="year whose output orders the plants")
+    options[dashboard]("--keep-unrated", action="store_true", help="list unrated plants too")
+    options[monthly]("--sum-again", nargs="+", default=[], help="yyyy-MM months to redo")
+    options[pivot]("plant_names", nargs="+", metavar="PLANT", help="name in the registry")
+    for function in (import_csv, backfill):
+        options[function]("folder", help="CSV file, or folder of them")
+    for function in (follow_feed, follow_readings):
+        options[function]("folder", help="folder to watch")
+        options[function]("--poll-every", help="keep running and look this often, as '5 minutes'")
+    options[follow_readings]("--table", choices=LIVE_TABLES, required=True, help="table to keep")
+    options[query]("name", choices=all_queries(), metavar="NAME")
+    options[query]("--save", help="new folder to write the whole result to, as Parquet")
     return parser
 
 

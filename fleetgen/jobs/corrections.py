@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from fleetgen.functions.calendar import in_days
-from fleetgen.operators.backlog import list_days
+from fleetgen.operators.backlog import list_days, merge_log
+from fleetgen.operators.feed import IS_ACCEPTED, accepted_rows, grade_days
 from fleetgen.operators.revisions import outside_slots
 from fleetgen.session import materialize
+from fleetgen.sources.fetch_log import FetchLog
 from fleetgen.sources.history import History, Origin, with_origin
 
 
@@ -22,7 +24,19 @@ def upsert_deliveries(history: History, delivered: DataFrame) -> list[str]:
         revised_days = list_days(history.read_days(days))
         revisions = incoming.where(in_days("local_date", revised_days))
         kept = history.clustered(outside_slots(history.read_days(revised_days), revisions))
-        history.replace_days(revised_days, kept.unionByName(incoming))
+        refetched = sorted({*history.progress.get("refetched_days", ()), *days})
+        history.replace_days(revised_days, kept.unionByName(incoming), refetched_days=refetched)
+    return days
+
+
+def refetch(
+    history: History, log: FetchLog, attempts: DataFrame, feed_rows: DataFrame, plants: DataFrame
+) -> list[str]:
+    """Upsert every accepted delivery, and clear the log of short days that are now whole."""
+    grades = materialize(grade_days(attempts, feed_rows, plants).where(IS_ACCEPTED))
+    days = upsert_deliveries(history, accepted_rows(feed_rows, grades, plants))
+    if log.exists():
+        log.write(merge_log(log.read(), grades))
     return days
 
 

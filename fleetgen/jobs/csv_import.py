@@ -3,6 +3,7 @@
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from fleetgen.sources import files
 from fleetgen.sources.history import History, Origin, with_origin
 from fleetgen.sources.history_csv import LineOutcome, bad_lines, good_lines, parse_lines, read_lines
 from fleetgen.sources.reports import Report, ReportSet
@@ -16,7 +17,7 @@ def import_exports(folder: str, history: History, quarantine: ReportSet) -> dict
     Returns the number of lines loaded, skipped and quarantined, which add up to all lines. The
     history remembers the folders it has taken lines from, and takes none of them twice.
     """
-    imports = history.progress.get("imports", {})
+    folder, imports = files.absolute(history.spark, folder), history.progress.get("imports", {})
     if folder in imports:
         return imports[folder]
 

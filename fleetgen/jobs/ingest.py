@@ -34,9 +34,10 @@ def graded_days(history: History) -> DataFrame:
 
 
 def delivered_days(history: History) -> set[str]:
-    """The requested days from which rows are stored."""
-    outcomes = history.progress.get("graded_days", {})
-    return {day for day, outcome in outcomes.items() if outcome["n_kept"]}
+    """The requested days from which rows are stored, by an ingest or by a refetch."""
+    progress = history.progress
+    ingested = {day for day, grade in progress.get("graded_days", {}).items() if grade["n_kept"]}
+    return ingested.union(progress.get("refetched_days", ()))
 
 
 def ingested_rows(history: History) -> DataFrame:
@@ -130,7 +131,8 @@ class Ingest:
         days = self.pending(calendar, stored)
         if unfinished := self.history.progress.get("remaining_days"):
             logger.info("Resuming an interrupted run at %s", unfinished[0])
-            days = unfinished + [day for day in days if day > unfinished[-1]]
+            newer = [day for day in days if day > unfinished[-1]]
+            days = sorted(set(unfinished) - delivered_days(self.history)) + newer
 
         remaining, n_added = self.grade(attempts, feed_rows, days), 0
         while remaining:
@@ -139,6 +141,8 @@ class Ingest:
             to_do = [str(grade.request_date) for grade in remaining]
             progress = {"remaining_days": to_do, "stored_days": sorted(stored)}
             n_added += self.store(feed_rows, group, **progress)
+        if self.history.progress.get("remaining_days"):
+            self.history.commit(remaining_days=[])
         return n_added
 
     def _as_frame(self, grades: Sequence[Row]) -> DataFrame:

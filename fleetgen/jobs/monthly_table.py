@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import days_in, in_days
-from fleetgen.jobs.ingest import delivered_days, ingested_rows
 from fleetgen.operators.rollup import exact_months, round_months
 from fleetgen.schemas import LONG, STRING, SUMMED_MWH, record
+from fleetgen.session import materialize
 from fleetgen.sources.history import History
 from fleetgen.sources.table import Table
 
@@ -19,7 +19,7 @@ _KEY = ["period", "plant_id"]
 
 
 class MonthlyTable:
-    """The plant-months of ``history``, kept under ``root``.
+    """The plant-months of ``history``, kept under ``root`` and partitioned by year.
 
     Sums are stored exactly and rounded when read, because adding to a rounded figure would drift
     from a rebuild. ``change_kind`` is ``kept`` as built, and later ``inserted`` or ``updated``.
@@ -33,38 +33,43 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         return round_months(self._table.read())
 
-    def refresh(self) -> None:
-        """Build the table, or merge in the days that were ingested since the last refresh.
+    def refresh(self, sum_again: Collection[str] = ()) -> None:
+        """Build the table, or merge in what has changed in the history since the last refresh.
 
-        The days merged are saved in the same step as the sums, so none is ever added twice.
+        New rows are added to the stored sums. Months with a revised day are summed again from their
+        readings, as are the yyyy-MM months in ``sum_again``, such as those after a new sale. The
+        history's version is saved in the same step as the sums, so nothing is ever added twice.
         """
-        delivered = sorted(delivered_days(self._history))
-        if not self._table.exists():
+        version, merged = self._history.version, self._table.progress.get("history_version")
+        if merged is None:
             months = exact_months(self._history.read(), self._plants)
-            built = self._table.clustered(months.withColumn("change_kind", F.lit("kept")))
-            self._table.commit(self._table.stage(built), merged_days=delivered)
-        elif new_days := set(delivered) - set(self._table.progress["merged_days"]):
-            new_rows = ingested_rows(self._history).where(in_days("request_date", sorted(new_days)))
-            gains = exact_months(new_rows, self._plants)
-            self._table.merge(gains, _add_gains, merged_days=delivered)
+            self._store(months.withColumn("change_kind", F.lit("kept")), (), version)
+        elif merged < version or sum_again:
+            revised = {day[:7] for day in self._history.days_replaced_since(merged)}
+            self._merge(merged, sorted(revised.union(sum_again)), version)
 
-    def sum_again(self, periods: Collection[str]) -> None:
-        """Redo some yyyy-MM months from their readings, after a revision, a backfill or a sale."""
-        self.refresh()
-        years = {period[:4] for period in periods}
-        readings = self._history.read_days([day for period in periods for day in days_in(period)])
-        redone = exact_months(readings, self._plants).withColumn("change_kind", F.lit("updated"))
-        others = self._table.read(years).where(~F.col("period").isin(*periods))
-        rows = self._table.clustered(others.unionByName(redone.select(*_SCHEMA.names)))
-        self._table.commit(self._table.stage(rows), replacing=years)
+    def _merge(self, since: int, redone: list[str], version: int) -> None:
+        redone_days = [day for period in redone for day in days_in(period)]
+        rows = self._history.written_since(since).where(~in_days("local_date", redone_days))
+        if redone:
+            rows = rows.unionByName(self._history.read_days(redone_days))
+        gains = materialize(exact_months(rows, self._plants))
+        years = {*self._table.partitions_of(gains), *(period[:4] for period in redone)}
+        self._store(_add_gains(self._table.read(years), gains, redone), years, version)
 
+    def _store(self, months: DataFrame, years: Collection[str], version: int) -> None:
+        draft = self._table.stage(self._table.clustered(months))
+        self._table.commit(draft, replacing=years, history_version=version)
 
-def _add_gains(stored: DataFrame, gains: DataFrame) -> DataFrame:
+
+def _add_gains(stored: DataFrame, gains: DataFrame, redone: list[str]) -> DataFrame:
+    """The stored sums plus the gains; in the ``redone`` months, the gains alone."""
     gained = gains.selectExpr(*_KEY, "n_rows AS n_gained", "production_mwh AS gained_mwh")
-    return stored.join(gained, _KEY, "full").selectExpr(
+    both = stored.join(gained, _KEY, "full").withColumn("stands", ~F.col("period").isin(redone))
+    return both.where("stands OR n_gained > 0").selectExpr(
         *_KEY,
-        "zeroifnull(n_rows) + zeroifnull(n_gained) AS n_rows",
-        "zeroifnull(production_mwh) + zeroifnull(gained_mwh) AS production_mwh",
+        "IF(stands, zeroifnull(n_rows), 0) + zeroifnull(n_gained) AS n_rows",
+        "IF(stands, zeroifnull(production_mwh), 0) + zeroifnull(gained_mwh) AS production_mwh",
         """CASE
             WHEN n_gained IS NULL THEN change_kind
             WHEN n_rows IS NULL THEN 'inserted'

@@ -19,6 +19,11 @@ def position_in_file() -> Column:
     return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
+def position_in_scan() -> Column:
+    """What tells the rows of any unshuffled table apart, as long as it is split the same way."""
+    return F.monotonically_increasing_id()
+
+
 def _shortlist_size(n_draws: int) -> float:
     """The bound of Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013)."""
     margin = -math.log(_SHORTFALL_RISK)
@@ -35,14 +40,11 @@ def stratified_sample(
     stratum's size tells how low those will be, and only a shortlist of low lots is shuffled.
     """
     stratum = ["plant_id", "year"]
-    dated = readings.where(IS_DATED).select(
-        *READINGS.names,
-        F.year("local_date").alias("year"),
-        (F.xxhash64(F.lit(seed), row_identity, *READINGS.names) / 2.0**64 + 0.5).alias("lot"),
-    )
+    dated = readings.where(IS_DATED).withColumn("year", F.year("local_date"))
+    lot = F.xxhash64(F.lit(seed), row_identity, *READINGS.names) / 2.0**64 + 0.5
     sizes = materialize(dated.groupBy(*stratum).agg(F.count("*").alias("n_stratum")))
     return (
-        lookup_join(dated, sizes, stratum)
+        lookup_join(dated.withColumn("lot", lot), sizes, stratum)
         .where(f"lot * n_stratum <= {_shortlist_size(n_draws)}")
         .selectExpr("*", "row_number() OVER (PARTITION BY plant_id, year ORDER BY lot) AS draw_no")
         .where(f"draw_no <= {n_draws}")

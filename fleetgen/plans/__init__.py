@@ -1,4 +1,4 @@
-"""Named queries: each is a function of a session and a folder of input tables.
+"""Named queries: each is a function of a session and the input tables, usually as a folder.
 
 A query wires operators and jobs to the tables and returns its measures as doubles. One that writes
 takes an ``output`` folder; without it, it works in a new folder under ``spark.checkpoint.dir``.

@@ -7,100 +7,100 @@ from fleetgen.operators import diversification, operations, trends
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years
 from fleetgen.session import materialize
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 
 
 def _monthly(data: Dataset) -> DataFrame:
     return plant_months(data.readings, data.plants)
 
 
-def fuel_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_mix_shift(spark: SparkSession, source: Source) -> DataFrame:
     """Each fuel's share of monthly output, and its shift since a year earlier."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.fuel_mix_shift(_monthly(data), data.plants))
 
 
-def plant_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's year against the one before, over the same months so that gaps don't distort."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.year_over_year(_monthly(data), data.plants))
 
 
-def trailing_year_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_year_generation(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's output over the trailing twelve months, which evens out the seasons."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.trailing_year(_monthly(data), data.plants))
 
 
-def monthly_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_capacity_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's monthly capacity factor, with its median and rank among plants of its fuel."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.monthly_capacity_factors(_monthly(data), data.plants))
 
 
-def generation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def generation_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Output by year, fuel and location with every subtotal, for free slicing."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.generation_cube(_monthly(data), data.plants))
 
 
-def top_plants_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_plants_by_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """The three largest producers of each fuel in each year, with their share of it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(trends.top_plants_by_fuel(_monthly(data), data.plants))
 
 
-def dormant_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_plants(spark: SparkSession, source: Source) -> DataFrame:
     """Plants that count as installed capacity but hardly ran in the latest full year."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = materialize(_monthly(data))
     dormant = trends.dormant_plants(data.readings, monthly, data.plants, Years.of(monthly))
     return with_doubles(dormant)
 
 
-def outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Every spell of a day or more in which a plant reported but produced nothing."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.outage_spells(data.readings, data.plants))
 
 
-def plant_running_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_running_hours(spark: SparkSession, source: Source) -> DataFrame:
     """How many of its hours each plant ran in a year, and the power it drew while standing."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.running_hours(data.readings, data.plants))
 
 
-def daily_shape_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_shape_by_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """The typical day of each fuel in each month of the year, hour by hour."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.daily_shape_by_fuel(data.readings, data.plants))
 
 
-def fleet_peak_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_peak_contribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's peak hour of the fleet, and what each plant delivered in it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.peak_contributions(data.readings, data.plants))
 
 
-def ramp_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ramp_extremes(spark: SparkSession, source: Source) -> DataFrame:
     """How sharply each plant's output moves from hour to hour, per month."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.ramp_extremes(data.readings, data.plants))
 
 
-def duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Per plant and year, the output reached in a given share of its hours."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(operations.duration_curves(data.readings, data.plants))
 
 
-def company_plant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_plant_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How closely any two plants of one company move together from day to day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return diversification.plant_correlations(data.readings, data.plants)
 
 
-def company_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_diversification(spark: SparkSession, source: Source) -> DataFrame:
     """How far the daily swings of each company's plants cancel out, in one figure."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return diversification.company_diversification(data.readings, data.plants)

@@ -11,7 +11,7 @@ from fleetgen.operators import dashboard, headline
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years, label_years
 from fleetgen.session import materialize
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.workspace import Workspace
 
 # Each published table, with the columns that place and fill its cells.
@@ -22,9 +22,9 @@ _SECTIONS = {
 }
 
 
-def _rolled_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Years]:
+def _rolled_up(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, Years]:
     """Plant-months, the registry and the years covered, from a single scan of the readings."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = materialize(plant_months(data.readings, data.plants))
     return monthly, data.plants, Years.of(monthly)
 
@@ -33,101 +33,101 @@ def _listed_annual(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     return dashboard.plant_annual(monthly, dashboard.listable(plants))
 
 
-def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures in one row: capacity, latest full year, its leaders and coverage."""
-    readings = Dataset(spark, data_dir).readings
-    return with_doubles(headline.key_metrics(readings, *_rolled_up(spark, data_dir)))
+    readings = Dataset.of(spark, source).readings
+    return with_doubles(headline.key_metrics(readings, *_rolled_up(spark, source)))
 
 
-def top_plant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_plant_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The largest producer of the latest full year, with its capacity factor."""
-    return with_doubles(headline.top_plant(*_rolled_up(spark, data_dir)))
+    return with_doubles(headline.top_plant(*_rolled_up(spark, source)))
 
 
-def top_fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fuel_share(spark: SparkSession, source: Source) -> DataFrame:
     """The leading fuel of the latest full year, with its output and its share of the fleet's."""
-    return with_doubles(headline.top_fuel(*_rolled_up(spark, data_dir)))
+    return with_doubles(headline.top_fuel(*_rolled_up(spark, source)))
 
 
-def capacity_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_by_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """What stands behind the installed capacity: per fuel, with the unrated and the sold plants."""
-    return with_doubles(headline.capacity_by_fuel(Dataset(spark, data_dir).plants))
+    return with_doubles(headline.capacity_by_fuel(Dataset.of(spark, source).plants))
 
 
-def year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Which years the history covers in full, with the titles of the annual columns."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return label_years(plant_months(data.readings, data.plants))
 
 
-def plant_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_annual(spark: SparkSession, source: Source) -> DataFrame:
     """Annual GWh of every registered plant, also those of unknown capacity."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = plant_months(data.readings, data.plants)
     return with_doubles(dashboard.plant_annual(monthly, data.plants))
 
 
-def annual_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of the plant-by-year table, with each plant's total and its rank."""
-    monthly, plants, years = _rolled_up(spark, data_dir)
+    monthly, plants, years = _rolled_up(spark, source)
     ranked = dashboard.rank_plants(_listed_annual(monthly, plants), years.latest_full)
     cells = with_doubles(dashboard.annual_cells(ranked, years.covered))
     return cells.select("plant_id", "year", "plant_name", "gwh", "total_gwh", "plant_rank")
 
 
-def annual_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_matrix_wide(spark: SparkSession, source: Source) -> DataFrame:
     """The plant-by-year table as it is shown: a row per plant, in rank order, a column per year."""
-    monthly, plants, years = _rolled_up(spark, data_dir)
+    monthly, plants, years = _rolled_up(spark, source)
     ranked = dashboard.rank_plants(_listed_annual(monthly, plants), years.latest_full)
     return with_doubles(dashboard.wide_annual(ranked, years))
 
 
-def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The totals line of the plant-by-year table: GWh per year and overall."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     annual = _listed_annual(plant_months(data.readings, data.plants), data.plants)
     return with_doubles(dashboard.annual_totals(annual))
 
 
-def annual_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_heat(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's annual output scored against that year's median and maximum."""
-    monthly, plants, years = _rolled_up(spark, data_dir)
+    monthly, plants, years = _rolled_up(spark, source)
     return with_doubles(dashboard.annual_heat(_listed_annual(monthly, plants), years))
 
 
-def capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_factors(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's capacity factor in every full year, with its heat score."""
-    monthly, plants, years = _rolled_up(spark, data_dir)
+    monthly, plants, years = _rolled_up(spark, source)
     rows = dashboard.annual_rows(_listed_annual(monthly, plants))
     factors = dashboard.capacity_factors(rows, years)
     return with_doubles(factors.select("plant_id", "year", "gwh", "cf_pct", "heat"))
 
 
-def avg_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_capacity_factor(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's mean capacity factor over all full years, with its heat score."""
-    return dashboard.average_capacity_factors(capacity_factors(spark, data_dir))
+    return dashboard.average_capacity_factors(capacity_factors(spark, source))
 
 
-def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's typical output in every month of the year, and its typical year."""
-    monthly, plants, years = _rolled_up(spark, data_dir)
+    monthly, plants, years = _rolled_up(spark, source)
     ranked = dashboard.rank_plants(_listed_annual(monthly, plants), years.latest_full)
     typical = dashboard.typical_years(dashboard.seasonal_means(monthly, dashboard.listable(plants)))
     columns = ["plant_id", "fuel_type", *dashboard.MONTH_COLUMNS, "annual_avg_gwh", "plant_rank"]
     return with_doubles(ranked.join(typical, "plant_id").select(*columns))
 
 
-def seasonal_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_heat(spark: SparkSession, source: Source) -> DataFrame:
     """Plants scored against each other within each month of the year."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = plant_months(data.readings, data.plants)
     means = dashboard.seasonal_means(monthly, dashboard.listable(data.plants))
     return dashboard.seasonal_heat(materialize(means.where("mean_mwh > 0")))
 
 
-def dashboard_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_rebuild(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish a new edition of the dashboard; return the cells of its three tables as read back."""
-    data, target = Dataset(spark, data_dir), Workspace.at(spark, output).dashboard
+    data, target = Dataset.of(spark, source), Workspace.at(spark, output).dashboard
     publish_dashboard(target, data.readings, data.plants)
     sections = [
         target.read(section).select(

@@ -8,74 +8,74 @@ from fleetgen.functions.calendar import in_days
 from fleetgen.operators import backlog, feed
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.landing import LandingZone
 from fleetgen.sources.workspace import Workspace
 
 
 def scan_landed_feed(
-    spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
+    spark: SparkSession, source: Source, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Land the feed as JSON, read the calendar's days back and account for every call."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     zone = LandingZone(spark, Workspace.at(spark).path("landing"))
     zone.land_rows(data.feed_rows)
     zone.land_attempts(data.fetch_attempts)
     return feed.delivery_ledger(zone.rows(calendar.days), zone.attempts(calendar.days))
 
 
-def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Every response row as a typed reading, marked by whether its plant is registered."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(feed.normalize(data.feed_rows, data.plants))
 
 
-def classify_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each requested day's status, by its highest attempt, with the rows kept and the reason."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return feed.grade_days(data.fetch_attempts, data.feed_rows, data.plants)
 
 
-def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_readings(spark: SparkSession, source: Source) -> DataFrame:
     """The readings that pass validation: registered plants' rows of whole and partial days."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     grades = feed.grade_days(data.fetch_attempts, data.feed_rows, data.plants)
     return with_doubles(feed.accepted_rows(data.feed_rows, grades, data.plants))
 
 
-def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """What the next call brought after each kind of failure, to tell which are worth retrying."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return feed.retry_outcomes(data.fetch_attempts, data.feed_rows, data.plants)
 
 
-def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery's defects, including the unreadable values that ingest stores as zero."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return feed.quality_profile(data.feed_rows, data.plants)
 
 
 def pending_days(
-    spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
+    spark: SparkSession, source: Source, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """The days that the next run must fetch, gaps inside the history included."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return backlog.fetch_plan(data.readings, data.fetch_log, calendar)
 
 
-def fetch_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_log_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Problem days by status, and whether enough of them could recover to advise a rerun."""
-    return backlog.retry_advice(Dataset(spark, data_dir).fetch_log)
+    return backlog.retry_advice(Dataset.of(spark, source).fetch_log)
 
 
 def fetch_log_update(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
 ) -> DataFrame:
     """Grade the pending days, merge the outcomes into the stored log and return it as read back."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     log = Workspace.at(spark, output).open_log(data)
     pending = backlog.list_days(backlog.pending_days(data.readings, calendar))
     is_pending = in_days("request_date", pending)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgen.frames import with_doubles
 from fleetgen.functions.calendar import in_days
 from fleetgen.functions.energy import sum_readings
-from fleetgen.jobs.corrections import backfill, upsert_deliveries
+from fleetgen.jobs.corrections import backfill, refetch
 from fleetgen.jobs.csv_import import import_exports
 from fleetgen.jobs.daily_run import daily_run
 from fleetgen.jobs.ingest import Ingest, graded_days, ingested_rows
@@ -21,7 +21,7 @@ from fleetgen.schemas import READINGS
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources import history_csv
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.history import Origin
 from fleetgen.sources.workspace import Workspace
 
@@ -32,35 +32,35 @@ class PlannedStop(Exception):
 
 def fetch_and_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
 ) -> DataFrame:
     """The daily run: ingest the pending days, publish all reports and return the closing totals."""
-    return with_doubles(daily_run(Dataset(spark, data_dir), Workspace.at(spark, output), calendar))
+    return with_doubles(daily_run(Dataset.of(spark, source), Workspace.at(spark, output), calendar))
 
 
 def incremental_ingest(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
 ) -> DataFrame:
     """Extend a self-contained copy of the history by the days it lacks; return its plant-days."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark, output)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark, output)
     history = workspace.open_history(data, copy=True)
     Ingest(history, workspace.log, data.plants).run(data.fetch_attempts, data.feed_rows, calendar)
     return with_doubles(plant_days(history.read()))
 
 
 def ingest_restart(
-    spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
+    spark: SparkSession, source: Source, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Rehearse a recovery: stop an ingest before its last checkpoint, then restart it.
 
     Returns what is finally stored from each processed day, which equals an unbroken run's.
     """
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     workspace.open_history(data)
 
     def stop_at_last_group(progress: dict) -> None:
@@ -78,19 +78,18 @@ def ingest_restart(
     return with_doubles(days.join(stored, "request_date", "left").fillna(0))
 
 
-def refetch_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refetch_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge all accepted deliveries into a copy of the history by hour; return its plant-days."""
-    data = Dataset(spark, data_dir)
-    history = Workspace.at(spark, output).open_history(data, copy=True)
-    grades = feed.grade_days(data.fetch_attempts, data.feed_rows, data.plants)
-    upsert_deliveries(history, feed.accepted_rows(data.feed_rows, grades, data.plants))
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark, output)
+    history = workspace.open_history(data, copy=True)
+    refetch(history, workspace.log, data.fetch_attempts, data.feed_rows, data.plants)
     days = plant_days(history.read(), F.expr(f"count_if({Origin.FEED.matches}) AS n_incoming"))
     return with_doubles(days.select(*PLANT_DAY, "n_rows", "n_incoming", "production_mwh"))
 
 
-def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Where the latest accepted delivery of a stored day differs from the history, per plant."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     is_attempted = in_days("local_date", list_days(data.fetch_attempts, "request_date"))
     is_stored = in_days("request_date", list_days(data.readings.where(is_attempted)))
     attempts, rows = data.fetch_attempts.where(is_stored), data.feed_rows.where(is_stored)
@@ -101,9 +100,9 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(restatements(stored, on_their_day, data.plants))
 
 
-def archive_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def archive_backfill(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Fill the history's missing hours from old CSV exports; return the plant-days that gained."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     history = Workspace.at(spark, output).open_history(data)
     archived = history_csv.good_lines(history_csv.parse_lines(data.history_lines))
     days = plant_days(
@@ -117,12 +116,12 @@ def archive_backfill(spark: SparkSession, data_dir: str, output: str | None = No
 
 def monthly_incremental_refresh(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
 ) -> DataFrame:
     """Build the monthly table, ingest the pending days and merge in the plant-months they alter."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark, output)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark, output)
     history = workspace.open_history(data)
     table = MonthlyTable(spark, workspace.path("monthly"), history, data.plants)
     table.refresh()
@@ -132,27 +131,27 @@ def monthly_incremental_refresh(
     return with_doubles(table.read().drop("n_rows"))
 
 
-def import_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_history_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Lay the old exports out as files, load them into a new history and return its readings."""
     workspace = Workspace.at(spark)
     exports = workspace.path("exports")
-    history_csv.write_lines(Dataset(spark, data_dir).history_lines, exports)
+    history_csv.write_lines(Dataset.of(spark, source).history_lines, exports)
     import_exports(exports, workspace.history, workspace.quarantine)
     return with_doubles(workspace.history.read().select(*READINGS.names))
 
 
-def csv_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_line_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the import: each export's lines, counted by outcome and reason."""
-    parsed = history_csv.parse_lines(Dataset(spark, data_dir).history_lines)
+    parsed = history_csv.parse_lines(Dataset.of(spark, source).history_lines)
     return parsed.groupBy("file_name", "outcome", "reason").agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
     )
 
 
-def export_history_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_history_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the history as CSV and return each id's control totals from the files as read back."""
     root = Workspace.at(spark, output).path("export")
-    history_csv.export_readings(Dataset(spark, data_dir).readings, root)
+    history_csv.export_readings(Dataset.of(spark, source).readings, root)
     totals = history_csv.read_export(spark, root).groupBy("plant_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("local_date").isNull()).alias("n_undated"),

@@ -19,63 +19,63 @@ from fleetgen.models import (
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years
 from fleetgen.session import materialize
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 
 FIRST_FORECAST_DAY = date(2021, 10, 1)
 
 
-def forecast_monthly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_output(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's months of the latest full year, forecast from the years before it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = materialize(plant_months(data.readings, data.plants))
     return with_doubles(monthly_forecast.backtest(monthly, data.plants, Years.of(monthly)))
 
 
 def forecast_day_ahead(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY
+    spark: SparkSession, source: Source, first_day: date = FIRST_FORECAST_DAY
 ) -> DataFrame:
     """Hourly output forecast a day ahead from ``first_day`` on, beside repeating the day before."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     blends = day_ahead.fit_blends(data.readings, data.plants, before=first_day)
     return day_ahead.forecast_hours(data.readings, data.plants, blends, first_day)
 
 
-def impute_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of the missing hours, which the rollup counts as nothing, and of hidden ones."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return imputation.impute_hours(data.readings, data.plants)
 
 
-def classify_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_fuel(spark: SparkSession, source: Source) -> DataFrame:
     """Each id's fuel as its output suggests, to label strangers and to question the registry."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return fuel.classify_fuels(data.readings, data.plants)
 
 
-def cluster_plant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_plant_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Ids in five groups by the shape of their day."""
-    return clusters.cluster_profiles(Dataset(spark, data_dir).readings)
+    return clusters.cluster_profiles(Dataset.of(spark, source).readings)
 
 
-def estimate_unrated_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_unrated_capacity(spark: SparkSession, source: Source) -> DataFrame:
     """Capacity estimated from the readings, so that unrated plants can have a capacity factor."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(capacity.estimate_capacities(data.readings, data.plants))
 
 
-def output_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def output_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's long-term trend net of the seasons, to reveal decline."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return trend.output_trends(data.readings, data.plants)
 
 
-def anomalous_plant_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalous_plant_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days that depart most from a plant's own past and its neighbours, ranked for review."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return anomalies.anomalous_days(data.readings, data.plants)
 
 
-def suggest_id_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_id_successions(spark: SparkSession, source: Source) -> DataFrame:
     """For each vanished id, the new id that most likely continues it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return successions.suggest_successions(data.readings, data.plants, data.plant_id_changes)

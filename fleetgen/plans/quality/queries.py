@@ -4,72 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgen.frames import with_doubles
 from fleetgen.operators import completeness, meter_audits, sampling, sketches
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.reports import Report
 from fleetgen.sources.workspace import Workspace
 
 
-def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The number of stored readings and the dates they span."""
-    return completeness.coverage(Dataset(spark, data_dir).readings)
+    return completeness.coverage(Dataset.of(spark, source).readings)
 
 
-def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored day's rows and ids, flagged if under 80% of the expected rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return completeness.daily_completeness(data.readings, data.plants)
 
 
-def completeness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The numbers of complete and partial days in one row, for monitoring."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(completeness.completeness_summary(data.readings, data.plants))
 
 
-def plant_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_month_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """The share of its hours behind each plant's monthly figure, which fleet-wide counts hide."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return completeness.plant_month_completeness(data.readings, data.plants)
 
 
-def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_hour_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every stretch of hours for which an id has no reading, as targets for refetching."""
-    return completeness.missing_hour_gaps(Dataset(spark, data_dir).readings)
+    return completeness.missing_hour_gaps(Dataset.of(spark, source).readings)
 
 
-def repeated_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_readings_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How far repeated rows, which the rollup adds up, could inflate each plant's month."""
-    return with_doubles(meter_audits.repeated_readings(Dataset(spark, data_dir).readings))
+    return with_doubles(meter_audits.repeated_readings(Dataset.of(spark, source).readings))
 
 
-def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_meter_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches of six hours or more in which a meter shows the same positive value."""
-    return with_doubles(meter_audits.stuck_meter_runs(Dataset(spark, data_dir).readings))
+    return with_doubles(meter_audits.stuck_meter_runs(Dataset.of(spark, source).readings))
 
 
-def over_capacity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_capacity_days(spark: SparkSession, source: Source) -> DataFrame:
     """Days with physically impossible output, such as a spike or the whole grid's total."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(meter_audits.over_capacity_days(data.readings, data.plants))
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable random sample of 24 readings from every id and year."""
-    readings = Dataset(spark, data_dir).readings
-    return with_doubles(sampling.stratified_sample(readings, sampling.position_in_file()))
+    data = Dataset.of(spark, source)
+    in_files = data.parquet_path("readings") is not None
+    position = sampling.position_in_file() if in_files else sampling.position_in_scan()
+    return with_doubles(sampling.stratified_sample(data.readings, position))
 
 
-def approx_output_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_output_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate distribution of single readings per fuel and year."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(sketches.output_quantiles(data.readings, data.plants))
 
 
 def approx_reported_hours(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store a sketch per month, and estimate distinct ids and plant-hours of any span from them."""
-    readings = Dataset(spark, data_dir).readings
+    readings = Dataset.of(spark, source).readings
     store = Workspace.at(spark, output).report_set("sketches", "parquet")
     months = Report(sketches.monthly_sketches(readings), "Mergeable sketches of each month.")
     store.publish({"months": lambda: months})

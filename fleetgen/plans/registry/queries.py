@@ -5,53 +5,53 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgen.frames import with_doubles
 from fleetgen.operators import overlaps, registry
 from fleetgen.operators.rollup import plant_months
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 
 
-def unregistered_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+def unregistered_plants(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that the registry lacks, whose output drops out of the plant and fuel reports."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(
         registry.unregistered_ids(data.readings, data.feed_rows, data.plants, data.plant_id_changes)
     )
 
 
-def market_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_name_history(spark: SparkSession, source: Source) -> DataFrame:
     """The names under which the market has reported each id, to spot renamed plants."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return registry.market_names(data.feed_rows, data.plants)
 
 
-def ownership_cut_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_cut_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each sold plant, the output that the ownership cut keeps and the output it removes."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(registry.ownership_cut(data.readings, data.plants))
 
 
-def resolve_retired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_retired_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Each retired id's successor today, exposing chains that loop or leave the registry."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return registry.resolve_retired_ids(data.plant_id_changes, data.plants)
 
 
-def restated_plant_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_plant_annual(spark: SparkSession, source: Source) -> DataFrame:
     """Annual output with retired ids credited to today's plant, and how much that recovers."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(registry.restated_annual(data.readings, data.plants, data.plant_id_changes))
 
 
-def complex_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def complex_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Each complex's annual output: a top plant together with its sub-units at any depth."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = plant_months(data.readings, data.plants)
     return with_doubles(registry.complex_annual(monthly, data.plants))
 
 
-def mirrored_plant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirrored_plant_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of ids that report the same hourly series, and so count output twice."""
-    return with_doubles(overlaps.mirrored_pairs(Dataset(spark, data_dir).readings))
+    return with_doubles(overlaps.mirrored_pairs(Dataset.of(spark, source).readings))
 
 
-def overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def overlap_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that share a meter, directly or through others, grouped for review as one case."""
-    return overlaps.overlap_groups(Dataset(spark, data_dir).readings)
+    return overlaps.overlap_groups(Dataset.of(spark, source).readings)

@@ -13,7 +13,7 @@ from fleetgen.operators.registry import check_registry
 from fleetgen.operators.rollup import plant_months, with_plant_attributes
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.workspace import Workspace
 
 _MONTHLY_REPORTS = ("summary", "by_plant", "plant_pivot", "by_fuel")
@@ -23,58 +23,58 @@ def _monthly(data: Dataset) -> DataFrame:
     return plant_months(data.readings, data.plants)
 
 
-def monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_generation(spark: SparkSession, source: Source) -> DataFrame:
     """How much each plant generated in each month while it was owned."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(with_plant_attributes(_monthly(data), data.plants))
 
 
-def fleet_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The whole fleet's output per month."""
-    return with_doubles(reports.fleet_monthly(_monthly(Dataset(spark, data_dir))))
+    return with_doubles(reports.fleet_monthly(_monthly(Dataset.of(spark, source))))
 
 
-def fuel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Output per month and fuel."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(reports.fuel_monthly(_monthly(data), data.plants))
 
 
-def by_plant_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def by_plant_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the analysts' main table as CSV, by month and plant name, and return its rows."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     rows = reports.by_plant(_monthly(data), data.plants)
     target = Workspace.at(spark, output).report_set("by_plant", "csv")
     target.publish({"by_plant": lambda: publish.by_plant_report(rows)})
     return with_doubles(rows)
 
 
-def plant_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of the month-by-plant matrix, with 0 where a plant has no output."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(reports.pivot_cells(_monthly(data), data.plants))
 
 
-def raw_hourly_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_hourly_sample(spark: SparkSession, source: Source) -> DataFrame:
     """An audit extract of the earliest 50,000 readings, with plant names."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(reports.raw_sample(data.readings, data.plants))
 
 
 def dataset_metadata(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     notes: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """The dataset's pull date, coverage, completeness and logged problems, as field and value."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return reports.dataset_metadata(data.readings, data.plants, data.fetch_log, calendar, notes)
 
 
-def plant_reference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def plant_reference(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check the registry, publish it as CSV and return it as read back."""
-    plants = Dataset(spark, data_dir).plants
+    plants = Dataset.of(spark, source).plants
     check_registry(plants)
     target = Workspace.at(spark, output).report_set("registry", "csv")
     target.publish({"plant_reference": lambda: publish.plant_list_report(plants)})
@@ -83,12 +83,12 @@ def plant_reference(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def publish_reports(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     calendar: RunCalendar = DEFAULT_CALENDAR,
     output: str | None = None,
 ) -> DataFrame:
     """Publish a new edition of all reports; return each one's rows and output as read back."""
-    data, target = Dataset(spark, data_dir), Workspace.at(spark, output).reports
+    data, target = Dataset.of(spark, source), Workspace.at(spark, output).reports
     publish.publish_reports(
         target, data.readings, data.plants, data.annual_reports, data.fetch_log, calendar
     )
@@ -104,47 +104,47 @@ def publish_reports(
     return reduce(DataFrame.unionByName, map(control_totals, target.guide()))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The stored history's control totals: plants with output, months and overall GWh."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(reports.run_summary(_monthly(data), data.plants))
 
 
-def reported_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The published totals, one row per company, year and entry."""
-    return with_doubles(reconciliation.reported_totals(Dataset(spark, data_dir).annual_reports))
+    return with_doubles(reconciliation.reported_totals(Dataset.of(spark, source).annual_reports))
 
 
-def fuel_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_annual(spark: SparkSession, source: Source) -> DataFrame:
     """Metered GWh per year and fuel."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     return with_doubles(reconciliation.fuel_annual(_monthly(data), data.plants))
 
 
-def reconcile_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_reported(spark: SparkSession, source: Source) -> DataFrame:
     """Metered against published GWh per year and fuel, with each difference banded."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     compared = reconciliation.reconcile_fleet(_monthly(data), data.plants, data.annual_reports)
     return with_doubles(compared)
 
 
-def reported_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_gap_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each difference spikes, retired ids and missing hours account for."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     compared = reconciliation.reconcile_fleet(_monthly(data), data.plants, data.annual_reports)
     causes = gap_breakdown.known_causes(data.readings, data.plants, data.plant_id_changes)
     return with_doubles(gap_breakdown.break_down(compared, causes))
 
 
-def company_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Metered against published GWh per company, to trace a difference to where it arises."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     compared = reconciliation.reconcile_companies(_monthly(data), data.plants, data.annual_reports)
     return with_doubles(compared)
 
 
-def net_monthly_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_monthly_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """Net output per plant and month, scaled so that each year adds up to its published figure."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, source)
     monthly = materialize(_monthly(data))
     return with_doubles(reconciliation.net_monthly(monthly, data.plants, data.annual_reports))

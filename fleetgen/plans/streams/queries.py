@@ -15,7 +15,7 @@ from fleetgen.operators.backlog import list_days
 from fleetgen.operators.rollup import count_and_sum
 from fleetgen.schemas import FETCH_ATTEMPTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
-from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.workspace import Workspace
 from fleetgen.streaming import deliveries, readings
 from fleetgen.streaming.inbox import Inbox
@@ -36,10 +36,10 @@ def _replay_readings(data: Dataset, workspace: Workspace, table: LiveTable) -> D
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, calendar: RunCalendar = DEFAULT_CALENDAR
+    spark: SparkSession, source: Source, calendar: RunCalendar = DEFAULT_CALENDAR
 ) -> DataFrame:
     """Ingest deliveries exactly once as their attempt records land; return what was added."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     ingest = Ingest(workspace.open_history(data), workspace.log, data.plants)
     days = list_days(data.fetch_attempts, "request_date")
     n_waves = max(N_WAVES, math.ceil(len(days) / DAYS_PER_CHECKPOINT))
@@ -53,9 +53,9 @@ def stream_ingest(
     return with_doubles(added.agg(*count_and_sum()))
 
 
-def stream_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_day_status(spark: SparkSession, source: Source) -> DataFrame:
     """A live status of each requested day, kept up as retries arrive in any order."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     board = deliveries.DayStatusBoard(workspace.path("status"), data.feed_rows_of, data.plants)
     inbox = Inbox(spark, workspace.path("inbox"), FETCH_ATTEMPTS)
     wave = F.pmod(F.hash("request_date", "attempt"), N_WAVES)
@@ -64,29 +64,29 @@ def stream_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.read()
 
 
-def stream_monthly_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_generation(spark: SparkSession, source: Source) -> DataFrame:
     """The plant-month table, kept current as readings arrive, however late."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     table = readings.MonthlyGeneration(workspace.path("monthly"), data.plants)
     return _replay_readings(data, workspace, table)
 
 
-def stream_distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily totals per id in which a redelivered reading counts once."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     table = readings.DistinctDaily(workspace.path("daily"), spark)
     return _replay_readings(data, workspace, table)
 
 
-def stream_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_week(spark: SparkSession, source: Source) -> DataFrame:
     """Each fuel's output over sliding windows of seven days."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     table = readings.RollingOutput(workspace.path("weeks"), data.plants)
     return _replay_readings(data, workspace, table)
 
 
-def stream_silent_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_plants(spark: SparkSession, source: Source) -> DataFrame:
     """When each plant last reported and last produced, flagged after a day of silence."""
-    data, workspace = Dataset(spark, data_dir), Workspace.at(spark)
+    data, workspace = Dataset.of(spark, source), Workspace.at(spark)
     table = readings.PlantActivity(workspace.path("activity"), data.plants)
     return _replay_readings(data, workspace, table)

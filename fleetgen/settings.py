@@ -40,5 +40,6 @@ class DayRule:
 # The first day for which the market published plant-level readings.
 SOURCE_START = date(2019, 5, 16)
 
+# The calendar of a named query that is given none. It is fixed, so that its result is too.
 DEFAULT_CALENDAR = RunCalendar(start=SOURCE_START, as_of=date(2022, 5, 1))
 DEFAULT_DAY_RULE = DayRule()

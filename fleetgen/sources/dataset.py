@@ -1,7 +1,7 @@
 """The input tables of one fleet."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +11,6 @@ from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
 from fleetgen.session import apply_data_defaults
 from fleetgen.sources import files
-from fleetgen.sources.landing import LandingZone
 
 # The formats that a table may come in, in order of preference, with their reader options.
 _FORMATS = {
@@ -26,29 +25,45 @@ class Dataset:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
     Tables that people keep by hand, such as the registry, may be ``<name>.csv``, with the columns
-    in the declared order, or ``<name>.json``. With ``landing``, the feed is read from that landing
-    zone instead.
+    in the declared order, or ``<name>.json``. A DataFrame in ``given`` takes the place of the
+    folder's table of that name, so a table can also come from a catalog or a landing zone.
     """
 
     spark: SparkSession
     folder: str
-    landing: str | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self):
         apply_data_defaults(self.spark)
 
-    def path(self, table: str, file_format: str = "parquet") -> str:
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Dataset":
+        return source if isinstance(source, cls) else cls(spark, str(source))
+
+    def with_tables(self, **tables: DataFrame) -> "Dataset":
+        return replace(self, given={**self.given, **tables})
+
+    def has(self, table: str) -> bool:
+        return table in self.given or self._format_of(table) is not None
+
+    def parquet_path(self, table: str) -> str | None:
+        """Where a table's files are, if it is the folder's own and in Parquet."""
+        is_parquet = table not in self.given and self._format_of(table) == "parquet"
+        return self._path(table, "parquet") if is_parquet else None
+
+    def _path(self, table: str, file_format: str) -> str:
         return f"{self.folder}/{table}.{file_format}"
 
-    def format_of(self, table: str) -> str | None:
-        """The format in which the folder holds a table, if it does."""
-        return next((f for f in _FORMATS if files.exists(self.spark, self.path(table, f))), None)
+    def _format_of(self, table: str) -> str | None:
+        return next((f for f in _FORMATS if files.exists(self.spark, self._path(table, f))), None)
 
     def _read(self, table: str, schema: StructType, optional: bool = False) -> DataFrame:
-        if file_format := self.format_of(table):
-            path = self.path(table, file_format)
+        if table in self.given:
+            return self.given[table].select(*schema.names).to(schema)
+        if file_format := self._format_of(table):
+            path = self._path(table, file_format)
             return self.spark.read.load(path, file_format, schema, **_FORMATS[file_format])
-        if optional and files.exists(self.spark, str(self.folder)):
+        if optional and files.exists(self.spark, self.folder):
             return literal_frame(self.spark, [], schema)
         raise FileNotFoundError(f"There is no table {table!r} in {self.folder}")
 
@@ -60,8 +75,6 @@ class Dataset:
     @property
     def feed_rows(self) -> DataFrame:
         """The rows of the market's daily responses, as text."""
-        if self.landing:
-            return LandingZone(self.spark, self.landing).rows()
         return self._read("feed_rows", schemas.FEED_ROWS)
 
     def feed_rows_of(self, days: Collection[str]) -> DataFrame:
@@ -71,8 +84,6 @@ class Dataset:
     @property
     def fetch_attempts(self) -> DataFrame:
         """One record per call to the market, written after the call's rows."""
-        if self.landing:
-            return LandingZone(self.spark, self.landing).attempts()
         return self._read("fetch_attempts", schemas.FETCH_ATTEMPTS)
 
     @property
@@ -99,3 +110,7 @@ class Dataset:
     def plant_id_changes(self) -> DataFrame:
         """The ids that the market retired, if any, with their successors."""
         return self._read("plant_id_changes", schemas.PLANT_ID_CHANGES, optional=True)
+
+
+# What a named query reads: a dataset, or simply the path of its folder.
+Source = Dataset | str

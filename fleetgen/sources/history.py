@@ -52,6 +52,9 @@ class History(Table):
             raise ValueError("Only a new history can take opening readings.")
         self.commit(opening_path=files.absolute(self.spark, readings_path))
 
+    def written_since(self, version: int) -> DataFrame:
+        return super().written_since(version) if version else self.read()
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The opening readings that still stand, and the rows added to all or some partitions."""
         progress = self.progress
@@ -67,13 +70,17 @@ class History(Table):
         """The rows of some yyyy-MM-dd days, without opening the partitions of other months."""
         return self.read(_partitions_holding(days)).where(in_days("local_date", days))
 
-    def replace_days(self, days: Collection[str], rows: DataFrame) -> None:
+    def replace_days(self, days: Collection[str], rows: DataFrame, **progress) -> None:
         """In one step, drop ``days`` and add ``rows``. Other partitions stay as they are."""
         partitions = _partitions_holding(days)
         other_days = super().read(partitions).where(~in_days("local_date", days))
         draft = self.stage(other_days.unionByName(rows))
-        replaced = sorted({*self.progress.get("replaced_days", ()), *days})
-        self.commit(draft, replacing=partitions, replaced_days=replaced)
+        replaced = self.progress.get("replaced_days", {}) | dict.fromkeys(days, int(draft))
+        self.commit(draft, replacing=partitions, replaced_days=replaced, **progress)
+
+    def days_replaced_since(self, version: int) -> list[str]:
+        replaced = self.progress.get("replaced_days", {})
+        return [day for day, replaced_in in replaced.items() if replaced_in > version]
 
 
 def _partitions_holding(days: Collection[str]) -> set[str]:

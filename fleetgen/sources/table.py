@@ -5,7 +5,7 @@ the editions that hold each partition's files, and carries the writing job's pro
 progress therefore become visible together, which is what makes restarts exact.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +38,12 @@ class Table:
     def exists(self) -> bool:
         return self._editions.current() is not None
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        current = self._editions.current()
+        return int(current.name) if current else 0
+
     @property
     def progress(self) -> dict:
         """What jobs recorded along with their changes."""
@@ -45,15 +51,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later changes leave the frame as is."""
-        folders = [
-            self._partition_folder(edition, partition)
-            for partition, editions in self._manifest()["partitions"].items()
-            if partitions is None or partition in partitions
-            for edition in editions
-        ]
-        if not folders:
-            return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._scan(partitions, after=0)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were added or rewritten after a ``version``."""
+        return self._scan(None, after=version)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -89,21 +91,12 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows))
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress
-    ) -> None:
-        """Rewrite the partitions that ``rows`` belong to as ``combine(stored, rows)``."""
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        draft = self.stage(self.clustered(combine(self.read(touched), rows))) if touched else None
-        self.commit(draft, replacing=touched, **progress)
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share non-null ``keys`` with ``rows``, and add the rest."""
-        self.merge(
-            rows.select(*self.schema.names),
-            lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new),
-        )
+        rows = materialize(rows.select(*self.schema.names))
+        if touched := self.partitions_of(rows):
+            kept = self.read(touched).join(rows, list(keys), "left_anti")
+            self.commit(self.stage(self.clustered(kept.unionByName(rows))), replacing=touched)
 
     def superseded_folders(self) -> list[str]:
         """Older editions' folders that the table no longer reads, for a retention job to expire."""
@@ -119,6 +112,18 @@ class Table:
             if edition not in live.get(partition, ())
         ]
 
+    def _scan(self, partitions: Collection[str] | None, after: int) -> DataFrame:
+        folders = [
+            self._partition_folder(edition, partition)
+            for partition, editions in self._manifest()["partitions"].items()
+            if partitions is None or partition in partitions
+            for edition in editions
+            if int(edition) > after
+        ]
+        if not folders:
+            return literal_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def _manifest(self) -> dict:
         current = self._editions.current()
         return current.manifest if current else {"partitions": {}, "progress": {}}

@@ -54,16 +54,21 @@ class Workspace:
     def open_history(self, data: Dataset, copy: bool = False) -> History:
         """The history. A new one starts with the dataset's readings, in place or as a ``copy``."""
         history = self.history
-        if not history.exists() and (file_format := data.format_of("readings")):
-            if copy or file_format != "parquet":
-                history.append(with_origin(data.readings, Origin.OPENING))
+        if not history.exists() and data.has("readings"):
+            if not copy and (path := data.parquet_path("readings")):
+                history.open_with(path)
             else:
-                history.open_with(data.path("readings"))
+                history.append(with_origin(data.readings, Origin.OPENING))
         return history
 
     def open_log(self, data: Dataset) -> FetchLog:
         """The problem-day log. A new one starts with the dataset's entries."""
         log = self.log
-        if not log.exists() and data.format_of("fetch_log"):
+        if not log.exists() and data.has("fetch_log"):
             log.write(data.fetch_log)
         return log
+
+    def as_kept(self, data: Dataset) -> Dataset:
+        """The dataset with the history and the log that the jobs have kept in place of its own."""
+        stores = {"readings": self.history, "fetch_log": self.log}
+        return data.with_tables(**{name: s.read() for name, s in stores.items() if s.exists()})

@@ -34,8 +34,10 @@ def stream_ingest(
     The days awaited are fixed when a calendar is first streamed, so the order of arrival cannot
     change them. A day counts as delivered from the same commit that stores its rows, which makes
     a replayed batch harmless. A rejected day stays awaited, for a later attempt.
+
+    Each calendar has its own checkpoint, so a record that came ahead of its day is seen again.
     """
-    history, span = ingest.history, [calendar.start.isoformat(), calendar.as_of.isoformat()]
+    history, span = ingest.history, f"{calendar.start}_{calendar.as_of}"
     if history.progress.get("streamed_calendar") != span:
         history.commit(streamed_calendar=span, awaited_days=ingest.pending(calendar))
 
@@ -45,7 +47,7 @@ def stream_ingest(
             feed_rows = read_rows(days)
             ingest.store(feed_rows, ingest.grade(batch, feed_rows, days))
 
-    run_stream(attempts, checkpoint, store, poll_every)
+    run_stream(attempts, f"{checkpoint}/{span}", store, poll_every)
 
 
 class DayStatusBoard(LiveTable):

@@ -44,7 +44,7 @@ def test_a_days_work(fleetgen, workspace):
     assert "124.0" in fleetgen("monthly")
 
     assert "Merged 2 days" in fleetgen("refetch")
-    assert "48.0" in fleetgen("monthly", "--sum-again", "2024-01")
+    assert "48.0" in fleetgen("monthly")
     fleetgen("publish")
     assert in_order(workspace.reports.read("summary")) == [("2024-01", 48)]
     status = fleetgen("status")
@@ -76,9 +76,16 @@ def test_following_folders(spark, fleetgen, workspace, tmp_path):
     assert "2024-05" in fleetgen("follow-readings", inbox, "--table", "monthly")
 
 
-def test_a_named_query_takes_the_calendar(spark, fleetgen, tmp_path):
-    fleetgen("query", "pending_days", "--save", str(tmp_path / "result"))
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+def test_a_named_query_reads_the_inputs_or_the_kept_history(spark, fleetgen, workspace, tmp_path):
+    def n_rows(name: str, *options: str) -> int:
+        result = str(tmp_path / f"{name}-{len(options)}")
+        fleetgen("query", name, "--save", result, *options)
+        return spark.read.parquet(result).count()
+
+    fleetgen("ingest")
+    assert n_rows("pending_days") == 2
+    assert n_rows("pending_days", "--output", workspace.folder) == 1
+    assert n_rows("stratified_audit_sample", "--output", workspace.folder) == 24
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

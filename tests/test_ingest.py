@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgen.jobs.corrections import refetch
 from fleetgen.jobs.daily_run import daily_run
 from fleetgen.jobs.ingest import Ingest, ingested_rows
 from fleetgen.operators.registry import RegistryError
@@ -103,6 +104,15 @@ def test_a_restart_on_a_later_date_also_takes_the_new_days(data, workspace):
     assert open_ingest(data, workspace).run(*feed, next_day) == 48
 
 
+def test_a_restart_leaves_out_the_days_that_a_refetch_has_stored_meanwhile(data, workspace):
+    feed = data.fetch_attempts, data.feed_rows
+    with pytest.raises(PowerCut):
+        open_ingest(data, workspace, "2024-01-06").run(*feed, CALENDAR, days_per_checkpoint=4)
+    refetch(workspace.history, workspace.log, *feed, data.plants)
+    assert open_ingest(data, workspace).run(*feed, CALENDAR) == 0
+    assert not workspace.history.progress["remaining_days"]
+
+
 def test_a_stream_that_stops_inside_a_batch_doubles_nothing(spark, data, workspace):
     zone, checkpoint = LandingZone(spark, workspace.path("landing")), workspace.path("checkpoint")
     zone.land_rows(data.feed_rows)
@@ -121,6 +131,15 @@ def test_a_stream_that_stops_inside_a_batch_doubles_nothing(spark, data, workspa
     assert_fully_ingested(workspace)
 
 
+def test_a_delivery_ahead_of_the_calendar_is_streamed_in_once_its_day_comes(spark, data, workspace):
+    zone, checkpoint = LandingZone(spark, workspace.path("landing")), workspace.path("checkpoint")
+    zone.land_attempts(data.fetch_attempts.where("request_date = '2024-01-07'"))
+    for calendar, n_rows in ((CALENDAR, 0), (RunCalendar(CALENDAR.start, date(2024, 1, 8)), 24)):
+        ingest = open_ingest(data, workspace)
+        stream_ingest(ingest, zone.attempt_stream(), data.feed_rows_of, calendar, checkpoint)
+        assert ingested_rows(workspace.history).count() == n_rows
+
+
 def test_the_daily_run_starts_from_nothing_and_can_be_repeated(spark, tmp_path, workspace):
     feed_only = {name: TABLES[name] for name in ("plants", "fetch_attempts", "feed_rows")}
     data = Dataset(spark, write_tables(tmp_path / "data", **feed_only))

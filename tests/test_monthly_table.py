@@ -2,35 +2,62 @@
 
 from datetime import date
 
-from fleetgen.jobs.corrections import backfill
+import pytest
+
+from fleetgen.jobs.corrections import backfill, upsert_deliveries
 from fleetgen.jobs.ingest import Ingest
 from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS, PLANTS, READINGS
 from fleetgen.settings import RunCalendar
-from fleetgen.sources.history import Origin, with_origin
-from tests.rows import attempt, frame, response, rows_of
+from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.history import HISTORY, History
+from tests.rows import attempt, frame, response, rows_of, write_tables
 
+STORED = [("2024-01-01", 0, 1, 10), ("2024-01-02", 0, 1, 5), ("2024-02-01", 0, 1, 0.04)]
+REGISTRY = [(1, "Kept", "Wind"), (2, "Sold", "Wind", 1, None, "2024-01-31")]
 
-def test_late_days_are_merged_once_and_corrections_are_summed_again(spark, workspace):
-    history = workspace.history
-    plants = frame(PLANTS, [(1, "Kept", "Wind"), (2, "Sold", "Wind", 1, None, "2024-01-31")])
-    stored = [("2024-01-01", 0, 1, 15), ("2024-02-01", 0, 1, 0.04), (None, 0, 1, 1)]
-    history.append(with_origin(frame(READINGS, stored), Origin.OPENING))
-    table = MonthlyTable(spark, workspace.path("monthly"), history, plants)
-    table.refresh()
 
+@pytest.fixture(params=["in place", "copied"])
+def history(request, spark, tmp_path, workspace) -> History:
+    data = Dataset(spark, write_tables(tmp_path / "data", readings=[*STORED, (None, 0, 1, 1)]))
+    return workspace.open_history(data, copy=request.param == "copied")
+
+
+@pytest.fixture
+def table(spark, workspace, history) -> MonthlyTable:
+    built = MonthlyTable(spark, workspace.path("monthly"), history, frame(PLANTS, REGISTRY))
+    built.refresh()
+    return built
+
+
+def test_late_days_are_added_to_the_exact_sums_once(workspace, history, table):
     days = ["2024-02-09", "2025-01-01"]
     rows = [row for day in days for i in (1, 2) for row in response(day, i, 1, total="0.04")]
-    Ingest(history, workspace.log, plants).run(
+    Ingest(history, workspace.log, frame(PLANTS, REGISTRY)).run(
         frame(FETCH_ATTEMPTS, map(attempt, days)),
         frame(FEED_ROWS, rows),
         RunCalendar(date(2024, 1, 1), date(2025, 1, 2)),
     )
-    merged = [("2024-02", 1, 2, 0.1, "updated"), ("2025-01", 1, 1, 0, "inserted")]
     for _ in range(2):
         table.refresh()
-        assert rows_of(table.read()) == [("2024-01", 1, 1, 15, "kept"), *merged]
+        assert rows_of(table.read()) == [
+            ("2024-01", 1, 2, 15, "kept"),
+            ("2024-02", 1, 2, 0.1, "updated"),
+            ("2025-01", 1, 1, 0, "inserted"),
+        ]
+
+
+def test_revisions_and_backfills_are_followed(history, table):
+    backfill(history, frame(READINGS, [("2024-01-01", 1, 1, 100), ("2024-02-01", 1, 1, 200)]))
+    upsert_deliveries(history, frame(HISTORY, [("2024-01-02", 0, 1, 7, None, "2024-01-02")]))
+    table.refresh()
+    assert rows_of(table.read()) == [
+        ("2024-01", 1, 3, 117, "updated"),
+        ("2024-02", 1, 2, 200, "updated"),
+    ]
+
 
-    backfill(history, frame(READINGS, [("2024-01-01", 1, 1, 5)]))
-    table.sum_again(["2024-01"])
-    assert rows_of(table.read()) == [("2024-01", 1, 2, 20, "updated"), *merged]
+def test_months_can_be_summed_again_after_a_sale(spark, workspace, history, table):
+    sold = frame(PLANTS, [(1, "Kept", "Wind", 1, None, "2024-01-01")])
+    MonthlyTable(spark, workspace.path("monthly"), history, sold).refresh(["2024-01", "2024-02"])
+    assert rows_of(table.read()) == [("2024-01", 1, 1, 10, "updated")]
