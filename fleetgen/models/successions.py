@@ -103,11 +103,17 @@ def learn_handover(spans: DataFrame, id_changes: DataFrame) -> Handover:
 
 
 def _candidates(spans: DataFrame, handover: Handover) -> DataFrame:
-    """Every vanished id with the new ids of a nearby start date and a neighbouring size band."""
+    """Every vanished id with the new ids of a nearby start date and a neighbouring size band.
+
+    New ids that begin exactly alike cannot be told apart, so the least stands for all of them.
+    """
     history = single_row(spans.selectExpr("min(first_date) AS first", "max(last_date) AS last"))
     reach, band_width = handover.max_gap_days, MAX_SPREADS * handover.spreads["log_size"]
-    appeared = _beginnings(spans.where(F.col("first_date") > history["first"])).selectExpr(
-        "*", "first_date AS day", f"floor(opening.log_size / {band_width}) AS band"
+    appeared = (
+        _beginnings(spans.where(F.col("first_date") > history["first"]))
+        .groupBy("first_date", "opening")
+        .agg(F.min("new_plant_id").alias("new_plant_id"), F.count("*").alias("n_alike"))
+        .selectExpr("*", "first_date AS day", f"floor(opening.log_size / {band_width}) AS band")
     )
     vanished = (
         _endings(spans.where(F.col("last_date") < history["last"]))
@@ -117,8 +123,9 @@ def _candidates(spans: DataFrame, handover: Handover) -> DataFrame:
         .selectExpr("*", "date_add(last_date, gap) AS day")
     )
     cell = ["day", "band"]
-    members = vanished.select(*cell).union(appeared.select(*cell))
-    sizes = members.groupBy(*cell).agg(F.count("*").alias("group_size"))
+    n_vanished = vanished.groupBy(*cell).agg(F.count("*").alias("n_left"))
+    n_appeared = appeared.groupBy(*cell).agg(F.count("*").alias("n_right"))
+    sizes = materialize(n_vanished.join(n_appeared, cell))
     sides = vanished.join(sizes, cell), appeared.join(sizes, cell)
     pairs = tiled_join(*sides, cell, "old_plant_id", "new_plant_id", TILE_SIZE)
     is_alike_in_size = f"abs({_difference('log_size')}) <= {band_width}"
@@ -140,7 +147,7 @@ def suggest_successions(readings: DataFrame, plants: DataFrame, id_changes: Data
         .selectExpr("*", f"{handover.distance} AS distance")
         .where(f"distance <= {MAX_SPREADS}")
         .groupBy("old_plant_id", "last_date")
-        .agg(F.expr(f"min({match}) AS best"), F.expr("count(*) AS n_candidates"))
+        .agg(F.expr(f"min({match}) AS best"), F.expr("sum(n_alike) AS n_candidates"))
         .select("old_plant_id", "last_date", "n_candidates", "best.*")
     )
     closest = best.groupBy("new_plant_id").agg(F.min("distance").alias("least_distance"))

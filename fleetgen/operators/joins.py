@@ -71,23 +71,23 @@ def tiled_join(
     right_id: str,
     tile_size: int,
 ) -> DataFrame:
-    """An inner join on ``keys`` for reports whose result is itself a list of pairs.
+    """An inner join on ``keys`` for work that has to look at pairs, however large a key is.
 
-    Both sides carry ``group_size``, the same for all rows of a key. A key's members are dealt
-    into tiles of about ``tile_size``, and every pair of tiles is a join key of its own, so a large
-    group is spread over the cluster and each of its pairs is still formed exactly once.
+    Both sides carry ``n_left`` and ``n_right``, the key's number of rows on each. A side's rows are
+    dealt into tiles of about ``tile_size``, and every pair of tiles is a join key of its own. So a
+    large key is spread over the cluster, and each of its pairs is still formed exactly once.
     """
-    n_tiles = f"int(ceil(group_size / {tile_size}))"
     tile_keys = [*keys, "left_tile", "right_tile"]
 
-    def deal(side: DataFrame, member: str, own_tile: str, other_tile: str) -> DataFrame:
-        copies = side.selectExpr(
+    def deal(rows: DataFrame, member: str, own: str, other: str) -> DataFrame:
+        n_own, n_other = (f"int(ceil(n_{side} / {tile_size}))" for side in (own, other))
+        copies = rows.selectExpr(
             "*",
-            f"pmod(hash({member}), {n_tiles}) AS {own_tile}",
-            f"explode(sequence(0, {n_tiles} - 1)) AS {other_tile}",
+            f"pmod(hash({member}), {n_own}) AS {own}_tile",
+            f"explode(sequence(0, {n_other} - 1)) AS {other}_tile",
         )
-        return spread_over_all_tasks(copies.drop("group_size"), tile_keys)
+        return spread_over_all_tasks(copies.drop("n_left", "n_right"), tile_keys)
 
-    left_tiles = deal(left, left_id, "left_tile", "right_tile")
-    right_tiles = deal(right, right_id, "right_tile", "left_tile")
+    left_tiles = deal(left, left_id, "left", "right")
+    right_tiles = deal(right, right_id, "right", "left")
     return left_tiles.join(right_tiles.hint("merge"), tile_keys).drop("left_tile", "right_tile")

@@ -77,7 +77,8 @@ def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Colum
         )
         .withColumn("outputs", F.expr("transform(sequence(0, 31), n -> zeroifnull(outputs[n]))"))
     )
-    sized = months.join(months.groupBy(*meeting).agg(F.count("*").alias("group_size")), meeting)
+    sizes = months.groupBy(*meeting).agg(F.count("*").alias("n_left"))
+    sized = months.join(sizes, meeting).selectExpr("*", "n_left AS n_right")
     side_a = sized.withColumnsRenamed({"twin_set": "set_a", "n_twins": "n_a", "bits": "bits_a"})
     side_b = sized.withColumnsRenamed({"twin_set": "set_b", "n_twins": "n_b", "bits": "bits_b"})
     links = (
@@ -112,11 +113,11 @@ def mirrored_pairs(
     """
     twin_sets = _twin_sets(readings, min_days)
     links = _links(twin_sets, min_days, tile_size, *_span_and_output())
-    sized = links.selectExpr("*", "greatest(n_a, n_b) AS group_size")
+    sized = links.selectExpr("*", "n_a AS n_left", "n_b AS n_right")
     members = twin_sets.select("twin_set", "plant_id")
     keys = ["set_a", "set_b"]
     side_a = sized.join(members.toDF("set_a", "id_a"), "set_a")
-    side_b = sized.select(*keys, "group_size").join(members.toDF("set_b", "id_b"), "set_b")
+    side_b = sized.select(*keys, "n_left", "n_right").join(members.toDF("set_b", "id_b"), "set_b")
     pairs = tiled_join(side_a, side_b, keys, "id_a", "id_b", tile_size)
     return pairs.where("set_a < set_b OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS plant_a",

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,9 +49,18 @@ def test_a_bloom_filter_of_any_size_loses_no_wanted_row(spark, monkeypatch, n_wo
 
 
 def test_tiles_form_every_pair_once():
-    members = [(0, n, 23) for n in range(23)] + [(1, 0, 1)]
-    left, right = (numbers("key", side, "group_size", rows=members) for side in "ab")
-    expected = [(key, a, b) for key, a, _ in members for other, b, _ in members if key == other]
+    sizes = {0: (23, 23), 1: (1, 9), 2: (14, 2)}
+    left, right = (
+        numbers(
+            "key",
+            name,
+            "n_left",
+            "n_right",
+            rows=[(key, n, *size) for key, size in sizes.items() for n in range(size[side])],
+        )
+        for side, name in enumerate("ab")
+    )
+    expected = [(key, *pair) for key, size in sizes.items() for pair in product(*map(range, size))]
     assert rows_of(joins.tiled_join(left, right, ["key"], "a", "b", tile_size=4)) == expected
 
 

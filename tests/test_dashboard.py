@@ -6,6 +6,7 @@ from fleetgen.jobs.dashboard import publish_dashboard
 from fleetgen.operators import dashboard, headline
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years
+from fleetgen.plans.dashboard.queries import annual_matrix, annual_matrix_wide
 from fleetgen.plans.reports.queries import reconcile_reported, run_summary
 from fleetgen.schemas import PLANTS, READINGS
 from fleetgen.sources.dataset import Dataset
@@ -46,6 +47,20 @@ def test_the_annual_table_adds_up_its_rounded_cells(published):
     assert in_order(published.read("annual_totals")) == totals
 
 
+def test_the_wide_annual_table_has_a_column_per_year(spark, worked_fleet):
+    wide = annual_matrix_wide(spark, worked_fleet)
+    assert in_order(wide, "plant_rank", "plant_name", "gwh_2023", "gwh_2024", "gwh_2025") == [
+        (1, "Alpha", 72.8, 74.0, 12.4),
+        (2, "Breeze", 60, 0, 0),
+    ]
+
+
+def test_the_wide_annual_table_holds_the_cells_of_the_long_one(spark, awkward_fleet):
+    wide = {row.plant_id: row for row in annual_matrix_wide(spark, awkward_fleet).collect()}
+    cells = rows_of(annual_matrix(spark, awkward_fleet), "plant_id", "year", "gwh")
+    assert cells and all(wide[plant_id][f"gwh_{year}"] == gwh for plant_id, year, gwh in cells)
+
+
 def test_a_year_after_the_sale_counts_as_zero_in_the_mean_factor(published):
     assert in_order(published.read("capacity_factor"), "plant_name", "cf_pct", "avg_cf_pct") == [
         ("Alpha", 83, 84),
