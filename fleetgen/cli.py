@@ -31,14 +31,14 @@ from fleetgen.sources.history import History
 from fleetgen.sources.landing import LandingZone
 from fleetgen.sources.reports import FILE_FORMATS, ReportSet
 from fleetgen.sources.workspace import Workspace
-from fleetgen.streaming import deliveries, readings
+from fleetgen.streaming import deliveries, distinct, readings
 from fleetgen.streaming.inbox import Inbox
 
 LIVE_TABLES = {
     "monthly": lambda folder, data: readings.MonthlyGeneration(folder, data.plants),
     "rolling-week": lambda folder, data: readings.RollingOutput(folder, data.plants),
     "silent-plants": lambda folder, data: readings.PlantActivity(folder, data.plants),
-    "distinct-daily": lambda folder, data: readings.DistinctDaily(folder, data.spark),
+    "distinct-daily": lambda folder, data: distinct.DistinctDaily(folder, data.spark),
 }
 
 

@@ -15,11 +15,17 @@ from fleetgen.session import materialize
 _VARIANCE_FLOOR = 0.004
 _PRIOR_VARIANCE = 0.05
 
+# Features are relative to the day's mean, and go beyond this only when that is next to nothing.
+_LARGEST_FEATURE = 6
+
 
 def typical_shapes(readings: DataFrame) -> DataFrame:
-    """The median of each shape feature over an id's days with output."""
-    medians = [F.median(feature).alias(feature) for feature in SHAPE_FEATURES]
-    return day_shapes(readings).groupBy("plant_id").agg(*medians)
+    """The mean of each shape feature over an id's days with output, without the freak days."""
+    means = [
+        F.expr(f"avg({x}) FILTER (WHERE abs({x}) <= {_LARGEST_FEATURE}) AS {x}")
+        for x in SHAPE_FEATURES
+    ]
+    return day_shapes(readings).groupBy("plant_id").agg(*means)
 
 
 def _fuel_models(examples: DataFrame) -> Column:

@@ -49,15 +49,21 @@ def lookup_join(
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def likely_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], small_number: str = "0"
+) -> DataFrame:
     """All ``rows`` whose keys are among the ``wanted``, and perhaps some others, without a shuffle.
 
     The wanted keys are folded into a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, which
     bounds the broadcast. The more keys there are, the more other rows get through.
+
+    ``small_number`` names one more key, such as the hour. Rows that differ only in it share a word,
+    so a scan finds that word in the processor's cache.
     """
     digest = f"xxhash64({', '.join(keys)})"
-    word_no = f"pmod({digest} >> 12, {FILTER_WORDS})"
-    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63)))"
+    word_no = f"(({digest} >> 12) & {FILTER_WORDS - 1})"
+    first, second = (f"int(({digest} >> {at}) & 63) + {small_number}" for at in (0, 6))
+    bits = f"(shiftleft(1L, {first}) | shiftleft(1L, {second}))"
     words = wanted.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bits}) AS word"))
     is_in_filter = F.expr(f"word_no = {word_no} AND (word & {bits}) = {bits}")
     return rows.join(F.broadcast(words), is_in_filter, "left_semi")

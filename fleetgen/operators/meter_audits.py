@@ -3,35 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import IS_DATED, period_of
+from fleetgen.functions.calendar import HOURS_PER_DAY, IS_DATED, period_of
 from fleetgen.functions.energy import WH_PER_MWH, wh_to_mwh
 from fleetgen.operators.joins import likely_matches
 from fleetgen.operators.profiles import day_profiles, hourly_runs
 from fleetgen.operators.revisions import SLOT
-from fleetgen.operators.rollup import PLANT_DAY, plant_days, registered
+from fleetgen.operators.rollup import PLANT_DAY, registered
 
-# Whether a day's tally has more rows than hours. Only such a day can hold a repeat.
-MAY_HOLD_REPEATS = "n_rows > bit_count(slot_bits)"
 
+def _crowded_hours(readings: DataFrame) -> DataFrame:
+    """Each plant-day's ``hour_bit`` values that may hold several rows, from one row per day.
 
-def day_tallies(readings: DataFrame) -> DataFrame:
-    """Plant-days with ``slot_bits``: one bit for each hour that has a row, and one for no hour.
-
-    Odd hours may share a bit with another. That can only make a day look as if it held repeats.
+    Adding up the rows' bits and taking away the distinct ones leaves those of the extra rows. If
+    no two of these share an hour, nothing was carried and they name the hours; else any may be one.
     """
-    return plant_days(readings, F.expr("bit_or(shiftleft(1L, nvl(local_hour, 63))) AS slot_bits"))
+    row_bit = "shiftleft(1L, hour_bit)"
+    days = readings.groupBy(*PLANT_DAY).agg(
+        F.expr(f"bit_or({row_bit}) AS seen"),
+        F.expr(f"sum({row_bit}) - bit_or({row_bit}) AS extra"),
+        F.expr(f"count(*) - bit_count(bit_or({row_bit})) AS n_extra"),
+    )
+    return (
+        days.where("n_extra > 0")
+        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_DAY - 1})) AS hour_bit")
+        .where("bit_get(IF(bit_count(extra) = n_extra, extra, seen), hour_bit) = 1")
+    )
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Per id and month, the slots that hold several rows and the output that exact copies add.
 
     Grouping all readings by slot would shuffle the whole history. A first pass finds the few
-    plant-days that hold a repeat, and the rows of most others are left ungrouped.
+    hours that may hold a repeat, and the rows of nearly all others are left ungrouped.
     """
-    slotted = readings.where(f"{IS_DATED} AND local_hour IS NOT NULL")
-    suspect_days = day_tallies(slotted).where(MAY_HOLD_REPEATS)
+    slotted = readings.where(f"{IS_DATED} AND local_hour IS NOT NULL").selectExpr(
+        "*", f"pmod(local_hour, {HOURS_PER_DAY}) AS hour_bit"
+    )
     slots = (
-        likely_matches(slotted, suspect_days, PLANT_DAY)
+        likely_matches(slotted, _crowded_hours(slotted), PLANT_DAY, "hour_bit")
         .groupBy(*SLOT, "production_mwh")
         .agg(F.expr("count(*) - 1 AS n_copies"))
         .groupBy(*SLOT)

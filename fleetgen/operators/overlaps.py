@@ -11,37 +11,57 @@ that any number of whole copies of one meter costs as much as one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import MONTH_START
-from fleetgen.functions.energy import sum_wh
+from fleetgen.functions.calendar import IS_TIMED, MONTH_START
+from fleetgen.functions.energy import READING_WH, sum_wh
 from fleetgen.operators.graph import connected_components
-from fleetgen.operators.joins import tiled_join
+from fleetgen.operators.joins import likely_matches, tiled_join
 from fleetgen.operators.profiles import HOUR_BITS, WHOLE_DAY_BITS, day_profiles
+from fleetgen.operators.rollup import PLANT_DAY
 from fleetgen.session import materialize
 
 MIN_MIRRORED_DAYS = 3
 TILE_SIZE = 256
 
-# A profile travels as its day, its exact sum and a 128-bit digest: a sixth of its 24 values.
-_PROFILE = ["local_date", "day_wh", "digest_a", "digest_b"]
+_PROFILE = ["local_date", "wh"]
+
+# Checksums are taken modulo this many watt-hours, which keeps them from overflowing.
+_CHECKSUM_RANGE = 2**40 - 1
 
 # A shared profile is named by its day and by the least id that reports it.
 _SHARED_PROFILE = ["local_date", "least_id"]
 
 
+def _look_alike_days(readings: DataFrame) -> DataFrame:
+    """Whole days whose checksum another id shares. They are few, and include all that mirror.
+
+    The checksum is a weighted sum, so it does not depend on how an hour is split into rows.
+    """
+    weighted = f"{READING_WH} % {_CHECKSUM_RANGE} * (local_hour * local_hour + 1)"
+    days = (
+        readings.where(IS_TIMED)
+        .groupBy(*PLANT_DAY)
+        .agg(
+            F.expr(f"{HOUR_BITS} = {WHOLE_DAY_BITS} AND max({READING_WH}) > 0 AS may_mirror"),
+            F.expr(f"sum({READING_WH}) AS day_wh"),
+            F.expr(f"pmod(sum({weighted}), {_CHECKSUM_RANGE}) AS checksum"),
+        )
+        .where("may_mirror")
+    )
+    summary = ["local_date", "day_wh", "checksum"]
+    return likely_matches(days, days.groupBy(*summary).count().where("count > 1"), summary)
+
+
 def _telling_profiles(readings: DataFrame) -> DataFrame:
-    """The whole, varying, productive days. Flat and idle days are equal by coincidence."""
+    """Whole, varying, productive days that may mirror. Flat and idle days are equal by chance."""
+    suspects = likely_matches(readings, _look_alike_days(readings), PLANT_DAY)
     is_whole = F.expr(f"{HOUR_BITS} = {WHOLE_DAY_BITS} AS is_whole")
-    return (
-        day_profiles(readings, is_whole, F.expr("sum(reading_wh) AS day_wh"))
-        .where("is_whole AND array_max(wh) > greatest(array_min(wh), 0)")
-        .selectExpr("*", "xxhash64(1, wh) AS digest_a", "xxhash64(2, wh) AS digest_b")
-        .select("plant_id", *_PROFILE)
-    )
+    profiles = day_profiles(suspects, is_whole, F.expr("sum(reading_wh) AS day_wh"))
+    return profiles.where("is_whole AND array_max(wh) > greatest(array_min(wh), 0)")
 
 
 def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
     """Ids with enough mirrored ``days``, each with its ``twin_set`` (the least id) and its size."""
-    profiles = _telling_profiles(readings)
+    profiles = materialize(_telling_profiles(readings))
     shared = (
         profiles.groupBy(*_PROFILE)
         .agg(F.min("plant_id").alias("least_id"), F.count("*").alias("n_ids"))

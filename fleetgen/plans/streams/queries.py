@@ -17,7 +17,7 @@ from fleetgen.schemas import FETCH_ATTEMPTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.workspace import Workspace
-from fleetgen.streaming import deliveries, readings
+from fleetgen.streaming import deliveries, distinct, readings
 from fleetgen.streaming.inbox import Inbox
 from fleetgen.streaming.runner import LiveTable
 
@@ -74,7 +74,7 @@ def stream_monthly_generation(spark: SparkSession, source: Source) -> DataFrame:
 def stream_distinct_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily totals per id in which a redelivered reading counts once."""
     data, workspace = Dataset.of(spark, source), Workspace.at(spark)
-    table = readings.DistinctDaily(workspace.path("daily"), spark)
+    table = distinct.DistinctDaily(workspace.path("daily"), spark)
     return _replay_readings(data, workspace, table)
 
 

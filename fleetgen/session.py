@@ -19,6 +19,8 @@ DATA_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task's rows span few days or months, so it can write their files without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 SESSION_SETTINGS = {

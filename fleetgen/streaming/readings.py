@@ -1,24 +1,19 @@
 """Tables that follow a stream of hourly readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import IS_DATED, IS_TIMED, day_of, hour_number, hour_of, in_days
+from fleetgen.functions.calendar import IS_DATED, IS_TIMED, day_of, hour_number, hour_of
 from fleetgen.functions.energy import sum_readings
-from fleetgen.operators.backlog import list_days
-from fleetgen.operators.joins import likely_matches, lookup_join
-from fleetgen.operators.meter_audits import MAY_HOLD_REPEATS, day_tallies
+from fleetgen.operators.joins import lookup_join
 from fleetgen.operators.rollup import (
-    PLANT_DAY,
     count_and_sum,
     owned_readings,
     round_months,
     sold_plants,
     sum_owned_months,
 )
-from fleetgen.schemas import DATE, LONG, MONTHLY_MWH, READINGS, STRING, SUMMED_MWH, record
-from fleetgen.session import materialize
-from fleetgen.sources.table import Table
+from fleetgen.schemas import DATE, LONG, MONTHLY_MWH, STRING, SUMMED_MWH, record
 from fleetgen.streaming.runner import LiveTable
 
 
@@ -101,52 +96,3 @@ class PlantActivity(LiveTable):
             )
             .selectExpr("*", f"{is_silent} AS is_silent")
         )
-
-
-class DistinctDaily(LiveTable):
-    """Daily totals in which equal readings count once, however far apart they arrive.
-
-    ``dropDuplicates`` would shuffle every reading and hold it in the state store for good. Here a
-    plant-day only remembers which hours it has seen, and is simply added to while each hour comes
-    once. When one comes again, that plant-day is counted afresh from a Parquet copy of the
-    arrivals. A replayed batch is just such a repeat.
-    """
-
-    schema = record(
-        local_date=DATE, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH, slot_bits=LONG
-    )
-    keys = tuple(PLANT_DAY)
-    partition = "trunc(local_date, 'quarter')"
-
-    def __init__(self, folder: str, spark: SparkSession):
-        super().__init__(spark, folder)
-        self._arrivals = Table(spark, f"{folder}/arrivals", READINGS, self.partition)
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_DATED)
-
-    def apply(self, batch: DataFrame) -> None:
-        self._arrivals.append(batch)
-        quarters = self.table.partitions_of(batch)
-        added_up = materialize(
-            day_tallies(batch)
-            .selectExpr("*", "true AS is_touched")
-            .unionByName(self.table.read(quarters), allowMissingColumns=True)
-            .groupBy(*PLANT_DAY)
-            .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("sum(production_mwh) AS production_mwh"),
-                F.expr("bit_or(slot_bits) AS slot_bits"),
-                F.expr("bool_or(is_touched) AS is_touched"),
-            )
-            .where("is_touched")
-            .drop("is_touched")
-        )
-        in_doubt = added_up.where(MAY_HOLD_REPEATS).select(*PLANT_DAY)
-        arrivals = self._arrivals.read(quarters).where(in_days("local_date", list_days(in_doubt)))
-        distinct = likely_matches(arrivals, in_doubt, PLANT_DAY).distinct()
-        recounted = day_tallies(distinct).join(in_doubt, PLANT_DAY, "left_semi")
-        super().apply(added_up.where(f"NOT {MAY_HOLD_REPEATS}").unionByName(recounted))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("slot_bits")

@@ -1,6 +1,7 @@
 """Runs, gaps, copies and correlations of hourly series, against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
@@ -89,6 +90,33 @@ def test_mirrors_among_many_whole_and_partial_copies():
     ]
 
 
+def test_hours_mirror_by_their_sums_and_not_by_a_checksum():
+    day = list(range(-2, 22))
+    # These shifts change neither a day's sum nor its sum weighted by the square of the hour.
+    look_alike = [day[0] + 3, day[1] - 4, day[2] + 1, *day[3:]]
+    rows = hourly(1, FIRST_DAY, day * 3) + hourly(3, FIRST_DAY, look_alike * 3)
+    rows += hourly(2, FIRST_DAY, [mwh + 5_000_000 for mwh in day * 3])
+    rows += hourly(2, FIRST_DAY, [-5_000_000] * 72)
+    pairs = overlaps.mirrored_pairs(frame(READINGS, rows))
+    assert rows_of(pairs) == [(1, 2, 3, FIRST_DAY, "2023-12-22", 3 * sum(day))]
+
+
+def test_repeated_slots_are_found_however_they_fall_in_a_day():
+    chance = random.Random(0)
+    rows = [
+        (FIRST_DAY, chance.choice([-1, 0, 1, 2, 3, 23, 24]), plant_id, chance.choice([1, 2]))
+        for plant_id in range(300)
+        for _ in range(chance.randrange(1, 9))
+    ]
+    slots = Counter((plant_id, hour) for _, hour, plant_id, _ in rows)
+    n_repeated = Counter(plant_id for (plant_id, _), n_rows in slots.items() if n_rows > 1)
+    n_copies = Counter(row[2] for row in rows) - Counter(row[2] for row in set(rows))
+    audit = meter_audits.repeated_readings(frame(READINGS, rows))
+    assert rows_of(audit, "plant_id", "n_repeated_slots", "n_copies") == [
+        (plant_id, n_slots, n_copies[plant_id]) for plant_id, n_slots in n_repeated.items()
+    ]
+
+
 def test_flat_idle_and_short_days_mirror_nothing():
     days = [5] * 72 + [0, -1] * 36 + [None, *range(23)] * 3
     readings = frame(READINGS, hourly(1, FIRST_DAY, days) + hourly(2, FIRST_DAY, days))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS, PLANTS, READINGS
-from fleetgen.streaming import readings
+from fleetgen.streaming import distinct, readings
 from fleetgen.streaming.deliveries import DayStatusBoard
 from fleetgen.streaming.inbox import Inbox
 from fleetgen.streaming.runner import LiveTable
@@ -54,7 +54,7 @@ def test_a_month_is_rounded_as_a_whole_and_takes_late_rows(deliver, folder):
 def test_equal_readings_count_once_across_batches_and_replays(spark, deliver, folder):
     first = [("2024-01-01", 0, 1, 1), ("2024-01-01", None, 1, 2), ("2024-01-02", 0, 1, 4)]
     second = [*first[:2], ("2024-01-01", 0, 1, 8), ("2024-07-01", 0, 1, 16), (None, 0, 1, 1)]
-    table = readings.DistinctDaily(folder, spark)
+    table = distinct.DistinctDaily(folder, spark)
     deliver(table, [*first, first[0]])
     deliver(table, second, replay=True)
     deliver(table, [("2024-01-02", 1, 1, 4)])
