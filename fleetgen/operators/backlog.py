@@ -52,6 +52,27 @@ def fetch_plan(readings: DataFrame, fetch_log: DataFrame, calendar: RunCalendar)
     )
 
 
+def audit_log(stored_days: DataFrame, fetch_log: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Where the log disagrees with ``completeness.daily_completeness``, which is read twice.
+
+    A logged day that is complete has ``recovered``. A short day or a gap without an entry is
+    ``unlogged``.
+    """
+    gaps = fetch_plan(stored_days, fetch_log, calendar).where("is_gap")
+    return (
+        stored_days.select("local_date", "n_rows", "is_complete")
+        .union(gaps.selectExpr("local_date", "0", "false"))
+        .join(fetch_log, "local_date", "left")
+        .where("is_complete = (status IS NOT NULL)")
+        .selectExpr(
+            "local_date",
+            "status AS logged_status",
+            "n_rows",
+            "IF(is_complete, 'recovered', 'unlogged') AS finding",
+        )
+    )
+
+
 def merge_log(fetch_log: DataFrame, grades: DataFrame) -> DataFrame:
     """Apply new grades to the log: a day that is ok leaves it, any other replaces its entry."""
     graded = grades.selectExpr("request_date AS local_date", "status", "detail")

@@ -132,3 +132,27 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
         hour_of("gap_start").alias("start_hour"),
         "n_hours",
     )
+
+
+def refetch_candidates(gaps: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per day, the owned hours that ``missing_hour_gaps`` found, and their worth at rated power.
+
+    The market is asked for whole days, and ingest never asks again for a day that has any row.
+    """
+    midnight = f"day_no * {HOURS_PER_DAY}"
+    n_hours = f"least(end_hour, {midnight} + {HOURS_PER_DAY}) - greatest(start_hour, {midnight})"
+    days = (
+        gaps.selectExpr("*", "start_hour + n_hours AS end_hour")
+        .selectExpr("*", f"explode(sequence(0, int((end_hour - 1) div {HOURS_PER_DAY}))) AS day_no")
+        .groupBy("plant_id", F.expr("date_add(start_date, day_no) AS local_date"))
+        .agg(F.expr(f"sum({n_hours}) AS n_hours"))
+    )
+    return (
+        owned_days(days, plants, "capacity_mw")
+        .groupBy("local_date")
+        .agg(
+            F.expr("count(*) AS n_plants"),
+            F.expr("sum(n_hours) AS n_missing_hours"),
+            F.expr("sum(n_hours * greatest(capacity_mw, 0)) AS at_stake_mwh"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
 from fleetgen.functions.calendar import in_days
-from fleetgen.operators import backlog, feed
+from fleetgen.operators import backlog, completeness, feed
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset, Source
@@ -68,6 +68,15 @@ def fetch_log_summary(spark: SparkSession, source: Source) -> DataFrame:
     return backlog.retry_advice(Dataset.of(spark, source).fetch_log)
 
 
+def fetch_log_audit(
+    spark: SparkSession, source: Source, calendar: RunCalendar = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Where the log has gone stale: days that have recovered, and problems that it lacks."""
+    data = Dataset.of(spark, source)
+    stored_days = materialize(completeness.daily_completeness(data.readings, data.plants))
+    return backlog.audit_log(stored_days, data.fetch_log, calendar)
+
+
 def fetch_log_update(
     spark: SparkSession,
     source: Source,

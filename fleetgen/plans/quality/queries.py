@@ -37,6 +37,13 @@ def missing_hour_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return completeness.missing_hour_gaps(Dataset.of(spark, source).readings)
 
 
+def refetch_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """The days worth asking for again, by the output that their missing hours could hold."""
+    data = Dataset.of(spark, source)
+    gaps = completeness.missing_hour_gaps(data.readings)
+    return with_doubles(completeness.refetch_candidates(gaps, data.plants))
+
+
 def repeated_readings_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How far repeated rows, which the rollup adds up, could inflate each plant's month."""
     return with_doubles(meter_audits.repeated_readings(Dataset.of(spark, source).readings))

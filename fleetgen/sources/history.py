@@ -53,6 +53,7 @@ class History(Table):
         self.commit(opening_path=files.absolute(self.spark, readings_path))
 
     def written_since(self, version: int) -> DataFrame:
+        """Before its first version, a history did not have its opening readings either."""
         return super().written_since(version) if version else self.read()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
