@@ -50,7 +50,7 @@ def output_trends(
         .groupBy("plant_id")
         .agg(
             F.count("*").alias("n_days"),
-            F.size(F.collect_set(F.trunc("local_date", "month"))).alias("n_months"),
+            F.count_distinct(F.trunc("local_date", "month")).alias("n_months"),
             *(F.avg(name).alias(f"mean_{name}") for name in variables),
             *(
                 F.covar_pop(a, b).alias(_covariance_name(a, b))

@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.energy import rounded_gwh, sum_readings
+from fleetgen.functions.energy import rounded_gwh
 from fleetgen.functions.parsing import plant_id_in_name
 from fleetgen.operators.graph import follow_chains
 from fleetgen.operators.joins import likely_matches
-from fleetgen.operators.rollup import IS_OWNED, owned_days, plant_days, registered, sold_plants
+from fleetgen.operators.rollup import (
+    IS_OWNED,
+    control_totals,
+    owned_days,
+    plant_days,
+    registered,
+    sold_plants,
+)
 
 
 class RegistryError(ValueError):
@@ -33,11 +40,8 @@ def unregistered_ids(
     readings: DataFrame, feed_rows: DataFrame, plants: DataFrame, id_changes: DataFrame
 ) -> DataFrame:
     """Ids in the history or the feed that the registry lacks, and whether they were retired."""
-    stored = readings.groupBy("plant_id").agg(
-        F.count("*").alias("n_stored"),
-        sum_readings().alias("stored_mwh"),
-        F.min("local_date").alias("first_date"),
-        F.max("local_date").alias("last_date"),
+    stored = control_totals(readings).selectExpr(
+        "plant_id", "n_rows AS n_stored", "production_mwh AS stored_mwh", "first_date", "last_date"
     )
     delivered = (
         feed_rows.select(plant_id_in_name("power_plant_name").alias("plant_id"))

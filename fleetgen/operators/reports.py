@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
@@ -85,15 +85,22 @@ def wide_pivot(monthly: DataFrame, plants: DataFrame, plant_names: Sequence[str]
     return wide.fillna(0).orderBy("period").toDF("period", *names)
 
 
-def _up_to_hour_of_row(readings: DataFrame, row_no: int) -> DataFrame:
-    """The readings up to the end of the hour in which the ``row_no``-th earliest one lies."""
+def _hour_of_row(readings: DataFrame, row_no: int) -> Row | None:
+    """The ``day`` and ``hour`` of the ``row_no``-th earliest dated reading, if there is one."""
     hours = readings.where(IS_DATED).groupBy("local_date", "local_hour").count()
     running = hours.selectExpr(
         "string(local_date) AS day",
         "local_hour AS hour",
         "sum(count) OVER (ORDER BY local_date, local_hour NULLS LAST) AS n_so_far",
     )
-    last = running.where(f"n_so_far >= {row_no}").orderBy("n_so_far").first()
+    return running.where(f"n_so_far >= {row_no}").orderBy("n_so_far").first()
+
+
+def _up_to_hour_of_row(readings: DataFrame, row_no: int) -> DataFrame:
+    """The readings up to the end of that hour. In a large fleet it lies in the first month."""
+    ((month_later,),) = readings.selectExpr("string(add_months(min(local_date), 1))").collect()
+    first_month = readings.where(F.col("local_date") < F.lit(month_later).cast("date"))
+    last = _hour_of_row(first_month, row_no) or _hour_of_row(readings, row_no)
     if last is None:
         return readings
     days = readings.where(f"local_date <= DATE '{last.day}'")

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from fleetgen.functions.calendar import in_days
+from fleetgen.operators.backlog import list_days
+from fleetgen.operators.feed import IS_ACCEPTED, accepted_rows, grade_days
 from fleetgen.operators.rollup import PLANT_DAY, plant_days, registered
+from fleetgen.session import materialize
 
 SLOT = ["local_date", "local_hour", "plant_id"]
 
@@ -15,7 +19,7 @@ def outside_slots(readings: DataFrame, others: DataFrame) -> DataFrame:
     return readings.join(others.select(*SLOT).distinct(), SLOT, "left_anti")
 
 
-def restatements(stored: DataFrame, delivered: DataFrame, plants: DataFrame) -> DataFrame:
+def differing_days(stored: DataFrame, delivered: DataFrame, plants: DataFrame) -> DataFrame:
     """The registered plants' days whose row count or sum differs between the two sets of rows."""
     before = plant_days(stored).toDF(*PLANT_DAY, "n_stored", "stored_mwh")
     after = plant_days(delivered).toDF(*PLANT_DAY, "n_delivered", "delivered_mwh")
@@ -24,3 +28,19 @@ def restatements(stored: DataFrame, delivered: DataFrame, plants: DataFrame) ->
     different = both.where("n_stored != n_delivered OR stored_mwh != delivered_mwh")
     kind = "CASE 0 WHEN n_stored THEN 'added' WHEN n_delivered THEN 'removed' ELSE 'changed' END"
     return registered(different, plants).selectExpr(*PLANT_DAY, *measures, f"{kind} AS change_kind")
+
+
+def restatements(
+    readings: DataFrame, attempts: DataFrame, feed_rows: DataFrame, plants: DataFrame
+) -> DataFrame:
+    """The plant-days on which the accepted delivery of a stored day differs from the history.
+
+    Few days are both stored and delivered. They are found first, and both scans are pruned to them.
+    """
+    is_attempted = in_days("local_date", list_days(attempts, "request_date"))
+    is_stored = in_days("request_date", list_days(readings.where(is_attempted)))
+    rows = feed_rows.where(is_stored)
+    grades = materialize(grade_days(attempts.where(is_stored), rows, plants).where(IS_ACCEPTED))
+    stored = readings.where(in_days("local_date", list_days(grades, "request_date")))
+    delivered = accepted_rows(rows, grades, plants).where("local_date = request_date")
+    return differing_days(stored, delivered, plants)

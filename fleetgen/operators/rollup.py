@@ -47,6 +47,18 @@ def plant_days(readings: DataFrame, *measures: Column) -> DataFrame:
     return readings.where(IS_DATED).groupBy(*PLANT_DAY).agg(*count_and_sum(), *measures)
 
 
+def control_totals(readings: DataFrame) -> DataFrame:
+    """Per id, figures over all of its readings by which two copies of a history can be compared."""
+    return readings.groupBy("plant_id").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(local_date IS NULL) AS n_undated"),
+        F.expr("count_if(local_hour IS NULL) AS n_no_hour"),
+        F.expr("min(local_date) AS first_date"),
+        F.expr("max(local_date) AS last_date"),
+        sum_readings().alias("production_mwh"),
+    )
+
+
 def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
     """Aggregate dated rows that carry ``owned_to`` per id and month, without days after a sale."""
     months = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
-from fleetgen.functions.calendar import in_days
 from fleetgen.functions.energy import sum_readings
 from fleetgen.jobs.corrections import backfill, refetch
 from fleetgen.jobs.csv_import import import_exports
@@ -14,11 +13,9 @@ from fleetgen.jobs.daily_run import daily_run
 from fleetgen.jobs.ingest import Ingest, graded_days, ingested_rows
 from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.operators import feed
-from fleetgen.operators.backlog import list_days
 from fleetgen.operators.revisions import restatements
-from fleetgen.operators.rollup import PLANT_DAY, count_and_sum, plant_days
+from fleetgen.operators.rollup import PLANT_DAY, control_totals, count_and_sum, plant_days
 from fleetgen.schemas import READINGS
-from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources import history_csv
 from fleetgen.sources.dataset import Dataset, Source
@@ -90,14 +87,8 @@ def refetch_upsert(spark: SparkSession, source: Source, output: str | None = Non
 def restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Where the latest accepted delivery of a stored day differs from the history, per plant."""
     data = Dataset.of(spark, source)
-    is_attempted = in_days("local_date", list_days(data.fetch_attempts, "request_date"))
-    is_stored = in_days("request_date", list_days(data.readings.where(is_attempted)))
-    attempts, rows = data.fetch_attempts.where(is_stored), data.feed_rows.where(is_stored)
-    grades = materialize(feed.grade_days(attempts, rows, data.plants).where(feed.IS_ACCEPTED))
-    delivered = feed.accepted_rows(rows, grades, data.plants)
-    on_their_day = delivered.where(F.col("local_date") == F.col("request_date"))
-    stored = data.readings.where(in_days("local_date", list_days(grades, "request_date")))
-    return with_doubles(restatements(stored, on_their_day, data.plants))
+    found = restatements(data.readings, data.fetch_attempts, data.feed_rows, data.plants)
+    return with_doubles(found)
 
 
 def archive_backfill(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -152,12 +143,4 @@ def export_history_csv(spark: SparkSession, source: Source, output: str | None =
     """Export the history as CSV and return each id's control totals from the files as read back."""
     root = Workspace.at(spark, output).path("export")
     history_csv.export_readings(Dataset.of(spark, source).readings, root)
-    totals = history_csv.read_export(spark, root).groupBy("plant_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("local_date").isNull()).alias("n_undated"),
-        F.count_if(F.col("local_hour").isNull()).alias("n_no_hour"),
-        F.min("local_date").alias("first_date"),
-        F.max("local_date").alias("last_date"),
-        sum_readings().alias("production_mwh"),
-    )
-    return with_doubles(totals)
+    return with_doubles(control_totals(history_csv.read_export(spark, root)))

@@ -67,14 +67,14 @@ def test_the_wide_pivot_keeps_names_apart_and_fills_gaps(fleet):
     assert in_order(wide) == [("2024-01", 1, 0, 0), ("2024-02", 2, 4, 0)]
 
 
-@pytest.mark.parametrize("n_rows", [1, 3, 4, 6, 9])
+@pytest.mark.parametrize("n_rows", [1, 3, 4, 5, 6, 9])
 def test_the_raw_sample_takes_the_earliest_rows_with_nulls_last(n_rows):
     ordered = [
         ("2024-01-01", 0, 1, 1),
         ("2024-01-01", 0, 1, 1),
         ("2024-01-01", 0, 2, -1),
         ("2024-01-01", None, 1, 0),
-        ("2024-01-02", 5, 1, 0),
+        ("2024-03-02", 5, 1, 0),
         (None, 0, 1, 0),
         (None, None, 1, 0),
     ]
