@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from fleetgen.frames import spread_over_all_tasks
 
@@ -20,10 +20,12 @@ _FIELD_BYTES = 16
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The size of a flat frame as a join's hash table, from its rows and the length of its text."""
+    """The size of a frame as a join's hash table, from its rows, texts and lists of numbers."""
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+    lists = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
     fixed = f"count(*) * {_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)}"
     variable = [f"zeroifnull(sum(octet_length({name})))" for name in texts]
+    variable += [f"zeroifnull(sum(array_size({name}))) * {_FIELD_BYTES}" for name in lists]
     return frame.selectExpr(" + ".join([fixed, *variable])).collect()[0][0]
 
 
