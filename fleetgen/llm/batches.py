@@ -1,18 +1,21 @@
 """Running NumPy code over texts inside Spark tasks, a bounded slice at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 import fleetgen
 
 # Arrays with an entry per byte of a slice still fit the processor's cache.
 SLICE_BYTES = 1 << 18
+ROWS_PER_BATCH = 4096
 
 
 def shipped(function: Callable) -> Callable:
@@ -22,12 +25,15 @@ def shipped(function: Callable) -> Callable:
 
 
 def per_text(
-    function: Callable[[pa.Array], pa.Array], result_type: DataType | str, text: Column
+    function: Callable[[pa.Array], pa.Array],
+    result_type: DataType | str,
+    text: Column,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from slices of ``text``, one value per text."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, slice_bytes)])
 
     return F.arrow_udf(shipped(apply), result_type)(text)
 
@@ -63,3 +69,29 @@ def ragged(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every element of consecutive ranges: the number of its range, and its place in that."""
     owner = np.repeat(np.arange(len(lengths)), lengths)
     return owner, np.arange(len(owner)) - offsets_of(lengths)[owner]
+
+
+def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each range of ``values`` between two offsets, which is zero for an empty one."""
+    sums, filled = np.zeros(len(offsets) - 1), np.diff(offsets) > 0
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.float64)
+    return sums
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Turn each task's batches into the rows that ``function`` yields, without holding them all."""
+    arrow_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(batches)
+        while chunk := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, arrow_type))
+
+    return rows.mapInArrow(shipped(apply), schema)

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgen.llm import mixing, personal_data, quality_rules, secret_scan, url_reputation
+from fleetgen.llm import (
+    decontamination,
+    language_id,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    repeated_text,
+    secret_scan,
+    url_reputation,
+)
 from fleetgen.llm.spans import span_list
 from fleetgen.llm.url_reputation import ALLOW, BLOCK, UrlRule
 
@@ -31,18 +42,71 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, under a model of six sevenths of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), _is_held_out(one_in=7)
+    model = lm_scoring.fit_language_model(docs.where(~held_out))
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document once all repeated strings of 400 bytes are removed."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", *_span_summary(F.col("spans"), ["email", "ip", "card", "phone"]))
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by models of three quarters of the labelled documents."""
+    docs, held_out = read_table(spark, folder, "documents"), _is_held_out(one_in=4)
+    models = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_language(docs, models).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how closely."""
+    docs, items = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, items).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items"),
+        F.zeroifnull("similarity").alias("similarity"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in a stream that gives every source its tempered weight."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs).drop("text")
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, by four-word shingles and a similarity of 0.8."""
+    docs = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_groups(docs, near_duplicates.Similarity(shingle_words=4))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page, by rule or by how much junk its host serves."""
     pages = read_table(spark, folder, "pages")
@@ -61,6 +125,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_held_out(one_in: int) -> Column:
+    """A fixed share of the ids, for measuring a model on texts that it has not learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)
+
+
 def _count_of(values: Column, wanted: str) -> Column:
     return F.size(F.filter(values, lambda value: value == wanted)).cast("long")
 

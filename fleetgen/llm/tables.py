@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgen.frames import spread_over_all_tasks
+from fleetgen.operators.joins import fits_broadcast
 from fleetgen.session import work_folder
 
 ROW_KEY = ["id_hash", "text_hash"]
@@ -74,3 +76,30 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) -
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, salt).distinct().join(table, key)
     return salted.join(copies, [key, salt], "left").drop(salt)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure ``table`` and mark it for a broadcast if it is within the limit. Else joins shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def in_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows over all tasks so that those with the same ``key`` follow each other."""
+    return spread_over_all_tasks(rows, [key]).sortWithinPartitions(key)
+
+
+def most_frequent(counts: DataFrame, item: str, limit: int, per: Column) -> DataFrame:
+    """For each of the few values of ``per``, at most ``limit`` rows with the highest ``count``.
+
+    The cut comes from a histogram of the counts, so nothing is sorted. A hash of ``item`` breaks ties.
+    """
+    exact = F.col("count") + F.pmod(F.xxhash64(item), F.lit(1024)) / 1024
+    grade = F.floor(256 * F.log2(exact))
+    histogram = counts.groupBy(per.alias("part"), grade.alias("grade")).count()
+    n_from_top = F.sum("count").over(Window.partitionBy("part").orderBy(F.desc("grade")))
+    fitting = histogram.withColumn("fits", n_from_top <= limit).where("fits")
+    cuts = fitting.groupBy("part").min("grade").collect()
+    if not cuts:
+        return counts.limit(0)
+    least_grade = F.create_map(*(F.lit(value) for cut in cuts for value in cut))
+    return counts.where(grade >= least_grade[per])
