@@ -53,7 +53,8 @@ def overlaps(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     shingles = np.concatenate(sets)
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    is_new = np.concatenate([[True], shingles[1:] != shingles[:-1], [True]])
+    is_new = np.ones(len(shingles) + 1, bool)
+    is_new[1:-1] = shingles[1:] != shingles[:-1]
     is_shared = ~(is_new[:-1] & is_new[1:])
     owners, columns = owners[is_shared], np.cumsum(is_new[:-1][is_shared]) - 1
     n_columns = columns[-1] + 1 if len(columns) else 0
