@@ -1,5 +1,6 @@
 """Chains and groups of ids, in a logarithmic number of passes with a checkpoint after each."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
+def least_reachable(is_linked: np.ndarray) -> np.ndarray:
+    """For each row of a small symmetric matrix of links, the first row that they lead to."""
+    labels = np.arange(len(is_linked))
+    while True:
+        least = np.minimum(labels, np.where(is_linked, labels, len(labels)).min(axis=1))
+        if np.array_equal(least, labels):
+            return labels
+        labels = least[least]
+
+
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.expr(f"high AS {node}")).agg(F.min("low").alias("least"))
 
