@@ -5,8 +5,7 @@ trees, members that agree in the minwise tokens chosen along a path share a node
 
 * A small node is a *leaf*, whose members are compared exhaustively.
 * A large node branches again, on tokens that its own path selects.
-* A large node that branching hardly shrinks is a *crowd* of similar members. Each is compared with
-  the crowd's most typical member, and only those left unconnected with all others, tile by tile.
+* A large node that branching hardly shrinks is a *crowd*, in which ``crowds`` finds every link.
 
 Signatures sort out clearly different members first. Every link is confirmed on the full sets, and a
 task reports only which of its members are connected, never all of their pairs.
@@ -14,10 +13,8 @@ task reports only which of its members are connected, never all of their pairs.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial, reduce
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,13 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.llm.batches import each_row, map_rows, per_text
+from fleetgen.llm.crowds import around_pivots, compare_with_pivots, stray_nodes
 from fleetgen.llm.shingle_sets import (
     MinHasher,
     agreements,
     connected_groups,
-    overlaps,
+    linked_groups,
+    sets_per_node,
     shingle_sets,
 )
+from fleetgen.llm.similarity import LEVELS, TOKENS_PER_LEVEL, Similarity
 from fleetgen.llm.tables import (
     ROW_KEY,
     in_groups,
@@ -41,58 +41,10 @@ from fleetgen.llm.tables import (
     stored,
     whole_text,
     with_fields,
+    with_totals,
 )
 from fleetgen.operators.graph import connected_components
 
-# Every level below the roots chooses among tokens of its own, so no path asks for one twice.
-LEVELS = 6
-TOKENS_PER_LEVEL = 16
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if the Jaccard similarity of their shingle sets reaches ``threshold``.
-
-    A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely. ``leaf_size`` bounds the members that a task compares at once; it drops no link.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    leaf_size: int = 200
-
-    def __post_init__(self):
-        if not (0.25 <= self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must lie in [0.25, 1] and recall between 0 and 1.")
-        if self.shingle_words < 1 or self.leaf_size < 2:
-            raise ValueError("A shingle needs a word, and a leaf room for two members.")
-
-    @property
-    def n_branches(self) -> int:
-        """Enough that a linked pair is expected to share one and a half of a node's children."""
-        return math.ceil(1.5 / self.threshold)
-
-    @property
-    def n_trees(self) -> int:
-        """Enough that all trees together miss a pair with half of the allowed probability."""
-        survives = 1.0
-        for _ in range(LEVELS):
-            survives = 1 - (1 - self.threshold * survives) ** self.n_branches
-        misses = 1 - self.threshold**2 * survives
-        return math.ceil(math.log((1 - self.recall) / 2, misses)) if misses else 1
-
-    @property
-    def n_tokens(self) -> int:
-        return 2 * self.n_trees + LEVELS * TOKENS_PER_LEVEL
-
-    @property
-    def least_agreement(self) -> int:
-        """The agreeing tokens that a linked pair lacks with the other half of that probability."""
-        n, p = self.n_tokens, self.threshold
-        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(chance <= (1 - self.recall) / 2 for chance in at_most)
-
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -164,17 +116,16 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     """Enough ``(low, high)`` edges to connect all members that links connect."""
     signatures = members.select("member", "signature")
     leaves, crowded = _grow_trees(signatures, similarity)
-    crowds = _around_pivots(crowded, similarity) if crowded else None
-    nodes = leaves.union(_blocks(crowds)) if crowds else leaves
-    cells = stored(_similar_cells(nodes, signatures, similarity))
-
-    wanted = cells.select("member").union(crowds.select("member")) if crowds else cells
+    cells = stored(_similar_cells(leaves, signatures, similarity))
+    wanted = cells.unionByName(crowded, allowMissingColumns=True) if crowded else cells
     keys = members.join(wanted.select("member").distinct(), "member").select("member", "first.*")
     candidates = stored(texts.join(keys, ROW_KEY).select("member", "text").distinct())
     stars = stored(_confirmed_stars(cells, candidates, similarity))
-    if crowds:
-        cells = _similar_cells(_stray_tiles(crowds, stars, similarity), signatures, similarity)
-        stars = stars.union(stored(_confirmed_stars(cells, candidates, similarity)))
+    if crowded:
+        compared = compare_with_pivots(around_pivots(crowded), candidates, similarity)
+        cells = _similar_cells(stray_nodes(compared, similarity), signatures, similarity)
+        of_strays = stored(_confirmed_stars(cells, candidates, similarity))
+        stars = stars.union(compared.select("hub", "member")).union(of_strays)
     return stars.where("hub < member").toDF("low", "high")
 
 
@@ -201,9 +152,7 @@ def _grow_trees(signatures: DataFrame, similarity: Similarity) -> tuple[DataFram
             .when(pays & F.lit(level < LEVELS), "open")
             .otherwise("crowd")
         )
-        sizes = paths.groupBy("node").count().where("count > 1")
-        # The rebalance is a shuffle of its own, after which Spark can split a huge node's join.
-        sized = paths.join(sizes.hint("rebalance"), "node")
+        sized = with_totals(paths, "node", F.count("*").alias("count")).where("count > 1")
         levels.append(stored(sized.select("node", "member", "count", kind.alias("kind"))))
         present = {row.kind for row in levels[-1].select("kind").distinct().collect()}
         kinds |= present
@@ -222,61 +171,13 @@ def _grow_trees(signatures: DataFrame, similarity: Similarity) -> tuple[DataFram
     return nodes.where("kind = 'leaf'").select("node", "member"), crowded
 
 
-def _around_pivots(crowded: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each crowd, which is named after its ``pivot``, dealt into blocks.
-
-    A node's pivot is its member with the most company in all crowded nodes. The trees' many views of
-    one group of near copies mostly have the same pivot, and so become one crowd.
-    """
-    company = crowded.groupBy("member").agg(F.sum("count").alias("company"))
-    pivots = (
-        crowded.join(company, "member")
-        .groupBy("node")
-        .agg(F.max(F.struct("company", "member")).member.alias("pivot"))
-    )
-    crowds = crowded.join(pivots.hint("rebalance"), "node").select("pivot", "member").distinct()
-    return _dealt_into_blocks(crowds, similarity)
-
-
-def _dealt_into_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each crowd's ``n_blocks`` and each member's ``block``. Two blocks fill about one leaf."""
-    n_blocks = F.ceil(2 * F.count("*") / similarity.leaf_size).alias("n_blocks")
-    counted = crowds.join(crowds.groupBy("pivot").agg(n_blocks).hint("rebalance"), "pivot")
-    return stored(counted.withColumn("block", F.pmod(F.xxhash64("member"), "n_blocks")))
-
-
-def _blocks(crowds: DataFrame) -> DataFrame:
-    """A node for each block, with the pivot in every one."""
-    blocks = F.expr("IF(member = pivot, sequence(0, n_blocks - 1), array(block))")
-    placed = crowds.withColumn("block", F.explode(blocks))
-    return placed.select(F.xxhash64("pivot", "block").alias("node"), "member")
-
-
-def _stray_tiles(crowds: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """Nodes in which each member not yet connected with its pivot meets the whole crowd."""
-    pivots = crowds.select("pivot", "n_blocks").distinct()
-    hubs = stars.toDF("hub", "pivot").join(pivots, "pivot", "left_semi")
-    strays = crowds.join(stars.join(hubs, "hub"), ["pivot", "member"], "left_anti")
-    strays = _dealt_into_blocks(strays.select("pivot", "member"), similarity)
-
-    def meeting(own: DataFrame, others: DataFrame, tile: list[str]) -> DataFrame:
-        counts = others.selectExpr("pivot", "n_blocks AS n_others").distinct().hint("rebalance")
-        copies = own.join(counts, "pivot").withColumn(
-            "other", F.expr("explode(sequence(0, n_others - 1))")
-        )
-        return copies.select(F.xxhash64("pivot", *tile).alias("node"), "member")
-
-    return meeting(strays, crowds, ["block", "other"]).union(
-        meeting(crowds, strays, ["other", "block"])
-    )
-
-
 def _similar_cells(nodes: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """Split each node into cells of members whose signatures are close. Equal cells count once."""
     least = similarity.least_agreement
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for members, own in _per_node(each_row(batches)):
+        for _, rows in groupby(each_row(batches), itemgetter(0)):
+            _, members, own = zip(*rows, strict=True)
             for cell in connected_groups(members, agreements(own) >= least):
                 yield (cell,)
 
@@ -287,26 +188,11 @@ def _similar_cells(nodes: DataFrame, signatures: DataFrame, similarity: Similari
 
 def _confirmed_stars(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``member`` that has a link within a cell, with the least one it reaches as its ``hub``."""
-    least = Fraction(similarity.threshold).limit_denominator(1_000_000)
-
-    def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            yield from zip(batch["node"].to_pylist(), batch["member"].to_pylist(), sets, strict=True)
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for members, sets in _per_node(with_sets(batches)):
-            shared, either = overlaps(sets)
-            is_linked = shared * least.denominator >= either * least.numerator
-            for group in connected_groups(members, is_linked):
+        for _, sets in sets_per_node(batches, similarity.shingle_words):
+            for group in linked_groups(sets, similarity.least_share):
                 yield from ((group[0], member) for member in group)
 
     filled = cells.join(texts, "member").select("node", "member", "text")
     return map_rows(in_groups(filled, "node"), confirm, "hub long, member long").distinct()
-
-
-def _per_node(rows: Iterable[tuple]) -> Iterator[tuple[tuple, tuple]]:
-    """The members and the values of each run of ``(node, member, value)`` rows."""
-    for _, own in groupby(rows, itemgetter(0)):
-        _, members, values = zip(*own, strict=True)
-        yield members, values

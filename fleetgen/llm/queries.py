@@ -15,6 +15,7 @@ from fleetgen.llm import (
     secret_scan,
     url_reputation,
 )
+from fleetgen.llm.similarity import Similarity
 from fleetgen.llm.spans import span_list
 from fleetgen.llm.url_reputation import ALLOW, BLOCK, UrlRule
 
@@ -104,7 +105,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by four-word shingles and a similarity of 0.8."""
     docs = read_table(spark, folder, "documents")
-    return near_duplicates.near_duplicate_groups(docs, near_duplicates.Similarity(shingle_words=4))
+    return near_duplicates.near_duplicate_groups(docs, Similarity(shingle_words=4))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Sets of word shingles as sorted arrays of 64-bit hashes, and comparisons within a few of them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 from fleetgen.llm.batches import slices
 from fleetgen.llm.hashing import GOLDEN, mix, word_hashes
+from fleetgen.operators.graph import least_reachable
 
 # Shingles per matrix operation, so that long texts need no more memory than short ones.
 _STEP = 2048
@@ -27,6 +31,20 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
             yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
+def sets_per_node(
+    batches: Iterable[pa.RecordBatch], n_words: int
+) -> Iterator[tuple[object, dict[int, np.ndarray]]]:
+    """Each ``node`` with the set of every ``member``, from rows with a ``text`` that come by node."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            sets = shingle_sets(batch["text"], n_words)
+            yield from zip(batch["node"].to_pylist(), batch["member"].to_pylist(), sets, strict=True)
+
+    for node, own in groupby(rows(), itemgetter(0)):
+        yield node, {member: shingles for _, member, shingles in own}
+
+
 class MinHasher:
     """Minwise tokens: the low 16 bits of a set's least element under each of several orders."""
 
@@ -70,11 +88,15 @@ def overlaps(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def connected_groups(members: Sequence[int], is_linked: np.ndarray) -> list[list[int]]:
-    """The groups of two or more, each sorted, that a reflexive and symmetric relation connects."""
-    labels = np.arange(len(members))
-    while not np.array_equal(labels, least := np.where(is_linked, labels, len(labels)).min(axis=1)):
-        labels = least[least]
+    """The groups of two or more, each sorted, that a symmetric relation connects."""
     groups = {}
-    for label, member in zip(labels.tolist(), members, strict=True):
+    for label, member in zip(least_reachable(is_linked).tolist(), members, strict=True):
         groups.setdefault(label, set()).add(member)
     return [sorted(group) for group in groups.values() if len(group) > 1]
+
+
+def linked_groups(sets: Mapping[int, np.ndarray], least_share: Fraction) -> list[list[int]]:
+    """The groups of members that a Jaccard similarity of at least ``least_share`` connects."""
+    shared, either = overlaps(list(sets.values()))
+    is_linked = shared * least_share.denominator >= either * least_share.numerator
+    return connected_groups(list(sets), is_linked)

@@ -78,6 +78,14 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) -
     return salted.join(copies, [key, salt], "left").drop(salt)
 
 
+def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Give each row the aggregates over all rows of its ``key``, without gathering a key in one task.
+
+    The totals get a shuffle of their own, which lets adaptive execution split the join of a hot key.
+    """
+    return rows.join(rows.groupBy(key).agg(*totals).hint("rebalance"), key)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure ``table`` and mark it for a broadcast if it is within the limit. Else joins shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table

@@ -1,13 +1,16 @@
 """The chosen-path join and the groups that it finds."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgen.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from fleetgen.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetgen.llm.shingle_sets import MinHasher, agreements, overlaps, shingle_sets
+from fleetgen.llm.similarity import Similarity
 from tests.llm import plain
 from tests.llm.corpora import Prose, by_id, documents, with_extra_columns
 
@@ -67,6 +70,19 @@ def test_crowds_and_boilerplate_lose_no_link(spark, as_if_huge, leaf_size):
     assert 100 < len(set(expected)) < 200
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_strays_that_share_only_common_shingles_are_still_linked(spark, seed):
+    chance = random.Random(seed)
+    common, rarer = numbered("c", 0, 40).split(), numbered("r", 0, 25).split()
+    texts = [
+        " ".join(chance.sample(common, chance.randint(32, 39)) + chance.sample(rarer, 6 + seed))
+        for _ in range(150)
+    ]
+    expected = plain.near_duplicate_labels(texts, 1)
+    assert components(spark, texts, shingle_words=1, leaf_size=6) == expected
+    assert 20 < len(set(expected)) < 130
+
+
 def test_odd_rows_get_a_group_and_one_row_of_each_group_stays(spark):
     long, other = numbered("w", 0, 200_000), numbered("x", 0, 99)
     rows = [(0, None), (1, None), (2, " \n"), (3, "A b"), (4, "a\tB"), (5, "b a"), (6, long)]
