@@ -45,13 +45,14 @@ class BurrowsWheeler:
         earlier_end, later_start = np.zeros_like(starts), np.full_like(starts, len(text))
         earlier, later = by_byte[:-1][same_byte], by_byte[1:][same_byte]
         earlier_end[later], later_start[earlier] = ends[earlier], starts[later]
-        self._runs = np.column_stack([starts, ends, shift, earlier_end, later_start]).astype(np.int32)
+        runs = np.column_stack([starts, ends, shift, earlier_end, later_start])
+        self._runs = runs.astype(np.int32)
 
     def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the disjoint intervals of some strings, those of all strings one byte longer in front.
+        """From some strings' disjoint intervals, those of all strings one byte longer in front.
 
-        Within an interval, a byte's first run opens that byte's new interval and its last run closes
-        it. The new intervals are disjoint again, so sorting pairs their ends.
+        Within an interval, a byte's first run opens that byte's new interval and its last run
+        closes it. The new intervals are disjoint again, so sorting pairs their ends.
         """
         first = self._run_at[lows]
         n_runs = self._run_at[highs - 1] - first + 1

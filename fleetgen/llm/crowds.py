@@ -1,9 +1,10 @@
 """Large nodes of the chosen-path join whose members are too alike for branching to separate.
 
-Every member is compared with the crowd's most typical one, its *pivot*. That connects near copies in
-linear time. A member left over, a *stray*, may still be linked with any other, and prefix filtering
-(Xiao et al., 2008) finds those without losing one: with the crowd's shingles in order of rarity, two
-linked sets share a shingle that is early enough in both for the rest to reach the threshold.
+Every member is compared with the crowd's most typical one, its *pivot*. That connects near copies
+in linear time. A member left over, a *stray*, may still be linked with any other, and prefix
+filtering (Xiao et al., 2008) finds those without losing one: with the crowd's shingles in order of
+rarity, two linked sets share a shingle that is early enough in both for the rest to reach the
+threshold.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,8 +24,8 @@ from fleetgen.llm.tables import in_groups, stored, with_totals
 def around_pivots(crowded: DataFrame) -> DataFrame:
     """The ``member`` rows of each crowd, which is named after its ``pivot``.
 
-    A node's pivot is its member with the most company in all crowded nodes. The trees' many views of
-    one group of near copies mostly have the same pivot, and so become one crowd.
+    A node's pivot is its member with the most company in all crowded nodes. The trees' many views
+    of one group of near copies mostly have the same pivot, and so become one crowd.
     """
     company = F.sum("count").over(Window.partitionBy("member"))
     typical = F.max(F.struct("company", "member")).member.alias("pivot")
@@ -40,7 +41,7 @@ def compare_with_pivots(crowds: DataFrame, texts: DataFrame, similarity: Similar
     that the pivot lacks, and as many of the others as its prefix needs.
     """
     counted = with_totals(crowds, "pivot", _n_blocks(F.lit(True), similarity).alias("n_blocks"))
-    blocks = "IF(member = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(member), n_blocks)))"
+    blocks = "IF(member = pivot, sequence(0, n_blocks - 1), array(pmod(hash(member), n_blocks)))"
     placed = counted.withColumn("block", F.explode(F.expr(blocks))).join(texts, "member")
     nodes = placed.select(F.array("pivot", "block").alias("node"), "member", "text")
     schema = (
@@ -101,8 +102,8 @@ def _compare_blocks(batches: Iterable[pa.RecordBatch], similarity: Similarity) -
 def _prefixes(compared: DataFrame, similarity: Similarity) -> DataFrame:
     """A ``node`` for each shingle that can be the rarest which a member shares with a linked one.
 
-    ``reach`` is the size of the largest set that the member can then be linked with. The pivot's own
-    shingles come last in the order, by hash, so only the others have to be counted.
+    ``reach`` is the size of the largest set that the member can then be linked with. The pivot's
+    own shingles come last in the order, by hash, so only the others have to be counted.
     """
     uses = compared.select("*", F.posexplode("shingles").alias("place", "shingle")).select(
         F.xxhash64("pivot", "shingle").alias("node"),
@@ -131,7 +132,7 @@ def _tiles(large: DataFrame, similarity: Similarity) -> DataFrame:
     )
     n_rows = _n_blocks(F.col("seeks"), similarity).alias("n_rows")
     n_columns = _n_blocks(F.col("is_sought"), similarity).alias("n_columns")
-    first, column = "pmod(xxhash64(member), n_rows) * n_columns", "pmod(xxhash64(member), n_columns)"
+    first, column = "pmod(hash(member), n_rows) * n_columns", "pmod(hash(member), n_columns)"
     own_row = f"IF(seeks, sequence({first}, {first} + n_columns - 1), array())"
     own_column = f"IF(is_sought, sequence({column}, n_rows * n_columns - 1, n_columns), array())"
     return (

@@ -140,7 +140,9 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
 
     def flips(width: int) -> str:
         counts = range(matching.block_radius + 1)
-        masks = (sum(1 << b for b in bits) for n in counts for bits in combinations(range(width), n))
+        masks = (
+            sum(1 << b for b in bits) for n in counts for bits in combinations(range(width), n)
+        )
         return f"array({', '.join(f'{mask}L' for mask in masks)})"
 
     def by_block(fingerprint: str) -> Column:
@@ -188,8 +190,10 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return broadcast_if_small(stored(found))
 
 
-def _index_benchmark(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, Column]:
-    """The term and item sizes of each shingle, each item's bag, and the weight of other shingles."""
+def _index_benchmark(
+    benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Each shingle's term and item sizes, each item's bag, and the weight of other shingles."""
     distinct = benchmark.select("item_id", "text").distinct()
     n_items = distinct.count()
 

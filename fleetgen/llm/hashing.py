@@ -55,7 +55,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SortedHashes:
-    """Distinct hashes in ascending order, with a directory by leading bits in place of bisection."""
+    """Distinct hashes in ascending order, with a directory by leading bits to spare bisection."""
 
     def __init__(self, hashes: np.ndarray):
         self.size = len(hashes)

@@ -29,7 +29,7 @@ _SLICE_BYTES = 1 << 21
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model per language, and the intercept and slope that turn its cross-entropy into log-odds."""
+    """A model per language, and the line that turns its cross-entropy into log-odds."""
 
     languages: list[str]
     models: list[CharacterModel]

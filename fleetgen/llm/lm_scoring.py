@@ -109,7 +109,7 @@ def fit_language_model(
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
+    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the training
     counts alone, each raised by one, and ``n_known`` counts the tokens seen in training.

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Pfair scheduling (Baruah et al., 1996).
 
-Each source's documents are shuffled and laid end to end, and that stream is cut into blocks of equal
-length. Block ``k`` of a source of weight ``w`` is released at slot ``floor(k / w)`` and is due by
-``ceil((k + 1) / w)``. Every slot goes to the released block with the earliest deadline. After any
-number of slots, each source is then less than one block away from its share.
+Each source's documents are shuffled and laid end to end, and that stream is cut into blocks of
+equal length. Block ``k`` of a source of weight ``w`` is released at slot ``floor(k / w)`` and is
+due by ``ceil((k + 1) / w)``. Every slot goes to the released block with the earliest deadline.
+After any number of slots, each source is then less than one block away from its share.
 
 With weights in whole parts the order repeats after the sum of the parts. One period is worked out
 ahead, and Spark places every document by arithmetic, without a sort of a whole source.
@@ -56,7 +56,10 @@ def pfair_period(parts: Sequence[int]) -> Iterator[Turn]:
 
 
 def tempered_weights(
-    sizes: Mapping[str | None, int], exponent: float = 0.7, max_boost: float = 3, parts: int = 10_000
+    sizes: Mapping[str | None, int],
+    exponent: float = 0.7,
+    max_boost: float = 3,
+    parts: int = 10_000,
 ) -> Weights:
     """Weights that grow as size to the ``exponent``, so that no source drowns out the others.
 
@@ -212,5 +215,7 @@ def _with_start(drawn: DataFrame, own: str, buckets: DataFrame, name: str) -> Da
     in_bucket = Window.partitionBy(doc.source, doc.bucket).orderBy(doc.lot)
     ahead = F.sum(doc.chars).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - doc.chars
     located = drawn.withColumn(own, doc.withField("ahead", ahead))
-    joined = located.join(starts, doc.source.eqNullSafe(bucket.source) & (doc.bucket == bucket.bucket))
+    joined = located.join(
+        starts, doc.source.eqNullSafe(bucket.source) & (doc.bucket == bucket.bucket)
+    )
     return joined.withColumn(name, bucket.start + doc.ahead)

@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A hash of the text decides between equal ids. Rows with the same id and text count as one.
     """
-    leaders = _with_leaders(docs, similarity).select("leader.id_hash", "leader.text_hash").distinct()
+    leaders = _with_leaders(docs, similarity).select("leader.*").select(*ROW_KEY).distinct()
     keyed = docs.select(*row_key(), F.struct("*").alias("doc")).dropDuplicates(ROW_KEY)
     return keyed.join(leaders, ROW_KEY, "left_semi").select("doc.*")
 
@@ -129,7 +129,9 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     return stars.where("hub < member").toDF("low", "high")
 
 
-def _grow_trees(signatures: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
+def _grow_trees(
+    signatures: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame | None]:
     """The members of all leaves, and those of the crowded nodes if there are any."""
 
     def tokens(first: Column, count: int) -> Column:
@@ -187,7 +189,7 @@ def _similar_cells(nodes: DataFrame, signatures: DataFrame, similarity: Similari
 
 
 def _confirmed_stars(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``member`` that has a link within a cell, with the least one it reaches as its ``hub``."""
+    """Each ``member`` with a link in a cell, and the least one that it reaches as its ``hub``."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for _, sets in sets_per_node(batches, similarity.shingle_words):

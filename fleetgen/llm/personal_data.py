@@ -204,7 +204,8 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5, into: str = "spa
     """Add the column ``into``: each text's ``(kind, start, end, score, base)`` spans.
 
     Confirmed e-mail addresses, IPv4 addresses, cards and international phone numbers are always
-    reported. The other kinds need ``min_score``, and must cover something that no earlier span does.
+    reported. The other kinds need ``min_score``, and must cover something that no earlier span
+    does.
 
     Null and empty texts have no spans, and long ones are searched whole in linear time. Every row
     stays, repeated or without an id, and an empty table stays empty. Other columns pass through,

@@ -114,7 +114,9 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
             runs.append(scanner.runs(pieces))
         if runs:
             columns = [np.concatenate(column) for column in zip(*runs, strict=True)]
-            yield pa.record_batch(columns, names=[*ROW_KEY, "first", "n_windows", "anchor", "recurs"])
+            yield pa.record_batch(
+                columns, names=[*ROW_KEY, "first", "n_windows", "anchor", "recurs"]
+            )
 
 
 class _AnchorScanner:
@@ -156,7 +158,7 @@ class _AnchorScanner:
 
 
 def _routes(anchors: DataFrame, max_group: int) -> DataFrame:
-    """For each document, its runs whose anchor occurs again, each with the group that it goes to."""
+    """For each document, its runs whose anchor occurs again, each with the group it goes to."""
     piece = F.xxhash64(*ROW_KEY, F.expr(f"first div {PIECE_WINDOWS}"))
     homes = (
         anchors.groupBy("anchor")
@@ -196,7 +198,7 @@ class _Occurrences:
 
 
 def _index_groups(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple]:
-    """Fill an index with whole groups until it is large enough, report on it, and start the next."""
+    """Fill an index with whole groups until it is large enough, report on it, and start anew."""
     segments, size, current = {}, 0, None
     for group, is_split, text, *place in each_row(batches):
         if group != current and size >= INDEX_BYTES:
@@ -224,7 +226,9 @@ def _report(segments: dict[bytes, _Occurrences], length: int) -> Iterator[tuple]
     is_repeated = np.bincount(classes, counts[segment])[classes] > 1
 
     borders = np.flatnonzero((offset == 0) | np.diff(is_repeated, prepend=False))
-    runs = np.column_stack([segment[borders], offset[borders], np.diff(borders, append=len(offset))])
+    runs = np.column_stack(
+        [segment[borders], offset[borders], np.diff(borders, append=len(offset))]
+    )
     for number, start, n_windows in runs[is_repeated[borders]].tolist():
         for id_hash, text_hash, first in occurrences[number].places:
             yield id_hash, text_hash, first + start, n_windows, 2, None

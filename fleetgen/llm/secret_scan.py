@@ -34,7 +34,7 @@ CANDIDATE = pa.struct(
 
 
 class Detector(NamedTuple):
-    """A pattern that ends with the group ``value``. Matches of a ``base`` one are always reported."""
+    """A pattern that ends with the group ``value``. A ``base`` one's matches always count."""
 
     kind: str
     pattern: str
@@ -54,7 +54,9 @@ DETECTORS = (
     Detector("hex", r"(?P<value>[0-9a-f]{24,})", min_length=24, base=True),
     Detector("jwt", r"\b(?P<value>eyJ\w+\.eyJ[\w-]+\.[\w-]+)", min_length=40),
     # The published prefixes of some common services' tokens.
-    Detector("prefixed", r"\b(?P<value>(?:AIza|gh[opsu]_|sk_live_|xox[abp]-)[\w-]+)", min_length=20),
+    Detector(
+        "prefixed", r"\b(?P<value>(?:AIza|gh[opsu]_|sk_live_|xox[abp]-)[\w-]+)", min_length=20
+    ),
     Detector("bearer", r"\bBearer +(?P<value>[\w.~+/=-]+)", min_length=16),
     Detector("opaque", r"(?P<value>[\w+-]{24,}={0,2})", min_length=24),
 )
@@ -117,9 +119,9 @@ def scan_secrets(
 
     A finding has ``kind``, ``start``, ``end``, ``value_start``, ``base``, ``value_hash``,
     ``n_owners``, ``n_repositories`` and a ``verdict``. The verdict is ``example`` if at least
-    ``example_owners`` owners and ``example_repositories`` repositories hold the value, else ``live``
-    if it looks random, else ``weak``. Matches of the base detectors are reported with any verdict,
-    the others only if they are live.
+    ``example_owners`` owners and ``example_repositories`` repositories hold the value, else
+    ``live`` if it looks random, else ``weak``. Matches of the base detectors are reported with any
+    verdict, the others only if they are live.
 
     Null and empty texts have no findings, and long ones are searched whole. A null owner or
     repository counts as one more of its kind. Repeated rows all stay but count once, and an empty

@@ -17,7 +17,7 @@ _STEP = 2048
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles. A shorter text is one shingle, and one without words has none."""
+    """Each text's distinct shingles. A shorter text is one shingle; one without words has none."""
     for rows in slices(texts):
         words, offsets = word_hashes(texts[rows])
         padded = np.insert(words, np.repeat(offsets[1:], n_words), 0)
@@ -34,12 +34,14 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
 def sets_per_node(
     batches: Iterable[pa.RecordBatch], n_words: int
 ) -> Iterator[tuple[object, dict[int, np.ndarray]]]:
-    """Each ``node`` with the set of every ``member``, from rows with a ``text`` that come by node."""
+    """Each ``node`` with the set of every ``member``, from texts that arrive node by node."""
 
     def rows() -> Iterator[tuple]:
         for batch in batches:
             sets = shingle_sets(batch["text"], n_words)
-            yield from zip(batch["node"].to_pylist(), batch["member"].to_pylist(), sets, strict=True)
+            yield from zip(
+                batch["node"].to_pylist(), batch["member"].to_pylist(), sets, strict=True
+            )
 
     for node, own in groupby(rows(), itemgetter(0)):
         yield node, {member: shingles for _, member, shingles in own}
@@ -55,7 +57,9 @@ class MinHasher:
         least = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         narrow = shingles.astype(np.uint32)[:, None]
         for start in range(0, len(narrow), _STEP):
-            least = np.minimum(least, (narrow[start : start + _STEP] * self._multipliers).min(axis=0))
+            least = np.minimum(
+                least, (narrow[start : start + _STEP] * self._multipliers).min(axis=0)
+            )
         return least.astype("<u2").tobytes()
 
 

@@ -79,15 +79,16 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column) -
 
 
 def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Give each row the aggregates over all rows of its ``key``, without gathering a key in one task.
+    """Give each row the aggregates of its ``key``, without gathering a key in one task.
 
-    The totals get a shuffle of their own, which lets adaptive execution split the join of a hot key.
+    The totals get a shuffle of their own, which lets adaptive execution split the join of a hot
+    key.
     """
     return rows.join(rows.groupBy(key).agg(*totals).hint("rebalance"), key)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure ``table`` and mark it for a broadcast if it is within the limit. Else joins shuffle."""
+    """Measure ``table`` and mark it for a broadcast if it is within the limit."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
@@ -99,7 +100,8 @@ def in_groups(rows: DataFrame, key: str) -> DataFrame:
 def most_frequent(counts: DataFrame, item: str, limit: int, per: Column) -> DataFrame:
     """For each of the few values of ``per``, at most ``limit`` rows with the highest ``count``.
 
-    The cut comes from a histogram of the counts, so nothing is sorted. A hash of ``item`` breaks ties.
+    The cut comes from a histogram of the counts, so nothing is sorted. A hash of ``item`` breaks
+    ties.
     """
     exact = F.col("count") + F.pmod(F.xxhash64(item), F.lit(1024)) / 1024
     grade = F.floor(256 * F.log2(exact))

@@ -112,9 +112,9 @@ def judge_urls(
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_share`` and
     ``bad_share_floor``. Without a rule, a page is blocked if the floor exceeds ``max_bad_share``.
 
-    Of two equally long rules, one that blocks wins. A null URL, or one without ``://``, has an empty
-    host and path. A host that ``reputation`` lacks is allowed. Repeated rows and null ids stay, an
-    empty table stays empty, and other columns are ignored.
+    Of two equally long rules, one that blocks wins. A null URL, or one without ``://``, has an
+    empty host and path. A host that ``reputation`` lacks is allowed. Repeated rows and null ids
+    stay, an empty table stays empty, and other columns are ignored.
     """
     url = F.col("url")
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
@@ -144,7 +144,8 @@ def beta_floor(alpha: Column, beta: Column, confidence: float) -> Column:
     var_a, var_b = 1 / (9 * alpha), 1 / (9 * beta)
     mean_a, mean_b = 1 - var_a, 1 - var_b
     room = mean_a**2 - z**2 * var_a
-    odds = alpha / beta * (room / (mean_a * mean_b + z * F.sqrt(var_b * room + mean_b**2 * var_a))) ** 3
+    cube_root = room / (mean_a * mean_b + z * F.sqrt(var_b * room + mean_b**2 * var_a))
+    odds = alpha / beta * cube_root**3
     return F.when(mean_a > z * F.sqrt(var_a), odds / (1 + odds)).otherwise(0.0)
 
 

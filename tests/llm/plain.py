@@ -23,7 +23,8 @@ def grams(items: list, length: int) -> list[tuple]:
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    keyword = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign = keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -81,7 +82,9 @@ def unigram_scores(training: list, texts: list) -> list[tuple[int, int, float]]:
 def without_repeats(texts: list, length: int) -> list[tuple[bytes, list[tuple[int, int]]]]:
     """The remaining bytes and the removed spans of each text."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(own[at : at + length] for own in encoded for at in range(len(own) - length + 1))
+    counts = Counter(
+        own[at : at + length] for own in encoded for at in range(len(own) - length + 1)
+    )
     results = []
     for own in encoded:
         gone = bytearray(len(own))

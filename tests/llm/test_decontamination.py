@@ -49,8 +49,16 @@ def test_the_blocks_find_every_fingerprint_within_the_radius_once(spark, radius,
     ]
     schema = "{} long, size int, {} long"
     met = within_radius(
-        frame(spark, [(n, 9, signed(w)) for n, w in enumerate(windows)], schema.format("n", "fingerprint")),
-        frame(spark, [(n, 9, signed(i)) for n, i in enumerate(items)], schema.format("item", "item_fingerprint")),
+        frame(
+            spark,
+            [(n, 9, signed(w)) for n, w in enumerate(windows)],
+            schema.format("n", "fingerprint"),
+        ),
+        frame(
+            spark,
+            [(n, 9, signed(i)) for n, i in enumerate(items)],
+            schema.format("item", "item_fingerprint"),
+        ),
         Matching(radius=radius, n_blocks=n_blocks),
     )
     assert sorted(met.select("n", "item").collect()) == [
@@ -65,9 +73,14 @@ def test_similarities_are_those_of_the_best_of_all_windows(spark, as_if_huge):
     prose = Prose()
     items = [*ITEMS, "la la la " * 5 + ITEMS[0], f"{ITEMS[1]} {prose.text(10)}"]
     planted = [*items, *(prose.edited(item, len(item) // 120) for item in items)]
-    planted += [ITEMS[3].upper().replace(" ", ",\n"), ITEMS[4][:100], prose.edited(ITEMS[4], 25), ""]
+    planted += [
+        ITEMS[3].upper().replace(" ", ",\n"), ITEMS[4][:100], prose.edited(ITEMS[4], 25), ""
+    ]
     planted += [" ".join(reversed(ITEMS[2].split())), f"{ITEMS[2]} {ITEMS[3]}", "la " * 40]
-    texts = [f"{prose.text(n % 3 * 20)} {text} {prose.text(n % 2 * 20)}" for n, text in enumerate(planted)]
+    texts = [
+        f"{prose.text(n % 3 * 20)} {text} {prose.text(n % 2 * 20)}"
+        for n, text in enumerate(planted)
+    ]
 
     rows = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, items)))
     for row, best in zip(rows, plain.best_window_similarities(texts, items), strict=True):
@@ -85,9 +98,13 @@ def test_odd_rows_all_stay_and_keep_their_columns(spark):
     long = f"{Prose().text(200_000)} {ITEMS[0]}"
     texts, ids = [None, "", long, ITEMS[1], ITEMS[1], "to be"], [0, 1, 2, 3, 3, None]
     docs = with_extra_columns(documents(spark, texts, ids), "similarity id_hash words size place")
-    items = benchmark(spark, [ITEMS[0], *[ITEMS[1]] * 3, None, "", "to be"], [None, 8, 7, 7, 1, 2, 3])
+    items = benchmark(
+        spark, [ITEMS[0], *[ITEMS[1]] * 3, None, "", "to be"], [None, 8, 7, 7, 1, 2, 3]
+    )
     items = with_extra_columns(items, "doc_id item size")
-    assert [(r.contaminated, r.item_ids, r.id_hash) for r in by_id(flag_contaminated(docs, items))] == [
+    assert [
+        (r.contaminated, r.item_ids, r.id_hash) for r in by_id(flag_contaminated(docs, items))
+    ] == [
         (found is not None, found or [], "mine") for found in (None, None, [], [7, 8], [7, 8], None)
     ]
     clean = by_id(docs)[:2] + by_id(docs)[5:]

@@ -113,4 +113,6 @@ def test_without_examples_no_text_with_a_letter_is_rejected(spark):
     nothing = fit_languages(documents(spark, []))
     assert identify_language(documents(spark, []), nothing).collect() == []
     rows = by_id(identify_language(documents(spark, ["word", "7"]), nothing))
-    assert [(r.lang_pred, r.score, r.rejected) for r in rows] == [("und", 0, False), ("und", 0, True)]
+    assert [(r.lang_pred, r.score, r.rejected) for r in rows] == [
+        ("und", 0, False), ("und", 0, True)
+    ]

@@ -16,7 +16,9 @@ SMALL = {"network_words": 40, "lexicon_words": 100, "shard_tokens": 20_000}
 def sentences(prose: Prose, count: int) -> str:
     """Text with a strict word order, and a word from a large vocabulary in every sentence."""
     slots = ["The a one".split(), "cat dog owl".split(), "sees hears likes".split()]
-    return " ".join(" ".join([*map(prose.random.choice, slots), prose.text(1)]) for _ in range(count))
+    return " ".join(
+        " ".join([*map(prose.random.choice, slots), prose.text(1)]) for _ in range(count)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +65,16 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective(network):
         assert np.sum(network.gradient(contexts, tokens) * step) == pytest.approx(rise, rel=1e-3)
 
 
-def test_base_scores_use_the_counts_of_all_words_not_only_the_listed(spark, training, model, as_if_huge):
+def test_base_scores_use_the_counts_of_all_words_not_only_the_listed(
+    spark, training, model, as_if_huge
+):
     texts = [*training[:20], sentences(Prose(1), 200), "THE\tCat\x0bunheard É", "é" * 50]
     rows = by_id(score_texts(documents(spark, texts), model))
     expected = plain.unigram_scores(training, texts)
     assert model.lexicon.hashes.size <= 100 < model.n_distinct
-    assert [(r.n_tokens, r.n_known, pytest.approx(r.base_score, rel=1e-12)) for r in rows] == expected
+    assert [
+        (r.n_tokens, r.n_known, pytest.approx(r.base_score, rel=1e-12)) for r in rows
+    ] == expected
 
 
 def test_the_model_learns_word_order(spark, model):
@@ -84,7 +90,9 @@ def test_all_words_and_the_unknown_one_have_total_probability_one(spark, trainin
     docs = documents(spark, training[:20])
     context_free = fit_language_model(docs, learning_rates=(), **SMALL)
     texts = ["", "unheard", *{word for text in training[:20] for word in plain.lower_words(text)}]
-    end, *words = [10**row.score for row in by_id(score_texts(documents(spark, texts), context_free))]
+    end, *words = [
+        10**row.score for row in by_id(score_texts(documents(spark, texts), context_free))
+    ]
     assert end + sum(words) / end == pytest.approx(1, rel=1e-5)
 
 

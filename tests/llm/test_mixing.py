@@ -81,7 +81,9 @@ def test_tempering_favours_small_sources_up_to_a_bound():
 def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     texts, ids = [None, "", "é" * 200_000, "same", "same", "no id"], [0, 1, 2, 3, 3, None]
     extras = "slot mix_own mix_start chars bucket start turn"
-    mix = in_order(mix_sources(with_extra_columns(documents(spark, texts, ids), extras), max_epochs=1))
+    mix = in_order(
+        mix_sources(with_extra_columns(documents(spark, texts, ids), extras), max_epochs=1)
+    )
     sizes = Counter()
     for piece in mix:
         assert piece.position == sizes.total() and piece.mix_own == piece.start == "mine"

@@ -25,7 +25,9 @@ def numbered(prefix: str, first: int, end: int) -> str:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbéÉ \n\x0b\x00", max_size=40), min_size=1, max_size=6), st.integers(1, 5))
+@given(
+    st.lists(st.text("aAbéÉ \n\x0b\x00", max_size=40), min_size=1, max_size=6), st.integers(1, 5)
+)
 def test_overlaps_are_those_of_the_plain_sets(texts, n_words):
     shared, either = overlaps(list(shingle_sets(pa.array(texts), n_words)))
     sets = [plain.shingle_set(text, n_words) for text in texts]
@@ -95,7 +97,9 @@ def test_odd_rows_get_a_group_and_one_row_of_each_group_stays(spark):
     ]
     survivors = drop_near_duplicates(docs)
     assert survivors.dtypes == docs.dtypes
-    assert [(r.doc_id, r.kept) for r in by_id(survivors)] == [(n, "mine") for n in (0, 1, 2, 3, 5, 6, 8)]
+    assert [(r.doc_id, r.kept) for r in by_id(survivors)] == [
+        (n, "mine") for n in (0, 1, 2, 3, 5, 6, 8)
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

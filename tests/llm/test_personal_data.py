@@ -23,7 +23,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
 
 
 def test_an_address_may_start_where_the_one_before_ends():
-    assert [span[:3] for span in personal_spans("a@b.c_d@e.f")] == [("email", 0, 5), ("email", 5, 11)]
+    assert [span[:3] for span in personal_spans("a@b.c_d@e.f")] == [
+        ("email", 0, 5), ("email", 5, 11)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,9 @@ def assert_as_brute_force(spark, texts: list, length: int, **options) -> None:
     rows = by_id(remove_repeats(documents(spark, texts), length, **options))
     expected = plain.without_repeats(texts, length)
     assert [(row.kept_bytes, row.removed) for row in rows] == expected
-    assert [row.n_removed for row in rows] == [sum(b - a for a, b in spans) for _, spans in expected]
+    assert [row.n_removed for row in rows] == [
+        sum(b - a for a, b in spans) for _, spans in expected
+    ]
 
 
 @settings(deadline=None)
@@ -52,7 +54,9 @@ def test_copies_passages_and_periodic_texts_at_full_length(spark, max_group):
     passage, original, long = prose.text(70), prose.text(300), prose.text(3000)
     texts = [f"{prose.text(2)} {passage} {prose.text(40)}" for _ in range(60)]
     texts += [prose.edited(original, 3) for _ in range(30)] + [original] * 20
-    texts += [long, long[3000:9000], "q" * 400, "r" * 401, "st" * 201, "uvw" * 5000, prose.text(500)]
+    texts += [
+        long, long[3000:9000], "q" * 400, "r" * 401, "st" * 201, "uvw" * 5000, prose.text(500)
+    ]
     assert_as_brute_force(spark, texts, 400, max_group=max_group)
 
 

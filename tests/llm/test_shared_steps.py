@@ -13,7 +13,9 @@ from tests.llm import plain
 from tests.llm.corpora import frame
 
 HASHES = st.one_of(st.integers(0, 2**64 - 1), st.integers(0, 9), st.just(2**64 - 1))
-PIECES = st.sampled_from(["a", "A", "aaaaaaaa", "b", "é", "É", "\x00", " ", "\t", "\x0c", "\x1c", "["])
+PIECES = st.sampled_from(
+    ["a", "A", "aaaaaaaa", "b", "é", "É", "\x00", " ", "\t", "\x0c", "\x1c", "["]
+)
 
 
 @given(st.lists(st.lists(PIECES, max_size=20).map("".join), min_size=1, max_size=8))
@@ -38,14 +40,20 @@ def test_slices_cover_all_texts_and_cut_none():
 
 def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, as_if_huge):
     rows = spark.range(4000).selectExpr("id", "IF(id < 3990, 0, id) AS key", "'mine' AS salt")
-    joined = spread_lookup(rows, frame(spark, [(0, "hot")], "key long, value string"), "key", F.col("id"))
-    per_task = joined.where("value = 'hot' AND salt = 'mine'").groupBy(F.spark_partition_id()).count()
+    joined = spread_lookup(
+        rows, frame(spark, [(0, "hot")], "key long, value string"), "key", F.col("id")
+    )
+    per_task = joined.where("value = 'hot' AND salt = 'mine'").groupBy(
+        F.spark_partition_id()
+    ).count()
     counts = [row["count"] for row in per_task.collect()]
     assert joined.count() == 4000 and sum(counts) == 3990 and max(counts) < 2000
 
 
 def test_the_most_frequent_items_of_each_part_fit_the_limit(spark):
-    counts = spark.range(2000).selectExpr("id", "id % 2 AS part", "IF(id < 20, 1000 - id, 1) AS count")
+    counts = spark.range(2000).selectExpr(
+        "id", "id % 2 AS part", "IF(id < 20, 1000 - id, 1) AS count"
+    )
     kept = most_frequent(counts, "id", 100, per=F.col("part")).collect()
     assert {row.id for row in kept} >= set(range(20))
     assert all(80 <= sum(row.part == part for row in kept) <= 100 for part in (0, 1))

@@ -34,7 +34,9 @@ def no_reputation(spark):
 
 def test_the_longest_rule_that_fits_decides(spark):
     expected = {
-        "http://A.Example.NET/en/Page?x=/y#z": ("a.example.net", "/en/Page", "example.net/en/", "allow"),
+        "http://A.Example.NET/en/Page?x=/y#z": (
+            "a.example.net", "/en/Page", "example.net/en/", "allow"
+        ),
         "http://example.net/english": ("example.net", "/english", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
@@ -68,7 +70,9 @@ def test_hosts_borrow_evidence_from_their_domain(spark, as_if_huge):
     assert all(row.bad_share_floor < row.bad_share for row in rated.values())
     assert rated["new.farm.co.uk"].bad_share > 0.8 and rated["h0.good.test"].bad_share < 0.1
 
-    blocked = {row.host for row in judge_urls(pages, reputation).collect() if row.verdict == "block"}
+    blocked = {
+        row.host for row in judge_urls(pages, reputation).collect() if row.verdict == "block"
+    }
     assert blocked == {"hacked.good.test", *(f"h{n}.farm.co.uk" for n in range(8))}
 
 
@@ -77,7 +81,9 @@ def test_where_hosts_follow_their_domain_a_new_one_is_blocked_unseen(spark):
     hosts |= {f"h{n}.farm.test": (2, 38) for n in range(4)} | {"new.farm.test": (0, 0)}
     pages = crawl(spark, hosts)
     judged = judge_urls(pages, host_reputation(pages, F.col("spam"))).collect()
-    assert {row.host for row in judged if row.verdict == "block"} == {h for h in hosts if "farm" in h}
+    assert {row.host for row in judged if row.verdict == "block"} == {
+        h for h in hosts if "farm" in h
+    }
 
 
 @pytest.mark.parametrize("strength", [3, 40])
@@ -92,7 +98,9 @@ def test_the_strength_of_a_known_prior_is_recovered(spark, strength):
 
 def test_the_floor_is_close_to_the_true_quantile(spark):
     shapes = [(a, b) for a in (0.01, 1.0, 4.0, 900.0) for b in (1.0, 7.0, 900.0)]
-    floors = frame(spark, shapes, "a double, b double").select(beta_floor(F.col("a"), F.col("b"), 0.95))
+    floors = frame(spark, shapes, "a double, b double").select(
+        beta_floor(F.col("a"), F.col("b"), 0.95)
+    )
     drawn = [np.quantile(np.random.default_rng(0).beta(a, b, 2_000_000), 0.05) for a, b in shapes]
     assert [floor for (floor,) in floors.collect()] == pytest.approx(drawn, abs=0.01)
 
@@ -102,7 +110,9 @@ def test_a_page_is_junk_by_its_visible_text(spark):
     hidden = "<script>a = '</p>' $$$ %%% ### &&&</script><!-- *** *** --><style>* {}</style>"
     pages = [f"{hidden}<p>{prose.text(40)}</p>", f"<p>{' &amp; '.join(prose.words(40))}</p>"]
     pages += [None, "", "<script" * 50_000, "<" * 200_000]
-    junk = frame(spark, [(html,) for html in pages], "html string").select(is_junk_page(F.col("html")))
+    junk = frame(spark, [(html,) for html in pages], "html string").select(
+        is_junk_page(F.col("html"))
+    )
     assert [value for (value,) in junk.collect()] == [False, True, None, True, True, True]
 
 
