@@ -45,7 +45,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in reading order, with each source, null too, at its tempered weight."""
+    """Put all documents in reading order, with each source, null too, at its tempered weight."""
     return mix_sources(docs).orderBy("position")
 
 
