@@ -1,96 +1,139 @@
 """Days on which a plant departs from both its own past and its neighbours.
 
-A calm day slows every wind farm of a province and is nothing to report. So a plant is expected at
-the median of its recent running days, moved by as much of its neighbours' change as it usually
-shares. Neighbours are the other plants of the same fuel and location; they enter through their
-group's aggregates, so no pairs of plants are formed.
+A plant is expected at the median of its recent running days, in the very hours that the day has. A
+calm day slows every wind farm of a province and is nothing to report, so as much of the neighbours'
+change as the plant has usually shared is excused. Neighbours are the other plants of the same fuel
+and location; they enter through their group's aggregates, so no pairs of plants are formed.
+
+Every owned day gets a score, and only that day and earlier ones have a part in it.
 """
 
 from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import IS_TIMED
-from fleetgen.operators.profiles import HOUR_BITS
+from fleetgen.frames import apply_per_group
+from fleetgen.functions.calendar import HOURS_PER_DAY
+from fleetgen.models.series import map_series
+from fleetgen.operators.profiles import day_profiles
 from fleetgen.operators.ranking import number_rows
-from fleetgen.operators.rollup import owned_days, plant_days
+from fleetgen.operators.rollup import owned_days
+from fleetgen.schemas import DATE, DOUBLE, LONG, record
 from fleetgen.session import materialize
 
 RECENT_DAYS = 28
-MIN_RECENT_DAYS = 7
 
-# Shorter days say more about the feed than about the plant. The completeness checks cover them.
-MIN_HOURS = 18
+# Until it has run on this many days, a plant is expected at its neighbours' share of rated power.
+SETTLED_DAYS = 7
 
 # A plant's usual error is this quantile of its absolute errors, scaled to a standard deviation.
 _ERROR_QUANTILE = 0.9
 _ERROR_QUANTILE_IN_SIGMAS = NormalDist().inv_cdf((1 + _ERROR_QUANTILE) / 2)
-_LEAST_RELATIVE_ERROR = 0.02
 
-_NEIGHBOURHOOD = ["local_date", "fuel_type", "plant_location"]
-_OVER_PLANT = "OVER (PARTITION BY plant_id)"
-
-
-def _against_own_past(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each day's ``mean_mw``, the ``recent_mw`` before it and the ``change`` in ``scale_mw``."""
-    days = plant_days(readings.where(IS_TIMED), F.expr(f"bit_count({HOUR_BITS}) AS n_hours"))
-    by_day = "PARTITION BY plant_id ORDER BY local_date"
-    recent = f"""collect_list(running_mw) OVER (
-        PARTITION BY plant_id, running_mw IS NULL ORDER BY local_date
-        ROWS BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"""
-    median = f"IF(size(recent) >= {MIN_RECENT_DAYS}, sort_array(recent)[size(recent) div 2], NULL)"
-    return (
-        owned_days(days.where(f"n_hours >= {MIN_HOURS}"), plants, "fuel_type", "plant_location")
-        .selectExpr("*", "double(production_mwh) / n_hours AS mean_mw")
-        .selectExpr("*", "IF(mean_mw > 0, mean_mw, NULL) AS running_mw")
-        .repartition("plant_id")
-        .selectExpr("*", f"{recent} AS recent")
-        .selectExpr("*", f"last({median}) IGNORE NULLS OVER ({by_day}) AS recent_mw")
-        .selectExpr("*", f"median(running_mw) {_OVER_PLANT} AS scale_mw")
-        .where("recent_mw IS NOT NULL")
-        .selectExpr("*", "greatest(-1, least(1, (mean_mw - recent_mw) / scale_mw)) AS change")
-        .select("plant_id", *_NEIGHBOURHOOD, "mean_mw", "recent_mw", "scale_mw", "change")
-    )
+# The usual error of a young plant, and the least one of any plant, as shares of its size.
+_YOUNG_ERROR, _LEAST_ERROR = 0.35, 0.02
+
+# A plant is taken to share all of its neighbours' change until this much evidence says otherwise.
+_SHARING_PRIOR = 0.25
 
+_NEIGHBOURHOOD = ["local_date", "fuel_type", "plant_location"]
 
-def _with_nearby_change(days: DataFrame) -> DataFrame:
-    """The group's mean change leaves out its two extremes, so one fault does not taint the rest."""
+_PAST = record(
+    local_date=DATE, n_hours=LONG, mean_mw=DOUBLE, recent_mw=DOUBLE, scale_mw=DOUBLE, change=DOUBLE
+)
+_SCORES = record(
+    local_date=DATE, mean_mw=DOUBLE, expected_mw=DOUBLE, n_neighbours=LONG, score=DOUBLE
+)
+
+
+def _against_own_past(days: np.ndarray, mwh: np.ndarray, **attributes) -> dict:
+    """Each day's ``mean_mw``, the ``recent_mw`` of its hours and the ``change`` in ``scale_mw``."""
+    hours = pd.DataFrame(mwh)
+    mean_mw = hours.mean(axis=1)
+    typical = hours[mean_mw > 0].rolling(RECENT_DAYS, min_periods=1).median()
+    typical = typical.reindex(hours.index).ffill().shift()
+    typical = typical.mask(typical.isna(), typical.mean(axis=1), axis=0)
+    recent_mw = typical.where(hours.notna()).mean(axis=1)
+    scale_mw = mean_mw.where(mean_mw > 0).expanding().median().shift()
+    return {
+        "local_date": days,
+        "n_hours": hours.count(axis=1),
+        "mean_mw": mean_mw,
+        "recent_mw": recent_mw,
+        "scale_mw": scale_mw,
+        "change": ((mean_mw - recent_mw) / scale_mw).clip(-1, 1),
+    }
+
+
+def _with_neighbours(days: DataFrame) -> DataFrame:
+    """Add the others' ``nearby_load`` and the group's ``nearby_change``.
+
+    The mean change leaves out the group's two extremes, so one fault does not taint the rest.
+    """
+    load = "IF(capacity_mw > 0, greatest(0, least(1, mean_mw / capacity_mw)), NULL)"
     groups = days.groupBy(*_NEIGHBOURHOOD).agg(
         F.expr("count(*) - 1 AS n_neighbours"),
-        F.expr("sum(change) AS sum"),
+        F.expr("count(change) AS n_changes"),
+        F.expr("sum(change) AS changes"),
         F.expr("min(change) + max(change) AS extremes"),
+        F.expr(f"count({load}) AS n_loads"),
+        F.expr(f"sum({load}) AS loads"),
     )
-    nearby_change = """CASE n_neighbours
-        WHEN 0 THEN 0
-        WHEN 1 THEN sum - change
-        ELSE (sum - extremes) / (n_neighbours - 1)
-    END"""
-    placed = days.join(groups, _NEIGHBOURHOOD, "left").fillna(0, "n_neighbours")
-    return placed.selectExpr(*days.columns, "n_neighbours", f"{nearby_change} AS nearby")
+    return days.join(groups, _NEIGHBOURHOOD, "left").selectExpr(
+        "plant_id",
+        *_PAST.names,
+        "IF(capacity_mw > 0, double(capacity_mw), NULL) AS rated_mw",
+        "zeroifnull(n_neighbours) AS n_neighbours",
+        "zeroifnull(IF(n_changes > 2, (changes - extremes) / (n_changes - 2), changes - change))"
+        " AS nearby_change",
+        f"try_divide(loads - {load}, n_loads - 1) AS nearby_load",
+    )
+
+
+def _score_plant(table: pa.Table) -> dict:
+    days = table.sort_by("local_date").to_pandas()
+    is_running = days.mean_mw > 0
+    is_settled = is_running.cumsum() - is_running >= SETTLED_DAYS
+
+    def evidence(values: pd.Series) -> pd.Series:
+        products = (values * days.nearby_change).where(days.change.notna(), 0)
+        return _SHARING_PRIOR + products.cumsum().shift(fill_value=0)
+
+    def usual_before(errors: pd.Series) -> pd.Series:
+        quantiles = errors.abs().expanding().quantile(_ERROR_QUANTILE)
+        return quantiles.shift() / _ERROR_QUANTILE_IN_SIGMAS
+
+    shared = (evidence(days.change) / evidence(days.nearby_change)).clip(0, 1)
+    excused = shared * days.nearby_change * days.scale_mw
+    shift = (days.mean_mw - days.recent_mw).clip(excused.clip(upper=0), excused.clip(lower=0))
+    by_past = days.recent_mw + shift
+    errors = days.mean_mw - by_past
+    when_it_stopped = usual_before(errors).where(is_running.shift(fill_value=False)).ffill()
+    usual = usual_before(errors.where(is_running)).where(is_running, when_it_stopped)
+
+    by_neighbours = (days.rated_mw * days.nearby_load).fillna(by_past).fillna(days.rated_mw / 2)
+    expected = by_past.where(is_settled, by_neighbours.fillna(days.mean_mw))
+    young_usual = _YOUNG_ERROR * days.rated_mw.fillna(days.scale_mw)
+    usual = np.fmax(usual, _LEAST_ERROR * days.scale_mw).where(is_settled, young_usual)
+    score = (days.mean_mw - expected) / usual * np.sqrt(days.n_hours / HOURS_PER_DAY)
+    return {**days, "expected_mw": expected, "score": score.fillna(0)}
 
 
 def score_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each plant-day with a past, its ``expected_mw`` and a signed ``score`` in usual errors.
+    """Each owned plant-day with its ``expected_mw`` and a signed ``score`` in usual errors.
 
-    A running day is measured by the errors of running days. A standstill is measured by those of
-    all days, so it only stands out for a plant that seldom stands still.
+    A running day is measured by the errors of earlier running days. A standstill is measured by
+    those of all days before it began, so it only stands out for a plant that seldom stands still.
+    The mean of fewer hours is allowed a larger error. An unrated plant scores 0 until it has run.
     """
-    slope = f"try_divide(sum(change * nearby) {_OVER_PLANT}, sum(nearby * nearby) {_OVER_PLANT})"
-    when_running, overall = (
-        f"percentile(abs({errors}), {_ERROR_QUANTILE}) {_OVER_PLANT}"
-        for errors in ("IF(mean_mw > 0, error, NULL)", "error")
-    )
-    usual_error = f"IF(mean_mw > 0, {when_running}, {overall}) / {_ERROR_QUANTILE_IN_SIGMAS}"
-    return (
-        _with_nearby_change(materialize(_against_own_past(readings, plants)))
-        .selectExpr("*", f"least(1, greatest(0, {slope})) AS shared")
-        .selectExpr("*", "recent_mw + shared * nearby * scale_mw AS expected_mw")
-        .selectExpr("*", "mean_mw - expected_mw AS error")
-        .selectExpr("*", f"greatest({usual_error}, scale_mw * {_LEAST_RELATIVE_ERROR}) AS usual")
-        .selectExpr("*", "error / usual AS score")
-        .select("plant_id", "local_date", "mean_mw", "expected_mw", "n_neighbours", "score")
-    )
+    attributes = "fuel_type", "plant_location", "capacity_mw"
+    profiles = owned_days(day_profiles(readings), plants, *attributes)
+    days = materialize(map_series(profiles, _against_own_past, _PAST))
+    return apply_per_group(_with_neighbours(days), ["plant_id"], _score_plant, _SCORES)
 
 
 def anomalous_days(readings: DataFrame, plants: DataFrame, min_score: float = 4.0) -> DataFrame:

@@ -7,7 +7,7 @@ model is the blend with the least absolute error for each fuel and hour over the
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 from itertools import product
 
@@ -25,7 +25,6 @@ from fleetgen.schemas import DATE, DOUBLE, INT, record
 
 RECENT_DAYS = 14
 CLOSING_HOURS = 3
-WARM_UP = timedelta(days=90)
 
 # All ways to share a weight of 1 among the three views, in fifths.
 _BLENDS = np.array([weights for weights in product(range(6), repeat=3) if sum(weights) == 5]) / 5
@@ -101,8 +100,10 @@ def fit_blends(readings: DataFrame, plants: DataFrame, before: date) -> Blends:
 def forecast_hours(
     readings: DataFrame, plants: DataFrame, blends: Blends, first_day: date
 ) -> DataFrame:
-    """Each registered plant's hours from ``first_day`` on: actual, day before and forecast."""
-    recent = day_profiles(readings.where(F.col("local_date") >= first_day - WARM_UP))
+    """Each registered plant's hours from ``first_day`` on: actual, day before and forecast.
+
+    A plant's recent days are the last that it reported, however long ago that was.
+    """
+    profiles = registered(day_profiles(readings), plants, "fuel_type")
     forecast = partial(_forecast, blends=blends, first_day=first_day)
-    hours = map_series(registered(recent, plants, "fuel_type"), forecast, _FORECASTS)
-    return hours.drop("fuel_type")
+    return map_series(profiles, forecast, _FORECASTS).drop("fuel_type")

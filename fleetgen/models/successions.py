@@ -1,9 +1,9 @@
 """Which new id carries on from an id that vanished.
 
-When the market gives a plant a new id, the old one stops, the new one starts within days, and the
-output stays alike in size and shape. Recorded changes teach how many days and how alike. Ids are
-then matched on a grid of handover day and size band, so only plausible successors ever meet, and
-each task keeps just the best match per vanished id.
+When the market gives a plant a new id, the old one stops, the new one starts after a usual gap, and
+the output stays alike in size and shape. Recorded changes teach how long the gap is and how alike.
+An id's end or beginning is then a point whose coordinates are its day, size and shape, each in
+learned spreads, and the successor is the nearest beginning.
 """
 
 import math
@@ -20,44 +20,41 @@ from fleetgen.session import materialize
 EDGE_DAYS = 14
 TILE_SIZE = 256
 
-# A successor may differ by this many learned spreads, in size alone and over all features.
+# A successor may differ by this many spreads: in timing, in size, and over all coordinates.
 MAX_SPREADS = 4
 
-# Bounds on the learned handover gap, in days.
-LEAST_GAP, GREATEST_GAP = 3, 31
+# A successor may always start this many days before or after the usual gap.
+LEAST_LEEWAY = 3
+
+# The search grid is made finer until it pairs a vanished id with about this many new ones.
+PAIRS_PER_ID = 1000
 
 # Spreads assumed before any change is seen. They count as one example.
 _PRIOR_SPREADS = {"log_size": 0.3, **dict.fromkeys(SHAPE_FEATURES, 0.15)}
 
-_GAP_DAYS = "datediff(first_date, last_date)"
+# What a feature is taken to be for an id that never reported the hours behind it.
+_UNKNOWN = {"night": "1", "midday": "1", "evening": "1", "roughness": "median(swing)"}
+
+# No example counts as further off than this many times the median, so a wrong record is harmless.
+_OUTLIER_FACTOR = 5
+
+_N_COORDINATES = 1 + len(_PRIOR_SPREADS)
+_WIDEST_RADIUS, _NARROWEST_RADIUS = MAX_SPREADS * math.sqrt(_N_COORDINATES), 0.01
 
 
 @dataclass(frozen=True)
 class Handover:
-    """What a change of id looks like: its longest gap and each feature's spread across it."""
+    """What a change of id looks like: its usual gap, the leeway, and each feature's spread."""
 
-    max_gap_days: int
+    gap_days: float
+    leeway_days: float
     spreads: dict[str, float]
 
-    @property
-    def distance(self) -> str:
-        """SQL for the root mean square difference in spreads. An unknown feature counts as one."""
-        off_seamless = f"({_GAP_DAYS} - 1) * {MAX_SPREADS} / {self.max_gap_days}"
-        features = [f"nvl({_difference(f)} / {spread}, 1)" for f, spread in self.spreads.items()]
-        squares = [f"pow({deviation}, 2)" for deviation in (off_seamless, *features)]
-        return f"sqrt(({' + '.join(squares)}) / {len(squares)})"
-
-
-def _difference(feature: str) -> str:
-    return f"(opening.{feature} - closing.{feature})"
-
-
-def _endings(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("plant_id AS old_plant_id", "last_date", "closing")
-
-
-def _beginnings(spans: DataFrame) -> DataFrame:
-    return spans.selectExpr("plant_id AS new_plant_id", "first_date", "opening")
+    def point(self, day: str, features: str) -> Column:
+        """The coordinates of a day number with a struct of features, timing and size first."""
+        timing = F.expr(f"double({day})") * (MAX_SPREADS / (self.leeway_days + 0.25))
+        others = (F.col(features)[name] / spread for name, spread in self.spreads.items())
+        return F.array(timing, *others)
 
 
 def lifespans(readings: DataFrame) -> DataFrame:
@@ -70,7 +67,10 @@ def lifespans(readings: DataFrame) -> DataFrame:
     )
 
     def medians(is_edge: str) -> Column:
-        each = (f"median({f}) FILTER (WHERE {is_edge}) AS {f}" for f in _PRIOR_SPREADS)
+        each = (
+            f"nvl(median({f}) FILTER (WHERE {is_edge}), {_UNKNOWN.get(f, 'NULL')}) AS {f}"
+            for f in _PRIOR_SPREADS
+        )
         return F.expr(f"struct({', '.join(each)})")
 
     return days.groupBy("plant_id").agg(
@@ -81,55 +81,89 @@ def lifespans(readings: DataFrame) -> DataFrame:
     )
 
 
-def learn_handover(spans: DataFrame, id_changes: DataFrame) -> Handover:
-    """Measure the recorded changes whose old and new id both have readings."""
+def _endings(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr("plant_id AS old_plant_id", "last_date", "closing")
 
-    def spread(feature: str, prior: float) -> str:
-        square = f"pow({_difference(feature)}, 2)"
-        return f"sqrt((zeroifnull(sum({square})) + {prior**2}) / (count({square}) + 1))"
 
-    usual_gap, *spreads = (
+def _beginnings(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr("plant_id AS new_plant_id", "first_date", "opening")
+
+
+def learn_handover(spans: DataFrame, id_changes: DataFrame) -> Handover:
+    """Measure every recorded change whose old and new id both have readings, however far apart."""
+    examples = (
         id_changes.join(_endings(spans), "old_plant_id")
         .join(_beginnings(spans), "new_plant_id")
-        .where(f"abs({_GAP_DAYS}) <= {GREATEST_GAP}")
         .selectExpr(
-            f"percentile(abs({_GAP_DAYS}), 0.99)",
-            *(spread(feature, prior) for feature, prior in _PRIOR_SPREADS.items()),
+            "datediff(first_date, last_date) AS gap",
+            *(
+                f"abs(opening.{feature} - closing.{feature}) AS {feature}"
+                for feature in _PRIOR_SPREADS
+            ),
         )
-        .collect()[0]
     )
-    max_gap_days = max(LEAST_GAP, math.ceil(usual_gap or 0))
-    return Handover(max_gap_days, dict(zip(_PRIOR_SPREADS, spreads, strict=True)))
+    (gap_days,) = examples.selectExpr("nvl(median(gap), 1)").first()
+    deviations = examples.withColumn("gap", F.abs(F.col("gap") - gap_days))
+    medians = deviations.selectExpr(
+        *(f"nvl(median({c}), 0) AS {c}" for c in examples.columns)
+    ).first()
+
+    def capped(name: str) -> str:
+        return f"nvl2({name}, least({name}, {_OUTLIER_FACTOR * medians[name]}D), NULL)"
+
+    def spread(feature: str, prior: float) -> str:
+        squares = f"zeroifnull(sum(pow({capped(feature)}, 2)))"
+        return f"sqrt(({squares} + {prior**2}) / (count({feature}) + 1))"
 
+    leeway_days, *spreads = deviations.selectExpr(
+        f"greatest(max({capped('gap')}), {LEAST_LEEWAY})",
+        *(spread(feature, prior) for feature, prior in _PRIOR_SPREADS.items()),
+    ).first()
+    return Handover(gap_days, leeway_days, dict(zip(_PRIOR_SPREADS, spreads, strict=True)))
 
-def _candidates(spans: DataFrame, handover: Handover) -> DataFrame:
-    """Every vanished id with the new ids of a nearby start date and a neighbouring size band.
 
-    New ids that begin exactly alike cannot be told apart, so the least stands for all of them.
+def nearest_beginnings(
+    vanished: DataFrame, appeared: DataFrame, max_pairs: int, radius: float = _WIDEST_RADIUS
+) -> DataFrame:
+    """For each ``old_plant_id`` at its ``end``, the ``new_plant_id`` with the nearest ``start``.
+
+    The search is exact. In a grid of cells twice as wide as the radius, all that lies within the
+    radius of a point is in two cells per coordinate. If that would form over ``max_pairs`` pairs, a
+    search of half the radius first settles most ids, so the cells multiply as the fleet grows.
     """
-    history = single_row(spans.selectExpr("min(first_date) AS first", "max(last_date) AS last"))
-    reach, band_width = handover.max_gap_days, MAX_SPREADS * handover.spreads["log_size"]
-    appeared = (
-        _beginnings(spans.where(F.col("first_date") > history["first"]))
-        .groupBy("first_date", "opening")
-        .agg(F.min("new_plant_id").alias("new_plant_id"), F.count("*").alias("n_alike"))
-        .selectExpr("*", "first_date AS day", f"floor(opening.log_size / {band_width}) AS band")
-    )
-    vanished = (
-        _endings(spans.where(F.col("last_date") < history["last"]))
-        .selectExpr("*", f"floor(closing.log_size / {band_width}) AS own_band")
-        .selectExpr("*", "explode(sequence(own_band - 1, own_band + 1)) AS band")
-        .selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS gap")
-        .selectExpr("*", "date_add(last_date, gap) AS day")
+    reaches = [min(radius, MAX_SPREADS)] * 2 + [radius] * (_N_COORDINATES - 2)
+    cell = [f"cell_{n}" for n in range(_N_COORDINATES)]
+    starts = appeared.withColumns(
+        {cell[n]: F.floor(F.col("start")[n] / (2 * reach)) for n, reach in enumerate(reaches)}
     )
-    cell = ["day", "band"]
-    n_vanished = vanished.groupBy(*cell).agg(F.count("*").alias("n_left"))
-    n_appeared = appeared.groupBy(*cell).agg(F.count("*").alias("n_right"))
-    sizes = materialize(n_vanished.join(n_appeared, cell))
-    sides = vanished.join(sizes, cell), appeared.join(sizes, cell)
-    pairs = tiled_join(*sides, cell, "old_plant_id", "new_plant_id", TILE_SIZE)
-    is_alike_in_size = f"abs({_difference('log_size')}) <= {band_width}"
-    return pairs.where(f"old_plant_id != new_plant_id AND {is_alike_in_size}")
+
+    def on_grid(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+        for n, reach in enumerate(reaches):
+            first = F.floor(F.col("end")[n] / (2 * reach) - 0.5)
+            ends = ends.withColumn(cell[n], F.explode(F.array(first, first + 1)))
+        n_ends = ends.groupBy(*cell).agg(F.count("*").alias("n_left"))
+        n_starts = starts.groupBy(*cell).agg(F.count("*").alias("n_right"))
+        return ends, materialize(n_ends.join(n_starts, cell))
+
+    def search(ends: DataFrame, sizes: DataFrame) -> DataFrame:
+        sides = ends.join(sizes, cell), starts.join(sizes, cell)
+        offsets = [f"abs(start[{n}] - `end`[{n}])" for n in range(_N_COORDINATES)]
+        length = f"sqrt({' + '.join(f'pow({offset}, 2)' for offset in offsets)})"
+        return materialize(
+            tiled_join(*sides, cell, "old_plant_id", "new_plant_id", TILE_SIZE)
+            .where(f"old_plant_id != new_plant_id AND {length} <= {radius}")
+            .where(f"greatest({offsets[0]}, {offsets[1]}) <= {MAX_SPREADS}")
+            .groupBy("old_plant_id")
+            .agg(F.expr(f"min(struct({length} AS length, new_plant_id)) AS nearest"))
+            .select("old_plant_id", "nearest.*")
+        )
+
+    ends, sizes = on_grid(vanished)
+    (n_pairs,) = sizes.selectExpr("zeroifnull(sum(n_left * n_right))").first()
+    if n_pairs <= max_pairs or radius <= _NARROWEST_RADIUS:
+        return search(ends, sizes)
+    settled = nearest_beginnings(vanished, appeared, max_pairs, radius / 2)
+    return settled.union(search(*on_grid(vanished.join(settled, "old_plant_id", "left_anti"))))
 
 
 def suggest_successions(readings: DataFrame, plants: DataFrame, id_changes: DataFrame) -> DataFrame:
@@ -138,24 +172,42 @@ def suggest_successions(readings: DataFrame, plants: DataFrame, id_changes: Data
     ``distance`` is about 1 for a true change. Where a change is on record, ``verdict`` is
     ``confirms`` or ``contradicts``. Otherwise it is ``proposes``, or ``outmatched`` if the new id
     continues another vanished id better, as happens beside a plant that simply closed.
+
+    ``n_alike`` new ids begin exactly alike and cannot be told apart. The one on record stands for
+    them, or else the least.
     """
     spans = materialize(lifespans(readings))
     handover = learn_handover(spans, id_changes)
-    match = f"struct(distance, new_plant_id, first_date, exp({_difference('log_size')}) AS ratio)"
-    best = materialize(
-        _candidates(spans, handover)
-        .selectExpr("*", f"{handover.distance} AS distance")
-        .where(f"distance <= {MAX_SPREADS}")
-        .groupBy("old_plant_id", "last_date")
-        .agg(F.expr(f"min({match}) AS best"), F.expr("sum(n_alike) AS n_candidates"))
-        .select("old_plant_id", "last_date", "n_candidates", "best.*")
+    history = single_row(spans.selectExpr("min(first_date) AS first", "max(last_date) AS last"))
+    producers = spans.where("opening.log_size IS NOT NULL")
+    vanished = _endings(producers.where(F.col("last_date") < history["last"])).withColumn(
+        "end", handover.point(f"unix_date(last_date) + {handover.gap_days}", "closing")
+    )
+    appeared = materialize(
+        _beginnings(producers.where(F.col("first_date") > history["first"]))
+        .groupBy("first_date", "opening")
+        .agg(F.min("new_plant_id").alias("new_plant_id"), F.count("*").alias("n_alike"))
+        .withColumn("start", handover.point("unix_date(first_date)", "opening"))
+    )
+    best = nearest_beginnings(
+        vanished.select("old_plant_id", "end"),
+        appeared.select("new_plant_id", "start"),
+        PAIRS_PER_ID * vanished.count(),
+    )
+    closest = best.groupBy("new_plant_id").agg(F.min("length").alias("least_length"))
+    on_record = id_changes.join(_beginnings(spans), "new_plant_id", "left").selectExpr(
+        "old_plant_id",
+        "new_plant_id AS recorded_id",
+        "struct(first_date, opening) AS recorded_start",
     )
-    closest = best.groupBy("new_plant_id").agg(F.min("distance").alias("least_distance"))
-    on_record = id_changes.selectExpr("old_plant_id", "new_plant_id AS recorded_id")
+    is_confirmed = "recorded_start = struct(first_date, opening)"
     names = plants.selectExpr("plant_id AS new_plant_id", "plant_name AS new_plant_name")
     return (
         best.join(closest, "new_plant_id")
+        .join(appeared, "new_plant_id")
+        .join(vanished, "old_plant_id")
         .join(on_record, "old_plant_id", "left")
+        .withColumn("new_plant_id", F.expr(f"IF({is_confirmed}, recorded_id, new_plant_id)"))
         .join(names, "new_plant_id", "left")
         .selectExpr(
             "old_plant_id",
@@ -163,13 +215,13 @@ def suggest_successions(readings: DataFrame, plants: DataFrame, id_changes: Data
             "new_plant_name",
             "last_date",
             "first_date",
-            "ratio AS size_ratio",
-            "distance",
-            "n_candidates",
+            "exp(opening.log_size - closing.log_size) AS size_ratio",
+            f"length / sqrt({_N_COORDINATES}) AS distance",
+            "n_alike",
             """CASE
                 WHEN recorded_id = new_plant_id THEN 'confirms'
                 WHEN recorded_id IS NOT NULL THEN 'contradicts'
-                WHEN distance > least_distance THEN 'outmatched'
+                WHEN length > least_length THEN 'outmatched'
                 ELSE 'proposes'
             END AS verdict""",
         )

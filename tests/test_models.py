@@ -5,14 +5,15 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql.types import ArrayType
 
 from fleetgen.frames import with_doubles
 from fleetgen.models import anomalies, capacity, clusters, day_ahead, fuel, imputation, trend
 from fleetgen.models.monthly_forecast import backtest
-from fleetgen.models.successions import suggest_successions
+from fleetgen.models.successions import nearest_beginnings, suggest_successions
 from fleetgen.operators.rollup import plant_months
 from fleetgen.operators.years import Years
-from fleetgen.schemas import PLANT_ID_CHANGES, PLANTS, READINGS
+from fleetgen.schemas import DOUBLE, LONG, PLANT_ID_CHANGES, PLANTS, READINGS, record
 from tests.comparison import total_error
 from tests.rows import days_from, frame, hourly, registry, rows_of
 
@@ -109,6 +110,13 @@ def test_day_ahead_beats_yesterday_without_seeing_the_day(rows, plants):
     assert altered.forecast_mwh[: 12 * 24].equals(plain.forecast_mwh[: 12 * 24])
 
 
+def test_a_plant_back_after_months_is_forecast_from_its_own_past():
+    readings = hourly(1, "2021-04-01", [50] * 24 * 61) + hourly(1, "2021-10-01", [45] * 24)
+    inputs = frame(READINGS, readings), frame(PLANTS, registry(1))
+    forecasts = day_ahead.forecast_hours(*inputs, {}, date(2021, 10, 1))
+    assert rows_of(forecasts, "forecast_mwh") == [(50,)] * 24
+
+
 def test_imputation_fills_gaps_without_seeing_hidden_hours(rows, plants):
     def is_hidden(day: str, hour: int, _) -> bool:
         return (int(day[-2:]) + hour) % 20 == 0
@@ -184,6 +192,59 @@ def test_a_standstill_is_anomalous_only_for_a_plant_that_seldom_stands():
     assert rows_of(ranked, "plant_id", "local_date") == outage
 
 
+def test_a_spike_is_ranked_on_a_short_day_and_on_a_young_plant_but_a_short_day_alone_is_not():
+    rows = [row for i in range(4) for row in output(i, "Solar", 10)]
+    spikes = [(0, "2024-01-20"), (1, "2024-01-04"), (2, "2024-01-01")]
+    rows = changed(rows, lambda day, _, i: (i, day) in spikes, 30_000)
+    hours_kept = {"2024-01-20": range(17), "2024-01-22": range(5), "2024-01-24": [12]}
+    rows = [row for row in rows if row[1] in hours_kept.get(row[0], HOURS)]
+    plants = frame(PLANTS, [(i, f"Plant {i}", "Solar", 10, "South") for i in range(4)])
+    ranked = anomalies.anomalous_days(frame(READINGS, rows), plants)
+    assert rows_of(ranked, "plant_id", "local_date") == spikes
+
+
+def test_every_day_is_scored_and_later_days_move_no_score(rows, plants):
+    def scores(rows: list[tuple]) -> dict:
+        scored = anomalies.score_days(frame(READINGS, rows), frame(PLANTS, plants))
+        return {row[:2]: row[2] for row in rows_of(scored, "plant_id", "local_date", "score")}
+
+    early = scores([row for row in rows if row[0] <= "2024-01-20"])
+    later = scores(changed(rows, lambda day, *_: day > "2024-01-20", 500))
+    assert len(early) == 12 * 20 and len(later) == 12 * 30 and np.isfinite([*later.values()]).all()
+    assert {day: later[day] for day in early} == pytest.approx(early)
+
+
+def test_a_long_handover_is_learned_and_a_mirrored_twin_contradicts_no_record():
+    sizes = dict(enumerate([5, 15, 45, 135, 400, 1200], start=1))
+    rows = [row for i, mw in sizes.items() for row in output(i, "Solar", mw)]
+    rows += [row for i, mw in sizes.items() for row in output(20 + i, "Solar", mw, "2024-03-10")]
+    rows += [(day, hour, 11, mwh) for day, hour, i, mwh in rows if i == 21]
+    rows += output(7, "Geothermal", 9000, "2022-01-01")
+    recorded = frame(PLANT_ID_CHANGES, [*((i, 20 + i) for i in range(1, 6)), (7, 26)])
+    suggestions = suggest_successions(frame(READINGS, rows), frame(PLANTS), recorded)
+    assert rows_of(suggestions, "old_plant_id", "new_plant_id", "n_alike", "verdict") == [
+        (1, 21, 2, "confirms"),
+        *((i, 20 + i, 1, "confirms") for i in range(2, 6)),
+        (6, 26, 1, "proposes"),
+    ]
+
+
+def test_finer_grids_find_the_same_nearest_beginning_as_all_pairs():
+    chance = np.random.default_rng(0)
+    ends, starts = chance.normal(size=(2, 120, 7)) * chance.choice([0.5, 5], (2, 120, 1))
+    offsets = np.abs(ends[:, None] - starts)
+    lengths = np.where(offsets[..., :2].max(axis=2) <= 4, np.linalg.norm(offsets, axis=2), np.inf)
+    expected = [
+        (n, 1000 + own.argmin()) for n, own in enumerate(lengths) if own.min() <= 4 * 7**0.5
+    ]
+    nearest = nearest_beginnings(
+        frame(record(old_plant_id=LONG, end=ArrayType(DOUBLE)), enumerate(ends)),
+        frame(record(new_plant_id=LONG, start=ArrayType(DOUBLE)), enumerate(starts, start=1000)),
+        max_pairs=4000,
+    )
+    assert rows_of(nearest, "old_plant_id", "new_plant_id") == expected and len(expected) < 120
+
+
 def test_a_successor_starts_in_time_and_matches_in_size_and_shape():
     before = [(1, "Solar", 10), (2, "Natural Gas", 10), (3, "Solar", 90), (4, "Geothermal", 500)]
     after = [(11, "Solar", 10), (12, "Natural Gas", 10), (13, "Solar", 90)]
