@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from fleetgen.frames import spread_over_all_tasks
+from fleetgen.frames import TableFunction, apply_per_group, spread_over_all_tasks
+from fleetgen.session import materialize
 
 # The session setting that holds the size, in bytes, up to which a lookup table is broadcast.
 BROADCAST_LIMIT_SETTING = "spark.fleetgen.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-SALT_BUCKETS = 64
+SALTS_PER_TASK = 8
 FILTER_WORDS = 2**21
 
 _ROW_OVERHEAD_BYTES = 32
@@ -38,16 +39,28 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with hot keys, batch or stream, to a smaller ``lookup`` of unknown size.
+    """An inner or left join of ``rows`` with hot keys to a smaller ``lookup`` of unknown size.
 
     The lookup is measured first. Within the limit it is broadcast and the rows are not shuffled.
-    Beyond it, each key is salted by input partition, which spreads even identical rows.
-    ``how`` is an inner join or any left join.
+    Beyond it, the keys are counted, and only those with more than a task's share of the rows are
+    salted. There are fewer of those than tasks, so the lookup hardly grows.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {SALT_BUCKETS} AS salt")
-    salted_lookup = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS salt")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.groupBy(*keys).count())
+    shares = F.col("count") * n_tasks / counts.selectExpr("sum(count)").scalar()
+    hot = counts.where(shares > 1).select(F.struct(*keys).alias("hot_key"), shares.alias("shares"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("hot_key"), "left")
+        sized = marked.selectExpr("*", f"nvl(ceil(shares * {SALTS_PER_TASK}), 1) AS n_salts")
+        return sized.selectExpr(*side.columns, f"{salt} AS salt")
+
+    salted_rows = salted(
+        rows, f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), n_salts)"
+    )
+    salted_lookup = salted(lookup, "explode(sequence(0, n_salts - 1))")
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
@@ -99,3 +112,27 @@ def tiled_join(
     left_tiles = deal(left, left_id, "left", "right")
     right_tiles = deal(right, right_id, "right", "left")
     return left_tiles.join(right_tiles.hint("merge"), tile_keys).drop("left_tile", "right_tile")
+
+
+def tile_pairs(
+    rows: DataFrame,
+    key: str,
+    member: str,
+    tile_size: int,
+    function: TableFunction,
+    schema: StructType,
+) -> DataFrame:
+    """Run ``function`` on every two tiles of each ``key``, for matrix work on all of its pairs.
+
+    Rows carry ``n_members``, their key's number of rows, and are dealt into tiles of about
+    ``tile_size``. The function gets each row's own ``tile`` with the ``low_tile`` and ``high_tile``
+    that are meeting. Those are the same where a tile meets itself.
+    """
+    meeting = [key, "low_tile", "high_tile"]
+    copies = (
+        rows.selectExpr("*", f"ceil(n_members / {tile_size}) AS n_tiles")
+        .selectExpr("*", f"pmod(hash({member}), n_tiles) AS tile")
+        .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
+        .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
+    )
+    return apply_per_group(spread_over_all_tasks(copies, meeting), meeting, function, schema)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_DATED, MONTH_START, period_of
-from fleetgen.functions.energy import sum_readings
-from fleetgen.operators.joins import fits_broadcast, lookup_join
+from fleetgen.functions.energy import READING_WH, sum_readings
+from fleetgen.operators.joins import fits_broadcast
 from fleetgen.schemas import MONTHLY_MWH
 
 PLANT_ATTRIBUTES = ("plant_name", "fuel_type", "capacity_mw", "plant_location")
@@ -30,11 +30,21 @@ def owned_days(days: DataFrame, plants: DataFrame, *attributes: str) -> DataFram
     return registered(days, plants, "owned_to", *attributes).where(IS_OWNED).drop("owned_to")
 
 
-def owned_readings(readings: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
-    """The same cut on single dated readings, for figures that cannot start from plant-days."""
+def owned_values(readings: DataFrame, plants: DataFrame, *attributes: str) -> DataFrame:
+    """The same cut on single dated readings, as their ``local_date``, ``wh`` and ``attributes``.
+
+    If the registry is too large to broadcast, each task packs its values into one row per plant and
+    day, and those rows are joined.
+    """
     registry = plants.select("plant_id", "owned_to", *attributes)
-    labelled = lookup_join(readings.where(IS_DATED), registry, ["plant_id"])
-    return labelled.where(IS_OWNED).drop("owned_to")
+    values = readings.where(IS_DATED).selectExpr(*PLANT_DAY, f"{READING_WH} AS wh")
+    if fits_broadcast(registry):
+        owned = values.join(F.broadcast(registry), "plant_id").where(IS_OWNED)
+    else:
+        packs = values.groupBy(*PLANT_DAY, F.spark_partition_id())
+        days = packs.agg(F.collect_list("wh").alias("wh"))
+        owned = owned_days(days, registry, *attributes).withColumn("wh", F.explode("wh"))
+    return owned.select("local_date", "wh", *attributes)
 
 
 def count_and_sum() -> tuple[Column, Column]:

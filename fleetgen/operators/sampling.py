@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_DATED
-from fleetgen.operators.joins import lookup_join
+from fleetgen.operators.joins import fits_broadcast
 from fleetgen.schemas import READINGS
 from fleetgen.session import materialize
 
-# The chance that a stratum's shortlist holds fewer rows than are to be drawn.
+# The chance that a stratum's shortlist holds fewer rows than are to be drawn, which fails the job.
 _SHORTFALL_RISK = 1e-25
 
 
@@ -36,17 +36,30 @@ def stratified_sample(
     """Draw ``n_draws`` readings from each id's year, uniformly and without replacement.
 
     Each row's lot, from 0 to 1, is a hash of its content and its ``row_identity``. So repeats are
-    drawn independently, and a rerun or a retried task draws the same. The lowest lots win. A
-    stratum's size tells how low those will be, and only a shortlist of low lots is shuffled.
+    drawn independently, and a rerun or a retried task draws the same. The lowest lots win, and a
+    task passes on only its own lowest of each stratum. If the strata's sizes fit a broadcast, they
+    tell how low the winners will be, and tasks sort just a shortlist.
     """
     stratum = ["plant_id", "year"]
     dated = readings.where(IS_DATED).withColumn("year", F.year("local_date"))
-    lot = F.xxhash64(F.lit(seed), row_identity, *READINGS.names) / 2.0**64 + 0.5
     sizes = materialize(dated.groupBy(*stratum).agg(F.count("*").alias("n_stratum")))
-    return (
-        lookup_join(dated.withColumn("lot", lot), sizes, stratum)
-        .where(f"lot * n_stratum <= {_shortlist_size(n_draws)}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY plant_id, year ORDER BY lot) AS draw_no")
+    lot = F.xxhash64(F.lit(seed), row_identity, *READINGS.names) / 2.0**64 + 0.5
+    entrants = dated.withColumn("lot", lot)
+    if fits_broadcast(sizes):
+        sized = entrants.join(F.broadcast(sizes), stratum)
+        entrants = sized.where(f"lot * n_stratum <= {_shortlist_size(n_draws)}").drop("n_stratum")
+    per_stratum = "PARTITION BY plant_id, year"
+    winners = (
+        entrants.selectExpr("*", f"row_number() OVER ({per_stratum} ORDER BY lot) AS draw_no")
         .where(f"draw_no <= {n_draws}")
-        .select(*stratum, "draw_no", "n_stratum", "local_date", "local_hour", "production_mwh")
+        .selectExpr("*", f"count(*) OVER ({per_stratum}) AS n_drawn")
+    )
+    shortfall = "raise_error('A stratum came up short; draw again with another seed.')"
+    return sizes.join(winners, stratum, "left").selectExpr(
+        *stratum,
+        f"IF(n_drawn = least(n_stratum, {n_draws}), draw_no, {shortfall}) AS draw_no",
+        "n_stratum",
+        "local_date",
+        "local_hour",
+        "production_mwh",
     )

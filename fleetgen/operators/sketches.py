@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_TIMED, MONTH_START, period_of
-from fleetgen.functions.energy import READING_WH, wh_to_mwh
-from fleetgen.operators.rollup import owned_readings
+from fleetgen.functions.energy import wh_to_mwh
+from fleetgen.operators.rollup import owned_values
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -25,9 +25,8 @@ def output_quantiles(
     sketch = F.kll_sketch_agg_bigint("wh", QUANTILE_SKETCH_SIZE)
     values = F.kll_sketch_get_quantile_bigint(sketch, F.lit([pct / 100 for pct in percentiles]))
     groups = (
-        owned_readings(readings, plants, "fuel_type")
-        .selectExpr("fuel_type", "year(local_date) AS year", f"{READING_WH} AS wh")
-        .groupBy("fuel_type", "year")
+        owned_values(readings, plants, "fuel_type")
+        .groupBy("fuel_type", F.year("local_date").alias("year"))
         .agg(F.count("wh").alias("n_rows"), values.alias("values"))
     )
     points = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("pct", "wh")

@@ -74,7 +74,7 @@ def stream_monthly_generation(spark: SparkSession, source: Source) -> DataFrame:
 def stream_distinct_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily totals per id in which a redelivered reading counts once."""
     data, workspace = Dataset.of(spark, source), Workspace.at(spark)
-    table = distinct.DistinctDaily(workspace.path("daily"), spark)
+    table = distinct.DistinctDaily(workspace.path("daily"), spark, by_quarter=True)
     return _replay_readings(data, workspace, table)
 
 

@@ -41,7 +41,7 @@ def stream_ingest(
     if history.progress.get("streamed_calendar") != span:
         history.commit(streamed_calendar=span, awaited_days=ingest.pending(calendar))
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         awaited = set(history.progress["awaited_days"]) - delivered_days(history)
         if days := [day for day in list_days(batch, "request_date") if day in awaited]:
             feed_rows = read_rows(days)
@@ -64,7 +64,7 @@ class DayStatusBoard(LiveTable):
     def changes(self, stream: DataFrame) -> DataFrame:
         return deciding_attempts(stream, F.size(F.collect_set("attempt")).alias("n_attempts"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         deciding = materialize(batch)
         rows = self._read_rows(list_days(deciding, "request_date"))
-        super().apply(grade_attempts(deciding, rows, self._plants))
+        super().apply(grade_attempts(deciding, rows, self._plants), number)

@@ -31,43 +31,46 @@ class DistinctDaily(LiveTable):
     plant-day only remembers which hours it has seen, and is simply added to while each hour comes
     once. When one comes again, that plant-day is counted afresh from a Parquet copy of the
     arrivals. A replayed batch is just such a repeat.
+
+    Both tables are partitioned by day, so a batch reads and rewrites only its own days. Where every
+    batch spans years, ``by_quarter`` saves writing thousands of small files.
     """
 
     schema = record(
         local_date=DATE, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH, slot_bits=LONG
     )
     keys = tuple(PLANT_DAY)
-    partition = "trunc(local_date, 'quarter')"
 
-    def __init__(self, folder: str, spark: SparkSession):
+    def __init__(self, folder: str, spark: SparkSession, by_quarter: bool = False):
+        self.partition = "trunc(local_date, 'quarter')" if by_quarter else "local_date"
+        folder = f"{folder}/{'by_quarter' if by_quarter else 'by_day'}"
         super().__init__(spark, folder)
         self._arrivals = Table(spark, f"{folder}/arrivals", READINGS, self.partition)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_DATED)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         self._arrivals.append(batch)
-        quarters = self.table.partitions_of(batch)
+        tallies = materialize(_day_tallies(batch).selectExpr("*", "true AS is_touched"))
+        touched = self.table.partitions_of(tallies)
         added_up = materialize(
-            _day_tallies(batch)
-            .selectExpr("*", "true AS is_touched")
-            .unionByName(self.table.read(quarters), allowMissingColumns=True)
+            tallies.unionByName(self.table.read(touched), allowMissingColumns=True)
             .groupBy(*PLANT_DAY)
             .agg(
                 F.expr("sum(n_rows) AS n_rows"),
                 F.expr("sum(production_mwh) AS production_mwh"),
                 F.expr("bit_or(slot_bits) AS slot_bits"),
-                F.expr("bool_or(is_touched) AS is_touched"),
+                F.expr("count(is_touched) > 0 AS is_touched"),
             )
-            .where("is_touched")
-            .drop("is_touched")
         )
-        in_doubt = added_up.where(_MAY_HOLD_REPEATS).select(*PLANT_DAY)
-        arrivals = self._arrivals.read(quarters).where(in_days("local_date", list_days(in_doubt)))
+        is_in_doubt = F.expr(f"is_touched AND {_MAY_HOLD_REPEATS}")
+        in_doubt = added_up.where(is_in_doubt).select(*PLANT_DAY)
+        arrivals = self._arrivals.read(touched).where(in_days("local_date", list_days(in_doubt)))
         distinct = likely_matches(arrivals, in_doubt, PLANT_DAY).distinct()
         recounted = _day_tallies(distinct).join(in_doubt, PLANT_DAY, "left_semi")
-        super().apply(added_up.where(f"NOT {_MAY_HOLD_REPEATS}").unionByName(recounted))
+        days = added_up.where(~is_in_doubt).drop("is_touched").unionByName(recounted)
+        self.table.commit(self.table.stage(self.table.clustered(days)), replacing=touched)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("slot_bits")

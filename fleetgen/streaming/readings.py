@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import IS_DATED, IS_TIMED, day_of, hour_number, hour_of
-from fleetgen.functions.energy import sum_readings
-from fleetgen.operators.joins import lookup_join
-from fleetgen.operators.rollup import (
-    count_and_sum,
-    owned_readings,
-    round_months,
-    sold_plants,
-    sum_owned_months,
-)
-from fleetgen.schemas import DATE, LONG, MONTHLY_MWH, STRING, SUMMED_MWH, record
-from fleetgen.streaming.runner import LiveTable
-
-
-class MonthlyGeneration(LiveTable):
-    """Plant-months, equal to the batch rollup. The state is exact; only the output is rounded."""
-
-    schema = record(period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=MONTHLY_MWH)
+from fleetgen.functions.calendar import IS_TIMED, day_of, hour_number, hour_of
+from fleetgen.operators.rollup import exact_months, owned_days, plant_days, round_months
+from fleetgen.schemas import DATE, LONG, STRING, SUMMED_MWH, record
+from fleetgen.streaming.runner import LiveTable, RunningSums
+
+
+class MonthlyGeneration(RunningSums):
+    """Plant-months, equal to the batch rollup. Sums are stored exactly and rounded when read."""
+
+    schema = record(period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH)
     keys = ("period", "plant_id")
     partition = "left(period, 4)"
 
@@ -28,12 +20,14 @@ class MonthlyGeneration(LiveTable):
         super().__init__(plants.sparkSession, folder)
         self._plants = plants
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        rows = lookup_join(stream.where(IS_DATED), sold_plants(self._plants), ["plant_id"], "left")
-        return round_months(sum_owned_months(rows, F.count("*"), sum_readings()))
+    def sums(self, batch: DataFrame) -> DataFrame:
+        return exact_months(batch, self._plants)
+
+    def read(self) -> DataFrame:
+        return round_months(self.table.read())
 
 
-class RollingOutput(LiveTable):
+class RollingOutput(RunningSums):
     """Registered plants' owned output per fuel, in windows of ``n_days`` that start every day."""
 
     schema = record(fuel_type=STRING, local_date=DATE, n_rows=LONG, production_mwh=SUMMED_MWH)
@@ -44,9 +38,9 @@ class RollingOutput(LiveTable):
         self._plants = plants
         self._n_days = n_days
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        owned = owned_readings(stream, self._plants, "fuel_type")
-        return owned.groupBy(*self.keys).agg(*count_and_sum())
+    def sums(self, batch: DataFrame) -> DataFrame:
+        days = owned_days(plant_days(batch), self._plants, "fuel_type")
+        return days.groupBy(*self.keys).sum("n_rows", "production_mwh").toDF(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The windows. They slide over the stored day totals, so a reading is added only once."""

@@ -4,18 +4,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgen.session import materialize
 from fleetgen.sources.table import UNPARTITIONED, Table
 
 
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
-    handle_batch: Callable[[DataFrame], object],
+    handle_batch: Callable[[DataFrame, int], None],
     poll_every: str | None = None,
 ) -> None:
-    """Pass each batch's new or changed rows to ``handle_batch``, resuming from ``checkpoint``.
+    """Pass each batch's new or changed rows and its number on, resuming from ``checkpoint``.
 
     By default the stream works through what has landed and then stops, which suits a scheduler.
     With ``poll_every``, such as ``"5 minutes"``, it keeps running.
@@ -25,7 +27,7 @@ def run_stream(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle_batch(batch))
+        .foreachBatch(handle_batch)
         .start()
     )
     try:
@@ -52,7 +54,7 @@ class LiveTable(ABC):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose batches are passed to ``apply``."""
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, number: int) -> None:
         """Store a batch. Its rows are whole figures, not increments, so a replay does no harm."""
         self.table.upsert(batch, self.keys)
 
@@ -62,3 +64,27 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class RunningSums(LiveTable):
+    """A live table whose columns beside the keys are sums, to which every batch adds its own.
+
+    A batch is an ordinary table, so it can be reduced before it meets a large registry, and no
+    state store is needed. Its number is committed with the sums, so that a replay adds nothing.
+    """
+
+    @abstractmethod
+    def sums(self, batch: DataFrame) -> DataFrame:
+        """What one batch adds to the table."""
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        if number <= self.table.progress.get("last_batch", -1):
+            return
+        gains = materialize(self.sums(batch).select(*self.schema.names))
+        touched = self.table.partitions_of(gains)
+        totals = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
+        merged = self.table.read(touched).unionByName(gains).groupBy(*self.keys).agg(*totals)
+        self.table.commit(self.table.stage(merged), replacing=touched, last_batch=number)

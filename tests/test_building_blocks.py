@@ -40,6 +40,13 @@ def test_salting_spreads_identical_rows(spark, as_if_huge):
     assert sum(per_task.values()) == 6400 and max(per_task.values()) < 6400 / 3
 
 
+def test_only_hot_keys_are_salted(spark, as_if_huge):
+    rows = spark.range(900).selectExpr("id", "IF(id < 300, -1, id div 2) AS key")
+    joined = joins.lookup_join(rows, spark.range(-1, 500).toDF("key"), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert joined.count() == 900 and rows_of(tasks.where("count > 1"), "key") == [(-1,)]
+
+
 @pytest.mark.parametrize(("n_words", "most_others"), [(joins.FILTER_WORDS, 5), (8, 2000)])
 def test_a_bloom_filter_of_any_size_loses_no_wanted_row(spark, monkeypatch, n_words, most_others):
     monkeypatch.setattr(joins, "FILTER_WORDS", n_words)

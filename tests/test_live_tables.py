@@ -29,8 +29,8 @@ def deliver(spark, tmp_path, monkeypatch):
         inbox, apply = Inbox(spark, str(tmp_path / "inbox"), schema), table.apply
         pq.write_table(arrow_table(schema, rows), f"{inbox.folder}/{next(numbers)}.parquet")
 
-        def apply_and_die(batch) -> None:
-            apply(batch)
+        def apply_and_die(batch, number: int) -> None:
+            apply(batch, number)
             raise OSError("power cut")
 
         if replay:
@@ -65,6 +65,16 @@ def test_equal_readings_count_once_across_batches_and_replays(spark, deliver, fo
     ]
 
 
+def test_a_batch_of_one_day_rewrites_only_that_day(spark, deliver, folder):
+    table = distinct.DistinctDaily(folder, spark)
+    deliver(
+        table, [(f"2024-01-0{day}", 0, plant_id, 1) for day in (1, 2, 3) for plant_id in (1, 2)]
+    )
+    deliver(table, [("2024-01-02", 0, 1, 5)])
+    assert [path.rpartition("=")[2] for path in table.table.superseded_folders()] == ["2024-01-02"]
+    assert [mwh for *_, mwh in rows_of(table.read())] == [1, 1, 6, 1, 1, 1]
+
+
 def test_windows_slide_by_a_day_and_reach_beyond_the_readings(deliver, folder):
     table = readings.RollingOutput(folder, frame(PLANTS, registry(1)), n_days=2)
     deliver(table, [("2024-03-11", 0, 1, 1), ("2024-03-11", 0, 9, 100)])
