@@ -1,36 +1,65 @@
 """Loading foreign CSV exports into a history."""
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetgen.sources import files
+from fleetgen.frames import literal_frame
 from fleetgen.sources.history import History, Origin, with_origin
-from fleetgen.sources.history_csv import LineOutcome, bad_lines, good_lines, parse_lines, read_lines
+from fleetgen.sources.history_csv import (
+    FILES,
+    LineOutcome,
+    bad_lines,
+    good_lines,
+    list_files,
+    parse_lines,
+    read_lines,
+)
 from fleetgen.sources.reports import Report, ReportSet
 
 QUARANTINE_REPORT = "quarantined_lines"
 
+_IMPORTED = "imported_files"
+
+
+class ChangedExportError(ValueError):
+    """A file has changed since it was imported, so its new lines cannot be told from the old."""
+
 
 def import_exports(folder: str, history: History, quarantine: ReportSet) -> dict[str, int]:
-    """Load the good lines under ``folder`` and publish the bad ones with their file and reason.
+    """Load the good lines of the new files under ``folder``, and quarantine the bad ones.
 
-    Returns the number of lines loaded, skipped and quarantined, which add up to all lines. The
-    history remembers the folders it has taken lines from, and takes none of them twice.
+    Returns the lines that this run loaded, skipped and quarantined, which add up to all lines of
+    those files. The history records a file in the same step as its rows, and takes none twice.
     """
-    folder, imports = files.absolute(history.spark, folder), history.progress.get("imports", {})
-    if folder in imports:
-        return imports[folder]
+    spark, imported = history.spark, history.attachment(_IMPORTED, FILES)
+    new_files = _not_yet_imported(list_files(spark, folder), imported)
+    if not new_files:
+        return dict.fromkeys(map(str, LineOutcome), 0)
 
-    parsed = parse_lines(read_lines(history.spark, folder))
+    parsed = parse_lines(read_lines(spark, folder).where(F.col("source_file").isin(*new_files)))
     tally = Observation()
     counted = parsed.observe(
         tally, *(F.count_if(F.col("outcome") == o.value).alias(o.value) for o in LineOutcome)
     )
     draft = history.stage(with_origin(good_lines(counted), Origin.ARCHIVE))
-    counts = tally.get
 
     rejected = bad_lines(parsed).select("source_file", "line_text", "reason")
+    if QUARANTINE_REPORT in quarantine.guide():
+        earlier = quarantine.read(QUARANTINE_REPORT).join(imported, "source_file", "left_semi")
+        rejected = earlier.unionByName(rejected)
     quarantine.publish({QUARANTINE_REPORT: lambda: Report(rejected, "Lines that were not loaded.")})
-    if any(counts.values()):
-        history.commit(draft, imports={**imports, folder: counts})
-    return counts
+    all_files = imported.union(literal_frame(spark, new_files.items(), FILES))
+    history.commit(draft, **history.attach(draft, _IMPORTED, all_files))
+    return tally.get
+
+
+def _not_yet_imported(present: DataFrame, imported: DataFrame) -> dict[str, int]:
+    """The new files with their sizes. A scan lists its files on the driver in any case."""
+    known = imported.selectExpr("source_file", "n_bytes AS n_imported")
+    differing = present.join(known, "source_file", "left").where("NOT n_bytes <=> n_imported")
+    sizes = {}
+    for path, n_bytes, n_imported in differing.collect():
+        if n_imported is not None:
+            raise ChangedExportError(f"{path} has changed since its import; use a backfill for it.")
+        sizes[path] = n_bytes
+    return sizes

@@ -13,6 +13,7 @@ from fleetgen.sources.csv_files import read_csv, write_csv
 from fleetgen.sources.editions import Editions
 
 EXCHANGE_RECORD = record(date=DATE, hour=INT, pp_id=LONG, production_mwh=READING_MWH)
+FILES = record(source_file=STRING, n_bytes=LONG)
 LINES = record(source_file=STRING, line_text=STRING)
 
 # The CSV reader's own decimal parser is twice as slow as a cast, so values are read as text.
@@ -57,6 +58,14 @@ def write_lines(history_lines: DataFrame, folder: str) -> None:
     ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that ``read_lines`` takes its lines from, with their sizes. None is opened."""
+    if not files.exists(spark, folder):
+        return literal_frame(spark, [], FILES)
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listed.select("_metadata.file_path", "length").toDF(*FILES.names)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, with its file. A missing folder has no lines.
 

@@ -88,6 +88,19 @@ class Table:
         manifest["progress"].update(progress)
         self._editions.publish(draft, manifest)
 
+    def attach(self, draft: str, name: str, rows: DataFrame) -> dict[str, str]:
+        """Write a side table into a draft. Committing the returned progress makes it current."""
+        folder = f"{self._editions.folder(draft)}/{name}"
+        rows.write.parquet(folder)
+        return {name: draft}
+
+    def attachment(self, name: str, schema: StructType) -> DataFrame:
+        """The current side table of that name; empty if none was committed."""
+        if edition := self.progress.get(name):
+            folder = f"{self._editions.folder(edition)}/{name}"
+            return self.spark.read.schema(schema).parquet(folder)
+        return literal_frame(self.spark, [], schema)
+
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows))
 

@@ -2,7 +2,9 @@
 
 from pathlib import Path
 
-from fleetgen.jobs.csv_import import QUARANTINE_REPORT, import_exports
+import pytest
+
+from fleetgen.jobs.csv_import import QUARANTINE_REPORT, ChangedExportError, import_exports
 from fleetgen.schemas import READINGS
 from fleetgen.sources.history_csv import export_readings, read_export
 from tests.rows import frame, rows_of
@@ -33,16 +35,36 @@ BAD = {
 def test_every_line_is_loaded_skipped_or_quarantined_once(tmp_path, workspace):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "old.csv").write_bytes("\n".join([*SKIPPED, *BAD, *GOOD]).encode())
-    for _ in range(2):
-        counts = import_exports(str(tmp_path / "exports"), workspace.history, workspace.quarantine)
-        assert counts == {"loaded": len(GOOD), "skipped": len(SKIPPED), "quarantined": len(BAD)}
-        assert rows_of(workspace.history.read(), *READINGS.names) == list(GOOD.values())
+    counts = import_exports(str(tmp_path / "exports"), workspace.history, workspace.quarantine)
+    assert counts == {"loaded": len(GOOD), "skipped": len(SKIPPED), "quarantined": len(BAD)}
+    assert rows_of(workspace.history.read(), *READINGS.names) == list(GOOD.values())
 
     quarantined = rows_of(workspace.quarantine.read(QUARANTINE_REPORT))
     assert {line: reason for _, line, reason in quarantined} == BAD
     assert all(source.endswith("/old.csv") for source, _, _ in quarantined)
 
 
+def test_each_import_takes_the_files_that_are_new_and_counts_only_those(tmp_path, workspace):
+    def run() -> list[int]:
+        return list(import_exports(str(exports), workspace.history, workspace.quarantine).values())
+
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    (exports / "a.csv").write_text("2024-01-01,0,1,1\nfirst\n")
+    assert run() == [1, 0, 1]
+    (exports / "b [100%].csv").write_text(f"{HEADER}\n2024-01-02,0,1,2\n2024-01-03,0,1,3\nsecond\n")
+    assert run() == [2, 1, 1]
+    assert run() == [0, 0, 0]
+    assert rows_of(workspace.history.read(), "production_mwh") == [(1,), (2,), (3,)]
+    assert rows_of(workspace.quarantine.read(QUARANTINE_REPORT), "line_text") == [
+        ("first",), ("second",)
+    ]
+
+    (exports / "a.csv").write_text("2024-01-01,0,1,1\nfirst\n2024-01-04,0,1,4\n")
+    with pytest.raises(ChangedExportError, match="a.csv"):
+        run()
+
+
 def test_a_missing_folder_is_no_history(tmp_path, workspace):
     counts = import_exports(str(tmp_path / "nowhere"), workspace.history, workspace.quarantine)
     assert not any(counts.values()) and workspace.history.read().isEmpty()
