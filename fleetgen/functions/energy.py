@@ -32,6 +32,15 @@ def sum_readings(where: str = "true") -> Column:
     return sum_wh(READING_WH, where)
 
 
+def add_up_wh(values: str) -> str:
+    """SQL for the sum of an array of watt-hours, as a decimal that no day of readings overflows."""
+    whole, left_over = (
+        f"aggregate({values}, 0L, (total, value) -> total + value {part} {WH_PER_MWH})"
+        for part in ("div", "%")
+    )
+    return f"CAST(CAST({whole} AS DECIMAL(19)) * {WH_PER_MWH} + {left_over} AS DECIMAL(26))"
+
+
 def wh_to_mwh(wh: str) -> Column:
     """Whole watt-hours as exact MWh."""
     return F.expr(f"CAST({wh} AS DECIMAL(28, 0)) * 0.000001")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import HOURS_PER_DAY, MONTH_START
+from fleetgen.functions.calendar import MONTH_START, hour_number
 from fleetgen.functions.energy import MWH_PER_GWH, WH_PER_MWH
 from fleetgen.operators.profiles import HOUR_BITS, day_profiles
 from fleetgen.operators.registry import credited_ids
@@ -12,6 +12,52 @@ from fleetgen.operators.rollup import owned_days
 CAUSES = ("impossible_gwh", "retired_id_gwh", "missing_hours_gwh")
 
 _WH_PER_GWH = WH_PER_MWH * MWH_PER_GWH
+_AMOUNTS = ("possible_wh", "impossible_wh", "retired_wh")
+
+
+def _credited_months(readings: DataFrame, plants: DataFrame, id_changes: DataFrame) -> DataFrame:
+    """Each plant's owned hours per month under all of its ids, and what was read in them."""
+    profiles = day_profiles(
+        readings,
+        F.expr("sum(double(reading_wh)) AS day_wh"),
+        F.expr(f"{HOUR_BITS} AS hour_bits"),
+        hour_number("local_date", "min(local_hour)").alias("first_hour"),
+        hour_number("local_date", "max(local_hour) + 1").alias("end_hour"),
+    )
+    credits = credited_ids(plants, id_changes).selectExpr(
+        "*", f"IF(capacity_mw > 0, bigint(capacity_mw * {WH_PER_MWH}), NULL) AS limit_wh"
+    )
+    excess = "aggregate(wh, 0D, (total, hour) -> total + greatest(double(hour) - limit_wh, 0))"
+    totals = [
+        F.min("first_hour").alias("first_hour"),
+        F.max("end_hour").alias("end_hour"),
+        *(F.sum(amount).alias(amount) for amount in _AMOUNTS),
+    ]
+    return (
+        owned_days(profiles, credits, "credited_id", "fuel_type", "limit_wh")
+        .selectExpr("*", f"IF(array_max(wh) > limit_wh, {excess}, 0) AS excess_wh")
+        .selectExpr(
+            "*",
+            "day_wh - excess_wh AS possible_wh",
+            "IF(plant_id = credited_id, excess_wh, 0) AS impossible_wh",
+            "IF(plant_id = credited_id, 0, day_wh - excess_wh) AS retired_wh",
+        )
+        .repartition("credited_id")
+        .groupBy("credited_id", "fuel_type", "local_date")
+        .agg(F.expr("bit_count(bit_or(hour_bits)) AS n_hours"), *totals)
+        .groupBy("credited_id", "fuel_type", F.expr(f"{MONTH_START} AS month"))
+        .agg(F.expr("sum(n_hours) AS n_hours"), *totals)
+    )
+
+
+def _with_absent_months(months: DataFrame) -> DataFrame:
+    """Add a row of zeros for each month that lies between two of a plant's months."""
+    following = "lead(month) OVER (PARTITION BY credited_id ORDER BY month)"
+    filled = months.selectExpr(
+        "*", f"nvl(int(months_between({following}, month)), 1) - 1 AS n_absent"
+    ).selectExpr("*", "explode(sequence(0, n_absent)) AS n_later")
+    zeroed = {name: F.expr(f"IF(n_later = 0, {name}, 0)") for name in ("n_hours", *_AMOUNTS)}
+    return filled.withColumns({"month": F.add_months("month", "n_later"), **zeroed})
 
 
 def known_causes(readings: DataFrame, plants: DataFrame, id_changes: DataFrame) -> DataFrame:
@@ -19,36 +65,32 @@ def known_causes(readings: DataFrame, plants: DataFrame, id_changes: DataFrame)
 
     ``impossible_gwh`` is output above a plant's rating, which the figure includes. It lacks
     ``retired_id_gwh``, read under a plant's earlier ids, and ``missing_hours_gwh``: the unreported
-    hours of partly reported months, valued at the month's mean possible hour.
+    hours between a plant's first and last owned hour. Those are valued at the mean possible hour of
+    their month; if the month has none, at that of their year, or else of the plant's whole history.
     """
-    excess = "aggregate(wh, 0L, (total, hour) -> total + greatest(hour - limit_wh, 0))"
-    profiles = day_profiles(
-        readings, F.expr("sum(reading_wh) AS day_wh"), F.expr(f"bit_count({HOUR_BITS}) AS n_hours")
-    )
-    credits = credited_ids(plants, id_changes).selectExpr(
-        "*",
-        "owned_to AS last_owned",
-        f"IF(capacity_mw > 0, bigint(capacity_mw * {WH_PER_MWH}), NULL) AS limit_wh",
+
+    def mean_hour(keys: str) -> str:
+        plant = f"OVER (PARTITION BY {keys})"
+        return f"try_divide(sum(possible_wh) {plant}, sum(n_hours) {plant})"
+
+    means = (
+        "try_divide(possible_wh, n_hours)", *map(mean_hour, ["credited_id, year", "credited_id"])
     )
     months = (
-        owned_days(profiles, credits, "credited_id", "fuel_type", "limit_wh", "last_owned")
-        .selectExpr("*", f"IF(array_max(wh) > limit_wh, {excess}, 0) AS impossible_wh")
-        .selectExpr("*", "plant_id != credited_id AS is_retired")
-        .groupBy("credited_id", "fuel_type", "last_owned", F.expr(f"{MONTH_START} AS month"))
-        .agg(
-            F.expr("sum(n_hours) AS n_hours"),
-            F.expr("sum(double(day_wh - impossible_wh)) AS possible_wh"),
-            F.expr("sum(double(IF(is_retired, 0, impossible_wh))) AS impossible_wh"),
-            F.expr("sum(double(IF(is_retired, day_wh - impossible_wh, 0))) AS retired_wh"),
+        _with_absent_months(_credited_months(readings, plants, id_changes))
+        .selectExpr("*", "year(month) AS year")
+        .selectExpr(
+            "*",
+            f"coalesce({', '.join(means)}) AS hour_wh",
+            "min(first_hour) OVER (PARTITION BY credited_id) AS opened",
+            "max(end_hour) OVER (PARTITION BY credited_id) AS closed",
         )
     )
-    n_missing = f"greatest(day(least(last_day(month), last_owned)) * {HOURS_PER_DAY} - n_hours, 0)"
-    amounts = "impossible_wh", "retired_wh", f"possible_wh / n_hours * {n_missing}"
-    return months.groupBy(F.expr("year(month) AS year"), "fuel_type").agg(
-        *(
-            F.expr(f"sum({wh}) / {_WH_PER_GWH} AS {cause}")
-            for cause, wh in zip(CAUSES, amounts, strict=True)
-        )
+    begin = F.greatest("opened", hour_number("month", "0"))
+    end = F.least("closed", hour_number("add_months(month, 1)", "0"))
+    amounts = "impossible_wh", "retired_wh", (end - begin - F.col("n_hours")) * F.col("hour_wh")
+    return months.groupBy("year", "fuel_type").agg(
+        *((F.sum(wh) / _WH_PER_GWH).alias(cause) for cause, wh in zip(CAUSES, amounts, strict=True))
     )
 
 

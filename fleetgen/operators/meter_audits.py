@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import HOURS_PER_DAY, IS_DATED, period_of
-from fleetgen.functions.energy import WH_PER_MWH, wh_to_mwh
+from fleetgen.functions.energy import WH_PER_MWH, add_up_wh, wh_to_mwh
 from fleetgen.operators.joins import likely_matches
 from fleetgen.operators.profiles import day_profiles, hourly_runs
 from fleetgen.operators.revisions import SLOT
 from fleetgen.operators.rollup import PLANT_DAY, registered
 
+MIN_STUCK_HOURS = 6
+
 
 def _crowded_hours(readings: DataFrame) -> DataFrame:
     """Each plant-day's ``hour_bit`` values that may hold several rows, from one row per day.
@@ -63,9 +65,14 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def stuck_meter_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
+def stuck_runs(profiles: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
+    """The ``hourly_runs`` of day profiles at exactly the same positive value."""
+    return hourly_runs(profiles, lambda wh: f"IF({wh} > 0, {wh}, NULL)", min_hours)
+
+
+def stuck_meter_runs(readings: DataFrame, min_hours: int = MIN_STUCK_HOURS) -> DataFrame:
     """Runs of hours in which an id shows exactly the same positive value, with that value."""
-    runs = hourly_runs(day_profiles(readings), lambda wh: f"IF({wh} > 0, {wh}, NULL)", min_hours)
+    runs = stuck_runs(day_profiles(readings), min_hours)
     return runs.withColumn("production_mwh", wh_to_mwh("level")).drop("level", "wh")
 
 
@@ -75,7 +82,7 @@ def over_capacity_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
         "plant_id", f"bigint(capacity_mw * {WH_PER_MWH}) AS limit_wh"
     )
     days = registered(day_profiles(readings), limits, "limit_wh").where("array_max(wh) > limit_wh")
-    excess = "aggregate(too_high, 0L, (total, hour) -> total + (hour - limit_wh))"
+    excess = add_up_wh("transform(too_high, hour -> hour - limit_wh)")
     return days.selectExpr("*", "filter(wh, hour -> hour > limit_wh) AS too_high").select(
         "plant_id",
         "local_date",

@@ -7,7 +7,7 @@ from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, MONTH_START, pe
 from fleetgen.functions.energy import READING_WH, sum_wh, wh_to_mwh
 from fleetgen.functions.rounding import percent
 from fleetgen.operators.joins import fits_broadcast
-from fleetgen.operators.profiles import day_profiles, hourly_runs, per_hour
+from fleetgen.operators.profiles import day_profiles, hourly_runs
 from fleetgen.operators.rollup import IS_OWNED, owned_days
 
 
@@ -68,12 +68,12 @@ def daily_shape_by_fuel(readings: DataFrame, plants: DataFrame) -> DataFrame:
 def peak_contributions(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each month's peak hour of the fleet, ties to the earliest, and every plant's part in it."""
     profiles = owned_days(day_profiles(readings), plants).selectExpr("*", f"{MONTH_START} AS month")
-    peak = "min_by(struct(local_date, hour, fleet_wh), struct(-fleet_wh, local_date, hour))"
+    peak = "min_by(struct(local_date, hour, fleet_mwh), struct(-fleet_mwh, local_date, hour))"
     one_peak_per_month = (
-        profiles.groupBy("month", "local_date")
-        .agg(per_hour("sum(wh[{hour}])").alias("wh"))
-        .selectExpr("month", "local_date", "posexplode_outer(wh) AS (hour, fleet_wh)")
-        .where("fleet_wh IS NOT NULL")
+        profiles.selectExpr("month", "local_date", "posexplode_outer(wh) AS (hour, hour_wh)")
+        .where("hour_wh IS NOT NULL")
+        .groupBy("month", "local_date", "hour")
+        .agg(sum_wh("hour_wh").alias("fleet_mwh"))
         .groupBy("month")
         .agg(F.expr(f"{peak} AS peak"))
     )
@@ -90,7 +90,7 @@ def peak_contributions(readings: DataFrame, plants: DataFrame) -> DataFrame:
         "plant_id",
         F.expr("peak.local_date AS peak_date"),
         F.expr("peak.hour AS peak_hour"),
-        wh_to_mwh("peak.fleet_wh").alias("fleet_mwh"),
+        "peak.fleet_mwh",
         wh_to_mwh("plant_wh").alias("plant_mwh"),
         wh_to_mwh("own_peak_wh").alias("own_peak_mwh"),
     )
@@ -110,7 +110,7 @@ def ramp_extremes(readings: DataFrame, plants: DataFrame) -> DataFrame:
             F.expr("count(step) AS n_steps"),
             F.expr("max(step) AS max_step"),
             F.expr("min(step) AS min_step"),
-            F.expr("zeroifnull(sum(abs(step))) AS moved"),
+            F.zeroifnull(sum_wh("abs(step)")).alias("moved_mwh"),
             F.expr("max(hour_wh) FILTER (WHERE hour = 0) AS opening"),
             F.expr(f"max(hour_wh) FILTER (WHERE hour = {HOURS_PER_DAY - 1}) AS closing"),
         )
@@ -125,7 +125,7 @@ def ramp_extremes(readings: DataFrame, plants: DataFrame) -> DataFrame:
             F.expr("sum(n_steps) + count(overnight) AS n_steps"),
             wh_to_mwh("max(greatest(max_step, overnight))").alias("max_step_mwh"),
             wh_to_mwh("min(least(min_step, overnight))").alias("min_step_mwh"),
-            sum_wh("moved + zeroifnull(abs(overnight))").alias("moved_mwh"),
+            (F.sum("moved_mwh") + sum_wh("zeroifnull(abs(overnight))")).alias("moved_mwh"),
         )
     )
     return months.where("n_steps > 0").select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import HOURS_PER_DAY, IS_TIMED, day_of, hour_number, hour_of
-from fleetgen.functions.energy import READING_WH
+from fleetgen.functions.energy import READING_WH, add_up_wh
 
 WHOLE_DAY_BITS = 2**HOURS_PER_DAY - 1
 
@@ -65,7 +65,7 @@ def _stretches(profiles: DataFrame, level_of: Callable[[str], str], min_hours: i
             "level",
             "first_hour",
             "n_hours",
-            "aggregate(slice(wh, begin + 1, n_hours), 0L, (total, hour) -> total + hour) AS wh",
+            f"{add_up_wh('slice(wh, begin + 1, n_hours)')} AS wh",
         )
     )
 
@@ -87,7 +87,7 @@ def hourly_runs(profiles: DataFrame, level_of: Callable[[str], str], min_hours:
         stretches.selectExpr("*", f"IF({continues}, NULL, first_hour) AS opens_at")
         .selectExpr("*", f"max(opens_at) {in_time_order} AS run_start")
         .groupBy("plant_id", "run_start", "level")
-        .agg(F.expr("sum(n_hours) AS n_hours"), F.expr("sum(CAST(wh AS DECIMAL(19))) AS wh"))
+        .agg(F.expr("sum(n_hours) AS n_hours"), F.expr("sum(wh) AS wh"))
     )
     return runs.where(f"n_hours >= {min_hours}").select(
         "plant_id",

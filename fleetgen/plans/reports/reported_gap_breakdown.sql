@@ -1,6 +1,6 @@
 WITH credited AS (
     SELECT
-        p.plant_id, fuel_type, owned_to, local_date, mwh,
+        p.plant_id, fuel_type, local_date, hour_no, mwh,
         h.plant_id = p.plant_id AS is_own_id,
         if(capacity_mw > 0, least(mwh, capacity_mw), mwh) AS possible
     FROM plant_hours h
@@ -9,16 +9,35 @@ WITH credited AS (
     JOIN plants p ON p.plant_id = if(c.old_plant_id IS NULL, h.plant_id, e.final_plant_id)
     WHERE owned_to IS NULL OR local_date <= owned_to
 ),
-months AS (
+expected AS (
+    SELECT plant_id, fuel_type, unnest(range(min(hour_no), max(hour_no) + 1)) AS hour_no
+    FROM credited
+    GROUP BY plant_id, fuel_type
+),
+sums AS (
     SELECT
-        year(last_day(local_date)) AS year,
+        plant_id,
         fuel_type,
-        sum(if(is_own_id, mwh - possible, 0)) AS impossible,
-        sum(if(is_own_id, 0, possible)) AS retired,
-        avg(possible) * greatest(24 * day(least(last_day(local_date), owned_to)) - count(*), 0)
-            AS missing
-    FROM credited
-    GROUP BY plant_id, fuel_type, owned_to, last_day(local_date)
+        last_day(DATE '1970-01-01' + floor(hour_no / 24)::INT) AS month,
+        coalesce(sum(if(is_own_id, mwh - possible, 0)), 0) AS impossible,
+        coalesce(sum(if(is_own_id, 0, possible)), 0) AS retired,
+        sum(possible) AS total,
+        nullif(count(DISTINCT hour_no) FILTER (mwh IS NOT NULL), 0) AS n_reported,
+        count(*) FILTER (mwh IS NULL) AS n_missing
+    FROM expected
+    LEFT JOIN credited USING (plant_id, fuel_type, hour_no)
+    GROUP BY ALL
+),
+months AS (
+    SELECT
+        year(month) AS year, fuel_type, impossible, retired,
+        n_missing * coalesce(
+            total / n_reported,
+            sum(total) OVER plant_year / sum(n_reported) OVER plant_year,
+            sum(total) OVER plant / sum(n_reported) OVER plant
+        ) AS missing
+    FROM sums
+    WINDOW plant AS (PARTITION BY plant_id), plant_year AS (PARTITION BY plant_id, year(month))
 )
 SELECT
     year::INT AS year,
