@@ -1,12 +1,14 @@
 """How closely the plants of one company move together from day to day."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.frames import apply_per_group, spread_over_all_tasks
+from fleetgen.operators.joins import tile_pairs
 from fleetgen.operators.rollup import owned_days, plant_days
 from fleetgen.schemas import DOUBLE, LONG, record
 from fleetgen.session import materialize
@@ -34,10 +36,14 @@ def _day_matrix(series: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _pearson_of_pair(x: np.ndarray, y: np.ndarray) -> float:
-    shared = ~np.isnan(x + y)
-    x, y = x[shared], y[shared]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _pearson_of_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """One series against each row of ``y``, centred on the days that the two share."""
+    is_absent = np.isnan(x + y)
+    x, y = (np.where(is_absent, np.nan, side) for side in (x, y))
+    dx, dy = (side - np.nanmin(side, axis=1, keepdims=True) for side in (x, y))
+    dx, dy = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (dx, dy))
+    with np.errstate(invalid="ignore"):
+        return (dx * dy).sum(axis=1) / np.sqrt((dx**2).sum(axis=1) * (dy**2).sum(axis=1))
 
 
 def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +57,8 @@ def _pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spread_x, spread_y = squares_x - sum_x**2 / n_days, squares_y - sum_y**2 / n_days
         correlation = (dx @ dy.T - sum_x * sum_y / n_days) / np.sqrt(spread_x * spread_y)
         doubtful = np.minimum(spread_x / squares_x, spread_y / squares_y) < _LEAST_TRUSTED_SHARE
-    for row, column in np.argwhere(doubtful):
-        correlation[row, column] = _pearson_of_pair(x[row], y[column])
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        correlation[row, doubtful[row]] = _pearson_of_rows(x[row], y[doubtful[row]])
     return n_days.astype(np.int64), correlation.clip(-1, 1)
 
 
@@ -79,33 +85,52 @@ def plant_correlations(
 ) -> DataFrame:
     """The Pearson correlation of two plants of one company, over the days that both reported.
 
-    The result grows with the square of a company's size; ``company_diversification`` does not.
+    The result grows with the square of a company's size; ``correlation_with_company`` does not.
     A company's plants are dealt into tiles of about ``tile_size``. A task holds two tiles at a
     time, and no pair of days is ever a row. A plant that is constant on the shared days gives null.
     """
     entry = "struct(unix_date(local_date) AS day, double(production_mwh) AS mwh)"
-    sizes = plants.groupBy("company_id").agg(F.count("*").alias("n_plants")).where("n_plants > 1")
-    copies = (
+    sizes = plants.groupBy("company_id").agg(F.count("*").alias("n_members")).where("n_members > 1")
+    series = (
         _company_days(readings, plants)
         .groupBy("company_id", "plant_id")
         .agg(F.expr(f"collect_list({entry}) AS series"))
         .where(f"size(series) >= {min_days}")
         .join(plants.join(sizes, "company_id"), ["company_id", "plant_id"])
-        .selectExpr("company_id", "plant_id", "series", f"ceil(n_plants / {tile_size}) AS n_tiles")
-        .selectExpr("*", "pmod(hash(plant_id), n_tiles) AS tile")
-        .selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile")
-    )
-    tile_pair = ["company_id", "low_tile", "high_tile"]
-    pairs = apply_per_group(
-        spread_over_all_tasks(copies, tile_pair),
-        tile_pair,
-        lambda tiles: _correlate_tiles(tiles, min_days),
-        _CORRELATIONS,
+        .select("company_id", "plant_id", "series", "n_members")
     )
+    correlate = partial(_correlate_tiles, min_days=min_days)
+    pairs = tile_pairs(series, "company_id", "plant_id", tile_size, correlate, _CORRELATIONS)
     return pairs.select("plant_a", "plant_b", "company_id", "n_days", "correlation")
 
 
+def correlation_with_company(
+    readings: DataFrame, plants: DataFrame, min_days: int = MIN_SHARED_DAYS
+) -> DataFrame:
+    """The Pearson correlation of each plant's daily output with that of the rest of its company.
+
+    It covers the days on which the plant and at least one other of the company reported, and is
+    null if either side is constant on them. A low value marks a plant that steadies its company.
+    """
+    days = materialize(_company_days(readings, plants).drop("n_rows"))
+    totals = days.groupBy("company_id", "local_date").agg(
+        F.expr("count(*) AS n_plants"), F.expr("sum(production_mwh) AS total_mwh")
+    )
+    shared = days.join(totals.where("n_plants > 1"), ["company_id", "local_date"]).selectExpr(
+        "*", "double(production_mwh) AS own", "double(total_mwh - production_mwh) AS rest"
+    )
+    both_vary = "min(own) < max(own) AND min(rest) < max(rest)"
+    correlation = "try_divide(covar_pop(own, rest), stddev_pop(own) * stddev_pop(rest))"
+    return (
+        shared.groupBy("plant_id", "company_id")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr(f"IF({both_vary}, {correlation}, NULL) AS correlation"),
+        )
+        .where(f"n_days >= {min_days}")
+    )
+
+
 def company_diversification(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """One figure per company for how far its plants' swings cancel out, without forming pairs.
 

@@ -8,21 +8,28 @@ Ids that mirror on exactly the same days are twins. Links are worked out between
 that any number of whole copies of one meter costs as much as one.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.functions.calendar import IS_TIMED, MONTH_START
 from fleetgen.functions.energy import READING_WH, sum_wh
-from fleetgen.operators.graph import connected_components
-from fleetgen.operators.joins import likely_matches, tiled_join
+from fleetgen.operators.graph import connected_components, least_reachable
+from fleetgen.operators.joins import likely_matches, tile_pairs, tiled_join
 from fleetgen.operators.profiles import HOUR_BITS, WHOLE_DAY_BITS, day_profiles
 from fleetgen.operators.rollup import PLANT_DAY
+from fleetgen.schemas import LONG, SUMMED_MWH, record
 from fleetgen.session import materialize
 
 MIN_MIRRORED_DAYS = 3
 TILE_SIZE = 256
 
 _PROFILE = ["local_date", "wh"]
+_TALLIES = record(twin_set=LONG, n_ids=LONG, hub=LONG)
 
 # Checksums are taken modulo this many watt-hours, which keeps them from overflowing.
 _CHECKSUM_RANGE = 2**40 - 1
@@ -36,18 +43,19 @@ def _look_alike_days(readings: DataFrame) -> DataFrame:
 
     The checksum is a weighted sum, so it does not depend on how an hour is split into rows.
     """
-    weighted = f"{READING_WH} % {_CHECKSUM_RANGE} * (local_hour * local_hour + 1)"
+    residue = f"{READING_WH} % {_CHECKSUM_RANGE}"
+    weighted = f"{residue} * (local_hour * local_hour + 1)"
     days = (
         readings.where(IS_TIMED)
         .groupBy(*PLANT_DAY)
         .agg(
             F.expr(f"{HOUR_BITS} = {WHOLE_DAY_BITS} AND max({READING_WH}) > 0 AS may_mirror"),
-            F.expr(f"sum({READING_WH}) AS day_wh"),
+            F.expr(f"pmod(sum({residue}), {_CHECKSUM_RANGE}) AS plain_sum"),
             F.expr(f"pmod(sum({weighted}), {_CHECKSUM_RANGE}) AS checksum"),
         )
         .where("may_mirror")
     )
-    summary = ["local_date", "day_wh", "checksum"]
+    summary = ["local_date", "plain_sum", "checksum"]
     return likely_matches(days, days.groupBy(*summary).count().where("count > 1"), summary)
 
 
@@ -55,22 +63,43 @@ def _telling_profiles(readings: DataFrame) -> DataFrame:
     """Whole, varying, productive days that may mirror. Flat and idle days are equal by chance."""
     suspects = likely_matches(readings, _look_alike_days(readings), PLANT_DAY)
     is_whole = F.expr(f"{HOUR_BITS} = {WHOLE_DAY_BITS} AS is_whole")
-    profiles = day_profiles(suspects, is_whole, F.expr("sum(reading_wh) AS day_wh"))
+    profiles = day_profiles(suspects, is_whole, sum_wh("reading_wh").alias("day_mwh"))
     return profiles.where("is_whole AND array_max(wh) > greatest(array_min(wh), 0)")
 
 
-def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
-    """Ids with enough mirrored ``days``, each with its ``twin_set`` (the least id) and its size."""
+def _mirrored_days(readings: DataFrame) -> DataFrame:
+    """Each id's days that another id mirrors, with the ``least_id`` of all that report the same."""
     profiles = materialize(_telling_profiles(readings))
     shared = (
         profiles.groupBy(*_PROFILE)
         .agg(F.min("plant_id").alias("least_id"), F.count("*").alias("n_ids"))
         .where("n_ids > 1")
     )
+    return profiles.join(shared, _PROFILE)
+
+
+def mirrored_meters(readings: DataFrame, min_days: int = MIN_MIRRORED_DAYS) -> DataFrame:
+    """Each id that repeats a meter on enough days, with the output that it adds a second time.
+
+    On each day a meter is named by the least id that reports it, as ``meter_id``. So a meter copied
+    under n ids gives n - 1 rows, and no output is counted in two of them.
+    """
+    repeats = _mirrored_days(readings).where("plant_id != least_id")
+    meters = repeats.groupBy("plant_id", F.col("least_id").alias("meter_id")).agg(
+        F.expr("count(*) AS n_days"),
+        F.expr("min(local_date) AS first_date"),
+        F.expr("max(local_date) AS last_date"),
+        F.expr("sum(day_mwh) AS mirrored_mwh"),
+    )
+    return meters.where(f"n_days >= {min_days}")
+
+
+def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
+    """Ids with enough mirrored ``days``, each with its ``twin_set`` (the least id) and its size."""
     histories = materialize(
-        profiles.join(shared, _PROFILE)
+        _mirrored_days(readings)
         .groupBy("plant_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_SHARED_PROFILE, "day_wh"))).alias("days"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_SHARED_PROFILE, "day_mwh"))).alias("days"))
         .where(f"size(days) >= {min_days}")
     )
     twins = histories.groupBy("days").agg(
@@ -79,11 +108,10 @@ def _twin_sets(readings: DataFrame, min_days: int) -> DataFrame:
     return materialize(histories.join(twins, "days"))
 
 
-def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Column) -> DataFrame:
+def _links(twin_sets: DataFrame, min_days: int, tile_size: int) -> DataFrame:
     """Linked twin sets with ``set_a <= set_b``. A set of several twins is linked to itself.
 
-    Two sets meet once per month, not once per day. ``measures`` may use that ``month``, its shared
-    days as the bits of ``both``, and the first set's ``outputs`` by day.
+    Two sets meet once per month, not once per day, with the month's days as bits.
     """
     meeting = ["least_id", "month"]
     months = materialize(
@@ -93,9 +121,8 @@ def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Colum
         .groupBy("twin_set", "n_twins", *meeting)
         .agg(
             F.expr("bit_or(shiftleft(1L, day)) AS bits"),
-            F.expr("map_from_entries(collect_list(struct(day, day_wh))) AS outputs"),
+            F.expr("collect_list(struct(day, day_mwh)) AS outputs"),
         )
-        .withColumn("outputs", F.expr("transform(sequence(0, 31), n -> zeroifnull(outputs[n]))"))
     )
     sizes = months.groupBy(*meeting).agg(F.count("*").alias("n_left"))
     sized = months.join(sizes, meeting).selectExpr("*", "n_left AS n_right")
@@ -106,7 +133,7 @@ def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Colum
         .selectExpr("*", "bits_a & bits_b AS both")
         .where("both != 0 AND (set_a < set_b OR (set_a = set_b AND n_a > 1))")
         .groupBy("set_a", "set_b", "n_a", "n_b")
-        .agg(F.expr("sum(bit_count(both)) AS n_days"), *measures)
+        .agg(F.expr("sum(bit_count(both)) AS n_days"), *_span_and_output())
     )
     return materialize(links.where(f"n_days >= {min_days}"))
 
@@ -114,13 +141,13 @@ def _links(twin_sets: DataFrame, min_days: int, tile_size: int, *measures: Colum
 def _span_and_output() -> tuple[Column, ...]:
     """A link's first and last shared day, and the output on all of them."""
     lowest_bit, highest_bit = "bit_count((both & -both) - 1)", "length(bin(both)) - 1"
-    terms = [f"outputs[{day}] * bit_get(both, {day})" for day in range(32)]
-    # One sum of all terms would be a method too large for the JVM to compile.
-    parts = [sum_wh(" + ".join(terms[first : first + 8])) for first in range(0, 32, 8)]
+    exact = SUMMED_MWH.simpleString()
+    shared = "filter(outputs, own -> bit_get(both, own.day) = 1).day_mwh"
+    output = f"aggregate({shared}, 0::{exact}, (total, mwh) -> (total + mwh)::{exact})"
     return (
         F.expr(f"min(date_add(month, {lowest_bit})) AS first_date"),
         F.expr(f"max(date_add(month, {highest_bit})) AS last_date"),
-        sum(parts).alias("mirrored_mwh"),
+        F.expr(f"sum({output}) AS mirrored_mwh"),
     )
 
 
@@ -129,10 +156,10 @@ def mirrored_pairs(
 ) -> DataFrame:
     """Every linked pair of ids, with the days they mirror on and the output counted twice.
 
-    A meter copied under n ids gives n(n-1)/2 rows; ``overlap_groups`` states the same in n.
+    A meter copied under n ids gives n(n-1)/2 rows; ``mirrored_meters`` states it in n - 1.
     """
     twin_sets = _twin_sets(readings, min_days)
-    links = _links(twin_sets, min_days, tile_size, *_span_and_output())
+    links = _links(twin_sets, min_days, tile_size)
     sized = links.selectExpr("*", "n_a AS n_left", "n_b AS n_right")
     members = twin_sets.select("twin_set", "plant_id")
     keys = ["set_a", "set_b"]
@@ -149,18 +176,57 @@ def mirrored_pairs(
     )
 
 
+def _link_tiles(sets: pa.Table, min_days: int) -> dict[str, np.ndarray]:
+    """Each twin set's linked ids within two tiles of a meter, and the least set that it reaches.
+
+    Two sets may share several meters. Their link counts only at the least of those.
+    """
+    sets = sets.sort_by("twin_set")
+    days = sets["days"].combine_chunks()
+    keys = np.column_stack([field.to_numpy() for field in days.flatten().flatten()])
+    profiles, column = np.unique(keys, axis=0, return_inverse=True)
+    holds = np.zeros((len(sets), len(profiles)), np.float32)
+    holds[pc.list_parent_indices(days).to_numpy(), column.ravel()] = 1
+
+    def shared_days(of_meters: np.ndarray) -> np.ndarray:
+        return holds[:, of_meters] @ holds[:, of_meters].T
+
+    meters, meter = profiles[:, 0], sets["meter"][0].as_py()
+    is_linked = (shared_days(meters >= meter) >= min_days) & (shared_days(meters < meter) == 0)
+    is_linked &= (shared_days(meters == meter) > 0) & ~np.eye(len(sets), dtype=bool)
+    ids, n_twins, tile = (sets[name].to_numpy() for name in ("twin_set", "n_twins", "tile"))
+    counts_here = (tile[:, None] != tile) | (sets["low_tile"][0] == sets["high_tile"][0])
+    return {
+        "twin_set": ids,
+        "n_ids": (is_linked & counts_here) @ n_twins,
+        "hub": ids[least_reachable(is_linked)],
+    }
+
+
 def overlap_groups(
     readings: DataFrame, min_days: int = MIN_MIRRORED_DAYS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Every linked id with its connected group, the group's size and its own number of links."""
+    """Every linked id with its connected group, the group's size and its own number of links.
+
+    Links are counted inside the tiles, which pass on a count and one edge per set, never the pairs.
+    """
     twin_sets = _twin_sets(readings, min_days)
-    links = _links(twin_sets, min_days, tile_size).where("set_a < set_b")
-    neighbours = (
-        links.selectExpr("stack(2, set_a, n_b, set_b, n_a) AS (twin_set, n_ids)")
-        .groupBy("twin_set")
-        .agg(F.sum("n_ids").alias("n_neighbours"))
+    at_meters = twin_sets.where("plant_id = twin_set").selectExpr(
+        "twin_set",
+        "n_twins",
+        "transform(days, own -> struct(own.least_id, unix_date(own.local_date) AS day)) AS days",
+        "explode(array_distinct(days.least_id)) AS meter",
+    )
+    sizes = at_meters.groupBy("meter").agg(F.count("*").alias("n_members")).where("n_members > 1")
+    link = partial(_link_tiles, min_days=min_days)
+    tallies = materialize(
+        tile_pairs(at_meters.join(sizes, "meter"), "meter", "twin_set", tile_size, link, _TALLIES)
+        .groupBy("twin_set", "hub")
+        .agg(F.sum("n_ids").alias("n_ids"))
     )
-    components = connected_components(links.selectExpr("set_a AS low", "set_b AS high"))
+    neighbours = tallies.groupBy("twin_set").agg(F.sum("n_ids").alias("n_neighbours"))
+    edges = tallies.where("hub < twin_set").selectExpr("hub AS low", "twin_set AS high")
+    components = connected_components(edges)
     linked = materialize(
         twin_sets.join(neighbours, "twin_set", "left")
         .join(components.withColumnRenamed("node", "twin_set"), "twin_set", "left")

@@ -100,6 +100,12 @@ def company_plant_correlation(spark: SparkSession, source: Source) -> DataFrame:
     return diversification.plant_correlations(data.readings, data.plants)
 
 
+def plant_company_correlation(spark: SparkSession, source: Source) -> DataFrame:
+    """How closely each plant moves with the rest of its company, in one row per plant."""
+    data = Dataset.of(spark, source)
+    return diversification.correlation_with_company(data.readings, data.plants)
+
+
 def company_diversification(spark: SparkSession, source: Source) -> DataFrame:
     """How far the daily swings of each company's plants cancel out, in one figure."""
     data = Dataset.of(spark, source)

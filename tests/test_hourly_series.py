@@ -80,6 +80,15 @@ def test_mirrors_among_many_whole_and_partial_copies():
         (*pair, len(days), sum(days) * sum(range(24))) for pair, days in links.items()
     ]
 
+    least_ids = [{meters[i][day]: i for i in sorted(meters, reverse=True)} for day in range(6)]
+    repeats = Counter((i, least_ids[day][meters[i][day]]) for i in meters for day in range(6))
+    repeated = overlaps.mirrored_meters(frame(READINGS, rows))
+    assert rows_of(repeated, "plant_id", "meter_id", "n_days") == [
+        (i, least, n_days)
+        for (i, least), n_days in sorted(repeats.items())
+        if i != least and n_days > 2
+    ]
+
     groups = {plant_id: {plant_id} for pair in links for plant_id in pair}
     for a, b in links:
         merged = groups[a] | groups[b]
