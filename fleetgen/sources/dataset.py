@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from fleetgen import schemas
 from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
-from fleetgen.session import apply_data_defaults
 from fleetgen.sources import files
 
 # The formats that a table may come in, in order of preference, with their reader options.
@@ -33,9 +32,6 @@ class Dataset:
     folder: str
     given: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def __post_init__(self):
-        apply_data_defaults(self.spark)
-
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Dataset":
         return source if isinstance(source, cls) else cls(spark, str(source))
