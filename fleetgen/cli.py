@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgen.functions.calendar import in_days
 from fleetgen.jobs import corrections
-from fleetgen.jobs.csv_import import import_exports
+from fleetgen.jobs.csv_import import ChangedExportError, import_exports
+from fleetgen.jobs.curate import publish_curated
 from fleetgen.jobs.daily_run import daily_run
-from fleetgen.jobs.dashboard import publish_dashboard
+from fleetgen.jobs.dashboard import publish_dashboard, publish_factor_table
 from fleetgen.jobs.ingest import DAYS_PER_CHECKPOINT, Ingest
 from fleetgen.jobs.monthly_table import MonthlyTable
-from fleetgen.jobs.publish import publish_reports, wide_pivot_report
+from fleetgen.jobs.publish import publish_fleet_pivot, publish_reports, wide_pivot_report
 from fleetgen.operators import backlog
 from fleetgen.operators.registry import RegistryError, check_registry
 from fleetgen.plans.catalog import TOPICS, all_queries, queries_on
@@ -82,10 +83,12 @@ def _print_guide(reports: ReportSet) -> None:
 
 
 def run(call: Invocation) -> None:
-    """Ingest the pending days, then publish every report. Safe to repeat."""
-    totals = daily_run(call.data, call.workspace, call.calendar, call.options.note)
+    """Ingest the pending days, publish every report and say how the days ended. Safe to repeat."""
+    notes = call.options.note, call.options.caveats
+    report = daily_run(call.data, call.workspace, call.calendar, *notes)
     _print_guide(call.workspace.reports)
-    call.show(totals)
+    call.show(report.totals)
+    print(report.outcome)
 
 
 def ingest(call: Invocation) -> None:
@@ -100,7 +103,8 @@ def publish(call: Invocation) -> None:
     data, workspace = call.data, call.workspace
     inputs = call.open_history().read(), data.plants, data.annual_reports
     log = workspace.open_log(data).read()
-    publish_reports(workspace.reports, *inputs, log, call.calendar, call.options.note)
+    notes = call.options.note, call.options.caveats
+    publish_reports(workspace.reports, *inputs, log, call.calendar, *notes)
     _print_guide(workspace.reports)
 
 
@@ -123,13 +127,33 @@ def monthly(call: Invocation) -> None:
 
 
 def pivot(call: Invocation) -> None:
-    """Publish a table with a row per month and a column for each of the named plants."""
-    target, history = call.workspace.report_set("pivot"), call.open_history()
-    report = wide_pivot_report(history.read(), call.data.plants, call.options.plant_names)
-    target.publish({"wide_pivot": lambda: report})
+    """Publish a table with a row per month and a column for each named plant, or as CSV for all."""
+    history, plants, names = call.open_history().read(), call.data.plants, call.options.plant_names
+    if names:
+        target = call.workspace.report_set("pivot")
+        target.publish({"wide_pivot": lambda: wide_pivot_report(history, plants, names)})
+        _print_guide(target)
+    else:
+        print(publish_fleet_pivot(call.workspace.path("fleet_pivot"), history, plants))
+
+
+def factors(call: Invocation) -> None:
+    """Publish the capacity factors with a column per full year, and the annual totals line."""
+    target = call.workspace.report_set("factor_table")
+    publish_factor_table(target, call.open_history().read(), call.data.plants)
     _print_guide(target)
 
 
+def curate(call: Invocation) -> None:
+    """Publish the usable plant-hours, and a quarantine of all other readings with the reason."""
+    data, target = call.data, call.workspace.curated
+    written = publish_curated(
+        target, call.open_history().read(), data.plants, data.plant_id_changes
+    )
+    _print_guide(target)
+    call.show(written.quarantine.groupBy("outcome").count().orderBy("outcome"))
+
+
 def refetch(call: Invocation) -> None:
     """Let the calendar's accepted deliveries replace the hours that are stored already."""
     data, in_calendar = call.data, in_days("request_date", call.calendar.days)
@@ -209,6 +233,8 @@ COMMANDS = (
     status,
     monthly,
     pivot,
+    factors,
+    curate,
     refetch,
     import_csv,
     backfill,
@@ -264,10 +290,13 @@ def build_parser() -> argparse.ArgumentParser:
             metavar=("FIELD", "TEXT"),
             help="a row to add to the metadata report",
         )
+        options[function](
+            "--caveats", action="store_true", help="add derived notes to the metadata"
+        )
     options[dashboard]("--ranking-year", type=int, help="year whose output orders the plants")
     options[dashboard]("--keep-unrated", action="store_true", help="list unrated plants too")
     options[monthly]("--sum-again", nargs="+", default=[], help="yyyy-MM months to redo")
-    options[pivot]("plant_names", nargs="+", metavar="PLANT", help="name in the registry")
+    options[pivot]("plant_names", nargs="*", metavar="PLANT", help="name in the registry")
     for function in (import_csv, backfill):
         options[function]("folder", help="CSV file, or folder of them")
     for function in (follow_feed, follow_readings):
@@ -289,7 +318,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fleetgen").setLevel(logging.INFO)
     try:
         options.command(Invocation(build_session(options.master), options))
-    except (FileNotFoundError, RegistryError) as error:
+    except (ChangedExportError, FileNotFoundError, RegistryError) as error:
         print(f"fleetgen: {error}", file=sys.stderr)
         return 1
     return 0

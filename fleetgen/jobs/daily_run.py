@@ -1,35 +1,57 @@
 """The daily run: ingest what is pending, then publish every report."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgen.jobs.ingest import Ingest
+from fleetgen.jobs.day_counts import refresh_day_counts
+from fleetgen.jobs.ingest import Ingest, RunOutcome
+from fleetgen.jobs.monthly_table import MonthlyTable
 from fleetgen.jobs.publish import publish_reports
 from fleetgen.operators.registry import check_registry
 from fleetgen.operators.reports import run_summary
+from fleetgen.session import side_by_side
 from fleetgen.settings import RunCalendar
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.workspace import Workspace
 
 
+class RunReport(NamedTuple):
+    """The history's closing totals, and how the days that were pending have ended."""
+
+    totals: DataFrame
+    outcome: RunOutcome
+
+
 def daily_run(
     data: Dataset,
     workspace: Workspace,
     calendar: RunCalendar,
     notes: Sequence[tuple[str, str]] = (),
-) -> DataFrame:
-    """Bring the workspace's history, log and reports up to date, and return the closing totals.
+    with_caveats: bool = False,
+) -> RunReport:
+    """Bring the workspace's history, log and reports up to date.
 
+    The first run reads the history twice: its dates, to count each day, and its values, to sum each
+    month. Both results are kept, so later runs read only what changed and the raw sample's days.
     A second run adds no rows and publishes the same reports again.
     """
     plants = data.plants
     check_registry(plants, unique=["plant_id"])
     history, log = workspace.open_history(data), workspace.open_log(data)
-    n_new_rows = Ingest(history, log, plants).run(data.fetch_attempts, data.feed_rows, calendar)
-    monthly = publish_reports(
-        workspace.reports, history.read(), plants, data.annual_reports, log.read(), calendar, notes
+    table = MonthlyTable(data.spark, workspace.path("monthly"), history, plants)
+
+    def day_counts() -> dict[str, int]:
+        return refresh_day_counts(history, workspace.path("day_counts"))
+
+    outcome = Ingest(history, log, plants).catch_up(
+        data.fetch_attempts, data.feed_rows, calendar, stored=set(day_counts())
     )
-    totals = run_summary(monthly, plants)
-    return totals.select(F.lit(n_new_rows).cast("bigint").alias("n_new_rows"), "*")
+    counts, _ = side_by_side(data.spark, [day_counts, table.refresh])
+    monthly = table.plant_months()
+    inputs = history.read(), plants, data.annual_reports, log.read()
+    publish_reports(workspace.reports, *inputs, calendar, notes, with_caveats, (monthly, counts))
+    n_new_rows = F.lit(outcome.n_new_rows).cast("bigint").alias("n_new_rows")
+    return RunReport(run_summary(monthly, plants).select(n_new_rows, "*"), outcome)

@@ -1,6 +1,7 @@
 """Publishing the dashboard's tables from the stored history and the registry alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgen.operators import dashboard, headline
 from fleetgen.operators.registry import check_registry
@@ -9,6 +10,8 @@ from fleetgen.operators.years import Years, label_years
 from fleetgen.session import materialize
 from fleetgen.sources.reports import Report, ReportSet
 
+_LABEL_HEADINGS = {"plant_name": "Plant", "fuel_type": "Fuel Type", "capacity_mw": "MW"}
+
 
 def publish_dashboard(
     target: ReportSet,
@@ -71,6 +74,34 @@ def publish_dashboard(
     target.publish(builders)
 
 
+def publish_factor_table(target: ReportSet, readings: DataFrame, plants: DataFrame) -> None:
+    """Publish two tables as shown: capacity factors by year, and the annual totals line."""
+    check_registry(plants, unique=["plant_id"])
+    monthly = materialize(plant_months(readings, plants))
+    years = Years.of(monthly)
+    annual = dashboard.plant_annual(monthly, dashboard.listable(plants))
+
+    def factors() -> Report:
+        ranked = dashboard.rank_plants(annual, years.latest_full)
+        titles = [*map(str, years.full), years.average_label] if years.full else []
+        return Report(
+            dashboard.wide_capacity_factors(ranked, years).orderBy("plant_rank"),
+            "Output as a percentage of rated power, with a column per full year and their mean.",
+            _LABEL_HEADINGS | {title: title for title in titles},
+        )
+
+    def total_line() -> Report:
+        cells = {str(year): f"year = {year}" for year in years.covered} | {"Total": "true"}
+        sums = annual.selectExpr(
+            *(f"zeroifnull(sum(IF({own}, gwh, 0))) AS `{title}`" for title, own in cells.items())
+        )
+        installed_mw = F.bround(headline.installed_capacity(plants).scalar()).cast("bigint")
+        line = sums.select(F.lit("TOTAL").alias("Plant"), installed_mw.alias("MW"), "*")
+        return Report(line, "The annual table's last line: installed MW, GWh per year and overall.")
+
+    target.publish({"capacity_factors": factors, "annual_total": total_line})
+
+
 def _in_plant_order(cells: DataFrame, column: str, *values: str) -> DataFrame:
     table = cells.select("plant_rank", "plant_id", *dashboard.LABELS, column, *values)
     return table.orderBy("plant_rank", column)

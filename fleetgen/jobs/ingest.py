@@ -5,14 +5,14 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
 from fleetgen.functions.calendar import in_days
-from fleetgen.operators.backlog import list_days, merge_log
-from fleetgen.operators.feed import accepted_rows, grade_days
-from fleetgen.schemas import DATE, INT, LONG, STRING, record
+from fleetgen.operators.backlog import TOLERATED_DAYS, WORTH_A_RETRY, list_days, merge_log
+from fleetgen.operators.feed import DayStatus, accepted_rows, grade_days
+from fleetgen.schemas import BOOLEAN, DATE, INT, LONG, STRING, record
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule, RunCalendar
 from fleetgen.sources.fetch_log import FetchLog
 from fleetgen.sources.history import History, Origin, with_origin
@@ -21,8 +21,11 @@ logger = logging.getLogger(__name__)
 
 DAYS_PER_CHECKPOINT = 50
 
+NOT_ATTEMPTED = "not_attempted"
+
 _GRADES = record(request_date=DATE, attempt=INT, status=STRING, n_kept=LONG, detail=STRING)
 _OUTCOMES = record(request_date=STRING, status=STRING, n_kept=LONG)
+_RUN_OUTCOME = record(status=STRING, n_days=LONG, n_new_rows=LONG, retry_advised=BOOLEAN)
 
 
 def graded_days(history: History) -> DataFrame:
@@ -45,6 +48,44 @@ def ingested_rows(history: History) -> DataFrame:
     return history.read().where(Origin.FEED.matches)
 
 
+@dataclass(frozen=True)
+class RunOutcome:
+    """How the days that one run found pending have ended. Earlier runs' problems do not count."""
+
+    n_days: Counter[str]
+    n_rows: Counter[str]
+
+    @classmethod
+    def of(cls, pending: Sequence[str], grades: Sequence[Row]) -> "RunOutcome":
+        n_days, n_rows = Counter({NOT_ATTEMPTED: len(pending) - len(grades)}), Counter()
+        for grade in grades:
+            n_days[grade.status] += 1
+            n_rows[grade.status] += grade.n_kept
+        return cls(+n_days, n_rows)
+
+    @property
+    def n_new_rows(self) -> int:
+        return self.n_rows.total()
+
+    @property
+    def retry_advised(self) -> bool:
+        return sum(self.n_days[status] for status in WORTH_A_RETRY) > TOLERATED_DAYS
+
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        rows = [(s, n, self.n_rows[s], self.retry_advised) for s, n in self.n_days.most_common()]
+        return literal_frame(spark, rows, _RUN_OUTCOME)
+
+    def __str__(self) -> str:
+        if not self.n_days:
+            return "No day was pending."
+        lines = [f"{s}: {n} days, {self.n_rows[s]} rows" for s, n in self.n_days.most_common()]
+        if set(self.n_days) == {DayStatus.OK}:
+            lines.append("Every pending day was ok.")
+        if self.retry_advised:
+            lines.append("Many days failed in a way that may pass. Fetch them and run again.")
+        return "\n".join(lines)
+
+
 @dataclass(frozen=True)
 class Ingest:
     """Grades deliveries, stores the accepted ones in ``history`` and logs the rest in ``log``.
@@ -119,7 +160,19 @@ class Ingest:
         calendar: RunCalendar,
         days_per_checkpoint: int | None = DAYS_PER_CHECKPOINT,
     ) -> int:
-        """Process the pending days that have an attempt, in date order. Returns the rows added.
+        """``catch_up`` from the days that the history is found to hold. Returns the rows added."""
+        stored = self.stored_days(calendar)
+        return self.catch_up(attempts, feed_rows, calendar, stored, days_per_checkpoint).n_new_rows
+
+    def catch_up(
+        self,
+        attempts: DataFrame,
+        feed_rows: DataFrame,
+        calendar: RunCalendar,
+        stored: set[str],
+        days_per_checkpoint: int | None = DAYS_PER_CHECKPOINT,
+    ) -> RunOutcome:
+        """Process the days that are not ``stored`` and have an attempt, in date order.
 
         The days still to do are saved with each checkpoint. An interrupted run resumes from that
         list and not from what the history lacks, because a stored row may carry a later day's date.
@@ -127,23 +180,22 @@ class Ingest:
         """
         if days_per_checkpoint is not None and days_per_checkpoint < 1:
             raise ValueError("days_per_checkpoint must be at least 1.")
-        stored = self.stored_days(calendar)
         days = self.pending(calendar, stored)
         if unfinished := self.history.progress.get("remaining_days"):
             logger.info("Resuming an interrupted run at %s", unfinished[0])
             newer = [day for day in days if day > unfinished[-1]]
             days = sorted(set(unfinished) - delivered_days(self.history)) + newer
 
-        remaining, n_added = self.grade(attempts, feed_rows, days), 0
+        remaining = grades = self.grade(attempts, feed_rows, days)
         while remaining:
             group = remaining[:days_per_checkpoint]
             remaining = remaining[len(group) :]
             to_do = [str(grade.request_date) for grade in remaining]
             progress = {"remaining_days": to_do, "stored_days": sorted(stored)}
-            n_added += self.store(feed_rows, group, **progress)
+            self.store(feed_rows, group, **progress)
         if self.history.progress.get("remaining_days"):
             self.history.commit(remaining_days=[])
-        return n_added
+        return RunOutcome.of(days, grades)
 
     def _as_frame(self, grades: Sequence[Row]) -> DataFrame:
         return literal_frame(self.history.spark, grades, _GRADES)

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgen.functions.calendar import days_in, in_days
-from fleetgen.operators.rollup import exact_months, round_months
-from fleetgen.schemas import LONG, STRING, SUMMED_MWH, record
+from fleetgen.operators.backlog import list_days
+from fleetgen.operators.rollup import exact_months, round_months, sold_plants
+from fleetgen.schemas import DATE, LONG, STRING, SUMMED_MWH, record
 from fleetgen.session import materialize
 from fleetgen.sources.history import History
 from fleetgen.sources.table import Table
@@ -15,6 +15,7 @@ from fleetgen.sources.table import Table
 _SCHEMA = record(
     period=STRING, plant_id=LONG, n_rows=LONG, production_mwh=SUMMED_MWH, change_kind=STRING
 )
+_SALES = record(plant_id=LONG, owned_to=DATE)
 _KEY = ["period", "plant_id"]
 
 
@@ -33,33 +34,51 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         return round_months(self._table.read())
 
+    def plant_months(self) -> DataFrame:
+        """The table with the columns of ``rollup.plant_months``, which the reports start from."""
+        calendar = "year(date(period)) AS year", "month(date(period)) AS month"
+        return self.read().selectExpr(*calendar, "plant_id", "period", "n_rows", "production_mwh")
+
     def refresh(self, sum_again: Collection[str] = ()) -> None:
-        """Build the table, or merge in what has changed in the history since the last refresh.
+        """Build the table, or merge in what has changed in the history or the sales since then.
 
-        New rows are added to the stored sums. Months with a revised day are summed again from their
-        readings, as are the yyyy-MM months in ``sum_again``, such as those after a new sale. The
-        history's version is saved in the same step as the sums, so nothing is ever added twice.
+        New rows are added to the stored sums. Months with a revised day, those that a new, moved or
+        withdrawn sale touches, and the yyyy-MM months in ``sum_again`` are summed from their
+        readings. The history's version and the sales are saved with the sums, so nothing is added
+        twice.
         """
         version, merged = self._history.version, self._table.progress.get("history_version")
         if merged is None:
             months = exact_months(self._history.read(), self._plants)
             self._store(months.withColumn("change_kind", F.lit("kept")), (), version)
-        elif merged < version or sum_again:
-            revised = {day[:7] for day in self._history.days_replaced_since(merged)}
-            self._merge(merged, sorted(revised.union(sum_again)), version)
-
-    def _merge(self, since: int, redone: list[str], version: int) -> None:
-        redone_days = [day for period in redone for day in days_in(period)]
-        rows = self._history.written_since(since).where(~in_days("local_date", redone_days))
-        if redone:
-            rows = rows.unionByName(self._history.read_days(redone_days))
-        gains = materialize(exact_months(rows, self._plants))
-        years = {*self._table.partitions_of(gains), *(period[:4] for period in redone)}
-        self._store(_add_gains(self._table.read(years), gains, redone), years, version)
+            return
+        redone, rows = self._history.changes_since(merged, [*sum_again, *self._resold_months()])
+        if merged < version or redone:
+            gains = materialize(exact_months(rows, self._plants))
+            years = {*self._table.partitions_of(gains), *(period[:4] for period in redone)}
+            self._store(_add_gains(self._table.read(years), gains, redone), years, version)
+
+    def _resold_months(self) -> list[str]:
+        """The stored months between the old and the new last owned day of any plant."""
+        before = self._table.attachment("sales", _SALES).toDF("plant_id", "was_owned_to")
+        both = before.join(sold_plants(self._plants), "plant_id", "full")
+        first, last = (
+            both.where("NOT was_owned_to <=> owned_to")
+            .selectExpr("explode(array(was_owned_to, owned_to)) AS day")
+            .selectExpr("string(min(day))", "string(max(nvl(day, DATE '9999-12-31')))")
+            .first()
+        )
+        if first is None:
+            return []
+        rows = self._history.read().where(
+            f"local_date > DATE '{first}' AND local_date <= DATE '{last}'"
+        )
+        return sorted({day[:7] for day in list_days(rows)})
 
     def _store(self, months: DataFrame, years: Collection[str], version: int) -> None:
         draft = self._table.stage(self._table.clustered(months))
-        self._table.commit(draft, replacing=years, history_version=version)
+        sales = self._table.attach(draft, "sales", sold_plants(self._plants))
+        self._table.commit(draft, replacing=years, history_version=version, **sales)
 
 
 def _add_gains(stored: DataFrame, gains: DataFrame, redone: list[str]) -> DataFrame:

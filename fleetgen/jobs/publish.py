@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgen.operators import reports
+from fleetgen.operators import caveats, reports
+from fleetgen.operators.completeness import count_days
 from fleetgen.operators.reconciliation import reconcile_fleet
 from fleetgen.operators.registry import check_registry
 from fleetgen.operators.rollup import PLANT_ATTRIBUTES, plant_months
-from fleetgen.session import materialize
+from fleetgen.session import materialize, side_by_side
 from fleetgen.settings import RunCalendar
 from fleetgen.sources.reports import Report, ReportSet
+from fleetgen.sources.wide_csv import write_wide
 
 # The title of each column in the published files.
 HEADINGS = {
@@ -56,6 +58,18 @@ def wide_pivot_report(readings: DataFrame, plants: DataFrame, plant_names: Seque
     return Report(titled, "MWh with a row per month and a column per chosen plant, for charts.")
 
 
+def publish_fleet_pivot(root: str, readings: DataFrame, plants: DataFrame) -> str:
+    """Publish a CSV file with a line per month and a column for every plant. Returns its folder."""
+    cells = reports.pivot_cells(plant_months(readings, plants), plants)
+    corner = readings.sparkSession.range(1).selectExpr(
+        "'' AS line", "0 AS column_no", f"'{HEADINGS['period']}' AS cell"
+    )
+    titles = cells.selectExpr("''", "column_no", "plant_name").distinct()
+    labels = cells.selectExpr("period", "0", "period AS label").distinct()
+    figures = cells.selectExpr("period", "column_no", "string(production_mwh)")
+    return write_wide(corner.union(titles).union(labels).union(figures), root)
+
+
 def publish_reports(
     target: ReportSet,
     readings: DataFrame,
@@ -64,13 +78,27 @@ def publish_reports(
     fetch_log: DataFrame,
     calendar: RunCalendar,
     notes: Sequence[tuple[str, str]] = (),
-) -> DataFrame:
-    """Publish all eight reports as one edition, and return the plant-months behind them.
+    with_caveats: bool = False,
+    summaries: tuple[DataFrame, reports.DayCounts] | None = None,
+) -> None:
+    """Publish all eight reports as one edition. A repeated plant id stops the job before that.
 
-    The history is rolled up once. A repeated plant id stops the job before anything is replaced.
+    All but the raw sample come from two ``summaries`` of the history: its plant-months and its rows
+    per day. Each takes one pass, unless the caller has them. The metadata ends with the ``notes``
+    and, ``with_caveats``, with those that follow from the tables.
     """
     check_registry(plants, unique=["plant_id"])
-    monthly = materialize(plant_months(readings, plants))
+    passes = [lambda: materialize(plant_months(readings, plants)), lambda: count_days(readings)]
+    monthly, day_counts = summaries or side_by_side(target.spark, passes)
+
+    def metadata() -> DataFrame:
+        inputs = readings, plants, fetch_log, calendar, notes
+        rows = reports.dataset_metadata(*inputs, day_counts=day_counts).coalesce(1)
+        if not with_caveats:
+            return rows
+        found = caveats.caveats(min(day_counts, default=None), monthly, plants, annual_reports)
+        return rows.union(caveats.as_metadata(found))
+
     builders = {
         "summary": lambda: _titled(
             "The whole fleet's output per month.",
@@ -87,17 +115,15 @@ def publish_reports(
         ),
         "raw_sample": lambda: _titled(
             "The earliest hourly readings as stored, for audits.",
-            reports.raw_sample(readings, plants).orderBy("row_no"),
+            reports.raw_sample(readings, plants, day_counts=day_counts).orderBy("row_no"),
         ),
         "validation": lambda: _titled(
             "Metered gross against published net GWh per year and fuel.",
             reconcile_fleet(monthly, plants, annual_reports).orderBy("year", "fuel_type"),
         ),
         "metadata": lambda: _titled(
-            "Coverage, completeness and logged problems. Read this first.",
-            reports.dataset_metadata(readings, plants, fetch_log, calendar, notes).coalesce(1),
+            "Coverage, completeness and logged problems. Read this first.", metadata()
         ),
         "plant_reference": lambda: plant_list_report(plants),
     }
     target.publish(builders)
-    return monthly

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fleetgen.operators.feed import DayStatus
 from fleetgen.settings import RunCalendar
 
-# Failures that a second call may well cure.
-IS_WORTH_A_RETRY = f"status IN ('{DayStatus.API_ERROR}', '{DayStatus.EMPTY_RESPONSE}')"
+# Failures that a second call may well cure, and how many days of them do not yet call for one.
+WORTH_A_RETRY = (DayStatus.API_ERROR.value, DayStatus.EMPTY_RESPONSE.value)
+TOLERATED_DAYS = 5
 
 
 def day_calendar(spark: SparkSession, calendar: RunCalendar) -> DataFrame:
@@ -93,10 +94,10 @@ def status_summary(fetch_log: DataFrame) -> Column:
     return status_counts(fetch_log).selectExpr(line).scalar()
 
 
-def retry_advice(fetch_log: DataFrame, tolerated_days: int = 5) -> DataFrame:
+def retry_advice(fetch_log: DataFrame, tolerated_days: int = TOLERATED_DAYS) -> DataFrame:
     """Status counts, with whether more than ``tolerated_days`` days are worth another call."""
     return (
         status_counts(fetch_log)
-        .selectExpr("*", f"sum(IF({IS_WORTH_A_RETRY}, n_days, 0)) OVER () AS n_retry_days")
+        .selectExpr("*", f"sum(IF(status IN {WORTH_A_RETRY}, n_days, 0)) OVER () AS n_retry_days")
         .selectExpr("*", f"n_retry_days > {tolerated_days} AS retry_advised")
     )

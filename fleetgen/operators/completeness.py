@@ -48,11 +48,23 @@ def daily_completeness(
     )
 
 
+def rows_per_day(readings: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each stored day. Only the dates are read."""
+    return readings.where(IS_DATED).groupBy("local_date").agg(F.count("*").alias("n_rows"))
+
+
+def count_days(readings: DataFrame) -> dict[str, int]:
+    """The same by yyyy-MM-dd day. The mapping grows with the calendar, never with the fleet."""
+    return dict(rows_per_day(readings).selectExpr("string(local_date)", "n_rows").collect())
+
+
 def completeness_summary(
-    readings: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
+    days: DataFrame, plants: DataFrame, rule: DayRule = DEFAULT_DAY_RULE
 ) -> DataFrame:
-    """One row of complete and partial days. Wholly missing days are pending, and not counted."""
-    days = readings.where(IS_DATED).groupBy("local_date").agg(F.count("*").alias("n_rows"))
+    """One row of complete and partial days, from the ``n_rows`` of each stored day.
+
+    Wholly missing days are pending, and not counted.
+    """
     totals = days.withColumn("expected_rows", expected_rows(plants, rule)).agg(
         F.count("*").alias("n_days"), F.count_if(is_complete("n_rows", rule)).alias("n_complete")
     )
@@ -109,16 +121,20 @@ def plant_month_completeness(readings: DataFrame, plants: DataFrame) -> DataFram
     )
 
 
-def missing_hour_gaps(readings: DataFrame) -> DataFrame:
+def missing_hour_gaps(readings: DataFrame, to_midnight: bool = False) -> DataFrame:
     """Every stretch of unreported hours between two reported hours of one id.
 
-    Whole days that follow on from the day before hold no gap and are dropped unopened.
+    With ``to_midnight``, so is the rest of the id's last day. Whole days that follow on from the
+    day before hold no gap and are dropped unopened.
     """
     by_day = "OVER (PARTITION BY plant_id ORDER BY local_date)"
-    hours = f"filter(sequence(0, {HOURS_PER_DAY - 1}), hour -> bit_get(hour_bits, hour) = 1)"
+    days = reported_hours(readings)
+    if to_midnight:
+        end_mark = f"IF(lead(local_date) {by_day} IS NULL, {1 << HOURS_PER_DAY}, 0)"
+        days = days.withColumn("hour_bits", F.expr(f"hour_bits | {end_mark}"))
+    hours = f"filter(sequence(0, {HOURS_PER_DAY}), hour -> bit_get(hour_bits, hour) = 1)"
     gaps = (
-        reported_hours(readings)
-        .withColumn("midnight", hour_number("local_date", "0"))
+        days.withColumn("midnight", hour_number("local_date", "0"))
         .selectExpr("*", f"lag(midnight + last_hour) {by_day} AS carried")
         .where(f"hour_bits != {WHOLE_DAY_BITS} OR midnight - carried > 1")
         .selectExpr("*", f"{hours} AS hours")
@@ -134,11 +150,13 @@ def missing_hour_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def refetch_candidates(gaps: DataFrame, plants: DataFrame) -> DataFrame:
-    """Per day, the owned hours that ``missing_hour_gaps`` found, and their worth at rated power.
+def refetch_candidates(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per day, the owned hours that plants have not reported, and their worth at rated power.
 
-    The market is asked for whole days, and ingest never asks again for a day that has any row.
+    A plant is missed from its first hour to the end of its last stored day. The market is asked for
+    whole days, and ingest never asks again for a day that has any row.
     """
+    gaps = missing_hour_gaps(readings, to_midnight=True)
     midnight = f"day_no * {HOURS_PER_DAY}"
     n_hours = f"least(end_hour, {midnight} + {HOURS_PER_DAY}) - greatest(start_hour, {midnight})"
     days = (

@@ -100,6 +100,19 @@ def average_capacity_factors(factors: DataFrame) -> DataFrame:
     return means.withColumn("heat", capacity_factor_heat("avg_cf_pct"))
 
 
+def wide_capacity_factors(rows: DataFrame, years: Years) -> DataFrame:
+    """Annual rows with a factor column per full year, and their mean under the years' label.
+
+    Without a full year there are no rows.
+    """
+    if not years.full:
+        return rows.limit(0)
+    mwh = {str(year): f"zeroifnull(gwh_by_year[{year}]) * {MWH_PER_GWH}" for year in years.full}
+    factors = rows.withColumns({year: annual_capacity_factor(own) for year, own in mwh.items()})
+    mean = round_ratio(" + ".join(f"`{year}`" for year in mwh), str(len(mwh))).cast("bigint")
+    return factors.withColumn(years.average_label, mean)
+
+
 def seasonal_means(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Mean MWh per plant and month of the year. Partly covered months count, absent ones do not."""
     mean = round_ratio("sum(production_mwh)", "count(*)").cast("bigint")

@@ -1,24 +1,26 @@
 """The analysts' report tables. ``monthly`` is always the result of ``rollup.plant_months``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgen.frames import literal_frame
-from fleetgen.functions.calendar import IS_DATED
 from fleetgen.functions.energy import to_gwh
 from fleetgen.operators.backlog import status_summary
-from fleetgen.operators.completeness import completeness_summary
+from fleetgen.operators.completeness import completeness_summary, count_days, rows_per_day
 from fleetgen.operators.ranking import number_rows
 from fleetgen.operators.rollup import PLANT_ATTRIBUTES, registered, with_plant_attributes
-from fleetgen.schemas import READINGS, STRING, record
+from fleetgen.schemas import LONG, READINGS, STRING, record
 from fleetgen.settings import DEFAULT_DAY_RULE, DayRule, RunCalendar
 
 RAW_SAMPLE_ROWS = 50_000
 
 METADATA = record(field_name=STRING, field_value=STRING)
 
+# The number of readings of each yyyy-MM-dd day.
+DayCounts = Mapping[str, int]
+
 
 def fleet_monthly(monthly: DataFrame) -> DataFrame:
     """The output of all ids per month. The numbering spans one row per month."""
@@ -69,8 +71,7 @@ def pivot_cells(monthly: DataFrame, plants: DataFrame) -> DataFrame:
 def wide_pivot(monthly: DataFrame, plants: DataFrame, plant_names: Sequence[str]) -> DataFrame:
     """The matrix with one row per month and one column per name in ``plant_names``, gaps 0.
 
-    Names become column titles unchanged. To write or select titles that differ only in case,
-    set ``spark.sql.caseSensitive``.
+    Names become column titles unchanged, even those that differ only in case.
     """
     names = list(dict.fromkeys(plant_names))
     # Pivoting on positions keeps dots, quotes and case in names away from column resolution.
@@ -85,38 +86,44 @@ def wide_pivot(monthly: DataFrame, plants: DataFrame, plant_names: Sequence[str]
     return wide.fillna(0).orderBy("period").toDF("period", *names)
 
 
-def _hour_of_row(readings: DataFrame, row_no: int) -> Row | None:
-    """The ``day`` and ``hour`` of the ``row_no``-th earliest dated reading, if there is one."""
-    hours = readings.where(IS_DATED).groupBy("local_date", "local_hour").count()
-    running = hours.selectExpr(
-        "string(local_date) AS day",
-        "local_hour AS hour",
-        "sum(count) OVER (ORDER BY local_date, local_hour NULLS LAST) AS n_so_far",
-    )
-    return running.where(f"n_so_far >= {row_no}").orderBy("n_so_far").first()
+def _up_to_hour_of_row(readings: DataFrame, day_counts: DayCounts, row_no: int) -> DataFrame:
+    """The readings up to the day of the ``row_no``-th earliest, or on a large day its hour."""
 
+    def passing(counts: Iterable[tuple], n_rows: int) -> tuple:
+        """The key at which the running count reaches ``n_rows``, and the rows needed of it."""
+        for key, count in counts:
+            if count >= n_rows:
+                return key, n_rows
+            n_rows -= count
+        return None, n_rows
 
-def _up_to_hour_of_row(readings: DataFrame, row_no: int) -> DataFrame:
-    """The readings up to the end of that hour. In a large fleet it lies in the first month."""
-    ((month_later,),) = readings.selectExpr("string(add_months(min(local_date), 1))").collect()
-    first_month = readings.where(F.col("local_date") < F.lit(month_later).cast("date"))
-    last = _hour_of_row(first_month, row_no) or _hour_of_row(readings, row_no)
-    if last is None:
+    day, n_needed = passing(sorted(day_counts.items()), row_no)
+    if day is None:
         return readings
-    days = readings.where(f"local_date <= DATE '{last.day}'")
-    if last.hour is None:
+    days = readings.where(f"local_date <= DATE '{day}'")
+    if day_counts[day] <= row_no:
         return days
-    return days.where(f"local_date < DATE '{last.day}' OR local_hour <= {last.hour}")
+    hours = days.where(f"local_date = DATE '{day}' AND local_hour IS NOT NULL")
+    hour, _ = passing(sorted(hours.groupBy("local_hour").count().collect()), n_needed)
+    return days if hour is None else days.where(
+        f"local_date < DATE '{day}' OR local_hour <= {hour}"
+    )
 
 
-def raw_sample(readings: DataFrame, plants: DataFrame, n_rows: int = RAW_SAMPLE_ROWS) -> DataFrame:
+def raw_sample(
+    readings: DataFrame,
+    plants: DataFrame,
+    n_rows: int = RAW_SAMPLE_ROWS,
+    day_counts: DayCounts | None = None,
+) -> DataFrame:
     """The earliest ``n_rows`` readings with their plant's name, regardless of ownership.
 
-    A plain top-n would send ``n_rows`` from every input partition to one task. Counting rows per
-    hour first tells in which hour the sample ends, and the scan then skips everything later.
+    A plain top-n would send ``n_rows`` from every input partition to one task. The ``day_counts``,
+    counted here unless given, tell where the sample ends, and the scan skips everything later.
     """
     order = [F.asc_nulls_last(column) for column in READINGS.names]
-    sample = _up_to_hour_of_row(readings, n_rows).orderBy(*order).limit(n_rows)
+    earliest = _up_to_hour_of_row(readings, day_counts or count_days(readings), n_rows)
+    sample = earliest.orderBy(*order).limit(n_rows)
     labelled = sample.join(plants.select("plant_id", "plant_name"), "plant_id", "left")
     return labelled.select(
         F.row_number().over(Window.orderBy(*order)).alias("row_no"),
@@ -135,8 +142,15 @@ def dataset_metadata(
     calendar: RunCalendar,
     notes: Sequence[tuple[str, str]] = (),
     rule: DayRule = DEFAULT_DAY_RULE,
+    day_counts: DayCounts | None = None,
 ) -> DataFrame:
-    """Pull date, coverage, completeness and logged problems as text, followed by ``notes``."""
+    """Pull date, coverage, completeness and logged problems as text, followed by ``notes``.
+
+    Given their ``day_counts``, the readings themselves are not read.
+    """
+    days = rows_per_day(readings)
+    if day_counts is not None:
+        days = literal_frame(readings.sparkSession, zip(day_counts.values()), record(n_rows=LONG))
     threshold = f"{(rule.threshold * 100).normalize():f}%"
     complete_pct = F.expr("IF(n_days > 0, string(complete_pct), '0')")
     fields = {
@@ -154,7 +168,7 @@ def dataset_metadata(
     }
     entries = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
     rows = (
-        completeness_summary(readings, plants, rule)
+        completeness_summary(days, plants, rule)
         .withColumn("problems", status_summary(fetch_log))
         .select(F.explode(entries).alias(*METADATA.names))
     )

@@ -13,6 +13,8 @@ from fleetgen.operators.rollup import IS_OWNED, plant_years, registered
 from fleetgen.operators.years import Years
 from fleetgen.session import materialize
 
+DORMANT_FACTOR = Decimal("0.01")
+
 
 def fuel_mix_shift(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Each fuel's share of the month, and its change in points since twelve months earlier."""
@@ -129,30 +131,33 @@ def top_plants_by_fuel(monthly: DataFrame, plants: DataFrame, n_plants: int = 3)
     )
 
 
+def hardly_ran(
+    monthly: DataFrame, plants: DataFrame, years: Years, below_factor: Decimal = DORMANT_FACTOR
+) -> DataFrame:
+    """Rated plants, owned all through the latest full ``year``, that ran below ``below_factor``."""
+    output = plant_years(years.latest_full_only(monthly)).select("plant_id", "production_mwh")
+    return (
+        plants.withColumn("year", F.lit(years.latest_full).cast("int"))
+        .selectExpr("*", "make_date(year, 12, 31) AS local_date")
+        .where(f"year IS NOT NULL AND capacity_mw > 0 AND {IS_OWNED}")
+        .join(output, "plant_id", "left")
+        .fillna(0, "production_mwh")
+        .where(f"production_mwh < capacity_mw * {HOURS_PER_YEAR} * {below_factor:f}")
+    )
+
+
 def dormant_plants(
     readings: DataFrame,
     monthly: DataFrame,
     plants: DataFrame,
     years: Years,
-    below_factor: Decimal = Decimal("0.01"),
+    below_factor: Decimal = DORMANT_FACTOR,
 ) -> DataFrame:
-    """Rated plants, owned all through the latest full year, that ran below ``below_factor``.
-
-    ``last_output_date`` is the last day with a reading above 0, in any year and under any owner.
-    """
-    output = plant_years(years.latest_full_only(monthly)).select("plant_id", "production_mwh")
+    """The plants that ``hardly_ran``, with their last day of output under any owner."""
     last_output = (
         readings.where("production_mwh > 0")
         .groupBy("plant_id")
         .agg(F.max("local_date").alias("last_output_date"))
     )
-    return (
-        plants.withColumn("year", F.lit(years.latest_full).cast("int"))
-        .selectExpr("*", "make_date(year, 12, 31) AS local_date")
-        .where(f"year IS NOT NULL AND capacity_mw > 0 AND {IS_OWNED}")
-        .join(output, "plant_id", "left")
-        .fillna(0, "production_mwh")
-        .where(f"production_mwh < capacity_mw * {HOURS_PER_YEAR} * {below_factor:f}")
-        .join(last_output, "plant_id", "left")
-        .select("plant_id", "year", "capacity_mw", "production_mwh", "last_output_date")
-    )
+    dormant = hardly_ran(monthly, plants, years, below_factor).join(last_output, "plant_id", "left")
+    return dormant.select("plant_id", "year", "capacity_mw", "production_mwh", "last_output_date")

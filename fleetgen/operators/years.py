@@ -47,6 +47,11 @@ class Years:
     def latest_full(self) -> int | None:
         return max(self.full, default=None)
 
+    @property
+    def average_label(self) -> str | None:
+        """The title of a mean over the full years, like ``Avg 2020-25``."""
+        return f"Avg {self.full[0]}-{str(self.full[-1])[-2:]}" if self.full else None
+
     def latest_full_only(self, rows: DataFrame) -> DataFrame:
         """The rows of the latest full year; none if no year is full."""
         return rows.where(F.col("year").isin(*self.full[-1:]))

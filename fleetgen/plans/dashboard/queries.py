@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
-from fleetgen.jobs.dashboard import publish_dashboard
+from fleetgen.jobs.dashboard import publish_dashboard, publish_factor_table
 from fleetgen.operators import dashboard, headline
+from fleetgen.operators.ranking import number_rows
 from fleetgen.operators.rollup import plant_months
+from fleetgen.operators.sampling import position_in_file
 from fleetgen.operators.years import Years, label_years
 from fleetgen.session import materialize
 from fleetgen.sources.dataset import Dataset, Source
@@ -108,6 +110,26 @@ def avg_capacity_factor(spark: SparkSession, source: Source) -> DataFrame:
     return dashboard.average_capacity_factors(capacity_factors(spark, source))
 
 
+def capacity_factor_table(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Publish the capacity factors with a column per full year; return them as read back."""
+    data = Dataset.of(spark, source)
+    target = Workspace.at(spark, output).report_set("factor_table", "parquet")
+    publish_factor_table(target, data.readings, data.plants)
+    table = target.read("capacity_factors")
+    headings = table.columns[len(dashboard.LABELS) :]
+    cells = F.array(*(F.col(heading).cast("string") for heading in headings))
+    return number_rows(table.withColumn("place", position_in_file()), ["place"], "rank").select(
+        F.expr("int(rank) AS plant_rank"),
+        "plant_name",
+        "fuel_type",
+        F.expr("double(capacity_mw) AS capacity_mw"),
+        F.lit("|".join(headings)).alias("headings"),
+        F.array_join(cells, "|", "").alias("cf_pcts"),
+    )
+
+
 def seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Each plant's typical output in every month of the year, and its typical year."""
     monthly, plants, years = _rolled_up(spark, source)

@@ -34,7 +34,19 @@ def fetch_and_report(
     output: str | None = None,
 ) -> DataFrame:
     """The daily run: ingest the pending days, publish all reports and return the closing totals."""
-    return with_doubles(daily_run(Dataset.of(spark, source), Workspace.at(spark, output), calendar))
+    report = daily_run(Dataset.of(spark, source), Workspace.at(spark, output), calendar)
+    return with_doubles(report.totals)
+
+
+def run_outcome(
+    spark: SparkSession,
+    source: Source,
+    calendar: RunCalendar = DEFAULT_CALENDAR,
+    output: str | None = None,
+) -> DataFrame:
+    """The daily run's closing report: how the pending days ended, and whether to run again."""
+    report = daily_run(Dataset.of(spark, source), Workspace.at(spark, output), calendar)
+    return report.outcome.as_frame(spark)
 
 
 def incremental_ingest(

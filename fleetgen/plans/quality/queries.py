@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgen.frames import with_doubles
-from fleetgen.operators import completeness, meter_audits, sampling, sketches
+from fleetgen.jobs.curate import publish_curated
+from fleetgen.operators import completeness, curation, meter_audits, sampling, sketches
 from fleetgen.sources.dataset import Dataset, Source
 from fleetgen.sources.reports import Report
 from fleetgen.sources.workspace import Workspace
@@ -23,7 +24,8 @@ def daily_completeness(spark: SparkSession, source: Source) -> DataFrame:
 def completeness_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The numbers of complete and partial days in one row, for monitoring."""
     data = Dataset.of(spark, source)
-    return with_doubles(completeness.completeness_summary(data.readings, data.plants))
+    days = completeness.rows_per_day(data.readings)
+    return with_doubles(completeness.completeness_summary(days, data.plants))
 
 
 def plant_month_completeness(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,8 +42,7 @@ def missing_hour_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def refetch_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The days worth asking for again, by the output that their missing hours could hold."""
     data = Dataset.of(spark, source)
-    gaps = completeness.missing_hour_gaps(data.readings)
-    return with_doubles(completeness.refetch_candidates(gaps, data.plants))
+    return with_doubles(completeness.refetch_candidates(data.readings, data.plants))
 
 
 def repeated_readings_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,6 +61,13 @@ def over_capacity_days(spark: SparkSession, source: Source) -> DataFrame:
     return with_doubles(meter_audits.over_capacity_days(data.readings, data.plants))
 
 
+def curate_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write the usable plant-hours and a quarantine of the rest; return both, totalled by month."""
+    data, target = Dataset.of(spark, source), Workspace.at(spark, output).curated
+    written = publish_curated(target, data.readings, data.plants, data.plant_id_changes)
+    return with_doubles(curation.outcome_totals(written))
+
+
 def stratified_audit_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable random sample of 24 readings from every id and year."""
     data = Dataset.of(spark, source)

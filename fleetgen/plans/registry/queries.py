@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgen.frames import with_doubles
-from fleetgen.operators import overlaps, registry
+from fleetgen.operators import name_matching, overlaps, registry
 from fleetgen.operators.rollup import plant_months
 from fleetgen.sources.dataset import Dataset, Source
 
@@ -22,6 +22,12 @@ def market_name_history(spark: SparkSession, source: Source) -> DataFrame:
     return registry.market_names(data.feed_rows, data.plants)
 
 
+def match_market_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The market's names matched to the registry by their words, to verify and to find ids."""
+    data = Dataset.of(spark, source)
+    return name_matching.match_names(data.feed_rows, data.plants)
+
+
 def ownership_cut_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each sold plant, the output that the ownership cut keeps and the output it removes."""
     data = Dataset.of(spark, source)
@@ -52,6 +58,11 @@ def mirrored_plant_pairs(spark: SparkSession, source: Source) -> DataFrame:
     return with_doubles(overlaps.mirrored_pairs(Dataset.of(spark, source).readings))
 
 
+def mirrored_meters(spark: SparkSession, source: Source) -> DataFrame:
+    """Each id that repeats the meter of a lower id, and the output that it adds a second time."""
+    return with_doubles(overlaps.mirrored_meters(Dataset.of(spark, source).readings))
+
+
 def overlap_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that share a meter, directly or through others, grouped for review as one case."""
     return overlaps.overlap_groups(Dataset.of(spark, source).readings)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from fleetgen.frames import with_doubles
 from fleetgen.jobs import publish
-from fleetgen.operators import gap_breakdown, reconciliation, reports
+from fleetgen.operators import caveats, gap_breakdown, reconciliation, reports
 from fleetgen.operators.registry import check_registry
 from fleetgen.operators.rollup import plant_months, with_plant_attributes
 from fleetgen.session import materialize
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset, Source
+from fleetgen.sources.wide_csv import read_wide
 from fleetgen.sources.workspace import Workspace
 
 _MONTHLY_REPORTS = ("summary", "by_plant", "plant_pivot", "by_fuel")
@@ -55,6 +56,15 @@ def plant_pivot(spark: SparkSession, source: Source) -> DataFrame:
     return with_doubles(reports.pivot_cells(_monthly(data), data.plants))
 
 
+def plant_pivot_wide(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Publish that matrix as CSV with a column for every plant; return its lines as read back."""
+    data, root = Dataset.of(spark, source), Workspace.at(spark, output).path("fleet_pivot")
+    publish.publish_fleet_pivot(root, data.readings, data.plants)
+    return read_wide(spark, root).selectExpr(
+        "cells[0] AS line_label", "array_join(slice(cells, 2, size(cells)), '|') AS cells"
+    )
+
+
 def raw_hourly_sample(spark: SparkSession, source: Source) -> DataFrame:
     """An audit extract of the earliest 50,000 readings, with plant names."""
     data = Dataset.of(spark, source)
@@ -72,6 +82,14 @@ def dataset_metadata(
     return reports.dataset_metadata(data.readings, data.plants, data.fetch_log, calendar, notes)
 
 
+def dataset_caveats(spark: SparkSession, source: Source) -> DataFrame:
+    """What readers must know: the start, partial years, absent fuels, and plants that mislead."""
+    data = Dataset.of(spark, source)
+    (first_day,) = data.readings.selectExpr("string(min(local_date))").first()
+    monthly = materialize(_monthly(data))
+    return with_doubles(caveats.caveats(first_day, monthly, data.plants, data.annual_reports))
+
+
 def plant_reference(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Check the registry, publish it as CSV and return it as read back."""
     plants = Dataset.of(spark, source).plants

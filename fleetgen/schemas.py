@@ -6,6 +6,7 @@ timestamps, so the session's time zone has no effect on any result.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()

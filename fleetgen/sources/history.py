@@ -6,7 +6,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgen.functions.calendar import MONTH_START, in_days
+from fleetgen.functions.calendar import MONTH_START, days_in, in_days
 from fleetgen.schemas import DATE, READINGS, STRING, record
 from fleetgen.sources import files
 from fleetgen.sources.table import Table
@@ -79,9 +79,21 @@ class History(Table):
         replaced = self.progress.get("replaced_days", {}) | dict.fromkeys(days, int(draft))
         self.commit(draft, replacing=partitions, replaced_days=replaced, **progress)
 
-    def days_replaced_since(self, version: int) -> list[str]:
+    def changes_since(
+        self, version: int, redo: Collection[str] = ()
+    ) -> tuple[list[str], DataFrame]:
+        """How to update sums taken at ``version``: the months to forget, and the rows to add.
+
+        The yyyy-MM months are those in ``redo`` and those with a day that was replaced. The rows
+        are all of those months, and the new ones of other months.
+        """
         replaced = self.progress.get("replaced_days", {})
-        return [day for day, replaced_in in replaced.items() if replaced_in > version]
+        months = sorted(
+            {*redo, *(day[:7] for day, edition in replaced.items() if edition > version)}
+        )
+        days = [day for period in months for day in days_in(period)]
+        rows = self.written_since(version).where(~in_days("local_date", days))
+        return months, rows.unionByName(self.read_days(days)) if months else rows
 
 
 def _partitions_holding(days: Collection[str]) -> set[str]:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetgen.session import side_by_side
+from fleetgen.session import side_by_side, work_folder
 from fleetgen.sources.csv_files import read_csv, write_csv
 from fleetgen.sources.editions import Editions
 
@@ -70,13 +70,19 @@ class ReportSet:
         folder, manifest = self._locate(name)
         entry = manifest["reports"][name]
         schema = StructType.fromJson(entry["schema"])
+        spark = self._session_for(schema.names)
         if manifest["format"] == "csv":
-            return read_csv(self.spark, folder, schema).toDF(*entry["columns"])
-        return self.spark.read.schema(schema).parquet(folder).toDF(*entry["columns"])
+            return read_csv(spark, folder, schema).toDF(*entry["columns"])
+        return spark.read.schema(schema).parquet(folder).toDF(*entry["columns"])
 
     def _write(self, build: Callable[[], Report], folder: str) -> dict:
         report = build()
         titled = report.titled()
+        if (spark := self._session_for(titled.columns)) is not self.spark:
+            handover = work_folder(self.spark)
+            titled.toDF(*map(str, range(len(titled.columns)))).write.parquet(handover)
+            in_order = ["_metadata.file_name", "_metadata.row_index"]
+            titled = spark.read.parquet(handover).orderBy(*in_order).toDF(*titled.columns)
         if self._file_format == "csv":
             write_csv(titled, folder)
         else:
@@ -84,6 +90,14 @@ class ReportSet:
         schema = titled.schema.jsonValue()
         return {"about": report.about, "columns": report.columns, "schema": schema}
 
+    def _session_for(self, titles: list[str]) -> SparkSession:
+        """The caller's session, or a case-sensitive one for titles that differ only in case."""
+        if len({title.lower() for title in titles}) == len(titles):
+            return self.spark
+        spark = self.spark.newSession()
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        return spark
+
     def _locate(self, name: str) -> tuple[str, dict]:
         current = self._editions.current()
         if current is None or name not in current.manifest["reports"]:

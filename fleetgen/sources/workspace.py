@@ -48,6 +48,10 @@ class Workspace:
     def quarantine(self) -> ReportSet:
         return self.report_set("quarantine")
 
+    @property
+    def curated(self) -> ReportSet:
+        return self.report_set("curated", "parquet")
+
     def report_set(self, name: str, file_format: str | None = None) -> ReportSet:
         return ReportSet(self.spark, self.path(name), file_format or self.report_format)
 

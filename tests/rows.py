@@ -1,6 +1,6 @@
 """Brief test rows: dates as text, decimals as text or numbers, trailing nulls left out."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import zip_longest
@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DateType, DecimalType, StructType
 
 from fleetgen import schemas
+from fleetgen.plans.catalog import all_queries
+from fleetgen.sources.dataset import Dataset
 
 SCHEMAS = {
     "readings": schemas.READINGS,
@@ -72,6 +74,13 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(in_order(rows, *columns), key=lambda row: [(v is None, v) for v in row])
 
 
+def ask(query: str, *columns: str, **tables: Iterable[Sequence]) -> list[tuple]:
+    """The sorted result of a named query over the given tables. All other tables are empty."""
+    spark = SparkSession.active()
+    given = {name: frame(schema, tables.get(name, ())) for name, schema in SCHEMAS.items()}
+    return rows_of(all_queries()[query](spark, Dataset(spark, "", given)), *columns)
+
+
 def days_from(first: str, n_days: int) -> Iterator[str]:
     return (str(date.fromisoformat(first) + timedelta(days=n)) for n in range(n_days))
 
@@ -86,6 +95,11 @@ def hourly(plant_id: int, first_day: str, values: Iterable, first_hour: int = 0)
     ]
 
 
+def monthly(plant_id: int, output: Mapping[str, float]) -> list[tuple]:
+    """One reading on the 15th of each yyyy-MM month."""
+    return [(f"{period}-15", 0, plant_id, mwh) for period, mwh in output.items()]
+
+
 def registry(*plant_ids: int) -> list[tuple]:
     return [(plant_id, f"Plant {plant_id}", "Wind", 10, None, None, 1) for plant_id in plant_ids]
 

@@ -38,6 +38,7 @@ def total_mwh(workspace) -> float:
 def test_a_days_work(fleetgen, workspace):
     printed = fleetgen("run", "--format", "csv", "--note", "Note", "Gross output")
     assert workspace.reports.folder("by_plant") in printed
+    assert printed.endswith("not_attempted: 1 days, 0 rows\nok: 1 days, 24 rows\n")
     assert in_order(workspace.reports.read("metadata"))[-1] == ("Note", "Gross output")
     assert "Added 0 readings" in fleetgen("ingest")
     assert "Jan 2024 - Jan 2024" in fleetgen("dashboard")
@@ -45,13 +46,18 @@ def test_a_days_work(fleetgen, workspace):
 
     assert "Merged 2 days" in fleetgen("refetch")
     assert "48.0" in fleetgen("monthly")
-    fleetgen("publish")
+    fleetgen("publish", "--caveats")
+    assert dict(in_order(workspace.reports.read("metadata"))).keys() > {"Caveat: partial_year 2024"}
     assert in_order(workspace.reports.read("summary")) == [("2024-01", 48)]
     status = fleetgen("status")
     assert "2024-01-03" in status and "No longer read" in status
 
     fleetgen("pivot", "Plant 1", "Unknown")
     assert in_order(workspace.report_set("pivot").read("wide_pivot")) == [("2024-01", 48, 0)]
+    (whole_fleet,) = Path(fleetgen("pivot").strip()).glob("part-*")
+    assert whole_fleet.read_text() == "Year-Month,Plant 1\n2024-01,48.0\n"
+    assert "annual_total" in fleetgen("factors")
+    assert "|stuck|48|" in fleetgen("curate").replace(" ", "")
 
 
 def test_moving_history_in_and_out_as_csv(fleetgen, workspace, tmp_path):

@@ -5,17 +5,28 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Row
 
 from fleetgen.jobs.corrections import refetch
 from fleetgen.jobs.daily_run import daily_run
-from fleetgen.jobs.ingest import Ingest, ingested_rows
+from fleetgen.jobs.ingest import Ingest, RunOutcome, ingested_rows
 from fleetgen.operators.registry import RegistryError
 from fleetgen.operators.rollup import plant_days
+from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS, PLANTS
 from fleetgen.settings import RunCalendar
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.landing import LandingZone
 from fleetgen.streaming.deliveries import stream_ingest
-from tests.rows import attempt, days_from, in_order, registry, response, rows_of, write_tables
+from tests.rows import (
+    attempt,
+    days_from,
+    frame,
+    in_order,
+    registry,
+    response,
+    rows_of,
+    write_tables,
+)
 
 CALENDAR = RunCalendar(date(2024, 1, 1), date(2024, 1, 7))
 
@@ -145,13 +156,38 @@ def test_the_daily_run_starts_from_nothing_and_can_be_repeated(spark, tmp_path,
     data = Dataset(spark, write_tables(tmp_path / "data", **feed_only))
     editions = []
     for n_new_rows in (78, 0):
-        assert in_order(daily_run(data, workspace, CALENDAR)) == [(n_new_rows, 1, 2, 0.078)]
+        totals, outcome = daily_run(data, workspace, CALENDAR)
+        assert in_order(totals) == [(n_new_rows, 1, 2, 0.078)] and outcome.n_new_rows == n_new_rows
         reports = workspace.reports
         editions.append({name: in_order(reports.read(name)) for name in reports.guide()})
     assert editions[0] == editions[1]
     assert editions[0]["summary"] == [("2023-12", 2), ("2024-01", 76)]
 
 
+@pytest.mark.parametrize(("n_empty", "is_advised"), [(2, False), (3, True)])
+def test_a_run_ends_with_the_outcome_of_its_own_pending_days(workspace, n_empty, is_advised):
+    calendar = RunCalendar(date(2024, 1, 1), date(2024, 1, 12))
+    stored, whole, short, *others = calendar.days
+    attempts = [attempt(day, error="timeout") for day in (stored, *others[:3])]
+    attempts += map(attempt, (whole, short, *others[3 : 3 + n_empty]))
+    rows = frame(FEED_ROWS, response(whole, 1) + response(short, 1, 2) + response(short, 9))
+    ingest = Ingest(workspace.history, workspace.log, frame(PLANTS, registry(1)))
+    outcome = ingest.catch_up(frame(FETCH_ATTEMPTS, attempts), rows, calendar, {stored})
+    assert rows_of(outcome.as_frame(workspace.spark)) == [
+        ("api_error", 3, 0, is_advised),
+        ("empty_response", n_empty, 0, is_advised),
+        ("not_attempted", 5 - n_empty, 0, is_advised),
+        ("ok", 1, 24, is_advised),
+        ("partial_day", 1, 2, is_advised),
+    ]
+    assert ("run again" in str(outcome)) == is_advised
+
+
+def test_an_uneventful_run_says_so():
+    assert str(RunOutcome.of([], [])) == "No day was pending."
+    assert "Every pending day was ok" in str(RunOutcome.of(["day"], [Row(status="ok", n_kept=1)]))
+
+
 def test_a_repeated_plant_id_stops_the_run_before_it_writes(spark, tmp_path, workspace):
     tables = TABLES | {"plants": [(1, "One", "Wind"), (1, "Other", "Wind")]}
     with pytest.raises(RegistryError, match="plant_id '1'"):

@@ -61,3 +61,10 @@ def test_months_can_be_summed_again_after_a_sale(spark, workspace, history, tabl
     sold = frame(PLANTS, [(1, "Kept", "Wind", 1, None, "2024-01-01")])
     MonthlyTable(spark, workspace.path("monthly"), history, sold).refresh(["2024-01", "2024-02"])
     assert rows_of(table.read()) == [("2024-01", 1, 1, 10, "updated")]
+
+
+def test_a_new_a_moved_and_a_withdrawn_sale_are_followed_unasked(spark, workspace, history, table):
+    for owned_to, expected in (("2024-01-01", [10]), ("2024-01-31", [15]), (None, [15, 0])):
+        plants = frame(PLANTS, [(1, "Kept", "Wind", 1, None, owned_to), REGISTRY[1]])
+        MonthlyTable(spark, workspace.path("monthly"), history, plants).refresh()
+        assert [mwh for _, mwh in rows_of(table.read(), "period", "production_mwh")] == expected

@@ -1,19 +1,70 @@
 """What has to hold on a cluster: lean plans, a shared checkpoint folder and retried tasks."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetgen import session
+from fleetgen.jobs.daily_run import daily_run
 from fleetgen.jobs.ingest import Ingest
 from fleetgen.jobs.publish import publish_reports
+from fleetgen.operators.overlaps import overlap_groups
 from fleetgen.plans.catalog import all_queries
+from fleetgen.schemas import READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.workspace import Workspace
-from tests.rows import rows_of
+from tests.rows import (
+    arrow_table,
+    attempt,
+    days_from,
+    frame,
+    hourly,
+    registry,
+    response,
+    rows_of,
+    write_tables,
+)
+
+N_FILES = 10
+N_READINGS = N_FILES * 20 * 24 * 50
+
+
+@pytest.fixture(scope="module")
+def long_fleet(tmp_path_factory) -> str:
+    """Twenty plants, one of them sold, with a file of readings for every fifty days."""
+    days = ["2022-01-01", "2022-01-02"]
+    folder = write_tables(
+        tmp_path_factory.mktemp("long"),
+        plants=[*registry(*range(19)), (19, "Sold", "Solar", 1, None, "2020-06-01")],
+        fetch_attempts=map(attempt, days),
+        feed_rows=[row for day in days for row in response(day, 1)],
+    )
+    Path(folder, "readings.parquet").mkdir()
+    for day in list(days_from("2020-01-01", 50 * N_FILES))[::50]:
+        rows = [row for n in range(20) for row in hourly(n, day, range(24 * 50))]
+        pq.write_table(arrow_table(READINGS, rows), f"{folder}/readings.parquet/{day}.parquet")
+    return folder
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the rows that the block's tasks have ``read`` from files and ``shuffled``."""
+    context, rows = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
 @pytest.fixture
@@ -57,6 +108,44 @@ def test_readings_are_reduced_before_their_first_shuffle(plan_of, as_if_huge, na
         assert "Aggregate" in later_steps[-1]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_output_quantiles",
+        "stratified_audit_sample",
+        "stream_monthly_generation",
+        "stream_rolling_week",
+    ],
+)
+def test_few_rows_are_shuffled_even_if_nothing_fits_a_broadcast(
+    spark, long_fleet, as_if_huge, name
+):
+    with counting_rows(spark) as rows:
+        all_queries()[name](spark, long_fleet).collect()
+    assert 0 < rows["shuffled"] < N_READINGS / 4
+
+
+def test_a_first_run_reads_the_history_twice_and_later_ones_hardly(spark, long_fleet, workspace):
+    data, calendar = Dataset(spark, long_fleet), RunCalendar(date(2020, 1, 1), date(2022, 1, 2))
+    sample_files = 3 * N_READINGS / N_FILES
+    for n_passes in (2, 0):
+        with counting_rows(spark) as rows:
+            daily_run(data, workspace, calendar)
+        assert 0 < rows["read"] - n_passes * N_READINGS < sample_files + 5000
+        calendar = RunCalendar(calendar.start, date(2022, 1, 3))
+
+
+def test_near_copies_of_a_meter_are_grouped_without_a_row_per_pair(spark):
+    days = [[hour * (day + 1) for hour in range(24)] for day in range(13)]
+    readings = []
+    for n in range(300):
+        own = (days[day] if day < 4 or n >> day - 4 & 1 else [None] * 24 for day in range(13))
+        readings += hourly(n, "2024-01-01", [mwh for day in own for mwh in day])
+    with counting_rows(spark) as rows:
+        groups = rows_of(overlap_groups(frame(READINGS, readings)))
+    assert groups == [(n, 0, 300, 299) for n in range(300)] and rows["shuffled"] < 300 * 299 / 2
+
+
 def test_the_rollup_prunes_its_scan_and_stays_in_the_jvm(plan_of):
     plan = plan_of("monthly_generation")
     (scan,) = (line for line in plan if "FileScan parquet [local_date" in line)
@@ -72,12 +161,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, con
     assert Workspace.at(spark).folder.startswith(f"{tmp_path}/")
 
 
-def test_a_sessions_own_settings_are_left_alone(spark, awkward_fleet, configure):
+def test_a_sessions_own_settings_are_left_alone(spark, configure):
     configure({"spark.sql.files.openCostInBytes": "8m"})
-    Dataset(spark, awkward_fleet)
+    session.apply_data_defaults(spark)
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "8m"
 
 
+def test_a_query_changes_no_setting_of_the_callers_session(spark, awkward_fleet):
+    own = spark.newSession()
+    before = own.conf.getAll
+    all_queries()["monthly_generation"](own, awkward_fleet).collect()
+    assert own.conf.getAll == before
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.fleetgen.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
