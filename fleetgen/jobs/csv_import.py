@@ -54,7 +54,7 @@ def import_exports(folder: str, history: History, quarantine: ReportSet) -> dict
 
 
 def _not_yet_imported(present: DataFrame, imported: DataFrame) -> dict[str, int]:
-    """The new files with their sizes. A scan lists its files on the driver in any case."""
+    """The new files with their sizes. The list is no longer than the one that a scan makes."""
     known = imported.selectExpr("source_file", "n_bytes AS n_imported")
     differing = present.join(known, "source_file", "left").where("NOT n_bytes <=> n_imported")
     sizes = {}
