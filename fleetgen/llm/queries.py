@@ -109,9 +109,10 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page, by rule or by how much junk its host serves."""
+    """Allow or block each page, by rule or by how much junk and spam its host serves."""
     pages = read_table(spark, folder, "pages")
-    reputation = url_reputation.host_reputation(pages, url_reputation.is_junk_page(F.col("html")))
+    is_bad = url_reputation.is_unwanted_page(F.col("url"), F.col("html"))
+    reputation = url_reputation.host_reputation(pages, is_bad)
     return url_reputation.judge_urls(pages, reputation, URL_RULES)
 
 

@@ -25,6 +25,16 @@ PUBLIC_SUFFIXES = frozenset(
     "ac.uk co.in co.jp co.nz co.uk co.za com.au com.br com.cn com.mx com.tr gov.uk org.uk".split()
 )
 
+# Words that in a URL mostly announce gambling, adult content, dubious medicine or advertising.
+SPAM_WORDS = frozenset(
+    """
+    bets betting casino jackpot lottery poker roulette slots
+    adult escort escorts nude porn xxx
+    cialis pills steroids viagra
+    ads adserver payday popunder spam warez
+    """.split()
+)
+
 # Each level with the one above it.
 LEVELS = (("host", "domain"), ("domain", "suffix"), ("suffix", "crawl"))
 
@@ -55,11 +65,18 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def is_junk_page(html: Column) -> Column:
-    """An outcome for pages that nobody labelled: whether the visible text fails a quality rule.
+def is_unwanted_page(url: Column, html: Column, spam_words: Collection[str] = SPAM_WORDS) -> Column:
+    """A rough outcome for pages that nobody labelled: a spam word in the URL, or junk as the text.
 
-    It is null for a page without HTML.
+    Either errs on single pages, such as an article about casinos. The reputation evens that out.
     """
+    words = F.split(F.lower(F.coalesce(url, F.lit(""))), "[^a-z]+")
+    listed = F.lit(sorted(spam_words)).cast("array<string>")
+    return F.arrays_overlap(words, listed) | is_junk_page(html)
+
+
+def is_junk_page(html: Column) -> Column:
+    """Whether the visible text fails a quality rule; null for a page without HTML."""
     markup = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
     text = F.regexp_replace(html, markup, " ")
     text = F.regexp_replace(F.regexp_replace(text, "&(?:amp|lt|gt);", "&"), r"&#?\w{1,8};", " ")

@@ -10,6 +10,7 @@ from fleetgen.llm.url_reputation import (
     beta_floor,
     host_reputation,
     is_junk_page,
+    is_unwanted_page,
     judge_urls,
     prior_strength,
 )
@@ -116,6 +117,19 @@ def test_a_page_is_junk_by_its_visible_text(spark):
     assert [value for (value,) in junk.collect()] == [False, True, None, True, True, True]
 
 
+def test_spam_words_condemn_a_host_that_is_full_of_them_but_not_one_article(spark):
+    urls = [f"http://shop.test/Cheap_Pills/{n}" for n in range(20)]
+    urls += [f"http://news.test/downloads/{n}" for n in range(20)] + ["http://news.test/casino-law"]
+    rows = [(n, url, Prose(n).text(20)) for n, url in enumerate(urls)]
+    pages = frame(spark, rows, "page_id long, url string, html string")
+    reputation = host_reputation(pages, is_unwanted_page(F.col("url"), F.col("html")))
+    assert {row.host: row.n_bad for row in reputation.collect()} == {
+        "shop.test": 20, "news.test": 1
+    }
+    verdicts = [row.verdict for row in sorted(judge_urls(pages, reputation).collect())]
+    assert verdicts == ["block"] * 20 + ["allow"] * 21
+
+
 def test_odd_rows_all_stay(spark):
     long = "http://" + "a." * 100_000 + "test/" + "b" * 100_000
     rows = [(1, None, True), (1, None, True), (None, "", None), (2, long, False)]
