@@ -109,19 +109,16 @@ def _prefixes(compared: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64("pivot", "shingle").alias("node"),
         *("pivot", "member", "is_stray", "size", "n_foreign", "place"),
     )
-    is_foreign = F.col("place") < F.col("n_foreign")
-    commonest_first = Window.partitionBy("pivot", "member").orderBy(
-        is_foreign.desc(), F.desc("n_uses"), "node"
-    )
+    foreign = with_totals(uses.where("place < n_foreign"), "node", F.count("*").alias("n_uses"))
+    commonest_first = Window.partitionBy("pivot", "member").orderBy(F.desc("n_uses"), "node")
     by_rarity = F.col("n_foreign") - F.row_number().over(commonest_first)
-    n_left = F.col("size") - F.when(is_foreign, by_rarity).otherwise(F.col("place"))
+    shared = foreign.where("n_uses > 1").withColumn("place", by_rarity).drop("n_uses")
     share, whole = similarity.least_share.as_integer_ratio()
-    reach = F.call_function("div", n_left * (share + whole), F.lit(share)) - F.col("size")
     return (
-        with_totals(uses, "node", F.count("*").alias("n_uses"))
-        .where("n_uses > 1")
-        .select("node", "pivot", "member", "is_stray", "size", reach.alias("reach"))
-        .where(F.col("reach") * whole >= F.col("size") * share)
+        shared.unionByName(uses.where("place >= n_foreign"))
+        .withColumn("reach", F.expr(f"(size - place) * {share + whole} div {share} - size"))
+        .where(f"reach * {whole} >= size * {share}")
+        .drop("n_foreign", "place")
     )
 
 

@@ -19,7 +19,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetgen.llm.batches import each_row, map_rows, per_text
@@ -97,8 +97,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "digest", "first", F.coalesce("group", "member").alias("group")
         )
     )
-    leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
-    led = spread_lookup(grouped.drop("first"), leaders, "group", F.col("digest"))
+    led = with_totals(grouped, "group", F.min("first").alias("leader")).select("digest", "leader")
     result = spread_lookup(rows.drop("signature"), led, "digest", F.struct(*ROW_KEY))
     return result.withColumn("leader", F.coalesce("leader", precedence))
 
@@ -120,13 +119,14 @@ def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     wanted = cells.unionByName(crowded, allowMissingColumns=True) if crowded else cells
     keys = members.join(wanted.select("member").distinct(), "member").select("member", "first.*")
     candidates = stored(texts.join(keys, ROW_KEY).select("member", "text").distinct())
-    stars = stored(_confirmed_stars(cells, candidates, similarity))
+    stars = []
     if crowded:
         compared = compare_with_pivots(around_pivots(crowded), candidates, similarity)
-        cells = _similar_cells(stray_nodes(compared, similarity), signatures, similarity)
-        of_strays = stored(_confirmed_stars(cells, candidates, similarity))
-        stars = stars.union(compared.select("hub", "member")).union(of_strays)
-    return stars.where("hub < member").toDF("low", "high")
+        stars.append(compared.select("hub", "member"))
+        strays = stray_nodes(compared, similarity)
+        cells = cells.union(_similar_cells(strays, signatures, similarity))
+    stars.append(stored(_confirmed_stars(cells, candidates, similarity)))
+    return reduce(DataFrame.union, stars).where("hub < member").toDF("low", "high")
 
 
 def _grow_trees(
@@ -155,8 +155,10 @@ def _grow_trees(
             .otherwise("crowd")
         )
         sized = with_totals(paths, "node", F.count("*").alias("count")).where("count > 1")
-        levels.append(stored(sized.select("node", "member", "count", kind.alias("kind"))))
-        present = {row.kind for row in levels[-1].select("kind").distinct().collect()}
+        seen = Observation()
+        nodes = sized.select("node", "member", "count", kind.alias("kind"))
+        levels.append(stored(nodes.observe(seen, F.collect_set("kind").alias("kinds"))))
+        present = set(seen.get["kinds"])
         kinds |= present
         if "open" not in present:
             break
@@ -168,7 +170,7 @@ def _grow_trees(
             F.col("count").alias("parent_size"),
             "member",
         )
-    nodes = reduce(lambda upper, lower: upper.union(lower), levels)
+    nodes = reduce(DataFrame.union, levels)
     crowded = nodes.where("kind = 'crowd'") if "crowd" in kinds else None
     return nodes.where("kind = 'leaf'").select("node", "member"), crowded
 
