@@ -112,8 +112,9 @@ def _score_plant(table: pa.Table) -> dict:
     shift = (days.mean_mw - days.recent_mw).clip(excused.clip(upper=0), excused.clip(lower=0))
     by_past = days.recent_mw + shift
     errors = days.mean_mw - by_past
-    when_it_stopped = usual_before(errors).where(is_running.shift(fill_value=False)).ffill()
-    usual = usual_before(errors.where(is_running)).where(is_running, when_it_stopped)
+    when_it_stopped = usual_before(errors).where(is_running.shift(fill_value=False))
+    while_standing = when_it_stopped.ffill(limit=RECENT_DAYS - 1).fillna(errors.abs())
+    usual = usual_before(errors.where(is_running)).where(is_running, while_standing)
 
     by_neighbours = (days.rated_mw * days.nearby_load).fillna(by_past).fillna(days.rated_mw / 2)
     expected = by_past.where(is_settled, by_neighbours.fillna(days.mean_mw))
@@ -127,8 +128,9 @@ def score_days(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Each owned plant-day with its ``expected_mw`` and a signed ``score`` in usual errors.
 
     A running day is measured by the errors of earlier running days. A standstill is measured by
-    those of all days before it began, so it only stands out for a plant that seldom stands still.
-    The mean of fewer hours is allowed a larger error. An unrated plant scores 0 until it has run.
+    those of all days before it began, so it only stands out for a plant that seldom stands still,
+    and only until it has filled the plant's recent past. The mean of fewer hours is allowed a
+    larger error. An unrated plant scores 0 until it has run.
     """
     attributes = "fuel_type", "plant_location", "capacity_mw"
     profiles = owned_days(day_profiles(readings), plants, *attributes)

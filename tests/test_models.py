@@ -192,6 +192,13 @@ def test_a_standstill_is_anomalous_only_for_a_plant_that_seldom_stands():
     assert rows_of(ranked, "plant_id", "local_date") == outage
 
 
+def test_a_plant_that_has_closed_stops_being_news_after_four_weeks():
+    rows = output(1, "Geothermal", 10, n_days=200)
+    closed = frame(READINGS, changed(rows, lambda day, *_: day >= "2024-03-01", 0))
+    ranked = anomalies.anomalous_days(closed, frame(PLANTS, registry(1)))
+    assert rows_of(ranked, "local_date") == [(day,) for day in days_from("2024-03-01", 28)]
+
+
 def test_a_spike_is_ranked_on_a_short_day_and_on_a_young_plant_but_a_short_day_alone_is_not():
     rows = [row for i in range(4) for row in output(i, "Solar", 10)]
     spikes = [(0, "2024-01-20"), (1, "2024-01-04"), (2, "2024-01-01")]
