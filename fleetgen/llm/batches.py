@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
@@ -15,7 +15,20 @@ import fleetgen
 
 # Arrays with an entry per byte of a slice still fit the processor's cache.
 SLICE_BYTES = 1 << 18
-ROWS_PER_BATCH = 4096
+ROWS_PER_BATCH = 256
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 22
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python in batches of a few megabytes, unless the session sets a size itself.
+
+    Spark's default suits short rows. Outside its heap, an executor holds several copies of a batch
+    for each of its tasks. The setting changes no result, and is for entry points to apply.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def shipped(function: Callable) -> Callable:

@@ -5,8 +5,10 @@ by models of the other nine tenths. For each model a logistic curve then tells t
 language from foreign ones, for which the other languages and reversed texts stand in.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,10 @@ CALIBRATION_ONE_IN = 10
 MAX_LANGUAGES = 10_000
 
 # Each distinct gram of a slice is looked up once, so larger slices than usual pay.
-_SLICE_BYTES = 1 << 21
+_SLICE_BYTES = 1 << 20
+
+# A task adds up this many partial counts before it passes them on.
+_COUNTS_HELD = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -120,21 +125,32 @@ def _valid_text() -> Column:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies, n_held = defaultdict(list), 0
     for batch in batches:
         labels = batch.select(["lang", "calibrates"]).to_pandas()
-        for (lang, calibrates), rows in labels.groupby(["lang", "calibrates"]).indices.items():
+        for label, rows in labels.groupby(["lang", "calibrates"]).indices.items():
             texts = batch["text"].take(rows)
-            tallies = [pc.value_counts(character_grams(texts[part])[0]) for part in slices(texts)]
-            tally = pa.Table.from_struct_array(pa.concat_arrays(tallies))
-            total = tally.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(lang, len(total)),
-                    "calibrates": pa.repeat(bool(calibrates), len(total)),
-                    "gram": total["values"].to_numpy().view(np.int64),
-                    "count": total["counts_sum"].to_numpy(),
-                }
-            )
+            for part in slices(texts):
+                tallies[label].append(pc.value_counts(character_grams(texts[part])[0]))
+                n_held += len(tallies[label][-1])
+        if n_held > _COUNTS_HELD:
+            yield from starmap(_added_up, tallies.items())
+            tallies, n_held = defaultdict(list), 0
+    yield from starmap(_added_up, tallies.items())
+
+
+def _added_up(label: tuple[str, bool], tallies: list[pa.StructArray]) -> pa.RecordBatch:
+    lang, calibrates = label
+    grams, counts = pa.concat_arrays(tallies).flatten()
+    encoded = grams.dictionary_encode()
+    return pa.record_batch(
+        {
+            "lang": pa.repeat(lang, len(encoded.dictionary)),
+            "calibrates": pa.repeat(bool(calibrates), len(encoded.dictionary)),
+            "gram": encoded.dictionary.view(pa.int64()),
+            "count": np.bincount(encoded.indices.to_numpy(), counts.to_numpy()).astype(np.int64),
+        }
+    )
 
 
 def _models_of(counts: pd.DataFrame, column: str, curves: dict[str, np.ndarray]) -> LanguageModels:

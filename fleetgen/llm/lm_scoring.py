@@ -32,8 +32,8 @@ from fleetgen.llm.tables import most_frequent, stored, whole_text, with_fields
 
 END_MARK = 0
 
-# Counts and normalisers are shared within a slice, so larger slices than usual pay.
-_COUNT_BYTES, _SCORE_BYTES = 1 << 25, 1 << 23
+# A task counts this many tokens at once, and normalises each distinct context of a slice once.
+_COUNT_TOKENS, _SCORE_BYTES = 1 << 22, 1 << 23
 
 # Parameters are averaged as whole multiples of this, so the order of summation cannot matter.
 _RESOLUTION = 2.0**-12
@@ -176,10 +176,18 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        tally = pc.value_counts(pa.chunked_array(held, pa.int64()))
+        return pa.record_batch(tally.flatten(), names=["token", "count"])
+
+    held = []
     for batch in batches:
-        for rows in slices(batch["text"], _COUNT_BYTES):
-            tally = pc.value_counts(token_hashes(batch["text"][rows])[0].view(np.int64))
-            yield pa.record_batch(tally.flatten(), names=["token", "count"])
+        held.append(token_hashes(batch["text"])[0].view(np.int64))
+        if sum(map(len, held)) >= _COUNT_TOKENS:
+            yield counted(held)
+            held = []
+    if held:
+        yield counted(held)
 
 
 def _lexicon_of(frequent: pa.Table, network_words: int) -> Lexicon:

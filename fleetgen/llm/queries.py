@@ -15,6 +15,7 @@ from fleetgen.llm import (
     secret_scan,
     url_reputation,
 )
+from fleetgen.llm.batches import use_small_batches
 from fleetgen.llm.similarity import Similarity
 from fleetgen.llm.spans import span_list
 from fleetgen.llm.url_reputation import ALLOW, BLOCK, UrlRule
@@ -28,6 +29,7 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

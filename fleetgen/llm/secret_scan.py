@@ -33,6 +33,15 @@ CANDIDATE = pa.struct(
 )
 
 
+class Sharing(NamedTuple):
+    """The columns that name owner and repository, and how many of each make a value an example."""
+
+    owner: str = "source"
+    repository: str = "doc_id"
+    example_owners: int = 3
+    example_repositories: int = 5
+
+
 class Detector(NamedTuple):
     """A pattern that ends with the group ``value``. A ``base`` one's matches always count."""
 
@@ -108,20 +117,14 @@ def ownership(occurrences: DataFrame) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame,
-    owner: str = "source",
-    repository: str = "doc_id",
-    example_owners: int = 3,
-    example_repositories: int = 5,
-    into: str = "findings",
+    docs: DataFrame, sharing: Sharing = Sharing(), into: str = "findings"
 ) -> DataFrame:
     """Add the column ``into``: each text's findings, by start and then in detector order.
 
     A finding has ``kind``, ``start``, ``end``, ``value_start``, ``base``, ``value_hash``,
-    ``n_owners``, ``n_repositories`` and a ``verdict``. The verdict is ``example`` if at least
-    ``example_owners`` owners and ``example_repositories`` repositories hold the value, else
-    ``live`` if it looks random, else ``weak``. Matches of the base detectors are reported with any
-    verdict, the others only if they are live.
+    ``n_owners``, ``n_repositories`` and a ``verdict``. The verdict is ``example`` if the value is
+    as widely held as ``sharing`` says, else ``live`` if it looks random, else ``weak``. Matches of
+    the base detectors are reported with any verdict, the others only if they are live.
 
     Null and empty texts have no findings, and long ones are searched whole. A null owner or
     repository counts as one more of its kind. Repeated rows all stay but count once, and an empty
@@ -129,6 +132,25 @@ def scan_secrets(
 
     Only documents with a candidate are stored and shuffled; the rest go straight through.
     """
+    flagged, clean = _flagged_and_clean(docs, sharing, into)
+    everything = flagged.union(clean.withColumn(into, F.lit(None)))
+    return everything.withColumn(into, F.coalesce(into, F.array()))
+
+
+def mask_secrets(docs: DataFrame, sharing: Sharing = Sharing()) -> DataFrame:
+    """The same rows and columns, with ``[SECRET]`` for every value found that is not an example."""
+    name = unused_name(docs, "findings")
+    masks = F.transform(
+        F.filter(name, lambda finding: finding.verdict != EXAMPLE),
+        lambda f: F.struct(f.value_start.alias("start"), f.end, F.lit("SECRET").alias("label")),
+    )
+    flagged, clean = _flagged_and_clean(docs, sharing, name)
+    return with_masked_text(flagged, masks).drop(name).union(clean)
+
+
+def _flagged_and_clean(docs: DataFrame, sharing: Sharing, into: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that have a candidate, with their findings or null, and all others."""
+    owner, repository, example_owners, example_repositories = sharing
     found, row = unused_name(docs, f"{into}_candidates"), unused_name(docs, f"{into}_row")
     scanned = docs.withColumn(
         found, evaluated_once(found_spans(secret_candidates, _SCREEN, CANDIDATE))
@@ -157,19 +179,4 @@ def scan_secrets(
     findings = judged.groupBy(row).agg(in_order.alias(into))
 
     flagged = suspects.drop(found, into).join(findings, row, "left").drop(row)
-    clean = scanned.where(F.size(found) == 0).drop(found, into)
-    everything = flagged.union(clean.withColumn(into, F.lit(None)))
-    return everything.withColumn(into, F.coalesce(into, F.array()))
-
-
-def mask_secrets(docs: DataFrame, **options) -> DataFrame:
-    """The same rows and columns, with ``[SECRET]`` for every value found that is not an example.
-
-    ``options`` are those of ``scan_secrets``.
-    """
-    name = unused_name(docs, "findings")
-    masks = F.transform(
-        F.filter(name, lambda finding: finding.verdict != EXAMPLE),
-        lambda f: F.struct(f.value_start.alias("start"), f.end, F.lit("SECRET").alias("label")),
-    )
-    return with_masked_text(scan_secrets(docs, into=name, **options), masks).drop(name)
+    return flagged, scanned.where(F.size(found) == 0).drop(found, into)
