@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,33 +97,24 @@ def mix_sources(
     """
     if block_chars < 1 or max_epochs < 1:
         raise ValueError("block_chars and max_epochs must be at least 1.")
-    own, lane, turn, start, epoch, block = (
-        unused_name(docs, f"mix_{name}") for name in "own lane turn start epoch block".split()
-    )
-    lot = F.xxhash64("doc_id", "text", F.lit(seed))
-    drawn = docs.withColumn(
-        own,
-        F.struct(
-            F.col("source").cast("string").alias("source"),
-            F.shiftright(lot, 62 - shuffle_partitions(docs).bit_length()).alias("bucket"),
-            lot.alias("lot"),
-            F.greatest(F.length(whole_text()), F.lit(1)).cast("long").alias("chars"),
-        ),
-    )
-    buckets = stored(
-        drawn.select(f"{own}.*").groupBy("source", "bucket").agg(F.sum("chars").alias("chars"))
+    extent, lane, epoch, block, turn = (
+        unused_name(docs, f"mix_{name}") for name in "extent lane epoch block turn".split()
     )
+    source, lot = F.col("source").cast("string"), F.xxhash64("doc_id", "text", F.lit(seed))
+    lots = F.shiftright(lot, 62 - shuffle_partitions(docs).bit_length())
+    per_bucket = docs.groupBy(source.alias("source"), lots.alias("lots"))
+    buckets = stored(per_bucket.agg(F.sum(_chars()).alias("chars")))
     sizes = _source_sizes(buckets)
     parts = _whole_parts(weights(sizes) if callable(weights) else weights, sizes)
     lanes, turns = _timetable(docs, parts, sizes, block_chars, max_epochs)
 
-    doc, plan, place = F.col(own), F.col(lane), F.col(turn)
-    begin = F.col(epoch) * plan.chars + F.col(start)
+    doc, plan, place = F.col(extent), F.col(lane), F.col(turn)
+    begin = F.col(epoch) * plan.chars + doc.start
     end = F.least(begin + doc.chars, plan.supply)
     pieces = (
-        _with_start(drawn, own, buckets, start)
-        .join(_broadcast_as(lanes, lane), doc.source.eqNullSafe(plan.source))
-        .withColumn(epoch, F.explode(_steps(F.lit(0), plan.supply - F.col(start), plan.chars)))
+        _with_extent(docs, F.xxhash64(source, lots), lot, buckets, extent)
+        .join(_broadcast_as(lanes, lane), source.eqNullSafe(plan.source))
+        .withColumn(epoch, F.explode(_steps(F.lit(0), plan.supply - doc.start, plan.chars)))
         .withColumn(block, F.explode(_steps(begin, end, F.lit(block_chars))))
         .join(
             _broadcast_as(turns, turn),
@@ -146,10 +137,14 @@ def mix_sources(
         "piece_start": first - begin,
         "piece_chars": last - first,
     }
-    return pieces.withColumns(placed).drop(own, lane, turn, start, epoch, block)
+    return pieces.withColumns(placed).drop(extent, lane, epoch, block, turn)
+
 
+def _chars() -> Column:
+    return F.greatest(F.length(whole_text()), F.lit(1)).cast("long")
 
-def _steps(begin, end, step):
+
+def _steps(begin: Column, end: Column, step: Column) -> Column:
     """The numbers of the stretches of length ``step`` that the range from begin to end touches."""
     return F.sequence(*(F.call_function("div", at.cast("long"), step) for at in (begin, end - 1)))
 
@@ -204,18 +199,22 @@ def _timetable(
     )
 
 
-def _with_start(drawn: DataFrame, own: str, buckets: DataFrame, name: str) -> DataFrame:
-    """Add where each document starts in its source's stream, which is in the order of the lots.
+def _with_extent(
+    docs: DataFrame, bucket: Column, lot: Column, buckets: DataFrame, name: str
+) -> DataFrame:
+    """Add each document's ``start`` and ``chars`` in its source's stream, which is in order of lot.
 
-    A bucket is a range of lots, so even the largest source is summed by many tasks at once.
+    A bucket is a source's range of lots, so even the largest source is summed by many tasks. The
+    running sum and the join have that same key, and share one shuffle.
     """
-    earlier = F.sum("chars").over(Window.partitionBy("source").orderBy("bucket")) - F.col("chars")
-    starts = buckets.select(F.struct("source", "bucket", earlier.alias("start")).alias(name))
-    doc, bucket = F.col(own), F.col(name)
-    in_bucket = Window.partitionBy(doc.source, doc.bucket).orderBy(doc.lot)
-    ahead = F.sum(doc.chars).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - doc.chars
-    located = drawn.withColumn(own, doc.withField("ahead", ahead))
-    joined = located.join(
-        starts, doc.source.eqNullSafe(bucket.source) & (doc.bucket == bucket.bucket)
+    key, own = unused_name(docs, "mix_bucket"), F.col(name)
+    measures = F.struct(lot.alias("lot"), _chars().alias("chars"))
+    so_far = Window.partitionBy(key).orderBy(own.lot).rowsBetween(Window.unboundedPreceding, 0)
+    summed = docs.withColumns({key: bucket, name: measures}).withColumn(
+        name, own.withField("ahead", F.sum(own.chars).over(so_far) - own.chars)
     )
-    return joined.withColumn(name, bucket.start + doc.ahead)
+    earlier = F.sum("chars").over(Window.partitionBy("source").orderBy("lots")) - F.col("chars")
+    starts = buckets.select(F.xxhash64("source", "lots").alias(key), earlier.alias(name))
+    start, chars = starts[name] + summed[name].ahead, summed[name].chars
+    extent = F.struct(start.alias("start"), chars.alias("chars"))
+    return summed.join(starts, key).select(docs["*"], extent.alias(name))

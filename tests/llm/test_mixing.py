@@ -65,6 +65,12 @@ def test_the_partitioning_does_not_change_the_stream(docs, mix, configure, as_if
     assert in_order(mix_sources(docs.repartition(5), WEIGHTS, block_chars=500)) == mix
 
 
+def test_the_texts_are_shuffled_only_once(docs, as_if_huge, capsys):
+    mix_sources(docs, WEIGHTS).explain()
+    above_the_texts = capsys.readouterr().out.partition("LocalTableScan [doc_id")[0]
+    assert above_the_texts.count("Exchange hashpartitioning") == 1
+
+
 def test_a_source_retires_after_its_last_epoch_and_one_without_weight_stays_out(spark):
     docs = documents(spark, ["x" * 100, "y" * 10, "z"], sources=["large", "small", "unwanted"])
     weights = {"large": 1, "small": 1, "unwanted": 0, "absent": 5}
@@ -80,13 +86,13 @@ def test_tempering_favours_small_sources_up_to_a_bound():
 
 def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     texts, ids = [None, "", "é" * 200_000, "same", "same", "no id"], [0, 1, 2, 3, 3, None]
-    extras = "slot mix_own mix_start chars bucket start turn"
+    extras = "slot mix_extent mix_bucket chars bucket start turn"
     mix = in_order(
         mix_sources(with_extra_columns(documents(spark, texts, ids), extras), max_epochs=1)
     )
     sizes = Counter()
     for piece in mix:
-        assert piece.position == sizes.total() and piece.mix_own == piece.start == "mine"
+        assert piece.position == sizes.total() and piece.mix_extent == piece.start == "mine"
         sizes[piece.doc_id] += piece.piece_chars
     assert sizes == {0: 1, 1: 1, 2: 200_000, 3: 8, None: 5}
     assert [piece.text for piece in mix if piece.doc_id == 0] == [None]
