@@ -98,12 +98,16 @@ def test_the_strength_of_a_known_prior_is_recovered(spark, strength):
 
 
 def test_the_floor_is_close_to_the_true_quantile(spark):
+    def quantile(a: float, b: float) -> float:
+        """Exact where it has a closed form, and otherwise from a large sample."""
+        if a == 1:
+            return 1 - 0.95 ** (1 / b)
+        return np.quantile(np.random.default_rng(0).beta(a, b, 2_000_000), 0.05)
+
     shapes = [(a, b) for a in (0.01, 1.0, 4.0, 900.0) for b in (1.0, 7.0, 900.0)]
-    floors = frame(spark, shapes, "a double, b double").select(
-        beta_floor(F.col("a"), F.col("b"), 0.95)
-    )
-    drawn = [np.quantile(np.random.default_rng(0).beta(a, b, 2_000_000), 0.05) for a, b in shapes]
-    assert [floor for (floor,) in floors.collect()] == pytest.approx(drawn, abs=0.01)
+    floor = beta_floor(F.col("a"), F.col("b"), 0.95)
+    floors = [own for (own,) in frame(spark, shapes, "a double, b double").select(floor).collect()]
+    assert floors == pytest.approx([quantile(*shape) for shape in shapes], abs=0.01)
 
 
 def test_a_page_is_junk_by_its_visible_text(spark):
