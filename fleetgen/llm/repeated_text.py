@@ -8,18 +8,21 @@ routed such that equal ones meet, and many small Burrows-Wheeler indexes say whi
 2. All windows of an anchor go to the group of its home, one of the places where it occurs. The
    anchors of a copied passage have the same home, so the passage travels as one segment.
 3. Tasks index whole groups of segments and report the windows that occur twice.
-4. The group of a very frequent anchor is split. Each part also reports a 128-bit fingerprint of
-   every distinct window, which finds those that occur once in each of several parts.
+4. The group of a very frequent anchor is split. Each part also sends a witness, a 128-bit
+   fingerprint, of every distinct window. That finds those which occur once in several parts.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.llm.batches import each_row, map_rows, offsets_of, ragged, shipped
@@ -38,9 +41,11 @@ from fleetgen.llm.tables import (
 # A long text is handled in pieces of this many windows, which bounds every segment.
 PIECE_WINDOWS = 4096
 INDEX_BYTES = 1 << 19
+BUCKET_WINDOWS = 1 << 19
 
 _SCAN_BYTES = 1 << 16
 _PLACE = "id_hash long, text_hash long, first long"
+_WITNESS = np.dtype([("fingerprint", "S16"), ("place", "<i8", 3), ("is_reported", "?")])
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 128) -> DataFrame:
@@ -66,24 +71,23 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 128)
             f"{_PLACE}, n_windows int, anchor long, recurs boolean",
         )
     )
+    homes = stored(_homes(anchors, max_group))
+    (n_split,) = homes.where("n_parts > 1").selectExpr("zeroifnull(sum(n_routed))").first()
+    n_buckets = max(shuffle_partitions(docs), math.ceil(n_split / BUCKET_WINDOWS))
     # Both joins take the same columns of the texts, so that Spark shuffles them only once.
     segments = map_rows(
-        texts.join(_routes(anchors, max_group), ROW_KEY),
+        texts.join(_routes(anchors, homes), ROW_KEY),
         partial(_cut_segments, length=min_length),
         f"group long, is_split boolean, bytes binary, {_PLACE}",
     )
     reports = map_rows(
         in_groups(segments, "group"),
-        partial(_index_groups, length=min_length),
-        f"{_PLACE}, n_windows int, copies long, fingerprint binary",
+        partial(_index_groups, length=min_length, n_buckets=n_buckets),
+        f"bucket long, witnesses binary, {_PLACE}, n_windows int",
     )
+    repeats = map_rows(in_groups(reports, "bucket"), _across_parts, f"{_PLACE}, n_windows int")
     span = F.expr(f"named_struct('start', first, 'end', first + n_windows + {min_length - 1})")
-    spans = (
-        _across_parts(reports)
-        .where("copies > 1 AND n_windows > 0")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    )
+    spans = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     marked = texts.join(spans, ROW_KEY, "left").withColumn(
         "removed", let(F.coalesce("spans", F.array()), _merged)
     )
@@ -157,18 +161,27 @@ class _AnchorScanner:
         return [column[is_within_piece] for column in columns]
 
 
-def _routes(anchors: DataFrame, max_group: int) -> DataFrame:
-    """For each document, its runs whose anchor occurs again, each with the group it goes to."""
-    piece = F.xxhash64(*ROW_KEY, F.expr(f"first div {PIECE_WINDOWS}"))
-    homes = (
-        anchors.groupBy("anchor")
-        .agg(F.expr("sum(IF(recurs, 2, 1)) AS count"), F.min(piece).alias("home"))
-        .where("count > 1")
-    )
+def _piece() -> Column:
+    return F.xxhash64(*ROW_KEY, F.expr(f"first div {PIECE_WINDOWS}"))
+
+
+def _homes(anchors: DataFrame, max_group: int) -> DataFrame:
+    """Each anchor that occurs again, with its ``home``, its ``n_parts`` and its windows' number."""
+    count = F.expr("sum(IF(recurs, 2, 1))")
     # In powers of two, so that neighbouring anchors of slightly different counts are split alike.
-    doublings = F.greatest(F.ceil(F.log2(F.col("count") / max_group)), F.lit(0))
-    homes = homes.select("anchor", "home", F.pow(2, doublings).cast("long").alias("n_parts"))
-    group = F.xxhash64("home", "n_parts", F.pmod(piece, "n_parts"))
+    doublings = F.greatest(F.ceil(F.log2(count / max_group)), F.lit(0))
+    homes = anchors.groupBy("anchor").agg(
+        count.alias("count"),
+        F.min(_piece()).alias("home"),
+        F.pow(2, doublings).cast("long").alias("n_parts"),
+        F.sum("n_windows").alias("n_routed"),
+    )
+    return homes.where("count > 1")
+
+
+def _routes(anchors: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each document, its runs whose anchor occurs again, each with the group it goes to."""
+    group = F.xxhash64("home", "n_parts", F.pmod(_piece(), "n_parts"))
     route = F.struct("first", "n_windows", group.alias("group"), F.expr("n_parts > 1 AS is_split"))
     routes = F.sort_array(F.collect_set(route)).alias("routes")
     return anchors.join(homes, "anchor").groupBy(*ROW_KEY).agg(routes)
@@ -197,12 +210,14 @@ class _Occurrences:
     places: set[tuple[int, int, int]] = field(default_factory=set)
 
 
-def _index_groups(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple]:
+def _index_groups(
+    batches: Iterable[pa.RecordBatch], length: int, n_buckets: int
+) -> Iterator[tuple]:
     """Fill an index with whole groups until it is large enough, report on it, and start anew."""
     segments, size, current = {}, 0, None
     for group, is_split, text, *place in each_row(batches):
         if group != current and size >= INDEX_BYTES:
-            yield from _report(segments, length)
+            yield from _report(segments, length, n_buckets)
             segments, size = {}, 0
         current = group
         if text not in segments:
@@ -212,11 +227,11 @@ def _index_groups(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tu
         seen.is_split |= is_split
         seen.places.add(tuple(place))
     if segments:
-        yield from _report(segments, length)
+        yield from _report(segments, length, n_buckets)
 
 
-def _report(segments: dict[bytes, _Occurrences], length: int) -> Iterator[tuple]:
-    """The runs of repeated windows in one index, and the distinct windows of its split groups."""
+def _report(segments: dict[bytes, _Occurrences], length: int, n_buckets: int) -> Iterator[tuple]:
+    """The runs of repeated windows in one index, and by bucket the witnesses of split groups."""
     text, occurrences = b"".join(segments), list(segments.values())
     lengths = np.array([len(segment) for segment in segments])
     segment, offset = ragged(lengths - length + 1)
@@ -231,33 +246,49 @@ def _report(segments: dict[bytes, _Occurrences], length: int) -> Iterator[tuple]
     )
     for number, start, n_windows in runs[is_repeated[borders]].tolist():
         for id_hash, text_hash, first in occurrences[number].places:
-            yield id_hash, text_hash, first + start, n_windows, 2, None
+            yield id_hash ^ text_hash, None, id_hash, text_hash, first + start, n_windows
 
     split = np.flatnonzero(np.array([seen.is_split for seen in occurrences])[segment])
-    distinct = split[np.sort(np.unique(classes[split], return_index=True)[1])]
-    places = [min(seen.places) for seen in occurrences]
-    windows = (column[distinct].tolist() for column in (segment, offset, starts, is_repeated))
-    for number, start, at, is_reported in zip(*windows, strict=True):
-        id_hash, text_hash, first = places[number]
-        n_windows, copies = (0, 2) if is_reported else (1, 1)
-        fingerprint = xxhash.xxh3_128_digest(text[at : at + length])
-        yield id_hash, text_hash, first + start, n_windows, copies, fingerprint
-
-
-def _across_parts(reports: DataFrame) -> DataFrame:
-    """Add up the copies of each fingerprint: first within lanes, then over one row of each lane."""
-    place = F.xxhash64(*ROW_KEY, "first")
-    peers = Window.partitionBy("fingerprint", "lane")
-    is_delegate = F.row_number().over(peers.orderBy(*ROW_KEY, "first")) == 1
-    for n_lanes in (shuffle_partitions(reports), 1):
-        lane = F.when(F.col("fingerprint").isNull(), place).otherwise(F.pmod(place, F.lit(n_lanes)))
-        reports = reports.withColumn("lane", lane).withColumns(
-            {
-                "copies": F.sum("copies").over(peers),
-                "fingerprint": F.when(is_delegate, F.col("fingerprint")),
-            }
-        )
-    return reports
+    distinct = split[np.unique(classes[split], return_index=True)[1]]
+    witnesses = np.empty(len(distinct), _WITNESS)
+    digests = b"".join(xxhash.xxh3_128_digest(text[at : at + length]) for at in starts[distinct])
+    witnesses["fingerprint"] = np.frombuffer(digests, "S16")
+    witnesses["place"] = np.array([min(seen.places) for seen in occurrences])[segment[distinct]]
+    witnesses["place"][:, -1] += offset[distinct]
+    witnesses["is_reported"] = is_repeated[distinct]
+    buckets = np.frombuffer(digests, "<i8")[::2] % n_buckets
+    order = np.argsort(buckets)
+    present, counts = np.unique(buckets, return_counts=True)
+    for bucket, (start, end) in zip(present.tolist(), pairwise(offsets_of(counts)), strict=True):
+        yield bucket, witnesses[order[start:end]].tobytes(), None, None, None, None
+
+
+def _across_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The runs that the indexes found, and each window that has witnesses from several of them."""
+    for _, rows in groupby(each_row(batches), itemgetter(0)):
+        held, room = bytearray(), BUCKET_WINDOWS * _WITNESS.itemsize
+        for _, witnesses, *run in rows:
+            if witnesses is None:
+                yield tuple(run)
+                continue
+            held += witnesses
+            if len(held) > room:
+                held = yield from _settle(held)
+                room = max(room, 2 * len(held))
+        if held:
+            yield from _settle(held)
+
+
+def _settle(held: bytearray) -> Generator[tuple, None, bytearray]:
+    """Yield the unreported windows that have an equal, and return one witness of each window."""
+    witnesses = np.frombuffer(held, _WITNESS)
+    _, first, window, counts = np.unique(
+        witnesses["fingerprint"], return_index=True, return_inverse=True, return_counts=True
+    )
+    is_new = (counts[window] > 1) & ~witnesses["is_reported"]
+    yield from ((*place, 1) for place in witnesses["place"][is_new].tolist())
+    witnesses["is_reported"] |= is_new
+    return bytearray(witnesses[first].tobytes())
 
 
 def _merged(spans: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetgen.llm import repeated_text
 from fleetgen.llm.burrows_wheeler import common_prefixes, suffix_order
 from fleetgen.llm.repeated_text import remove_repeats
 from tests.llm import plain
@@ -60,6 +61,14 @@ def test_copies_passages_and_periodic_texts_at_full_length(spark, max_group):
     assert_as_brute_force(spark, texts, 400, max_group=max_group)
 
 
+def test_tiny_indexes_and_buckets_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "INDEX_BYTES", 1)
+    monkeypatch.setattr(repeated_text, "BUCKET_WINDOWS", 2)
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aaab\0", k=60)) for _ in range(60)]
+    assert_as_brute_force(spark, texts, 10, max_group=1)
+
+
 def test_odd_rows_all_stay(spark):
     text = Prose().text(100)
     texts = [None, "", "ab" * 500_000 + "c", text, text, "é" * 300 + "è"]
