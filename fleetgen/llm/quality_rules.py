@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -124,22 +124,19 @@ def _trails_off(line: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a window which occurs at least twice.
 
-    Distinct hashes prove that no window repeats, which spares most texts the sort.
+    Windows are first sorted as plain numbers, with a hash in the upper half and their start in the
+    lower. Only those that share a hash are spelled out and sorted again.
     """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(REPEAT_WINDOW)]
+    def hashed(start: Column) -> Column:
+        every_other = (words[start + offset] for offset in range(0, REPEAT_WINDOW, 2))
+        return F.shiftleft(F.xxhash64(*every_other), 32) + start
 
-    def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, rank: Column) -> Column:
-            return own.words.isin(F.get(windows, rank - 1).words, F.get(windows, rank + 1).words)
-
-        return F.sort_array(F.filter(windows, has_twin).start)
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, rank: Column) -> Column:
@@ -147,7 +144,20 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered)
-    all_differ = F.size(F.array_distinct(hashes)) == n_windows
-    return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(exact)
+    keys = F.transform(F.sequence(F.lit(0), n_windows - 1), hashed)
+    alike = F.transform(_with_a_twin(keys, lambda key: F.shiftright(key, 32)), spelled)
+    equal = _with_a_twin(alike, lambda window: window.words)
+    return F.when(n_windows > 1, let(F.sort_array(equal.start), covered)).otherwise(0)
+
+
+def _with_a_twin(values: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The values whose key, by which they also sort, is not theirs alone."""
+
+    def among(in_order: Column) -> Column:
+        def has_twin(own: Column, rank: Column) -> Column:
+            before, after = (key_of(F.get(in_order, rank + step)) for step in (-1, 1))
+            return (key_of(own) == before) | (key_of(own) == after)
+
+        return F.filter(in_order, has_twin)
+
+    return let(F.sort_array(values), among)
