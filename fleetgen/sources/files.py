@@ -12,47 +12,48 @@ from pyspark.sql import SparkSession
 ANY_AGE = "36500d"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same in a later run."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is missing."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     store.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    store, destination = _locate(spark, target)
+    store, destination = locate(spark, target)
     if store.exists(destination):
         raise FileExistsError(target)
     store.mkdirs(destination.getParent())
-    if not store.rename(_locate(spark, source)[1], destination):
+    if not store.rename(locate(spark, source)[1], destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     stream = store.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -63,7 +64,7 @@ def read_json(spark: SparkSession, path: str) -> dict:
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     unfinished = f"{path}.{uuid.uuid4().hex}"
-    store, location = _locate(spark, unfinished)
+    store, location = locate(spark, unfinished)
     stream = store.create(location, False)
     try:
         stream.write(bytearray(json.dumps(content).encode()))
