@@ -21,6 +21,12 @@ def period_of(day: str) -> Column:
     return F.expr(f"substring(string({day}), 1, 7)")
 
 
+def month_span(first_day: str, last_day: str) -> Column:
+    """The months of two days in English, as in ``May 2019 - Mar 2021``."""
+    first, last = (f"date_format({day}, 'MMM yyyy')" for day in (first_day, last_day))
+    return F.expr(f"{first} || ' - ' || {last}")
+
+
 def month_number(year: str, month: str) -> Column:
     """Months counted on across years, so that twelve months earlier is 12 less."""
     return F.expr(f"({year}) * {MONTHS_PER_YEAR} + ({month}) - 1")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.operators import dashboard, headline
 from fleetgen.operators.registry import check_registry
-from fleetgen.operators.rollup import plant_months
+from fleetgen.operators.rollup import months_and_coverage, plant_months
 from fleetgen.operators.years import Years, label_years
 from fleetgen.session import materialize
 from fleetgen.sources.reports import Report, ReportSet
@@ -28,7 +28,7 @@ def publish_dashboard(
     """
     check_registry(plants, unique=["plant_id"])
     listed = plants if keep_unrated else dashboard.listable(plants)
-    monthly = materialize(plant_months(readings, plants))
+    monthly, coverage = months_and_coverage(readings, plants)
     years = Years.of(monthly)
     annual = dashboard.plant_annual(monthly, listed)
     ranked = dashboard.rank_plants(annual, ranking_year or years.latest_full)
@@ -56,7 +56,7 @@ def publish_dashboard(
 
     builders = {
         "key_metrics": lambda: Report(
-            headline.key_metrics(readings, monthly, plants, years), "The headline figures."
+            headline.key_metrics(monthly, coverage, plants, years), "The headline figures."
         ),
         "top_plant": lambda: Report(
             headline.top_plant(monthly, plants, years), "The latest full year's largest producer."

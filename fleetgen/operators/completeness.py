@@ -12,6 +12,7 @@ from fleetgen.functions.calendar import (
     hour_number,
     hour_of,
     month_number,
+    month_span,
     period_of,
 )
 from fleetgen.functions.rounding import percent
@@ -83,8 +84,7 @@ def coverage(readings: DataFrame) -> DataFrame:
     span = readings.selectExpr(
         "count(*) AS n_readings", "min(local_date) AS first_date", "max(local_date) AS last_date"
     )
-    first, last = (f"date_format({day}, 'MMM yyyy')" for day in ("first_date", "last_date"))
-    return span.selectExpr("*", f"{first} || ' - ' || {last} AS coverage")
+    return span.withColumn("coverage", month_span("first_date", "last_date"))
 
 
 def _expected_hours(readings: DataFrame, plants: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgen.frames import single_row
+from fleetgen.functions.calendar import month_span
 from fleetgen.functions.energy import annual_capacity_factor, to_gwh
 from fleetgen.functions.rounding import percent
-from fleetgen.operators.completeness import coverage
 from fleetgen.operators.rollup import plant_years, registered
 from fleetgen.operators.years import Years
 
@@ -92,13 +92,16 @@ def top_fuel(monthly: DataFrame, plants: DataFrame, years: Years) -> DataFrame:
 
 
 def key_metrics(
-    readings: DataFrame, monthly: DataFrame, plants: DataFrame, years: Years
+    monthly: DataFrame, coverage: DataFrame, plants: DataFrame, years: Years
 ) -> DataFrame:
-    """All headline figures in one row. Those of the latest full year are null without one."""
+    """All headline figures in one row, from the two results of ``months_and_coverage``.
+
+    Those of the latest full year are null without one.
+    """
     figures = _year_figures(monthly, plants, years).withColumns(
         {
             "installed_mw": installed_capacity(plants).scalar(),
-            "history": single_row(coverage(readings)),
+            "history": single_row(coverage),
         }
     )
     return figures.select(
@@ -110,5 +113,5 @@ def key_metrics(
         "installed_mw",
         "n_plants",
         "history.n_readings",
-        "history.coverage",
+        month_span("history.first_date", "history.last_date").alias("coverage"),
     )

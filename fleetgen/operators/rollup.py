@@ -7,6 +7,7 @@ from fleetgen.functions.calendar import IS_DATED, MONTH_START, period_of
 from fleetgen.functions.energy import READING_WH, sum_readings
 from fleetgen.operators.joins import fits_broadcast
 from fleetgen.schemas import MONTHLY_MWH
+from fleetgen.session import materialize
 
 PLANT_ATTRIBUTES = ("plant_name", "fuel_type", "capacity_mw", "plant_location")
 PLANT_DAY = ["local_date", "plant_id"]
@@ -69,23 +70,20 @@ def control_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
-    """Aggregate dated rows that carry ``owned_to`` per id and month, without days after a sale."""
-    months = (
-        rows.where(IS_OWNED)
-        .groupBy("plant_id", F.expr(f"{MONTH_START} AS first_day"))
-        .agg(n_rows.alias("n_rows"), mwh.alias("production_mwh"))
+def _per_month(rows: DataFrame, **measures: Column) -> DataFrame:
+    months = rows.groupBy("plant_id", F.expr(f"{MONTH_START} AS first_day")).agg(
+        *(measure.alias(name) for name, measure in measures.items())
     )
     return months.withColumn("period", period_of("first_day")).selectExpr(
-        "year(first_day) AS year",
-        "month(first_day) AS month",
-        "plant_id",
-        "period",
-        "n_rows",
-        "production_mwh",
+        "year(first_day) AS year", "month(first_day) AS month", "plant_id", "period", *measures
     )
 
 
+def sum_owned_months(rows: DataFrame, n_rows: Column, mwh: Column) -> DataFrame:
+    """Aggregate dated rows that carry ``owned_to`` per id and month, without days after a sale."""
+    return _per_month(rows.where(IS_OWNED), n_rows=n_rows, production_mwh=mwh)
+
+
 def exact_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Plant-months before rounding.
 
@@ -113,6 +111,36 @@ def plant_months(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return round_months(exact_months(readings, plants))
 
 
+def months_and_coverage(readings: DataFrame, plants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the plant-months, and a row that describes the readings before any cut.
+
+    That row has ``n_readings``, ``first_date`` and ``last_date``. Both frames are cheap to read.
+    """
+    sold, counts = sold_plants(plants), f"{IS_DATED} AND {IS_OWNED}"
+    if fits_broadcast(sold):
+        rows = readings.join(F.broadcast(sold), "plant_id", "left").withColumn("n_rows", F.lit(1))
+        mwh = sum_readings(counts)
+    else:
+        days = readings.groupBy(*PLANT_DAY).agg(*count_and_sum())
+        rows = days.join(sold.hint("merge"), "plant_id", "left")
+        mwh = F.expr(f"sum(production_mwh) FILTER (WHERE {counts})")
+    tallies = _per_month(
+        rows,
+        n_rows=F.expr(f"sum(n_rows) FILTER (WHERE {counts})"),
+        production_mwh=mwh,
+        n_readings=F.sum("n_rows"),
+        first_date=F.min("local_date"),
+        last_date=F.max("local_date"),
+    )
+    tallies = materialize(round_months(tallies))
+    coverage = tallies.selectExpr(
+        "zeroifnull(sum(n_readings)) AS n_readings",
+        "min(first_date) AS first_date",
+        "max(last_date) AS last_date",
+    )
+    return tallies.where("n_rows > 0").drop(*coverage.columns), coverage
+
+
 def with_plant_attributes(monthly: DataFrame, plants: DataFrame) -> DataFrame:
     """Plant-months with name, fuel, capacity and location, all null for unregistered ids."""
     labelled = monthly.join(plants.select("plant_id", *PLANT_ATTRIBUTES), "plant_id", "left")

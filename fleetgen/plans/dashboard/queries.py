@@ -9,7 +9,7 @@ from fleetgen.frames import with_doubles
 from fleetgen.jobs.dashboard import publish_dashboard, publish_factor_table
 from fleetgen.operators import dashboard, headline
 from fleetgen.operators.ranking import number_rows
-from fleetgen.operators.rollup import plant_months
+from fleetgen.operators.rollup import months_and_coverage, plant_months
 from fleetgen.operators.sampling import position_in_file
 from fleetgen.operators.years import Years, label_years
 from fleetgen.session import materialize
@@ -37,8 +37,9 @@ def _listed_annual(monthly: DataFrame, plants: DataFrame) -> DataFrame:
 
 def key_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures in one row: capacity, latest full year, its leaders and coverage."""
-    readings = Dataset.of(spark, source).readings
-    return with_doubles(headline.key_metrics(readings, *_rolled_up(spark, source)))
+    data = Dataset.of(spark, source)
+    monthly, coverage = months_and_coverage(data.readings, data.plants)
+    return with_doubles(headline.key_metrics(monthly, coverage, data.plants, Years.of(monthly)))
 
 
 def top_plant_profile(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from fleetgen.jobs.dashboard import publish_dashboard
 from fleetgen.operators import dashboard, headline
-from fleetgen.operators.rollup import plant_months
+from fleetgen.operators.rollup import months_and_coverage
 from fleetgen.operators.years import Years
 from fleetgen.plans.dashboard.queries import annual_matrix, annual_matrix_wide
 from fleetgen.plans.reports.queries import reconcile_reported, run_summary
@@ -112,13 +112,13 @@ def two_equal_plants(n_months: int):
     plants = frame(PLANTS, [(1, "alpha", "Wind", 1), (2, "Zulu", "Solar", 0)])
     months = range(1, n_months + 1)
     readings = frame(READINGS, [(f"2024-{m:02}-01", 0, i, 100) for m in months for i in (1, 2)])
-    monthly = plant_months(readings, plants)
-    return readings, monthly, plants, Years.of(monthly)
+    monthly, coverage = months_and_coverage(readings, plants)
+    return monthly, coverage, plants, Years.of(monthly)
 
 
 def test_ties_go_to_the_first_name_and_a_zero_capacity_gives_no_factor():
-    readings, monthly, plants, years = two_equal_plants(n_months=12)
-    metrics = headline.key_metrics(readings, monthly, plants, years)
+    monthly, coverage, plants, years = two_equal_plants(n_months=12)
+    metrics = headline.key_metrics(monthly, coverage, plants, years)
     assert in_order(metrics, "top_plant", "top_fuel", "top_fuel_pct") == [("Zulu", "Solar", 50)]
     ranked = dashboard.rank_plants(dashboard.plant_annual(monthly, plants), years.latest_full)
     factors = dashboard.capacity_factors(ranked, years)

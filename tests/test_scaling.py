@@ -125,6 +125,13 @@ def test_few_rows_are_shuffled_even_if_nothing_fits_a_broadcast(
     assert 0 < rows["shuffled"] < N_READINGS / 4
 
 
+@pytest.mark.parametrize("name", ["key_metrics", "dashboard_rebuild"])
+def test_the_dashboard_reads_the_history_once(spark, long_fleet, name):
+    with counting_rows(spark) as rows:
+        all_queries()[name](spark, long_fleet).collect()
+    assert N_READINGS <= rows["read"] < 1.1 * N_READINGS
+
+
 def test_a_first_run_reads_the_history_twice_and_later_ones_hardly(spark, long_fleet, workspace):
     data, calendar = Dataset(spark, long_fleet), RunCalendar(date(2020, 1, 1), date(2022, 1, 2))
     sample_files = 3 * N_READINGS / N_FILES
