@@ -8,6 +8,7 @@ All stages but the last return the columns that they were given, and an empty ta
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from fleetgen.llm.mixing import mix_sources
 from fleetgen.llm.near_duplicates import drop_near_duplicates
 from fleetgen.llm.queries import read_table
 from fleetgen.llm.secret_scan import mask_secrets
-from fleetgen.llm.tables import stored
+from fleetgen.llm.tables import stored_in_turn
 from fleetgen.session import build_session
 
 
@@ -63,11 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. A stage's tables go once the next is written."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return stored_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:

@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from fleetgen.frames import spread_over_all_tasks
 from fleetgen.operators.joins import fits_broadcast
 from fleetgen.session import work_folder
+from fleetgen.sources.files import locate
 
 ROW_KEY = ["id_hash", "text_hash"]
 
+# While a step of ``stored_in_turn`` runs: the folders that ``stored`` has made for that run.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
+
 
 def row_key() -> list[Column]:
     """Two hashes that find a document again in a later scan, even if its id is null or reused."""
@@ -35,9 +40,31 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     path = work_folder(frame.sparkSession)
     frame.write.parquet(path)
+    _own_folders.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stored_in_turn(
+    frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, and keep only the last result.
+
+    Once a step's result is written, the other tables that this call has stored are deleted, so the
+    shared folder never holds more than one step's work. The files of ``frame`` are left alone.
+    """
+    made = []
+    for step in steps:
+        token = _own_folders.set(made)
+        try:
+            frame = stored(step(frame))
+        finally:
+            _own_folders.reset(token)
+        while len(made) > 1:
+            store, folder = locate(frame.sparkSession, made.pop(0))
+            store.delete(folder, True)
+    return frame
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

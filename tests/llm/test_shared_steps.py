@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.llm.batches import slices
 from fleetgen.llm.hashing import SortedHashes, word_hashes
-from fleetgen.llm.tables import most_frequent, spread_lookup, stored
+from fleetgen.llm.tables import most_frequent, spread_lookup, stored, stored_in_turn
 from tests.llm import plain
 from tests.llm.corpora import frame
 
@@ -63,3 +63,17 @@ def test_stored_tables_go_to_the_folder_that_the_session_names(spark, configure,
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
     assert all(str(tmp_path) in path for path in stored(spark.range(3)).inputFiles())
+
+
+def test_steps_in_turn_delete_their_own_tables_and_no_others(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path)})
+    given, n_tables = stored(spark.range(3)), []
+
+    def double(rows):
+        n_tables.append(len(list(tmp_path.glob("fleetgen-*"))))
+        return stored(rows).selectExpr("2 * id AS id")
+
+    result = stored_in_turn(given, [double] * 4)
+    assert n_tables == [1, 2, 2, 2] and len(list(tmp_path.glob("fleetgen-*"))) == 2
+    assert sorted(row.id for row in result.union(given).collect()) == [0, 0, 1, 2, 16, 32]
