@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgen.frames import literal_frame
-from fleetgen.llm.tables import shuffle_partitions, stored, unused_name, whole_text
+from fleetgen.llm.tables import (
+    broadcast_if_small,
+    shuffle_partitions,
+    stored,
+    unused_name,
+    whole_text,
+)
 
 Weights = Mapping[str | None, float | Fraction]
 
@@ -93,14 +99,14 @@ def mix_sources(
     Null is a source like any other. Sources without a positive weight are left out, and the weights
     of sources without documents are shared among the rest. A null or empty text takes the room of
     one character, and a long one spans as many blocks as it needs. Repeated rows and rows without
-    an id are documents of their own. An empty table gives an empty mix.
+    an id are documents of their own, and are shuffled apart. An empty table gives an empty mix.
     """
     if block_chars < 1 or max_epochs < 1:
         raise ValueError("block_chars and max_epochs must be at least 1.")
-    extent, lane, epoch, block, turn = (
-        unused_name(docs, f"mix_{name}") for name in "extent lane epoch block turn".split()
+    lot, extent, lane, epoch, block, turn = (
+        unused_name(docs, f"mix_{name}") for name in "lot extent lane epoch block turn".split()
     )
-    source, lot = F.col("source").cast("string"), F.xxhash64("doc_id", "text", F.lit(seed))
+    source, docs = F.col("source").cast("string"), _with_lots(docs, seed, lot)
     lots = F.shiftright(lot, 62 - shuffle_partitions(docs).bit_length())
     per_bucket = docs.groupBy(source.alias("source"), lots.alias("lots"))
     buckets = stored(per_bucket.agg(F.sum(_chars()).alias("chars")))
@@ -112,7 +118,7 @@ def mix_sources(
     begin = F.col(epoch) * plan.chars + doc.start
     end = F.least(begin + doc.chars, plan.supply)
     pieces = (
-        _with_extent(docs, F.xxhash64(source, lots), lot, buckets, extent)
+        _with_extent(docs, F.xxhash64(source, lots), F.col(lot), buckets, extent)
         .join(_broadcast_as(lanes, lane), source.eqNullSafe(plan.source))
         .withColumn(epoch, F.explode(_steps(F.lit(0), plan.supply - doc.start, plan.chars)))
         .withColumn(block, F.explode(_steps(begin, end, F.lit(block_chars))))
@@ -137,7 +143,7 @@ def mix_sources(
         "piece_start": first - begin,
         "piece_chars": last - first,
     }
-    return pieces.withColumns(placed).drop(extent, lane, epoch, block, turn)
+    return pieces.withColumns(placed).drop(lot, extent, lane, epoch, block, turn)
 
 
 def _chars() -> Column:
@@ -153,6 +159,38 @@ def _broadcast_as(table: DataFrame, name: str) -> DataFrame:
     return F.broadcast(table.select(F.struct("*").alias(name)))
 
 
+def _with_lots(docs: DataFrame, seed: int, lot: str) -> DataFrame:
+    """Add the hash by which each row is shuffled. Each further copy of a row draws another.
+
+    Only rows that share an id can be copies, so the ids alone tell which rows have to be numbered.
+    """
+    key, row, copy = (unused_name(docs, f"mix_{name}") for name in ("id", "row", "copy"))
+    own_id = F.xxhash64("doc_id")
+    drawn = docs.withColumn(lot, F.xxhash64("doc_id", "text", F.lit(seed)))
+    reused = stored(docs.groupBy(own_id.alias(key)).count().where("count > 1").select(key))
+    if reused.isEmpty():
+        return drawn
+    reused, is_reused = broadcast_if_small(reused), own_id == F.col(key)
+    sharing = stored(
+        drawn.join(reused, is_reused, "left_semi").withColumn(row, F.monotonically_increasing_id())
+    )
+    numbers = _copy_numbers(sharing.select(row, F.xxhash64("source", lot)).toDF("row", "original"))
+    redrawn = sharing.join(numbers.toDF(row, copy), row).withColumn(
+        lot, F.when(F.col(copy) > 0, F.xxhash64(lot, copy)).otherwise(F.col(lot))
+    )
+    return drawn.join(reused, is_reused, "left_anti").unionByName(redrawn.drop(row, copy))
+
+
+def _copy_numbers(rows: DataFrame) -> DataFrame:
+    """Each ``row`` and its number, from 0, among those of its ``original``, counted in shares."""
+    shares = rows.withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shuffle_partitions(rows))))
+    earlier = F.sum("count").over(Window.partitionBy("original").orderBy("share")) - F.col("count")
+    starts = shares.groupBy("original", "share").count().withColumn("start", earlier)
+    rank = F.row_number().over(Window.partitionBy("original", "share").orderBy("row"))
+    ranked = shares.withColumn("rank", rank).join(starts, ["original", "share"])
+    return stored(ranked.selectExpr("row", "start + rank - 1 AS number"))
+
+
 def _source_sizes(buckets: DataFrame) -> dict[str | None, int]:
     sizes = buckets.groupBy("source").sum("chars").take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:

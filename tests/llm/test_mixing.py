@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetgen.llm.mixing import mix_sources, pfair_period, tempered_weights
 from tests.llm.corpora import Prose, documents, with_extra_columns
@@ -71,6 +72,20 @@ def test_the_texts_are_shuffled_only_once(docs, as_if_huge, capsys):
     assert above_the_texts.count("Exchange hashpartitioning") == 1
 
 
+def test_many_copies_of_one_row_are_spread_over_the_stream_and_the_tasks(spark, as_if_huge):
+    ids = [*range(1, 301), *[0] * 900]
+    docs = documents(spark, [f"text {n:03}" for n in ids], ids)
+    mix = in_order(mix_sources(docs).withColumn("task", F.spark_partition_id()))
+    first_epoch = [piece for piece in mix if piece.epoch == 0]
+    assert [piece.position for piece in first_epoch] == list(range(0, 8 * 1200, 8))
+    assert Counter(piece.doc_id for piece in first_epoch) == Counter(ids)
+
+    copies = [piece for piece in first_epoch if piece.doc_id == 0]
+    assert max(Counter(piece.task for piece in copies).values()) < 450
+    assert all(n < 260 for n in Counter(piece.position // 2400 for piece in copies).values())
+    assert in_order(mix_sources(docs.repartition(5))) == [piece[:-1] for piece in mix]
+
+
 def test_a_source_retires_after_its_last_epoch_and_one_without_weight_stays_out(spark):
     docs = documents(spark, ["x" * 100, "y" * 10, "z"], sources=["large", "small", "unwanted"])
     weights = {"large": 1, "small": 1, "unwanted": 0, "absent": 5}
@@ -86,7 +101,7 @@ def test_tempering_favours_small_sources_up_to_a_bound():
 
 def test_odd_rows_each_get_a_place_and_keep_their_columns(spark):
     texts, ids = [None, "", "é" * 200_000, "same", "same", "no id"], [0, 1, 2, 3, 3, None]
-    extras = "slot mix_extent mix_bucket chars bucket start turn"
+    extras = "slot mix_extent mix_bucket mix_lot mix_row chars bucket start turn row count"
     mix = in_order(
         mix_sources(with_extra_columns(documents(spark, texts, ids), extras), max_epochs=1)
     )
