@@ -43,7 +43,7 @@ class Sharing(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """A pattern that ends with the group ``value``. A ``base`` one's matches always count."""
+    """A pattern whose finding ends with its group ``value``. Those of a ``base`` one all count."""
 
     kind: str
     pattern: str
@@ -61,6 +61,12 @@ DETECTORS = (
     ),
     Detector("access", r"(?P<value>AKIA[A-Z0-9]{16,})", min_length=20, base=True),
     Detector("hex", r"(?P<value>[0-9a-f]{24,})", min_length=24, base=True),
+    Detector(
+        "private_key",
+        r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?P<value>(?:-?[^-])+)-----END",
+        min_length=40,
+    ),
+    Detector("url_password", r"://[^\s/:@]*:(?P<value>[^\s/?#@]+)@", min_length=10),
     Detector("jwt", r"\b(?P<value>eyJ\w+\.eyJ[\w-]+\.[\w-]+)", min_length=40),
     # The published prefixes of some common services' tokens.
     Detector(
@@ -73,6 +79,9 @@ DETECTORS = (
 MIN_RANDOM_LENGTH = 10
 MIN_BITS_PER_CHAR = 3.0
 
+# A longer value, such as the body of a private key, may spell a placeholder's word by chance.
+MAX_PLACEHOLDER_LENGTH = 200
+
 _PATTERNS = [re.compile(detector.pattern, re.ASCII) for detector in DETECTORS]
 _SCREEN = "|".join(detector.pattern.replace("?P<value>", "?:") for detector in DETECTORS)
 _PLACEHOLDER = re.compile("changeme|dummy|example|placeholder|sample|xxxx|your", re.IGNORECASE)
@@ -81,7 +90,8 @@ _RUN = re.compile("[a-z]+|[A-Z]+[a-z]*|[0-9]+")
 
 def looks_random(value: str) -> bool:
     """Whether a machine may have drawn ``value``: varied characters, and no long word-like runs."""
-    if len(value) < MIN_RANDOM_LENGTH or _PLACEHOLDER.search(value):
+    is_placeholder = len(value) <= MAX_PLACEHOLDER_LENGTH and _PLACEHOLDER.search(value)
+    if len(value) < MIN_RANDOM_LENGTH or is_placeholder:
         return False
     shares = [count / len(value) for count in Counter(value).values()]
     is_varied = -sum(share * math.log2(share) for share in shares) >= MIN_BITS_PER_CHAR
@@ -89,11 +99,14 @@ def looks_random(value: str) -> bool:
 
 
 def secret_candidates(text: str) -> list[tuple]:
-    """The ``CANDIDATE`` rows of one text, by start and then in the order of ``DETECTORS``."""
+    """The ``CANDIDATE`` rows of one text, by start and then in the order of ``DETECTORS``.
+
+    White space in a value is ignored, so a key has one hash however it is wrapped or indented.
+    """
     found, covered = [], Coverage(text)
     for (kind, _, min_length, base), pattern in zip(DETECTORS, _PATTERNS, strict=True):
         for match in pattern.finditer(text):
-            value, (value_start, end) = match["value"], match.span("value")
+            value, (value_start, end) = "".join(match["value"].split()), match.span("value")
             if len(value) < min_length:
                 continue
             is_random = looks_random(value)

@@ -1,6 +1,9 @@
 """Secret scans. Every credential here is made up for the test."""
 
+import base64
 import hashlib
+import random
+import textwrap
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -34,6 +37,28 @@ def test_only_machine_made_values_look_random():
         assert not looks_random(value)
 
 
+def private_key(seed: int, width: int = 64) -> str:
+    """Random bytes in the layout of a key file. They are made up, and are no usable key."""
+    body = textwrap.fill(base64.b64encode(random.Random(seed).randbytes(1200)).decode(), width)
+    return f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+
+
+def test_every_private_key_is_one_candidate_however_it_is_wrapped():
+    for seed in range(500):
+        (narrow,), (wide,) = (secret_candidates(private_key(seed, width)) for width in (64, 76))
+        assert narrow[0] == "private_key" and narrow[-1] == wide[-1]
+
+
+def test_private_keys_and_passwords_in_urls_are_masked_whole(spark):
+    harmless = "db://app:your-password@host and https://host:8443/@someone12345"
+    texts = [private_key(0), "db://app:x7!Kq2$mZ9wT@host/orders", harmless]
+    assert [row.text for row in by_id(mask_secrets(documents(spark, texts)))] == [
+        "-----BEGIN RSA PRIVATE KEY-----[SECRET]-----END RSA PRIVATE KEY-----",
+        "db://app:[SECRET]@host/orders",
+        harmless,
+    ]
+
+
 def test_the_number_of_owners_tells_examples_from_live_credentials(spark, as_if_huge):
     copied = [f"secret: {FROM_MANUAL} and {COMMON_OPAQUE}"] * 6
     own = [f"secret: {LEAKED} and {OPAQUE}"] * 6
