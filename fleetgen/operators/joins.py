@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -75,13 +75,33 @@ def likely_matches(
     ``small_number`` names one more key, such as the hour. Rows that differ only in it share a word,
     so a scan finds that word in the processor's cache.
     """
+    return rows.join(*_key_filter(wanted, keys, small_number), "left_semi")
+
+
+def sure_misses(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that ``likely_matches`` leaves out. Rows with equal keys fare alike."""
+    return rows.join(*_key_filter(wanted, keys), "left_anti")
+
+
+def sparse_join(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which few ``rows`` find a match. Most of the others are not shuffled.
+
+    Both sides are read twice, so they should be stored.
+    """
+    joined = likely_matches(rows, few, keys).join(few, list(keys), "left")
+    return joined.unionByName(sure_misses(rows, few, keys), allowMissingColumns=True)
+
+
+def _key_filter(
+    wanted: DataFrame, keys: Sequence[str], small_number: str = "0"
+) -> tuple[DataFrame, Column]:
+    """The words of a Bloom filter, and the join condition under which a row is in it."""
     digest = f"xxhash64({', '.join(keys)})"
     word_no = f"(({digest} >> 12) & {FILTER_WORDS - 1})"
     first, second = (f"int(({digest} >> {at}) & 63) + {small_number}" for at in (0, 6))
     bits = f"(shiftleft(1L, {first}) | shiftleft(1L, {second}))"
     words = wanted.groupBy(F.expr(f"{word_no} AS word_no")).agg(F.expr(f"bit_or({bits}) AS word"))
-    is_in_filter = F.expr(f"word_no = {word_no} AND (word & {bits}) = {bits}")
-    return rows.join(F.broadcast(words), is_in_filter, "left_semi")
+    return F.broadcast(words), F.expr(f"word_no = {word_no} AND (word & {bits}) = {bits}")
 
 
 def tiled_join(

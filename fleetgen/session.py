@@ -95,6 +95,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_parquet(frame: DataFrame) -> DataFrame:
+    """The same for a large frame: Parquet takes a fraction of a checkpoint's room, but stays."""
+    folder = work_folder(frame.sparkSession)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, for those that are too small to occupy a cluster alone.
 

@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 from fleetgen.jobs.curate import publish_curated
+from fleetgen.operators import joins
 from fleetgen.schemas import PLANT_ID_CHANGES, PLANTS, READINGS
-from tests.rows import ask, frame, hourly, rows_of
+from tests.rows import ask, frame, hourly, registry, rows_of
 
 DAY = "2024-01-01"
 
@@ -40,6 +41,17 @@ def test_every_reading_is_kept_or_quarantined_unchanged_with_its_first_reason(wo
     assert rows_of(hours, *READINGS.names, "n_rows") == sorted([*single, (DAY, 1, 3, 4, 3)])
 
 
+def test_a_plain_day_that_is_taken_for_a_crowded_one_counts_once(monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    readings = [row for n in range(80) for row in hourly(n, DAY, [1, 11, *[3] * 6])]
+    copies = [(DAY, 0, n, 1) for n in range(30)]
+    totals = {"kept": (1, 1), "over_capacity": (1, 11), "stuck": (6, 18)}
+    expected = [(n, "2024-01", name, *total) for n in range(80) for name, total in totals.items()]
+    expected += [(n, "2024-01", "copy", 1, 1) for n in range(30)]
+    found = ask("curate_history", readings=readings + copies, plants=registry(*range(80)))
+    assert found == sorted(expected)
+
+
 def matches(names: list[str], plant_names: dict[int, str]) -> list[tuple]:
     rows = [(DAY, 1, DAY, "0", name) for name in names]
     plants = [(plant_id, name, "Wind") for plant_id, name in plant_names.items()]

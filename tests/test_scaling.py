@@ -17,7 +17,7 @@ from fleetgen.jobs.ingest import Ingest
 from fleetgen.jobs.publish import publish_reports
 from fleetgen.operators.overlaps import overlap_groups
 from fleetgen.plans.catalog import all_queries
-from fleetgen.schemas import READINGS
+from fleetgen.schemas import PLANTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.workspace import Workspace
@@ -54,17 +54,22 @@ def long_fleet(tmp_path_factory) -> str:
     return folder
 
 
+def stages_since(spark: SparkSession, first: int) -> Iterator:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
+            yield context.statusStore().lastStageAttempt(stage_id)
+
+
 @contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     """Afterwards, the rows that the block's tasks have ``read`` from files and ``shuffled``."""
     context, rows = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield rows
-    context.listenerBus().waitUntilEmpty()
-    for stage_id in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(stage_id):
-            stage = context.statusStore().lastStageAttempt(stage_id)
-            rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    for stage in stages_since(spark, first):
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
 @pytest.fixture
@@ -125,6 +130,16 @@ def test_few_rows_are_shuffled_even_if_nothing_fits_a_broadcast(
     assert 0 < rows["shuffled"] < N_READINGS / 4
 
 
+def test_curation_moves_days_not_readings_even_for_those_it_rejects(spark, long_fleet):
+    plants = [(n, f"Plant {n}", "Wind", 1, None, "2020-06-01") for n in range(20)]
+    data = Dataset(spark, long_fleet).with_tables(plants=frame(PLANTS, plants))
+    with counting_rows(spark) as rows:
+        totals = rows_of(all_queries()["curate_history"](spark, data), "outcome", "n_rows")
+    assert sum(n for _, n in totals) == N_READINGS
+    assert sum(n for outcome, n in totals if outcome == "kept") == 20 * 4 * 2
+    assert 0 < rows["shuffled"] < N_READINGS / 4
+
+
 @pytest.mark.parametrize("name", ["key_metrics", "dashboard_rebuild"])
 def test_the_dashboard_reads_the_history_once(spark, long_fleet, name):
     with counting_rows(spark) as rows:
