@@ -179,7 +179,8 @@ def backfill(call: Invocation) -> None:
 
 def export_csv(call: Invocation) -> None:
     """Export the whole hourly history as CSV."""
-    print(history_csv.export_readings(call.open_history().read(), call.workspace.path("export")))
+    root = call.workspace.path("export")
+    print(history_csv.export_readings(call.open_history().read(), root, call.options.gzip))
 
 
 def status(call: Invocation) -> None:
@@ -299,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
     options[pivot]("plant_names", nargs="*", metavar="PLANT", help="name in the registry")
     for function in (import_csv, backfill):
         options[function]("folder", help="CSV file, or folder of them")
+    options[export_csv]("--gzip", action="store_true", help="compress the files")
     for function in (follow_feed, follow_readings):
         options[function]("folder", help="folder to watch")
         options[function]("--poll-every", help="keep running and look this often, as '5 minutes'")

@@ -154,5 +154,5 @@ def csv_line_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def export_history_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the history as CSV and return each id's control totals from the files as read back."""
     root = Workspace.at(spark, output).path("export")
-    history_csv.export_readings(Dataset.of(spark, source).readings, root)
+    history_csv.export_readings(Dataset.of(spark, source).readings, root, gzip=True)
     return with_doubles(control_totals(history_csv.read_export(spark, root)))

@@ -9,12 +9,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgen.sources.files import GZIP_OPTIONS
+
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file per partition, each with a header. File names sort in partition order."""
-    writer = rows.write.options(**_DIALECT)
+def write_csv(rows: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Write one file per partition, each with a header. File names sort in partition order.
+
+    With ``gzip`` the files are compressed, and a large partition fills several.
+    """
+    writer = rows.write.options(**_DIALECT, **(GZIP_OPTIONS if gzip else {}))
     writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 # File streams skip files more than a week older than the newest, unless given a longer age.
 ANY_AGE = "36500d"
 
+# Writer options for large text tables. Tasks cannot share a gzip file, so each file is kept small.
+GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 1_000_000,
+}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path as that system takes it."""

@@ -30,12 +30,15 @@ class LineOutcome(StrEnum):
     QUARANTINED = "quarantined"
 
 
-def export_readings(readings: DataFrame, root: str) -> str:
-    """Write all readings as the newest export under ``root``, and return the files' folder."""
+def export_readings(readings: DataFrame, root: str, gzip: bool = False) -> str:
+    """Write all readings as the newest export under ``root``, and return the files' folder.
+
+    With ``gzip`` the same lines go into ``.csv.gz`` files, which take about a fifth of the room.
+    """
     editions = Editions(readings.sparkSession, root)
     draft = editions.draft()
     folder = f"{editions.folder(draft)}/csv"
-    write_csv(readings.select(*READINGS.names).toDF(*EXCHANGE_RECORD.names), folder)
+    write_csv(readings.select(*READINGS.names).toDF(*EXCHANGE_RECORD.names), folder, gzip)
     editions.publish(draft, {})
     return folder
 

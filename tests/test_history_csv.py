@@ -1,13 +1,17 @@
 """Importing and exporting the hourly history as CSV. The damaged lines are made up."""
 
+import gzip
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from fleetgen.jobs.csv_import import QUARANTINE_REPORT, ChangedExportError, import_exports
+from fleetgen.plans.history.queries import export_history_csv
 from fleetgen.schemas import READINGS
+from fleetgen.sources import files
 from fleetgen.sources.history_csv import export_readings, read_export
-from tests.rows import frame, rows_of
+from tests.rows import frame, hourly, rows_of, write_tables
 
 HEADER = "date,hour,pp_id,production_mwh"
 
@@ -87,3 +91,25 @@ def test_a_large_export_file_is_read_by_several_tasks(spark, tmp_path, configure
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     tasks = rows_of(read_export(spark, str(tmp_path)).selectExpr("spark_partition_id()"))
     assert len(tasks) == 200 and len(set(tasks)) > 1
+
+
+def test_the_whole_history_is_exported_in_a_fraction_of_its_text(spark, tmp_path):
+    readings = hourly(7, "2024-01-01", [n % 50 for n in range(2400)])
+    source = write_tables(tmp_path / "data", readings=readings)
+    totals = export_history_csv(spark, source, str(tmp_path / "out"))
+    assert rows_of(totals) == [(7, 2400, 0, 0, "2024-01-01", "2024-04-09", 58800)]
+
+    lines = [HEADER, *(f"{day},{hour},7,{mwh}.000000" for day, hour, _, mwh in readings)]
+    (file,) = (tmp_path / "out").rglob("part-*")
+    assert file.stat().st_size < sum(map(len, lines)) / 3
+    assert gzip.decompress(file.read_bytes()).decode().splitlines() == lines
+
+
+def test_a_compressed_export_comes_in_small_files_with_a_header_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(files.GZIP_OPTIONS, "maxRecordsPerFile", 4)
+    rows = [("1969-12-31", None, 1, "0.000001"), (None, 0, -2, "-999999999999.999999")] * 5
+    readings = frame(READINGS, rows)
+    parts = Path(export_readings(readings.coalesce(1), str(tmp_path), gzip=True)).glob("*.csv.gz")
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
+    assert [text.splitlines()[0] for text in texts] == [HEADER] * 3
+    assert Counter(read_export(spark, str(tmp_path)).collect()) == Counter(readings.collect())
