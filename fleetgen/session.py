@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_PARQUET_FILES = 16
 
 # Settings that follow from the nature of the data, and so suit any session that reads it.
 DATA_DEFAULTS = {
@@ -20,7 +22,7 @@ DATA_DEFAULTS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task's rows span few days or months, so it can write their files without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_FILES_SETTING: str(OPEN_PARQUET_FILES),
 }
 
 SESSION_SETTINGS = {
@@ -102,6 +104,31 @@ def as_parquet(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def with_open_files(rows: DataFrame, n_files: int = OPEN_PARQUET_FILES) -> DataFrame:
+    """The same rows, for a partitioned write in which a task fills up to ``n_files`` at once.
+
+    By default a task first sorts all of its rows by folder, and spills them once they outgrow its
+    memory. Now it sorts only what is left when it has that many files open. This is a setting of
+    the session, so the rows are handed to a copy of the caller's, which stays as it is. The
+    caller's query listeners and observations do not see that write.
+    """
+    spark = rows.sparkSession
+    if int(spark.conf.get(OPEN_FILES_SETTING)) >= n_files:
+        return rows
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
+    own.conf.set(OPEN_FILES_SETTING, n_files)
+    view = f"fleetgen_{uuid.uuid4().hex}"
+    # Dropping a view of the frame itself would also drop it from the cache.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, for those that are too small to occupy a cluster alone.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from fleetgen.frames import literal_frame, spread_over_all_tasks
 from fleetgen.schemas import FEED_ROWS, FETCH_ATTEMPTS
+from fleetgen.session import with_open_files
 from fleetgen.sources import files
 
 # The columns of a response as the market spells them, and the feed columns that they land in.
@@ -26,12 +27,16 @@ RESPONSE_COLUMNS = {
 
 _DAY_FOLDER = "request_date="
 
+# An open JSON file takes little memory, so a task can fill those of many days without sorting.
+_OPEN_DAYS = 256
+
 
 @dataclass(frozen=True)
 class LandingZone:
     """``<folder>/rows/`` and ``<folder>/attempts/``, each with ``request_date=yyyy-MM-dd`` folders.
 
     Given some yyyy-MM-dd ``days``, the readers neither list nor read the folders of any other.
+    They take plain and gzipped files alike.
     """
 
     spark: SparkSession
@@ -55,8 +60,8 @@ class LandingZone:
         self._record(day, attempt, error, None)
 
     def land_rows(self, feed_rows: DataFrame) -> None:
-        """Add response rows. They arrive day by day, so they are written without a shuffle."""
-        self._land(feed_rows, "rows")
+        """Add response rows, compressed. They arrive day by day, so they need no shuffle."""
+        self._land(with_open_files(feed_rows, _OPEN_DAYS), "rows", **files.GZIP_OPTIONS)
 
     def land_attempts(self, attempts: DataFrame) -> None:
         """Add attempt records, one file per day. Land their rows first."""
@@ -83,8 +88,9 @@ class LandingZone:
     def _record(self, *fields: object) -> None:
         self.land_attempts(literal_frame(self.spark, [fields], FETCH_ATTEMPTS))
 
-    def _land(self, records: DataFrame, kind: str) -> None:
-        records.write.mode("append").partitionBy("request_date").json(f"{self.folder}/{kind}")
+    def _land(self, records: DataFrame, kind: str, **options: str | int) -> None:
+        writer = records.write.mode("append").options(**options)
+        writer.partitionBy("request_date").json(f"{self.folder}/{kind}")
 
     def _read(self, kind: str, schema: StructType, days: Collection[str] | None) -> DataFrame:
         folder = f"{self.folder}/{kind}"

@@ -20,6 +20,7 @@ from fleetgen.plans.catalog import all_queries
 from fleetgen.schemas import PLANTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset
+from fleetgen.sources.landing import LandingZone
 from fleetgen.sources.workspace import Workspace
 from tests.rows import (
     arrow_table,
@@ -72,6 +73,22 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
+@contextmanager
+def counting_bytes(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the bytes that the block has ``written``, and ``held`` in memory to do so."""
+    first, n_bytes = spark.sparkContext._jsc.sc().dagScheduler().nextStageId(), Counter()
+    yield n_bytes
+    for stage in stages_since(spark, first):
+        if stage.outputRecords():
+            n_bytes.update(written=stage.outputBytes(), held=stage.peakExecutionMemory())
+
+
+@pytest.fixture
+def untuned(spark) -> SparkSession:
+    """A session with Spark's own defaults for reading and writing."""
+    return spark.newSession()
+
+
 @pytest.fixture
 def plan_of(spark, awkward_fleet, capsys):
     """A named query's physical plan, a line per step."""
@@ -140,6 +157,17 @@ def test_curation_moves_days_not_readings_even_for_those_it_rejects(spark, long_
     assert 0 < rows["shuffled"] < N_READINGS / 4
 
 
+def test_feed_rows_land_compressed_and_without_being_sorted(untuned, tmp_path):
+    days = list(days_from("2024-01-01", 30))
+    rows = [row for n in range(20) for day in days for row in response(day, n)]
+    feed_rows = Dataset(untuned, write_tables(tmp_path / "data", feed_rows=rows)).feed_rows
+    zone, settings = LandingZone(untuned, str(tmp_path / "landing")), untuned.conf.getAll
+    with counting_bytes(untuned) as n_bytes:
+        zone.land_rows(feed_rows)
+    assert 0 < n_bytes["written"] < 20 * len(rows) and n_bytes["held"] == 0
+    assert rows_of(zone.rows()) == sorted(rows) and untuned.conf.getAll == settings
+
+
 @pytest.mark.parametrize("name", ["key_metrics", "dashboard_rebuild"])
 def test_the_dashboard_reads_the_history_once(spark, long_fleet, name):
     with counting_rows(spark) as rows:
