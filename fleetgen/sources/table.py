@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetgen.frames import literal_frame
-from fleetgen.session import materialize
+from fleetgen.session import materialize, with_open_files
 from fleetgen.sources import files
 from fleetgen.sources.editions import Editions
 
@@ -102,7 +102,7 @@ class Table:
         return literal_frame(self.spark, [], schema)
 
     def append(self, rows: DataFrame) -> None:
-        self.commit(self.stage(rows))
+        self.commit(self.stage(with_open_files(rows)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share non-null ``keys`` with ``rows``, and add the rest."""

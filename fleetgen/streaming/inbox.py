@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgen.session import with_open_files
 from fleetgen.sources import files
 
 
@@ -35,7 +36,7 @@ class Inbox:
         replay = uuid.uuid4().hex
         staged = f"{self.folder}-replay-{replay}"
         dealt = rows.select(*self.schema.names, wave.alias("wave"))
-        dealt.write.partitionBy("wave").parquet(staged)
+        with_open_files(dealt).write.partitionBy("wave").parquet(staged)
         waves = [name for name in files.names_in(self.spark, staged) if name.startswith("wave=")]
         for number, name in enumerate(waves):
             files.move(self.spark, f"{staged}/{name}", f"{self.folder}/{replay}-{number}")

@@ -21,7 +21,10 @@ from fleetgen.schemas import PLANTS, READINGS
 from fleetgen.settings import DEFAULT_CALENDAR, RunCalendar
 from fleetgen.sources.dataset import Dataset
 from fleetgen.sources.landing import LandingZone
+from fleetgen.sources.table import Table
 from fleetgen.sources.workspace import Workspace
+from fleetgen.streaming.inbox import Inbox
+from fleetgen.streaming.runner import run_stream
 from tests.rows import (
     arrow_table,
     attempt,
@@ -168,6 +171,17 @@ def test_feed_rows_land_compressed_and_without_being_sorted(untuned, tmp_path):
     assert rows_of(zone.rows()) == sorted(rows) and untuned.conf.getAll == settings
 
 
+def test_a_replay_and_an_append_write_readings_without_sorting_them(untuned, long_fleet, tmp_path):
+    readings = Dataset(untuned, long_fleet).readings
+    inbox = Inbox(untuned, str(tmp_path / "inbox"), READINGS)
+    table = Table(untuned, str(tmp_path / "table"), READINGS, "trunc(local_date, 'quarter')")
+    with counting_bytes(untuned) as n_bytes:
+        for stream in inbox.replay(readings, readings.local_hour % 3):
+            run_stream(stream, str(tmp_path / "checkpoint"), lambda batch, _: table.append(batch))
+    assert n_bytes["written"] > 0 and n_bytes["held"] == 0
+    assert table.read().count() == N_READINGS and readings.exceptAll(table.read()).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["key_metrics", "dashboard_rebuild"])
 def test_the_dashboard_reads_the_history_once(spark, long_fleet, name):
     with counting_rows(spark) as rows:
