@@ -1,7 +1,8 @@
 """Common prefixes up to a threshold, by backward extension on a Burrows-Wheeler transform.
 
 This follows Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix array
-based on the Burrows-Wheeler transform" (2013). The text is read as a cycle.
+based on the Burrows-Wheeler transform" (2013). The text is read as a cycle. Other small
+non-negative numbers, such as those of words, may stand in for its bytes.
 """
 
 import numpy as np
@@ -14,7 +15,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
 
     Backward extension to that depth needs no more. Each round packs several ranks into one key.
     """
-    ranks, n_ranks, covered = text.astype(np.int64), 256, 1
+    ranks, n_ranks, covered = text.astype(np.int64), int(text.max()) + 1, 1
     while True:
         bits = n_ranks.bit_length()
         n_packed = min(63 // bits, -(-depth // covered))

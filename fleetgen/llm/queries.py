@@ -61,13 +61,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of each document once all repeated strings of 400 bytes are removed."""
-    return repeated_text.remove_repeats(read_table(spark, folder, "documents")).select(
+    """What remains of each document once all repeated strings of 400 bytes are removed.
+
+    Also counts the passages of over 50 words that it shares with another, whatever their bytes.
+    """
+    docs = read_table(spark, folder, "documents")
+    n_shared_words = F.aggregate(
+        "shared_passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return repeated_text.remove_repeats(docs, passage_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("shared_passages").cast("long").alias("n_shared_passages"),
+        n_shared_words.alias("n_shared_words"),
     )
 
 

@@ -10,10 +10,12 @@ routed such that equal ones meet, and many small Burrows-Wheeler indexes say whi
 3. Tasks index whole groups of segments and report the windows that occur twice.
 4. The group of a very frequent anchor is split. Each part also sends a witness, a 128-bit
    fingerprint, of every distinct window. That finds those which occur once in several parts.
+
+Passages that documents share are found by the same steps, with words in the place of bytes.
 """
 
 import math
-from collections.abc import Generator, Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fleetgen.llm.batches import each_row, map_rows, offsets_of, ragged, shipped
 from fleetgen.llm.burrows_wheeler import window_classes
-from fleetgen.llm.hashing import GOLDEN
+from fleetgen.llm.hashing import GOLDEN, word_hashes
 from fleetgen.llm.tables import (
     ROW_KEY,
     in_groups,
@@ -48,7 +50,9 @@ _PLACE = "id_hash long, text_hash long, first long"
 _WITNESS = np.dtype([("fingerprint", "S16"), ("place", "<i8", 3), ("is_reported", "?")])
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 128) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, max_group: int = 128, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which also starts elsewhere.
 
     Texts are read as UTF-8 bytes. Strings never cross documents, but may repeat or overlap within
@@ -59,57 +63,152 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_group: int = 128)
     ``(start, end)``, ``n_removed``, the remaining ``kept_bytes``, and those as ``text``, in which a
     character that was cut in two becomes U+FFFD.
 
+    A copied passage of short words, or one that was wrapped anew, may hold no such string. With
+    ``passage_words``, the column ``shared_passages`` follows: the maximal ``(start, end)`` spans,
+    counted in words, of the runs of so many words that another row has too. Words lie between ASCII
+    white space, with A to Z in lower case. These spans do not change what is removed.
+
     A null text is empty, and a text shorter than ``min_length`` loses nothing. Repeated rows are
     copies of each other. Null ids stay, an empty table stays empty, and other columns are ignored.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1.")
+    searches = {"removed": _ByteWindows(min_length)}
+    if passage_words:
+        searches["shared_passages"] = _WordWindows(passage_words)
     texts = docs.select(*row_key(), "doc_id", whole_text().cast("binary").alias("bytes"))
+    marked = texts
+    for name, windows in searches.items():
+        marked = marked.join(_repeated_spans(texts, windows, max_group), ROW_KEY, "left")
+        marked = marked.withColumn(name, let(F.coalesce("spans", F.array()), _merged)).drop("spans")
+    cut = marked.withColumn("kept_bytes", let(F.col("bytes"), partial(_without, F.col("removed"))))
+    return cut.select(
+        "doc_id",
+        F.length("bytes").cast("long").alias("n_bytes"),
+        "removed",
+        (F.length("bytes") - F.length("kept_bytes")).cast("long").alias("n_removed"),
+        "kept_bytes",
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
+        *(["shared_passages"] if passage_words else []),
+    )
+
+
+@dataclass
+class _Occurrences:
+    """Where a segment occurs. Equal segments enter an index once, with their count as a weight."""
+
+    count: int = 0
+    is_split: bool = False
+    places: set[tuple[int, int, int]] = field(default_factory=set)
+
+    def is_in_several_rows(self) -> bool:
+        """Repeated rows have the same key, and so show as a place that was counted again."""
+        return self.count > len(self.places) or len({place[:2] for place in self.places}) > 1
+
+
+class _ByteWindows:
+    """Windows of ``length`` bytes. One repeats if it has an equal at any other place."""
+
+    def __init__(self, length: int):
+        self.length, self.gram = length, (length + 1) // 2
+
+    def split(self, text: bytes) -> bytes:
+        return text
+
+    def join(self, units: bytes) -> bytes:
+        return units
+
+    def symbols(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        return places
+
+    def classes(self, symbols: np.ndarray) -> np.ndarray:
+        return window_classes(symbols, self.length)
+
+    def repeated(
+        self, classes: np.ndarray, segment: np.ndarray, occurrences: list[_Occurrences]
+    ) -> np.ndarray:
+        counts = np.array([seen.count for seen in occurrences])
+        return np.bincount(classes, counts[segment])[classes] > 1
+
+
+class _WordWindows:
+    """Windows of ``length`` words. One repeats if it has an equal in another row."""
+
+    def __init__(self, length: int):
+        # A quarter of a passage is rare enough, and shorter anchors make fewer runs to shuffle.
+        self.length, self.gram = length, (length + 3) // 4
+
+    def split(self, text: bytes) -> list[bytes]:
+        return text.split()
+
+    def join(self, units: list[bytes]) -> bytes:
+        return b" ".join(units)
+
+    def symbols(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return word_hashes(pa.array(texts, pa.large_binary()))
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        return places[:, : len(ROW_KEY)]
+
+    def classes(self, symbols: np.ndarray) -> np.ndarray:
+        return window_classes(pa.array(symbols).dictionary_encode().indices.to_numpy(), self.length)
+
+    def repeated(
+        self, classes: np.ndarray, segment: np.ndarray, occurrences: list[_Occurrences]
+    ) -> np.ndarray:
+        owners = self.owners(np.array([min(seen.places) for seen in occurrences]))
+        is_shared = np.array([seen.is_in_several_rows() for seen in occurrences])
+        return _has_several_owners(classes, owners[segment], is_shared[segment])
+
+
+_Windows = _ByteWindows | _WordWindows
+
+
+def _repeated_spans(texts: DataFrame, windows: _Windows, max_group: int) -> DataFrame:
+    """The key of each text that has repeated windows, and the sorted ``spans`` that those cover."""
     anchors = stored(
         texts.drop("doc_id").mapInArrow(
-            shipped(partial(_anchor_runs, length=min_length)),
+            shipped(partial(_anchor_runs, windows=windows)),
             f"{_PLACE}, n_windows int, anchor long, recurs boolean",
         )
     )
     homes = stored(_homes(anchors, max_group))
     (n_split,) = homes.where("n_parts > 1").selectExpr("zeroifnull(sum(n_routed))").first()
-    n_buckets = max(shuffle_partitions(docs), math.ceil(n_split / BUCKET_WINDOWS))
-    # Both joins take the same columns of the texts, so that Spark shuffles them only once.
+    n_buckets = max(shuffle_partitions(texts), math.ceil(n_split / BUCKET_WINDOWS))
+    # All joins take the same columns of the texts, so that Spark shuffles them only once.
     segments = map_rows(
         texts.join(_routes(anchors, homes), ROW_KEY),
-        partial(_cut_segments, length=min_length),
+        partial(_cut_segments, windows=windows),
         f"group long, is_split boolean, bytes binary, {_PLACE}",
     )
     reports = map_rows(
         in_groups(segments, "group"),
-        partial(_index_groups, length=min_length, n_buckets=n_buckets),
+        partial(_index_groups, windows=windows, n_buckets=n_buckets),
         f"bucket long, witnesses binary, {_PLACE}, n_windows int",
     )
-    repeats = map_rows(in_groups(reports, "bucket"), _across_parts, f"{_PLACE}, n_windows int")
-    span = F.expr(f"named_struct('start', first, 'end', first + n_windows + {min_length - 1})")
-    spans = repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    marked = texts.join(spans, ROW_KEY, "left").withColumn(
-        "removed", let(F.coalesce("spans", F.array()), _merged)
-    )
-    cut = marked.withColumn("kept_bytes", let(F.col("bytes"), partial(_without, F.col("removed"))))
-    return cut.select(
-        "doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        "removed",
-        (F.length("bytes") - F.length("kept_bytes")).cast("long").alias("n_removed"),
-        "kept_bytes",
-        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
+    repeats = map_rows(
+        in_groups(reports, "bucket"),
+        partial(_across_parts, windows=windows),
+        f"{_PLACE}, n_windows int",
     )
+    span = F.expr(f"named_struct('start', first, 'end', first + n_windows + {windows.length - 1})")
+    return repeats.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
-def _anchor_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _anchor_runs(batches: Iterable[pa.RecordBatch], windows: _Windows) -> Iterator[pa.RecordBatch]:
     """A row for each run of consecutive windows that have the same anchor."""
-    scanner = _AnchorScanner(length)
+    scanner = _AnchorScanner(windows)
     for batch in batches:
         runs, pieces, size = [], [], 0
         for id_hash, text_hash, text in each_row([batch]):
-            for first in range(0, len(text) - length + 1, PIECE_WINDOWS):
-                piece = text[first : first + PIECE_WINDOWS + length - 1]
+            units = windows.split(text)
+            for first in range(0, len(units) - windows.length + 1, PIECE_WINDOWS):
+                piece = windows.join(units[first : first + PIECE_WINDOWS + windows.length - 1])
                 pieces.append((id_hash, text_hash, first, piece))
                 if (size := size + len(piece)) >= _SCAN_BYTES:
                     runs.append(scanner.runs(pieces))
@@ -126,23 +225,23 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
 class _AnchorScanner:
     """Rolling polynomial hashes. One that collides only sends more windows to an index."""
 
-    def __init__(self, length: int):
-        self._length, self._gram = length, (length + 1) // 2
-        most = _SCAN_BYTES + PIECE_WINDOWS + length
+    def __init__(self, windows: _Windows):
+        self._length, self._gram, self._symbols = windows.length, windows.gram, windows.symbols
+        most = _SCAN_BYTES + PIECE_WINDOWS + windows.length
         self._powers = np.cumprod(np.full(most, GOLDEN))
         self._inverses = np.cumprod(np.full(most, pow(int(GOLDEN), -1, 2**64), np.uint64))
 
     def runs(self, pieces: list[tuple]) -> list[np.ndarray]:
         """The runs of some pieces. One ``recurs`` if its anchor comes up again within it."""
         id_hashes, text_hashes, firsts, texts = zip(*pieces, strict=True)
-        data = np.frombuffer(b"\0" + b"".join(texts), np.uint8)
+        symbols, offsets = self._symbols(texts)
+        data = np.insert(symbols, 0, 0)
         sums = np.cumsum(data * self._inverses[: len(data)])
         grams = (sums[self._gram :] - sums[: -self._gram]) * self._powers[: len(data) - self._gram]
         anchors, covered, width = grams, 1, self._length - self._gram + 1
         while step := min(covered, width - covered):
             anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
 
-        offsets = offsets_of([len(text) for text in texts])
         window_ends = offsets[1:] - self._length + 1
         is_border = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
         is_border[offsets[:-1]] = is_border[window_ends] = True
@@ -187,7 +286,7 @@ def _routes(anchors: DataFrame, homes: DataFrame) -> DataFrame:
     return anchors.join(homes, "anchor").groupBy(*ROW_KEY).agg(routes)
 
 
-def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple]:
+def _cut_segments(batches: Iterable[pa.RecordBatch], windows: _Windows) -> Iterator[tuple]:
     """The bytes of each stretch of consecutive windows that go to the same group."""
     for id_hash, text_hash, _, text, routes in each_row(batches):
         stretches = []
@@ -197,27 +296,20 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tu
             if stretches and stretches[-1][1:] == (first, target) and first % PIECE_WINDOWS:
                 first = stretches.pop()[0]
             stretches.append((first, end, target))
+        units = windows.split(text)
         for first, end, target in stretches:
-            yield *target, text[first : end + length - 1], id_hash, text_hash, first
-
-
-@dataclass
-class _Occurrences:
-    """Where a segment occurs. Equal segments enter an index once, with their count as a weight."""
-
-    count: int = 0
-    is_split: bool = False
-    places: set[tuple[int, int, int]] = field(default_factory=set)
+            segment = windows.join(units[first : end + windows.length - 1])
+            yield *target, segment, id_hash, text_hash, first
 
 
 def _index_groups(
-    batches: Iterable[pa.RecordBatch], length: int, n_buckets: int
+    batches: Iterable[pa.RecordBatch], windows: _Windows, n_buckets: int
 ) -> Iterator[tuple]:
     """Fill an index with whole groups until it is large enough, report on it, and start anew."""
     segments, size, current = {}, 0, None
     for group, is_split, text, *place in each_row(batches):
         if group != current and size >= INDEX_BYTES:
-            yield from _report(segments, length, n_buckets)
+            yield from _report(segments, windows, n_buckets)
             segments, size = {}, 0
         current = group
         if text not in segments:
@@ -227,18 +319,19 @@ def _index_groups(
         seen.is_split |= is_split
         seen.places.add(tuple(place))
     if segments:
-        yield from _report(segments, length, n_buckets)
+        yield from _report(segments, windows, n_buckets)
 
 
-def _report(segments: dict[bytes, _Occurrences], length: int, n_buckets: int) -> Iterator[tuple]:
+def _report(
+    segments: dict[bytes, _Occurrences], windows: _Windows, n_buckets: int
+) -> Iterator[tuple]:
     """The runs of repeated windows in one index, and by bucket the witnesses of split groups."""
-    text, occurrences = b"".join(segments), list(segments.values())
-    lengths = np.array([len(segment) for segment in segments])
-    segment, offset = ragged(lengths - length + 1)
-    starts = offsets_of(lengths)[segment] + offset
-    classes = window_classes(np.frombuffer(text, np.uint8), length)[starts]
-    counts = np.array([seen.count for seen in occurrences])
-    is_repeated = np.bincount(classes, counts[segment])[classes] > 1
+    symbols, offsets = windows.symbols(list(segments))
+    occurrences = list(segments.values())
+    segment, offset = ragged(np.diff(offsets) - windows.length + 1)
+    starts = offsets[segment] + offset
+    classes = windows.classes(symbols)[starts]
+    is_repeated = windows.repeated(classes, segment, occurrences)
 
     borders = np.flatnonzero((offset == 0) | np.diff(is_repeated, prepend=False))
     runs = np.column_stack(
@@ -250,12 +343,22 @@ def _report(segments: dict[bytes, _Occurrences], length: int, n_buckets: int) ->
 
     split = np.flatnonzero(np.array([seen.is_split for seen in occurrences])[segment])
     distinct = split[np.unique(classes[split], return_index=True)[1]]
-    witnesses = np.empty(len(distinct), _WITNESS)
-    digests = b"".join(xxhash.xxh3_128_digest(text[at : at + length]) for at in starts[distinct])
+    # A window that is not yet known to repeat needs a witness for each of its places.
+    sent = np.union1d(distinct, split[~is_repeated[split]])
+    n_places = np.array([len(seen.places) for seen in occurrences])
+    window, nth_place = ragged(np.where(is_repeated[sent], 1, n_places[segment[sent]]))
+    sent = sent[window]
+    places = np.array([place for seen in occurrences for place in seen.places])
+    text, width = symbols.tobytes(), windows.length * symbols.itemsize
+    digests = b"".join(
+        xxhash.xxh3_128_digest(text[at : at + width])
+        for at in (starts[sent] * symbols.itemsize).tolist()
+    )
+    witnesses = np.empty(len(sent), _WITNESS)
     witnesses["fingerprint"] = np.frombuffer(digests, "S16")
-    witnesses["place"] = np.array([min(seen.places) for seen in occurrences])[segment[distinct]]
-    witnesses["place"][:, -1] += offset[distinct]
-    witnesses["is_reported"] = is_repeated[distinct]
+    witnesses["place"] = places[offsets_of(n_places)[segment[sent]] + nth_place]
+    witnesses["place"][:, -1] += offset[sent]
+    witnesses["is_reported"] = is_repeated[sent]
     buckets = np.frombuffer(digests, "<i8")[::2] % n_buckets
     order = np.argsort(buckets)
     present, counts = np.unique(buckets, return_counts=True)
@@ -263,7 +366,7 @@ def _report(segments: dict[bytes, _Occurrences], length: int, n_buckets: int) ->
         yield bucket, witnesses[order[start:end]].tobytes(), None, None, None, None
 
 
-def _across_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _across_parts(batches: Iterable[pa.RecordBatch], windows: _Windows) -> Iterator[tuple]:
     """The runs that the indexes found, and each window that has witnesses from several of them."""
     for _, rows in groupby(each_row(batches), itemgetter(0)):
         held, room = bytearray(), BUCKET_WINDOWS * _WITNESS.itemsize
@@ -273,22 +376,32 @@ def _across_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
                 continue
             held += witnesses
             if len(held) > room:
-                held = yield from _settle(held)
+                held = yield from _settle(held, windows)
                 room = max(room, 2 * len(held))
         if held:
-            yield from _settle(held)
+            yield from _settle(held, windows)
 
 
-def _settle(held: bytearray) -> Generator[tuple, None, bytearray]:
-    """Yield the unreported windows that have an equal, and return one witness of each window."""
+def _settle(held: bytearray, windows: _Windows) -> Generator[tuple, None, bytearray]:
+    """Yield the unreported windows that repeat, and return the witnesses that are still needed."""
     witnesses = np.frombuffer(held, _WITNESS)
-    _, first, window, counts = np.unique(
-        witnesses["fingerprint"], return_index=True, return_inverse=True, return_counts=True
-    )
-    is_new = (counts[window] > 1) & ~witnesses["is_reported"]
+    _, first, window = np.unique(witnesses["fingerprint"], return_index=True, return_inverse=True)
+    owners = windows.owners(witnesses["place"])
+    is_repeated = _has_several_owners(window, owners, witnesses["is_reported"])
+    is_new = is_repeated & ~witnesses["is_reported"]
     yield from ((*place, 1) for place in witnesses["place"][is_new].tolist())
-    witnesses["is_reported"] |= is_new
-    return bytearray(witnesses[first].tobytes())
+    witnesses["is_reported"] = is_repeated
+    return bytearray(witnesses[np.union1d(first, np.flatnonzero(~is_repeated))].tobytes())
+
+
+def _has_several_owners(
+    classes: np.ndarray, owners: np.ndarray, is_known: np.ndarray
+) -> np.ndarray:
+    """Whether each window's class has two different owners, or a member known to have them."""
+    member = np.empty(classes.max() + 1, np.int64)
+    member[classes] = np.arange(len(classes))
+    is_proof = is_known | (owners != owners[member[classes]]).any(axis=1)
+    return np.bincount(classes, is_proof)[classes] > 0
 
 
 def _merged(spans: Column) -> Column:

@@ -96,6 +96,20 @@ def without_repeats(texts: list, length: int) -> list[tuple[bytes, list[tuple[in
     return results
 
 
+def shared_passages(texts: list, n_words: int) -> list[list[tuple[int, int]]]:
+    """The spans of words that each text has in common with another."""
+    windows = [grams(lower_words(text), n_words) for text in texts]
+    n_texts = Counter(window for own in windows for window in set(own))
+    results = []
+    for own in windows:
+        shared = bytearray(len(own) + n_words)
+        for at, window in enumerate(own):
+            if n_texts[window] > 1:
+                shared[at : at + n_words] = b"x" * n_words
+        results.append([run.span() for run in re.finditer(b"x+", shared)])
+    return results
+
+
 def shingle_set(text: str | None, n_words: int) -> set[tuple]:
     own = lower_words(text)
     return set(grams(own, min(n_words, len(own)))) if own else set()

@@ -24,6 +24,12 @@ def assert_as_brute_force(spark, texts: list, length: int, **options) -> None:
     ]
 
 
+def assert_passages_as_brute_force(spark, texts: list, n_words: int, ids=None, **options) -> None:
+    rows = by_id(remove_repeats(documents(spark, texts, ids), passage_words=n_words, **options))
+    assert [row.shared_passages for row in rows] == plain.shared_passages(texts, n_words)
+    assert [(row.kept_bytes, row.removed) for row in rows] == plain.without_repeats(texts, 400)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 255]), min_size=1, max_size=60), st.integers(1, 25))
 def test_common_prefixes_are_those_of_the_sorted_rotations(values, threshold):
@@ -69,6 +75,27 @@ def test_tiny_indexes_and_buckets_change_nothing(spark, monkeypatch):
     assert_as_brute_force(spark, texts, 10, max_group=1)
 
 
+@pytest.mark.parametrize("max_group", [2, 128])
+def test_shared_passages_are_those_of_several_rows(spark, max_group):
+    prose = Prose()
+    passage, refrain, original, twice, long = (prose.text(n) for n in (51, 60, 300, 70, 9000))
+    texts = [f"{prose.text(2)} {passage} {prose.text(40)}" for _ in range(20)]
+    texts += [prose.edited(original, 3) for _ in range(10)] + [passage.upper(), None, "", " \n"]
+    texts += [long, "\t\n".join(long.split()[4070:4130]), f"{refrain} {refrain}"]
+    texts += ["q " * 13_000, "r " * 13_000, "r " * 51, twice, twice]
+    ids = [*range(len(texts) - 2), None, None]
+    assert_passages_as_brute_force(spark, texts, 51, ids, max_group=max_group)
+
+
+@pytest.mark.parametrize("n_words", [1, 9])
+def test_shared_passages_are_found_across_tiny_indexes(spark, as_if_huge, monkeypatch, n_words):
+    monkeypatch.setattr(repeated_text, "INDEX_BYTES", 1)
+    monkeypatch.setattr(repeated_text, "BUCKET_WINDOWS", 2)
+    chance = random.Random(n_words)
+    texts = [" ".join(chance.choices("aaabé", k=20) * chance.randint(1, 4)) for _ in range(60)]
+    assert_passages_as_brute_force(spark, [*texts, "z z"], n_words, max_group=1)
+
+
 def test_odd_rows_all_stay(spark):
     text = Prose().text(100)
     texts = [None, "", "ab" * 500_000 + "c", text, text, "é" * 300 + "è"]
@@ -82,3 +109,4 @@ def test_odd_rows_all_stay(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, []), passage_words=51).collect() == []
